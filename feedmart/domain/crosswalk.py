@@ -31,9 +31,9 @@ def links(usable: DataFrame, key: str = "source_key", link: str = "xref_id", tar
     return aggregate(usable, [f"source_key AS {key}"], **{link: "min(xref_id)", target: "min_by(target_id, xref_id)"})
 
 
-def with_customer(rows: DataFrame, tables: Tables, source_table: str | None = None) -> DataFrame:
+def with_customer(rows: DataFrame, tables: Tables) -> DataFrame:
     """Add ``customer_link`` and ``org_id`` by ``customer_key``."""
-    usable = usable_rows(tables, tables.settings.feed_system, "ORG", source_table)
+    usable = usable_rows(tables, tables.settings.feed_system, "ORG")
     return lookup(rows, links(usable, "customer_key", "customer_link", "org_id"), ["customer_key"])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import STOCK
-from feedmart.operators.frames import project
+from feedmart.operators.frames import aggregate, project
 from feedmart.operators.lookups import lookup
 
 
@@ -59,5 +59,19 @@ def run_events(audit: DataFrame) -> DataFrame:
     )
 
 
+def run_states(audit: DataFrame) -> DataFrame:
+    """One row per run in the audit trail, with its latest status and how many times it was started."""
+    return aggregate(
+        audit,
+        ["batch_id", "flow", "source_system"],
+        status="max_by(status, step)",
+        attempts="count_if(status = 'RU')",
+        error_code="max_by(error_code, step)",
+        error_message="max_by(error_message, step)",
+        started_at="min(recorded_at)",
+        ended_at="max_by(IF(status = 'RU', NULL, recorded_at), step)",
+    )
+
+
 def _events(rows: DataFrame, flow: str, kind: str, severity: str, message: str) -> DataFrame:
     return project(rows, flow=flow, kind=kind, src_seq="src_seq", severity=severity, message=message)

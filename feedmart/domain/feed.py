@@ -75,6 +75,10 @@ class Feed:
         """The same lines for a later flow of a load. No flow changes products, so their lookup is shared."""
         return replace(self, tables=tables, load_id=load_id)
 
+    def where(self, condition: str) -> Feed:
+        """The part of the feed whose raw rows meet a condition."""
+        return replace(self, rows=self.rows.filter(condition))
+
     def lines(self, *routes: Route, all_columns: bool = False) -> DataFrame:
         """The lines on any of the routes, or all lines, with ``day``, ``item_key``, ``customer_key``, ``run_date``."""
         rows = self.rows.filter(on_route(routes, self.settings)) if routes else self.rows
@@ -87,18 +91,19 @@ class Feed:
             run_date="file_date" if self.file_by_file else literal(date.max),
         )
 
-    def lines_by_flow(self, all_columns: bool = False) -> DataFrame:
-        """Each line once per route that it is on, with the route's ``flow``, from a single scan."""
-        lines = self.lines(*ROUTES, all_columns=all_columns)
-        return project(lines, "*", flow=f"explode({flows_of_line(self.settings)})")
+    def lines_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
+        """Each line once per route that it is on, of those given or all, with its ``flow``, from a single scan."""
+        routes = routes or ROUTES
+        lines = self.lines(*routes, all_columns=all_columns)
+        return project(lines, "*", flow=f"explode({flows_of_line(routes, self.settings)})").filter("flow IS NOT NULL")
 
     def staged(self, route: Route, all_columns: bool = False) -> DataFrame:
         """A route's lines, translated with its multiplier."""
         return translate(self.lines(route, all_columns=all_columns), self.tables, route.multiplier)
 
-    def staged_by_flow(self, all_columns: bool = False) -> DataFrame:
-        """The translated lines of all three routes, told apart by ``flow``."""
-        return translate(self.lines_by_flow(all_columns), self.tables, multiplier_of("flow"))
+    def staged_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
+        """The lines of :meth:`lines_by_flow`, each translated with its flow's multiplier."""
+        return translate(self.lines_by_flow(*routes, all_columns=all_columns), self.tables, multiplier_of("flow"))
 
     def with_product(self, lines: DataFrame) -> DataFrame:
         """Add ``product_id`` to some of this feed's lines; null where the item resolves to none."""

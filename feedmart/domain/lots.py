@@ -11,7 +11,8 @@ from feedmart.functions.dates import valid_date
 from feedmart.functions.keys import item_key
 from feedmart.functions.literals import literal
 from feedmart.functions.rejects import every_miss, miss
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive, highest, project, stack
+from feedmart.operators.ids import assign_ids
 from feedmart.operators.lookups import first_match, lookup
 from feedmart.settings import Settings
 from feedmart.sources.tables import Tables
@@ -22,6 +23,7 @@ NAMES_A_STOCKED_LOT = "length(lot) > 2"
 
 ACCEPTED = "outcome IN ('new', 'refreshed')"
 REJECTED = "outcome IN ('E', 'H')"
+MISSING_KEYS = every_miss(miss("outcome = 'H'", "PRODUCT", "item_key"))
 
 # A refresh is written only if it changes something.
 DIFFERS_FROM_STORED = "NOT (product_id <=> stored.product_id AND expiry_date <=> stored.expiry_date)"
@@ -64,6 +66,17 @@ def lot_outcomes(feed: Feed) -> DataFrame:
     )
 
 
+def last_lot_id(tables: Tables) -> int:
+    """The highest lot id that the lot master or any system's crosswalk rows mention."""
+    linked = project(tables.scan("xref").filter("target_table = 'LOT'"), lot_id="target_id")
+    return max(highest(stack([linked, tables.scan("lot").selectExpr("lot_id")]), "lot_id") or 0, 0)
+
+
+def with_new_ids(outcomes: DataFrame, last_id: int) -> DataFrame:
+    """Add ``new_lot_id``, filled for new lots only."""
+    return assign_ids(outcomes, "new_lot_id", ["src_seq"], last_id, where="outcome = 'new'")
+
+
 def master_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
     """One lot master row per accepted code, as its latest run left it. New lots need their ``new_lot_id``."""
     lots = aggregate(
@@ -101,7 +114,7 @@ def lot_rejects(outcomes: DataFrame, settings: Settings) -> dict[str, DataFrame]
         "expiry_date",
         purchased_flag=literal(settings.purchased_flag),
         reject_status="outcome",
-        missing=every_miss(miss("outcome = 'H'", "PRODUCT", "item_key")),
+        missing=MISSING_KEYS,
     )
     return {"lot_reject": rejects}
 

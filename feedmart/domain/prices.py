@@ -42,8 +42,9 @@ def price_points(feed: Feed) -> DataFrame:
 
 def changed_points(points: DataFrame) -> DataFrame:
     """A run's first point for a product, and each whose price is not equal to the one before. Null equals nothing."""
+    by_product = points.repartition("product_id")
     previous = "lag(list_price_purchase) OVER (PARTITION BY product_id, run_date ORDER BY day, src_seq)"
-    return derive(points, repeats=f"list_price_purchase = {previous}").filter("repeats IS NOT TRUE").drop("repeats")
+    return derive(by_product, repeats=f"list_price_purchase = {previous}").filter("repeats IS NOT TRUE").drop("repeats")
 
 
 def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) -> DataFrame:
@@ -51,8 +52,7 @@ def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) ->
 
     ``activated_by`` is the latest run for which the day is the product's newest change, if any.
     """
-    by_product = changes.repartition("product_id")
-    marked = derive(by_product, is_newest="day = max(day) OVER (PARTITION BY product_id, run_date)")
+    marked = derive(changes, is_newest="day = max(day) OVER (PARTITION BY product_id, run_date)")
     days = aggregate(
         marked,
         ["product_id", "day AS effective_date"],
@@ -69,6 +69,11 @@ def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) ->
     )
 
 
+def feed_prices(feed: Feed, area_id: int | None) -> DataFrame:
+    """The daily prices that the feed sets for a country's area."""
+    return daily_prices(changed_points(price_points(feed)), feed.settings, area_id)
+
+
 def history_changes(history: DataFrame, prices: DataFrame) -> DataFrame:
     """The rows of the history that the daily prices insert or change, in its layout.
 
@@ -100,7 +105,7 @@ def history_changes(history: DataFrame, prices: DataFrame) -> DataFrame:
 def history_after(feed: Feed) -> DataFrame:
     """The whole price history as a load of the feed would leave it. New rows have no id."""
     history = feed.tables.read("item_price")
-    prices = daily_prices(changed_points(price_points(feed)), feed.settings, masters.country_area(feed.tables))
+    prices = feed_prices(feed, masters.country_area(feed.tables))
     return apply_changes(history, feed.tables.scratch.materialize(history_changes(history, prices)), ["price_id"])
 
 

@@ -17,15 +17,18 @@ from feedmart.functions.rejects import every_miss, miss, status
 from feedmart.functions.routes import STOCK
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
-from feedmart.operators.merges import added
+from feedmart.operators.merges import added, merge_changes, overwritten
 from feedmart.operators.running import running_totals
-from feedmart.schemas import QTY, VALUE
+from feedmart.schemas import QTY, TABLES, VALUE
 from feedmart.settings import Settings
 from feedmart.sources.tables import Tables
 
 # A product's movements are applied by day, then by item with nulls last, then in order of arrival.
 MOVEMENT_ORDER = ("day", "nordic_item_number IS NULL", "nordic_item_number", "src_seq")
 IS_MOVEMENT = "day IS NOT NULL AND product_id IS NOT NULL"
+MISSING_KEYS = every_miss(miss("day IS NOT NULL AND product_id IS NULL", "PRODUCT", "item_key"))
+
+SNAPSHOT_UPDATES = overwritten("qty")
 
 # A later run adds to a stored lot-day. An unknown amount adds nothing.
 LOT_DAY_UPDATES = added("qty") | {"amount": f"coalesce({exact_plus('stored.amount', 'amount')}, stored.amount, amount)"}
@@ -54,7 +57,7 @@ def stock_rejects(lines: DataFrame, settings: Settings) -> dict[str, DataFrame]:
         "file_date",
         as_at_date="day",
         reject_status=status("day IS NULL", "product_id IS NULL"),
-        missing=every_miss(miss("day IS NOT NULL", "PRODUCT", "item_key")),
+        missing=MISSING_KEYS,
         **_snapshot_attributes(settings),
     )
     return {"product_stock_reject": rejects}
@@ -116,6 +119,12 @@ def closing_balances(moves: DataFrame, tables: Tables) -> DataFrame:
     return derive(closing, **_snapshot_attributes(tables.settings))
 
 
+def snapshot_changes(feed: Feed) -> DataFrame:
+    """The product snapshots that a load of the feed would write. New ones have no id."""
+    balances = closing_balances(movements(feed), feed.tables)
+    return merge_changes(facility_snapshots(feed.tables), balances, TABLES["product_stock"].grain, SNAPSHOT_UPDATES)
+
+
 def running_balances(moves: DataFrame, tables: Tables) -> DataFrame:
     """Each movement of one run with its ``position``, the ``balance`` after it, and whether it is ``backdated``."""
     narrow = moves.selectExpr("src_seq", "product_id", "day", "nordic_item_number", "qty")

@@ -84,6 +84,12 @@ def fact_rows(sold: DataFrame, tables: Tables, provider: int | None, replayed: b
     return derive(masters.with_org_type(totals, tables), replayed_lines="lines" if replayed else "0L", **attributes)
 
 
+def feed_facts(feed: Feed) -> DataFrame:
+    """The fact rows of all the feed's sales."""
+    seller = Seller.find(feed.tables)
+    return fact_rows(with_keys(feed.staged(STREET), feed.tables, seller).filter(IS_SALE), feed.tables, seller.org_id)
+
+
 def sales_rejects(lines: DataFrame, tables: Tables, provider: int | None) -> dict[str, DataFrame]:
     """The keyed lines that have a period and lack a link, for their reject table."""
     held = lines.filter("waits_for != 'period'")

@@ -40,10 +40,10 @@ def on_route(routes: Iterable[Route], settings: Settings) -> str:
     return f"({' OR '.join(map(_fits, rules)) or 'false'})"
 
 
-def flows_of_line(settings: Settings) -> str:
-    """An array with the flow code of each route that the line is on."""
-    codes = (f"IF({on_route([route], settings)}, {literal(route.flow)}, NULL)" for route in ROUTES)
-    return f"array_compact(array({', '.join(codes)}))"
+def flows_of_line(routes: Iterable[Route], settings: Settings) -> str:
+    """An array with an entry per route: its flow code if the line is on it, otherwise null."""
+    codes = (f"IF({on_route([route], settings)}, {literal(route.flow)}, NULL)" for route in routes)
+    return f"array({', '.join(codes)})"
 
 
 def multiplier_of(flow: str) -> str:

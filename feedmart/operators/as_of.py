@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmart.operators.frames import derive, project, stack
-from feedmart.operators.lookups import lookup
 
 
 def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
     """Attach to each row its key's latest version that starts on or before the row's day; nulls if none does.
 
     Rows and versions are laid on one timeline per key, along which the last version is carried
-    forward. Pass rows that are already summed per key and day, which bounds a timeline by the calendar;
-    use :func:`as_of_lines` otherwise. Of versions that start on the same day, the least wins.
+    forward. Pass rows that are already summed per key and day, which bounds a timeline by the calendar.
+    Of versions that start on the same day, the least wins.
     """
     values = [name for name in versions.columns if name not in keys]
     timeline = stack(
@@ -24,9 +23,3 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, v
     along = f"PARTITION BY {', '.join(keys)} ORDER BY _day, _version DESC NULLS LAST ROWS UNBOUNDED PRECEDING"
     carried = derive(timeline, _current=f"last(_version, true) OVER ({along})")
     return carried.filter("_version IS NULL").selectExpr(*rows.columns, "_current.*")
-
-
-def as_of_lines(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
-    """Like :func:`as_of`, for any number of rows per key and day: only the distinct days enter the timeline."""
-    days = rows.selectExpr(*keys, day).distinct()
-    return lookup(rows, as_of(days, versions, keys, day, valid_from), [*keys, day])

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.functions.literals import literal
 from feedmart.functions.text import blank_to_null
 
 
@@ -27,6 +28,19 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
 
+def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], /, **measures: str) -> DataFrame:
+    """Aggregate at several levels in one pass. ``level`` names a row's level; keys outside it are null."""
+    keys = list(dict.fromkeys(key for level in levels.values() for key in level))
+    sets = [list(map(F.expr, level)) for level in levels.values()]
+    names = " ".join(
+        f"WHEN {' AND '.join(f'grouping({key}) = {int(key not in level)}' for key in keys)} THEN {literal(name)}"
+        for name, level in levels.items()
+    )
+    named = {"level": f"CASE {names} END", **measures}
+    totals = rows.groupingSets(sets, *map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    return totals.selectExpr("level", *keys, *measures)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

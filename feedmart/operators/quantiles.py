@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from feedmart.operators.frames import aggregate, project
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each key's ``median`` of the non-null values, the lower one for an even count, and their ``count``.
 
-    Equal values are counted before the shuffle, so the sort sees only a key's distinct values. A row
-    stands for ``weight`` equal values.
+    Equal values are counted before the shuffle, so the sort sees only a key's distinct values.
     """
-    counts = aggregate(rows.filter(f"{value} IS NOT NULL"), [*keys, value], _count=f"sum({weight})")
+    counts = aggregate(rows.filter(f"{value} IS NOT NULL"), [*keys, value], _count="count(*)")
     group = f"PARTITION BY {', '.join(keys)} ORDER BY {value}"
     placed = project(
         counts,

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 from feedmart.domain import lots
 from feedmart.domain.feed import Feed
-from feedmart.operators.frames import highest, project, stack
-from feedmart.operators.ids import assign_ids
+from feedmart.operators.frames import stack
 from feedmart.operators.merges import overwritten
 from feedmart.plans.flow import Flow
 from feedmart.plans.quarantine import quarantine
 from feedmart.sources.batch import Batch
-from feedmart.sources.tables import Tables
 
 
 def maintain_lots(batch: Batch, feed: Feed) -> None:
@@ -18,21 +16,15 @@ def maintain_lots(batch: Batch, feed: Feed) -> None:
 
     What was decided for each lot is kept in ``staged_lot`` until the next run.
     """
-    last_id = batch.start(last_lot_id, batch.tables)
+    last_id = batch.start(lots.last_lot_id, batch.tables)
     decided = lots.lot_outcomes(feed)
-    numbered = assign_ids(decided, "new_lot_id", ["src_seq"], last_id.result(), where="outcome = 'new'")
-    outcomes = batch.replace("staged_lot", numbered).result()
+    outcomes = batch.replace("staged_lot", lots.with_new_ids(decided, last_id.result())).result()
 
     batch.start(quarantine, batch, lots.lot_rejects(outcomes, batch.settings))
-    batch.upsert("xref", stack([lots.revalidated_links(outcomes, batch.tables), lots.new_lot_links(outcomes, batch.settings)]))
+    links = [lots.revalidated_links(outcomes, batch.tables), lots.new_lot_links(outcomes, batch.settings)]
+    batch.upsert("xref", stack(links))
     updates = overwritten("product_id", "expiry_date")
     batch.merge("lot", lots.master_rows(outcomes, batch.settings), updates, when=lots.DIFFERS_FROM_STORED)
 
 
-def last_lot_id(tables: Tables) -> int:
-    """The highest lot id that the lot master or any system's crosswalk rows mention."""
-    linked = project(tables.read("xref", "target_table = 'LOT'"), lot_id="target_id")
-    return max(highest(stack([linked, tables.read("lot").selectExpr("lot_id")]), "lot_id") or 0, 0)
-
-
 LOTS = Flow("LOT", maintain_lots)

@@ -1,8 +1,4 @@
-"""Set rejected rows aside, say why, and ask the stewards for the keys that were missing.
-
-Rejects are passed as a mapping from reject table to rows. Each row has its ``src_seq``, its
-``reject_status``, the array of ``missing`` keys, and whatever columns of its entity could be filled.
-"""
+"""Set rejected rows aside, say why, and ask the stewards for the keys that were missing."""
 
 from __future__ import annotations
 
@@ -11,9 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from feedmart.domain import crosswalk
-from feedmart.functions.literals import literal
-from feedmart.functions.rejects import message, message_type
-from feedmart.operators.frames import derive, project, stack
+from feedmart.domain.rejects import combined, misses_of, with_messages
 from feedmart.sources.batch import Batch
 
 
@@ -29,23 +23,3 @@ def store_rejects(batch: Batch, rejects: Mapping[str, DataFrame]) -> dict[str, D
     written = {table: write.result() for table, write in writes.items()}
     batch.append("reject_message", with_messages(combined(written, "reject_id")))
     return written
-
-
-def combined(rejects: Mapping[str, DataFrame], *columns: str) -> DataFrame:
-    """The rejects of all tables in one frame, each with the name of its ``reject_table``."""
-    return stack(
-        project(rows, "src_seq", "reject_status", "missing", *columns, reject_table=literal(table.upper()))
-        for table, rows in rejects.items()
-    )
-
-
-def with_messages(rejects: DataFrame) -> DataFrame:
-    """Add ``message_type`` and ``message`` to combined rejects."""
-    return derive(
-        rejects, message_type=message_type("reject_status"), message=message("reject_table", "reject_status", "missing")
-    )
-
-
-def misses_of(rejects: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per reject and missing key."""
-    return combined(rejects).selectExpr("reject_table AS log_table", "src_seq", "inline(missing)")

@@ -9,7 +9,6 @@ from feedmart.domain.feed import Feed
 from feedmart.functions import routes
 from feedmart.functions.literals import literal
 from feedmart.operators.frames import stack
-from feedmart.operators.merges import overwritten
 from feedmart.plans.flow import Flow, check_dates
 from feedmart.plans.quarantine import quarantine
 from feedmart.plans.staging import log_missing_translations, stage
@@ -46,7 +45,7 @@ def merge_balances(batch: Batch, moves: DataFrame) -> DataFrame:
     """Insert or overwrite the product snapshot of each day with movements. Returns those snapshots."""
     balances = stock.closing_balances(moves, batch.tables)
     days = moves.selectExpr("day AS as_at_date")
-    return batch.merge("product_stock", balances, overwritten("qty"), scope=days).result()
+    return batch.merge("product_stock", balances, stock.SNAPSHOT_UPDATES, scope=days).result()
 
 
 STOCK = Flow(routes.STOCK.flow, load_movements)

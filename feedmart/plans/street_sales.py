@@ -65,13 +65,18 @@ def run_street_sales(
     return batch.batch_id
 
 
-def load_sales(batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None) -> None:
-    """Stage the feed's street lines in place of the earlier ones, load the sales, and hold the rest."""
+def load_sales(
+    batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None, keep_pending: bool = False
+) -> None:
+    """Stage the feed's street lines, load the sales among them, and hold the rest.
+
+    Lines still pending from earlier runs are replaced, with a warning each, unless the caller or the site keeps them.
+    """
     if _open_portions(batch.tables):
         raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
     check_dates(feed, STREET)
     seller = _seller(batch.tables)
-    keep = feed.settings.keep_pending
+    keep = keep_pending or feed.settings.keep_pending
     unloadable = str(PENDING) if keep else f"IF({in_last_run(feed)}, {PENDING}, {SUPERSEDED})"
     keyed = _keyed(feed.staged(STREET, all_columns=True), batch.tables, seller)
     placed = derive(keyed, portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {unloadable})")

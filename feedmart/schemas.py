@@ -229,7 +229,7 @@ STREAM_TABLES = {
     "distinct_line": TableSpec(
         FEED_COLUMNS | _columns("day date, digest binary, batch_id"), grain=("digest",), partition=_month("day")
     ),
-    "raised_hold": TableSpec(_columns("target_table, source_key, src_seq bigint, batch_id")),
+    "raised_hold": TableSpec(_columns("log_table, target_table, source_key, src_seq bigint, batch_id")),
     "current_price": TableSpec(
         _columns(f"nordic_item_number bigint, currency_id, price_date date, unit_price {MONEY}, src_seq bigint"),
         grain=("nordic_item_number", "currency_id"),
