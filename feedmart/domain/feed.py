@@ -18,18 +18,11 @@ from feedmart.functions.routes import ROUTES, Route, flows_of_line, is_data_line
 from feedmart.functions.text import blank_to_null
 from feedmart.operators.frames import aggregate, project
 from feedmart.operators.lookups import lookup
-from feedmart.schemas import FEED_COLUMNS
+from feedmart.schemas import FEED_COLUMNS, WORKING_COLUMNS
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import open_tables
 
-# The columns that some rule reads. The others are only carried into staging.
-WORKING_COLUMNS = frozenset(
-    "src_seq file_date start_tag transaction_date nordic_item_number principal_item_number customer_number_1 "
-    "subgeoreg_1 document_type reason_code order_number currency owner lot expiry_date qty gross_value discount "
-    "net_value list_price_purchase list_price_sales product_class".split()
-)
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -84,7 +77,7 @@ class Feed:
         rows = self.rows.filter(on_route(routes, self.settings)) if routes else self.rows
         return project(
             rows,
-            **{name: _cleansed(name) for name in FEED_COLUMNS if all_columns or name in WORKING_COLUMNS},
+            **{name: _cleansed(name) for name in (FEED_COLUMNS if all_columns else WORKING_COLUMNS)},
             day=valid_date("transaction_date"),
             item_key=item_key("nordic_item_number"),
             customer_key=customer_key("customer_number_1"),

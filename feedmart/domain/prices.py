@@ -8,9 +8,8 @@ from feedmart.domain import crosswalk, masters
 from feedmart.domain.feed import Feed
 from feedmart.functions.literals import id_literal, literal
 from feedmart.functions.routes import ROUTES
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
-from feedmart.operators.merges import apply_changes
 from feedmart.settings import Settings
 
 DATED = "product_id IS NOT NULL AND effective_date IS NOT NULL"
@@ -35,16 +34,17 @@ def price_points(feed: Feed) -> DataFrame:
     """Each distinct day, currency and price of a product in a run, with its first line.
 
     Lines are reduced per item before products are looked up, so a best seller weighs no more than any item.
+    One shuffle by product then serves this grouping and all the steps up to the daily prices.
     """
     quotes = aggregate(quoted_lines(feed), ["item_key", *_QUOTE], src_seq="min(src_seq)")
-    return aggregate(for_each_product(quotes, feed), ["product_id", *_QUOTE], src_seq="min(src_seq)")
+    by_product = for_each_product(quotes, feed).repartition("product_id")
+    return aggregate(by_product, ["product_id", *_QUOTE], src_seq="min(src_seq)")
 
 
 def changed_points(points: DataFrame) -> DataFrame:
     """A run's first point for a product, and each whose price is not equal to the one before. Null equals nothing."""
-    by_product = points.repartition("product_id")
     previous = "lag(list_price_purchase) OVER (PARTITION BY product_id, run_date ORDER BY day, src_seq)"
-    return derive(by_product, repeats=f"list_price_purchase = {previous}").filter("repeats IS NOT TRUE").drop("repeats")
+    return derive(points, repeats=f"list_price_purchase = {previous}").filter("repeats IS NOT TRUE").drop("repeats")
 
 
 def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) -> DataFrame:
@@ -74,39 +74,44 @@ def feed_prices(feed: Feed, area_id: int | None) -> DataFrame:
     return daily_prices(changed_points(price_points(feed)), feed.settings, area_id)
 
 
-def history_changes(history: DataFrame, prices: DataFrame) -> DataFrame:
-    """The rows of the history that the daily prices insert or change, in its layout.
+def merged_history(history: DataFrame, prices: DataFrame, only_changes: bool = True) -> DataFrame:
+    """The rows of the history that the daily prices insert or change, or all its dated rows, in its layout.
 
     A stored row of the same day takes the new price and keeps everything else. Each run activates its
     newest day, deactivates all earlier rows of any source, and leaves later rows alone. So a row ends
     up active if the last run to reach it activated it, and a run of late lines leaves two active prices.
     """
     keys = ["product_id", "effective_date"]
-    stored = project(history.filter(DATED), *keys, stored="struct(*)")
-    later_rows = "PARTITION BY product_id ORDER BY effective_date DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    aligned = derive(stored.join(prices, keys, "full"), deactivated_by=f"max(activated_by) OVER ({later_rows})")
+    timeline = stack([project(history.filter(DATED), *keys, stored="struct(*)"), project(prices, *keys, new="struct(*)")])
+    newest_first = "PARTITION BY product_id ORDER BY effective_date DESC RANGE"
+    aligned = derive(
+        timeline,
+        new=f"first(new, true) OVER ({newest_first} CURRENT ROW)",
+        stored_rows=f"count(stored) OVER ({newest_first} CURRENT ROW)",
+        deactivated_by=f"max(new.activated_by) OVER ({newest_first} BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    )
     decided = derive(
-        aligned,
+        aligned.filter("stored IS NOT NULL OR stored_rows = 0"),
         status="""CASE
-            WHEN activated_by >= coalesce(deactivated_by, activated_by) THEN 'A'
+            WHEN new.activated_by >= coalesce(deactivated_by, new.activated_by) THEN 'A'
             WHEN deactivated_by IS NOT NULL THEN 'I'
             ELSE stored.status
         END""",
-        unit_price="IF(price_type IS NULL, stored.unit_price, unit_price)",
+        unit_price="IF(new IS NULL, stored.unit_price, new.unit_price)",
     )
-    changed = decided.filter("stored IS NULL OR NOT (status <=> stored.status AND unit_price <=> stored.unit_price)")
+    if only_changes:
+        decided = decided.filter("NOT (status <=> stored.status AND unit_price <=> stored.unit_price)")
     kept = {
-        name: f"IF(stored IS NULL, {name if name in prices.columns else 'NULL'}, stored.{name})"
+        name: f"IF(stored IS NULL, {f'new.{name}' if name in prices.columns else 'NULL'}, stored.{name})"
         for name in history.columns
     }
-    return project(changed, **kept | {"status": "status", "unit_price": "unit_price"})
+    return project(decided, **kept | {"status": "status", "unit_price": "unit_price"})
 
 
 def history_after(feed: Feed) -> DataFrame:
-    """The whole price history as a load of the feed would leave it. New rows have no id."""
-    history = feed.tables.read("item_price")
+    """All dated rows of the price history as a load of the feed would leave it. New rows have no id."""
     prices = feed_prices(feed, masters.country_area(feed.tables))
-    return apply_changes(history, feed.tables.scratch.materialize(history_changes(history, prices)), ["price_id"])
+    return merged_history(feed.tables.read("item_price"), prices, only_changes=False)
 
 
 def purchase_prices(history: DataFrame, settings: Settings) -> DataFrame:

@@ -22,9 +22,9 @@ def resolve_items(items: DataFrame, tables: Tables) -> DataFrame:
     """
     usable = crosswalk.usable_rows(tables, tables.settings.product_system, "PRODUCT")
     keyed = derive(items, item_key=item_key("nordic_item_number"))
-    linked = tables.scratch.materialize(lookup(keyed, crosswalk.links(usable, "item_key"), ["item_key"]))
+    linked = lookup(keyed, crosswalk.links(usable, "item_key"), ["item_key"])
 
-    patterns = project(linked.filter("xref_id IS NULL"), pattern="principal_item_number").distinct()
+    patterns = project(linked.filter("xref_id IS NULL AND target_id IS NULL"), pattern="principal_item_number").distinct()
     codes = project(tables.read("product"), code="product_code", code_id="product_id")
     matches = match_prefixes(patterns, codes).withColumnRenamed("pattern", "principal_item_number")
     return project(

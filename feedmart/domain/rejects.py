@@ -10,12 +10,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import consignment, lots, stock, street
+from feedmart.domain import consignment, crosswalk, lots, stock, street
 from feedmart.domain.feed import Feed
 from feedmart.functions.literals import literal
 from feedmart.functions.rejects import message, message_type
 from feedmart.functions.routes import STREET
 from feedmart.operators.frames import derive, project, stack
+from feedmart.sources.tables import Tables
 
 
 def rejects_of(feed: Feed) -> dict[str, DataFrame]:
@@ -49,3 +50,8 @@ def with_messages(rejects: DataFrame) -> DataFrame:
 def misses_of(rejects: Mapping[str, DataFrame]) -> DataFrame:
     """One row per reject and missing key."""
     return combined(rejects).selectExpr("reject_table AS log_table", "src_seq", "inline(missing)")
+
+
+def holds_for(rejects: Mapping[str, DataFrame], tables: Tables) -> DataFrame:
+    """The crosswalk rows that put the rejects' missing keys on hold, leaving out those that already are."""
+    return crosswalk.new_holds(crosswalk.hold_requests(misses_of(rejects), tables), tables.settings)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.domain import crosswalk
 from feedmart.domain.feed import Feed, open_feed
 from feedmart.functions.routes import STREET
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive
 from feedmart.operators.lookups import lookup
 from feedmart.settings import DEFAULTS, Settings
 
@@ -26,8 +26,8 @@ TRAITS = {
 FULL_WEIGHT_LINES = 40
 SMOOTHING = 0.5
 
-# Weights and scores are added as decimals, whose sums don't depend on the order of rows.
-_EXACT = "decimal(24,9)"
+# Weights and scores are added as whole numbers of this many per unit, so that no sum depends on the order of rows.
+UNIT = 10**6
 
 
 def learn_org_type(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,35 +37,37 @@ def learn_org_type(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def buying_profiles(feed: Feed) -> DataFrame:
-    """Per organisation, ``trait`` and ``value``: its ``weight``, with the organisation's ``lines`` and ``known_type``."""
+    """The ``weight`` of each ``trait`` and ``value`` in an organisation's lines, with its size and ``known_type``."""
     traits = [f"coalesce(CAST({sql} AS string), '') AS {name}" for name, sql in TRAITS.items()]
     kinds = aggregate(feed.lines(STREET), ["customer_key", *traits], copies="count(*)")
     bought = crosswalk.with_customer(kinds, feed.tables).filter("org_id IS NOT NULL")
-    counts = aggregate(
-        bought.unpivot(["org_id", "copies"], list(TRAITS), "trait", "value"), ["org_id", "trait", "value"], copies="sum(copies)"
-    )
+    observed = bought.unpivot(["org_id", "copies"], list(TRAITS), "trait", "value")
+    counts = aggregate(observed, ["org_id", "trait", "value"], copies="sum(copies)")
     sized = derive(counts, lines=f"sum(copies) OVER (PARTITION BY org_id) DIV {len(TRAITS)}")
-    typed = sized.join(feed.tables.read("org").selectExpr("org_id", "org_type AS known_type"), "org_id", "left")
-    return derive(typed, weight=f"CAST(copies * least(1D, {FULL_WEIGHT_LINES} / lines) AS {_EXACT})").drop("copies")
+    weighted = derive(sized, weight=f"bigint({UNIT} * copies * least(1D, {FULL_WEIGHT_LINES} / lines))").drop("copies")
+    totalled = derive(weighted, org_weight="sum(weight) OVER (PARTITION BY org_id)")
+    return totalled.join(feed.tables.read("org").selectExpr("org_id", "org_type AS known_type"), "org_id", "left")
 
 
 def predict_types(profiles: DataFrame) -> DataFrame:
     """The likeliest type of each profiled organisation, as learned from all other organisations of known type."""
     labelled = profiles.filter("known_type IS NOT NULL").withColumnRenamed("known_type", "type")
-    evidence = aggregate(labelled, ["type", "trait", "value"], type_weight="sum(weight)")
-    sizes = aggregate(labelled, ["type"], orgs="count(DISTINCT org_id)", type_lines=f"round(sum(weight) / {len(TRAITS)})")
-    types = aggregate(sizes, [], types="collect_list(struct(type, orgs, type_lines))")
-
+    evidence = aggregate(labelled, ["type", "trait", "value"], seen_weight="sum(weight)")
+    sizes = aggregate(labelled, ["type"], orgs="count(DISTINCT org_id)", type_weight="sum(weight)")
+    types = aggregate(sizes, [], types="collect_list(struct(type, orgs, type_weight))")
     hypotheses = profiles.withColumn("types", types.scalar()).selectExpr(*profiles.columns, "inline_outer(types)")
-    own = "IF(type = known_type, {}, 0)".format
-    seen = f"coalesce(type_weight, 0) - {own('weight')} + {SMOOTHING}"
-    out_of = f"type_lines - {own(f'least(lines, {FULL_WEIGHT_LINES})')} + {2 * SMOOTHING}"
+
+    def of_others(whole: str, own: str) -> str:
+        return f"({whole} - IF(type = known_type, {own}, 0))"
+
+    seen = f"{of_others('coalesce(seen_weight, 0)', 'weight')} / {UNIT} + {SMOOTHING}D"
+    out_of = f"{of_others('type_weight', 'org_weight')} / {UNIT * len(TRAITS)} + {2 * SMOOTHING}D"
     keys = ["org_id", "known_type", "lines"]
     scores = aggregate(
         lookup(hypotheses, evidence, ["type", "trait", "value"]),
         [*keys, "type"],
-        score=f"ln(min(orgs - {own(1)})) + double(sum(CAST(weight * ln(double({seen}) / double({out_of})) AS {_EXACT})))",
+        score=f"ln(min({of_others('orgs', '1')})) + sum(bigint(weight * ln(({seen}) / ({out_of})))) / {UNIT}",
     )
-    relative = derive(scores, odds=f"CAST(exp(score - max(score) OVER (PARTITION BY org_id)) AS {_EXACT})")
-    best = aggregate(relative, keys, predicted_type="max_by(type, (score, type))", odds="sum(odds)")
-    return project(best, *keys, "predicted_type", confidence="IF(predicted_type IS NULL, NULL, coalesce(1 / double(odds), 0D))")
+    relative = derive(scores, odds=f"bigint({UNIT} * exp(score - max(score) OVER (PARTITION BY org_id)))")
+    confidence = f"IF(count(type) = 0, NULL, coalesce({UNIT} / sum(odds), 0D))"
+    return aggregate(relative, keys, predicted_type="max_by(type, (score, type))", confidence=confidence)

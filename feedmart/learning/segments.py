@@ -47,7 +47,8 @@ def with_segments(activity: DataFrame, segments: int) -> DataFrame:
     # The seeding samples by position, so the points are laid out in a way that depends on them alone.
     points = activity.select("org_id", array_to_vector(F.expr(f"array({', '.join(axes)})")).alias("point"))
     laid_out = points.repartition(scale.orgs // ORGS_PER_PARTITION + 1, "org_id").sortWithinPartitions("org_id")
-    model = KMeans(featuresCol="point", k=segments, seed=SEED, maxIter=50, tol=0.02).fit(laid_out)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(featuresCol="point", k=segments, seed=SEED, maxIter=50, tol=0.02, solver="row").fit(laid_out)
 
     distances = [
         " + ".join(f"pow({axis} - ({position:.9f}D), 2)" for axis, position in zip(axes, centre, strict=True))

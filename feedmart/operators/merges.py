@@ -51,11 +51,6 @@ def unchanged_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) ->
     return lookup(stored, changes.selectExpr(*key), key, "left_anti", nullable=key)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The whole table after the changes."""
-    return unchanged_rows(stored, changes, key).unionByName(changes)
-
-
 def without_rows(table: DataFrame, predicate: str) -> DataFrame:
     """The table after a delete. As in SQL, rows for which the predicate is null stay."""
     return table.filter(f"({predicate}) IS NOT TRUE")

@@ -1,4 +1,4 @@
-"""Match codes against prefix patterns with equi-joins, where a LIKE join would compare all pairs."""
+"""Match codes against prefix patterns with an equi-join, where a LIKE join would compare all pairs."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
 
-# A pattern with wildcards is looked up by at most this many characters, and then checked in full.
-ANCHOR_LENGTH = 12
+# The lengths of the inner pieces under which codes can be found, longest first.
+PIECE_WIDTHS = (7, 3)
 
 
 def match_prefixes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
@@ -17,44 +17,47 @@ def match_prefixes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
     In a pattern, ``%`` stands for any text and ``_`` for one character; nothing escapes, and null
     fits every code.
 
-    Each pattern is filed under an anchor that all its matches must hold: a plain prefix under itself,
-    a pattern with wildcards under its longest literal stretch. Codes are cut only to the anchor
-    lengths that occur, so a pattern meets just the codes that share its anchor.
+    Each pattern is filed under an anchor that all its matches must hold: its text up to the first
+    wildcard, or a piece from further in if that is longer. Each code is offered under all its prefixes
+    and inner pieces, so a pattern is checked only against the codes that share its anchor.
 
     Args:
-        patterns: Distinct values in column ``pattern``. Read twice.
+        patterns: Distinct values in column ``pattern``.
         codes: Columns ``code`` and ``code_id``.
 
     Returns:
         ``pattern``, ``candidates`` and the lowest matching ``code_id``, for patterns that match at all.
     """
-    anchored = _anchored(patterns)
-    pieces = _pieces(codes.filter("code IS NOT NULL"), anchored)
-    fitting = lookup(pieces, anchored, ["floating", "anchor"], "inner").filter("NOT floating OR code LIKE like_pattern")
+    pairs = lookup(_pieces(codes), _anchored(patterns), ["is_inner", "anchor"], "inner")
+    # A code that holds an anchor twice is offered twice, and counts only at the first place.
+    fitting = pairs.filter("instr(code, anchor) = start AND (like_pattern IS NULL OR code LIKE like_pattern)")
     return aggregate(fitting, ["pattern"], candidates="count(*)", code_id="min(code_id)")
 
 
 def _anchored(patterns: DataFrame) -> DataFrame:
     stem = "trim(TRAILING '%' FROM coalesce(pattern, ''))"
-    stretches = f"transform(split({stem}, '[%_]'), part -> named_struct('size', length(part), 'text', part))"
-    floating = f"{stem} RLIKE '[%_]'"
-    return derive(
-        patterns,
-        floating=floating,
-        anchor=f"IF({floating}, right(array_max({stretches}).text, {ANCHOR_LENGTH}), {stem})",
-        like_pattern=rf"replace({stem}, '\\', '\\\\') || '%'",
+    stretches = f"split({stem}, '[%_]')"
+    longest = f"array_max(transform({stretches}, part -> named_struct('size', length(part), 'text', part))).text"
+    parts = derive(patterns, stem=stem, head=f"{stretches}[0]", longest=longest)
+    width = f"CASE {' '.join(f'WHEN length(longest) >= {width} THEN {width}' for width in PIECE_WIDTHS)} ELSE 0 END"
+    return project(
+        parts,
+        "pattern",
+        is_inner=f"{width} > length(head)",
+        anchor=f"IF({width} > length(head), right(longest, {width}), head)",
+        like_pattern=r"IF(head = stem, NULL, replace(stem, '\\', '\\\\') || '%')",
     )
 
 
-def _pieces(codes: DataFrame, anchored: DataFrame) -> DataFrame:
-    """Each code once per anchor that it could be found under."""
-    shapes = aggregate(anchored, [], shapes="collect_set(struct(floating, length(anchor) AS width))")
-    shaped = codes.withColumn("shapes", shapes.scalar()).selectExpr("code", "code_id", "inline(shapes)")
-    starts = "sequence(1, IF(floating, length(code) - width + 1, 1))"
+def _pieces(codes: DataFrame) -> DataFrame:
+    """Each code once per prefix, the empty one included, and once per inner piece."""
+    ends = project(codes.filter("code IS NOT NULL"), "*", piece_end="explode(sequence(0, length(code)))")
+    widths = project(ends, "*", width=f"explode(array(NULL, {', '.join(map(str, PIECE_WIDTHS))}))")
     return project(
-        shaped.filter("width <= length(code)"),
+        widths.filter("width IS NULL OR width <= piece_end"),
         "code",
         "code_id",
-        "floating",
-        anchor=f"explode(array_distinct(transform({starts}, start -> substr(code, start, width))))",
+        is_inner="width IS NOT NULL",
+        start="coalesce(piece_end - width, 0) + 1",
+        anchor="right(left(code, piece_end), coalesce(width, piece_end))",
     )

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from feedmart.domain import lots
 from feedmart.domain.feed import Feed
+from feedmart.domain.rejects import holds_for
 from feedmart.operators.frames import stack
 from feedmart.operators.merges import overwritten
 from feedmart.plans.flow import Flow
-from feedmart.plans.quarantine import quarantine
+from feedmart.plans.quarantine import store_rejects
 from feedmart.sources.batch import Batch
 
 
@@ -20,9 +21,10 @@ def maintain_lots(batch: Batch, feed: Feed) -> None:
     decided = lots.lot_outcomes(feed)
     outcomes = batch.replace("staged_lot", lots.with_new_ids(decided, last_id.result())).result()
 
-    batch.start(quarantine, batch, lots.lot_rejects(outcomes, batch.settings))
+    rejects = lots.lot_rejects(outcomes, batch.settings)
+    batch.start(store_rejects, batch, rejects)
     links = [lots.revalidated_links(outcomes, batch.tables), lots.new_lot_links(outcomes, batch.settings)]
-    batch.upsert("xref", stack(links))
+    batch.upsert("xref", stack([*links, holds_for(rejects, batch.tables)]))
     updates = overwritten("product_id", "expiry_date")
     batch.merge("lot", lots.master_rows(outcomes, batch.settings), updates, when=lots.DIFFERS_FROM_STORED)
 

@@ -6,15 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import crosswalk
-from feedmart.domain.rejects import combined, misses_of, with_messages
+from feedmart.domain.rejects import combined, holds_for, with_messages
 from feedmart.sources.batch import Batch
 
 
 def quarantine(batch: Batch, rejects: Mapping[str, DataFrame]) -> None:
     """Write the rejects with their messages, and register one hold per missing key that has none yet."""
-    requests = crosswalk.hold_requests(misses_of(store_rejects(batch, rejects)), batch.tables)
-    batch.append("xref", crosswalk.new_holds(requests, batch.settings))
+    batch.append("xref", holds_for(store_rejects(batch, rejects), batch.tables))
 
 
 def store_rejects(batch: Batch, rejects: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -6,13 +6,21 @@ from feedmart.domain.events import translation_events
 from feedmart.domain.feed import Feed
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import Route
-from feedmart.operators.frames import highest
+from feedmart.operators.frames import derive, highest
 from feedmart.sources.batch import Batch
 
+PENDING = 0
+
 
 def stage(batch: Batch, feed: Feed, route: Route) -> None:
     """Replace a route's staging table with its translated lines, in all their columns."""
-    batch.replace(route.staging_table, feed.staged(route, all_columns=True).filter(in_last_run(feed)))
+    lines = feed.staged(route, all_columns=True).filter(in_last_run(feed))
+    batch.replace(route.staging_table, as_pending(lines))
+
+
+def as_pending(lines: DataFrame) -> DataFrame:
+    """Put lines in the portion that waits for a later run. Only the street lines' table keeps portions."""
+    return derive(lines, portion=literal(PENDING))
 
 
 def log_missing_translations(batch: Batch, feed: Feed, route: Route) -> None:

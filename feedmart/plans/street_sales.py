@@ -1,8 +1,9 @@
 """Flow SSAL: add street sales to the daily sales fact, and keep the other street lines for replay.
 
-Lines are staged once, with their keys, in *portions*. Portion 0 holds the lines that cannot load yet;
-the sales are in the others. Loading a portion adds it to the fact and drops its folder from staging
-in the same commit, so a line is always in exactly one of the two.
+Lines are staged once, translated and with their keys, in *portions*. Portion 0 holds the lines that
+cannot load yet; the sales are in the others. Loading a portion adds it to the fact and drops its folder
+from staging in the same commit, so a line is always in exactly one of the two. Sales only pass through,
+so just the pending lines are stored with the columns that no rule reads.
 """
 
 from __future__ import annotations
@@ -15,20 +16,27 @@ from pyspark.sql import DataFrame
 
 from feedmart.domain import events, street
 from feedmart.domain.feed import Feed
+from feedmart.domain.translation import CODES
 from feedmart.errors import WarehouseError
 from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import STREET
-from feedmart.operators.frames import aggregate, derive, stack
+from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.plans.flow import Flow, check_dates, require
 from feedmart.plans.quarantine import quarantine
-from feedmart.plans.staging import in_last_run
+from feedmart.plans.staging import PENDING, as_pending, in_last_run
 from feedmart.sources.batch import Batch
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
 STAGING = STREET.staging_table
-SUPERSEDED, PENDING, FIRST_PORTION = -1, 0, 1
+UNLOADABLE, FIRST_PORTION = PENDING - 1, PENDING + 1
+
+# What the fact, the rejects and the events need of a staged line.
+_IN_TRANSIT = (
+    *("src_seq", "file_date", "day", "customer_number_1", "nordic_item_number", *CODES, "translated"),
+    *("qty", "list_price_purchase", "list_price_sales", "waits_for", *street.FACT_KEYS),
+)
 
 Mode = Literal["load", "replay", "resume"]
 PortionListener = Callable[[int], None]
@@ -72,24 +80,16 @@ def load_sales(
 
     Lines still pending from earlier runs are replaced, with a warning each, unless the caller or the site keeps them.
     """
-    if _open_portions(batch.tables):
-        raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
+    _refuse_open_portions(batch.tables)
     check_dates(feed, STREET)
     seller = _seller(batch.tables)
     keep = keep_pending or feed.settings.keep_pending
-    unloadable = str(PENDING) if keep else f"IF({in_last_run(feed)}, {PENDING}, {SUPERSEDED})"
-    keyed = _keyed(feed.staged(STREET, all_columns=True), batch.tables, seller)
-    placed = derive(keyed, portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {unloadable})")
-    staged = (batch.append if keep else batch.replace)(STAGING, placed).result()
+    keyed = _keyed(feed.staged(STREET), batch.tables, seller)
+    portion = f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {UNLOADABLE})"
+    staged = (batch.append if keep else batch.replace)(STAGING, project(keyed, *_IN_TRANSIT, portion=portion)).result()
 
     batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
-    notes = [events.translation_events(staged, literal(STREET.flow))]
-    if not keep:
-        replaced = [batch.tables.read(STAGING), staged.filter(f"portion = {SUPERSEDED}")]
-        notes += [events.discard_events(lines, STREET.flow) for lines in replaced]
-        batch.drop_partition(STAGING, str(SUPERSEDED))
-    batch.append("event_log", stack(notes))
-
+    batch.start(_leave_pending, batch, feed, staged, keep)
     if portions == 1:
         _load_portion(batch, staged, FIRST_PORTION, seller)
     else:
@@ -109,6 +109,7 @@ def load_portions(batch: Batch, on_portion: PortionListener | None = None) -> No
 
 def replay_pending(batch: Batch) -> None:
     """Look the staged lines' keys up again and load those that are now sales. They are already translated."""
+    _refuse_open_portions(batch.tables)
     seller = _seller(batch.tables)
     lines = derive(
         batch.tables.read(STAGING).drop(*street.FACT_KEYS),
@@ -121,6 +122,19 @@ def replay_pending(batch: Batch) -> None:
     _load_portion(batch, staged, FIRST_PORTION, seller, replayed=True)
 
 
+def _leave_pending(batch: Batch, feed: Feed, staged: DataFrame, keep: bool) -> None:
+    """Store the unloadable lines in all their columns, and log the run's line-level events."""
+    unloadable = staged.filter(f"portion = {UNLOADABLE}")
+    stays = "true" if keep else in_last_run(feed)
+    keys = unloadable.selectExpr("src_seq", "waits_for", *street.FACT_KEYS)
+    batch.append(STAGING, as_pending(feed.staged(STREET, all_columns=True).filter(stays).join(keys, "src_seq")))
+    batch.drop_partition(STAGING, str(UNLOADABLE))
+
+    replaced = [] if keep else [batch.tables.read(STAGING), unloadable.filter(f"NOT ({stays})")]
+    discards = (events.discard_events(lines, STREET.flow) for lines in replaced)
+    batch.append("event_log", stack([events.translation_events(staged, literal(STREET.flow)), *discards]))
+
+
 def _load_portion(batch: Batch, staged: DataFrame, portion: int, seller: street.Seller, replayed: bool = False) -> None:
     sold = staged.filter(f"portion = {portion}")
     facts = street.fact_rows(sold, batch.tables, seller.org_id, replayed)
@@ -160,4 +174,9 @@ def _open_portions(tables: Tables) -> list[int]:
     return sorted(portion for portion in map(int, tables.partitions(STAGING)) if portion >= FIRST_PORTION)
 
 
+def _refuse_open_portions(tables: Tables) -> None:
+    if _open_portions(tables):
+        raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
+
+
 STREET_SALES = Flow(STREET.flow, load_sales)

@@ -68,7 +68,19 @@ _LINEAGE = "source_system, batch_id"
 _SALES_MEASURES = f"qty {QTY}, local_value {VALUE}, euro_value {VALUE}"
 
 FEED_COLUMNS = _columns(_ARRIVAL) | FILE_COLUMNS
-_STAGED_COLUMNS = FEED_COLUMNS | _columns("translated boolean, event_code, event_type, reason_code2, batch_id")
+
+# The feed columns that some rule reads. The others are only carried into staging.
+WORKING_COLUMNS = {
+    name: FEED_COLUMNS[name]
+    for name in (
+        "src_seq file_date start_tag transaction_date nordic_item_number principal_item_number customer_number_1 "
+        "subgeoreg_1 document_type reason_code order_number currency owner lot expiry_date qty gross_value discount "
+        "net_value list_price_purchase list_price_sales product_class"
+    ).split()
+}
+
+_TRANSLATION = _columns("translated boolean, event_code, event_type, reason_code2, batch_id")
+_STAGED_COLUMNS = FEED_COLUMNS | _TRANSLATION
 
 MASTER_TABLES = {
     "xref": TableSpec(
@@ -102,7 +114,7 @@ STAGING_TABLES = {
     "staged_street": TableSpec(
         _STAGED_COLUMNS
         | _columns("day date, period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
-        partition="coalesce(portion, 0)",
+        partition="portion",
     ),
     "staged_lot": TableSpec(
         _columns(f"lot_code, {_ARRIVAL}, item_key, outcome, product_id, expiry_date date")
@@ -225,10 +237,9 @@ CONTROL_TABLES = {
 }
 
 STREAM_TABLES = {
-    "staged_line": TableSpec(_columns("flow") | _STAGED_COLUMNS, partition="flow"),
-    "distinct_line": TableSpec(
-        FEED_COLUMNS | _columns("day date, digest binary, batch_id"), grain=("digest",), partition=_month("day")
-    ),
+    "staged_line": TableSpec(_columns("flow") | WORKING_COLUMNS | _TRANSLATION, partition="flow"),
+    "distinct_line": TableSpec(FEED_COLUMNS | _columns("batch_id")),
+    "seen_content": TableSpec(_columns("digest binary, day date, src_seq bigint"), partition=_month("day")),
     "raised_hold": TableSpec(_columns("log_table, target_table, source_key, src_seq bigint, batch_id")),
     "current_price": TableSpec(
         _columns(f"nordic_item_number bigint, currency_id, price_date date, unit_price {MONEY}, src_seq bigint"),

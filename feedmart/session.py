@@ -12,8 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The JVM does not compile longer methods, and whole feed rows make the generated code that long.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates several hundred classes, and the next file needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -192,17 +192,16 @@ class Batch:
         self._state.segments[table] = kept + written
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
-        """Write rows to a new folder in the table's layout. Columns that they lack are stamped, or null."""
+        """Write rows to a new folder in the table's layout. Columns that they lack are stamped, or read as null."""
         spec = TABLES[table]
         values = self._stamps | {name: name for name in rows.columns}
-        columns = {name: f"CAST({values.get(name, 'NULL')} AS {kind})" for name, kind in spec.columns.items()}
+        columns = {name: f"CAST({values[name]} AS {kind})" for name, kind in spec.columns.items() if name in values}
         name = f"{table}/{self._state.version + 1:010d}-{uuid4().hex[:12]}"
         path = self._folder.path(name)
-        conformed = project(rows, **columns)
         if not spec.partition:
-            conformed.write.save(path, format=spec.format)
+            project(rows, **columns).write.save(path, format=spec.format)
             return [Segment(path)]
-        derive(conformed, part=partition_name(table)).write.save(path, format=spec.format, partitionBy="part")
+        project(rows, **columns, part=partition_name(table)).write.save(path, format=spec.format, partitionBy="part")
         parts = self._folder.names(f"{name}/part=*")
         return [Segment(f"{path}/{part}", part.removeprefix("part=")) for part in parts]
 

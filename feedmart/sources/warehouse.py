@@ -99,10 +99,10 @@ class Warehouse:
                 with Batch(self.spark, self.folder, state, self.settings, batch_id) as batch:
                     yield batch
                     batch.wait()
+                self._commit_status(state, batch_id, flow, "OK")
             except BaseException as error:
                 self._commit_status(self._state(), batch_id, flow, "KO", **_describe(error))
                 raise
-            self._commit_status(state, batch_id, flow, "OK")
 
     @contextmanager
     def change(self) -> Iterator[Batch]:
@@ -126,7 +126,7 @@ class Warehouse:
             "step": state.version + 1,
             "status": status,
             "loaded_by": self.spark.sparkContext.sparkUser(),
-            "recorded_at": datetime.now(UTC).isoformat(),
+            "recorded_at": datetime.now(UTC).isoformat(timespec="milliseconds"),
             **error,
         }
         name = f"batch_audit/{row['step']:010d}-{uuid4().hex[:12]}.json"

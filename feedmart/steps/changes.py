@@ -10,9 +10,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import consignment, crosswalk, lots, masters, prices, purge, stock, street
+from feedmart.domain import consignment, lots, masters, prices, purge, stock, street
 from feedmart.domain.feed import Feed, file_span, open_feed
-from feedmart.domain.rejects import misses_of, rejects_of
+from feedmart.domain.rejects import holds_for, rejects_of
 from feedmart.functions.literals import literal
 from feedmart.operators.frames import derive, highest, project, stack
 from feedmart.operators.ids import assign_ids
@@ -35,8 +35,7 @@ def xref_register(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def xref_hold(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The holds that a load would add to the crosswalk."""
     feed = open_feed(spark, data_dir, settings)
-    requests = crosswalk.hold_requests(misses_of(rejects_of(feed)), feed.tables)
-    return crosswalk.new_holds(requests, settings).selectExpr(*_XREF_ENTRY)
+    return holds_for(rejects_of(feed), feed.tables).selectExpr(*_XREF_ENTRY)
 
 
 def xref_set_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,7 +48,7 @@ def merge_price_history(spark: SparkSession, data_dir: str, settings: Settings =
     """The price rows that a load would insert, without an id, or change."""
     feed = open_feed(spark, data_dir, settings)
     daily = prices.feed_prices(feed, masters.country_area(feed.tables))
-    changes = prices.history_changes(feed.tables.read("item_price"), daily)
+    changes = prices.merged_history(feed.tables.read("item_price"), daily)
     return changes.selectExpr("price_id", "product_id", "effective_date", "unit_price", "status", "currency_id")
 
 

@@ -1,4 +1,4 @@
-SELECT 'product' AS level, product_stock_id, src_seq, m.qty, local_value AS amount, document_type AS movement_type,
+SELECT 'product' AS level, product_stock_id, m.src_seq, m.qty, local_value AS amount, document_type AS movement_type,
     reason_code2 AS reason_code, day AS movement_date, NULL::BIGINT AS lot_stock_id
 FROM movements m LEFT JOIN own_snapshots s ON s.product_id = m.product_id AND s.as_at_date = m.day
 UNION ALL

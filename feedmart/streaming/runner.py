@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.domain.feed import WORKING_COLUMNS, Feed
+from feedmart.domain.feed import Feed
 from feedmart.functions.routes import Route, on_route
-from feedmart.schemas import FEED_COLUMNS, TABLES
+from feedmart.schemas import FEED_COLUMNS, TABLES, WORKING_COLUMNS
 from feedmart.sources.batch import Batch
 from feedmart.sources.warehouse import Warehouse
 
@@ -66,7 +66,7 @@ class FeedStream:
 
         if self.routes:
             records = records.filter(on_route(self.routes, warehouse.settings))
-        needed = records.selectExpr(*(name for name in FEED_COLUMNS if self.all_columns or name in WORKING_COLUMNS))
+        needed = records.selectExpr(*(FEED_COLUMNS if self.all_columns else WORKING_COLUMNS))
         writer = needed.writeStream.foreachBatch(load)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=warehouse.folder.path(f"_streams/{self.code}"))

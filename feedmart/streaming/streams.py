@@ -11,7 +11,6 @@ from feedmart.functions.measures import negative_total, total
 from feedmart.functions.routes import ROUTES, STOCK, STREET
 from feedmart.functions.text import content_digest
 from feedmart.operators.frames import aggregate, derive, project
-from feedmart.operators.lookups import lookup
 from feedmart.operators.merges import added, overwritten
 from feedmart.plans.street_sales import load_sales
 from feedmart.schemas import FILE_COLUMNS, QTY
@@ -21,18 +20,21 @@ from feedmart.streaming.runner import FeedStream
 
 def stage_arrivals(batch: Batch, feed: Feed) -> None:
     """Append the routed and translated lines to ``staged_line``, which is partitioned by flow."""
-    batch.append("staged_line", feed.staged_by_flow(all_columns=True))
+    batch.append("staged_line", feed.staged_by_flow())
 
 
 def keep_first_copies(batch: Batch, feed: Feed) -> None:
     """Append the lines whose content was never seen before to ``distinct_line``.
 
-    Copies share their business day, so only the digests of the months that these lines name are read.
+    Contents are remembered by their digests. Copies share their business day, so only the digests of
+    the months that these lines name are read.
     """
     lines = feed.lines(all_columns=True)
-    firsts = aggregate(lines, [*FILE_COLUMNS, "day"], src_seq="min(src_seq)", file_date="min_by(file_date, src_seq)")
-    seen = batch.stored_around("distinct_line", lines).selectExpr("digest")
-    batch.append("distinct_line", derive(firsts, digest=content_digest(FILE_COLUMNS)).join(seen, "digest", "left_anti"))
+    contents = aggregate(lines, [f"{content_digest(FILE_COLUMNS)} AS digest", "day"], src_seq="min(src_seq)")
+    arrived = batch.tables.scratch.materialize(contents)
+    seen = batch.stored_around("seen_content", arrived).selectExpr("digest")
+    firsts = batch.append("seen_content", arrived.join(seen, "digest", "left_anti")).result()
+    batch.append("distinct_line", lines.join(firsts.selectExpr("src_seq"), "src_seq", "left_semi"))
 
 
 def raise_holds(batch: Batch, feed: Feed) -> None:
@@ -90,10 +92,20 @@ def update_weekly_demand(batch: Batch, feed: Feed) -> None:
     batch.merge("weekly_demand", weeks, added("lines", "qty", "returned_qty"), scope=lines)
 
 
-STAGING = FeedStream("STAGE_STREAM", stage_arrivals, ROUTES, all_columns=True)
+STAGING = FeedStream("STAGE_STREAM", stage_arrivals, ROUTES)
 DISTINCT_LINES = FeedStream("DISTINCT_STREAM", keep_first_copies, all_columns=True)
 STREET_SALES = FeedStream("SSAL_STREAM", partial(load_sales, keep_pending=True), (STREET,), all_columns=True)
 UNKNOWN_KEYS = FeedStream("HOLD_STREAM", raise_holds, (STREET,))
 CURRENT_PRICES = FeedStream("PRICE_STREAM", update_current_prices, ROUTES)
 STOCK_POSITIONS = FeedStream("STOCK_STREAM", update_stock_positions, (STOCK,))
 WEEKLY_DEMAND = FeedStream("DEMAND_STREAM", update_weekly_demand, (STREET,))
+
+STREAMS = {
+    "staging": STAGING,
+    "distinct-lines": DISTINCT_LINES,
+    "street-sales": STREET_SALES,
+    "unknown-keys": UNKNOWN_KEYS,
+    "current-prices": CURRENT_PRICES,
+    "stock-positions": STOCK_POSITIONS,
+    "weekly-demand": WEEKLY_DEMAND,
+}
