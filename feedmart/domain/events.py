@@ -25,9 +25,9 @@ def snapshot_events(moves: DataFrame, snapshots: DataFrame, is_new: str) -> Data
         is_new: SQL that tells the snapshots which these movements created from those stored before.
     """
     creators = snapshots.filter(is_new).selectExpr("src_seq", "opening_assumed")
-    noted = lookup(moves.selectExpr("src_seq", "item_key"), creators, ["src_seq"]).filter("opening_assumed IS NOT FALSE")
+    marked = lookup(moves.selectExpr("src_seq", "item_key"), creators, ["src_seq"])
     return _events(
-        noted,
+        marked.filter("opening_assumed IS NOT FALSE"),
         literal(STOCK.flow),
         "IF(opening_assumed, 'opening', 'update')",
         "IF(opening_assumed, 'W', 'I')",

@@ -23,6 +23,8 @@ from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import open_tables
 
+HAS_UNREADABLE_DATE = "transaction_date IS NOT NULL AND day IS NULL"
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -32,7 +32,7 @@ DIFFERS_FROM_STORED = "NOT (product_id <=> stored.product_id AND expiry_date <=>
 def first_lines(feed: Feed) -> DataFrame:
     """Each lot's first line in each run, of any document type, with its parsed ``expiry_date``."""
     lines = feed.lines().filter(NAMES_A_LOT)
-    narrow = lines.selectExpr("lot AS lot_code", "run_date", "src_seq", "file_date", "expiry_date AS expiry_text", *ITEM)
+    narrow = project(lines, "run_date", "src_seq", "file_date", *ITEM, lot_code="lot", expiry_text="expiry_date")
     firsts = first_match(narrow, ["lot_code", "run_date"], "src_seq")
     return derive(firsts, expiry_date=valid_date("expiry_text"), item_key=item_key("nordic_item_number"))
 

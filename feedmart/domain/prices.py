@@ -14,6 +14,9 @@ from feedmart.settings import Settings
 
 DATED = "product_id IS NOT NULL AND effective_date IS NOT NULL"
 
+# A run's first price for a product is a change, and so is each that is not equal to the previous. Null equals nothing.
+IS_CHANGE = "(list_price_purchase = previous) IS NOT TRUE"
+
 _QUOTE = ("run_date", "day", "currency_id", "list_price_purchase")
 
 
@@ -34,17 +37,27 @@ def price_points(feed: Feed) -> DataFrame:
     """Each distinct day, currency and price of a product in a run, with its first line.
 
     Lines are reduced per item before products are looked up, so a best seller weighs no more than any item.
-    One shuffle by product then serves this grouping and all the steps up to the daily prices.
     """
     quotes = aggregate(quoted_lines(feed), ["item_key", *_QUOTE], src_seq="min(src_seq)")
-    by_product = for_each_product(quotes, feed).repartition("product_id")
-    return aggregate(by_product, ["product_id", *_QUOTE], src_seq="min(src_seq)")
+    return aggregate(for_each_product(quotes, feed), ["product_id", *_QUOTE], src_seq="min(src_seq)")
+
+
+def decisive_points(points: DataFrame) -> DataFrame:
+    """The first two and last two points of each day and currency; a point that is both comes twice.
+
+    A day's price row depends only on its first point, its first other price and its last point, and
+    these are among them. So the ordered pass over a product sees a few rows a day, however many prices it has.
+    """
+    ends = project(points, "*", from_end="explode(array(false, true))")
+    day = "product_id, run_date, day, currency_id, from_end"
+    ranked = derive(ends, place=f"row_number() OVER (PARTITION BY {day} ORDER BY IF(from_end, ~src_seq, src_seq))")
+    return ranked.filter("place <= 2").drop("place", "from_end")
 
 
 def changed_points(points: DataFrame) -> DataFrame:
-    """A run's first point for a product, and each whose price is not equal to the one before. Null equals nothing."""
+    """The points that change their product's price. The shuffle by product also serves the daily prices."""
     previous = "lag(list_price_purchase) OVER (PARTITION BY product_id, run_date ORDER BY day, src_seq)"
-    return derive(points, repeats=f"list_price_purchase = {previous}").filter("repeats IS NOT TRUE").drop("repeats")
+    return derive(points.repartition("product_id"), previous=previous).filter(IS_CHANGE)
 
 
 def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) -> DataFrame:
@@ -71,7 +84,7 @@ def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) ->
 
 def feed_prices(feed: Feed, area_id: int | None) -> DataFrame:
     """The daily prices that the feed sets for a country's area."""
-    return daily_prices(changed_points(price_points(feed)), feed.settings, area_id)
+    return daily_prices(changed_points(decisive_points(price_points(feed))), feed.settings, area_id)
 
 
 def merged_history(history: DataFrame, prices: DataFrame, only_changes: bool = True) -> DataFrame:
@@ -82,7 +95,8 @@ def merged_history(history: DataFrame, prices: DataFrame, only_changes: bool = T
     up active if the last run to reach it activated it, and a run of late lines leaves two active prices.
     """
     keys = ["product_id", "effective_date"]
-    timeline = stack([project(history.filter(DATED), *keys, stored="struct(*)"), project(prices, *keys, new="struct(*)")])
+    stored = project(history.filter(DATED), *keys, stored="struct(*)")
+    timeline = stack([stored, project(prices, *keys, new="struct(*)")])
     newest_first = "PARTITION BY product_id ORDER BY effective_date DESC RANGE"
     aligned = derive(
         timeline,

@@ -273,7 +273,8 @@ price_histories AS (
         if(priced, new_price, unit_price) AS unit_price,
         coalesce((
             SELECT last(if(r.newest = m.effective_date, 'A', 'I') ORDER BY r.file_date) FROM runs r
-            WHERE r.by_file = m.by_file AND r.product_id = m.product_id AND r.newest >= m.effective_date), status) AS status,
+            WHERE r.by_file = m.by_file AND r.product_id = m.product_id AND r.newest >= m.effective_date), status)
+                AS status,
         if(price_id IS NULL, new_currency, currency_id) AS currency_id,
         if(price_id IS NULL, 'CIF', price_type) AS price_type,
         if(price_id IS NULL, 'WLSR', org_type) AS org_type,
@@ -312,7 +313,8 @@ openings AS (
     FROM own_snapshots GROUP BY ALL)
 
 movements AS (
-    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day, nordic_item_number NULLS LAST, src_seq) AS position
+    SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day, nordic_item_number NULLS LAST, src_seq)
+        AS position
     FROM staged_products WHERE flow = 'CSTK' AND day IS NOT NULL AND product_id IS NOT NULL AND qty <> 0)
 
 -- The stored snapshots as they are (not purged), and without those of the feed (purged).
@@ -324,7 +326,8 @@ starting_snapshots AS (
 movement_balances AS (
     SELECT purged, src_seq, product_id, day, position, qty, coalesce(day < since, false) AS backdated,
         (coalesce(base, 0) + if(day < since, qty,
-            sum(if(day < since, 0, qty)) OVER (PARTITION BY purged, product_id ORDER BY position)))::DECIMAL(18,3) AS balance
+            sum(if(day < since, 0, qty)) OVER (PARTITION BY purged, product_id ORDER BY position)))::DECIMAL(18,3)
+                AS balance
     FROM (SELECT * FROM movements, (VALUES (false), (true)) starts(purged))
     LEFT JOIN (
         SELECT purged, product_id, max(as_at_date) AS since, arg_max(qty, as_at_date) AS base
@@ -362,7 +365,8 @@ consignment_lines AS (
         CASE WHEN bad_date THEN 'E' WHEN distributor_id IS NULL THEN 'H' ELSE 'OK' END AS order_status,
         CASE WHEN bad_date THEN 'E' WHEN distributor_id IS NULL OR distributor_address_id IS NULL THEN 'H'
             ELSE 'OK' END AS shipment_status,
-        CASE WHEN qty IS NULL THEN 'E' WHEN order_status <> 'OK' OR shipment_status <> 'OK' OR product_id IS NULL THEN 'H'
+        CASE WHEN qty IS NULL THEN 'E' WHEN order_status <> 'OK' OR shipment_status <> 'OK' OR product_id IS NULL
+            THEN 'H'
             ELSE 'OK' END AS line_status
     FROM staged_products s JOIN line_dimensions k USING (src_seq), site
     WHERE flow = 'CSAL')
@@ -391,7 +395,8 @@ load_rejects AS (
                 ELSE 'PRODUCT' END], item_key, 'Distributor'
         FROM consignment_lines
         UNION ALL
-        SELECT 'SHIPMENT_LINE_REJECT', src_seq, line_status, ['ORDER_LINE', if(product_id IS NULL, 'PRODUCT', 'SHIPMENT')],
+        SELECT 'SHIPMENT_LINE_REJECT', src_seq, line_status,
+            ['ORDER_LINE', if(product_id IS NULL, 'PRODUCT', 'SHIPMENT')],
             item_key, NULL
         FROM consignment_lines)
     SELECT reject_table, src_seq, reject_status,
@@ -460,10 +465,13 @@ purged_tables AS (
             WHEN 'item_price' THEN (SELECT count(*) FROM stored_prices WHERE source_system IS DISTINCT FROM 'FEED')
             WHEN 'product_stock' THEN (SELECT count(*) FROM starting_snapshots WHERE purged)
             WHEN 'stock_movement' THEN (
-                SELECT count(*) FROM movements m JOIN own_snapshots s ON s.product_id = m.product_id AND s.as_at_date = m.day
+                SELECT count(*) FROM movements m JOIN own_snapshots s ON s.product_id = m.product_id
+                    AND s.as_at_date = m.day
                 WHERE s.source_system IS DISTINCT FROM 'FEED')
-            WHEN 'reject_message' THEN (SELECT count(*) FROM load_rejects WHERE keep_sales AND reject_table = 'SALES_FACT_REJECT')
-            WHEN 'xref' THEN (SELECT count(*) FROM hold_requests WHERE keep_sales AND is_new AND log_table = 'SALES_FACT_REJECT')
+            WHEN 'reject_message' THEN (SELECT count(*) FROM load_rejects WHERE keep_sales
+                AND reject_table = 'SALES_FACT_REJECT')
+            WHEN 'xref' THEN (SELECT count(*) FROM hold_requests WHERE keep_sales AND is_new
+                AND log_table = 'SALES_FACT_REJECT')
                 + (SELECT count(*) FROM xref_rows WHERE NOT coalesce(source_system = 'FEED' AND (target_table = 'LOT'
                     OR if(keep_sales, log_table <> 'SALES_FACT_REJECT',
                         log_table IS NOT NULL OR target_table = 'ORG' AND hold_flag = 'L')), false))
@@ -477,7 +485,8 @@ purged_tables AS (
 purge_verdicts AS (
     SELECT 'xref' AS table_name, xref_id AS row_id, source_system, hold_flag AS state,
         coalesce(source_system = 'FEED'
-            AND (log_table IS NOT NULL OR target_table = 'LOT' OR target_table = 'ORG' AND hold_flag = 'L'), false) AS deleted
+            AND (log_table IS NOT NULL OR target_table = 'LOT' OR target_table = 'ORG' AND hold_flag = 'L'), false)
+                AS deleted
     FROM xref_rows
     UNION ALL SELECT 'item_price', price_id, source_system, status, source_system IS NOT DISTINCT FROM 'FEED'
     FROM stored_prices

@@ -20,7 +20,11 @@ def load_prices(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def backfill_prices(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, first: date | None = None, last: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
     """The price history as loading the files from ``first`` through ``last`` one by one would leave it."""
     warehouse = trial_warehouse(spark, data_dir, settings)

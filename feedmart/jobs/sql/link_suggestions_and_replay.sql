@@ -6,7 +6,8 @@ linked AS (
     FROM held JOIN directory_suggestions ON directory_key = lpad(customer_key, 8, '0')
     WHERE NOT EXISTS (SELECT 1 FROM customer_links WHERE source_key = customer_key)
     GROUP BY ALL HAVING count(DISTINCT suggested_org_id) = 1)
-SELECT customer_key, org_id, count(*) FILTER (released) AS released_lines, count(*) FILTER (NOT released) AS pending_lines,
+SELECT customer_key, org_id, count(*) FILTER (released) AS released_lines, count(*) FILTER (NOT released)
+    AS pending_lines,
     if(bool_or(released AND qty IS NULL), NULL, coalesce(sum(qty) FILTER (released), 0))::DECIMAL(18,3) AS qty,
     if(bool_or(released AND local_value IS NULL), NULL, coalesce(sum(local_value) FILTER (released), 0)) AS local_value
 FROM linked

@@ -30,7 +30,11 @@ def load_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def backfill_stock(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, first: date | None = None, last: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    first: date | None = None,
+    last: date | None = None,
 ) -> DataFrame:
     """All product snapshots as loading the files from ``first`` through ``last`` one by one would leave them."""
     warehouse = trial_warehouse(spark, data_dir, settings)

@@ -10,7 +10,7 @@ from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.measures import LOCAL_VALUE, strict_sum
 from feedmart.functions.routes import STREET
 from feedmart.jobs.trial import change_by, split_off_last_file, trial_warehouse
-from feedmart.operators.frames import aggregate, project
+from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
 from feedmart.plans.flow import Flow
 from feedmart.plans.staging import as_pending
@@ -79,7 +79,7 @@ def link_suggestions_and_replay(spark: SparkSession, data_dir: str, settings: Se
     link_customers(warehouse, decisions)
     run_street_sales(warehouse, mode="replay")
 
-    waited = project(before.read(STAGING), "src_seq", "qty", value=LOCAL_VALUE, customer_key=customer_key("customer_number_1"))
+    waited = derive(before.read(STAGING), value=LOCAL_VALUE, customer_key=customer_key("customer_number_1"))
     still_waiting = project(warehouse.read(STAGING), "src_seq", pending="true")
     outcomes = aggregate(
         lookup(waited, decisions, ["customer_key"], "left_semi").join(still_waiting, "src_seq", "left"),

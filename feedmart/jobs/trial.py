@@ -38,8 +38,11 @@ def split_off_last_file(tables: Tables) -> tuple[DataFrame, DataFrame]:
 
 def change_by(batch_id: int) -> str:
     """SQL for what a batch did to a row of an additive table: inserted, updated or kept."""
-    batch = literal(batch_id)
-    return f"CASE WHEN batch_id = {batch} THEN 'inserted' WHEN updated_batch_id = {batch} THEN 'updated' ELSE 'kept' END"
+    return f"""CASE {literal(batch_id)}
+        WHEN batch_id THEN 'inserted'
+        WHEN updated_batch_id THEN 'updated'
+        ELSE 'kept'
+    END"""
 
 
 def id_before(batch_id: int, column: str) -> str:

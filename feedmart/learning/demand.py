@@ -30,7 +30,7 @@ def forecast_item_demand(spark: SparkSession, data_dir: str, settings: Settings
     report_date = file_span(feed.tables).last
     origin = f"date_sub({report_date}, {HORIZON - 1})"
     lines = feed.staged(STREET).filter(f"nordic_item_number IS NOT NULL AND day <= {report_date}")
-    # Days count from the first forecast day. Those before the history share one number: they only show that an item exists.
+    # Day 0 is the first to be forecast. Days before the history only show that an item exists, so they share a number.
     day_number = f"greatest(datediff(day, {origin}), {-HISTORY - 1})"
     days = aggregate(lines, ["nordic_item_number", f"{day_number} AS day_number"], qty=total("qty", QTY))
     return project(
@@ -79,5 +79,7 @@ def _level(factors: list[float]) -> str:
     return f"""aggregate(
         {implied},
         named_struct('level', 0D, 'weight', 0D),
-        (below, day) -> IF(below.weight >= {half}D, below, named_struct('level', day.level, 'weight', below.weight + day.weight))
+        (below, day) -> IF(
+            below.weight >= {half}D, below, named_struct('level', day.level, 'weight', below.weight + day.weight)
+        )
     ).level"""

@@ -86,8 +86,9 @@ def _sites(tables: Tables) -> DataFrame:
     """
     spellings = ("short_name", "business_name", r"regexp_replace(business_name, r' \S+$', '')")
     names = f"explode(array_distinct(array({', '.join(_comparable(name, tables.settings) for name in spellings)})))"
-    orgs = project(tables.read("org"), "org_id", area_id="brick_area_id", candidate=names).filter("candidate IS NOT NULL")
-    placed = lookup(orgs, tables.read("geo_area").selectExpr("area_id", "brick_number AS org_brick"), ["area_id"])
+    orgs = project(tables.read("org"), "org_id", area_id="brick_area_id", candidate=names)
+    bricks = tables.read("geo_area").selectExpr("area_id", "brick_number AS org_brick")
+    placed = lookup(orgs.filter("candidate IS NOT NULL"), bricks, ["area_id"])
     postcodes = project(tables.read("org_address"), "org_id", block=without_spaces("postcode")).distinct()
     return lookup(placed, postcodes, ["org_id"]).drop("area_id")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedmart.domain import street
 from feedmart.domain.feed import open_feed
 from feedmart.functions.measures import total
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive
 from feedmart.schemas import VALUE
 from feedmart.settings import DEFAULTS, Settings
 
@@ -19,7 +19,9 @@ ORGS_PER_PARTITION = 100_000
 SEED = 1
 
 
-def segment_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, segments: int = 5) -> DataFrame:
+def segment_customers(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, segments: int = 5
+) -> DataFrame:
     """Each buying organisation's activity and its k-means segment, numbered from the least active."""
     feed = open_feed(spark, data_dir, settings)
     activity = aggregate(

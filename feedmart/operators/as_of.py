@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmart.operators.frames import derive, project, stack
+from feedmart.operators.lookups import lookup
 
 
 def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
@@ -23,3 +24,9 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, v
     along = f"PARTITION BY {', '.join(keys)} ORDER BY _day, _version DESC NULLS LAST ROWS UNBOUNDED PRECEDING"
     carried = derive(timeline, _current=f"last(_version, true) OVER ({along})")
     return carried.filter("_version IS NULL").selectExpr(*rows.columns, "_current.*")
+
+
+def as_of_by_day(rows: DataFrame, versions: DataFrame, keys: Sequence[str], day: str, valid_from: str) -> DataFrame:
+    """Like :func:`as_of`, for any number of rows per key and day: only the distinct days enter the timeline."""
+    days = rows.selectExpr(*keys, day).distinct()
+    return lookup(rows, as_of(days, versions, keys, day, valid_from), [*keys, day])

@@ -20,12 +20,12 @@ def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
 
 def project(rows: DataFrame, /, *kept: str, **columns: str) -> DataFrame:
     """Select the kept columns, followed by named expressions."""
-    return rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in columns.items()))
+    return rows.selectExpr(*kept, *_aliased(columns))
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by the keys, each a column or ``"expression AS name"``, and compute named aggregates."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _aliased(measures)))
 
 
 def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], /, **measures: str) -> DataFrame:
@@ -37,7 +37,7 @@ def subtotals(rows: DataFrame, levels: Mapping[str, Sequence[str]], /, **measure
         for name, level in levels.items()
     )
     named = {"level": f"CASE {names} END", **measures}
-    totals = rows.groupingSets(sets, *map(F.expr, keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in named.items()))
+    totals = rows.groupingSets(sets, *map(F.expr, keys)).agg(*map(F.expr, _aliased(named)))
     return totals.selectExpr("level", *keys, *measures)
 
 
@@ -61,6 +61,10 @@ def highest(rows: DataFrame, column: str) -> Any:
     return _extreme(rows, column, ascending=False)
 
 
+def _aliased(columns: Mapping[str, str]) -> list[str]:
+    return [name if sql == name else f"{sql} AS {name}" for name, sql in columns.items()]
+
+
 def _extreme(rows: DataFrame, column: str, ascending: bool) -> Any:
     row = rows.selectExpr(column).filter(f"{column} IS NOT NULL").orderBy(column, ascending=ascending).first()
     return row[0] if row else None

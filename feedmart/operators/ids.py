@@ -12,6 +12,8 @@ from feedmart.operators.frames import derive
 # Lanes are hashed onto tasks, so each task needs several for the tasks to come out even.
 LANES_PER_TASK = 16
 
+_TASK_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+
 
 def assign_ids(rows: DataFrame, column: str, grain: Sequence[str], after: int, where: str = "true") -> DataFrame:
     """Give an id above ``after`` to the rows that meet ``where`` and have none in ``column`` yet.
@@ -21,11 +23,11 @@ def assign_ids(rows: DataFrame, column: str, grain: Sequence[str], after: int, w
     one column, and only the last few stretches have gaps. An id depends on the rows alone: a task
     that is run again after its executor was lost hands out the same ids.
     """
-    lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = LANES_PER_TASK * max(int(rows.sparkSession.conf.get(name) or 1) for name in _TASK_COUNTS)
     present = column if column in rows.columns else id_literal(None)
     wanted = f"({present} IS NULL AND ({where}) IS TRUE)"
     order = ", ".join(grain)
-    lane = f"pmod(xxhash64({order}), {lanes})"
+    lane = f"pmod(xxhash64({order}, {present}), {lanes})"
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {wanted} DESC, {order})"
     fresh = f"{id_literal(after)} + (CAST({place} AS bigint) - 1) * {lanes} + {lane} + 1"
     return derive(rows, **{column: f"IF({wanted}, {fresh}, {present})"})

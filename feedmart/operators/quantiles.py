@@ -1,4 +1,4 @@
-"""Exact medians from value counts, so that no group's values are gathered in memory."""
+"""Exact medians, without gathering any group's values in one place."""
 
 from __future__ import annotations
 
@@ -7,20 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from feedmart.operators.frames import aggregate, project
+from feedmart.operators.lookups import lookup
+from feedmart.operators.running import running_totals
+from feedmart.sources.scratch import Scratch
 
 
-def lower_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def lower_median(rows: DataFrame, keys: Sequence[str], value: str, scratch: Scratch) -> DataFrame:
     """Each key's ``median`` of the non-null values, the lower one for an even count, and their ``count``.
 
-    Equal values are counted before the shuffle, so the sort sees only a key's distinct values.
+    Equal values are counted before the shuffle. The median is where the running count passes half.
     """
-    counts = aggregate(rows.filter(f"{value} IS NOT NULL"), [*keys, value], _count="count(*)")
-    group = f"PARTITION BY {', '.join(keys)} ORDER BY {value}"
-    placed = project(
-        counts,
-        "*",
-        _reached=f"sum(_count) OVER ({group} ROWS UNBOUNDED PRECEDING)",
-        count=f"sum(_count) OVER ({group} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-    )
+    counts = scratch.materialize(aggregate(rows.filter(f"{value} IS NOT NULL"), [*keys, value], _count="count(*)"))
+    running = running_totals(counts, keys, [value], {"_reached": "_count"}, scratch)
+    placed = lookup(running, aggregate(counts, keys, count="sum(_count)"), keys, "inner", nullable=keys)
     middle = placed.filter("2 * _reached >= count AND 2 * (_reached - _count) < count")
     return project(middle, *keys, "count", median=value)

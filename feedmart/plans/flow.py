@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain.feed import Feed
+from feedmart.domain.feed import HAS_UNREADABLE_DATE, Feed
 from feedmart.errors import MalformedDates, MissingMasterData
 from feedmart.functions.routes import Route
 from feedmart.operators.frames import lowest
@@ -84,7 +84,7 @@ def require(found: int | None, description: str, needed_by: DataFrame | None = N
 def check_dates(feed: Feed, *routes: Route) -> None:
     """At a site with strict dates, fail the flow if one of its lines has a date that cannot be read."""
     if feed.settings.strict_dates:
-        first = lowest(feed.lines(*routes).filter("transaction_date IS NOT NULL AND day IS NULL"), "src_seq")
+        first = lowest(feed.lines(*routes).filter(HAS_UNREADABLE_DATE), "src_seq")
         if first is not None:
             raise MalformedDates(f"Malformed transaction dates, first on the line with src_seq {first}")
 

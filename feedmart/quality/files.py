@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.domain import lots, masters, stock, street
-from feedmart.domain.feed import open_feed
+from feedmart.domain.feed import HAS_UNREADABLE_DATE, open_feed
 from feedmart.domain.translation import translate
 from feedmart.functions.dates import date_problem, month_of
 from feedmart.functions.literals import literal
 from feedmart.functions.measures import EURO_VALUE, exact_plus, total
-from feedmart.functions.routes import CONSIGNMENT, STOCK, STREET, on_route
+from feedmart.functions.routes import CONSIGNMENT, STOCK, STREET, is_data_line, on_route
 from feedmart.functions.text import content_digest
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
@@ -18,12 +18,16 @@ from feedmart.operators.quantiles import lower_median
 from feedmart.operators.running import running_totals
 from feedmart.schemas import FILE_COLUMNS, VALUE
 from feedmart.settings import DEFAULTS, Settings
+from feedmart.sources.warehouse import open_tables
 
 # An item is judged on a measure only if it has this many values; and how far off a value must be.
 MIN_VALUES_TO_JUDGE = 20
 QTY_FACTOR = 20
 PRICE_FACTOR = 2
 
+# How many times smaller or larger than usual a file may be.
+SIZE_FACTOR = 2
+
 
 def check_load_preconditions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the master rows and dates that the flows depend on are in order, and how many lines are at stake."""
@@ -39,7 +43,7 @@ def check_load_preconditions(spark: SparkSession, data_dir: str, settings: Setti
     }
     checks = {name: (literal(found is not None), at_stake) for name, (found, at_stake) in master_checks.items()}
     for route in ("street", "stock"):
-        checks[f"{route}_dates"] = (f"{route}_dates = 0", f"is_{route} AND transaction_date IS NOT NULL AND day IS NULL")
+        checks[f"{route}_dates"] = (f"{route}_dates = 0", f"is_{route} AND {HAS_UNREADABLE_DATE}")
 
     lines = masters.with_currency(masters.with_area(_with_routes(feed.lines(), settings), tables, None), tables, None)
     counts = aggregate(lines, [], **{name: f"count_if({at_stake})" for name, (_, at_stake) in checks.items()})
@@ -78,6 +82,39 @@ def feed_file_reconciliation(spark: SparkSession, data_dir: str, settings: Setti
     )
 
 
+def feed_delivery_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each day of the span, whether its file is missing, cut off, or far from the usual size for its weekday.
+
+    A whole file begins with a header and ends with a footer.
+    """
+    tables = open_tables(spark, data_dir, settings)
+    is_data = is_data_line(settings)
+    files = tables.scratch.materialize(
+        aggregate(
+            tables.scan("feed"),
+            ["file_date"],
+            data_lines=f"count_if({is_data})",
+            framed=f"NOT (min_by({is_data}, src_seq) OR max_by({is_data}, src_seq))",
+        )
+    )
+    days = aggregate(files, [], file_date="explode(sequence(min(file_date), max(file_date)))")
+    usual = "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY data_lines))"
+    weekdays = aggregate(files, ["weekday(file_date) AS weekday"], usual_lines=usual)
+    return project(
+        lookup(derive(days.join(files, "file_date", "left"), weekday="weekday(file_date)"), weekdays, ["weekday"]),
+        "file_date",
+        data_lines="coalesce(data_lines, 0)",
+        usual_lines="usual_lines",
+        verdict=f"""CASE
+            WHEN data_lines IS NULL THEN 'missing'
+            WHEN NOT framed THEN 'cut_off'
+            WHEN data_lines * {SIZE_FACTOR} < usual_lines THEN 'thin'
+            WHEN data_lines > {SIZE_FACTOR} * usual_lines THEN 'swollen'
+            ELSE 'ok'
+        END""",
+    )
+
+
 def validate_feed_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each failure of a data line to carry a valid date, a valid expiry date for its lot, and a quantity."""
     rules = {
@@ -89,7 +126,8 @@ def validate_feed_lines(spark: SparkSession, data_dir: str, settings: Settings =
         f"named_struct('rule', {literal(rule)}, 'problem', {problem}, 'raw_value', {raw})"
         for rule, (problem, raw) in rules.items()
     )
-    checked = open_feed(spark, data_dir, settings).lines().selectExpr("src_seq", "file_date", f"inline(array({verdicts}))")
+    lines = open_feed(spark, data_dir, settings).lines()
+    checked = lines.selectExpr("src_seq", "file_date", f"inline(array({verdicts}))")
     return checked.filter("problem IS NOT NULL").selectExpr("src_seq", "rule", "file_date", "problem", "raw_value")
 
 
@@ -107,8 +145,9 @@ def resent_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     contents = aggregate(
         lines, ["digest"], first_src_seq="min(src_seq)", first_file_date="min_by(file_date, src_seq)", copies="count(*)"
     )
-    repeats = lookup(lines, contents.filter("copies > 1"), ["digest"], "inner").filter("src_seq > first_src_seq")
-    numbered = running_totals(repeats.drop("digest", "copies"), ["first_src_seq"], ["src_seq"], {"copy_number": "1"}, scratch)
+    copies = lookup(lines, contents.filter("copies > 1"), ["digest"], "inner")
+    repeats = copies.filter("src_seq > first_src_seq").drop("digest", "copies")
+    numbered = running_totals(repeats, ["first_src_seq"], ["src_seq"], {"copy_number": "1"}, scratch)
     return derive(numbered, copy_number="copy_number + 1")
 
 
@@ -133,7 +172,8 @@ def late_line_profile(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def unusual_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The street lines whose quantity or purchase price is far from the exact median of their item."""
-    lines = open_feed(spark, data_dir, settings).lines(STREET).filter("nordic_item_number IS NOT NULL")
+    feed = open_feed(spark, data_dir, settings)
+    lines = feed.lines(STREET).filter("nordic_item_number IS NOT NULL")
     measured = project(
         lines,
         "src_seq",
@@ -142,9 +182,11 @@ def unusual_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         price="CAST(list_price_purchase AS decimal(19,4))",
     ).unpivot(["src_seq", "nordic_item_number"], ["qty", "price"], "measure", "observed")
     keys = ["nordic_item_number", "measure"]
-    norms = lower_median(measured, keys, "observed").filter(f"count >= {MIN_VALUES_TO_JUDGE} AND median > 0")
+    medians = lower_median(measured, keys, "observed", feed.tables.scratch)
+    norms = medians.filter(f"count >= {MIN_VALUES_TO_JUDGE} AND median > 0")
+    off_qty = f"observed > {QTY_FACTOR} * median"
     off_price = f"observed > {PRICE_FACTOR} * median OR observed * {PRICE_FACTOR} < median"
-    unusual = lookup(measured, norms, keys, "inner").filter(f"IF(measure = 'qty', observed > {QTY_FACTOR} * median, {off_price})")
+    unusual = lookup(measured, norms, keys, "inner").filter(f"IF(measure = 'qty', {off_qty}, {off_price})")
     return unusual.selectExpr("src_seq", "measure", "nordic_item_number", "observed", "median AS typical")
 
 

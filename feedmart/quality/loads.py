@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import lots, masters, stock, street
+from feedmart.domain import crosswalk, lots, masters, stock, street
 from feedmart.domain.feed import open_feed
 from feedmart.domain.products import ITEM
 from feedmart.functions.dates import valid_date
 from feedmart.functions.literals import literal
 from feedmart.functions.measures import total
+from feedmart.functions.routes import ROUTES
 from feedmart.operators.frames import aggregate, derive, project, stack
+from feedmart.operators.lookups import lookup
 from feedmart.schemas import QTY, VALUE
 from feedmart.settings import DEFAULTS, Settings
 
@@ -27,7 +29,8 @@ def defaulted_sales(spark: SparkSession, data_dir: str, settings: Settings = DEF
         f"IF({kind}_defaulted, named_struct('kind', {literal(kind)}, 'raw_value', {raw}), NULL)"
         for kind, raw in DEFAULTED_VALUES.items()
     )
-    defaulted = masters.with_org_type(located, tables).filter(" OR ".join(f"{kind}_defaulted" for kind in DEFAULTED_VALUES))
+    any_default = " OR ".join(f"{kind}_defaulted" for kind in DEFAULTED_VALUES)
+    defaulted = masters.with_org_type(located, tables).filter(any_default)
     return aggregate(
         defaulted.selectExpr("qty", "local_value", f"inline(array({cases}))").filter("kind IS NOT NULL"),
         ["kind", "raw_value"],
@@ -37,8 +40,20 @@ def defaulted_sales(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
+def price_load_drops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per item, the routed lines that the price flow passes over without a reject, and why."""
+    feed = open_feed(spark, data_dir, settings)
+    lines = masters.with_currency(feed.lines(*ROUTES), feed.tables, None)
+    fault = "CASE WHEN day IS NULL THEN 'date' WHEN currency_defaulted THEN 'currency' END"
+    items = aggregate(lines, ["item_key", f"{fault} AS fault"], lines="count(*)", last_file_date="max(file_date)")
+    usable = crosswalk.usable_rows(feed.tables, settings.product_system, "PRODUCT")
+    linked = aggregate(usable, ["source_key AS item_key"], has_product="count(target_id) > 0")
+    reasons = derive(lookup(items, linked, ["item_key"]), reason="coalesce(fault, IF(has_product, NULL, 'link'))")
+    return reasons.filter("reason IS NOT NULL").selectExpr("item_key", "reason", "lines", "last_file_date")
+
+
 def lot_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The lots that their first line misrepresents: several products or expiry dates, or a bad line hiding good ones."""
+    """The lots that their first line misrepresents: with several products or expiry dates, or hidden good lines."""
     feed = open_feed(spark, data_dir, settings)
     versions = aggregate(
         feed.lines().filter(lots.NAMES_A_LOT),
@@ -71,6 +86,9 @@ def lot_product_reconciliation(spark: SparkSession, data_dir: str, settings: Set
         project(nets, "product_id", movement_date="as_at_date", by_lot="qty"),
     ]
     days = aggregate(
-        stack(levels), ["product_id", "movement_date"], product_qty=total("by_product", QTY), lot_qty=total("by_lot", QTY)
+        stack(levels),
+        ["product_id", "movement_date"],
+        product_qty=total("by_product", QTY),
+        lot_qty=total("by_lot", QTY),
     )
     return derive(days, difference=f"CAST(product_qty - lot_qty AS {QTY})").filter("difference != 0")

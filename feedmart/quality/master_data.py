@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.domain import prices, products, translation
-from feedmart.domain.crosswalk import USABLE
-from feedmart.domain.feed import open_feed
+from feedmart.domain.crosswalk import USABLE, holds, links, usable_rows
+from feedmart.domain.feed import file_span, open_feed
 from feedmart.functions.literals import literal
 from feedmart.functions.measures import plain_sum
 from feedmart.functions.routes import ROUTES, multiplier_of
@@ -29,6 +29,9 @@ FOREIGN_KEYS = (
     ("product_stock", "product_id", "product", "true"),
 )
 
+# The merged tables, which hold one row per grain as well as one per id.
+NATURALLY_KEYED = ("item_price", "lot_stock", "product_stock", "sales_fact")
+
 
 def dangling_references(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that point at a product, organisation, area or currency which does not exist."""
@@ -51,6 +54,29 @@ def dangling_references(spark: SparkSession, data_dir: str, settings: Settings =
     return lookup(pointers, parents, ["parent", "missing_id"], "left_anti").drop("parent")
 
 
+def table_key_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each id and natural key that should be unique, how many rows repeat one. Parquet enforces neither."""
+    tables = open_tables(spark, data_dir, settings)
+    keys = [(table, TABLES[table].key) for table in sorted(tables.segments) if TABLES[table].key]
+    keys += [(table, TABLES[table].grain) for table in NATURALLY_KEYED if table in tables.segments]
+    values = stack(
+        project(
+            tables.scan(table),
+            table_name=literal(table),
+            key_columns=literal(", ".join(key)),
+            key_value=f"CAST(struct({', '.join(key)}) AS string)",
+        )
+        for table, key in keys
+    )
+    return aggregate(
+        aggregate(values, values.columns, copies="count(*)"),
+        ["table_name", "key_columns"],
+        row_count="sum(copies)",
+        repeated_keys="count_if(copies > 1)",
+        surplus_rows="sum(copies - 1)",
+    )
+
+
 def xref_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The crosswalk keys whose lookup is arbitrary or gives no id, or that have a needless or repeated hold."""
     keys = aggregate(
@@ -65,6 +91,47 @@ def xref_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return keys.filter("targets > 1 OR null_targets > 0 OR holds > 1 OR (holds > 0 AND usable_rows > 0)")
 
 
+def ineffective_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The product and group links that are filed under the feed, where no load looks for them.
+
+    Holds are raised under the feed's system but items are looked up under the product system, so linking
+    such a hold releases nothing. The verdict says what the product system's own link amounts to.
+    """
+    feed = open_feed(spark, data_dir, settings)
+
+    def links_under(system: str, link: str, target: str) -> DataFrame:
+        usable = {table: usable_rows(feed.tables, system, table) for table in ("PRODUCT", "PRODUCT_GROUP")}
+        return stack(
+            derive(links(rows, "item_key", link, target), target_table=literal(table)) for table, rows in usable.items()
+        )
+
+    misfiled = links_under(settings.feed_system, "xref_id", "target_id")
+    effective = links_under(settings.product_system, "effective_link", "effective_id")
+    volumes = aggregate(feed.lines(*ROUTES), ["item_key"], lines="count(*)")
+    return project(
+        misfiled.join(effective, ["target_table", "item_key"], "left").join(volumes, "item_key", "left"),
+        *("xref_id", "target_table", "item_key", "target_id", "effective_id"),
+        verdict="IF(effective_link IS NULL, 'absent', IF(effective_id <=> target_id, 'agrees', 'differs'))",
+        lines="coalesce(lines, 0)",
+    )
+
+
+def hold_ageing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The stewards' backlog: held keys by target and by how long, on the report date, they have waited."""
+    tables = open_tables(spark, data_dir, settings)
+    raised_on = "date_from_unix_date(int(floor(unix_seconds(created_at) / 86400)))"
+    keys = aggregate(holds(tables), ["target_table", "source_key"], holds="count(*)", since=f"min({raised_on})")
+    waited = f"datediff({file_span(tables).last}, since)"
+    age = f"""CASE
+        WHEN {waited} <= 30 THEN '0_30'
+        WHEN {waited} <= 90 THEN '31_90'
+        WHEN {waited} <= 365 THEN '91_365'
+        WHEN {waited} > 365 THEN 'older'
+        ELSE 'unknown'
+    END"""
+    return aggregate(keys, ["target_table", f"{age} AS age"], keys="count(*)", holds="sum(holds)", oldest="min(since)")
+
+
 def active_price_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The products with no active price, several, or an outdated one, as late lines and purges leave them."""
     histories = aggregate(
@@ -123,8 +190,9 @@ def org_identity_clusters(spark: SparkSession, data_dir: str, settings: Settings
     """
     tables = open_tables(spark, data_dir, settings)
     key = ["source_system", "source_key"]
-    rows = tables.read("xref", f"{USABLE} AND target_table = 'ORG' AND target_id IS NOT NULL").selectExpr(*key, "target_id")
-    shared = aggregate(rows, key, lowest_id="min(target_id)", highest_id="max(target_id)").filter("lowest_id < highest_id")
-    members = connected_components(lookup(rows, shared, key, "inner"), "target_id", "lowest_id", tables.scratch)
+    rows = tables.read("xref", f"{USABLE} AND target_table = 'ORG' AND target_id IS NOT NULL")
+    ranges = aggregate(rows, key, lowest_id="min(target_id)", highest_id="max(target_id)")
+    ties = lookup(rows, ranges.filter("lowest_id < highest_id"), key, "inner")
+    members = connected_components(ties, "target_id", "lowest_id", tables.scratch)
     sized = lookup(members, aggregate(members, ["component"], cluster_size="count(*)"), ["component"], "inner")
     return sized.selectExpr("node AS org_id", "component AS cluster_id", "cluster_size")

@@ -3,7 +3,8 @@ WITH used AS (
         min(file_date) AS first_file_date, max(file_date) AS last_file_date
     FROM routed_lines GROUP BY ALL)
 SELECT flow, document_type, owner, reason_code,
-    CASE WHEN rules = 0 THEN 'missing' WHEN variants > 1 THEN 'conflict' WHEN stated = 0 THEN 'null_multiplier' END AS problem,
+    CASE WHEN rules = 0 THEN 'missing' WHEN variants > 1 THEN 'conflict' WHEN stated = 0 THEN 'null_multiplier' END
+        AS problem,
     rules, lines, raw_qty, first_file_date, last_file_date
 FROM used u, LATERAL (
     SELECT count(*) AS rules, count(DISTINCT coalesce(factor::VARCHAR, 'null')) AS variants, count(factor) AS stated

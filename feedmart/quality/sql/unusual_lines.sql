@@ -1,5 +1,6 @@
 WITH measured AS (
-    SELECT src_seq, 'qty' AS measure, nordic_item_number, abs(qty)::DECIMAL(19,4) AS observed FROM data_lines WHERE is_street
+    SELECT src_seq, 'qty' AS measure, nordic_item_number, abs(qty)::DECIMAL(19,4) AS observed FROM data_lines
+        WHERE is_street
     UNION ALL
     SELECT src_seq, 'price', nordic_item_number, list_price_purchase FROM data_lines WHERE is_street),
 norms AS (

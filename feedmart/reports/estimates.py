@@ -28,7 +28,7 @@ EXACT_AS_DOUBLE = 10**8
 
 def customer_sketches(feed: Feed) -> DataFrame:
     """One HyperLogLog ``sketch`` of the buying customers per item and month. Those of several loads can be stacked."""
-    lines = feed.lines(STREET).filter("day IS NOT NULL AND nordic_item_number IS NOT NULL AND customer_number_1 IS NOT NULL")
+    lines = feed.lines(STREET).dropna(subset=["day", "nordic_item_number", "customer_number_1"])
     keys = ["nordic_item_number", f"{month_of('day')} AS month"]
     return aggregate(lines, keys, sketch=f"hll_sketch_agg(customer_number_1, {SKETCH_BITS})")
 
@@ -67,14 +67,14 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str, settings: Se
     sketched = aggregate(
         values, item, lines="count(*)", found=f"percentile_approx(double(value), array({ranks}), {QUANTILE_ACCURACY})"
     )
-    large = values.filter(f"abs(value) >= {EXACT_AS_DOUBLE}").distinct()
+    large = values.filter(f"abs(value) >= {EXACT_AS_DOUBLE}")
+    originals = aggregate(large, [*item, "double(value) AS estimate"], original="min(value)")
+    estimates = sketched.selectExpr(*item, "lines", "posexplode(found) AS (place, estimate)")
+    own_value = f"coalesce(original, CAST(estimate AS {VALUE}))"
     return aggregate(
-        sketched.join(large, item, "left"),
+        lookup(estimates, originals, [*item, "estimate"]),
         [*item, "lines"],
-        **{
-            name: f"coalesce(min(value) FILTER (WHERE double(value) = found[{place}]), CAST(min(found[{place}]) AS {VALUE}))"
-            for place, name in enumerate(QUANTILES)
-        },
+        **{name: f"min({own_value}) FILTER (WHERE place = {place})" for place, name in enumerate(QUANTILES)},
     )
 
 
@@ -90,7 +90,8 @@ def approx_heavy_keys(
     keys = project(open_feed(spark, data_dir, settings).lines(), **kinds)
     suspects = keys.freqItems(list(kinds), support=min_share).toDF(*kinds)
     candidates = project(suspects.unpivot([], list(kinds), "kind", "found"), "kind", key_value="explode(found)")
+    mentions = keys.unpivot([], list(kinds), "kind", "key_value")
     # The sketch keeps at most 1 / min_share keys of each kind.
-    heavy = lookup(keys.unpivot([], list(kinds), "kind", "key_value"), F.broadcast(candidates), ["kind", "key_value"], "left_semi")
+    heavy = lookup(mentions, F.broadcast(candidates), ["kind", "key_value"], "left_semi")
     counted = aggregate(heavy, ["kind", "key_value"], lines="count(*)")
     return counted.filter(F.expr("lines") >= aggregate(keys, [], floor=f"count(*) * {min_share}").scalar())

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.domain import crosswalk, lots
 from feedmart.domain.feed import file_span, open_feed
-from feedmart.functions.dates import valid_date
+from feedmart.functions.dates import month_of, valid_date
 from feedmart.functions.keys import customer_key
 from feedmart.functions.measures import negative_total, plain_sum, positive_total
 from feedmart.functions.routes import STOCK, STREET
 from feedmart.operators.frames import aggregate, derive
+from feedmart.operators.lookups import lookup
 from feedmart.schemas import QTY
 from feedmart.settings import DEFAULTS, Settings
 
@@ -53,3 +54,25 @@ def lot_recall_trace(spark: SparkSession, data_dir: str, settings: Settings = DE
     ).filter("delivered_qty > 0")
     linked = crosswalk.with_customer(derive(deliveries, customer_key=customer_key("customer_number")), feed.tables)
     return linked.selectExpr("lot_code", "customer_number", "org_id", *deliveries.columns[2:])
+
+
+def lot_rotation_breaches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per product and month, the packs delivered out of turn: before packs of the product that expire sooner.
+
+    Medicines should leave in order of expiry, or the old lots end up written off.
+    """
+    feed = open_feed(spark, data_dir, settings)
+    lines = feed.staged(STREET).filter(f"{lots.NAMES_A_STOCKED_LOT} AND day IS NOT NULL AND qty > 0")
+    keys = ["product_id", "day"]
+    grouped = aggregate(feed.with_product(lines), [*keys, f"{valid_date('expiry_date')} AS expiry"], qty="sum(qty)")
+    deliveries = feed.tables.scratch.materialize(grouped.filter("product_id IS NOT NULL AND expiry IS NOT NULL"))
+    later_days = "PARTITION BY product_id ORDER BY day DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    waiting = aggregate(deliveries, keys, soonest_left=f"min(min(expiry)) OVER ({later_days})")
+    months = aggregate(
+        lookup(deliveries, waiting, keys),
+        ["product_id", f"{month_of('day')} AS month"],
+        delivered_qty=plain_sum("qty", QTY),
+        out_of_turn_qty=plain_sum("IF(expiry > soonest_left, qty, 0)", QTY),
+        most_days_skipped="max(datediff(expiry, soonest_left))",
+    )
+    return months.filter("out_of_turn_qty > 0")

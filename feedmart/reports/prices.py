@@ -9,7 +9,7 @@ from feedmart.domain.feed import open_feed
 from feedmart.functions.dates import month_of
 from feedmart.functions.measures import plain_sum, total
 from feedmart.functions.routes import CONSIGNMENT
-from feedmart.operators.as_of import as_of
+from feedmart.operators.as_of import as_of_by_day
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.schemas import QTY, VALUE
 from feedmart.settings import DEFAULTS, Settings
@@ -53,7 +53,7 @@ def purchase_price_variance(spark: SparkSession, data_dir: str, settings: Settin
     )
     history = prices.purchase_prices(feed.tables.scan("item_price"), settings)
     return aggregate(
-        as_of(quotes, history, ["product_id"], "day", "effective_date"),
+        as_of_by_day(feed.tables.scratch.materialize(quotes), history, ["product_id"], "day", "effective_date"),
         ["product_id", f"{month_of('day')} AS month"],
         lines="sum(quoted)",
         unpriced_lines="sum(IF(unit_price IS NULL, quoted, 0))",

@@ -12,6 +12,7 @@ from feedmart.functions.measures import LOCAL_VALUE, negative_total, positive_to
 from feedmart.functions.routes import CONSIGNMENT, STREET
 from feedmart.operators.frames import aggregate, derive, project, subtotals
 from feedmart.operators.lookups import lookup
+from feedmart.operators.running import running_totals
 from feedmart.schemas import QTY, VALUE
 from feedmart.settings import DEFAULTS, Settings
 
@@ -43,7 +44,9 @@ def territory_sales_rollup(spark: SparkSession, data_dir: str, settings: Setting
     )
 
 
-def top_customers_per_area(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5) -> DataFrame:
+def top_customers_per_area(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 5
+) -> DataFrame:
     """The largest buying organisations of each territory and month, with their share of its sales.
 
     The totals are a grouping of their own, so that each task passes on only its own best few for ranking.
@@ -52,7 +55,8 @@ def top_customers_per_area(spark: SparkSession, data_dir: str, settings: Setting
     keys = ["month", "area_id"]
     sales = _sales_with_area(feed).filter("org_id IS NOT NULL")
     buyers = aggregate(sales, [MONTH, "area_id", "org_id"], local_value=total("local_value", VALUE))
-    ranked = derive(buyers, position="row_number() OVER (PARTITION BY month, area_id ORDER BY local_value DESC, org_id)")
+    by_value = "PARTITION BY month, area_id ORDER BY local_value DESC, org_id"
+    ranked = derive(buyers, position=f"row_number() OVER ({by_value})")
     totals = aggregate(buyers, keys, area_value="sum(local_value)")
     leaders = lookup(ranked.filter(f"position <= {top}"), totals, keys, nullable=keys)
     named = lookup(leaders, feed.tables.read("org").selectExpr("org_id", "business_name"), ["org_id"])
@@ -86,13 +90,14 @@ def return_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
         sold=positive_total("qty", QTY),
         returned=negative_total("qty", QTY),
     )
+    explained = "returned > 0 AND reason_code IS NOT NULL"
     return aggregate(
         reasons,
         ["product_group_id", "month"],
         sold_qty=total("sold", QTY),
         returned_qty=total("returned", QTY),
         return_rate=share("sum(returned)", "sum(sold)"),
-        top_reason="min_by(reason_code, (-returned, reason_code)) FILTER (WHERE returned > 0 AND reason_code IS NOT NULL)",
+        top_reason=f"min_by(reason_code, (-returned, reason_code)) FILTER (WHERE {explained})",
     )
 
 
@@ -114,6 +119,26 @@ def sell_in_vs_sell_out(spark: SparkSession, data_dir: str, settings: Settings =
     )
 
 
+def abc_product_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Products ranked by street value: class A makes up the first 80% of it, B the next 15%, and C the rest."""
+    feed = open_feed(spark, data_dir, settings)
+    scratch = feed.tables.scratch
+    lines = feed.with_product(feed.staged(STREET)).filter("product_id IS NOT NULL")
+    sold = aggregate(lines, ["product_id"], local_value=total(LOCAL_VALUE, VALUE))
+    products = scratch.materialize(sold.filter("local_value > 0"))
+    totals = {"position": "1", "reached": "CAST(local_value AS decimal(26,7))"}
+    ranked = running_totals(products, [], ["-local_value", "product_id"], totals, scratch)
+    before = "100 * (reached - CAST(local_value AS decimal(26,7)))"
+    return project(
+        ranked.withColumn("whole", aggregate(products, [], whole="sum(local_value)").scalar()),
+        "product_id",
+        "position",
+        "local_value",
+        cumulative_share=share("reached", "whole"),
+        abc_class=f"CASE WHEN {before} < 80 * whole THEN 'A' WHEN {before} < 95 * whole THEN 'B' ELSE 'C' END",
+    )
+
+
 def consignment_orders_by_number(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The distributor's own documents, one per order number, which the load splits into an order per line."""
     feed = open_feed(spark, data_dir, settings)

@@ -1,5 +1,6 @@
 SELECT s.product_id, date_trunc('month', day)::DATE AS month, count(*) AS lines,
-    count(*) - count(unit_price) AS unpriced_lines, count(*) FILTER (list_price_purchase <> unit_price) AS differing_lines,
+    count(*) - count(unit_price) AS unpriced_lines, count(*) FILTER (list_price_purchase <> unit_price)
+        AS differing_lines,
     coalesce(sum(qty::DECIMAL(19,3) * (list_price_purchase - unit_price)), 0)::DECIMAL(38,7) AS variance
 FROM (
     SELECT * FROM staged_products

@@ -75,7 +75,7 @@ def month_end_stock_value(spark: SparkSession, data_dir: str, settings: Settings
     stretches = positions.balance_stretches(feed, file_span(feed.tables))
     stocked = stretches.filter("balance != 0 AND last_day(first_day) <= last_day")
     months = project(stocked, "*", month=f"explode(sequence({month_of('first_day')}, last_day, INTERVAL 1 MONTH))")
-    ends = project(months.filter("last_day(month) <= last_day"), "product_id", month_end="last_day(month)", qty="balance")
+    ends = derive(months, month_end="last_day(month)", qty="balance").filter("month_end <= last_day")
     history = prices.purchase_prices(prices.history_after(feed), settings)
     return as_of(ends, history, ["product_id"], "month_end", "effective_date").selectExpr(
         *("product_id", "month_end", "qty", "unit_price", "effective_date AS price_date", "currency_id"),

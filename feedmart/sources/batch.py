@@ -92,7 +92,12 @@ class Batch:
         return changes
 
     def merge(
-        self, table: str, rows: DataFrame, updates: Mapping[str, str], when: str = "true", scope: DataFrame | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        updates: Mapping[str, str],
+        when: str = "true",
+        scope: DataFrame | None = None,
     ) -> Future[DataFrame]:
         """Insert the rows, or update the stored rows of the same grain; see ``operators.merges.merge_changes``.
 

@@ -55,7 +55,9 @@ def merge_price_history(spark: SparkSession, data_dir: str, settings: Settings =
 def merge_product_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The product snapshots that a load would insert, without an id, or overwrite."""
     changes = stock.snapshot_changes(open_feed(spark, data_dir, settings))
-    return changes.selectExpr("product_stock_id", "facility_id", "product_id", "as_at_date", "qty", "status", "location")
+    return changes.selectExpr(
+        "product_stock_id", "facility_id", "product_id", "as_at_date", "qty", "status", "location"
+    )
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +75,9 @@ def document_numbers(spark: SparkSession, data_dir: str, settings: Settings = DE
     judged = consignment.judged_lines(feed, consignment.Buyer.find(feed.tables))
     numbered = consignment.with_ids(judged, {table: _last_id(feed.tables, table) for table in consignment.STATUS_OF})
     documents = consignment.with_document_fields(numbered, settings).filter("order_status = 'OK'")
-    return documents.selectExpr("src_seq", "order_id", "order_number", "shipment_number", "order_line_id", "line_number")
+    return documents.selectExpr(
+        "src_seq", "order_id", "order_number", "shipment_number", "order_line_id", "line_number"
+    )
 
 
 def merge_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

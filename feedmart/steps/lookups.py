@@ -75,7 +75,11 @@ def attach_constants(spark: SparkSession, data_dir: str, settings: Settings = DE
     """Each consignment line with the ids that are the same for all: the buyer, its address and the country."""
     feed = open_feed(spark, data_dir, settings)
     buyer = consignment.Buyer.find(feed.tables)
-    ids = {"buyer_org_id": buyer.org_id, "address_id": buyer.address_id, "country_area_id": masters.country_area(feed.tables)}
+    ids = {
+        "buyer_org_id": buyer.org_id,
+        "address_id": buyer.address_id,
+        "country_area_id": masters.country_area(feed.tables),
+    }
     return project(feed.lines(CONSIGNMENT), "src_seq", **{name: id_literal(found) for name, found in ids.items()})
 
 

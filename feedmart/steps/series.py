@@ -8,7 +8,7 @@ from feedmart.domain import lots, prices, stock, street
 from feedmart.domain.feed import open_feed
 from feedmart.functions.routes import STREET
 from feedmart.operators.frames import stack
-from feedmart.operators.running import running_totals
+from feedmart.operators.running import running_totals, with_previous
 from feedmart.settings import DEFAULTS, Settings
 
 _PRICE_POINT = ("product_id", "day", "currency_id", "list_price_purchase", "src_seq")
@@ -21,8 +21,10 @@ def distinct_prices(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def price_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's first price, and those that differ from the one before."""
-    points = prices.price_points(open_feed(spark, data_dir, settings))
-    return prices.changed_points(points).selectExpr(*_PRICE_POINT)
+    feed = open_feed(spark, data_dir, settings)
+    points = prices.price_points(feed)
+    compared = with_previous(points, ["product_id"], ["day", "src_seq"], "list_price_purchase", feed.tables.scratch)
+    return compared.filter(prices.IS_CHANGE).selectExpr(*_PRICE_POINT)
 
 
 def first_row_per_lot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,7 +55,9 @@ def stock_running_balance(spark: SparkSession, data_dir: str, settings: Settings
     """Each product's balance after every movement as the stock load computes it, with back-dated ones flagged."""
     feed = open_feed(spark, data_dir, settings)
     balances = stock.running_balances(stock.movements(feed), feed.tables)
-    return balances.selectExpr("src_seq", "product_id", "day AS movement_date", "position", "qty", "balance", "backdated")
+    return balances.selectExpr(
+        "src_seq", "product_id", "day AS movement_date", "position", "qty", "balance", "backdated"
+    )
 
 
 def closing_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -49,7 +49,8 @@ def update_current_prices(batch: Batch, feed: Feed) -> None:
     """Keep each item's newest purchase price per currency in ``current_price``. A late line never replaces it."""
     quotes = prices.quoted_lines(feed).filter("nordic_item_number IS NOT NULL AND list_price_purchase IS NOT NULL")
     keys = ["nordic_item_number", "currency_id"]
-    newest = aggregate(quotes, keys, newest="max(struct(day AS price_date, src_seq, list_price_purchase AS unit_price))")
+    quote = "struct(day AS price_date, src_seq, list_price_purchase AS unit_price)"
+    newest = aggregate(quotes, keys, newest=f"max({quote})")
     batch.merge(
         "current_price",
         newest.selectExpr(*keys, "newest.*"),

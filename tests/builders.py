@@ -62,7 +62,8 @@ def rule(document_type: str, multiplier: object, reason: str | None = None, **fi
 
 def snapshot(on: int, qty: object, **fields: object) -> dict:
     """A counted balance of the standard product."""
-    return {"facility_id": 9999, "product_id": PRODUCT, "as_at_date": day(on), "qty": qty, "source_system": "WMS"} | fields
+    row = {"facility_id": 9999, "product_id": PRODUCT, "as_at_date": day(on), "qty": qty, "source_system": "WMS"}
+    return row | fields
 
 
 def price(on: int, unit_price: object, status: str = "A", **fields: object) -> dict:
@@ -80,7 +81,7 @@ MASTER_DATA = {
     "product": [{"product_id": PRODUCT, "product_code": "AB1"}, {"product_id": PRODUCT + 1, "product_code": "AB2"}],
     "org": [
         {"org_id": DISTRIBUTOR, "business_name": "Distributor", "org_type": "WLSR"},
-        {"org_id": PHARMACY, "business_name": "Oak pharmacy", "short_name": "oak", "org_type": "CP", "brick_area_id": BRICK},
+        {"org_id": PHARMACY, "business_name": "Oak AB", "short_name": "oak", "org_type": "CP", "brick_area_id": BRICK},
     ],
     "org_address": [
         {"address_id": DISTRIBUTOR_ADDRESS, "org_id": DISTRIBUTOR, "address_type": "BILL"},
@@ -108,7 +109,8 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file. Rows are numbered in order unless they bring their own id; other gaps are null."""
     spec = TABLES[table]
     numbered = [{spec.id or "src_seq": number} | row for number, row in enumerate(rows, 1)]
-    pq.write_table(pa.table({name: _column(kind, [row.get(name) for row in numbered]) for name, kind in spec.columns.items()}), path)
+    columns = {name: _column(kind, [row.get(name) for row in numbered]) for name, kind in spec.columns.items()}
+    pq.write_table(pa.table(columns), path)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

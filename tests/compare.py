@@ -37,7 +37,8 @@ class Oracle:
         assert _layout(actual) == _layout(expected)
         found, wanted = _bag(actual), _bag(expected)
         surplus, lacking = list(found - wanted), list(wanted - found)
-        assert not surplus and not lacking, f"{len(surplus)} surplus {surplus[:3]}, {len(lacking)} lacking {lacking[:3]}"
+        difference = f"{len(surplus)} surplus, as {surplus[:3]}; {len(lacking)} lacking, as {lacking[:3]}"
+        assert not surplus and not lacking, difference
 
 
 def _layout(table: pa.Table) -> list[tuple[str, str]]:

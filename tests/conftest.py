@@ -22,9 +22,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.driver.memory": "6g",
         # Thousands of tiny jobs never earn back the optimising compiler's time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = SparkSession.getActiveSession() or build_session("local[*]", config)
     session.sparkContext.setLogLevel("OFF")
@@ -40,14 +41,14 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    """Sample tables with enough customers and items to judge a model by."""
+    """Sample tables with enough customers and items to assess a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small tables in which every kind of dirt is common."""
-    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables())
 
 
 @pytest.fixture

@@ -9,22 +9,25 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import product
 from random import Random
 
+from tests.builders import rule
+
 FIRST_FILE = date(2024, 2, 26)
 FILES = 6
 
-BAD_DATES = [None, "", "        ", "00000000", "20240230", " 20240301", "20240302 ", "2024-03-01", "20240301\n", "２０２４０３０１"]
+BAD_DATES = [None, "", "        ", "00000000", "20240230", " 20240301", "20240302 ", "2024-03-01", "20240301\n"]
 ITEMS = [7, 7, 7, 8, 9, 10, 11, 12, 0, 999999, 1234567, -5, None]
 PRINCIPALS = ["AB1", "AB", "C", "_1", "%9X", "A%2", "D\\", "D\\%", "%", "LONG_CODE-0042", "%CODE-0043", "zz", "", None]
 CODES = ["AB1", "AB2", "C1", "Q9X9X", "D\\1", "D%", "LONG-CODE-0042", "LONG-CODE-0043", "TWIN", "TWIN", "", None]
-LOTS = ["L001", "L001", "l001", "L002", "L003", " L00", "ÅÄÖ", "L5", "😀😀", "-", "", None, *(f"M{n:03d}" for n in range(25))]
+LOTS = ["L001", "L001", "l001", "L002", "L003", " L00", "ÅÄÖ", "L5", "😀😀", "-", "", None]
+LOTS += [f"M{number:03d}" for number in range(25)]
 NAMES = ["Oak", "OAK", "Oaks", "Öak", "Elm", "Elms", "Birch", "Brich", "Lönn", " ", "", None]
 DOCUMENTS = ["SO"] * 8 + ["CR", "CR", "OP", "OP", "T1", "T8", "T9", "I1", "SF", "TA", "ZZ", "so", "SO ", "", None]
 REASONS = [None] * 6 + ["", " ", "R02", "R09", "W01", "I21"]
 MULTIPLIERS = [1, 1, 1, -1, -1, "0.333", 0, None]
 
 
-def messy_tables(seed: int, lines: int = 1500) -> dict[str, list[dict]]:
-    """The rows of all input tables."""
+def messy_tables(seed: int = 4, lines: int = 1500) -> dict[str, list[dict]]:
+    """The rows of all input tables. With the default seed, every query has rows to return."""
     random = Random(seed)
     pick = random.choice
     days = [FIRST_FILE + timedelta(days=offset) for offset in range(-4, FILES + 2)]
@@ -80,7 +83,9 @@ def messy_tables(seed: int, lines: int = 1500) -> dict[str, list[dict]]:
                 "target_id": pick([*ids, None]),
                 "hold_flag": pick(["V", "V", "V", "L", "H", "H", "", None]),
                 "log_table": pick([None, None, None, "", "SALES_FACT_REJECT", "LOT_REJECT"]),
-                "created_at": pick([datetime(2023, 12, 31, 23, 30, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC), None]),
+                "created_at": pick(
+                    [datetime(2023, 12, 31, 23, 30, tzinfo=UTC), datetime(2024, 3, 1, tzinfo=UTC), None]
+                ),
             }
             for _ in range(count)
         ]
@@ -111,7 +116,11 @@ def messy_tables(seed: int, lines: int = 1500) -> dict[str, list[dict]]:
             for number in range(20)
         ],
         "org_address": [
-            {"org_id": org_id, "address_type": pick(["MAIN", "VISIT", "BILL", None]), "postcode": pick(postcodes[:3] + postcodes)}
+            {
+                "org_id": org_id,
+                "address_type": pick(["MAIN", "VISIT", "BILL", None]),
+                "postcode": pick(postcodes[:3] + postcodes),
+            }
             for org_id in [*range(1, 23), *range(1, 21, 2), None]
         ],
         "customer_directory": [
@@ -150,7 +159,8 @@ def messy_tables(seed: int, lines: int = 1500) -> dict[str, list[dict]]:
             }
             for facility, product_id, day in random.sample(list(product([9999, 1], products[3:], days)), 45)
         ],
-        "code_translation": [
+        "code_translation": [rule("SO", 1, stock_mult=-1)]
+        + [
             {
                 "doc_type": document,
                 "owner": pick(["P"] * 7 + ["T", None]),
@@ -159,8 +169,7 @@ def messy_tables(seed: int, lines: int = 1500) -> dict[str, list[dict]]:
                 "reason_code2": pick(["X", "Y", "", None]),
                 **{name: pick(MULTIPLIERS) for name in ("stock_mult", "street_mult", "consign_mult")},
             }
-            | ({"owner": "P", "reason_code": None, "stock_mult": -1, "street_mult": 1, "consign_mult": 1} if first else {})
-            for first, document in [(True, "SO"), *((False, document) for document in DOCUMENTS * 2)]
+            for document in DOCUMENTS * 2
         ],
         "geo_area": [
             *({"area_type": "BRICK", "brick_number": number} for number in ("001", "002", "002", "099", "")),

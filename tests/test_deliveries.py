@@ -54,7 +54,9 @@ def test_text_and_order_survive_the_files(spark, make_tables, tmp_path, layout,
         landed = rows_of(read_deliveries(spark, folder, layout), "file_date", LINE_NUMBER, *FILE_COLUMNS)
 
     sent = rows_of(tables.read("feed"), "file_date", "src_seq", *FILE_COLUMNS)
-    numbered = [(date, n, *row[2:]) for date, rows in groupby(sent, lambda row: row[0]) for n, row in enumerate(rows, 1)]
+    numbered = [
+        (date, n, *row[2:]) for date, rows in groupby(sent, lambda row: row[0]) for n, row in enumerate(rows, 1)
+    ]
     assert landed == [row for row in numbered if row[2] in ("TMR", None)]
 
 

@@ -7,7 +7,12 @@ from random import Random
 
 import pytest
 
-from feedmart.reports.estimates import QUANTILES, approx_buying_customers, approx_heavy_keys, approx_line_value_quantiles
+from feedmart.reports.estimates import (
+    QUANTILES,
+    approx_buying_customers,
+    approx_heavy_keys,
+    approx_line_value_quantiles,
+)
 from tests.builders import line, rows_of, write_tables
 from tests.compare import Oracle
 
@@ -35,8 +40,8 @@ def data_dir(request):
 
 def test_customer_counts_are_within_five_percent(spark, data_dir):
     exact = Oracle(data_dir).rows("""
-        SELECT ['item_month', 'item', 'month', 'total'][grouping(nordic_item_number, month) + 1], nordic_item_number, month,
-            count(DISTINCT customer_number_1)
+        SELECT ['item_month', 'item', 'month', 'total'][grouping(nordic_item_number, month) + 1],
+            nordic_item_number, month, count(DISTINCT customer_number_1)
         FROM (SELECT *, date_trunc('month', day)::DATE AS month FROM data_lines)
         WHERE is_street AND day IS NOT NULL AND nordic_item_number IS NOT NULL AND customer_number_1 IS NOT NULL
         GROUP BY CUBE (nordic_item_number, month)""")
@@ -75,6 +80,7 @@ def test_a_value_with_more_digits_than_a_double_comes_back_exactly(spark, make_t
 def test_exactly_the_heavy_keys_are_found(spark, data_dir):
     exact = Oracle(data_dir).rows("""
         SELECT kind, key_value, count(*) FROM (
-            SELECT unnest(['item', 'customer', 'lot']) AS kind, unnest([item_key, customer_key, lot]) AS key_value FROM data_lines)
+            SELECT unnest(['item', 'customer', 'lot']) AS kind, unnest([item_key, customer_key, lot]) AS key_value
+            FROM data_lines)
         WHERE key_value IS NOT NULL GROUP BY ALL HAVING count(*) >= 0.004 * (SELECT count(*) FROM data_lines)""")
     assert rows_of(approx_heavy_keys(spark, data_dir)) == sorted(exact)

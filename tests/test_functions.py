@@ -20,7 +20,8 @@ def value_of(spark):
     """Evaluates an expression on one row with the given columns."""
 
     def evaluate(expression, **columns):
-        row = ", ".join(f"{literal(value) if value is not None else 'string(NULL)'} AS {name}" for name, value in columns.items())
+        values = {name: "string(NULL)" if value is None else literal(value) for name, value in columns.items()}
+        row = ", ".join(f"{value} AS {name}" for name, value in values.items())
         return spark.sql(f"SELECT {expression} FROM (SELECT {row or 1})").first()[0]
 
     return evaluate
@@ -115,7 +116,12 @@ def test_a_digest_tells_shifted_values_apart(value_of):
 @pytest.mark.parametrize(
     ("table", "status", "misses", "message"),
     [
-        ("SALES_FACT_REJECT", "H", [("ORG", "42"), ("PRODUCT_GROUP", "000007")], "Missing FKs   ORG:42PRODUCT_GROUP:000007"),
+        (
+            "SALES_FACT_REJECT",
+            "H",
+            [("ORG", "42"), ("PRODUCT_GROUP", "000007")],
+            "Missing FKs   ORG:42PRODUCT_GROUP:000007",
+        ),
         ("ORDER_LINE_REJECT", "H", [("CUST_ORDER", None)], "Missing FKs  CUST_ORDER:"),
         ("LOT_REJECT", "H", [("PRODUCT", "000007")], "Missing FKs PRODUCT: 000007"),
         ("LOT_REJECT", "H", [("PRODUCT", None)], "Missing FKs PRODUCT:"),

@@ -64,7 +64,8 @@ def test_learned_matches_beat_the_exact_rule_without_seeing_the_stewards_links(s
 def test_every_held_or_hand_linked_key_in_the_directory_is_answered(spark, messy_dir):
     expected = Oracle(messy_dir).rows("""
         SELECT * FROM (
-            SELECT source_key, 'test' FROM customer_links WHERE hold_flag = 'L' AND target_id IN (SELECT org_id FROM org)
+            SELECT source_key, 'test' FROM customer_links
+            WHERE hold_flag = 'L' AND target_id IN (SELECT org_id FROM org)
             UNION SELECT source_key, 'held' FROM stored_holds ANTI JOIN customer_links USING (source_key)
             WHERE target_table = 'ORG')
         WHERE lpad(source_key, 8, '0') IN (SELECT customer_key FROM customer_directory)""")
@@ -92,7 +93,7 @@ def test_predicted_types_beat_the_commonest_and_ignore_the_organisations_own(spa
     unsure = min(known, key=lambda row: row.confidence)
     retyped = altered("org", f"SELECT * REPLACE (if(org_id = {unsure.org_id}, 'NEW', org_type) AS org_type) FROM org")
     again = learn_org_type(spark, retyped).filter(f"org_id = {unsure.org_id}").first()
-    assert (again.known_type, again.predicted_type, again.confidence) == ("NEW", unsure.predicted_type, unsure.confidence)
+    assert again.asDict() == unsure.asDict() | {"known_type": "NEW"}
 
 
 def test_a_type_is_predicted_only_if_some_type_is_known(spark, make_tables):
@@ -102,9 +103,8 @@ def test_a_type_is_predicted_only_if_some_type_is_known(spark, make_tables):
 
 def test_forecasts_beat_last_week_and_zero_without_seeing_the_test_days(spark, larger_sample_dir, altered):
     forecasts = forecast_item_demand(spark, larger_sample_dir)
-    [(model, baseline, zero, least)] = rows_of(
-        forecasts, *(f"sum(abs(double(actual_qty) - {guess}))" for guess in ("forecast_qty", "baseline_qty", 0)), "min(forecast_qty)"
-    )
+    errors = [f"sum(abs(double(actual_qty) - {guess}))" for guess in ("forecast_qty", "baseline_qty", 0)]
+    [(model, baseline, zero, least)] = rows_of(forecasts, *errors, "min(forecast_qty)")
     assert model <= 0.95 * min(baseline, zero)
     assert least >= 0
 

@@ -26,11 +26,11 @@ INCIDENTAL = {TABLES[table].id for table in WRITTEN} | {
 
 def content(warehouse):
     tables = warehouse.tables()
-    return {
-        table: rows_of(tables.read(table), *(f"{name} IS NULL" if name in INCIDENTAL else name for name in TABLES[table].columns))
-        for table in WRITTEN
-        if table != "batch_audit"
-    }
+    return {table: rows_of(tables.read(table), *comparable(table)) for table in WRITTEN if table != "batch_audit"}
+
+
+def comparable(table):
+    return [f"{name} IS NULL" if name in INCIDENTAL else name for name in TABLES[table].columns]
 
 
 def failing_in(code):
@@ -68,7 +68,15 @@ def test_a_restarted_load_ends_like_an_undisturbed_one(make_warehouse, messy_dir
     side_by_side(lambda: run_daily_load(records, undisturbed.location), fail_and_restart)
     assert content(restarted) == content(undisturbed)
     endings = rows_of(restarted.read("batch_audit", "status != 'RU'"), "step", "flow || ' ' || status")
-    assert [ending for _, ending in endings] == ["CIFP OK", "LOT OK", "CSTK OK", "CSAL KO", "CSAL OK", "SSAL OK", "STW OK"]
+    assert [ending for _, ending in endings] == [
+        "CIFP OK",
+        "LOT OK",
+        "CSTK OK",
+        "CSAL KO",
+        "CSAL OK",
+        "SSAL OK",
+        "STW OK",
+    ]
 
 
 def test_an_interrupted_backfill_ends_like_a_daily_load_of_each_file(make_tables, make_warehouse):
@@ -107,8 +115,9 @@ def test_a_purge_takes_this_feeds_rows_and_only_those(make_warehouse):
 
     untouched = {"staged_stock": 3, "staged_consignment": 3, "staged_street": 1, "steward_worklist": 1}
     others = {"item_price": 1, "product_stock": 1, "stock_movement": 1}
+    street = {"sales_fact": 2, "sales_fact_reject": 1, "reject_message": 1}
     unload(loaded, keep_street_sales=True)
-    assert left_in(loaded) == untouched | others | {"sales_fact": 2, "sales_fact_reject": 1, "reject_message": 1, "xref": 7}
+    assert left_in(loaded) == untouched | others | street | {"xref": 7}
     for _ in range(2):
         unload(loaded)
         assert left_in(loaded) == untouched | others | {"xref": 4}

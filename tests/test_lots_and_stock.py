@@ -30,7 +30,8 @@ def test_a_bad_first_line_hides_good_ones_and_only_a_missing_product_is_held(mak
     [(lot_id, *lot)] = rows_of(warehouse.read("lot"), "lot_id", "lot_code", "product_id", "purchased_flag", "batch_id")
     assert lot_id > 900
     assert lot == ["OK", PRODUCT + 1, 0, batch_id]
-    assert rows_of(warehouse.read("xref", "xref_id > 4"), "source_key", "target_table", "target_id", "hold_flag", "log_table") == [
+    added = warehouse.read("xref", "xref_id > 4")
+    assert rows_of(added, "source_key", "target_table", "target_id", "hold_flag", "log_table") == [
         ("000009", "PRODUCT", None, "H", "LOT_REJECT"),
         ("OK", "LOT", lot_id, "V", None),
     ]
@@ -45,7 +46,8 @@ def test_a_known_lot_keeps_its_id_through_changes_and_confirms_other_systems_row
     batches = [LOTS.run(warehouse, files_between(warehouse.read("feed"), day(on), day(on))) for on in (1, 2, 3)]
 
     assert rows_of(warehouse.read("lot"), "lot_id", "expiry_date", "batch_id") == [(5, date(2027, 1, 1), batches[0])]
-    assert rows_of(warehouse.read("xref", "target_id = 5"), "source_key", "hold_flag") == [("C1", "H"), ("L1", "V"), ("P1", "V")]
+    flags = rows_of(warehouse.read("xref", "target_id = 5"), "source_key", "hold_flag")
+    assert flags == [("C1", "H"), ("L1", "V"), ("P1", "V")]
     assert warehouse.read("lot_reject").isEmpty()
 
 
@@ -107,7 +109,9 @@ def test_a_backfill_in_two_stretches_equals_loading_row_by_row(make_warehouse):
         | {"nordic_item_number": random.choice(items), "qty": random.choice([-3, 1, 20])}
         for number in range(400)
     ]
-    stored = [snapshot(on, 100 * on, product_id=product) for product in range(1, 20) for on in random.sample(range(1, 8), 2)]
+    stored = [
+        snapshot(on, 100 * on, product_id=product) for product in range(1, 20) for on in random.sample(range(1, 8), 2)
+    ]
     xref = [link("ERP", "PRODUCT", f"{item:06d}", item // 2) for item in items]
     warehouse = make_warehouse(feed=feed, product_stock=stored, xref=xref)
     for first, last in ((None, day(2)), (day(3), None)):

@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from feedmart.operators.as_of import as_of
+from feedmart.operators.as_of import as_of, as_of_by_day
 from feedmart.operators.components import connected_components
 from feedmart.operators.frames import aggregate, subtotals
 from feedmart.operators.ids import assign_ids
@@ -109,7 +109,8 @@ def test_near_names_are_exact_with_and_without_signatures(spark, direct_block_si
         (block, name, candidate, distance)
         for block, name in probes
         for other_block, candidate in candidates
-        if block == other_block and abs(len(name) - len(candidate)) <= 2 and (distance := edit_distance(name, candidate)) <= 2
+        if block == other_block and abs(len(name) - len(candidate)) <= 2
+        if (distance := edit_distance(name, candidate)) <= 2
     }
     found = near_names(
         spark.createDataFrame([*probes, (None, "a"), ("x", None)], "block string, name string"),
@@ -123,7 +124,14 @@ def test_components_cover_long_chains_hubs_and_cycles(spark, scratch):
     random = Random(3)
     shuffled = random.sample(range(1000, 1200), 200)
     groups = [list(range(150)), shuffled, list(range(2000, 2300)), [-3, -2, -1]]
-    ties = [*pairwise(groups[0]), *pairwise(shuffled), *((2299, node) for node in groups[2]), (-1, -2), (-2, -3), (-3, -1)]
+    ties = [
+        *pairwise(groups[0]),
+        *pairwise(shuffled),
+        *((2299, node) for node in groups[2]),
+        (-1, -2),
+        (-2, -3),
+        (-3, -1),
+    ]
     frame = spark.createDataFrame([*ties, *ties, (5000, 5000), (5001, None)], "a bigint, b bigint")
     expected = sorted((node, min(group)) for group in groups for node in group)
     assert rows_of(connected_components(frame, "a", "b", scratch)) == expected
@@ -132,7 +140,9 @@ def test_components_cover_long_chains_hubs_and_cycles(spark, scratch):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_totals_carry_over_slices(spark, scratch, keys):
     random = Random(4)
-    rows = [(random.choice([1, 1, 1, None, random.randrange(50)]), place, random.randint(-9, 9)) for place in range(3000)]
+    rows = [
+        (random.choice([1, 1, 1, None, random.randrange(50)]), place, random.randint(-9, 9)) for place in range(3000)
+    ]
     frame = spark.createDataFrame(random.sample(rows, len(rows)), "key int, place int, amount int")
     with configured(spark, adaptive_coalescePartitions_enabled=False):
         found = running_totals(frame, keys, ["place"], {"number": "1", "total": "amount"}, scratch)
@@ -163,8 +173,12 @@ def test_ids_are_unused_compact_and_independent_of_partitioning(spark):
 
 
 def test_a_merge_changes_only_what_it_is_told_to(spark):
-    stored = spark.createDataFrame([(1, "a", 5, "old"), (2, None, 5, "old"), (3, "c", 5, "old")], "id int, key string, qty int, note string")
-    incoming = spark.createDataFrame([("a", 5, "new"), (None, None, "new"), ("d", 1, "new")], "key string, qty int, note string")
+    stored = spark.createDataFrame(
+        [(1, "a", 5, "old"), (2, None, 5, "old"), (3, "c", 5, "old")], "id int, key string, qty int, note string"
+    )
+    incoming = spark.createDataFrame(
+        [("a", 5, "new"), (None, None, "new"), ("d", 1, "new")], "key string, qty int, note string"
+    )
     assert rows_of(merge_changes(stored, incoming, ["key"], added("qty"))) == [
         (None, "d", 1, "new"),
         (1, "a", 10, "old"),
@@ -179,10 +193,13 @@ def test_a_delete_keeps_rows_whose_predicate_is_null(spark):
     assert rows_of(without_rows(table, "source = 'FEED'")) == [(None,), ("ERP",)]
 
 
-def test_as_of_takes_the_version_of_the_same_day_but_none_later(spark):
+@pytest.mark.parametrize("join", [as_of, as_of_by_day])
+def test_as_of_takes_the_version_of_the_same_day_but_none_later(spark, join):
     rows = spark.createDataFrame([(1, 1), (1, 2), (1, 4), (1, 9), (2, 9)], "key int, day int")
-    versions = spark.createDataFrame([(1, 2, "b"), (1, 2, "a"), (1, 5, None), (3, 1, "c")], "key int, since int, label string")
-    assert rows_of(as_of(rows, versions, ["key"], "day", "since")) == [
+    versions = spark.createDataFrame(
+        [(1, 2, "b"), (1, 2, "a"), (1, 5, None), (3, 1, "c")], "key int, since int, label string"
+    )
+    assert rows_of(join(rows, versions, ["key"], "day", "since")) == [
         (1, 1, None, None),
         (1, 2, 2, "a"),
         (1, 4, 2, "a"),
@@ -191,12 +208,14 @@ def test_as_of_takes_the_version_of_the_same_day_but_none_later(spark):
     ]
 
 
-def test_the_median_is_the_lower_middle_value(spark):
+def test_the_median_is_the_lower_middle_value(spark, scratch):
     random = Random(5)
     groups = {size: [random.randrange(8) for _ in range(size)] for size in range(1, 30)}
-    rows = spark.createDataFrame([(key, value) for key, values in groups.items() for value in [*values, None]], "key int, value int")
+    rows = spark.createDataFrame(
+        [(key, value) for key, values in groups.items() for value in [*values, None]], "key int, value int"
+    )
     expected = [(key, len(values), statistics.median_low(values)) for key, values in groups.items()]
-    assert rows_of(lower_median(rows, ["key"], "value")) == expected
+    assert rows_of(lower_median(rows, ["key"], "value", scratch)) == expected
 
 
 def test_subtotals_tell_a_null_key_from_a_total(spark):

@@ -39,7 +39,11 @@ def outcomes(spark, request):
         plan = result._jdf.queryExecution().executedPlan().toString()
         return result.toArrow(), plan
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module and hasattr(item, "callspec")]
+    selected = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and hasattr(item, "callspec")
+    ]
     threads = ThreadPoolExecutor(6)
     yield {
         (case["name"], case["data"]): threads.submit(run, case["name"], request.getfixturevalue(case["data"]))
@@ -53,6 +57,7 @@ def outcomes(spark, request):
 def test_query_matches_its_statement_with_a_scalable_plan(outcomes, request, name, data):
     result, plan = outcomes[name, data].result()
     Oracle(request.getfixturevalue(data)).assert_matches(result, statement_for(QUERIES[name]), UNSTATED.get(name, ()))
+    assert result.num_rows or data != "messy_dir"
     assert not UNSCALABLE.search(plan)
 
 

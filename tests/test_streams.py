@@ -47,7 +47,7 @@ def arrive(inbox, rows):
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_arrivals_and_a_crash_change_nothing(spark, make_warehouse, messy_dir, tmp_path, name):
     stream, (table, columns) = STREAMS[name], OUTPUTS[name]
-    rows = messy_tables(seed=1)["feed"]
+    rows = messy_tables()["feed"]
     at_once, piecemeal = make_warehouse(messy_dir), make_warehouse(messy_dir)
     if name == "street-sales":
         run_street_sales(at_once)
@@ -69,7 +69,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, make_warehouse, mes
     assert piecemeal.read("batch_audit", "status = 'OK'").count() == 3
 
 
-def test_a_late_line_changes_neither_the_current_price_nor_the_stock_before_its_snapshot(spark, make_warehouse, tmp_path):
+def test_a_late_line_changes_neither_the_current_price_nor_the_counted_stock(spark, make_warehouse, tmp_path):
     warehouse = make_warehouse(product_stock=[snapshot(3, 100)])
     for arrival in (line(5, qty=2, list_price_purchase=12, src_seq=1), line(1, qty=50, src_seq=2)):
         records = read_feed_stream(spark, arrive(tmp_path, [arrival]))

@@ -24,9 +24,15 @@ def test_one_unknown_price_makes_the_value_unknown_for_good(make_warehouse):
 
 
 def test_defaults_apply_to_missing_rows_but_not_to_a_null_type(make_warehouse):
+    unlisted = line(customer_number_1=1, subgeoreg_1="77", currency="XXX")
     warehouse = make_warehouse(
-        feed=[line(customer_number_1=1, subgeoreg_1="77", currency="XXX"), line(customer_number_1=2), line(customer_number_1=3)],
-        xref=[*MASTER_DATA["xref"], link("FEED", "ORG", 1, 404), link("FEED", "ORG", 2, 3), link("FEED", "ORG", 3, None)],
+        feed=[unlisted, line(customer_number_1=2), line(customer_number_1=3)],
+        xref=[
+            *MASTER_DATA["xref"],
+            link("FEED", "ORG", 1, 404),
+            link("FEED", "ORG", 2, 3),
+            link("FEED", "ORG", 3, None),
+        ],
         org=[*MASTER_DATA["org"], {"org_id": 3}],
     )
     run_street_sales(warehouse)
@@ -51,7 +57,11 @@ def test_a_linked_customer_is_replayed_once_and_translated_once(spark, make_ware
     warehouse = make_warehouse(feed=feed, customer_directory=[OAK])
     run_street_sales(warehouse)
     run_worklist(warehouse)
-    assert rows_of(warehouse.read("staged_street"), "src_seq", "waits_for") == [(1, "customer"), (2, "both"), (3, "period")]
+    assert rows_of(warehouse.read("staged_street"), "src_seq", "waits_for") == [
+        (1, "customer"),
+        (2, "both"),
+        (3, "period"),
+    ]
     assert rows_of(warehouse.read("steward_worklist"), "source_key", "suggested_org_id") == [("42", PHARMACY)]
 
     link_customers(warehouse, spark.createDataFrame([("42", PHARMACY)], "customer_key string, org_id bigint"))
@@ -70,7 +80,9 @@ def test_a_linked_customer_is_replayed_once_and_translated_once(spark, make_ware
 def test_two_fitting_addresses_of_one_organisation_suggest_nothing(make_warehouse):
     visiting = {"address_id": 13, "org_id": PHARMACY, "address_type": "VISIT", "postcode": "11122"}
     warehouse = make_warehouse(
-        xref=[link("FEED", "ORG", 42, None, "H")], customer_directory=[OAK], org_address=[*MASTER_DATA["org_address"], visiting]
+        xref=[link("FEED", "ORG", 42, None, "H")],
+        customer_directory=[OAK],
+        org_address=[*MASTER_DATA["org_address"], visiting],
     )
     run_worklist(warehouse)
     assert rows_of(warehouse.read("steward_worklist"), "name", "suggested_org_id") == [("APOTEKET Oak", None)]
