@@ -54,19 +54,21 @@ def near_names(probes: DataFrame, candidates: DataFrame, direct_block_size: int
 
 
 def _signatures(names: DataFrame, text: str, crowded: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
-    """One row per signature of each name. All names of a small block share a single signature."""
+    """One row per signature of each name. All names of a small block share a single signature.
+
+    Segments ``a`` and ``b`` are left out, and ``size`` is the name's length before they grew.
+    """
     cuts = ", ".join(
         f"named_struct('a', {a}, 'b', {b}, 'grew_a', {grew_a}, 'grew_b', {grew_b})"
         for (a, b), (grew_a, grew_b) in product(_DAMAGED, growths)
     )
-    original_length = "(size - cut.grew_a - cut.grew_b)"
+    choices = f"inline_outer(IF(crowded, array({cuts}), NULL))"
+    cut = derive(lookup(names, crowded, ["block"]).selectExpr("*", choices), size=f"length({text}) - grew_a - grew_b")
 
     def start(segment: str) -> str:
-        return f"CAST({original_length} * ({segment}) DIV {SEGMENTS} AS int)"
-
-    head = f"left({text}, {start('cut.a')})"
-    middle = f"substr({text}, {start('cut.a + 1')} + cut.grew_a + 1, {start('cut.b')} - {start('cut.a + 1')})"
-    tail = f"right({text}, {original_length} - {start('cut.b + 1')})"
-    hashes = f"transform(array({cuts}), cut -> xxhash64({original_length}, cut.a, cut.b, {head}, {middle}, {tail}))"
-    sized = derive(lookup(names, crowded, ["block"]), size=f"length({text})")
-    return project(sized, "block", text, signature=f"explode(IF(crowded, array_distinct({hashes}), array(0L)))")
+        return f"int(size * ({segment}) DIV {SEGMENTS})"
+
+    head = f"left({text}, {start('a')})"
+    middle = f"substr({text}, {start('a + 1')} + grew_a + 1, {start('b')} - {start('a + 1')})"
+    tail = f"right({text}, size - {start('b + 1')})"
+    return project(cut, "block", text, signature=f"IF(crowded, xxhash64(size, a, b, {head}, {middle}, {tail}), 0)")

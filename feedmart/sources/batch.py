@@ -78,7 +78,7 @@ class Batch:
     def upsert(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Put rows in place of the stored rows with their keys. Rows with a null id are new and get one.
 
-        Only the partitions that the rows fall in are rewritten.
+        Only the partitions in which a stored row changes are rewritten.
         """
         written: list[Segment] = []
 
@@ -119,8 +119,7 @@ class Batch:
         """The stored rows of the partitions that the given rows fall in."""
         if not self.tables.partitions(table):
             return self.tables.read(table)
-        touched = rows.selectExpr(partition_name(table)).distinct().collect()
-        return self.tables.read(table, partitions={row[0] for row in touched})
+        return self.tables.read(table, partitions=_partitions_of(table, rows))
 
     def stamp(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the source, batch, user and time columns that the table has and the rows lack."""
@@ -184,17 +183,16 @@ class Batch:
         return read_segments(self._spark, table, written)
 
     def _supersede(self, table: str, written: list[Segment], changes: DataFrame) -> None:
-        """List the written changes, and swap the folders that they overlap for copies without the old rows."""
-        touched = {segment.partition for segment in written}
-        stale = [segment for segment in self._segments(table) if segment.overlaps(touched)]
-        if not written or (stale and None in touched and changes.isEmpty()):
-            return
-        kept = [segment for segment in self._segments(table) if not segment.overlaps(touched)]
+        """List the written changes, and swap the folders that hold their old rows for copies without them."""
+        spec, segments = TABLES[table], self._segments(table)
+        # The changes are not listed yet, so the ids above the last are those of inserted rows.
+        updates = changes.filter(f"{spec.id} <= {self.last_id(table)}") if spec.id else changes
+        stale = _segments_holding(table, segments, updates)
         if stale:
-            survivors = unchanged_rows(read_segments(self._spark, table, stale), changes, TABLES[table].key)
-            counted = all(segment.counted for segment in stale)
-            kept += [replace(segment, counted=counted) for segment in self._write(table, survivors)]
-        self._state.segments[table] = kept + written
+            survivors = unchanged_rows(read_segments(self._spark, table, stale), updates, spec.key)
+            copies = [replace(segment, counted=True) for segment in self._write(table, survivors)]
+            segments = [segment for segment in segments if segment not in stale] + copies
+        self._state.segments[table] = segments + written
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
         """Write rows to a new folder in the table's layout. Columns that they lack are stamped, or read as null."""
@@ -214,3 +212,16 @@ class Batch:
 def partition_name(table: str) -> str:
     """SQL for the name of the partition that a row of the table belongs to."""
     return f"coalesce(CAST({TABLES[table].partition} AS string), 'none')"
+
+
+def _partitions_of(table: str, rows: DataFrame) -> set[str]:
+    """The partitions that rows fall in. These are months or years, so there are few to collect."""
+    return {row[0] for row in rows.selectExpr(partition_name(table)).distinct().collect()}
+
+
+def _segments_holding(table: str, segments: list[Segment], rows: DataFrame) -> list[Segment]:
+    """Those of a table's segments that can hold any of the rows."""
+    if not any(segment.partition for segment in segments):
+        return segments if segments and not rows.isEmpty() else []
+    partitions = _partitions_of(table, rows)
+    return [segment for segment in segments if partitions and segment.overlaps(partitions)]

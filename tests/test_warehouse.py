@@ -57,27 +57,27 @@ def test_batch_ids_follow_those_in_the_given_tables(make_warehouse):
     assert add_lot_days(warehouse) == 42
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(make_warehouse):
+def test_a_merge_rewrites_only_the_months_in_which_a_stored_row_changes(make_warehouse):
     warehouse = make_warehouse()
     january, february = date(2024, 1, 5), date(2024, 2, 5)
     first = add_lot_days(warehouse, january, february, date(2024, 2, 6))
     before = warehouse.tables()
-    second = add_lot_days(warehouse, february, date(2024, 3, 5))
+    second = add_lot_days(warehouse, february, date(2024, 1, 4))
 
     def folders(tables, month):
         return {segment.path for segment in tables.segments["lot_stock"] if segment.partition == month}
 
-    assert folders(before, "202401") == folders(warehouse.tables(), "202401")
+    assert folders(before, "202401") < folders(warehouse.tables(), "202401")
     assert folders(before, "202402").isdisjoint(folders(warehouse.tables(), "202402"))
     assert rows_of(warehouse.read("lot_stock"), "as_at_date", "qty", "batch_id", "updated_batch_id") == [
+        (date(2024, 1, 4), 1, second, second),
         (january, 1, first, first),
         (february, 2, first, second),
         (date(2024, 2, 6), 1, first, first),
-        (date(2024, 3, 5), 1, second, second),
     ]
     old_ids, new_ids = (rows_of(view.read("lot_stock"), "as_at_date", "lot_stock_id") for view in (before, warehouse))
-    assert new_ids[:3] == old_ids
-    assert new_ids[3][1] > max(row_id for _, row_id in old_ids)
+    assert new_ids[1:] == old_ids
+    assert new_ids[0][1] > max(row_id for _, row_id in old_ids)
 
 
 def test_a_second_writer_is_refused_and_overwrites_nothing(spark, make_warehouse):
