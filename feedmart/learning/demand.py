@@ -46,6 +46,7 @@ def forecast_item_demand(spark: SparkSession, data_dir: str, settings: Settings
 def forecast(days: DataFrame) -> DataFrame:
     """Each known item's ``forecast_qty`` for the day numbers from 0, learned from its ``qty`` on the negative ones."""
     factors = weekday_factors(days)
+    # An item has one row per day of the history and the horizon, so its list is short.
     series = aggregate(
         days,
         ["nordic_item_number"],

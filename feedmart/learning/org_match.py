@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.domain import crosswalk, stewardship
 from feedmart.functions.literals import literal
 from feedmart.functions.text import blank_to_null, without_spaces
-from feedmart.operators.frames import aggregate, derive, project, stack
+from feedmart.operators.frames import aggregate, derive, project, spread, stack
 from feedmart.operators.lookups import lookup
 from feedmart.operators.similarity import near_names
 from feedmart.settings import DEFAULTS, Settings
@@ -86,7 +86,7 @@ def _sites(tables: Tables) -> DataFrame:
     """
     spellings = ("short_name", "business_name", r"regexp_replace(business_name, r' \S+$', '')")
     names = f"explode(array_distinct(array({', '.join(_comparable(name, tables.settings) for name in spellings)})))"
-    orgs = project(tables.read("org"), "org_id", area_id="brick_area_id", candidate=names)
+    orgs = project(spread(tables.read("org"), "org_id"), "org_id", area_id="brick_area_id", candidate=names)
     bricks = tables.read("geo_area").selectExpr("area_id", "brick_number AS org_brick")
     placed = lookup(orgs.filter("candidate IS NOT NULL"), bricks, ["area_id"])
     postcodes = project(tables.read("org_address"), "org_id", block=without_spaces("postcode")).distinct()

@@ -54,6 +54,7 @@ def predict_types(profiles: DataFrame) -> DataFrame:
     labelled = profiles.filter("known_type IS NOT NULL").withColumnRenamed("known_type", "type")
     evidence = aggregate(labelled, ["type", "trait", "value"], seen_weight="sum(weight)")
     sizes = aggregate(labelled, ["type"], orgs="count(DISTINCT org_id)", type_weight="sum(weight)")
+    # Types are a short list of codes.
     types = aggregate(sizes, [], types="collect_list(struct(type, orgs, type_weight))")
     hypotheses = profiles.withColumn("types", types.scalar()).selectExpr(*profiles.columns, "inline_outer(types)")
 

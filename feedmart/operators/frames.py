@@ -46,6 +46,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by well-spread keys, ahead of a step whose cost their size does not show."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
+
+
 def blanks_to_null(rows: DataFrame) -> DataFrame:
     """Turn empty text into null in every text column."""
     return project(rows, **{name: blank_to_null(name) if kind == "string" else name for name, kind in rows.dtypes})

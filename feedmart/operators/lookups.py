@@ -28,7 +28,8 @@ def lookup(
 ) -> DataFrame:
     """Join rows, in which one key may dominate, to a table on equally named keys.
 
-    A null key matches nothing, except in the ``nullable`` keys, where it matches null.
+    A null key matches nothing, except in the ``nullable`` keys, where it matches null. Name computed
+    keys that are never null there too: Spark would push their null test down, and compute them twice.
 
     Spark broadcasts the table only if its size allows. Beyond that size, adaptive execution splits
     the hot key's partition, but only if both sides come straight from a shuffle, which a table that

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive, project, spread
 from feedmart.operators.lookups import lookup
 
 # The lengths of the inner pieces under which codes can be found, longest first.
@@ -28,7 +28,8 @@ def match_prefixes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
     Returns:
         ``pattern``, ``candidates`` and the lowest matching ``code_id``, for patterns that match at all.
     """
-    pairs = lookup(_pieces(codes), _anchored(patterns), ["is_inner", "anchor"], "inner")
+    keys = ["is_inner", "anchor"]
+    pairs = lookup(_pieces(spread(codes, "code_id")), _anchored(patterns), keys, "inner", nullable=keys)
     # A code that holds an anchor twice is offered twice, and counts only at the first place.
     fitting = pairs.filter("instr(code, anchor) = start AND (like_pattern IS NULL OR code LIKE like_pattern)")
     return aggregate(fitting, ["pattern"], candidates="count(*)", code_id="min(code_id)")

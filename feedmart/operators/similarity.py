@@ -6,7 +6,7 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive, project, spread
 from feedmart.operators.lookups import lookup
 
 MAX_EDITS = 2
@@ -48,6 +48,7 @@ def near_names(probes: DataFrame, candidates: DataFrame, direct_block_size: int
         _signatures(candidates, "candidate", crowded, [(0, 0)]),
         ["block", "signature"],
         "inner",
+        nullable=["signature"],
     )
     measured = project(pairs, "block", "name", "candidate", distance=f"levenshtein(name, candidate, {MAX_EDITS})")
     return measured.filter("distance >= 0").distinct()
@@ -63,7 +64,8 @@ def _signatures(names: DataFrame, text: str, crowded: DataFrame, growths: list[t
         for (a, b), (grew_a, grew_b) in product(_DAMAGED, growths)
     )
     choices = f"inline_outer(IF(crowded, array({cuts}), NULL))"
-    cut = derive(lookup(names, crowded, ["block"]).selectExpr("*", choices), size=f"length({text}) - grew_a - grew_b")
+    placed = spread(lookup(names, crowded, ["block"]), "block", text)
+    cut = derive(placed.selectExpr("*", choices), size=f"length({text}) - grew_a - grew_b")
 
     def start(segment: str) -> str:
         return f"int(size * ({segment}) DIV {SEGMENTS})"

@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
-from feedmart.sources.deliveries import STANDARD_LAYOUT, FileLayout, read_deliveries
+from feedmart.functions.literals import one_of
+from feedmart.operators.merges import without_rows
+from feedmart.sources.deliveries import STANDARD_LAYOUT, FileLayout, delivery_dates, read_deliveries
 from feedmart.sources.warehouse import Warehouse
 
 
-def land_files(warehouse: Warehouse, folder: str, layout: FileLayout = STANDARD_LAYOUT) -> int:
-    """Replace the landed feed with the data lines of the deliveries in a folder, and return the batch id."""
+def land_files(
+    warehouse: Warehouse, folder: str, layout: FileLayout = STANDARD_LAYOUT, keep_other_days: bool = False
+) -> int:
+    """Replace the landed feed with the data lines of the deliveries in a folder, and return the batch id.
+
+    With ``keep_other_days``, only the delivered days are replaced, so the feed grows into a history that
+    reports can cover. Load such a feed with a backfill, which takes just the files it has not yet seen.
+    """
     with warehouse.run("LAND") as batch:
-        batch.replace("feed", read_deliveries(warehouse.spark, folder, layout, warehouse.settings))
+        delivered = one_of("file_date", delivery_dates(warehouse.spark, folder))
+        lines = read_deliveries(warehouse.spark, folder, layout, warehouse.settings)
+        if not (keep_other_days and "feed" in batch.tables.segments):
+            batch.replace("feed", lines)
+        else:
+            landed = batch.tables.scan("feed")
+            if not landed.filter(delivered).isEmpty():
+                batch.replace("feed", without_rows(landed, delivered))
+            batch.append("feed", lines)
     return batch.batch_id

@@ -23,8 +23,8 @@ def maintain_lots(batch: Batch, feed: Feed) -> None:
 
     rejects = lots.lot_rejects(outcomes, batch.settings)
     batch.start(store_rejects, batch, rejects)
-    links = [lots.revalidated_links(outcomes, batch.tables), lots.new_lot_links(outcomes, batch.settings)]
-    batch.upsert("xref", stack([*links, holds_for(rejects, batch.tables)]))
+    new_entries = stack([lots.new_lot_links(outcomes, batch.settings), holds_for(rejects, batch.tables)])
+    batch.upsert("xref", stack([lots.revalidated_links(outcomes, batch.tables), batch.stamp("xref", new_entries)]))
     updates = overwritten("product_id", "expiry_date")
     batch.merge("lot", lots.master_rows(outcomes, batch.settings), updates, when=lots.DIFFERS_FROM_STORED)
 

@@ -60,23 +60,23 @@ def approx_line_value_quantiles(spark: SparkSession, data_dir: str, settings: Se
     Each estimate is one of the item's own values. The rare values too large for a double to hold exactly
     are looked up again by the double that stood for them.
     """
-    lines = open_feed(spark, data_dir, settings).staged(STREET)
+    feed = open_feed(spark, data_dir, settings)
     item = ["nordic_item_number"]
-    values = project(lines, *item, value=LOCAL_VALUE).filter("nordic_item_number IS NOT NULL AND value IS NOT NULL")
-    ranks = ", ".join(map(str, QUANTILES.values()))
-    sketched = aggregate(
-        values, item, lines="count(*)", found=f"percentile_approx(double(value), array({ranks}), {QUANTILE_ACCURACY})"
-    )
-    large = values.filter(f"abs(value) >= {EXACT_AS_DOUBLE}")
-    originals = aggregate(large, [*item, "double(value) AS estimate"], original="min(value)")
-    estimates = sketched.selectExpr(*item, "lines", "posexplode(found) AS (place, estimate)")
-    own_value = f"coalesce(original, CAST(estimate AS {VALUE}))"
-    return aggregate(
-        lookup(estimates, originals, [*item, "estimate"]),
-        [*item, "lines"],
-        **{name: f"min({own_value}) FILTER (WHERE place = {place})" for place, name in enumerate(QUANTILES)},
+    values = project(feed.staged(STREET).filter("nordic_item_number IS NOT NULL"), *item, value=LOCAL_VALUE)
+    sketch = f"percentile_approx(double(value), array({', '.join(map(str, QUANTILES.values()))}), {QUANTILE_ACCURACY})"
+    sketched = aggregate(values, item, lines="count(value)", found=sketch)
+    estimates = feed.tables.scratch.materialize(
+        sketched.selectExpr(*item, "lines", "posexplode(found) AS (place, estimate)")
     )
 
+    own_value = f"CAST(estimate AS {VALUE})"
+    if not estimates.filter(f"abs(estimate) >= {EXACT_AS_DOUBLE}").isEmpty():
+        large = values.filter(f"abs(value) >= {EXACT_AS_DOUBLE}")
+        originals = aggregate(large, [*item, "double(value) AS estimate"], original="min(value)")
+        estimates, own_value = lookup(estimates, originals, [*item, "estimate"]), f"coalesce(original, {own_value})"
+    columns = {name: f"min({own_value}) FILTER (WHERE place = {place})" for place, name in enumerate(QUANTILES)}
+    return aggregate(estimates, [*item, "lines"], **columns)
+
 
 def approx_heavy_keys(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, min_share: float = 0.004

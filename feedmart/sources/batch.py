@@ -14,6 +14,7 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from feedmart.errors import WarehouseError
 from feedmart.functions.literals import id_literal, literal
 from feedmart.operators.frames import derive, highest, project
 from feedmart.operators.ids import assign_ids
@@ -103,6 +104,8 @@ class Batch:
 
         ``scope`` can name a cheaper frame than ``rows`` from which to tell the partitions to be read.
         """
+        if table in self._last_queued:
+            raise WarehouseError(f"A merge would not see this batch's open writes to {table}; commit them first")
         stored = self.stored_around(table, rows if scope is None else scope)
         updates = {"updated_batch_id": self._stamps["updated_batch_id"], **updates}
         return self.upsert(table, merge_changes(stored, self.stamp(table, rows), TABLES[table].grain, updates, when))
@@ -146,6 +149,7 @@ class Batch:
         """Wait for all writes and show them to readers at once. The batch can go on afterwards."""
         self.wait()
         commit_state(self._folder, self._state)
+        self._last_queued.clear()
         self.tables = replace(self.tables, segments=dict(self._state.segments))
 
     def wait(self) -> None:
@@ -178,6 +182,9 @@ class Batch:
         return assign_ids(rows, spec.id, spec.grain, self.last_id(table)) if spec.id and spec.grain else rows
 
     def _add(self, table: str, rows: DataFrame, keep_stored: bool) -> DataFrame:
+        if TABLES[table].id and not keep_stored:
+            # Note the ids that are about to go, so that they are never given out again.
+            self.last_id(table)
         written = self._write(table, rows if TABLES[table].id in rows.columns else self._numbered(table, rows))
         self._state.segments[table] = (self._segments(table) if keep_stored else []) + written
         return read_segments(self._spark, table, written)

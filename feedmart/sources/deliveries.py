@@ -6,17 +6,20 @@ other by the first number in their names. Records have the 41 file columns and n
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedmart.errors import FeedmartError
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import is_data_line
-from feedmart.functions.text import blank_to_null
 from feedmart.operators.frames import aggregate, project
 from feedmart.schemas import FILE_COLUMNS, TableSpec
 from feedmart.settings import DEFAULTS, Settings
+from feedmart.sources.files import Folder
 
 # src_seq is the file's day number times this, plus the line number: unique, and in order of arrival.
 LINES_PER_DELIVERY = 10**12
@@ -25,6 +28,7 @@ LINE_NUMBER = f"src_seq - unix_date(file_date) * {LINES_PER_DELIVERY}"
 # Characters that a line-based reader would cut at or drop, and the escape sign itself, as percent escapes.
 _ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
 
+_TEXT_FIELDS = [name for name, kind in FILE_COLUMNS.items() if kind == "string"]
 _SPLIT = ["file_date", "_file", "_start", "_length"]
 
 
@@ -63,15 +67,24 @@ STANDARD_LAYOUT = FileLayout()
 
 def write_deliveries(feed: DataFrame, folder: str, layout: FileLayout = STANDARD_LAYOUT) -> None:
     """Write feed rows into a new folder as one delivery per file date. A large day is spread over several files."""
-    fields = {name: _escaped(name, layout) if kind == "string" else name for name, kind in FILE_COLUMNS.items()}
-    ordered = feed.orderBy("file_date", "src_seq")
-    project(ordered, "file_date", **fields).write.options(**layout.csv_options).partitionBy("file_date").csv(folder)
+    records = feed.orderBy("file_date", "src_seq").selectExpr("file_date", *FILE_COLUMNS)
+    if layout.percent_escapes:
+        records = _replace_in_text(records, _ESCAPES.items())
+    records.write.options(**layout.csv_options).partitionBy("file_date").csv(folder)
+
+
+def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
+    """The days for which a folder holds deliveries. Having none is an error, so that no load runs on nothing."""
+    names = Folder(spark, folder).names("file_date=*")
+    if not names:
+        raise FeedmartError(f"There are no deliveries in {folder}")
+    return [date.fromisoformat(name.removeprefix("file_date=")) for name in names]
 
 
 def read_deliveries(
     spark: SparkSession, folder: str, layout: FileLayout = STANDARD_LAYOUT, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The data lines of all deliveries in a folder, typed, with ``file_date`` and ``src_seq``.
+    """The data lines of all deliveries in a folder, typed, with ``file_date`` and ``src_seq``. Empty text is null.
 
     Headers and footers count towards line numbers and are then dropped, whatever their shape. A data
     line that does not fit the schema fails the job, since loading around it would lose a transaction.
@@ -81,12 +94,11 @@ def read_deliveries(
     lines = _numbered(reader.csv(folder)).filter(is_data_line(settings))
     failure = "raise_error(concat_ws(' ', 'Unreadable line', line_number, 'of delivery', file_date))"
     arrival = f"unix_date(file_date) * {LINES_PER_DELIVERY} + line_number"
-    return project(
-        lines,
-        src_seq=f"IF(_unreadable IS NULL AND file_date IS NOT NULL, {arrival}, {failure})",
-        file_date="file_date",
-        **{name: _unescaped(name, layout) if kind == "string" else name for name, kind in FILE_COLUMNS.items()},
-    )
+    typed = lines.selectExpr(f"IF(_unreadable IS NULL, {arrival}, {failure}) AS src_seq", "file_date", *FILE_COLUMNS)
+    if not layout.percent_escapes:
+        return typed
+    unescapes = [(code, character) for character, code in reversed(_ESCAPES.items())]
+    return _replace_in_text(typed, unescapes, only_if="contains(text, '%')")
 
 
 def _numbered(records: DataFrame) -> DataFrame:
@@ -116,18 +128,15 @@ def _numbered(records: DataFrame) -> DataFrame:
     return project(placed, *records.columns, line_number=f"IF({in_split}, _before + _row - _first_row + 1, {failure})")
 
 
-def _escaped(text: str, layout: FileLayout) -> str:
-    return _replaced(text, list(_ESCAPES.items())) if layout.percent_escapes else text
-
+def _replace_in_text(rows: DataFrame, pairs: Iterable[tuple[str, str]], only_if: str = "true") -> DataFrame:
+    """Make the replacements, in order, in every ``text`` field that meets the condition.
 
-def _unescaped(text: str, layout: FileLayout) -> str:
-    if not layout.percent_escapes:
-        return blank_to_null(text)
-    plain = _replaced(text, [(code, character) for character, code in reversed(_ESCAPES.items())])
-    return f"IF(contains({text}, '%'), {plain}, {blank_to_null(text)})"
-
-
-def _replaced(text: str, pairs: list[tuple[str, str]]) -> str:
+    One expression goes over an array of the fields. Repeated for each field, it would make the generated
+    code too long for the JVM to compile.
+    """
+    replaced = "text"
     for old, new in pairs:
-        text = f"replace({text}, {literal(old)}, {literal(new)})"
-    return text
+        replaced = f"replace({replaced}, {literal(old)}, {literal(new)})"
+    texts = f"transform(array({', '.join(_TEXT_FIELDS)}), text -> IF({only_if}, {replaced}, text))"
+    fields = {name: f"_texts[{place}]" for place, name in enumerate(_TEXT_FIELDS)}
+    return project(project(rows, "*", _texts=texts), **{name: fields.get(name, name) for name in rows.columns})

@@ -8,6 +8,7 @@ writes to a warehouse at a time; any number can read.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -31,6 +32,8 @@ from feedmart.sources.tables import Segment, Tables, read_segments, segments_in
 
 ERROR_MESSAGE_LENGTH = 200
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """The tables at one location, and the way to change them."""
@@ -133,6 +136,7 @@ class Warehouse:
         self.folder.create_text(name, json.dumps(row))
         state.segments["batch_audit"] = [*state.segments.get("batch_audit", []), Segment(self.folder.path(name))]
         commit_state(self.folder, state)
+        _log.info("Flow %s, batch %d: %s", flow, batch_id, status)
 
 
 def open_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Tables:

@@ -27,7 +27,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # Thousands of tiny jobs never earn back the optimising compiler's time.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
-    session = SparkSession.getActiveSession() or build_session("local[*]", config)
+    # As on a cluster, a failed task gets another attempt.
+    session = SparkSession.getActiveSession() or build_session("local[*, 2]", config)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

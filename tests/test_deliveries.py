@@ -10,13 +10,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from feedmart import FileLayout, land_files
+from feedmart.errors import FeedmartError
 from feedmart.schemas import FILE_COLUMNS
 from feedmart.sources.deliveries import LINE_NUMBER, read_deliveries, write_deliveries
 from feedmart.sources.warehouse import open_tables
 from tests.builders import configured, day, line, rows_of
 
 AWKWARD = [" ", "  ", ";", ",", '"', '""', "\\", "\\n", "\n", "\t", "%", "%0A", "%25", "#", "007", "Å", "😀", "NULL"]
-UNQUOTABLE = ["\r", "\r\n", "\0", "﻿"]
+UNQUOTABLE = ["\r", "\r\n", "\0", "\ufeff"]
 
 
 def record(tag="TMR", qty="1"):
@@ -74,3 +75,17 @@ def test_landing_replaces_the_feed_unless_a_data_line_is_unreadable(make_warehou
         with pytest.raises(PySparkException, match="Unreadable line 2 of delivery 2024-03-03"):
             land_files(warehouse, deliver(tmp_path / name, 3, all=[record(), broken]))
     assert rows_of(warehouse.read("feed"), "file_date", LINE_NUMBER) == [(day(2), 1)]
+
+
+def test_a_kept_history_takes_a_corrected_day_in_place_of_the_first(make_warehouse, tmp_path):
+    warehouse = make_warehouse(feed=[line(1)])
+    for qty in ("2", "3"):
+        land_files(warehouse, deliver(tmp_path / qty, 2, all=[record(qty=qty)]), keep_other_days=True)
+    assert rows_of(warehouse.read("feed"), "file_date", "qty") == [(day(1), 1), (day(2), 3)]
+
+
+def test_an_empty_folder_does_not_empty_the_feed(make_warehouse, tmp_path):
+    warehouse = make_warehouse(feed=[line()])
+    with pytest.raises(FeedmartError, match="no deliveries"):
+        land_files(warehouse, str(tmp_path))
+    assert warehouse.read("feed").count() == 1

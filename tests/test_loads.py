@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from feedmart import DAILY_FLOWS, run_backfill, run_daily_load, unload
 from feedmart.domain.feed import files_between
@@ -79,6 +80,22 @@ def test_a_restarted_load_ends_like_an_undisturbed_one(make_warehouse, messy_dir
     ]
 
 
+def test_tasks_that_die_midway_and_run_again_change_neither_rows_nor_ids(make_warehouse, messy_dir):
+    def die_on_first_attempt(chunks):
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError("executor lost")
+
+    steady, shaky = make_warehouse(messy_dir), make_warehouse(messy_dir)
+    records = steady.tables().scan("feed")
+    side_by_side(
+        lambda: run_daily_load(records, steady.location),
+        lambda: run_daily_load(records.mapInArrow(die_on_first_attempt, records.schema), shaky.location),
+    )
+    for table in FACT_TABLES:
+        assert rows_of(shaky.read(table)) == rows_of(steady.read(table))
+
+
 def test_an_interrupted_backfill_ends_like_a_daily_load_of_each_file(make_tables, make_warehouse):
     # With few lines per file, many lots and products first turn up, or first turn good, in a later file.
     data_dir = make_tables(**messy_tables(seed=2, lines=150))

@@ -35,6 +35,7 @@ def test_a_bad_first_line_hides_good_ones_and_only_a_missing_product_is_held(mak
         ("000009", "PRODUCT", None, "H", "LOT_REJECT"),
         ("OK", "LOT", lot_id, "V", None),
     ]
+    assert added.filter("created_at IS NULL OR created_by IS NULL").isEmpty()
     explained = warehouse.read("lot_reject").join(warehouse.read("reject_message"), "reject_id")
     assert rows_of(explained, "lot_code", "lot_id", "message_type") == [("BAD", None, "N"), ("LOST", None, "H")]
 

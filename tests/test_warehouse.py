@@ -10,7 +10,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from feedmart import Warehouse
+from feedmart import Warehouse, unload
 from feedmart.errors import FeedmartError, WarehouseError
 from feedmart.operators.merges import added
 from feedmart.plans.maintenance import compact, unused_paths
@@ -80,6 +80,21 @@ def test_a_merge_rewrites_only_the_months_in_which_a_stored_row_changes(make_war
     assert new_ids[0][1] > max(row_id for _, row_id in old_ids)
 
 
+def test_the_ids_of_purged_rows_are_not_given_out_again(make_warehouse):
+    warehouse = make_warehouse()
+    add_lot_days(warehouse, date(2024, 1, 1))
+    purged_ids = rows_of(warehouse.read("lot_stock"), "lot_stock_id")
+    unload(warehouse)
+    add_lot_days(warehouse, date(2024, 1, 1))
+    assert rows_of(warehouse.read("lot_stock"), "lot_stock_id") > purged_ids
+
+
+def test_a_merge_on_top_of_open_writes_is_refused(spark, make_warehouse):
+    with pytest.raises(WarehouseError, match="open writes"), make_warehouse().run("TEST") as batch:
+        for _ in range(2):
+            batch.merge("lot_stock", lot_days(spark, date(2024, 1, 1)), added("qty"))
+
+
 def test_a_second_writer_is_refused_and_overwrites_nothing(spark, make_warehouse):
     warehouse = make_warehouse()
     with pytest.raises(WarehouseError, match="Another writer"), warehouse.run("SLOW") as batch:
