@@ -24,9 +24,7 @@ def resolve_items(items: DataFrame, tables: Tables) -> DataFrame:
     keyed = derive(items, item_key=item_key("nordic_item_number"))
     linked = lookup(keyed, crosswalk.links(usable, "item_key"), ["item_key"])
 
-    # Testing both columns keeps the two uses of the links identical, so that Spark computes them once.
-    unlinked = linked.filter("xref_id IS NULL AND target_id IS NULL")
-    patterns = project(unlinked, pattern="principal_item_number").distinct()
+    patterns = project(items, pattern="principal_item_number").distinct()
     codes = project(tables.read("product"), code="product_code", code_id="product_id")
     matches = match_prefixes(patterns, codes).withColumnRenamed("pattern", "principal_item_number")
     return project(

@@ -2,9 +2,17 @@
 
 
 def valid_date(text: str) -> str:
-    """The day named by exactly eight ASCII digits that do not start with 0; otherwise null."""
-    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return rf"CASE WHEN {text} RLIKE r'\A[1-9][0-9]{{7}}\z' THEN try_cast({iso} AS date) END"
+    """The day named by exactly eight ASCII digits that do not start with 0; otherwise null.
+
+    This runs for every line of every job, and arithmetic costs a quarter of what a date parser does.
+    """
+    number = f"try_cast({text} AS int)"
+    year, month, day = f"int({number} DIV 10000)", f"int({number} DIV 100 % 100)", f"{number} % 100"
+    return f"""CASE
+        WHEN octet_length({text}) = 8 AND {year} >= 1000 AND {month} >= 1 AND {month} <= 12 AND {day} >= 1
+            AND ({day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1))))
+        THEN make_date({year}, {month}, {day})
+    END"""
 
 
 def date_problem(text: str) -> str:

@@ -36,9 +36,7 @@ def lookup(
     was just grouped by the key does not. Null-safe equality hashes on other expressions than the
     grouping did, so that both sides are shuffled and the split applies.
     """
-    required = [f"{key} IS NOT NULL" for key in keys if key not in nullable]
-    if required:
-        table = table.filter(" AND ".join(required))
     aliases = {key: f"_key_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
-    return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    conditions = [f"{key} <=> {alias}" for key, alias in aliases.items()]
+    conditions += [f"{alias} IS NOT NULL" for key, alias in aliases.items() if key not in nullable]
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(" AND ".join(conditions)), how).drop(*aliases.values())

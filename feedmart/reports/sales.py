@@ -126,9 +126,9 @@ def abc_product_classes(spark: SparkSession, data_dir: str, settings: Settings =
     lines = feed.with_product(feed.staged(STREET)).filter("product_id IS NOT NULL")
     sold = aggregate(lines, ["product_id"], local_value=total(LOCAL_VALUE, VALUE))
     products = scratch.materialize(sold.filter("local_value > 0"))
-    totals = {"position": "1", "reached": "CAST(local_value AS decimal(26,7))"}
+    totals = {"position": "1", "reached": "local_value"}
     ranked = running_totals(products, [], ["-local_value", "product_id"], totals, scratch)
-    before = "100 * (reached - CAST(local_value AS decimal(26,7)))"
+    before = "100 * (reached - local_value)"
     return project(
         ranked.withColumn("whole", aggregate(products, [], whole="sum(local_value)").scalar()),
         "product_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tomllib
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
@@ -40,6 +41,9 @@ def value_of(spark):
         ("20230229", "malformed"),
         ("20241301", "malformed"),
         ("2024031 ", "malformed"),
+        ("+9990101", "malformed"),
+        ("-2020101", "malformed"),
+        ("2.0241e7", "malformed"),
         ("20240229\n", "malformed"),
         ("2024-02-29", "malformed"),
         ("２０２４０２２９", "malformed"),
@@ -50,6 +54,17 @@ def test_a_bad_date_is_null_and_labelled(value_of, raw, problem):
     assert value_of(dates.date_problem("raw"), raw=raw) == problem
 
 
+def test_every_eight_digit_text_of_some_years_agrees_with_the_calendar(spark):
+    def by_calendar(number):
+        with suppress(ValueError):
+            return date(number // 10000, number // 100 % 100, number % 100)
+
+    numbers = [year * 10000 + rest for year in (1000, 1582, 1900, 2000, 2023, 2024, 9999) for rest in range(1400)]
+    texts = spark.createDataFrame([(str(number),) for number in numbers], "raw string")
+    parsed = texts.selectExpr("int(raw)", dates.valid_date("raw")).collect()
+    assert dict(parsed) == {number: by_calendar(number) for number in numbers}
+
+
 def test_a_good_date_is_parsed(value_of):
     assert value_of(dates.valid_date("raw"), raw="20240229") == date(2024, 2, 29)
     assert value_of(dates.date_problem("raw"), raw="20240229") is None
