@@ -30,6 +30,7 @@ from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
 STAGING = STREET.staging_table
+BOOKMARK = "street_sales_staged_by"
 UNLOADABLE, FIRST_PORTION = PENDING - 1, PENDING + 1
 
 # What the fact, the rejects and the events need of a staged line.
@@ -80,6 +81,10 @@ def load_sales(
 
     Lines still pending from earlier runs are replaced, with a warning each, unless the caller or the site keeps them.
     """
+    if batch.progress.get(BOOKMARK) == batch.batch_id:
+        # This is a retry of a run that had already committed its staging, and perhaps some portions.
+        load_portions(batch, on_portion)
+        return
     _refuse_open_portions(batch.tables)
     check_dates(feed, STREET)
     seller = _seller(batch.tables)
@@ -93,6 +98,7 @@ def load_sales(
     if portions == 1:
         _load_portion(batch, staged, FIRST_PORTION, seller)
     else:
+        batch.progress[BOOKMARK] = batch.batch_id
         batch.commit()
         load_portions(batch, on_portion)
 

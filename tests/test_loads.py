@@ -11,9 +11,10 @@ from pyspark import TaskContext
 from feedmart import DAILY_FLOWS, run_backfill, run_daily_load, unload
 from feedmart.domain.feed import files_between
 from feedmart.errors import WarehouseError
+from feedmart.jobs.warehouse import backfill_warehouse
 from feedmart.plans.flow import Flow
 from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, TABLES
-from tests.builders import CUSTOMER, MASTER_DATA, line, link, price, rows_of, snapshot
+from tests.builders import CUSTOMER, MASTER_DATA, day, line, link, price, rows_of, snapshot
 from tests.messy import FIRST_FILE, messy_tables
 
 WRITTEN = [*FACT_TABLES, *REJECT_TABLES, *CONTROL_TABLES, "xref", "staged_stock", "staged_consignment", "staged_street"]
@@ -118,6 +119,12 @@ def test_an_interrupted_backfill_ends_like_a_daily_load_of_each_file(make_tables
     assert [table for table in expected if found[table] != expected[table]] == []
 
 
+def test_a_trial_backfill_stops_at_the_given_file(spark, make_tables):
+    data_dir = make_tables(feed=[line(on, qty=on) for on in (1, 2, 4)])
+    summary = backfill_warehouse(spark, data_dir, through=day(3)).filter("table_name IN ('item_price', 'sales_fact')")
+    assert rows_of(summary) == [("item_price", 2, None, day(2)), ("sales_fact", 2, 3, day(2))]
+
+
 def test_a_purge_takes_this_feeds_rows_and_only_those(make_warehouse):
     loaded = make_warehouse(
         feed=[line(2, lot="L001"), line(3, reason_code="NEW"), line(3, customer_number_1=42, nordic_item_number=9)],

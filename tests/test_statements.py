@@ -14,16 +14,38 @@ from tests.compare import Oracle
 QUERIES = {name: query for name, query in catalog.queries().items() if statement_path(query).exists()}
 DATA = ("sample_dir", "messy_dir")
 
-# Columns that hold fresh ids or follow from them. The flows' tests check what is promised about these.
+# Columns that hold fresh ids or follow from them, each with what must be true of it over the whole result.
+UNUSED_LOT_IDS = """count(DISTINCT {0}) = count({0})
+    AND min({0}) > (SELECT max(target_id) FROM xref WHERE target_table = 'LOT')"""
+ORDER_IDS = {
+    "order_id": "count(DISTINCT order_id) = count(*) AND min(order_id) > 0 AND max(order_id) < 1e10",
+    "order_number": "bool_and(order_number IS NOT DISTINCT FROM order_id::VARCHAR)",
+    "order_line_id": """count(DISTINCT order_line_id) = count(order_line_id)
+        AND count(order_line_id) = (SELECT count(*) FROM consignment_lines WHERE line_status = 'OK')""",
+    "line_number": "bool_and(line_number IS NOT DISTINCT FROM order_line_id)",
+}
 UNSTATED = {
-    "load_lots": ("new_lot_id",),
-    "stock_movement_ledger": ("movement_id", "snapshot_id"),
-    "consignment_orders": ("order_id", "order_number", "order_line_id", "line_number"),
-    "consignment_shipments": ("shipment_number", "snapshot_id"),
-    "restart_daily_load": ("batch_id", "error_message"),
-    "xref_register": ("target_id",),
-    "surrogate_keys": ("product_stock_id",),
-    "document_numbers": ("order_id", "order_number", "shipment_number", "order_line_id", "line_number"),
+    "load_lots": {
+        "new_lot_id": UNUSED_LOT_IDS.format("new_lot_id") + " AND count(new_lot_id) = countif(outcome = 'new')",
+    },
+    "xref_register": {"target_id": UNUSED_LOT_IDS.format("target_id")},
+    "stock_movement_ledger": {
+        "movement_id": "count(DISTINCT movement_id) = count(*)",
+        "snapshot_id": "count(snapshot_id) = count(*)",
+    },
+    "surrogate_keys": {
+        "product_stock_id": "count(DISTINCT product_stock_id) = count(*) AND bool_and(product_stock_id = stored_id)"
+    },
+    "consignment_orders": ORDER_IDS,
+    "document_numbers": ORDER_IDS | {"shipment_number": "bool_and(shipment_number = order_number)"},
+    "consignment_shipments": {
+        "shipment_number": "count(DISTINCT shipment_number) = count(*)",
+        "snapshot_id": "bool_and((snapshot_id IS NULL) = (stock_link = 'none'))",
+    },
+    "restart_daily_load": {
+        "batch_id": "count(DISTINCT batch_id) = count(*)",
+        "error_message": "bool_and((error_message IS NULL) = (status = 'OK'))",
+    },
 }
 
 # Comparing all pairs, sending rows through Python, and a window over everything in one task.
@@ -56,7 +78,10 @@ def outcomes(spark, request):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement_with_a_scalable_plan(outcomes, request, name, data):
     result, plan = outcomes[name, data].result()
-    Oracle(request.getfixturevalue(data)).assert_matches(result, statement_for(QUERIES[name]), UNSTATED.get(name, ()))
+    oracle, unstated = Oracle(request.getfixturevalue(data)), UNSTATED.get(name, {})
+    oracle.assert_matches(result, statement_for(QUERIES[name]), tuple(unstated))
+    for promise in unstated.values():
+        assert oracle.rows(f"SELECT {promise} FROM result", result=result) == [(True,)], promise
     assert result.num_rows or data != "messy_dir"
     assert not UNSCALABLE.search(plan)
 

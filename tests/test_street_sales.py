@@ -16,6 +16,10 @@ from tests.builders import BRICK, DEFAULT_BRICK, MASTER_DATA, PHARMACY, SEK, day
 OAK = {"customer_key": "00000042", "name": "APOTEKET Oak", "postcode": "11122", "region": "1"}
 
 
+def stop(portion):
+    raise InterruptedError(f"portion {portion}")
+
+
 def test_one_unknown_price_makes_the_value_unknown_for_good(make_warehouse):
     warehouse = make_warehouse(feed=[line(qty=2), line(qty=3, list_price_purchase=None), line(file_date=day(2))])
     for on in (1, 2):
@@ -102,9 +106,6 @@ def test_a_new_file_replaces_pending_lines_with_a_warning_unless_the_site_keeps_
 
 
 def test_a_load_that_is_stopped_after_every_portion_loses_and_doubles_nothing(make_warehouse, messy_dir):
-    def stop(portion):
-        raise InterruptedError(f"portion {portion}")
-
     undisturbed, stopped = make_warehouse(messy_dir), make_warehouse(messy_dir)
     run_street_sales(undisturbed)
     with pytest.raises(InterruptedError, match="portion 1"):
@@ -123,3 +124,12 @@ def test_a_load_that_is_stopped_after_every_portion_loses_and_doubles_nothing(ma
         assert rows_of(stopped.read(table), *columns) == rows_of(undisturbed.read(table), *columns)
     endings = rows_of(stopped.read("batch_audit", "status != 'RU'"), "step", "status")
     assert [status for _, status in endings] == ["KO", "KO", "KO", "OK"]
+
+
+def test_retrying_a_load_in_portions_under_its_batch_id_goes_on_where_it_stopped(make_warehouse):
+    warehouse = make_warehouse(feed=[line(qty=qty) for qty in (1, 2, 4, 8)])
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            run_street_sales(warehouse, portions=2, on_portion=stop, batch_id=7)
+    run_street_sales(warehouse, portions=2, batch_id=7)
+    assert rows_of(warehouse.read("sales_fact"), "qty", "lines") == [(15, 4)]
