@@ -36,10 +36,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Write a small text file that must not exist yet."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Write a small file that must not exist yet."""
         stream = self._fs.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
