@@ -122,12 +122,6 @@ def merged_history(history: DataFrame, prices: DataFrame, only_changes: bool = T
     return project(decided, **kept | {"status": "status", "unit_price": "unit_price"})
 
 
-def changeable_rows(history: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of the history that the feed can affect. An inactive row changes only by a price for its own day."""
-    days = feed.tables.scratch.materialize(project(feed.lines(*ROUTES), effective_date="day", quoted="true").distinct())
-    return lookup(history, days, ["effective_date"]).filter("quoted OR NOT status <=> 'I'").drop("quoted")
-
-
 def history_after(feed: Feed) -> DataFrame:
     """All dated rows of the price history as a load of the feed would leave it. New rows have no id."""
     prices = feed_prices(feed, masters.country_area(feed.tables))

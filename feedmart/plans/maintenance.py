@@ -15,10 +15,11 @@ def compact(warehouse: Warehouse, tables: Iterable[str]) -> None:
     with warehouse.change() as batch:
         for table in tables:
             rows = batch.tables.scan(table)
-            if TABLES[table].partition:
-                batch.replace(table, derive(rows, part=partition_name(table)).hint("rebalance", "part"))
-            else:
-                batch.replace(table, rows.hint("rebalance"))
+            if not TABLES[table].partition:
+                rows = rows.hint("rebalance")
+            elif not TABLES[table].gathered:
+                rows = derive(rows, part=partition_name(table)).hint("rebalance", "part")
+            batch.replace(table, rows)
 
 
 def unused_paths(warehouse: Warehouse) -> list[str]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from feedmart.functions.dates import week_of
+
 QTY = "decimal(18,3)"
 MONEY = "decimal(18,4)"
 VALUE = "decimal(38,7)"
@@ -20,6 +22,8 @@ class TableSpec:
         id: The surrogate key that new rows are given, if the table has one.
         grain: The columns that tell the new rows of one write apart. Merges match on them.
         partition: SQL for the folder that a row is kept in. Merges rewrite only the folders they touch.
+        placed_by_grain: Whether the grain decides the partition, so that a merge need not read the others.
+        gathered: Whether a write first gathers each partition's rows, lest every task add a file to each.
         format: The file format.
     """
 
@@ -27,6 +31,8 @@ class TableSpec:
     id: str | None = None
     grain: tuple[str, ...] = ()
     partition: str | None = None
+    placed_by_grain: bool = True
+    gathered: bool = True
     format: str = "parquet"
 
     @property
@@ -48,9 +54,17 @@ def _columns(listing: str) -> dict[str, str]:
     return columns
 
 
-def _month(day: str) -> str:
-    return f"year({day}) * 100 + month({day})"
+def _bucket(key: str) -> str:
+    return f"pmod(hash({key}), 16)"
+
+
+# Loads change the prices that are not yet inactive, about one per product. The rest is history, and kept by month.
+OPEN_PRICES = "open"
+PRICE_MONTH = "date_format(effective_date, 'yyyy-MM')"
 
+# Crosswalk rows are kept by target, and by runs of a million ids.
+_XREF_PARTITION = """concat_ws('-',
+    IF(target_table IN ('LOT', 'ORG'), target_table, 'other'), pmod(xref_id DIV 1000000, 64))"""
 
 # The 41 fields of a line in the distributor's file, in file order.
 FILE_COLUMNS = _columns(
@@ -90,6 +104,8 @@ MASTER_TABLES = {
         ),
         id="xref_id",
         grain=("source_system", "target_table", "source_key", "log_table"),
+        partition=_XREF_PARTITION,
+        placed_by_grain=False,
     ),
     "product": TableSpec(_columns("product_id, product_code"), id="product_id"),
     "org": TableSpec(_columns("org_id, business_name, short_name, org_type, brick_area_id"), id="org_id"),
@@ -108,13 +124,14 @@ MASTER_TABLES = {
 }
 
 STAGING_TABLES = {
-    "feed": TableSpec(FEED_COLUMNS),
+    "feed": TableSpec(FEED_COLUMNS, partition="file_date", gathered=False),
     "staged_stock": TableSpec(_STAGED_COLUMNS),
     "staged_consignment": TableSpec(_STAGED_COLUMNS),
     "staged_street": TableSpec(
         _STAGED_COLUMNS
         | _columns("day date, period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
         partition="portion",
+        gathered=False,
     ),
     "staged_lot": TableSpec(
         _columns(f"lot_code, {_ARRIVAL}, item_key, outcome, product_id, expiry_date date")
@@ -130,12 +147,15 @@ FACT_TABLES = {
         ),
         id="price_id",
         grain=("product_id", "effective_date"),
-        partition="year(effective_date)",
+        partition=f"IF(status = 'I', {PRICE_MONTH}, '{OPEN_PRICES}')",
+        placed_by_grain=False,
     ),
     # A lot's id belongs to the crosswalk, where it can be null or shared, so lots are told apart by code.
     "lot": TableSpec(
         _columns(f"lot_id, lot_code, product_id, purchased_flag int, expiry_date date, {_LINEAGE}, file_date date"),
         grain=("lot_code",),
+        partition=week_of("file_date"),
+        placed_by_grain=False,
     ),
     "lot_stock": TableSpec(
         _columns(
@@ -144,7 +164,7 @@ FACT_TABLES = {
         ),
         id="lot_stock_id",
         grain=("facility_id", "lot_code", "as_at_date"),
-        partition=_month("as_at_date"),
+        partition=week_of("as_at_date"),
     ),
     "product_stock": TableSpec(
         _columns(
@@ -153,7 +173,7 @@ FACT_TABLES = {
         ),
         id="product_stock_id",
         grain=("facility_id", "product_id", "as_at_date"),
-        partition=_month("as_at_date"),
+        partition=week_of("as_at_date"),
     ),
     "stock_movement": TableSpec(
         _columns(
@@ -196,7 +216,7 @@ FACT_TABLES = {
         ),
         id="sales_id",
         grain=("period_id", "area_id", "org_id", "org_type", "currency_id", "product_group_id"),
-        partition=_month("sales_date"),
+        partition=week_of("sales_date"),
     ),
 }
 
@@ -237,22 +257,24 @@ CONTROL_TABLES = {
 }
 
 STREAM_TABLES = {
-    "staged_line": TableSpec(_columns("flow") | WORKING_COLUMNS | _TRANSLATION, partition="flow"),
+    "staged_line": TableSpec(_columns("flow") | WORKING_COLUMNS | _TRANSLATION, partition="flow", gathered=False),
     "distinct_line": TableSpec(FEED_COLUMNS | _columns("batch_id")),
-    "seen_content": TableSpec(_columns("digest binary, day date, src_seq bigint"), partition=_month("day")),
+    "seen_content": TableSpec(_columns("digest binary, day date, src_seq bigint"), partition=week_of("day")),
     "raised_hold": TableSpec(_columns("log_table, target_table, source_key, src_seq bigint, batch_id")),
     "current_price": TableSpec(
         _columns(f"nordic_item_number bigint, currency_id, price_date date, unit_price {MONEY}, src_seq bigint"),
         grain=("nordic_item_number", "currency_id"),
+        partition=_bucket("nordic_item_number"),
     ),
     "stock_position": TableSpec(
         _columns(f"product_id, as_at_date date, qty {QTY}, applied_movements bigint, backdated_movements bigint"),
         grain=("product_id",),
+        partition=_bucket("product_id"),
     ),
     "weekly_demand": TableSpec(
         _columns(f"nordic_item_number bigint, week_start date, lines bigint, qty {QTY}, returned_qty {QTY}"),
         grain=("nordic_item_number", "week_start"),
-        partition="year(week_start)",
+        partition="week_start",
     ),
 }
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import PurePosixPath
 from threading import RLock
 from typing import Any, TypeVar
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -16,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.errors import WarehouseError
 from feedmart.functions.literals import id_literal, literal
-from feedmart.operators.frames import derive, highest, project
+from feedmart.operators.frames import aggregate, derive, highest, project
 from feedmart.operators.ids import assign_ids
-from feedmart.operators.merges import merge_changes, unchanged_rows
+from feedmart.operators.lookups import lookup
+from feedmart.operators.merges import merge_changes, unchanged_rows, without_rows
 from feedmart.schemas import TABLES
 from feedmart.settings import Settings
 from feedmart.sources.commits import State, commit_state
@@ -76,10 +80,11 @@ class Batch:
         """Make the rows the table's whole content."""
         return self._queue(table, partial(self._add, table, rows, keep_stored=False))
 
-    def upsert(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+    def upsert(self, table: str, rows: DataFrame, partitions: Collection[str] = ()) -> Future[DataFrame]:
         """Put rows in place of the stored rows with their keys. Rows with a null id are new and get one.
 
-        Only the partitions in which a stored row changes are rewritten.
+        Only the folders that hold such a stored row are rewritten. They are looked for in the partitions of
+        the new rows, and in the ``partitions`` that rows may have left.
         """
         written: list[Segment] = []
 
@@ -89,7 +94,7 @@ class Batch:
 
         with self._lock:
             changes = self._queue(table, write_changes)
-            self._queue(table, lambda: self._supersede(table, written, changes.result()))
+            self._queue(table, lambda: self._supersede(table, written, changes.result(), partitions))
         return changes
 
     def merge(
@@ -110,6 +115,19 @@ class Batch:
         updates = {"updated_batch_id": self._stamps["updated_batch_id"], **updates}
         return self.upsert(table, merge_changes(stored, self.stamp(table, rows), TABLES[table].grain, updates, when))
 
+    def delete(
+        self,
+        table: str,
+        where: str,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        partitions: Collection[str] | None = None,
+    ) -> None:
+        """Take out the rows that meet a condition, in the given partitions or in all.
+
+        ``prepare`` can add columns for the condition. Only folders that lose some rows and keep others are rewritten.
+        """
+        self._queue(table, partial(self._delete, table, where, prepare, partitions))
+
     def drop_partition(self, table: str, partition: str) -> None:
         """Take a whole partition out of a table. No data is read or written."""
 
@@ -120,7 +138,7 @@ class Batch:
 
     def stored_around(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that the given rows fall in."""
-        if not self.tables.partitions(table):
+        if not (TABLES[table].placed_by_grain and self.tables.partitions(table)):
             return self.tables.read(table)
         return self.tables.read(table, partitions=_partitions_of(table, rows))
 
@@ -189,17 +207,44 @@ class Batch:
         self._state.segments[table] = (self._segments(table) if keep_stored else []) + written
         return read_segments(self._spark, table, written)
 
-    def _supersede(self, table: str, written: list[Segment], changes: DataFrame) -> None:
+    def _supersede(self, table: str, written: list[Segment], changes: DataFrame, partitions: Collection[str]) -> None:
         """List the written changes, and swap the folders that hold their old rows for copies without them."""
-        spec, segments = TABLES[table], self._segments(table)
+        spec = TABLES[table]
         # The changes are not listed yet, so the ids above the last are those of inserted rows.
         updates = changes.filter(f"{spec.id} <= {self.last_id(table)}") if spec.id else changes
-        stale = _segments_holding(table, segments, updates)
-        if stale:
-            survivors = unchanged_rows(read_segments(self._spark, table, stale), updates, spec.key)
-            copies = [replace(segment, counted=True) for segment in self._write(table, survivors)]
-            segments = [segment for segment in segments if segment not in stale] + copies
-        self._state.segments[table] = segments + written
+        places = {*partitions, *(segment.partition for segment in written)}
+        if written and (near := [segment for segment in self._segments(table) if segment.overlaps(places)]):
+            keys = updates.selectExpr(*spec.key)
+            old_rows = lookup(self._with_files(table, near), keys, spec.key, "left_semi", nullable=spec.key)
+            if stale := _holding(near, (row[0] for row in old_rows.select("_file").distinct().collect())):
+                self._swap(table, stale, unchanged_rows(read_segments(self._spark, table, stale), keys, spec.key))
+        self._state.segments[table] = self._segments(table) + written
+
+    def _delete(
+        self, table: str, where: str, prepare: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None
+    ) -> None:
+        if TABLES[table].id:
+            self.last_id(table)
+        near = [segment for segment in self._segments(table) if partitions is None or segment.overlaps(partitions)]
+        if not near:
+            return
+        goes = f"({where}) IS TRUE"
+        marked = prepare(self._with_files(table, near))
+        files = aggregate(marked, ["_file AS path"], loses=f"bool_or({goes})", keeps=f"NOT bool_and({goes})").collect()
+        stale = _holding(near, (file.path for file in files if file.loses))
+        mixed = _holding(stale, (file.path for file in files if file.keeps))
+        survivors = without_rows(prepare(read_segments(self._spark, table, mixed)), where) if mixed else None
+        self._swap(table, stale, survivors)
+
+    def _with_files(self, table: str, segments: list[Segment]) -> DataFrame:
+        return project(read_segments(self._spark, table, segments), "*", _file="_metadata.file_path")
+
+    def _swap(self, table: str, stale: list[Segment], survivors: DataFrame | None) -> None:
+        """Unlist some folders, and list a copy of the rows that survive them."""
+        copies = [] if survivors is None else self._write(table, survivors)
+        unlisted = set(stale)
+        others = [segment for segment in self._segments(table) if segment not in unlisted]
+        self._state.segments[table] = others + [replace(segment, counted=True) for segment in copies]
 
     def _write(self, table: str, rows: DataFrame) -> list[Segment]:
         """Write rows to a new folder in the table's layout. Columns that they lack are stamped, or read as null."""
@@ -211,7 +256,8 @@ class Batch:
         if not spec.partition:
             project(rows, **columns).write.save(path, format=spec.format)
             return [Segment(path)]
-        project(rows, **columns, part=partition_name(table)).write.save(path, format=spec.format, partitionBy="part")
+        placed = derive(project(rows, **columns), part=partition_name(table))
+        (placed.hint("rebalance", "part") if spec.gathered else placed).write.parquet(path, partitionBy="part")
         parts = self._folder.names(f"{name}/part=*")
         return [Segment(f"{path}/{part}", part.removeprefix("part=")) for part in parts]
 
@@ -222,13 +268,12 @@ def partition_name(table: str) -> str:
 
 
 def _partitions_of(table: str, rows: DataFrame) -> set[str]:
-    """The partitions that rows fall in. These are months or years, so there are few to collect."""
+    """The partitions that rows fall in. These are days, weeks or buckets, so there are few to collect."""
     return {row[0] for row in rows.selectExpr(partition_name(table)).distinct().collect()}
 
 
-def _segments_holding(table: str, segments: list[Segment], rows: DataFrame) -> list[Segment]:
-    """Those of a table's segments that can hold any of the rows."""
-    if not any(segment.partition for segment in segments):
-        return segments if segments and not rows.isEmpty() else []
-    partitions = _partitions_of(table, rows)
-    return [segment for segment in segments if partitions and segment.overlaps(partitions)]
+def _holding(segments: list[Segment], files: Iterable[str]) -> list[Segment]:
+    """The segments that are, or contain, one of the files. Spark names files by URI, and folders unescaped."""
+    paths = [PurePosixPath(unquote(urlsplit(file).path)) for file in files]
+    places = {str(place) for path in paths for place in (path, *path.parents)}
+    return [segment for segment in segments if re.sub(r"^[^:/]+:(//[^/]*)?", "", segment.path) in places]

@@ -32,6 +32,9 @@ from feedmart.sources.tables import Segment, Tables, read_segments, segments_in
 
 ERROR_MESSAGE_LENGTH = 200
 
+# A new audit row is written together with those before it, until a file has this many.
+AUDIT_ROWS_PER_FILE = 1_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -133,11 +136,22 @@ class Warehouse:
             **error,
         }
         name = f"batch_audit/{row['step']:010d}-{uuid4().hex[:12]}.json"
-        self.folder.create_text(name, json.dumps(row))
-        state.segments["batch_audit"] = [*state.segments.get("batch_audit", []), Segment(self.folder.path(name))]
+        closed, open_rows = self._audit_trail(state)
+        self.folder.create_text(name, "\n".join([*open_rows, json.dumps(row)]))
+        state.segments["batch_audit"] = [*closed, Segment(self.folder.path(name))]
         commit_state(self.folder, state)
         _log.info("Flow %s, batch %d: %s", flow, batch_id, status)
 
+    def _audit_trail(self, state: State) -> tuple[list[Segment], list[str]]:
+        """The audit files that stay as they are, and the rows of the last one if it has room for another."""
+        segments = state.segments.get("batch_audit", [])
+        name = segments[-1].path.removeprefix(self.folder.path("")) if segments else ""
+        if name.startswith("batch_audit/") and name.endswith(".json"):
+            rows = self.folder.read_text(name).split("\n")
+            if len(rows) < AUDIT_ROWS_PER_FILE:
+                return segments[:-1], rows
+        return segments, []
+
 
 def open_tables(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Tables:
     """The tables of a warehouse, or of a plain folder of ``<table>.parquet`` entries."""

@@ -27,7 +27,7 @@ def keep_first_copies(batch: Batch, feed: Feed) -> None:
     """Append the lines whose content was never seen before to ``distinct_line``.
 
     Contents are remembered by their digests. Copies share their business day, so only the digests of
-    the months that these lines name are read.
+    the weeks that these lines name are read.
     """
     lines = feed.lines(all_columns=True)
     contents = aggregate(lines, [f"{content_digest(FILE_COLUMNS)} AS digest", "day"], src_seq="min(src_seq)")
@@ -56,6 +56,7 @@ def update_current_prices(batch: Batch, feed: Feed) -> None:
         newest.selectExpr(*keys, "newest.*"),
         overwritten("price_date", "unit_price", "src_seq"),
         when="(price_date, src_seq) > (stored.price_date, stored.src_seq)",
+        scope=feed.rows,
     )
 
 
@@ -74,7 +75,7 @@ def update_stock_positions(batch: Batch, feed: Feed) -> None:
     updates = {"qty": "stored.qty + applied_qty", "as_at_date": "greatest(stored.as_at_date, as_at_date)"}
     batch.merge(
         "stock_position",
-        derive(changes, qty="coalesce(opening_qty, 0) + applied_qty"),
+        batch.tables.scratch.materialize(derive(changes, qty="coalesce(opening_qty, 0) + applied_qty")),
         updates | added("applied_movements", "backdated_movements"),
     )
 

@@ -57,18 +57,18 @@ def test_batch_ids_follow_those_in_the_given_tables(make_warehouse):
     assert add_lot_days(warehouse) == 42
 
 
-def test_a_merge_rewrites_only_the_months_in_which_a_stored_row_changes(make_warehouse):
+def test_a_merge_rewrites_only_the_weeks_in_which_a_stored_row_changes(make_warehouse):
     warehouse = make_warehouse()
     january, february = date(2024, 1, 5), date(2024, 2, 5)
     first = add_lot_days(warehouse, january, february, date(2024, 2, 6))
     before = warehouse.tables()
     second = add_lot_days(warehouse, february, date(2024, 1, 4))
 
-    def folders(tables, month):
-        return {segment.path for segment in tables.segments["lot_stock"] if segment.partition == month}
+    def folders(tables, week):
+        return {segment.path for segment in tables.segments["lot_stock"] if segment.partition == week}
 
-    assert folders(before, "202401") < folders(warehouse.tables(), "202401")
-    assert folders(before, "202402").isdisjoint(folders(warehouse.tables(), "202402"))
+    assert set() < folders(before, "2024-01-01") < folders(warehouse.tables(), "2024-01-01")
+    assert folders(before, "2024-02-05").isdisjoint(folders(warehouse.tables(), "2024-02-05"))
     assert rows_of(warehouse.read("lot_stock"), "as_at_date", "qty", "batch_id", "updated_batch_id") == [
         (date(2024, 1, 4), 1, second, second),
         (january, 1, first, first),
