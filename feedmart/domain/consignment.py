@@ -37,6 +37,7 @@ STATUS_OF = {
 # Headers forgive padding and accept a blank date, unlike the other flows.
 ORDER_DATE = valid_date("trim(transaction_date)")
 HAS_BAD_DATE = "(trim(transaction_date) != '' AND order_date IS NULL)"
+LINE_LACKS_DATA = "qty IS NULL"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def judged_lines(feed: Feed, buyer: Buyer) -> DataFrame:
         lines,
         order_status=status(HAS_BAD_DATE, "buyer_org_id IS NULL"),
         shipment_status=status(HAS_BAD_DATE, "address_id IS NULL"),
-        line_status=status("qty IS NULL", f"{HAS_BAD_DATE} OR address_id IS NULL OR product_id IS NULL"),
+        line_status=status(LINE_LACKS_DATA, f"{HAS_BAD_DATE} OR address_id IS NULL OR product_id IS NULL"),
     )
 
 
@@ -93,23 +94,23 @@ def missing_keys(settings: Settings) -> dict[str, str]:
 def with_stock_links(lines: DataFrame, feed: Feed) -> DataFrame:
     """Add each line's lot, if it is known, and one snapshot that the goods can be traced to.
 
-    A known lot points at one of its own snapshots or at none; only other lines point at a snapshot of
-    their product. Dates don't matter, and a missing link rejects nothing.
+    Here a lot is known only if its link names an id. It then points at one of its own snapshots or at none;
+    only other lines point at a snapshot of their product. Dates don't matter, and a missing link rejects nothing.
     """
     lot_snapshots = _oldest_snapshots(feed, "lot_stock", "lot_code", "lot_snapshot")
-    known = lots.known_lots(feed).join(lot_snapshots, "lot_code", "left").withColumnRenamed("lot_code", "lot")
     product_snapshots = _oldest_snapshots(feed, "product_stock", "product_id", "product_snapshot")
-    joined = lookup(lookup(lines, product_snapshots, ["product_id"]), known, ["lot"])
+    linked = lots.with_lot_link(derive(lookup(lines, product_snapshots, ["product_id"]), lot_code="lot"), feed)
+    joined = lookup(linked, lot_snapshots, ["lot_code"])
 
     def visible(since: str) -> str:
         return f"({since} > run_date) IS NOT TRUE"
 
-    is_known = f"(lot_link IS NOT NULL AND {visible('known_since')})"
+    is_known = "(lot_id IS NOT NULL)"
     return project(
         joined,
         *lines.columns,
         lot_code=f"IF({is_known}, lot, NULL)",
-        lot_id=f"IF({is_known}, lot_id, NULL)",
+        lot_id="lot_id",
         lot_stock_id=f"IF({is_known} AND {visible('lot_snapshot.since')}, lot_snapshot.id, NULL)",
         product_stock_id=f"IF(NOT {is_known} AND {visible('product_snapshot.since')}, product_snapshot.id, NULL)",
     )

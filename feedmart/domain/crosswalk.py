@@ -26,6 +26,12 @@ def usable_rows(tables: Tables, system: str, target_table: str, source_table: st
     return tables.read("xref", " AND ".join(conditions))
 
 
+def unusable_rows(tables: Tables, target_table: str) -> DataFrame:
+    """The feed's own rows for one target that name an id and cannot be used, such as holds."""
+    own = f"source_system = {literal(tables.settings.feed_system)} AND target_table = {literal(target_table)}"
+    return tables.read("xref", f"{own} AND target_id IS NOT NULL AND ({USABLE}) IS NOT TRUE")
+
+
 def links(usable: DataFrame, key: str = "source_key", link: str = "xref_id", target: str = "target_id") -> DataFrame:
     """Each key's link among usable rows: the key, the link's own id and its target, under the given names."""
     return aggregate(usable, [f"source_key AS {key}"], **{link: "min(xref_id)", target: "min_by(target_id, xref_id)"})

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cache
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import ROUTES, Route, flows_of_line, is_data_line, multiplier_of, on_route
 from feedmart.functions.text import blank_to_null
-from feedmart.operators.frames import aggregate, project
+from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
 from feedmart.schemas import FEED_COLUMNS, WORKING_COLUMNS
 from feedmart.settings import DEFAULTS, Settings
@@ -25,6 +27,11 @@ from feedmart.sources.warehouse import open_tables
 
 HAS_UNREADABLE_DATE = "transaction_date IS NOT NULL AND day IS NULL"
 
+T = TypeVar("T")
+
+# Tells a file from a corrected one by the fields that the rules read, in whatever order its lines come.
+_LINE_HASH = f"shiftrightunsigned(xxhash64({', '.join(name for name in WORKING_COLUMNS if name != 'src_seq')}), 36)"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -39,27 +46,42 @@ class Feed:
         rows: The data lines as delivered.
         tables: What the lines are read against.
         item_products: Gives the product of each of the feed's items; worked out on first use.
+        files: Gives the date and a checksum of each file, also of one without data lines; worked out on first use.
         file_by_file: Whether each file is a run of its own.
         load_id: The first batch id of the load that these lines are part of, if any.
+        written: The routes whose translated lines have been written, and are read from there.
     """
 
     rows: DataFrame
     tables: Tables
     item_products: Callable[[], DataFrame]
+    files: Callable[[], dict[date, int]]
     file_by_file: bool = False
     load_id: int | None = None
+    written: Mapping[Route, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, records: DataFrame, tables: Tables, file_by_file: bool = False) -> Feed:
-        """Drop the headers and footers among the records, once for all who use the feed."""
-        rows = records.filter(is_data_line(tables.settings))
+    def of(cls, records: DataFrame, tables: Tables, file_by_file: bool = False, to_load: bool = False) -> Feed:
+        """Drop the headers and footers among the records, once for all who use the feed.
+
+        A feed that is opened ``to_load`` will be asked for its files and its items, and finds both in one scan.
+        """
+        is_data = is_data_line(tables.settings)
+        rows = records.filter(is_data)
 
-        @cache
+        @_once
+        def census() -> DataFrame:
+            keys = ["file_date", *ITEM, f"{is_data} AS is_data"]
+            return tables.scratch.materialize(aggregate(records, keys, checksum=f"sum(IF({is_data}, {_LINE_HASH}, 0))"))
+
+        @_once
         def item_products() -> DataFrame:
-            items = project(rows, **{name: _cleansed(name) for name in ITEM}).distinct()
+            lines = census().filter("is_data") if to_load else rows
+            items = project(lines, **{name: _cleansed(name) for name in ITEM}).distinct()
             return tables.scratch.materialize(resolve_items(items, tables).selectExpr(*ITEM, "product_id"))
 
-        return cls(rows, tables, item_products, file_by_file)
+        files = _once(lambda: dict(aggregate(census(), ["file_date"], checksum="sum(checksum)").collect()))
+        return cls(rows, tables, item_products, files, file_by_file)
 
     @property
     def settings(self) -> Settings:
@@ -70,6 +92,10 @@ class Feed:
         """The same lines for a later flow of a load. No flow changes products, so their lookup is shared."""
         return replace(self, tables=tables, load_id=load_id)
 
+    def reading(self, route: Route, staged: DataFrame) -> Feed:
+        """The same feed, with a route's translated lines taken from where they were written."""
+        return replace(self, written={**self.written, route: derive(staged, **self._keys)})
+
     def where(self, condition: str) -> Feed:
         """The part of the feed whose raw rows meet a condition."""
         return replace(self, rows=self.rows.filter(condition))
@@ -77,14 +103,8 @@ class Feed:
     def lines(self, *routes: Route, all_columns: bool = False) -> DataFrame:
         """The lines on any of the routes, or all lines, with ``day``, ``item_key``, ``customer_key``, ``run_date``."""
         rows = self.rows.filter(on_route(routes, self.settings)) if routes else self.rows
-        return project(
-            rows,
-            **{name: _cleansed(name) for name in (FEED_COLUMNS if all_columns else WORKING_COLUMNS)},
-            day=valid_date("transaction_date"),
-            item_key=item_key("nordic_item_number"),
-            customer_key=customer_key("customer_number_1"),
-            run_date="file_date" if self.file_by_file else literal(date.max),
-        )
+        columns = {name: _cleansed(name) for name in (FEED_COLUMNS if all_columns else WORKING_COLUMNS)}
+        return project(rows, **columns, day=valid_date("transaction_date"), **self._keys)
 
     def lines_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
         """Each line once per route that it is on, of those given or all, with its ``flow``, from a single scan."""
@@ -94,6 +114,8 @@ class Feed:
 
     def staged(self, route: Route, all_columns: bool = False) -> DataFrame:
         """A route's lines, translated with its multiplier."""
+        if route in self.written:
+            return self.written[route]
         return translate(self.lines(route, all_columns=all_columns), self.tables, route.multiplier)
 
     def staged_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
@@ -110,6 +132,14 @@ class Feed:
             return "CAST(NULL AS date)"
         return f"IF(batch_id >= {literal(self.load_id)}, file_date, NULL)"
 
+    @property
+    def _keys(self) -> dict[str, str]:
+        return {
+            "item_key": item_key("nordic_item_number"),
+            "customer_key": customer_key("customer_number_1"),
+            "run_date": "file_date" if self.file_by_file else literal(date.max),
+        }
+
 
 @dataclass(frozen=True)
 class Span:
@@ -139,3 +169,14 @@ def files_between(records: DataFrame, first: date | None = None, last: date | No
 
 def _cleansed(column: str) -> str:
     return blank_to_null(column) if FEED_COLUMNS[column] == "string" else column
+
+
+def _once(compute: Callable[[], T]) -> Callable[[], T]:
+    """Compute on first use. Threads that ask meanwhile wait for that result."""
+    lock, cached = Lock(), cache(compute)
+
+    def get() -> T:
+        with lock:
+            return cached()
+
+    return get

@@ -21,6 +21,9 @@ from feedmart.sources.tables import Tables
 NAMES_A_LOT = "length(lot) > 1"
 NAMES_A_STOCKED_LOT = "length(lot) > 2"
 
+LACKS_DATA = "expiry_date IS NULL"
+_IS_GOOD = f"NOT ({LACKS_DATA}) AND product_id IS NOT NULL"
+
 ACCEPTED = "outcome IN ('new', 'refreshed')"
 REJECTED = "outcome IN ('E', 'H')"
 MISSING_KEYS = every_miss(miss("outcome = 'H'", "PRODUCT", "item_key"))
@@ -38,16 +41,44 @@ def first_lines(feed: Feed) -> DataFrame:
 
 
 def lot_outcomes(feed: Feed) -> DataFrame:
-    """What each run does about each lot. Only the first line counts, even if it is bad and later ones are good.
+    """What one run over the feed does about each lot. Only its first line counts, even if later ones are better.
 
     A line is good with a valid expiry date and a product. For a known lot the ``outcome`` is then
     refreshed, and otherwise skipped. For an unknown lot it is new, or else E for the date or H for the product.
     """
     lines = lookup(feed.with_product(first_lines(feed)), crosswalk.lot_links(feed.tables), ["lot_code"])
-    good = "expiry_date IS NOT NULL AND product_id IS NOT NULL"
-    known = "lot_link IS NOT NULL"
-    if feed.file_by_file:
-        known += f" OR min(IF({good}, run_date, NULL)) OVER (PARTITION BY lot_code) < run_date"
+    return _outcomes(lines, known="lot_link IS NOT NULL")
+
+
+def outcomes_by_file(firsts: DataFrame, revived: DataFrame, tables: Tables) -> DataFrame:
+    """Like :func:`lot_outcomes`, for the first lines of many runs, each of which sees what the earlier ones wrote."""
+    since = project(revived, "lot_code", "lot_id", lot_link="xref_id", since="date_add(file_date, 1)")
+    lines = _with_link_of_run(firsts, stack([crosswalk.lot_links(tables), since]))
+    registered = f"min(IF({_IS_GOOD}, run_date, NULL)) OVER (PARTITION BY lot_code) < run_date"
+    return _outcomes(lines, known=f"lot_link IS NOT NULL OR {registered}")
+
+
+def revived_links(firsts: DataFrame, tables: Tables) -> DataFrame:
+    """The feed's own unusable lot rows that some run makes valid, with the ``file_date`` of the first to do so.
+
+    A code's first good line confirms the lot of its link, and thereby every row that points at that lot.
+    Such a row can displace another code's link before that code has confirmed its own lot. Each doubt
+    depends only on earlier files, so settling them again and again ends, mostly at the first attempt.
+    """
+    dormant = project(crosswalk.unusable_rows(tables, "LOT"), "xref_id", lot_code="source_key", lot_id="target_id")
+    first_good = aggregate(firsts.filter(_IS_GOOD), ["lot_code"], confirmed_on="min(run_date)")
+    claims = lookup(first_good.join(crosswalk.lot_links(tables), "lot_code"), dormant, ["lot_id"], "left_semi")
+    upheld = claims = tables.scratch.materialize(claims)
+    while True:
+        revived = lookup(dormant, aggregate(upheld, ["lot_id"], file_date="min(confirmed_on)"), ["lot_id"], "inner")
+        rivals = lookup(revived.drop("lot_id"), claims, ["lot_code"], "inner")
+        displaced = rivals.filter("xref_id < lot_link AND file_date < confirmed_on").selectExpr("lot_code")
+        before, upheld = upheld.count(), lookup(claims, displaced, ["lot_code"], "left_anti")
+        if not before or (upheld := tables.scratch.materialize(upheld)).count() == before:
+            return revived
+
+
+def _outcomes(lines: DataFrame, known: str) -> DataFrame:
     return project(
         derive(lines, known=known),
         "lot_code",
@@ -55,12 +86,12 @@ def lot_outcomes(feed: Feed) -> DataFrame:
         "file_date",
         "item_key",
         outcome=f"""CASE
-            WHEN known THEN IF({good}, 'refreshed', 'skipped')
-            WHEN expiry_date IS NULL THEN 'E'
+            WHEN known THEN IF({_IS_GOOD}, 'refreshed', 'skipped')
+            WHEN {LACKS_DATA} THEN 'E'
             WHEN product_id IS NULL THEN 'H'
             ELSE 'new'
         END""",
-        product_id=f"IF({good}, product_id, NULL)",
+        product_id=f"IF({_IS_GOOD}, product_id, NULL)",
         expiry_date="expiry_date",
         linked_lot_id="lot_id",
     )
@@ -78,11 +109,11 @@ def with_new_ids(outcomes: DataFrame, last_id: int) -> DataFrame:
 
 
 def master_rows(outcomes: DataFrame, settings: Settings) -> DataFrame:
-    """One lot master row per accepted code, as its latest run left it. New lots need their ``new_lot_id``."""
+    """A master row per accepted code, with its first run's id and its last run's values. Needs the new ids."""
     lots = aggregate(
         outcomes.filter(ACCEPTED),
         ["lot_code"],
-        lot_id="max(coalesce(new_lot_id, linked_lot_id))",
+        lot_id="min_by(coalesce(new_lot_id, linked_lot_id), file_date)",
         product_id="max_by(product_id, file_date)",
         expiry_date="max_by(expiry_date, file_date)",
         file_date="min(file_date)",
@@ -119,21 +150,28 @@ def lot_rejects(outcomes: DataFrame, settings: Settings) -> dict[str, DataFrame]
     return {"lot_reject": rejects}
 
 
-def known_lots(feed: Feed) -> DataFrame:
-    """The ``lot_id`` of each linked ``lot_code``, and ``known_since``: its first run, or null for all runs."""
-    linked = crosswalk.lot_links(feed.tables)
+def with_lot_link(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Add the ``lot_link`` and ``lot_id`` of each row's ``lot_code``, as the lot flow of its own run left them."""
+    tables = feed.tables
     if not feed.file_by_file:
-        return derive(linked, known_since=feed.written_since())
-    registered = feed.tables.read("staged_lot", "outcome = 'new'")
-    return linked.join(project(registered, "lot_code", known_since=feed.written_since()), "lot_code", "left")
+        return lookup(rows, crosswalk.lot_links(tables), ["lot_code"])
+    usable = crosswalk.usable_rows(tables, feed.settings.feed_system, "LOT")
+    registered = project(tables.read("staged_lot", "outcome = 'new'"), target_id="new_lot_id", added=feed.written_since())
+    revived = project(tables.read("revived_link"), "xref_id", revived=feed.written_since())
+    dated = project(
+        lookup(lookup(usable, registered, ["target_id"]), revived, ["xref_id"]),
+        lot_code="source_key",
+        lot_link="xref_id",
+        lot_id="target_id",
+        since="coalesce(added, revived)",
+    )
+    return _with_link_of_run(rows, dated)
 
 
-def known_after(outcomes: DataFrame) -> DataFrame:
-    """Like :func:`known_lots`, for the outcomes of one run that is not written, with each lot's product."""
-    return project(
-        outcomes.filter(f"NOT {REJECTED}"),
-        "lot_code",
-        "product_id",
-        lot_id="linked_lot_id",
-        known_since="CAST(NULL AS date)",
-    )
+def _with_link_of_run(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Of the crosswalk rows that are usable ``since`` a run's date, or always if that is null, the lowest wins."""
+    dated = aggregate(links, ["lot_code", "since"], link="min(struct(lot_link, lot_id, since))")
+    # A code has at most one entry per file.
+    listed = lookup(rows, aggregate(dated, ["lot_code"], links="collect_list(link)"), ["lot_code"])
+    chosen = derive(listed, link="array_min(filter(links, link -> (link.since > run_date) IS NOT TRUE))")
+    return chosen.selectExpr(*rows.columns, "link.lot_link", "link.lot_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedmart.domain.feed import Feed
-from feedmart.domain.lots import NAMES_A_STOCKED_LOT
+from feedmart.domain.lots import NAMES_A_STOCKED_LOT, with_lot_link
 from feedmart.functions.literals import id_literal, literal
 from feedmart.functions.measures import LOCAL_VALUE, exact_plus, plain_sum
 from feedmart.functions.rejects import every_miss, miss, status
@@ -25,6 +25,7 @@ from feedmart.sources.tables import Tables
 
 # A product's movements are applied by day, then by item with nulls last, then in order of arrival.
 MOVEMENT_ORDER = ("day", "nordic_item_number IS NULL", "nordic_item_number", "src_seq")
+LACKS_DATA = "(day IS NULL OR qty IS NULL)"
 IS_MOVEMENT = "day IS NOT NULL AND product_id IS NOT NULL"
 MISSING_KEYS = every_miss(miss("day IS NOT NULL AND product_id IS NULL", "PRODUCT", "item_key"))
 
@@ -56,7 +57,7 @@ def stock_rejects(lines: DataFrame, settings: Settings) -> dict[str, DataFrame]:
         "src_seq",
         "file_date",
         as_at_date="day",
-        reject_status=status("day IS NULL", "product_id IS NULL"),
+        reject_status=status(LACKS_DATA, "product_id IS NULL"),
         missing=MISSING_KEYS,
         **_snapshot_attributes(settings),
     )
@@ -149,16 +150,17 @@ def lot_nets(feed: Feed) -> DataFrame:
     return nets.filter("qty IS NOT NULL AND (qty != 0 OR amount != 0)").selectExpr("* EXCEPT (first)", "first.*")
 
 
-def of_known_lots(nets: DataFrame, lots: DataFrame) -> DataFrame:
+def known_lot_nets(feed: Feed) -> DataFrame:
     """The nets of lots that their run knows, with the lot's id. Other nets are dropped without a reject."""
-    return lookup(nets, lots, ["lot_code"], "inner").filter("known_since IS NULL OR known_since <= run_date")
+    return with_lot_link(lot_nets(feed), feed).filter("lot_link IS NOT NULL")
 
 
 def lot_days(nets: DataFrame, settings: Settings) -> DataFrame:
     """The lot stock rows for the nets of all runs. Their quantity is the day's net, not a balance."""
     days = aggregate(
         nets,
-        ["lot_code", "lot_id", "as_at_date"],
+        ["lot_code", "as_at_date"],
+        lot_id="min_by(lot_id, run_date)",
         qty=plain_sum("qty", QTY),
         amount=plain_sum("amount", VALUE),
         src_seq="min_by(src_seq, run_date)",

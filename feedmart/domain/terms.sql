@@ -306,6 +306,17 @@ loaded_lot_nets AS (
     SELECT * FROM lot_nets
     WHERE is_last IS NULL AND lot_code IN (SELECT lot_code FROM lot_outcomes WHERE outcome NOT IN ('E', 'H')))
 
+-- The lot nets that load when the earlier files are one run, and the last file another.
+lot_nets_of_two_loads AS (
+    WITH registered AS (
+        SELECT lot, file_date = report_date AS in_last FROM product_lines, file_span
+        QUALIFY row_number() OVER (PARTITION BY lot, file_date = report_date ORDER BY src_seq) = 1
+            AND expiry IS NOT NULL AND product_id IS NOT NULL)
+    SELECT * FROM lot_nets n
+    WHERE is_last IS NOT NULL AND (
+        lot_code IN (SELECT source_key FROM lot_links)
+        OR EXISTS (SELECT 1 FROM registered r WHERE r.lot = n.lot_code AND (n.is_last OR NOT r.in_last))))
+
 own_snapshots AS (SELECT * FROM stored_snapshots WHERE facility_id = 9999)
 
 openings AS (

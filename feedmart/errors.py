@@ -13,5 +13,9 @@ class MalformedDates(FeedmartError):
     """The feed holds dates that cannot be read, and the site asked for strict dates."""
 
 
+class ChangedFiles(FeedmartError):
+    """Files differ from those that were loaded, or that a stopped load began with."""
+
+
 class WarehouseError(FeedmartError):
     """The warehouse is absent, was changed by another writer, or is in no state for what was asked."""

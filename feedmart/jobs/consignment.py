@@ -10,7 +10,7 @@ from feedmart.functions.literals import literal
 from feedmart.jobs.trial import trial_warehouse
 from feedmart.operators.frames import aggregate, project, stack
 from feedmart.plans.consignment import CONSIGNMENT_SALES, judge_lines, number_documents
-from feedmart.plans.flow import Flow, run_flows
+from feedmart.plans.flow import SCREENING, Flow, run_flows
 from feedmart.plans.lots import LOTS
 from feedmart.plans.stock import STOCK
 from feedmart.settings import DEFAULTS, Settings
@@ -45,7 +45,7 @@ def consignment_orders(spark: SparkSession, data_dir: str, settings: Settings =
             batch.append(table, documents[table])
 
     warehouse = trial_warehouse(spark, data_dir, settings)
-    this_run = _of_batch(Flow(CONSIGNMENT_SALES.code, write_orders).run(warehouse))
+    this_run = _of_batch(Flow(SCREENING, write_orders).run(warehouse))
     orders, lines = warehouse.read("cust_order", this_run), warehouse.read("order_line", this_run).drop("src_seq")
     return orders.join(lines, "order_id", "left").selectExpr(
         *("src_seq", "order_id", "order_number", "buyer_org_id", "currency_id", "order_date"),

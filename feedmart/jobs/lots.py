@@ -8,7 +8,7 @@ from feedmart.domain import lots
 from feedmart.domain.feed import Feed
 from feedmart.jobs.trial import trial_warehouse
 from feedmart.operators.frames import aggregate, derive, project
-from feedmart.plans.flow import Flow
+from feedmart.plans.flow import SCREENING, Flow
 from feedmart.plans.lots import LOTS
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.batch import Batch
@@ -57,5 +57,5 @@ def revalidate_lot_links(spark: SparkSession, data_dir: str, settings: Settings
 
     warehouse = trial_warehouse(spark, data_dir, settings)
     before = warehouse.read("xref").selectExpr("xref_id", "hold_flag AS old_flag")
-    Flow(LOTS.code, revalidate).run(warehouse)
+    Flow(SCREENING, revalidate).run(warehouse)
     return before.join(warehouse.read("xref").selectExpr("xref_id", "hold_flag"), "xref_id")

@@ -6,5 +6,5 @@ SELECT c.src_seq, distributor_id AS to_org_id, distributor_address_id AS address
             THEN 'product'
         ELSE 'none' END AS stock_link
 FROM consignment_lines c
-LEFT JOIN (SELECT lot_code FROM lot_outcomes WHERE outcome NOT IN ('E', 'H')) k ON k.lot_code = c.lot
+LEFT JOIN (SELECT lot_code FROM lot_outcomes WHERE outcome = 'new' OR linked_lot_id IS NOT NULL) k ON k.lot_code = c.lot
 WHERE line_status = 'OK'

@@ -1,11 +1,3 @@
-WITH registered AS (
-    SELECT lot, file_date = report_date AS in_last FROM product_lines, file_span
-    QUALIFY row_number() OVER (PARTITION BY lot, file_date = report_date ORDER BY src_seq) = 1
-        AND expiry IS NOT NULL AND product_id IS NOT NULL)
 SELECT lot_code, as_at_date, sum(qty)::DECIMAL(18,3) AS qty,
     CASE WHEN count(*) = 2 THEN 'updated' WHEN bool_or(is_last) THEN 'inserted' ELSE 'kept' END AS change
-FROM lot_nets n
-WHERE is_last IS NOT NULL AND (
-    lot_code IN (SELECT source_key FROM lot_links)
-    OR EXISTS (SELECT 1 FROM registered r WHERE r.lot = n.lot_code AND (n.is_last OR NOT r.in_last)))
-GROUP BY lot_code, as_at_date
+FROM lot_nets_of_two_loads GROUP BY lot_code, as_at_date

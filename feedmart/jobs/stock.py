@@ -11,7 +11,7 @@ from feedmart.domain.stock import movements
 from feedmart.jobs.trial import change_by, id_before, split_off_last_file, trial_warehouse
 from feedmart.operators.frames import derive, project, stack
 from feedmart.operators.lookups import lookup
-from feedmart.plans.flow import Flow, run_flows
+from feedmart.plans.flow import SCREENING, Flow, run_flows
 from feedmart.plans.lots import LOTS
 from feedmart.plans.stock import STOCK, merge_balances, merge_lot_nets
 from feedmart.plans.unload import unload
@@ -19,8 +19,8 @@ from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.warehouse import Warehouse
 
 # The two halves of the stock flow, for jobs that look at only one of its tables.
-LOT_STOCK = Flow(STOCK.code, merge_lot_nets)
-PRODUCT_STOCK = Flow(STOCK.code, lambda batch, feed: merge_balances(batch, movements(feed)))
+LOT_STOCK = Flow(SCREENING, merge_lot_nets)
+PRODUCT_STOCK = Flow(SCREENING, lambda batch, feed: merge_balances(batch, movements(feed)))
 
 
 def load_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_lot_stock_file(spark: SparkSession, data_dir: str, settings: Settings
     warehouse = trial_warehouse(spark, data_dir, settings)
     earlier, last = split_off_last_file(warehouse.tables())
     run_flows(warehouse, [LOTS, LOT_STOCK], earlier)
-    batch_id = run_flows(warehouse, [LOTS, LOT_STOCK], last)[STOCK.code]
+    batch_id = run_flows(warehouse, [LOTS, LOT_STOCK], last)[LOT_STOCK.code]
     # A scheduler that missed the outcome retries under the same batch id, which must add nothing.
     LOT_STOCK.run(warehouse, last, batch_id=batch_id)
     return project(warehouse.read("lot_stock"), "lot_code", "as_at_date", "qty", change=change_by(batch_id))

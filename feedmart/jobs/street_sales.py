@@ -12,7 +12,7 @@ from feedmart.functions.routes import STREET
 from feedmart.jobs.trial import change_by, split_off_last_file, trial_warehouse
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
-from feedmart.plans.flow import Flow
+from feedmart.plans.flow import SCREENING, Flow
 from feedmart.plans.staging import as_pending
 from feedmart.plans.stewardship import link_customers, run_worklist
 from feedmart.plans.street_sales import STAGING, run_street_sales
@@ -50,7 +50,7 @@ def pending_street_sales(spark: SparkSession, data_dir: str, settings: Settings
         batch.replace(STAGING, as_pending(lines.filter(f"NOT ({street.IS_SALE})")))
 
     warehouse = trial_warehouse(spark, data_dir, settings)
-    Flow(STREET.flow, stage_pending).run(warehouse)
+    Flow(SCREENING, stage_pending).run(warehouse)
     return project(
         warehouse.read(STAGING),
         "src_seq",

@@ -16,9 +16,6 @@ from feedmart.sources.scratch import fresh_location
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
-# The flow code of trial runs that are only a part of some flow.
-SCREENING = "SCRN"
-
 # The tables that a load is summed up by, under the names that the summary gives them.
 SUMMARY_TABLES = {name: name for name in [*FACT_TABLES, "steward_worklist", "reject_message", "xref"]} | {
     "pending_street_sales": "staged_street"

@@ -50,12 +50,3 @@ def running_totals(
         *rows.columns,
         **{name: f"coalesce(_carried_{name}, 0) + sum({addend}) {within}" for name, addend in totals.items()},
     )
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, scratch: Scratch
-) -> DataFrame:
-    """Add ``previous``, a column's value in the row before: a lag for series that are too long for one task."""
-    numbered = running_totals(rows, keys, order, {"_place": "1"}, scratch)
-    before = project(numbered, *keys, _place="_place + 1", previous=column)
-    return lookup(numbered, before, [*keys, "_place"], nullable=keys).drop("_place")

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from feedmart.domain.feed import HAS_UNREADABLE_DATE, Feed
 from feedmart.errors import MalformedDates, MissingMasterData
-from feedmart.functions.routes import Route
-from feedmart.operators.frames import lowest
+from feedmart.functions.literals import literal
+from feedmart.operators.frames import lowest, stack
+from feedmart.settings import Settings
 from feedmart.sources.batch import Batch
-from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
+# The flow code of runs that are only a part of some flow. They don't count as having loaded their files.
+SCREENING = "SCRN"
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -42,37 +46,47 @@ class Flow:
         """
         if batch_id is not None and warehouse.has_finished(self.code, batch_id):
             return batch_id
-        with warehouse.run(self.code, batch_id) as batch:
-            self.apply(batch, _feed(records, batch.tables, file_by_file).against(batch.tables, batch.batch_id))
+        with opened_feed(warehouse, records, file_by_file) as feed, warehouse.run(self.code, batch_id) as batch:
+            self.load(batch, feed.against(batch.tables, batch.batch_id))
         return batch.batch_id
 
+    def load(self, batch: Batch, feed: Feed) -> None:
+        """Apply the flow, and note the feed's files in ``loaded_file`` as part of the same commit."""
+        noted = batch.start(feed.files) if self.code != SCREENING else None
+        self.apply(batch, feed)
+        if files := noted and noted.result():
+            rows = ", ".join(f"({literal(self.code)}, {literal(day)}, {checksum}L)" for day, checksum in files.items())
+            new = batch.tables.spark.sql(f"VALUES {rows} AS files (flow, file_date, checksum)")
+            # A row per flow and day: the table stays a single small file.
+            entries = stack([batch.tables.read("loaded_file"), batch.stamp("loaded_file", new)])
+            batch.replace("loaded_file", entries.coalesce(1))
+
 
 def run_flows(
-    warehouse: Warehouse,
-    flows: Sequence[Flow],
-    records: DataFrame | None = None,
-    *,
-    file_by_file: bool = False,
-    bookmark: str | None = None,
+    warehouse: Warehouse, flows: Sequence[Flow], records: DataFrame | None = None, *, file_by_file: bool = False
 ) -> dict[str, int]:
-    """Run flows in order, each on what the earlier ones wrote, and return their batch ids by code.
+    """Run flows in order, each on what the earlier ones wrote, and return their batch ids by code."""
+    with opened_feed(warehouse, records, file_by_file) as feed:
+        return finish_flows(warehouse, flows, feed, {})
+
+
+def finish_flows(warehouse: Warehouse, flows: Sequence[Flow], feed: Feed, done: Mapping[str, int]) -> dict[str, int]:
+    """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest."""
+    batch_ids = dict(done)
+    for flow in flows:
+        if flow.code not in done:
+            with warehouse.run(flow.code) as batch:
+                batch_ids[flow.code] = batch.batch_id
+                flow.load(batch, feed.against(batch.tables, load_id=min(batch_ids.values())))
+    return batch_ids
 
-    A failure stops the sequence. With a ``bookmark``, each flow notes under that name, in its own
-    commit, that it has finished, and flows already noted there are skipped.
-    """
-    finished: dict[str, int] = warehouse.progress(bookmark, {}) if bookmark else {}
+
+@contextmanager
+def opened_feed(warehouse: Warehouse, records: DataFrame | None, file_by_file: bool = False) -> Iterator[Feed]:
+    """The records, by default the landed feed, for the flows of one load to share."""
     tables = warehouse.tables()
     with tables.scratch:
-        feed = _feed(records, tables, file_by_file)
-        for flow in flows:
-            if flow.code in finished:
-                continue
-            with warehouse.run(flow.code) as batch:
-                finished = finished | {flow.code: batch.batch_id}
-                flow.apply(batch, feed.against(batch.tables, load_id=min(finished.values())))
-                if bookmark:
-                    batch.progress[bookmark] = finished
-    return finished
+        yield Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file, to_load=True)
 
 
 def require(found: int | None, description: str, needed_by: DataFrame | None = None) -> None:
@@ -81,13 +95,9 @@ def require(found: int | None, description: str, needed_by: DataFrame | None = N
         raise MissingMasterData(f"The master data has no {description}")
 
 
-def check_dates(feed: Feed, *routes: Route) -> None:
+def check_dates(lines: DataFrame, settings: Settings) -> None:
     """At a site with strict dates, fail the flow if one of its lines has a date that cannot be read."""
-    if feed.settings.strict_dates:
-        first = lowest(feed.lines(*routes).filter(HAS_UNREADABLE_DATE), "src_seq")
+    if settings.strict_dates:
+        first = lowest(lines.filter(HAS_UNREADABLE_DATE), "src_seq")
         if first is not None:
             raise MalformedDates(f"Malformed transaction dates, first on the line with src_seq {first}")
-
-
-def _feed(records: DataFrame | None, tables: Tables, file_by_file: bool) -> Feed:
-    return Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from feedmart.domain import lots
 from feedmart.domain.feed import Feed
 from feedmart.domain.rejects import holds_for
@@ -18,7 +20,7 @@ def maintain_lots(batch: Batch, feed: Feed) -> None:
     What was decided for each lot is kept in ``staged_lot`` until the next run.
     """
     last_id = batch.start(lots.last_lot_id, batch.tables)
-    decided = lots.lot_outcomes(feed)
+    decided = _decide_by_file(batch, feed) if feed.file_by_file else lots.lot_outcomes(feed)
     outcomes = batch.replace("staged_lot", lots.with_new_ids(decided, last_id.result())).result()
 
     rejects = lots.lot_rejects(outcomes, batch.settings)
@@ -29,4 +31,11 @@ def maintain_lots(batch: Batch, feed: Feed) -> None:
     batch.merge("lot", lots.master_rows(outcomes, batch.settings), updates, when=lots.DIFFERS_FROM_STORED)
 
 
+def _decide_by_file(batch: Batch, feed: Feed) -> DataFrame:
+    """``revived_link`` tells the load's later flows from which file on a crosswalk row that turns valid counts."""
+    firsts = batch.tables.scratch.materialize(feed.with_product(lots.first_lines(feed)))
+    revived = batch.replace("revived_link", lots.revived_links(firsts, batch.tables)).result()
+    return lots.outcomes_by_file(firsts, revived, batch.tables)
+
+
 LOTS = Flow("LOT", maintain_lots)

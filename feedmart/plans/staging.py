@@ -1,23 +1,34 @@
-"""The staging tables, which show the translated lines of each route's latest run."""
+"""The staging tables, which hold the translated lines of each route's latest run."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain.events import translation_events
 from feedmart.domain.feed import Feed
 from feedmart.functions.literals import literal
-from feedmart.functions.routes import Route
-from feedmart.operators.frames import derive, highest
+from feedmart.functions.routes import ROUTES, Route
+from feedmart.operators.frames import derive
 from feedmart.sources.batch import Batch
 
 PENDING = 0
 
 
-def stage(batch: Batch, feed: Feed, route: Route) -> None:
-    """Replace a route's staging table with its translated lines, in all their columns."""
+def stage(batch: Batch, feed: Feed, route: Route) -> Feed:
+    """Replace a route's staging table with its translated lines, and return the feed that reads them from there.
+
+    The table holds the last run's lines in all their columns. Those of many runs are written to scratch as well,
+    in the columns that the rules read.
+    """
     lines = feed.staged(route, all_columns=True).filter(in_last_run(feed))
-    batch.replace(route.staging_table, as_pending(lines))
+    written = batch.replace(route.staging_table, as_pending(lines))
+    staged = batch.tables.scratch.materialize(feed.staged(route)) if feed.file_by_file else written.result()
+    return feed.reading(route, staged.drop("batch_id"))
+
+
+def stage_all(batch: Batch, feed: Feed) -> None:
+    """Replace the staging tables of all three routes."""
+    for route in ROUTES:
+        batch.start(stage, batch, feed, route)
 
 
 def as_pending(lines: DataFrame) -> DataFrame:
@@ -25,11 +36,6 @@ def as_pending(lines: DataFrame) -> DataFrame:
     return derive(lines, portion=literal(PENDING))
 
 
-def log_missing_translations(batch: Batch, feed: Feed, route: Route) -> None:
-    """Warn of each of a route's lines that has no translation."""
-    batch.append("event_log", translation_events(feed.staged(route), literal(route.flow)))
-
-
 def in_last_run(feed: Feed) -> str:
     """SQL for the lines that staging still holds after all the feed's runs."""
-    return f"file_date = {literal(highest(feed.rows, 'file_date'))}" if feed.file_by_file else "true"
+    return f"file_date = {literal(max(feed.files(), default=None))}" if feed.file_by_file else "true"

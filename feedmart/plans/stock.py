@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import events, lots, stock
+from feedmart.domain import events, stock
 from feedmart.domain.feed import Feed
 from feedmart.functions import routes
 from feedmart.functions.literals import literal
 from feedmart.operators.frames import stack
 from feedmart.plans.flow import Flow, check_dates
 from feedmart.plans.quarantine import quarantine
-from feedmart.plans.staging import log_missing_translations, stage
+from feedmart.plans.staging import stage
 from feedmart.sources.batch import Batch
 
 
 def load_movements(batch: Batch, feed: Feed) -> None:
-    """Stage the stock lines, merge both kinds of snapshot, and append the movements that changed them."""
-    check_dates(feed, routes.STOCK)
-    batch.start(stage, batch, feed, routes.STOCK)
-    batch.start(log_missing_translations, batch, feed, routes.STOCK)
+    """From the staged stock lines, merge both kinds of snapshot, and append the movements that changed them."""
+    staged = feed.staged(routes.STOCK)
+    check_dates(staged, batch.settings)
+    batch.append("event_log", events.translation_events(staged, literal(routes.STOCK.flow)))
     lot_pass = batch.start(merge_lot_nets, batch, feed)
 
     lines = batch.tables.scratch.materialize(stock.moving_lines(feed))
@@ -36,7 +36,7 @@ def load_movements(batch: Batch, feed: Feed) -> None:
 
 def merge_lot_nets(batch: Batch, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Add the daily nets of known lots to the lot stock. Returns the nets, and the rows that they went into."""
-    nets = batch.tables.scratch.materialize(stock.of_known_lots(stock.lot_nets(feed), lots.known_lots(feed)))
+    nets = batch.tables.scratch.materialize(stock.known_lot_nets(feed))
     days = stock.lot_days(nets, batch.settings)
     return nets, batch.merge("lot_stock", days, stock.LOT_DAY_UPDATES, scope=nets).result()
 
@@ -48,4 +48,4 @@ def merge_balances(batch: Batch, moves: DataFrame) -> DataFrame:
     return batch.merge("product_stock", balances, stock.SNAPSHOT_UPDATES, scope=days).result()
 
 
-STOCK = Flow(routes.STOCK.flow, load_movements)
+STOCK = Flow(routes.STOCK.flow, lambda batch, feed: load_movements(batch, stage(batch, feed, routes.STOCK)))

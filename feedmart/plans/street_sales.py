@@ -24,14 +24,15 @@ from feedmart.functions.routes import STREET
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.plans.flow import Flow, check_dates, require
 from feedmart.plans.quarantine import quarantine
-from feedmart.plans.staging import PENDING, as_pending, in_last_run
+from feedmart.plans.staging import PENDING, in_last_run
+from feedmart.schemas import TABLES
 from feedmart.sources.batch import Batch
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
 STAGING = STREET.staging_table
 BOOKMARK = "street_sales_staged_by"
-UNLOADABLE, FIRST_PORTION = PENDING - 1, PENDING + 1
+REPLACED, FIRST_PORTION = PENDING - 1, PENDING + 1
 
 # What the fact, the rejects and the events need of a staged line.
 _IN_TRANSIT = (
@@ -86,15 +87,22 @@ def load_sales(
         load_portions(batch, on_portion)
         return
     _refuse_open_portions(batch.tables)
-    check_dates(feed, STREET)
+    lines = feed.staged(STREET, all_columns=True)
+    check_dates(lines, batch.settings)
     seller = _seller(batch.tables)
     keep = keep_pending or feed.settings.keep_pending
-    keyed = _keyed(feed.staged(STREET), batch.tables, seller)
-    portion = f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {UNLOADABLE})"
-    staged = (batch.append if keep else batch.replace)(STAGING, project(keyed, *_IN_TRANSIT, portion=portion)).result()
+    unloadable = f"IF({'true' if keep else in_last_run(feed)}, {PENDING}, {REPLACED})"
+    carried = (name for name in TABLES[STAGING].columns if name in lines.columns and name not in _IN_TRANSIT)
+    placed = project(
+        _keyed(lines, batch.tables, seller),
+        *_IN_TRANSIT,
+        **{name: f"IF(waits_for IS NULL, NULL, {name})" for name in carried},
+        portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {unloadable})",
+    )
+    staged = (batch.append if keep else batch.replace)(STAGING, placed).result()
 
     batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
-    batch.start(_leave_pending, batch, feed, staged, keep)
+    batch.start(_log_lines, batch, staged, keep)
     if portions == 1:
         _load_portion(batch, staged, FIRST_PORTION, seller)
     else:
@@ -113,7 +121,14 @@ def load_portions(batch: Batch, on_portion: PortionListener | None = None) -> No
             on_portion(portion)
 
 
-def replay_pending(batch: Batch) -> None:
+def load_staged_sales(batch: Batch, feed: Feed) -> None:
+    """Load the sales among lines that were staged without their keys, and hold the rest."""
+    check_dates(feed.staged(STREET), batch.settings)
+    batch.append("event_log", events.translation_events(feed.staged(STREET), literal(STREET.flow)))
+    replay_pending(batch, replayed=False)
+
+
+def replay_pending(batch: Batch, replayed: bool = True) -> None:
     """Look the staged lines' keys up again and load those that are now sales. They are already translated."""
     _refuse_open_portions(batch.tables)
     seller = _seller(batch.tables)
@@ -125,18 +140,13 @@ def replay_pending(batch: Batch) -> None:
     placed = derive(_keyed(lines, batch.tables, seller), portion=f"IF(waits_for IS NULL, {FIRST_PORTION}, {PENDING})")
     staged = batch.replace(STAGING, placed).result()
     batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
-    _load_portion(batch, staged, FIRST_PORTION, seller, replayed=True)
-
+    _load_portion(batch, staged, FIRST_PORTION, seller, replayed)
 
-def _leave_pending(batch: Batch, feed: Feed, staged: DataFrame, keep: bool) -> None:
-    """Store the unloadable lines in all their columns, and log the run's line-level events."""
-    unloadable = staged.filter(f"portion = {UNLOADABLE}")
-    stays = "true" if keep else in_last_run(feed)
-    keys = unloadable.selectExpr("src_seq", "waits_for", *street.FACT_KEYS)
-    batch.append(STAGING, as_pending(feed.staged(STREET, all_columns=True).filter(stays).join(keys, "src_seq")))
-    batch.drop_partition(STAGING, str(UNLOADABLE))
 
-    replaced = [] if keep else [batch.tables.read(STAGING), unloadable.filter(f"NOT ({stays})")]
+def _log_lines(batch: Batch, staged: DataFrame, keep: bool) -> None:
+    """Warn of lines without a translation, and of the pending lines that a later file replaces."""
+    batch.drop_partition(STAGING, str(REPLACED))
+    replaced = [] if keep else [batch.tables.read(STAGING), staged.filter(f"portion = {REPLACED}")]
     discards = (events.discard_events(lines, STREET.flow) for lines in replaced)
     batch.append("event_log", stack([events.translation_events(staged, literal(STREET.flow)), *discards]))
 

@@ -93,8 +93,9 @@ WORKING_COLUMNS = {
     ).split()
 }
 
-_TRANSLATION = _columns("translated boolean, event_code, event_type, reason_code2, batch_id")
-_STAGED_COLUMNS = FEED_COLUMNS | _TRANSLATION
+_STAGED_COLUMNS = FEED_COLUMNS | _columns(
+    "day date, translated boolean, event_code, event_type, reason_code2, batch_id"
+)
 
 MASTER_TABLES = {
     "xref": TableSpec(
@@ -128,8 +129,7 @@ STAGING_TABLES = {
     "staged_stock": TableSpec(_STAGED_COLUMNS),
     "staged_consignment": TableSpec(_STAGED_COLUMNS),
     "staged_street": TableSpec(
-        _STAGED_COLUMNS
-        | _columns("day date, period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
+        _STAGED_COLUMNS | _columns("period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
         partition="portion",
         gathered=False,
     ),
@@ -137,6 +137,7 @@ STAGING_TABLES = {
         _columns(f"lot_code, {_ARRIVAL}, item_key, outcome, product_id, expiry_date date")
         | _columns("linked_lot_id, new_lot_id, batch_id")
     ),
+    "revived_link": TableSpec(_columns("xref_id, lot_code, lot_id, file_date date, batch_id")),
 }
 
 FACT_TABLES = {
@@ -246,6 +247,7 @@ CONTROL_TABLES = {
         id="message_id",
         grain=("reject_table", "reject_id"),
     ),
+    "loaded_file": TableSpec(_columns(f"flow, file_date date, checksum bigint, {_LINEAGE}")),
     "event_log": TableSpec(_columns(f"flow, kind, src_seq bigint, severity, message, {_LINEAGE}")),
     "batch_audit": TableSpec(
         _columns(
@@ -257,7 +259,7 @@ CONTROL_TABLES = {
 }
 
 STREAM_TABLES = {
-    "staged_line": TableSpec(_columns("flow") | WORKING_COLUMNS | _TRANSLATION, partition="flow", gathered=False),
+    "staged_line": TableSpec(_columns("flow") | _STAGED_COLUMNS, partition="flow", gathered=False),
     "distinct_line": TableSpec(FEED_COLUMNS | _columns("batch_id")),
     "seen_content": TableSpec(_columns("digest binary, day date, src_seq bigint"), partition=week_of("day")),
     "raised_hold": TableSpec(_columns("log_table, target_table, source_key, src_seq bigint, batch_id")),

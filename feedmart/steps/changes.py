@@ -1,4 +1,4 @@
-"""The rows that each merge, update and delete would touch. Nothing is written.
+"""The rows that each merge, update and delete would touch. The given tables are only read.
 
 The lot master, lot stock and sales fact are made by the loads alone, so for these the preview is of the
 last file against what all earlier files add up to.
@@ -14,9 +14,13 @@ from feedmart.domain import consignment, lots, masters, prices, purge, stock, st
 from feedmart.domain.feed import Feed, file_span, open_feed
 from feedmart.domain.rejects import holds_for, rejects_of
 from feedmart.functions.literals import literal
+from feedmart.jobs.stock import LOT_STOCK
+from feedmart.jobs.trial import change_by, split_off_last_file, trial_warehouse
 from feedmart.operators.frames import derive, highest, project, stack
 from feedmart.operators.ids import assign_ids
-from feedmart.operators.merges import merge_changes, overwritten
+from feedmart.operators.merges import merge_changes, overwritten, without_rows
+from feedmart.plans.flow import run_flows
+from feedmart.plans.lots import LOTS
 from feedmart.schemas import TABLES
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.tables import Tables
@@ -91,13 +95,16 @@ def merge_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 
 def merge_lot_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The daily lot nets, of known and unknown lots, that the last file adds or adds to."""
-
-    def nets(feed: Feed) -> DataFrame:
-        return stock.lot_days(derive(stock.lot_nets(feed), lot_id="CAST(NULL AS bigint)"), settings)
-
-    changes = _last_file_changes(open_feed(spark, data_dir, settings), "lot_stock", nets, stock.LOT_DAY_UPDATES)
-    return changes.selectExpr("lot_code", "as_at_date", "qty", "amount", "change")
+    """The lot stock rows that the last file adds or adds to, each with its id, and the id it had if it was stored."""
+    warehouse = trial_warehouse(spark, data_dir, settings)
+    earlier, last = split_off_last_file(warehouse.tables())
+    run_flows(warehouse, [LOTS, LOT_STOCK], earlier)
+    grain = list(TABLES["lot_stock"].grain)
+    stored = project(warehouse.read("lot_stock"), *grain, stored_id="lot_stock_id")
+    batch_id = run_flows(warehouse, [LOTS, LOT_STOCK], last)[LOT_STOCK.code]
+    merged = warehouse.read("lot_stock", f"updated_batch_id = {batch_id}").join(stored, grain, "left")
+    columns = ("lot_code", "as_at_date", "qty", "amount", "lot_stock_id", "stored_id")
+    return project(merged, *columns, change=change_by(batch_id))
 
 
 def merge_sales_additive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -110,11 +117,13 @@ def merge_sales_additive(spark: SparkSession, data_dir: str, settings: Settings
 def delete_where(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids of the rows that a full purge of the feed's data would delete."""
     tables = open_tables(spark, data_dir, settings)
-    return stack(
-        project(tables.read(table).filter(rule), table_name=literal(table), row_id=TABLES[table].id)
-        for table, rule in purge.purge_rules(settings, keep_street_sales=False).items()
-        if TABLES[table].id and table in tables.segments
-    )
+
+    def deleted(table: str, rule: str) -> DataFrame:
+        rows = project(tables.read(table), "*", table_name=literal(table), row_id=TABLES[table].id)
+        return rows.join(without_rows(rows, rule), "row_id", "left_anti").selectExpr("table_name", "row_id")
+
+    rules = purge.purge_rules(settings, keep_street_sales=False)
+    return stack(deleted(table, rule) for table, rule in rules.items() if TABLES[table].id and table in tables.segments)
 
 
 def _last_id(tables: Tables, table: str) -> int:

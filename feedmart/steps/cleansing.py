@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import consignment, lots, stewardship
+from feedmart.domain import consignment, lots, stewardship, stock
 from feedmart.domain.feed import open_feed
 from feedmart.domain.rejects import combined, rejects_of, with_messages
 from feedmart.functions.dates import date_problem, valid_date
@@ -44,7 +44,7 @@ def normalize_names(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def validate_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each lot's first line has the expiry date that the lot master demands."""
     firsts = lots.first_lines(open_feed(spark, data_dir, settings))
-    return project(firsts, "lot_code", "src_seq", "expiry_date", complete="expiry_date IS NOT NULL")
+    return project(firsts, "lot_code", "src_seq", "expiry_date", complete=f"NOT ({lots.LACKS_DATA})")
 
 
 def validate_headers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -56,13 +56,13 @@ def validate_headers(spark: SparkSession, data_dir: str, settings: Settings = DE
 def validate_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each consignment line has the translated quantity that order and shipment lines demand."""
     lines = open_feed(spark, data_dir, settings).staged(CONSIGNMENT)
-    return project(lines, "src_seq", "qty", unit=literal(settings.unit), complete="qty IS NOT NULL")
+    return project(lines, "src_seq", "qty", unit=literal(settings.unit), complete=f"NOT {consignment.LINE_LACKS_DATA}")
 
 
 def validate_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each stock line has the day and translated quantity that a snapshot demands."""
     lines = open_feed(spark, data_dir, settings).staged(STOCK)
-    return project(lines, "src_seq", "day", "qty", complete="day IS NOT NULL AND qty IS NOT NULL")
+    return project(lines, "src_seq", "day", "qty", complete=f"NOT {stock.LACKS_DATA}")
 
 
 def reject_reasons(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,8 +8,12 @@ from feedmart.domain import consignment, crosswalk, masters, prices, stewardship
 from feedmart.domain.feed import open_feed
 from feedmart.functions.literals import id_literal
 from feedmart.functions.routes import CONSIGNMENT, STREET
+from feedmart.jobs.trial import trial_warehouse
 from feedmart.operators.frames import project
 from feedmart.operators.lookups import first_match, lookup
+from feedmart.plans.flow import run_flows
+from feedmart.plans.lots import LOTS
+from feedmart.plans.stock import STOCK
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.warehouse import open_tables
 
@@ -99,10 +103,16 @@ def latest_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 
 def link_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The stored lot and snapshot that each consignment line would be traced to."""
-    feed = open_feed(spark, data_dir, settings)
+    """The lot and snapshot that each consignment line is traced to once lots and stock are loaded, and whose it is."""
+    warehouse = trial_warehouse(spark, data_dir, settings)
+    run_flows(warehouse, [LOTS, STOCK])
+    feed = open_feed(spark, warehouse.location, settings)
     linked = consignment.with_stock_links(feed.with_product(feed.lines(CONSIGNMENT)), feed)
-    return linked.selectExpr("src_seq", "product_id", "lot_code", "lot_id", "lot_stock_id", "product_stock_id")
+    linked = linked.selectExpr("src_seq", "product_id", "lot_code", "lot_id", "lot_stock_id", "product_stock_id")
+    for table, owner in (("lot_stock", "lot_code"), ("product_stock", "product_id")):
+        snapshots = feed.tables.read(table).selectExpr(f"{table}_id", f"{owner} AS snapshot_{owner}")
+        linked = lookup(linked, snapshots, [f"{table}_id"])
+    return linked
 
 
 def held_customers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.domain import lots, prices, stock, street
 from feedmart.domain.feed import open_feed
 from feedmart.functions.routes import STREET
-from feedmart.operators.frames import stack
-from feedmart.operators.running import running_totals, with_previous
+from feedmart.jobs.trial import trial_warehouse
+from feedmart.operators.frames import highest, project, stack
+from feedmart.operators.lookups import lookup
+from feedmart.operators.running import running_totals
+from feedmart.plans.flow import run_flows
+from feedmart.plans.lots import LOTS
+from feedmart.plans.stock import STOCK
 from feedmart.settings import DEFAULTS, Settings
 
 _PRICE_POINT = ("product_id", "day", "currency_id", "list_price_purchase", "src_seq")
@@ -21,10 +26,7 @@ def distinct_prices(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def price_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each product's first price, and those that differ from the one before."""
-    feed = open_feed(spark, data_dir, settings)
-    points = prices.price_points(feed)
-    compared = with_previous(points, ["product_id"], ["day", "src_seq"], "list_price_purchase", feed.tables.scratch)
-    return compared.filter(prices.IS_CHANGE).selectExpr(*_PRICE_POINT)
+    return prices.changed_points(prices.price_points(open_feed(spark, data_dir, settings))).selectExpr(*_PRICE_POINT)
 
 
 def first_row_per_lot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,10 +47,22 @@ def lot_movement_labels(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def processing_order(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each movement's place in the order in which all movements take effect."""
+    """Each row's turn among those of its key, in the four passes whose result depends on order.
+
+    The lot master takes a lot's lines as they arrived, lot stock its nets by day, prices a product's points by
+    day and arrival, and product stock its movements by day, item and arrival.
+    """
     feed = open_feed(spark, data_dir, settings)
-    moves = stock.movements(feed).selectExpr("src_seq", "day", "nordic_item_number")
-    return running_totals(moves, [], stock.MOVEMENT_ORDER, {"position": "1"}, feed.tables.scratch)
+    product = "CAST(product_id AS string)"
+    passes = {
+        "lot": project(feed.lines().filter(lots.NAMES_A_LOT), "src_seq", sort_key="lot"),
+        "lot_stock": project(stock.lot_nets(feed), "src_seq", sort_key="lot_code", day="as_at_date"),
+        "price": project(prices.price_points(feed), "src_seq", "day", sort_key=product),
+        "product_stock": project(stock.movements(feed), "src_seq", "day", "nordic_item_number", sort_key=product),
+    }
+    rows = stack(rows.selectExpr(f"'{name}' AS ordered_pass", "*") for name, rows in passes.items())
+    keys = ["ordered_pass", "sort_key"]
+    return running_totals(rows, keys, stock.MOVEMENT_ORDER, {"position": "1"}, feed.tables.scratch)
 
 
 def stock_running_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,14 +81,14 @@ def closing_balance(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 
 def movement_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The ledger rows that a load would append, each with the snapshot it changes if that is already stored."""
-    feed = open_feed(spark, data_dir, settings)
-    nets = stock.of_known_lots(stock.lot_nets(feed), lots.known_after(lots.lot_outcomes(feed)))
-    levels = {
-        "product": stock.product_ledger(stock.movements(feed), stock.facility_snapshots(feed.tables)),
-        "lot": stock.lot_ledger(nets, stock.facility_snapshots(feed.tables, "lot_stock")),
-    }
-    return stack(rows.selectExpr(f"'{level}' AS level", "*") for level, rows in levels.items())
+    """The ledger rows that a load appends, each with its snapshot's id and the quantity that is stored there."""
+    warehouse = trial_warehouse(spark, data_dir, settings)
+    stored = highest(warehouse.read("stock_movement"), "movement_id") or 0
+    run_flows(warehouse, [LOTS, STOCK])
+    ledger = warehouse.read("stock_movement", f"movement_id > {stored}")
+    for table in ("product_stock", "lot_stock"):
+        ledger = lookup(ledger, warehouse.read(table).selectExpr(f"{table}_id", f"qty AS {table}_qty"), [f"{table}_id"])
+    return ledger.selectExpr("IF(lot_stock_id IS NULL, 'product', 'lot') AS level", "* EXCEPT (movement_id)")
 
 
 def sales_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

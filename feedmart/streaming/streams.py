@@ -19,8 +19,8 @@ from feedmart.streaming.runner import FeedStream
 
 
 def stage_arrivals(batch: Batch, feed: Feed) -> None:
-    """Append the routed and translated lines to ``staged_line``, which is partitioned by flow."""
-    batch.append("staged_line", feed.staged_by_flow())
+    """Append the routed and translated lines, in all their columns, to ``staged_line``, which is partitioned by flow."""
+    batch.append("staged_line", feed.staged_by_flow(all_columns=True))
 
 
 def keep_first_copies(batch: Batch, feed: Feed) -> None:
@@ -94,7 +94,7 @@ def update_weekly_demand(batch: Batch, feed: Feed) -> None:
     batch.merge("weekly_demand", weeks, added("lines", "qty", "returned_qty"), scope=lines)
 
 
-STAGING = FeedStream("STAGE_STREAM", stage_arrivals, ROUTES)
+STAGING = FeedStream("STAGE_STREAM", stage_arrivals, ROUTES, all_columns=True)
 DISTINCT_LINES = FeedStream("DISTINCT_STREAM", keep_first_copies, all_columns=True)
 STREET_SALES = FeedStream("SSAL_STREAM", partial(load_sales, keep_pending=True), (STREET,), all_columns=True)
 UNKNOWN_KEYS = FeedStream("HOLD_STREAM", raise_holds, (STREET,))
