@@ -2,28 +2,80 @@
 
 from __future__ import annotations
 
+import logging
+
+from pyspark.sql import DataFrame
+
+from feedmart.errors import FeedmartError
 from feedmart.functions.literals import one_of
-from feedmart.operators.merges import without_rows
-from feedmart.sources.deliveries import STANDARD_LAYOUT, FileLayout, delivery_dates, read_deliveries
+from feedmart.operators.frames import aggregate, derive, stack
+from feedmart.operators.lookups import lookup
+from feedmart.operators.running import running_totals
+from feedmart.sources import deliveries
+from feedmart.sources.batch import Batch
+from feedmart.sources.deliveries import DELIVERY, STANDARD_LAYOUT, FileLayout
+from feedmart.sources.files import Folder
 from feedmart.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def land_files(
-    warehouse: Warehouse, folder: str, layout: FileLayout = STANDARD_LAYOUT, keep_other_days: bool = False
+    warehouse: Warehouse,
+    source: str | DataFrame,
+    layout: FileLayout = STANDARD_LAYOUT,
+    keep_other_days: bool = False,
+    only_whole: bool = True,
 ) -> int:
-    """Replace the landed feed with the data lines of the deliveries in a folder, and return the batch id.
+    """Land each day's latest whole delivery in ``feed``, and return the batch id.
 
-    With ``keep_other_days``, only the delivered days are replaced, so the feed grows into a history that
-    reports can cover. Load such a feed with a backfill, which takes just the files it has not yet seen.
+    Headers, footers and well-formed lines with another tag are dropped. Lines that are not well-formed go to
+    ``damaged_line`` as they came. Every delivery, landed or not, is recorded in ``delivery`` with its counts.
+
+    Args:
+        warehouse: Where to land.
+        source: A folder of deliveries, or received lines with ``line_id``, ``file_date``, ``delivery_no`` and ``text``.
+        layout: How the lines are written.
+        keep_other_days: Replace only the days that land, so that the feed grows into a history which reports
+            can cover. A delivery never replaces one with a higher number. Load such a feed with a backfill.
+        only_whole: Whether a delivery must begin with a header and end with a footer.
     """
     with warehouse.run("LAND") as batch:
-        delivered = one_of("file_date", delivery_dates(warehouse.spark, folder))
-        lines = read_deliveries(warehouse.spark, folder, layout, warehouse.settings)
-        if not (keep_other_days and "feed" in batch.tables.segments):
-            batch.replace("feed", lines)
-        else:
-            landed = batch.tables.scan("feed")
-            if not landed.filter(delivered).isEmpty():
-                batch.replace("feed", without_rows(landed, delivered))
-            batch.append("feed", lines)
+        lines = deliveries.parse_lines(_numbered_lines(batch, source, layout), layout, batch.settings)
+        parsed = batch.tables.scratch.materialize(lines)
+        recorded = batch.tables.read("delivery", "true" if keep_other_days else "false")
+        arrived = batch.stamp("delivery", deliveries.summaries(parsed))
+        record = batch.replace("delivery", _with_latest_landed(recorded, arrived, only_whole)).result()
+        arrived = record.filter(f"batch_id = {batch.batch_id}")
+        days = dict(aggregate(arrived, ["file_date"], landed="bool_or(landed)").collect())
+        if passed_over := sorted(str(day) for day in days if not days[day]):
+            _log.warning("No delivery landed for %s", ", ".join(passed_over))
+
+        landing = lookup(parsed, arrived.filter("landed").select(DELIVERY), DELIVERY, "left_semi", nullable=DELIVERY)
+        landed_days = [day for day in days if days[day]]
+        outputs = {"feed": deliveries.feed_rows(landing), "damaged_line": landing.filter("kind = 'damaged'")}
+        for table, rows in outputs.items():
+            if not keep_other_days:
+                batch.replace(table, rows)
+            elif landed_days:
+                batch.delete(table, one_of("file_date", landed_days), partitions=set(map(str, landed_days)))
+                batch.append(table, rows)
     return batch.batch_id
+
+
+def _numbered_lines(batch: Batch, source: str | DataFrame, layout: FileLayout) -> DataFrame:
+    if isinstance(source, DataFrame):
+        lines = source.select("line_id", *DELIVERY, "text")
+        return running_totals(lines, DELIVERY, ["line_id"], {"line_number": "1"}, batch.tables.scratch)
+    if not Folder(batch.tables.spark, source).names("file_date=*"):
+        raise FeedmartError(f"There are no deliveries in {source}")
+    return deliveries.read_lines(batch.tables.spark, str(source), layout)
+
+
+def _with_latest_landed(recorded: DataFrame, arrived: DataFrame, only_whole: bool) -> DataFrame:
+    """The record of deliveries with those that have arrived. One that arrives without a number is the latest."""
+    known = stack([derive(recorded, is_new="false"), derive(arrived, is_new="true", landed=f"whole OR {not only_whole}")])
+    lateness = "is_new AND delivery_no IS NULL DESC, delivery_no DESC NULLS LAST, is_new DESC"
+    is_latest = f"row_number() OVER (PARTITION BY file_date ORDER BY landed DESC, {lateness}) = 1"
+    version = "row_number() OVER (PARTITION BY file_date, delivery_no ORDER BY batch_id DESC)"
+    return derive(known, landed=f"landed AND {is_latest}", version=version).filter("landed OR version = 1")

@@ -12,12 +12,13 @@ from feedmart.functions.literals import literal
 from feedmart.functions.measures import EURO_VALUE, exact_plus, total
 from feedmart.functions.routes import CONSIGNMENT, STOCK, STREET, is_data_line, on_route
 from feedmart.functions.text import content_digest
-from feedmart.operators.frames import aggregate, derive, project
-from feedmart.operators.lookups import lookup
+from feedmart.operators.frames import aggregate, derive, project, stack
+from feedmart.operators.lookups import first_match, lookup
 from feedmart.operators.quantiles import lower_median
 from feedmart.operators.running import running_totals
 from feedmart.schemas import FILE_COLUMNS, VALUE
 from feedmart.settings import DEFAULTS, Settings
+from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import open_tables
 
 # An item is judged on a measure only if it has this many values; and how far off a value must be.
@@ -72,7 +73,7 @@ def feed_file_reconciliation(spark: SparkSession, data_dir: str, settings: Setti
         ["file_date"],
         **{name: f"count_if({condition})" for name, condition in conditions.items()},
     )
-    files = aggregate(feed.tables.scan("feed"), ["file_date"], file_rows="count(*)")
+    files = _daily_files(feed.tables).filter("landed")
     return project(
         files.join(lines, "file_date", "left"),
         "file_date",
@@ -88,15 +89,7 @@ def feed_delivery_gaps(spark: SparkSession, data_dir: str, settings: Settings =
     A whole file begins with a header and ends with a footer.
     """
     tables = open_tables(spark, data_dir, settings)
-    is_data = is_data_line(settings)
-    files = tables.scratch.materialize(
-        aggregate(
-            tables.scan("feed"),
-            ["file_date"],
-            data_lines=f"count_if({is_data})",
-            framed=f"NOT (min_by({is_data}, src_seq) OR max_by({is_data}, src_seq))",
-        )
-    )
+    files = tables.scratch.materialize(_daily_files(tables))
     days = aggregate(files, [], file_date="explode(sequence(min(file_date), max(file_date)))")
     usual = "bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY data_lines))"
     weekdays = aggregate(files, ["weekday(file_date) AS weekday"], usual_lines=usual)
@@ -107,7 +100,7 @@ def feed_delivery_gaps(spark: SparkSession, data_dir: str, settings: Settings =
         usual_lines="usual_lines",
         verdict=f"""CASE
             WHEN data_lines IS NULL THEN 'missing'
-            WHEN NOT framed THEN 'cut_off'
+            WHEN NOT whole THEN 'cut_off'
             WHEN data_lines * {SIZE_FACTOR} < usual_lines THEN 'thin'
             WHEN data_lines > {SIZE_FACTOR} * usual_lines THEN 'swollen'
             ELSE 'ok'
@@ -211,3 +204,22 @@ def invoice_value_gap(spark: SparkSession, data_dir: str, settings: Settings = D
 def _with_routes(lines: DataFrame, settings: Settings) -> DataFrame:
     routes = {"is_stock": STOCK, "is_street": STREET, "is_consignment": CONSIGNMENT}
     return derive(lines, **{name: f"{on_route([route], settings)} IS TRUE" for name, route in routes.items()})
+
+
+def _daily_files(tables: Tables) -> DataFrame:
+    """Each day's ``file_rows`` and ``data_lines``, and whether its file is ``whole`` and has ``landed``.
+
+    Landing keeps only data lines, so its record speaks for the days that it has landed. Other days go by their
+    rows in the feed, or else by their latest delivery.
+    """
+    settings = tables.settings
+    header, footer = (f"start_tag <=> {literal(tag)}" for tag in (settings.header_tag, settings.footer_tag))
+    in_feed = aggregate(
+        tables.scan("feed"),
+        ["file_date"],
+        file_rows="count(*)",
+        data_lines=f"count_if({is_data_line(settings)})",
+        whole=f"min_by({header}, src_seq) AND max_by({footer}, src_seq)",
+    )
+    known = stack([tables.read("delivery"), derive(in_feed, landed="true")])
+    return first_match(known, ["file_date"], "struct(NOT landed, batch_id IS NULL, ~batch_id, ~delivery_no)")

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_date, count(*) FILTER (is_data) AS line_count,
-        first(is_data ORDER BY src_seq) OR last(is_data ORDER BY src_seq) AS cut_off
+        first(start_tag ORDER BY src_seq) IS DISTINCT FROM 'HDR'
+            OR last(start_tag ORDER BY src_seq) IS DISTINCT FROM 'END' AS cut_off
     FROM (SELECT *, coalesce(start_tag, 'TMR') = 'TMR' AS is_data FROM feed_rows) GROUP BY file_date),
 days AS (
     SELECT *, (SELECT quantile_disc(line_count, 0.5) FROM files f WHERE (f.file_date - d.file_date) % 7 = 0)

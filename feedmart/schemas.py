@@ -124,7 +124,15 @@ MASTER_TABLES = {
     "calendar_period": TableSpec(_columns("period_id, period_type, start_date date"), id="period_id"),
 }
 
+_DELIVERY = "file_date date, delivery_no bigint"
+
 STAGING_TABLES = {
+    "delivery_line": TableSpec(_columns(f"line_id, {_DELIVERY}, text")),
+    "delivery": TableSpec(
+        _columns(f"{_DELIVERY}, has_header boolean, has_footer boolean, whole boolean, landed boolean")
+        | _columns("file_rows bigint, data_lines bigint, dropped_rows bigint, damaged_rows bigint, batch_id")
+    ),
+    "damaged_line": TableSpec(_columns(f"{_DELIVERY}, line_number bigint, text, batch_id")),
     "feed": TableSpec(FEED_COLUMNS, partition="file_date", gathered=False),
     "staged_stock": TableSpec(_STAGED_COLUMNS),
     "staged_consignment": TableSpec(_STAGED_COLUMNS),

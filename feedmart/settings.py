@@ -52,6 +52,8 @@ class Settings:
     distributor_name: str = "Distributor"
     facility_id: int = 9999
     record_tag: str = "TMR"
+    header_tag: str = "HDR"
+    footer_tag: str = "END"
 
     # What a sale is booked to when its own value is not in the master data.
     default_brick: str = "099"

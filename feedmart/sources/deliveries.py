@@ -1,142 +1,141 @@
 """The distributor's daily text files.
 
-A delivery is a folder ``file_date=YYYY-MM-DD`` with one or more delimited files, which follow each
-other by the first number in their names. Records have the 41 file columns and no line numbers.
+A delivery is a folder ``file_date=YYYY-MM-DD``, or a folder ``delivery_no=N`` in that if the day was
+sent several times. Its files follow each other by the first number in their names. Every record is one
+line with the 41 file columns, so that many tasks can read one large file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.errors import FeedmartError
+from feedmart.functions import records
 from feedmart.functions.literals import literal
-from feedmart.functions.routes import is_data_line
-from feedmart.operators.frames import aggregate, project
-from feedmart.schemas import FILE_COLUMNS, TableSpec
+from feedmart.operators.frames import aggregate, derive, project
+from feedmart.schemas import FILE_COLUMNS
 from feedmart.settings import DEFAULTS, Settings
-from feedmart.sources.files import Folder
+
+DELIVERY = ["file_date", "delivery_no"]
 
 # src_seq is the file's day number times this, plus the line number: unique, and in order of arrival.
 LINES_PER_DELIVERY = 10**12
+ARRIVAL = f"unix_date(file_date) * {LINES_PER_DELIVERY} + line_number"
 LINE_NUMBER = f"src_seq - unix_date(file_date) * {LINES_PER_DELIVERY}"
 
-# Characters that a line-based reader would cut at or drop, and the escape sign itself, as percent escapes.
-_ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
-
-_TEXT_FIELDS = [name for name, kind in FILE_COLUMNS.items() if kind == "string"]
-_SPLIT = ["file_date", "_file", "_start", "_length"]
+_SPLIT = ["_file", "_start", "_length"]
 
 
 @dataclass(frozen=True)
 class FileLayout:
-    """How records are written. Fields are quoted as in RFC 4180.
+    """How records are written. Fields are quoted as in RFC 4180, and never go on in the next line.
 
     Attributes:
-        delimiter: What separates fields.
-        encoding: The character set.
-        percent_escapes: Line breaks in text are written as ``%0A`` and ``%0D``, and ``%`` as ``%25``. A
-            record is then always one line, and many tasks can read one large file.
-        quoted_line_breaks: Line breaks can stand inside quotes. Each file is then read by one task.
+        delimiter: The character that separates fields.
+        encoding: The character set: UTF-8, or one with a byte per character.
+        percent_escapes: For senders that write line breaks in text as ``%0A`` and ``%0D``, and ``%`` as ``%25``.
     """
 
-    delimiter: str = ";"
+    delimiter: str = ","
     encoding: str = "UTF-8"
-    percent_escapes: bool = True
-    quoted_line_breaks: bool = False
-
-    @property
-    def csv_options(self) -> dict[str, str | bool]:
-        """The options under which Spark's CSV reader and writer leave all text unchanged."""
-        return {
-            "sep": self.delimiter,
-            "encoding": self.encoding,
-            "escape": '"',
-            "multiLine": self.quoted_line_breaks,
-            "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False,
-        }
+    percent_escapes: bool = False
 
 
 STANDARD_LAYOUT = FileLayout()
 
 
 def write_deliveries(feed: DataFrame, folder: str, layout: FileLayout = STANDARD_LAYOUT) -> None:
-    """Write feed rows into a new folder as one delivery per file date. A large day is spread over several files."""
-    records = feed.orderBy("file_date", "src_seq").selectExpr("file_date", *FILE_COLUMNS)
+    """Write feed rows into a new folder as one delivery per file date. Line breaks in text need percent escapes."""
+    rows = feed.orderBy("file_date", "src_seq").selectExpr("file_date", *FILE_COLUMNS)
     if layout.percent_escapes:
-        records = _replace_in_text(records, _ESCAPES.items())
-    records.write.options(**layout.csv_options).partitionBy("file_date").csv(folder)
-
-
-def delivery_dates(spark: SparkSession, folder: str) -> list[date]:
-    """The days for which a folder holds deliveries. Having none is an error, so that no load runs on nothing."""
-    names = Folder(spark, folder).names("file_date=*")
-    if not names:
-        raise FeedmartError(f"There are no deliveries in {folder}")
-    return [date.fromisoformat(name.removeprefix("file_date=")) for name in names]
+        names = [name for name, kind in FILE_COLUMNS.items() if kind == "string"]
+        texts = f"transform(array({', '.join(names)}), text -> {records.replaced('text', records.ESCAPES)})"
+        escaped = {name: f"_texts[{place}]" for place, name in enumerate(names)}
+        rows = derive(derive(rows, _texts=texts), **escaped).drop("_texts")
+    unchanged = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.options(sep=layout.delimiter, encoding=layout.encoding, **unchanged).partitionBy("file_date").csv(folder)
 
 
 def read_deliveries(
     spark: SparkSession, folder: str, layout: FileLayout = STANDARD_LAYOUT, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The data lines of all deliveries in a folder, typed, with ``file_date`` and ``src_seq``. Empty text is null.
+    """The well-formed data lines of all deliveries in a folder, whole or not, as feed rows."""
+    return feed_rows(parse_lines(read_lines(spark, folder, layout), layout, settings))
 
-    Headers and footers count towards line numbers and are then dropped, whatever their shape. A data
-    line that does not fit the schema fails the job, since loading around it would lose a transaction.
-    """
-    schema = f"{TableSpec(FILE_COLUMNS).ddl}, _unreadable string, file_date date"
-    reader = spark.read.options(**layout.csv_options, columnNameOfCorruptRecord="_unreadable").schema(schema)
-    lines = _numbered(reader.csv(folder)).filter(is_data_line(settings))
-    failure = "raise_error(concat_ws(' ', 'Unreadable line', line_number, 'of delivery', file_date))"
-    arrival = f"unix_date(file_date) * {LINES_PER_DELIVERY} + line_number"
-    typed = lines.selectExpr(f"IF(_unreadable IS NULL, {arrival}, {failure}) AS src_seq", "file_date", *FILE_COLUMNS)
-    if not layout.percent_escapes:
-        return typed
-    unescapes = [(code, character) for character, code in reversed(_ESCAPES.items())]
-    return _replace_in_text(typed, unescapes, only_if="contains(text, '%')")
-
-
-def _numbered(records: DataFrame) -> DataFrame:
-    """Add each record's position in its delivery, without shuffling the records.
-
-    A scan yields the records of a file split in order and with consecutive row ids. A first pass,
-    which parses no fields, counts each split's records; these counts say where each split starts.
+
+def read_lines(spark: SparkSession, folder: str, layout: FileLayout = STANDARD_LAYOUT) -> DataFrame:
+    """Each line's ``file_date``, ``delivery_no`` (null if not given), ``line_number`` and ``text``, without a shuffle.
+
+    A scan yields the lines of a file split in order and with consecutive row ids. A first pass counts
+    each split's lines; these counts say where each split starts.
     """
+    is_utf8 = layout.encoding.upper() == "UTF-8"
+    text = "value" if is_utf8 else f"decode(binary(value), {literal(layout.encoding)})"
     located = project(
-        records,
-        "*",
-        _file="_metadata.file_name",
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True),
+        text=rf"IF(endswith(value, '\r'), left({text}, length({text}) - 1), {text})",
+        _file="_metadata.file_path",
         _start="_metadata.file_block_start",
         _length="_metadata.file_block_length",
         _row="monotonically_increasing_id()",
     )
-    file_order = "try_cast(regexp_extract(_file, '[0-9]+', 0) AS bigint), _file, _start"
-    splits = project(
+    place = "'/file_date=([^/]+)/(?:delivery_no=([0-9]+)/)?(?:%[0-9A-F]{2}|[^/0-9])*+([0-9]*)[^/]*$'"
+    splits = derive(
         aggregate(located, _SPLIT, _records="count(*)", _first_row="min(_row)"),
-        "*",
-        _before=f"sum(_records) OVER (PARTITION BY file_date ORDER BY {file_order}) - _records",
+        file_date=f"try_cast(regexp_extract(_file, {place}, 1) AS date)",
+        delivery_no=f"try_cast(regexp_extract(_file, {place}, 2) AS bigint)",
+        _number=f"try_cast(regexp_extract(_file, {place}, 3) AS bigint)",
     )
+    before = "sum(_records) OVER (PARTITION BY file_date, delivery_no ORDER BY _number, _file, _start) - _records"
     # There is one row per input split, which is no more than the scan's own list of tasks.
-    placed = located.join(F.broadcast(splits), _SPLIT, "left")
+    placed = located.join(F.broadcast(derive(splits, _before=before)), _SPLIT, "left")
     failure = "raise_error('Cannot place the lines of ' || _file || ': it changed, or lies outside a delivery')"
-    in_split = "_row >= _first_row AND _row < _first_row + _records"
-    return project(placed, *records.columns, line_number=f"IF({in_split}, _before + _row - _first_row + 1, {failure})")
+    in_split = "file_date IS NOT NULL AND _row >= _first_row AND _row < _first_row + _records"
+    return project(placed, *DELIVERY, "text", line_number=f"IF({in_split}, _before + _row - _first_row + 1, {failure})")
+
 
+def starts_with_tag(tag: str, layout: FileLayout) -> str:
+    """SQL for whether a line is a header, or a footer, whatever else it holds. Never null."""
+    return f"(startswith(text, {literal(tag + layout.delimiter)}) IS TRUE)"
 
-def _replace_in_text(rows: DataFrame, pairs: Iterable[tuple[str, str]], only_if: str = "true") -> DataFrame:
-    """Make the replacements, in order, in every ``text`` field that meets the condition.
 
-    One expression goes over an array of the fields. Repeated for each field, it would make the generated
-    code too long for the JVM to compile.
+def parse_lines(lines: DataFrame, layout: FileLayout, settings: Settings) -> DataFrame:
+    """Give each numbered line its ``kind``, and keep the file columns of data lines and the ``text`` of damaged ones.
+
+    The kinds are header, footer, damaged (not well-formed), foreign (with another tag) and data.
     """
-    replaced = "text"
-    for old, new in pairs:
-        replaced = f"replace({replaced}, {literal(old)}, {literal(new)})"
-    texts = f"transform(array({', '.join(_TEXT_FIELDS)}), text -> IF({only_if}, {replaced}, text))"
-    fields = {name: f"_texts[{place}]" for place, name in enumerate(_TEXT_FIELDS)}
-    return project(project(rows, "*", _texts=texts), **{name: fields.get(name, name) for name in rows.columns})
+    split = derive(lines, raw=records.raw_fields("text", layout.delimiter))
+    unquoted = derive(split, fields=records.field_values("raw", layout.percent_escapes))
+    kind = f"""CASE
+        WHEN {starts_with_tag(settings.header_tag, layout)} THEN 'header'
+        WHEN {starts_with_tag(settings.footer_tag, layout)} THEN 'footer'
+        WHEN NOT {records.is_well_formed("text", "raw", "fields")} THEN 'damaged'
+        WHEN fields[0] != {literal(settings.record_tag)} THEN 'foreign'
+        ELSE 'data'
+    END"""
+    # A filter on the kind cannot sink through the generator, where it would have every line split again.
+    judged = derive(project(unquoted, "*", kind=f"explode(array({kind}))"), fields="IF(kind = 'data', fields, NULL)")
+    kept = {"text": "IF(kind = 'damaged', text, NULL)", **records.typed_fields("fields")}
+    return project(judged, *DELIVERY, "line_number", "kind", **kept)
+
+
+def feed_rows(parsed: DataFrame) -> DataFrame:
+    """The data lines among parsed lines, in the layout of the feed."""
+    return parsed.filter("kind = 'data'").selectExpr(f"{ARRIVAL} AS src_seq", "file_date", *FILE_COLUMNS)
+
+
+def summaries(parsed: DataFrame) -> DataFrame:
+    """One row per delivery: its rows by kind, and whether it is ``whole``, from a header to a footer."""
+    counted = aggregate(
+        parsed,
+        DELIVERY,
+        has_header="min_by(kind = 'header', line_number)",
+        has_footer="max_by(kind = 'footer', line_number)",
+        file_rows="count(*)",
+        data_lines="count_if(kind = 'data')",
+        dropped_rows="count_if(kind NOT IN ('data', 'damaged'))",
+        damaged_rows="count_if(kind = 'damaged')",
+    )
+    return derive(counted, whole="has_header AND has_footer")

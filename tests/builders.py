@@ -13,7 +13,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.schemas import SUPPLIED_TABLES, TABLES
+from feedmart.schemas import FILE_COLUMNS, SUPPLIED_TABLES, TABLES
+
+INPUT_TABLES = (*SUPPLIED_TABLES, "delivery_line")
 
 DISTRIBUTOR, DISTRIBUTOR_ADDRESS, PHARMACY = 1, 11, 2
 CUSTOMER, ITEM, PRODUCT, GROUP = 500, 7, 70, 700
@@ -48,6 +50,11 @@ def line(on: int = 1, **fields: object) -> dict:
     } | fields
 
 
+def record(**fields: str) -> str:
+    """A data line as the distributor writes it, with the given raw fields. The others are empty."""
+    return ",".join(({"start_tag": "TMR"} | fields).get(name, "") for name in FILE_COLUMNS)
+
+
 def link(system: str, target_table: str, key: object, target_id: int | None, flag: str = "V", **fields: object) -> dict:
     """A crosswalk row."""
     row = {"source_system": system, "source_table": system, "source_key": str(key), "target_table": target_table}
@@ -100,7 +107,7 @@ MASTER_DATA = {
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write every input table into a folder: the given rows, else the standard master data, else nothing."""
-    for table in SUPPLIED_TABLES:
+    for table in INPUT_TABLES:
         write_table(folder / f"{table}.parquet", table, rows.get(table, MASTER_DATA.get(table, [])))
     return str(folder)
 
@@ -108,7 +115,7 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
 def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file. Rows are numbered in order unless they bring their own id; other gaps are null."""
     spec = TABLES[table]
-    numbered = [{spec.id or "src_seq": number} | row for number, row in enumerate(rows, 1)]
+    numbered = [{spec.id or "src_seq": number, "line_id": number} | row for number, row in enumerate(rows, 1)]
     columns = {name: _column(kind, [row.get(name) for row in numbered]) for name, kind in spec.columns.items()}
     pq.write_table(pa.table(columns), path)
 

@@ -10,8 +10,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from feedmart.schemas import SUPPLIED_TABLES
 from feedmart.statements import with_terms
+from tests.builders import INPUT_TABLES
 
 
 class Oracle:
@@ -19,7 +19,7 @@ class Oracle:
 
     def __init__(self, data_dir: str | Path):
         self.connection = duckdb.connect()
-        for table in SUPPLIED_TABLES:
+        for table in INPUT_TABLES:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             self.connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{files}'")

@@ -9,7 +9,7 @@ from datetime import UTC, date, datetime, timedelta
 from itertools import product
 from random import Random
 
-from tests.builders import rule
+from tests.builders import record, rule
 
 FIRST_FILE = date(2024, 2, 26)
 FILES = 6
@@ -182,4 +182,31 @@ def messy_tables(seed: int = 4, lines: int = 1500) -> dict[str, list[dict]]:
             for kind, covered in (("WEEKS", days), ("CALENDAR_DAYS", days[1:]), ("CALENDAR_DAYS", [days[5], None]))
             for day in covered
         ],
+        "delivery_line": _received_lines(random),
     }
+
+
+def _received_lines(random: Random) -> list[dict]:
+    """Interleaved deliveries of a few days, some sent again and some cut off, with many damaged lines."""
+    pick = random.choice
+    texts = ["", '""', " ", "AB%25", "007", "NULL", "\\", '"a,""b"""', "Å😀", "\r", " "] * 6 + ['a"b', '"a" ', '"', ","]
+    numbers = ["", '""', "0", "-0", "007", '"12"'] * 8 + ["1.5", "1.2340", "1.2345", "1.", ".5", "+1", " 1", "1e2", "١", "1\n"]
+    numbers += ["9" * 14, "9" * 15, "9" * 16, str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 50 + "1"]
+
+    def line() -> str | None:
+        fields = {"start_tag": pick(["TMR"] * 8 + ["", '"TMR"', "tmr", '"HDR"']), "lot": pick(texts)}
+        fields |= {"product_class": pick(texts), "qty": pick(numbers), "nordic_item_number": pick(numbers)}
+        text = record(**fields, discount=pick(numbers))
+        return pick([text] * 20 + [None, "", text[:30], text + text, "HDR,again", "END", "END,"])
+
+    sendings = [
+        [
+            {"file_date": FIRST_FILE + timedelta(days=offset), "delivery_no": number, "text": text}
+            for text in (pick(["HDR,"] * 3 + [None]), *(line() for _ in range(size)), pick(["END,9", "END,", line()]))
+        ]
+        for offset in range(4, 12)
+        for number, size in zip((1, 3, 10), random.sample([0, 60, 60, 60], random.randint(1, 3)), strict=False)
+    ]
+    turns = [sending for sending in sendings for _ in sending]
+    random.shuffle(turns)
+    return [sending.pop(0) | {"line_id": 3 * place - 20} for place, sending in enumerate(turns)]

@@ -7,25 +7,25 @@ from itertools import groupby
 from random import Random
 
 import pytest
-from pyspark.errors import PySparkException
 
 from feedmart import FileLayout, land_files
 from feedmart.errors import FeedmartError
+from feedmart.quality.files import feed_delivery_gaps, feed_file_reconciliation
 from feedmart.schemas import FILE_COLUMNS
 from feedmart.sources.deliveries import LINE_NUMBER, read_deliveries, write_deliveries
 from feedmart.sources.warehouse import open_tables
-from tests.builders import configured, day, line, rows_of
+from tests.builders import configured, day, line, record, rows_of
 
-AWKWARD = [" ", "  ", ";", ",", '"', '""', "\\", "\\n", "\n", "\t", "%", "%0A", "%25", "#", "007", "Å", "😀", "NULL"]
-UNQUOTABLE = ["\r", "\r\n", "\0", "\ufeff"]
+AWKWARD = [" ", "  ", ";", ",", '"', '""', "\\", "\\n", "\t", "%", "%0A", "%25", "#", "007", "Å", "😀", "NULL"]
+BREAKING = ["\n", "\r", "\r\n", "\0", "﻿"]
 
 
-def record(tag="TMR", qty="1"):
-    return ";".join({"start_tag": tag, "qty": qty}.get(name, "") for name in FILE_COLUMNS)
+def whole(*records):
+    return ["HDR,20240301", *records, "END,"]
 
 
-def deliver(folder, on, **files):
-    delivery = folder / f"file_date={day(on)}"
+def deliver(folder, on, number=None, **files):
+    delivery = folder / f"file_date={day(on)}" / ("" if number is None else f"delivery_no={number}")
     delivery.mkdir(parents=True)
     for name, records in files.items():
         (delivery / f"{name}.txt").write_text("\n".join(records) + "\n")
@@ -34,8 +34,8 @@ def deliver(folder, on, **files):
 
 @pytest.mark.parametrize(
     ("layout", "pieces"),
-    [(FileLayout(), AWKWARD + UNQUOTABLE), (FileLayout(",", percent_escapes=False, quoted_line_breaks=True), AWKWARD)],
-    ids=["escaped", "quoted"],
+    [(FileLayout(), AWKWARD), (FileLayout(";", percent_escapes=True), AWKWARD + BREAKING)],
+    ids=["plain", "escaped"],
 )
 def test_text_and_order_survive_the_files(spark, make_tables, tmp_path, layout, pieces):
     random = Random(1)
@@ -45,12 +45,12 @@ def test_text_and_order_survive_the_files(spark, make_tables, tmp_path, layout,
 
     lines = [
         line(random.randint(1, 3), start_tag=random.choice(["TMR", "TMR", None, text()]), qty="-999999999999999.001")
-        | {"lot": text(), "return_reason": text() * random.choice([1, 300]), "product_class": text()}
+        | {"lot": text(), "return_reason": text() * random.choice([1, 3000]), "product_class": text()}
         for _ in range(900)
     ]
     tables = open_tables(spark, make_tables(feed=[*lines, {"file_date": day(1)}]))
     folder = str(tmp_path / "deliveries")
-    with configured(spark, adaptive_coalescePartitions_enabled=False, files_maxPartitionBytes="8k"):
+    with configured(spark, adaptive_coalescePartitions_enabled=False, files_maxPartitionBytes="64k"):
         write_deliveries(tables.scan("feed"), folder, layout)
         landed = rows_of(read_deliveries(spark, folder, layout), "file_date", LINE_NUMBER, *FILE_COLUMNS)
 
@@ -62,26 +62,68 @@ def test_text_and_order_survive_the_files(spark, make_tables, tmp_path, layout,
 
 
 def test_files_follow_their_numbers_and_control_records_may_be_short(spark, tmp_path):
-    folder = deliver(tmp_path, 1, part10=[record(qty="2"), "END;2"], part9=["HDR;20240301", record(qty="1.5")])
+    folder = deliver(tmp_path, 1, part10=[record(qty="2"), "END,2"], part9=["HDR,20240301", record(qty="1.5")])
     assert rows_of(read_deliveries(spark, folder), LINE_NUMBER, "qty") == [(2, Decimal("1.5")), (3, 2)]
 
 
-def test_landing_replaces_the_feed_unless_a_data_line_is_unreadable(make_warehouse, tmp_path):
+def test_several_tasks_read_one_plain_file_and_leave_its_percent_signs(spark, tmp_path):
+    lines = [record(qty=str(number), principal_item_number="AB%25", lot="10%0Ak") for number in range(2, 2000)]
+    with configured(spark, files_maxPartitionBytes="16k"):
+        landed = read_deliveries(spark, deliver(tmp_path, 1, all=whole(*lines)))
+        found = rows_of(landed, "spark_partition_id()", f"{LINE_NUMBER} = qty", "principal_item_number", "lot")
+    assert len({row[0] for row in found}) >= 6
+    assert [row[1:] for row in found] == [(True, "AB%25", "10%0Ak")] * len(lines)
+
+
+def test_carriage_returns_at_line_ends_and_other_character_sets_are_understood(spark, tmp_path):
+    folder = deliver(tmp_path, 1)
+    (tmp_path / f"file_date={day(1)}" / "a.txt").write_bytes(f"{record(lot='Å\rÖ', product_class='RX')}\r\n".encode("latin-1"))
+    landed = read_deliveries(spark, folder, FileLayout(encoding="ISO-8859-1"))
+    assert rows_of(landed, "lot", "product_class") == [("Å\rÖ", "RX")]
+
+
+def test_landing_replaces_the_feed_and_quarantines_damaged_lines(make_warehouse, tmp_path):
     warehouse = make_warehouse(feed=[line(), line()])
-    good = deliver(tmp_path / "good", 2, all=[record()])
-    land_files(warehouse, good)
-    land_files(warehouse, good)
-    for name, broken in (("number", record(qty="many")), ("short", "TMR;20240301")):
-        with pytest.raises(PySparkException, match="Unreadable line 2 of delivery 2024-03-03"):
-            land_files(warehouse, deliver(tmp_path / name, 3, all=[record(), broken]))
-    assert rows_of(warehouse.read("feed"), "file_date", LINE_NUMBER) == [(day(2), 1)]
+    damaged = [record(qty="many"), record(qty="1.0001"), "TMR,20240301", record(lot='a"b'), ""]
+    folder = deliver(tmp_path, 2, all=whole(*damaged, record(start_tag="XYZ"), record(qty="1.0000")))
+    for _ in range(2):
+        land_files(warehouse, folder)
+        assert rows_of(warehouse.read("feed"), "file_date", LINE_NUMBER, "qty") == [(day(2), 8, 1)]
+        assert rows_of(warehouse.read("damaged_line"), "line_number", "text") == list(enumerate(damaged, 2))
+        counts = ("landed", "file_rows", "data_lines", "dropped_rows", "damaged_rows")
+        assert rows_of(warehouse.read("delivery"), *counts) == [(True, 9, 1, 3, 5)]
 
 
-def test_a_kept_history_takes_a_corrected_day_in_place_of_the_first(make_warehouse, tmp_path):
+def test_a_corrected_day_replaces_the_first_and_leaves_the_other_days_folders(make_warehouse, tmp_path):
     warehouse = make_warehouse(feed=[line(1)])
-    for qty in ("2", "3"):
-        land_files(warehouse, deliver(tmp_path / qty, 2, all=[record(qty=qty)]), keep_other_days=True)
-    assert rows_of(warehouse.read("feed"), "file_date", "qty") == [(day(1), 1), (day(2), 3)]
+    deliver(tmp_path / "first", 3, all=whole(record(qty="7")))
+    land_files(warehouse, deliver(tmp_path / "first", 2, all=whole(record(qty="2"), "cut")), keep_other_days=True)
+    before = set(warehouse.tables().segments["feed"])
+    land_files(warehouse, deliver(tmp_path / "again", 2, all=whole(record(qty="3"))), keep_other_days=True)
+    assert rows_of(warehouse.read("feed"), "file_date", "qty") == [(day(1), 1), (day(2), 3), (day(3), 7)]
+    assert {segment.partition for segment in before ^ set(warehouse.tables().segments["feed"])} == {str(day(2))}
+    assert warehouse.read("damaged_line").isEmpty()
+
+
+def test_neither_an_older_nor_a_cut_delivery_replaces_the_latest_whole_one(make_warehouse, tmp_path):
+    warehouse = make_warehouse()
+    for number, records in ((2, whole(record(qty="2"))), (1, whole(record(qty="1"))), (3, whole(record(qty="3"))[:-1])):
+        land_files(warehouse, deliver(tmp_path / str(number), 1, number, all=records), keep_other_days=True)
+    assert rows_of(warehouse.read("feed"), "qty") == [(2,)]
+    recorded = rows_of(warehouse.read("delivery"), "delivery_no", "whole", "landed")
+    assert recorded == [(1, True, False), (2, True, True), (3, False, False)]
+
+
+@pytest.mark.parametrize("only_whole", [True, False])
+def test_file_checks_know_what_landing_dropped(spark, make_warehouse, tmp_path, only_whole):
+    warehouse = make_warehouse()
+    deliver(tmp_path, 1, all=whole(record(), record(start_tag="XYZ"), record()))
+    deliver(tmp_path, 2, all=whole(record(), record())[:-1])
+    land_files(warehouse, deliver(tmp_path, 4, all=[record(start_tag="XYZ"), record(), "END,"]), only_whole=only_whole)
+    verdicts = rows_of(feed_delivery_gaps(spark, warehouse.location), "day(file_date)", "verdict")
+    assert verdicts == [(1, "ok"), (2, "cut_off"), (3, "missing"), (4, "cut_off")]
+    counts = rows_of(feed_file_reconciliation(spark, warehouse.location), "day(file_date)", "file_rows", "dropped_rows")
+    assert counts == [(1, 5, 3), (2, 3, 1), (4, 3, 2)][: 1 if only_whole else 3]
 
 
 def test_an_empty_folder_does_not_empty_the_feed(make_warehouse, tmp_path):

@@ -13,8 +13,7 @@ from feedmart.learning.demand import forecast_item_demand
 from feedmart.learning.org_match import learn_org_match
 from feedmart.learning.org_type import learn_org_type
 from feedmart.learning.segments import MEASURES, segment_customers
-from feedmart.schemas import SUPPLIED_TABLES
-from tests.builders import PHARMACY, configured, line, link, rows_of
+from tests.builders import INPUT_TABLES, MASTER_DATA, PHARMACY, configured, line, link, rows_of
 from tests.compare import Oracle
 
 MODELS = [learn_org_match, learn_org_type, forecast_item_demand, segment_customers]
@@ -25,7 +24,7 @@ def altered(larger_sample_dir, tmp_path):
     """Copies the sample tables, with one table's rows replaced by those of a statement."""
 
     def copy(table, select):
-        for name in SUPPLIED_TABLES - {table}:
+        for name in set(INPUT_TABLES) - {table}:
             shutil.copy(Path(larger_sample_dir) / f"{name}.parquet", tmp_path)
         Oracle(larger_sample_dir).connection.execute(f"COPY ({select}) TO '{tmp_path / table}.parquet'")
         return str(tmp_path)
