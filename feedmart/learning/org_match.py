@@ -109,7 +109,7 @@ def _candidate_pairs(entries: DataFrame, tables: Tables) -> DataFrame:
             its_brick="min_by(org_brick, org_id)",
         )
 
-    near = lookup(near_names(entries, sites), namesakes("block"), ["block", "candidate"], "inner")
+    near = lookup(near_names(entries, sites, tables.scratch), namesakes("block"), ["block", "candidate"], "inner")
     at_postcode = derive(lookup(entries, near, ["block", "name"], "inner"), same_postcode="true")
     local = namesakes("org_brick AS brick_number").withColumnRenamed("candidate", "name")
     in_brick = derive(lookup(entries, local, ["brick_number", "name"], "inner"), same_postcode="false", distance="0")

@@ -47,8 +47,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores by well-spread keys, ahead of a step whose cost their size does not show."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *map(F.expr, keys))
+    """Deal rows out to all shuffle partitions by well-spread keys, ahead of a step that costs more than their size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *map(F.expr, keys))
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:

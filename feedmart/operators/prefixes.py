@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate, derive, project, spread
+from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
 
 # The lengths of the inner pieces under which codes can be found, longest first.
-PIECE_WIDTHS = (7, 3)
+PIECE_WIDTHS = (7, 3, 2, 1)
+
+# No longer start of a pattern is used as its anchor, so that there are few widths.
+LONGEST_HEAD = 32
 
 
 def match_prefixes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
@@ -17,29 +20,45 @@ def match_prefixes(patterns: DataFrame, codes: DataFrame) -> DataFrame:
     In a pattern, ``%`` stands for any text and ``_`` for one character; nothing escapes, and null
     fits every code.
 
-    Each pattern is filed under an anchor that all its matches must hold: its text up to the first
-    wildcard, or a piece from further in if that is longer. Each code is offered under all its prefixes
-    and inner pieces, so a pattern is checked only against the codes that share its anchor.
-
     Args:
-        patterns: Distinct values in column ``pattern``.
+        patterns: Distinct values in column ``pattern``. They are read twice.
         codes: Columns ``code`` and ``code_id``.
 
     Returns:
         ``pattern``, ``candidates`` and the lowest matching ``code_id``, for patterns that match at all.
     """
-    keys = ["is_inner", "anchor"]
-    pairs = lookup(_pieces(spread(codes, "code_id")), _anchored(patterns), keys, "inner", nullable=keys)
     # A code that holds an anchor twice is offered twice, and counts only at the first place.
-    fitting = pairs.filter("instr(code, anchor) = start AND (like_pattern IS NULL OR code LIKE like_pattern)")
-    return aggregate(fitting, ["pattern"], candidates="count(*)", code_id="min(code_id)")
+    fits = "instr(code, anchor) = start AND (like_pattern IS NULL OR code LIKE like_pattern)"
+    fitting = anchored_pairs(patterns, codes).filter(fits)
+    return aggregate(fitting, ["pattern"], candidates="sum(copies)", code_id="min(code_id)")
+
+
+def anchored_pairs(patterns: DataFrame, codes: DataFrame) -> DataFrame:
+    """The pairs of a pattern and a code that have to be checked.
+
+    Each pattern is filed under an anchor that all its matches must hold: its text up to the first
+    wildcard, or a piece from further in if that is longer. Codes are offered under their prefixes and
+    inner pieces, in just the widths that some anchor has. A pattern of nothing but wildcards asks only
+    for a length, so it meets one stand-in for all codes of each length.
+    """
+    anchored, codes = _anchored(patterns), codes.filter("code IS NOT NULL")
+    shapes = anchored.filter("anchor != ''").selectExpr("is_inner", "length(anchor) AS width").distinct().collect()
+    by_length = aggregate(codes, ["repeat(' ', length(code)) AS code"], code_id="min(code_id)", copies="count(*)")
+    offers = [derive(by_length, is_inner="false", start="1", anchor="''")]
+    if shapes:
+        listed = ", ".join(f"struct({inner} AS is_inner, {width} AS width)" for inner, width in sorted(shapes))
+        sized = codes.selectExpr("code", "code_id", f"inline(array({listed}))").filter("width <= length(code)")
+        placed = project(sized, "*", start="explode(sequence(1, IF(is_inner, length(code) - width + 1, 1)))")
+        offers.append(derive(placed, anchor="substr(code, start, width)", copies="1L"))
+    keys = ["is_inner", "anchor"]
+    return lookup(stack(offers), anchored, keys, "inner", nullable=keys)
 
 
 def _anchored(patterns: DataFrame) -> DataFrame:
     stem = "trim(TRAILING '%' FROM coalesce(pattern, ''))"
     stretches = f"split({stem}, '[%_]')"
     longest = f"array_max(transform({stretches}, part -> named_struct('size', length(part), 'text', part))).text"
-    parts = derive(patterns, stem=stem, head=f"{stretches}[0]", longest=longest)
+    parts = derive(patterns, stem=stem, head=f"left({stretches}[0], {LONGEST_HEAD})", longest=longest)
     width = f"CASE {' '.join(f'WHEN length(longest) >= {width} THEN {width}' for width in PIECE_WIDTHS)} ELSE 0 END"
     return project(
         parts,
@@ -48,17 +67,3 @@ def _anchored(patterns: DataFrame) -> DataFrame:
         anchor=f"IF({width} > length(head), right(longest, {width}), head)",
         like_pattern=r"IF(head = stem, NULL, replace(stem, '\\', '\\\\') || '%')",
     )
-
-
-def _pieces(codes: DataFrame) -> DataFrame:
-    """Each code once per prefix, the empty one included, and once per inner piece."""
-    ends = project(codes.filter("code IS NOT NULL"), "*", piece_end="explode(sequence(0, length(code)))")
-    widths = project(ends, "*", width=f"explode(array(NULL, {', '.join(map(str, PIECE_WIDTHS))}))")
-    return project(
-        widths.filter("width IS NULL OR width <= piece_end"),
-        "code",
-        "code_id",
-        is_inner="width IS NOT NULL",
-        start="coalesce(piece_end - width, 0) + 1",
-        anchor="right(left(code, piece_end), coalesce(width, piece_end))",
-    )

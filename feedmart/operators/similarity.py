@@ -6,71 +6,112 @@ from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate, derive, project, spread
+from feedmart.operators.frames import aggregate, derive, project, spread, stack
 from feedmart.operators.lookups import lookup
+from feedmart.sources.scratch import Scratch
 
 MAX_EDITS = 2
 
-# A block with up to this many candidate names is compared directly; a larger one goes through signatures.
+# A group with up to this many candidate names is compared directly; a larger one is split.
 DIRECT_BLOCK_SIZE = 100
 
-# Names are cut into this many segments. Two edits damage at most two, and the others make a signature.
+# Texts are cut into this many segments. Two edits damage at most two, and the others make a signature.
 SEGMENTS = 6
 
+# Texts up to this length are not cut. They are filed under what is left of them without any two characters.
+SHORT_TEXT = 12
+
 _DAMAGED = list(combinations(range(SEGMENTS), MAX_EDITS))
 _GROWTH = [
     growth
     for growth in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=MAX_EDITS)
     if sum(map(abs, growth)) <= MAX_EDITS
 ]
+_GROUP = ["block", "signature"]
 
 
-def near_names(probes: DataFrame, candidates: DataFrame, direct_block_size: int = DIRECT_BLOCK_SIZE) -> DataFrame:
+def near_names(
+    probes: DataFrame, candidates: DataFrame, scratch: Scratch, direct_block_size: int = DIRECT_BLOCK_SIZE
+) -> DataFrame:
     """Every pair of a probe and a candidate in the same block whose names are within two edits.
 
-    In a large block a candidate is filed under a hash of what is left without each pair of its
-    segments. A probe tries the same for every way in which the two segments could have grown or
-    shrunk, so it meets only candidates that share two thirds of its text, and misses none.
-
     Args:
         probes: Columns ``block`` and ``name``.
         candidates: Columns ``block`` and ``candidate``.
+        scratch: Where the list of crowded groups is kept.
         direct_block_size: The most candidates that a probe is compared with unfiltered.
 
     Returns:
         Distinct rows of ``block``, ``name``, ``candidate`` and ``distance``.
     """
-    probes = probes.selectExpr("block", "name").dropna().distinct()
-    candidates = candidates.selectExpr("block", "candidate").dropna().distinct()
-    crowded = aggregate(candidates, ["block"], crowded=f"count(*) > {direct_block_size}").filter("crowded")
-    pairs = lookup(
-        _signatures(probes, "name", crowded, _GROWTH),
-        _signatures(candidates, "candidate", crowded, [(0, 0)]),
-        ["block", "signature"],
-        "inner",
-        nullable=["signature"],
-    )
-    measured = project(pairs, "block", "name", "candidate", distance=f"levenshtein(name, candidate, {MAX_EDITS})")
-    return measured.filter("distance >= 0").distinct()
+    pairs = candidate_pairs(probes, candidates, scratch, direct_block_size)
+    return derive(pairs, distance=f"levenshtein(name, candidate, {MAX_EDITS})").filter("distance >= 0").distinct()
 
 
-def _signatures(names: DataFrame, text: str, crowded: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
-    """One row per signature of each name. All names of a small block share a single signature.
+def candidate_pairs(
+    probes: DataFrame, candidates: DataFrame, scratch: Scratch, direct_block_size: int = DIRECT_BLOCK_SIZE
+) -> DataFrame:
+    """The pairs that have to be measured. They can repeat, and no pair within two edits is missing.
 
-    Segments ``a`` and ``b`` are left out, and ``size`` is the name's length before they grew.
+    In a crowded group a candidate is filed under a hash of what is left without each pair of its segments.
+    A probe tries the same for every way in which the two segments could have grown or shrunk. Both edits
+    then lie in the text that was left out, so a group that is still crowded, as with a chain's branches, is
+    split again on that text alone. It shrinks to a third each time, until single characters are left out,
+    and only names within four edits meet.
     """
+    sides = [
+        project(names.selectExpr("block", text).dropna().distinct(), "block", whole=text, rest=text, signature="0L")
+        for names, text in ((probes, "name"), (candidates, "candidate"))
+    ]
+    settled: list[list[DataFrame]] = [[], []]
+    while sides:
+        groups = aggregate(sides[1], _GROUP, names="count(*)", is_short=f"max(length(rest)) <= {SHORT_TEXT}")
+        crowded = scratch.materialize(groups.filter(f"names > {direct_block_size}").drop("names"))
+        kinds = {row.is_short for row in crowded.select("is_short").distinct().collect()}
+        marked = [lookup(side, crowded, _GROUP, nullable=_GROUP) if kinds else side for side in sides]
+        for entries, side in zip(settled, marked, strict=True):
+            entries.append(side.filter("is_short IS NULL").drop("is_short") if kinds else side)
+            entries += [_without_characters(side.filter("is_short"))] if True in kinds else []
+        growths = zip(marked, (_GROWTH, [(0, 0)]), strict=True)
+        sides = [_without_segments(side.filter("NOT is_short"), growth) for side, growth in growths if False in kinds]
+    asked = project(stack(settled[0]), *_GROUP, name="whole")
+    offered = project(stack(settled[1]), *_GROUP, candidate="whole")
+    return lookup(asked, offered, _GROUP, "inner", nullable=_GROUP).drop("signature")
+
+
+def _without_segments(entries: DataFrame, growths: list[tuple[int, ...]]) -> DataFrame:
+    """Each entry once for each two segments, ``a`` and ``b``. ``size`` is the text's length before they grew."""
     cuts = ", ".join(
         f"named_struct('a', {a}, 'b', {b}, 'grew_a', {grew_a}, 'grew_b', {grew_b})"
         for (a, b), (grew_a, grew_b) in product(_DAMAGED, growths)
     )
-    choices = f"inline_outer(IF(crowded, array({cuts}), NULL))"
-    placed = spread(lookup(names, crowded, ["block"]), "block", text)
-    cut = derive(placed.selectExpr("*", choices), size=f"length({text}) - grew_a - grew_b")
+    choices = spread(entries, "signature", "whole").selectExpr("*", f"inline(array({cuts}))")
 
     def start(segment: str) -> str:
         return f"int(size * ({segment}) DIV {SEGMENTS})"
 
-    head = f"left({text}, {start('a')})"
-    middle = f"substr({text}, {start('a + 1')} + grew_a + 1, {start('b')} - {start('a + 1')})"
-    tail = f"right({text}, size - {start('b + 1')})"
-    return project(cut, "block", text, signature=f"IF(crowded, xxhash64(size, a, b, {head}, {middle}, {tail}), 0)")
+    def between(first: str, last: str) -> str:
+        return f"substr(rest, {first} + 1, {last} - ({first}))"
+
+    cut = derive(
+        derive(choices, size="length(rest) - grew_a - grew_b"),
+        a_start=start("a"),
+        a_end=f"{start('a + 1')} + grew_a",
+        b_start=f"{start('b')} + grew_a",
+        b_end=f"{start('b + 1')} + grew_a + grew_b",
+    )
+    intact = f"left(rest, a_start), {between('a_end', 'b_start')}, substr(rest, b_end + 1)"
+    left_out = f"{between('a_start', 'a_end')} || {between('b_start', 'b_end')}"
+    return project(cut, "block", "whole", rest=left_out, signature=f"xxhash64(signature, size, a, b, {intact})")
+
+
+def _without_characters(entries: DataFrame) -> DataFrame:
+    """Each entry once for each text that remains without none, one or two of its characters."""
+
+    def deletions(text: str, first: str) -> str:
+        return f"transform(sequence({first}, length(rest) + 1), place -> overlay({text}, '', place, 1))"
+
+    twice = f"flatten(transform({deletions('rest', '1')}, (text, before) -> {deletions('text', 'before + 1')}))"
+    near = spread(entries.filter(f"length(rest) <= {SHORT_TEXT + MAX_EDITS}"), "signature", "whole")
+    variants = project(near, "block", "whole", "signature", rest=f"explode(array_distinct({twice}))")
+    return derive(variants, signature="xxhash64(signature, rest)")

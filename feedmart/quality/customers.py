@@ -77,6 +77,6 @@ def near_name_org_candidates(
     nearby = lookup(sites, entries.selectExpr("block").distinct(), ["block"], "left_semi").distinct()
     namesakes = tables.scratch.materialize(best(nearby, "block, candidate", "org_id").drop("position"))
 
-    matches = lookup(near_names(entries, namesakes), namesakes, ["block", "candidate"], "inner")
+    matches = lookup(near_names(entries, namesakes, tables.scratch), namesakes, ["block", "candidate"], "inner")
     offers = lookup(entries, best(matches, "block, name", "distance, org_id"), ["block", "name"], "inner")
     return best(aggregate(offers, ["source_key", "org_id"], distance="min(distance)"), "source_key", "distance, org_id")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import statistics
+import string
 from itertools import accumulate, groupby, pairwise
 from random import Random
 
@@ -15,10 +16,10 @@ from feedmart.operators.frames import aggregate, subtotals
 from feedmart.operators.ids import assign_ids
 from feedmart.operators.lookups import first_match, lookup, unique_match
 from feedmart.operators.merges import added, merge_changes, overwritten, without_rows
-from feedmart.operators.prefixes import match_prefixes
+from feedmart.operators.prefixes import anchored_pairs, match_prefixes
 from feedmart.operators.quantiles import lower_median
 from feedmart.operators.running import running_totals
-from feedmart.operators.similarity import near_names
+from feedmart.operators.similarity import candidate_pairs, near_names
 from feedmart.sources.scratch import Scratch
 from tests.builders import configured, rows_of
 
@@ -95,8 +96,18 @@ def test_prefix_patterns_match_as_regular_expressions_would(spark):
     assert set(rows_of(found)) == set(expected)
 
 
+def test_short_wildcard_patterns_meet_only_the_codes_that_hold_their_literal(spark):
+    codes = spark.range(4000).selectExpr("id AS code_id", "format_string('P%04d', id) AS code")
+    texts = [None, "%", "__", *(f"%{number:02d}" for number in range(100))]
+    patterns = spark.createDataFrame([(text,) for text in texts], "pattern string")
+    assert anchored_pairs(patterns, codes).count() == 3 * 4000 + 3
+    counts = dict(rows_of(match_prefixes(patterns, codes), "pattern", "candidates"))
+    assert [counts[pattern] for pattern in (None, "%", "__")] == [4000] * 3
+    assert counts["%07"] == sum("07" in f"{number:04d}" for number in range(4000))
+
+
 @pytest.mark.parametrize("direct_block_size", [0, 50, 10_000])
-def test_near_names_are_exact_with_and_without_signatures(spark, direct_block_size):
+def test_near_names_are_exact_with_and_without_signatures(spark, scratch, direct_block_size):
     random = Random(2)
 
     def mistype(name):
@@ -115,11 +126,26 @@ def test_near_names_are_exact_with_and_without_signatures(spark, direct_block_si
     found = near_names(
         spark.createDataFrame([*probes, (None, "a"), ("x", None)], "block string, name string"),
         spark.createDataFrame([*candidates, *candidates, (None, "a")], "block string, candidate string"),
+        scratch,
         direct_block_size,
     )
     assert rows_of(found) == sorted(expected)
 
 
+def test_thousands_of_a_chains_branches_at_one_postcode_are_not_all_compared(spark, scratch):
+    random = Random(5)
+    towns = sorted({random_text(random, string.ascii_uppercase, 6, 6) for _ in range(3000)})
+    names = [("x", f"THE GREAT NORTHERN PHARMACY CHAIN {town}") for town in towns]
+    candidates = spark.createDataFrame(names, "block string, candidate string")
+    probes = candidates.limit(60).selectExpr("block", "replace(left(candidate, 39), 'GREAT', 'GREET') AS name")
+    probes = scratch.materialize(probes.union(candidates.limit(60)))
+    everything = probes.join(candidates, "block").selectExpr("*", "levenshtein(name, candidate, 2) AS distance")
+    assert rows_of(near_names(probes, candidates, scratch)) == rows_of(everything.filter("distance >= 0"))
+    compared = rows_of(candidate_pairs(probes, candidates, scratch))
+    assert len(set(compared)) < 120 * 10
+    assert len(compared) < 120 * 1000
+
+
 def test_components_cover_long_chains_hubs_and_cycles(spark, scratch):
     random = Random(3)
     shuffled = random.sample(range(1000, 1200), 200)
