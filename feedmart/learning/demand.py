@@ -1,8 +1,8 @@
 """A two-week forecast of each item's daily street demand.
 
 Demand is modelled as an item's level times a weekday factor that all items share. The level is the
-weighted median of the recent days, which minimises the absolute error: a mistyped quantity does not
-move it, and an item that sells on few days is forecast at 0.
+median of all earlier days, weighted by a decay with their age. A median minimises the absolute error: a
+mistyped quantity does not move it, and an item that sells on few days is forecast at 0.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from feedmart.settings import DEFAULTS, Settings
 
 WEEK = 7
 HORIZON = 2 * WEEK
-HISTORY = 4 * WEEK
+
+# A day counts half as much as one that is this many days younger.
+HALF_LIFE = 4 * WEEK
 
 
 def forecast_item_demand(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -27,14 +29,14 @@ def forecast_item_demand(spark: SparkSession, data_dir: str, settings: Settings
     The baseline repeats the last week that the forecast may know.
     """
     feed = open_feed(spark, data_dir, settings)
-    report_date = file_span(feed.tables).last
-    origin = f"date_sub({report_date}, {HORIZON - 1})"
-    lines = feed.staged(STREET).filter(f"nordic_item_number IS NOT NULL AND day <= {report_date}")
-    # Day 0 is the first to be forecast. Days before the history only show that an item exists, so they share a number.
-    day_number = f"greatest(datediff(day, {origin}), {-HISTORY - 1})"
-    days = aggregate(lines, ["nordic_item_number", f"{day_number} AS day_number"], qty=total("qty", QTY))
+    span = file_span(feed.tables)
+    origin = f"date_sub({span.last}, {HORIZON - 1})"
+    lines = feed.staged(STREET).filter(f"nordic_item_number IS NOT NULL AND day <= {span.last}")
+    # Day 0 is the first to be forecast.
+    days = aggregate(lines, ["nordic_item_number", f"datediff(day, {origin}) AS day_number"], qty=total("qty", QTY))
+    first_file = spark.sql(f"SELECT coalesce(datediff({span.first}, {origin}), 0)").first()[0]
     return project(
-        forecast(feed.tables.scratch.materialize(days)),
+        forecast(feed.tables.scratch.materialize(days), first_file),
         "nordic_item_number",
         sales_date=f"date_add({origin}, day_number)",
         actual_qty="coalesce(demand[day_number], 0)",
@@ -43,44 +45,49 @@ def forecast_item_demand(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def forecast(days: DataFrame) -> DataFrame:
-    """Each known item's ``forecast_qty`` for the day numbers from 0, learned from its ``qty`` on the negative ones."""
+def forecast(days: DataFrame, first_file: int) -> DataFrame:
+    """Each known item's ``forecast_qty`` for the day numbers from 0, learned from its ``qty`` on the negative ones.
+
+    From the day of the first file on, a day without a row had no demand. Earlier days count where they have a row.
+    """
     factors = weekday_factors(days)
-    # An item has one row per day of the history and the horizon, so its list is short.
+    by_weekday = f"array({', '.join(f'{factor}D' for factor in factors)})"
+    covered = sum(factors[day % WEEK] * 2 ** (day / HALF_LIFE) for day in range(first_file, 0))
+    # An item has at most one row per day, however much it sells.
     series = aggregate(
         days,
         ["nordic_item_number"],
         demand="map_from_entries(collect_list(struct(day_number, qty)))",
         known="min(day_number) < 0",
     )
-    levels = project(series.filter("known"), "nordic_item_number", "demand", level=_level(factors))
+    levels = project(series.filter("known"), "*", level=_level(by_weekday, first_file, covered))
     ahead = project(levels, "*", day_number=f"explode(sequence(0, {HORIZON - 1}))")
-    by_weekday = f"array({', '.join(f'{factor}D' for factor in factors)})"
     return project(ahead, "*", forecast_qty=f"level * {by_weekday}[day_number % {WEEK}]")
 
 
 def weekday_factors(days: DataFrame) -> list[float]:
-    """Each weekday's share of the recent demand for all items, starting with the weekday of day 0."""
-    recent = days.filter(f"day_number BETWEEN {-HISTORY} AND -1 AND qty > 0")
-    totals = dict(aggregate(recent, [f"pmod(day_number, {WEEK}) AS weekday"], qty="sum(qty)").collect())
-    return [float(totals[weekday] / sum(totals.values())) if weekday in totals else 0.0 for weekday in range(WEEK)]
-
-
-def _level(factors: list[float]) -> str:
-    """SQL for the median of the levels that the recent days imply, each day weighing as much as its factor."""
-    weights = {day: factors[day % WEEK] for day in range(-HISTORY, 0) if factors[day % WEEK]}
-    if not weights:
-        return "0D"
-    days = ", ".join(f"named_struct('number', {day}, 'weight', {weight}D)" for day, weight in weights.items())
-    implied = f"""array_sort(transform(
-        array({days}),
-        day -> named_struct('level', greatest(double(demand[day.number]), 0D) / day.weight, 'weight', day.weight)
-    ))"""
-    half = sum(weights.values()) / 2
+    """Each weekday's share of the decayed demand for all items, starting with the weekday of day 0."""
+    # Decimals add up to the same total in any order.
+    decayed = f"sum(CAST(qty * pow(2, day_number / {HALF_LIFE}) AS decimal(28,9)))"
+    earlier = days.filter("day_number < 0 AND qty > 0")
+    totals = dict(aggregate(earlier, [f"pmod(day_number, {WEEK}) AS weekday"], qty=decayed).collect())
+    return [float(totals[weekday] / sum(totals.values())) if totals.get(weekday) else 0.0 for weekday in range(WEEK)]
+
+
+def _level(by_weekday: str, first_file: int, covered: float) -> str:
+    """SQL for the median of the levels that an item's days imply. A day weighs its factor times its decay.
+
+    Days are taken from the highest level down, so those without demand need no rows. ``covered`` is the
+    weight of all days from the first file on.
+    """
+    factor = f"{by_weekday}[pmod(day.key, {WEEK})]"
+    weight = f"{factor} * pow(2, day.key / {HALF_LIFE})"
+    earlier = f"array_sort(filter(map_entries(demand), day -> day.key < 0 AND {factor} > 0))"
+    half = f"aggregate({earlier}, {covered}D, (sum, day) -> sum + IF(day.key < {first_file}, {weight}, 0D)) / 2"
+    implied = f"transform({earlier}, day -> struct(greatest(day.value, 0) / {factor} AS level, {weight} AS weight))"
     return f"""aggregate(
-        {implied},
-        named_struct('level', 0D, 'weight', 0D),
-        (below, day) -> IF(
-            below.weight >= {half}D, below, named_struct('level', day.level, 'weight', below.weight + day.weight)
-        )
-    ).level"""
+        sort_array({implied}, false),
+        struct(0D AS level, {half} AS lacking),
+        (above, day) -> IF(above.lacking < 0, above, struct(day.level, above.lacking - day.weight AS lacking)),
+        above -> IF(above.lacking < 0, above.level, 0D)
+    )"""

@@ -31,7 +31,7 @@ FEATURES = {
     "distance": "min(distance)",
     "same_postcode": "int(bool_or(same_postcode))",
     "same_brick": "int(bool_or(same_brick))",
-    "namesakes": "least(min(namesakes), 5) - 1",
+    "namesakes": "int(ceil(log2(min(namesakes))))",
     "short_name": "int(max(length(name)) < 6)",
 }
 
@@ -96,24 +96,25 @@ def _sites(tables: Tables) -> DataFrame:
 def _candidate_pairs(entries: DataFrame, tables: Tables) -> DataFrame:
     """One row of features per key and candidate.
 
-    Namesakes in one place cannot be told apart, so the lowest id stands for them, with their number.
+    Namesakes in one place and brick cannot be told apart, so the lowest id stands for them, with their number.
+    For an entry of another brick, all namesakes at the postcode are equally likely.
     """
     sites = tables.scratch.materialize(_sites(tables))
 
-    def namesakes(place: str) -> DataFrame:
-        return aggregate(
-            sites,
-            [place, "candidate"],
-            org_id="min(org_id)",
-            namesakes="count(DISTINCT org_id)",
-            its_brick="min_by(org_brick, org_id)",
-        )
-
-    near = lookup(near_names(entries, sites, tables.scratch), namesakes("block"), ["block", "candidate"], "inner")
-    at_postcode = derive(lookup(entries, near, ["block", "name"], "inner"), same_postcode="true")
+    def namesakes(*place: str) -> DataFrame:
+        return aggregate(sites, [*place, "candidate"], org_id="min(org_id)", namesakes="count(DISTINCT org_id)")
+
+    by_brick = derive(namesakes("block", "org_brick"), at_postcode="sum(namesakes) OVER (PARTITION BY block, candidate)")
+    near = lookup(near_names(entries, sites, tables.scratch), by_brick, ["block", "candidate"], "inner")
+    at_postcode = derive(
+        lookup(entries, near, ["block", "name"], "inner"),
+        same_postcode="true",
+        same_brick="(brick_number = org_brick) IS TRUE",
+        namesakes="IF(brick_number = org_brick, namesakes, at_postcode)",
+    )
     local = namesakes("org_brick AS brick_number").withColumnRenamed("candidate", "name")
-    in_brick = derive(lookup(entries, local, ["brick_number", "name"], "inner"), same_postcode="false", distance="0")
-    found = derive(stack([at_postcode, in_brick]), same_brick="(brick_number = its_brick) IS TRUE")
+    in_brick = lookup(entries, local, ["brick_number", "name"], "inner")
+    found = stack([at_postcode, derive(in_brick, same_postcode="false", same_brick="true", distance="0")])
     return aggregate(found, ["source_key", "role", "true_org_id", "org_id"], **FEATURES)
 
 

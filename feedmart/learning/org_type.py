@@ -22,8 +22,8 @@ TRAITS = {
     "document": "document_type",
 }
 
-# An organisation weighs as this many lines at most, so that one giant customer does not define its type.
-FULL_WEIGHT_LINES = 40
+# One buyer's lines resemble each other. Together they weigh as this, so that a giant does not define its type.
+ORG_WEIGHT = "pow(ln(1 + lines), 2) + 1"
 SMOOTHING = 0.5
 
 # Weights and scores are added as whole numbers of this many per unit, so that no sum depends on the order of rows.
@@ -44,13 +44,13 @@ def buying_profiles(feed: Feed) -> DataFrame:
     observed = bought.unpivot(["org_id", "copies"], list(TRAITS), "trait", "value")
     counts = aggregate(observed, ["org_id", "trait", "value"], copies="sum(copies)")
     sized = derive(counts, lines=f"sum(copies) OVER (PARTITION BY org_id) DIV {len(TRAITS)}")
-    weighted = derive(sized, weight=f"bigint({UNIT} * copies * least(1D, {FULL_WEIGHT_LINES} / lines))").drop("copies")
+    weighted = derive(sized, weight=f"bigint({UNIT} * copies * ({ORG_WEIGHT}) / lines)").drop("copies")
     totalled = derive(weighted, org_weight="sum(weight) OVER (PARTITION BY org_id)")
     return totalled.join(feed.tables.read("org").selectExpr("org_id", "org_type AS known_type"), "org_id", "left")
 
 
 def predict_types(profiles: DataFrame) -> DataFrame:
-    """The likeliest type of each profiled organisation, as learned from all other organisations of known type."""
+    """The likeliest type of each profiled organisation, as learned from the others of known type; null without any."""
     labelled = profiles.filter("known_type IS NOT NULL").withColumnRenamed("known_type", "type")
     evidence = aggregate(labelled, ["type", "trait", "value"], seen_weight="sum(weight)")
     sizes = aggregate(labelled, ["type"], orgs="count(DISTINCT org_id)", type_weight="sum(weight)")
@@ -70,5 +70,5 @@ def predict_types(profiles: DataFrame) -> DataFrame:
         score=f"ln(min({of_others('orgs', '1')})) + sum(bigint(weight * ln(({seen}) / ({out_of})))) / {UNIT}",
     )
     relative = derive(scores, odds=f"bigint({UNIT} * exp(score - max(score) OVER (PARTITION BY org_id)))")
-    confidence = f"IF(count(type) = 0, NULL, coalesce({UNIT} / sum(odds), 0D))"
-    return aggregate(relative, keys, predicted_type="max_by(type, (score, type))", confidence=confidence)
+    likeliest = "max_by(type, (score, type)) FILTER (WHERE score IS NOT NULL)"
+    return aggregate(relative, keys, predicted_type=likeliest, confidence=f"{UNIT} / sum(odds)")

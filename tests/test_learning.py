@@ -9,11 +9,11 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from feedmart.learning.demand import forecast_item_demand
+from feedmart.learning.demand import HORIZON, forecast, forecast_item_demand
 from feedmart.learning.org_match import learn_org_match
 from feedmart.learning.org_type import learn_org_type
 from feedmart.learning.segments import MEASURES, segment_customers
-from tests.builders import INPUT_TABLES, MASTER_DATA, PHARMACY, configured, line, link, rows_of
+from tests.builders import INPUT_TABLES, PHARMACY, configured, line, link, rows_of
 from tests.compare import Oracle
 
 MODELS = [learn_org_match, learn_org_type, forecast_item_demand, segment_customers]
@@ -77,6 +77,21 @@ def test_nothing_is_suggested_without_links_to_learn_from(spark, make_tables):
     assert rows_of(learn_org_match(spark, data_dir)) == [("42", "held", None, None)]
 
 
+def test_a_mistyped_name_finds_the_namesake_in_the_right_brick(spark, make_tables):
+    # Each postcode has two Oaks. The directory means the second, which lies in the entry's brick.
+    shops = range(10, 30)
+    orgs = [{"org_id": 2 * n + i, "short_name": "Oakwood", "brick_area_id": (99, 1)[i]} for n in shops for i in (0, 1)]
+    data_dir = make_tables(
+        org=orgs,
+        org_address=[{"org_id": org["org_id"], "postcode": str(org["org_id"] // 2)} for org in orgs],
+        customer_directory=[
+            {"customer_key": f"{n:08d}", "name": "Oakwod", "postcode": str(n), "region": "1"} for n in shops
+        ],
+        xref=[link("FEED", "ORG", 10, None, "H"), *(link("FEED", "ORG", n, 2 * n + 1) for n in shops[1:])],
+    )
+    assert rows_of(learn_org_match(spark, data_dir), "source_key", "suggested_org_id") == [("10", 21)]
+
+
 def test_predicted_types_beat_the_commonest_and_ignore_the_organisations_own(spark, larger_sample_dir, altered):
     predictions = learn_org_type(spark, larger_sample_dir).collect()
     expected = Oracle(larger_sample_dir).rows(
@@ -95,9 +110,9 @@ def test_predicted_types_beat_the_commonest_and_ignore_the_organisations_own(spa
     assert again.asDict() == unsure.asDict() | {"known_type": "NEW"}
 
 
-def test_a_type_is_predicted_only_if_some_type_is_known(spark, make_tables):
+def test_a_type_is_predicted_only_if_another_organisations_is_known(spark, make_tables):
     assert rows_of(learn_org_type(spark, make_tables(feed=[line()], org=[]))) == [(PHARMACY, None, 1, None, None)]
-    assert rows_of(learn_org_type(spark, make_tables(feed=[line()]))) == [(PHARMACY, "CP", 1, "CP", 0)]
+    assert rows_of(learn_org_type(spark, make_tables(feed=[line()]))) == [(PHARMACY, "CP", 1, None, None)]
 
 
 def test_forecasts_beat_last_week_and_zero_without_seeing_the_test_days(spark, larger_sample_dir, altered):
@@ -112,6 +127,15 @@ def test_forecasts_beat_last_week_and_zero_without_seeing_the_test_days(spark, l
     assert rows_of(forecast_item_demand(spark, boom).drop("actual_qty")) == rows_of(forecasts.drop("actual_qty"))
 
 
+def test_days_older_than_a_month_still_count_for_a_forecast(spark):
+    def level(earlier_qty):
+        days = [(1, day, earlier_qty if day < -28 else 4 + 4 * (day % 2)) for day in range(-84, 0)]
+        demand = spark.createDataFrame(days, "nordic_item_number bigint, day_number int, qty int")
+        return sum(row.forecast_qty for row in forecast(demand, -84).collect()) / HORIZON
+
+    assert level(4) < 5.5 < 6.5 < level(8)
+
+
 def test_forecasts_come_with_the_true_demand_and_baseline(spark, sample_dir):
     expected = Oracle(sample_dir).rows("""
         WITH demand AS (SELECT nordic_item_number AS item, day, sum(qty) AS qty FROM street_lines GROUP BY ALL)
