@@ -75,8 +75,27 @@ def undisputed_suggestions(entries: DataFrame, tables: Tables) -> DataFrame:
     return project(unlinked, "customer_key", org_id="low")
 
 
-def linked_holds(decisions: DataFrame, tables: Tables) -> DataFrame:
-    """The holds on the decided customer keys, turned into links with flag L."""
-    chosen = aggregate(decisions, ["customer_key AS source_key"], org_id="min(org_id)").filter("org_id IS NOT NULL")
-    decided = lookup(crosswalk.holds(tables, "ORG"), chosen, ["source_key"], "inner")
-    return derive(decided, target_id="org_id", hold_flag="'L'")
+def weighed_decisions(decisions: DataFrame, tables: Tables) -> DataFrame:
+    """One row per decided ``source_key``, with its ``chosen`` organisation and whether that would be ``lost``.
+
+    It is lost if the decisions disagree, or if a link to another organisation would still come first.
+    """
+    decided = decisions.filter("customer_key IS NOT NULL AND org_id IS NOT NULL")
+    keys = aggregate(decided, ["customer_key"], chosen="min(org_id)", other="max(org_id)")
+    holds = aggregate(crosswalk.holds(tables, "ORG"), ["source_key AS customer_key"], first_hold="min(xref_id)")
+    stays_first = "customer_link IS NOT NULL AND (first_hold < customer_link) IS NOT TRUE"
+    return project(
+        lookup(crosswalk.with_customer(keys, tables), holds, ["customer_key"]),
+        "chosen",
+        source_key="customer_key",
+        lost=f"chosen != other OR ({stays_first} AND NOT org_id <=> chosen)",
+        is_unlisted="customer_link IS NULL AND first_hold IS NULL",
+    )
+
+
+def decided_links(decisions: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """For weighed decisions: their holds turned into links with flag L, and new links for keys without a hold."""
+    held = lookup(crosswalk.holds(tables, "ORG"), decisions, ["source_key"], "inner")
+    entries = project(decisions.filter("is_unlisted"), "source_key", target_table="'ORG'", target_id="chosen")
+    unlisted = crosswalk.new_links(entries, tables.settings)
+    return derive(held, target_id="chosen", hold_flag="'L'"), derive(unlisted, hold_flag="'L'")

@@ -120,17 +120,20 @@ def sell_in_vs_sell_out(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def abc_product_classes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Products ranked by street value: class A makes up the first 80% of it, B the next 15%, and C the rest."""
+    """Products ranked by street value: class A makes up the first 80% of it, B the next 15%, and C the rest.
+
+    Shares are of the positive values. A product that nets to nothing or less adds none, and is in class C.
+    """
     feed = open_feed(spark, data_dir, settings)
     scratch = feed.tables.scratch
     lines = feed.with_product(feed.staged(STREET)).filter("product_id IS NOT NULL")
     sold = aggregate(lines, ["product_id"], local_value=total(LOCAL_VALUE, VALUE))
-    products = scratch.materialize(sold.filter("local_value > 0"))
-    totals = {"position": "1", "reached": "local_value"}
+    products = scratch.materialize(derive(sold, earned="greatest(local_value, 0)"))
+    totals = {"position": "1", "reached": "earned"}
     ranked = running_totals(products, [], ["-local_value", "product_id"], totals, scratch)
-    before = "100 * (reached - local_value)"
+    before = "100 * (reached - earned)"
     return project(
-        ranked.withColumn("whole", aggregate(products, [], whole="sum(local_value)").scalar()),
+        ranked.withColumn("whole", aggregate(products, [], whole="sum(earned)").scalar()),
         "product_id",
         "position",
         "local_value",

@@ -10,6 +10,7 @@ from feedmart import link_customers, run_street_sales, run_worklist
 from feedmart.domain.feed import files_between
 from feedmart.domain.street import FACT_KEYS
 from feedmart.errors import MissingMasterData, WarehouseError
+from feedmart.reports.sales import abc_product_classes
 from feedmart.settings import DEFAULTS
 from tests.builders import BRICK, DEFAULT_BRICK, MASTER_DATA, PHARMACY, SEK, day, line, link, rows_of
 
@@ -81,6 +82,28 @@ def test_a_linked_customer_is_replayed_once_and_translated_once(spark, make_ware
     assert warehouse.read("steward_worklist").isEmpty()
 
 
+def test_no_decision_of_a_steward_is_lost(spark, make_warehouse):
+    warehouse = make_warehouse()
+
+    def decide(*decisions):
+        link_customers(warehouse, spark.createDataFrame(decisions, "customer_key string, org_id bigint"))
+
+    for _ in range(2):
+        decide(("42", PHARMACY), ("42", PHARMACY), ("43", None))
+    for contradictory in ([("42", 9)], [("44", 8), ("44", 9)]):
+        with pytest.raises(WarehouseError, match=contradictory[0][0]):
+            decide(("45", PHARMACY), *contradictory)
+    added = rows_of(warehouse.read("xref", "xref_id > 3"), "source_key", "target_id", "hold_flag")
+    assert added == [("42", PHARMACY, "L")]
+
+
+def test_products_that_net_to_nothing_or_less_are_in_class_c(spark, make_tables):
+    sales = {"AB1": [9], "AB2": [1, -1], "AB3": [-2]}
+    feed = [line(nordic_item_number=9, principal_item_number=code, qty=qty) for code in sales for qty in sales[code]]
+    classes = abc_product_classes(spark, make_tables(feed=feed, product=[{"product_code": code} for code in sales]))
+    assert rows_of(classes) == [(1, 1, 90, 1, "A"), (2, 2, 0, 1, "C"), (3, 3, -20, 1, "C")]
+
+
 def test_two_fitting_addresses_of_one_organisation_suggest_nothing(make_warehouse):
     visiting = {"address_id": 13, "org_id": PHARMACY, "address_type": "VISIT", "postcode": "11122"}
     warehouse = make_warehouse(
