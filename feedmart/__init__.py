@@ -3,12 +3,13 @@
 from feedmart.plans.backfill import run_backfill
 from feedmart.plans.consignment import CONSIGNMENT_SALES
 from feedmart.plans.daily import DAILY_FLOWS, run_daily_load
+from feedmart.plans.from_staging import load_from_staging
 from feedmart.plans.landing import land_files
 from feedmart.plans.lots import LOTS
 from feedmart.plans.prices import PRICES
 from feedmart.plans.stewardship import WORKLIST, link_customers, run_worklist
 from feedmart.plans.stock import STOCK
-from feedmart.plans.street_sales import STREET_SALES, run_street_sales
+from feedmart.plans.street_sales import STREET_SALES, retract_sales, run_street_sales
 from feedmart.plans.unload import unload
 from feedmart.session import build_session
 from feedmart.settings import RouteRule, Settings
@@ -30,6 +31,8 @@ __all__ = [
     "build_session",
     "land_files",
     "link_customers",
+    "load_from_staging",
+    "retract_sales",
     "run_backfill",
     "run_daily_load",
     "run_street_sales",

@@ -18,7 +18,7 @@ from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import literal
 from feedmart.functions.routes import ROUTES, Route, flows_of_line, is_data_line, multiplier_of, on_route
 from feedmart.functions.text import blank_to_null
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
 from feedmart.schemas import FEED_COLUMNS, WORKING_COLUMNS
 from feedmart.settings import DEFAULTS, Settings
@@ -83,6 +83,15 @@ class Feed:
         files = _once(lambda: dict(aggregate(census(), ["file_date"], checksum="sum(checksum)").collect()))
         return cls(rows, tables, item_products, files, file_by_file)
 
+    @classmethod
+    def in_staging(cls, tables: Tables, files: dict[date, int]) -> Feed:
+        """The lines of some files as the three staging tables hold them."""
+        staged = {route: tables.read(route.staging_table).drop("batch_id") for route in ROUTES}
+        feed = replace(cls.of(stack(staged.values()), tables), files=lambda: files)
+        for route, lines in staged.items():
+            feed = feed.reading(route, lines)
+        return feed
+
     @property
     def settings(self) -> Settings:
         """The site's settings."""

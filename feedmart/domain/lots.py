@@ -152,12 +152,12 @@ def lot_rejects(outcomes: DataFrame, settings: Settings) -> dict[str, DataFrame]
 
 def with_lot_link(rows: DataFrame, feed: Feed) -> DataFrame:
     """Add the ``lot_link`` and ``lot_id`` of each row's ``lot_code``, as the lot flow of its own run left them."""
-    tables = feed.tables
+    tables, since = feed.tables, feed.written_since()
     if not feed.file_by_file:
         return lookup(rows, crosswalk.lot_links(tables), ["lot_code"])
     usable = crosswalk.usable_rows(tables, feed.settings.feed_system, "LOT")
-    registered = project(tables.read("staged_lot", "outcome = 'new'"), target_id="new_lot_id", added=feed.written_since())
-    revived = project(tables.read("revived_link"), "xref_id", revived=feed.written_since())
+    registered = project(tables.read("staged_lot", "outcome = 'new'"), target_id="new_lot_id", added=since)
+    revived = project(tables.read("revived_link"), "xref_id", revived=since)
     dated = project(
         lookup(lookup(usable, registered, ["target_id"]), revived, ["xref_id"]),
         lot_code="source_key",

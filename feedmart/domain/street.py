@@ -10,17 +10,19 @@ from feedmart.domain import crosswalk, masters
 from feedmart.domain.feed import Feed
 from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import id_literal, literal
-from feedmart.functions.measures import EURO_VALUE, LOCAL_VALUE, strict_sum
+from feedmart.functions.measures import EURO_VALUE, LOCAL_VALUE, exact_plus, strict_sum
 from feedmart.functions.rejects import every_miss, miss
 from feedmart.functions.routes import STREET
 from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.lookups import lookup
 from feedmart.operators.merges import added
-from feedmart.schemas import QTY, VALUE
+from feedmart.schemas import QTY, TABLES, VALUE
 from feedmart.settings import Settings
 from feedmart.sources.tables import Tables
 
 FACT_KEYS = ("period_id", "area_id", "org_id", "currency_id", "product_group_id")
-FACT_UPDATES = added("qty", "local_value", "euro_value", "lines", "replayed_lines")
+FACT_MEASURES = {"qty": QTY, "local_value": VALUE, "euro_value": VALUE, "lines": "bigint", "replayed_lines": "bigint"}
+FACT_UPDATES = added(*FACT_MEASURES)
 
 IS_SALE = "period_id IS NOT NULL AND customer_link IS NOT NULL AND group_link IS NOT NULL"
 
@@ -70,11 +72,13 @@ def sales(feed: Feed) -> DataFrame:
     return derive(with_links(feed.staged(STREET), feed.tables).filter(IS_SALE), local_value=LOCAL_VALUE)
 
 
-def fact_rows(sold: DataFrame, tables: Tables, provider: int | None, replayed: bool = False) -> DataFrame:
-    """Roll keyed sales up to the fact's grain. One line of unknown value makes its row's value unknown."""
+def fact_rows(
+    sold: DataFrame, tables: Tables, provider: int | None, replayed: bool = False, per_file: bool = False
+) -> DataFrame:
+    """Roll keyed sales up to the fact's grain, or to each file's share of it. One unknown value makes a sum unknown."""
     totals = aggregate(
         sold,
-        ["day AS sales_date", *FACT_KEYS],
+        ["day AS sales_date", *FACT_KEYS, *["file_date"] * per_file],
         qty=strict_sum("qty", QTY),
         local_value=strict_sum(LOCAL_VALUE, VALUE),
         euro_value=strict_sum(EURO_VALUE, VALUE),
@@ -84,6 +88,27 @@ def fact_rows(sold: DataFrame, tables: Tables, provider: int | None, replayed: b
     return derive(masters.with_org_type(totals, tables), replayed_lines="lines" if replayed else "0L", **attributes)
 
 
+def without_shares(facts: DataFrame, retracted: DataFrame, remaining: DataFrame) -> DataFrame:
+    """The fact rows that the retracted shares went into, as they would be without them. Some have no ``lines`` left.
+
+    Known measures are reduced. An unknown one is summed anew from the remaining shares, if these explain all lines.
+    """
+    grain = TABLES["sales_fact"].grain
+    sums = {name: strict_sum(name, kind) for name, kind in FACT_MEASURES.items()}
+
+    def totals(shares: DataFrame, name: str) -> DataFrame:
+        return project(aggregate(shares, grain, **sums), *grain, **{name: f"struct({', '.join(sums)})"})
+
+    touched = lookup(facts, totals(retracted, "gone"), grain, "inner", nullable=grain)
+    unknown = touched.filter(" OR ".join(f"{name} IS NULL" for name in sums)).selectExpr(*grain)
+    rest = totals(lookup(remaining, unknown, grain, "left_semi", nullable=grain), "rest")
+    reduced = {
+        name: f"coalesce({exact_plus(name, f'-gone.{name}')}, IF(rest.lines = lines - gone.lines, rest.{name}, NULL))"
+        for name in sums
+    }
+    return derive(lookup(touched, rest, grain, nullable=grain), **reduced).drop("gone", "rest")
+
+
 def feed_facts(feed: Feed) -> DataFrame:
     """The fact rows of all the feed's sales."""
     seller = Seller.find(feed.tables)

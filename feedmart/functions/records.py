@@ -14,7 +14,7 @@ from feedmart.functions.literals import literal
 from feedmart.schemas import FILE_COLUMNS
 
 # Characters that a line-based reader would cut at or drop, and the escape sign itself, as percent escapes.
-ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "﻿": "%EF%BB%BF"}
+ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
 
 
 def raw_fields(text: str, delimiter: str) -> str:

@@ -23,4 +23,5 @@ def land_deliveries(spark: SparkSession, data_dir: str, settings: Settings = DEF
         derive(tables.scan("feed"), line_number=LINE_NUMBER, status="'landed'"),
         project(tables.read("damaged_line"), "file_date", "line_number", status="'quarantined'"),
     ]
-    return lookup(stack(lines), landed, ["file_date"], "inner").select(*DELIVERY, "line_number", "status", *FILE_COLUMNS)
+    delivered = lookup(stack(lines), landed, ["file_date"], "inner")
+    return delivered.select(*DELIVERY, "line_number", "status", *FILE_COLUMNS)

@@ -15,7 +15,7 @@ from feedmart.operators.lookups import lookup
 from feedmart.plans.flow import SCREENING, Flow
 from feedmart.plans.staging import as_pending
 from feedmart.plans.stewardship import link_customers, run_worklist
-from feedmart.plans.street_sales import STAGING, run_street_sales
+from feedmart.plans.street_sales import STAGING, retract_sales, run_street_sales
 from feedmart.schemas import QTY, VALUE
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.batch import Batch
@@ -42,6 +42,19 @@ def merge_street_sales_file(spark: SparkSession, data_dir: str, settings: Settin
     return project(warehouse.read("sales_fact"), *street.FACT_KEYS, *MEASURES, change=change_by(batch_id))
 
 
+def retract_sales_file(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each row of the loaded sales fact after the first and the last file are taken out: kept, updated or deleted."""
+    warehouse = trial_warehouse(spark, data_dir, settings)
+    loaded_by = run_street_sales(warehouse)
+    before = warehouse.read("sales_fact").selectExpr("sales_id", *street.FACT_KEYS)
+    for file_date in filter(None, warehouse.read("feed").selectExpr("min(file_date)", "max(file_date)").first()):
+        retract_sales(warehouse, file_date)
+    change = f"IF(updated_batch_id > {loaded_by}, 'updated', 'kept')"
+    after = project(warehouse.read("sales_fact"), "sales_id", *MEASURES, change=change)
+    compared = before.join(after, "sales_id", "left")
+    return project(compared, *street.FACT_KEYS, *MEASURES, change="coalesce(change, 'deleted')")
+
+
 def pending_street_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The street lines that a load leaves in staging for replay, and what each waits for."""
 

@@ -104,13 +104,13 @@ def _candidate_pairs(entries: DataFrame, tables: Tables) -> DataFrame:
     def namesakes(*place: str) -> DataFrame:
         return aggregate(sites, [*place, "candidate"], org_id="min(org_id)", namesakes="count(DISTINCT org_id)")
 
-    by_brick = derive(namesakes("block", "org_brick"), at_postcode="sum(namesakes) OVER (PARTITION BY block, candidate)")
+    by_brick = derive(namesakes("block", "org_brick"), in_all="sum(namesakes) OVER (PARTITION BY block, candidate)")
     near = lookup(near_names(entries, sites, tables.scratch), by_brick, ["block", "candidate"], "inner")
     at_postcode = derive(
         lookup(entries, near, ["block", "name"], "inner"),
         same_postcode="true",
         same_brick="(brick_number = org_brick) IS TRUE",
-        namesakes="IF(brick_number = org_brick, namesakes, at_postcode)",
+        namesakes="IF(brick_number = org_brick, namesakes, in_all)",
     )
     local = namesakes("org_brick AS brick_number").withColumnRenamed("candidate", "name")
     in_brick = lookup(entries, local, ["brick_number", "name"], "inner")

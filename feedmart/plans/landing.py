@@ -74,7 +74,8 @@ def _numbered_lines(batch: Batch, source: str | DataFrame, layout: FileLayout) -
 
 def _with_latest_landed(recorded: DataFrame, arrived: DataFrame, only_whole: bool) -> DataFrame:
     """The record of deliveries with those that have arrived. One that arrives without a number is the latest."""
-    known = stack([derive(recorded, is_new="false"), derive(arrived, is_new="true", landed=f"whole OR {not only_whole}")])
+    arrived = derive(arrived, is_new="true", landed="whole" if only_whole else "true")
+    known = stack([derive(recorded, is_new="false"), arrived])
     lateness = "is_new AND delivery_no IS NULL DESC, delivery_no DESC NULLS LAST, is_new DESC"
     is_latest = f"row_number() OVER (PARTITION BY file_date ORDER BY landed DESC, {lateness}) = 1"
     version = "row_number() OVER (PARTITION BY file_date, delivery_no ORDER BY batch_id DESC)"

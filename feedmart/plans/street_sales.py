@@ -9,6 +9,7 @@ so just the pending lines are stored with the columns that no rule reads.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 from typing import Literal
 
@@ -19,18 +20,20 @@ from feedmart.domain.feed import Feed
 from feedmart.domain.translation import CODES
 from feedmart.errors import WarehouseError
 from feedmart.functions.keys import customer_key, item_key
-from feedmart.functions.literals import literal
+from feedmart.functions.literals import literal, one_of
 from feedmart.functions.routes import STREET
 from feedmart.operators.frames import aggregate, derive, project, stack
+from feedmart.operators.lookups import lookup
 from feedmart.plans.flow import Flow, check_dates, require
 from feedmart.plans.quarantine import quarantine
 from feedmart.plans.staging import PENDING, in_last_run
 from feedmart.schemas import TABLES
-from feedmart.sources.batch import Batch
+from feedmart.sources.batch import Batch, partitions_of
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
 STAGING = STREET.staging_table
+RETRACTION = "RTRC"
 BOOKMARK = "street_sales_staged_by"
 REPLACED, FIRST_PORTION = PENDING - 1, PENDING + 1
 
@@ -75,6 +78,32 @@ def run_street_sales(
     return batch.batch_id
 
 
+def retract_sales(warehouse: Warehouse, file_date: date) -> int:
+    """Take one file out of the sales fact, as if it had never been loaded, and return the batch id.
+
+    What goes is what the file's loads and replays added, whatever has become of the feed and the crosswalk
+    since. Rows that no other file added to are deleted; the others keep their id and batch id. The file's
+    pending lines go too, and it no longer counts as loaded by this flow. Its rejects and holds stay on record.
+    """
+    of_file = f"file_date = {literal(file_date)}"
+    with warehouse.run(RETRACTION) as batch:
+        tables = batch.tables
+        _refuse_open_portions(tables)
+        shares = tables.scratch.materialize(tables.read("sales_share", of_file))
+        days = [row.sales_date for row in shares.select("sales_date").distinct().collect()]
+        if days:
+            remaining = tables.read("sales_share", f"{one_of('sales_date', days)} AND NOT {of_file}")
+            reduced = street.without_shares(batch.stored_around("sales_fact", shares), shares, remaining)
+            reduced = tables.scratch.materialize(reduced.drop("updated_batch_id"))
+            ids, weeks = project(reduced, "sales_id", is_reduced="true"), partitions_of("sales_fact", shares)
+            batch.delete("sales_fact", "is_reduced", lambda facts: lookup(facts, ids, ["sales_id"]), weeks)
+            batch.append("sales_fact", reduced.filter("NOT lines <=> 0"))
+            batch.delete("sales_share", of_file)
+        batch.delete(STAGING, of_file)
+        batch.delete("loaded_file", f"{of_file} AND flow = {literal(STREET.flow)}")
+    return batch.batch_id
+
+
 def load_sales(
     batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None, keep_pending: bool = False
 ) -> None:
@@ -155,6 +184,7 @@ def _load_portion(batch: Batch, staged: DataFrame, portion: int, seller: street.
     sold = staged.filter(f"portion = {portion}")
     facts = street.fact_rows(sold, batch.tables, seller.org_id, replayed)
     batch.merge("sales_fact", facts, street.FACT_UPDATES, scope=sold.selectExpr("day AS sales_date"))
+    batch.append("sales_share", street.fact_rows(sold, batch.tables, seller.org_id, replayed, per_file=True))
     batch.drop_partition(STAGING, str(portion))
 
 

@@ -255,6 +255,11 @@ CONTROL_TABLES = {
         id="message_id",
         grain=("reject_table", "reject_id"),
     ),
+    # What each file has added to each row of the sales fact, so that a file can be taken out again.
+    "sales_share": TableSpec(
+        _columns("file_date date, sales_date date, period_id, area_id, org_id, org_type, currency_id")
+        | _columns(f"product_group_id, {_SALES_MEASURES}, lines bigint, replayed_lines bigint, {_LINEAGE}")
+    ),
     "loaded_file": TableSpec(_columns(f"flow, file_date date, checksum bigint, {_LINEAGE}")),
     "event_log": TableSpec(_columns(f"flow, kind, src_seq bigint, severity, message, {_LINEAGE}")),
     "batch_audit": TableSpec(

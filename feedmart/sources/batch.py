@@ -140,7 +140,7 @@ class Batch:
         """The stored rows of the partitions that the given rows fall in."""
         if not (TABLES[table].placed_by_grain and self.tables.partitions(table)):
             return self.tables.read(table)
-        return self.tables.read(table, partitions=_partitions_of(table, rows))
+        return self.tables.read(table, partitions=partitions_of(table, rows))
 
     def stamp(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the source, batch, user and time columns that the table has and the rows lack."""
@@ -267,7 +267,7 @@ def partition_name(table: str) -> str:
     return f"coalesce(CAST({TABLES[table].partition} AS string), 'none')"
 
 
-def _partitions_of(table: str, rows: DataFrame) -> set[str]:
+def partitions_of(table: str, rows: DataFrame) -> set[str]:
     """The partitions that rows fall in. These are days, weeks or buckets, so there are few to collect."""
     return {row[0] for row in rows.selectExpr(partition_name(table)).distinct().collect()}
 

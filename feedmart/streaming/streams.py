@@ -19,7 +19,7 @@ from feedmart.streaming.runner import FeedStream
 
 
 def stage_arrivals(batch: Batch, feed: Feed) -> None:
-    """Append the routed and translated lines, in all their columns, to ``staged_line``, which is partitioned by flow."""
+    """Append the routed and translated lines, in all their columns, to ``staged_line``, which is kept by flow."""
     batch.append("staged_line", feed.staged_by_flow(all_columns=True))
 
 

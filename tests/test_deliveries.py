@@ -17,7 +17,7 @@ from feedmart.sources.warehouse import open_tables
 from tests.builders import configured, day, line, record, rows_of
 
 AWKWARD = [" ", "  ", ";", ",", '"', '""', "\\", "\\n", "\t", "%", "%0A", "%25", "#", "007", "Å", "😀", "NULL"]
-BREAKING = ["\n", "\r", "\r\n", "\0", "﻿"]
+BREAKING = ["\n", "\r", "\r\n", "\0", "\ufeff"]
 
 
 def whole(*records):
@@ -77,7 +77,8 @@ def test_several_tasks_read_one_plain_file_and_leave_its_percent_signs(spark, tm
 
 def test_carriage_returns_at_line_ends_and_other_character_sets_are_understood(spark, tmp_path):
     folder = deliver(tmp_path, 1)
-    (tmp_path / f"file_date={day(1)}" / "a.txt").write_bytes(f"{record(lot='Å\rÖ', product_class='RX')}\r\n".encode("latin-1"))
+    text = record(lot="Å\rÖ", product_class="RX") + "\r\n"
+    (tmp_path / f"file_date={day(1)}" / "a.txt").write_bytes(text.encode("latin-1"))
     landed = read_deliveries(spark, folder, FileLayout(encoding="ISO-8859-1"))
     assert rows_of(landed, "lot", "product_class") == [("Å\rÖ", "RX")]
 

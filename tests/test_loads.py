@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 
-from feedmart import DAILY_FLOWS, run_backfill, run_daily_load, unload
+from feedmart import DAILY_FLOWS, LOTS, STREET_SALES, load_from_staging, run_backfill, run_daily_load, unload
 from feedmart.domain.feed import files_between
-from feedmart.errors import WarehouseError
+from feedmart.errors import ChangedFiles, WarehouseError
 from feedmart.jobs.warehouse import backfill_warehouse
-from feedmart.plans.flow import Flow
+from feedmart.plans.flow import Flow, run_flows
+from feedmart.plans.from_staging import STAGING
 from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, TABLES
-from tests.builders import CUSTOMER, MASTER_DATA, day, line, link, price, rows_of, snapshot
+from tests.builders import CUSTOMER, MASTER_DATA, configured, day, line, link, price, rows_of, rule, snapshot
 from tests.messy import FIRST_FILE, messy_tables
 
 WRITTEN = [*FACT_TABLES, *REJECT_TABLES, *CONTROL_TABLES, "xref", "staged_stock", "staged_consignment", "staged_street"]
+THREE_FILES = [line(on, qty=qty) for on, qty in ((1, 1), (2, 10), (3, 100))]
 
 # Fresh ids and stamps differ from one load to another; only whether they are filled is compared.
 INCIDENTAL = {TABLES[table].id for table in WRITTEN} | {
@@ -55,6 +60,106 @@ def side_by_side(*loads):
             running.result()
 
 
+def packs_sold(warehouse):
+    return sum(qty for (qty,) in rows_of(warehouse.read("sales_fact"), "qty"))
+
+
+@contextmanager
+def logged_scans(spark, folder):
+    """Gives a list that is filled, on leaving, with the place of each file scan in Spark's event log."""
+    jvm, context, scans = spark._jvm, spark.sparkContext._jsc.sc(), []
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    arguments = ("load", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings)
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments, context.hadoopConfiguration())
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        with configured(spark, maxMetadataStringLength=1000):
+            yield scans
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    events = map(json.loads, (folder / "load").read_text().splitlines())
+    nodes = [event["sparkPlanInfo"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+    for node in nodes:
+        nodes += node["children"]
+        scans += [node["metadata"]["Location"]] if "Location" in node["metadata"] else []
+
+
+def test_a_daily_load_scans_the_feed_six_times_and_then_reads_staging(spark, make_warehouse, tmp_path):
+    warehouse = make_warehouse(feed=[line(lot="L001"), line(customer_number_1=42)])
+    with logged_scans(spark, tmp_path) as scans:
+        run_daily_load(warehouse.tables().scan("feed"), warehouse.location)
+    assert 0 < sum("/feed.parquet" in place for place in scans) <= 6
+    for table in ("staged_stock", "staged_consignment", "staged_street"):
+        assert any(f"/{table}/" in place for place in scans)
+
+
+def test_loading_from_staging_needs_neither_feed_nor_translations_and_happens_once(make_warehouse):
+    feed = [line(lot="L001", qty=3), line(2, document_type="CR", reason_code="R02"), line(2, customer_number_1=42)]
+    direct, staged = (make_warehouse(feed=feed, code_translation=[rule("SO", -2)]) for _ in range(2))
+
+    def stage_and_load():
+        run_flows(staged, [LOTS, STAGING])
+        with staged.change() as batch:
+            for table in ("feed", "code_translation"):
+                batch.delete(table, "true")
+        assert load_from_staging(staged) == load_from_staging(staged)
+
+    side_by_side(lambda: run_flows(direct, DAILY_FLOWS[1:5]), stage_and_load)
+    expected, found = content(direct), content(staged)
+    assert [table for table in expected if found[table] != expected[table]] == ["loaded_file"]
+
+
+def test_a_restart_with_another_feed_is_refused(make_warehouse):
+    warehouse = make_warehouse(feed=THREE_FILES)
+    first, second = (files_between(warehouse.read("feed"), day(on), day(on)) for on in (1, 2))
+    run_daily_load(first, warehouse.location, flows=[STREET_SALES])
+    for other, named in ((second, "2024-03-01, 2024-03-02"), (first.union(first), "2024-03-01")):
+        with pytest.raises(ChangedFiles, match=named):
+            run_daily_load(other, warehouse.location, restart=True, flows=[STREET_SALES])
+    assert packs_sold(warehouse) == 1
+
+
+def test_a_backfill_loads_a_late_file_skips_a_daily_one_and_refuses_a_changed_one(make_warehouse):
+    warehouse = make_warehouse(feed=THREE_FILES)
+    records = warehouse.read("feed")
+    run_daily_load(records.filter("qty = 1"), warehouse.location, flows=[STREET_SALES])
+    run_backfill(warehouse, records.filter("qty != 10"), flows=[STREET_SALES])
+    assert packs_sold(warehouse) == 101
+    with pytest.raises(ChangedFiles, match="2024-03-03"):
+        run_backfill(warehouse, records.replace(100, 200, "qty"), flows=[STREET_SALES])
+    for _ in range(2):
+        assert run_backfill(warehouse, records, flows=[STREET_SALES]) == day(3)
+        assert packs_sold(warehouse) == 111
+
+
+def test_lot_links_that_turn_valid_count_from_the_same_file_whatever_the_stretches(make_tables, make_warehouse):
+    # AAA confirms lot 7 in the first file. That links BBB, and moves CCC from 8 to 7 before it can confirm 8, so DDD
+    # stays unknown. EEE is registered as new, and moves to 9 once FFF has confirmed that in the second file.
+    links = [("AAA", 7, "V"), ("BBB", 7, "H"), ("CCC", 7, "H"), ("CCC", 8, "V"), ("DDD", 8, "H"), ("EEE", 9, None)]
+    good, bad = {"AAA": [1], "BBB": [3], "CCC": [2], "EEE": [1, 2, 3], "FFF": [2]}, {"BBB": [1, 2], "DDD": [3]}
+    feed = [line(on, lot=lot) for lot in good for on in good[lot]]
+    feed += [line(on, lot=lot, expiry_date=None) for lot in bad for on in bad[lot]]
+    xref = [*MASTER_DATA["xref"], *(link("FEED", "LOT", *row) for row in [*links, ("FFF", 9, "L")])]
+    data_dir, flows = make_tables(feed=feed, xref=xref), DAILY_FLOWS[1:4]
+    backfilled = {size: make_warehouse(data_dir) for size in (1, 2, 100)}
+    backfill = partial(run_backfill, records=backfilled[1].read("feed"), flows=flows)
+    side_by_side(*(partial(backfill, warehouse, files_per_stretch=size) for size, warehouse in backfilled.items()))
+
+    assert content(backfilled[1]) == content(backfilled[2]) == content(backfilled[100])
+    lot_id = "IF(lot_id > 9, 'new', CAST(lot_id AS string))"
+    for warehouse in backfilled.values():
+        masters = {"AAA": "7", "BBB": "7", "CCC": "7", "EEE": "new", "FFF": "9"}
+        assert dict(rows_of(warehouse.read("lot"), "lot_code", lot_id)) == masters
+        assert rows_of(warehouse.read("lot_reject"), "lot_code", "file_date") == [("BBB", day(1)), ("DDD", day(3))]
+        assert rows_of(warehouse.read("xref", "hold_flag = 'H'"), "source_key") == [("DDD",)]
+        for table in ("lot_stock", "shipment_line"):
+            moved = rows_of(warehouse.read(table, "lot_code IN ('BBB', 'EEE')"), "lot_code", "src_seq", lot_id)
+            assert [row[-1] for row in moved] == ["7", "7", "7", "new", "9", "9"]
+
+
 def test_a_restarted_load_ends_like_an_undisturbed_one(make_warehouse, messy_dir):
     undisturbed, restarted = make_warehouse(messy_dir), make_warehouse(messy_dir)
     records = undisturbed.tables().scan("feed")
@@ -139,7 +244,7 @@ def test_a_purge_takes_this_feeds_rows_and_only_those(make_warehouse):
 
     untouched = {"staged_stock": 3, "staged_consignment": 3, "staged_street": 1, "steward_worklist": 1}
     others = {"item_price": 1, "product_stock": 1, "stock_movement": 1}
-    street = {"sales_fact": 2, "sales_fact_reject": 1, "reject_message": 1}
+    street = {"sales_fact": 2, "sales_share": 2, "loaded_file": 2, "sales_fact_reject": 1, "reject_message": 1}
     unload(loaded, keep_street_sales=True)
     assert left_in(loaded) == untouched | others | street | {"xref": 7}
     for _ in range(2):

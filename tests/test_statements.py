@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedmart import catalog
 from feedmart.statements import statement_for, statement_path
@@ -42,6 +44,20 @@ UNSTATED = {
         "shipment_number": "count(DISTINCT shipment_number) = count(*)",
         "snapshot_id": "bool_and((snapshot_id IS NULL) = (stock_link = 'none'))",
     },
+    "reject_log": {"reject_id": "count(DISTINCT (reject_table, reject_id)) = count(reject_id) AND min(reject_id) > 0"},
+    "movement_ledger": {
+        "product_stock_id": "bool_and((product_stock_id IS NULL) = (level = 'lot'))",
+        "lot_stock_id": "count(DISTINCT lot_stock_id) = countif(level = 'lot')",
+    },
+    "link_inventory": {
+        "lot_id": "bool_and((lot_id IS NULL) = (lot_code IS NULL))",
+        "lot_stock_id": "count(lot_stock_id) = count(snapshot_lot_code) AND count(lot_stock_id) > 0",
+        "product_stock_id": "count(product_stock_id) = count(snapshot_product_id)",
+    },
+    "merge_lot_stock": {
+        "lot_stock_id": "count(DISTINCT lot_stock_id) = count(*)",
+        "stored_id": "bool_and(stored_id IS NOT DISTINCT FROM if(change = 'updated', lot_stock_id, NULL))",
+    },
     "restart_daily_load": {
         "batch_id": "count(DISTINCT batch_id) = count(*)",
         "error_message": "bool_and((error_message IS NULL) = (status = 'OK'))",
@@ -52,14 +68,32 @@ UNSTATED = {
 UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|Window .*\n.*Sort .*\n.*SinglePartition")
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def outcomes(spark, request):
-    """The result and plan of each selected case. Small queries mostly wait, so several run at a time."""
+    """The result of each selected case, with its plan and those of all its writes.
+
+    Small queries mostly wait, so several run at a time. A job description tells whose write it is.
+    """
+    plans = defaultdict(list)
+
+    def note_plan(rows):
+        plans[spark.sparkContext.getLocalProperty("spark.job.description")].append(plan_of(rows))
+
+    def noting(write):
+        def noted(writer, *arguments, **options):
+            note_plan(writer._df)
+            return write(writer, *arguments, **options)
+
+        return noted
 
     def run(name, data_dir):
-        result = QUERIES[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return result.toArrow(), plan
+        spark.sparkContext.setJobDescription(f"{name} {data_dir}")
+        note_plan(result := QUERIES[name](spark, data_dir))
+        return result.toArrow(), "\n".join(plans.pop(f"{name} {data_dir}"))
 
     selected = [
         item.callspec.params
@@ -67,11 +101,14 @@ def outcomes(spark, request):
         if item.module is request.module and hasattr(item, "callspec")
     ]
     threads = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): threads.submit(run, case["name"], request.getfixturevalue(case["data"]))
-        for case in selected
-    }
-    threads.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        for method in ("save", "parquet"):
+            patch.setattr(DataFrameWriter, method, noting(getattr(DataFrameWriter, method)))
+        yield {
+            (case["name"], case["data"]): threads.submit(run, case["name"], request.getfixturevalue(case["data"]))
+            for case in selected
+        }
+        threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", DATA)
@@ -84,6 +121,7 @@ def test_query_matches_its_statement_with_a_scalable_plan(outcomes, request, nam
         assert oracle.rows(f"SELECT {promise} FROM result", result=result) == [(True,)], promise
     assert result.num_rows or data != "messy_dir"
     assert not UNSCALABLE.search(plan)
+    assert name != "load_stock" or "Window" in plan
 
 
 def test_only_estimates_models_and_the_backfill_lack_a_statement():

@@ -10,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from feedmart import Warehouse, run_street_sales
 from feedmart.domain.street import FACT_KEYS
+from feedmart.plans.from_staging import STAGING
 from feedmart.schemas import FILE_COLUMNS
 from feedmart.streaming.runner import read_feed_stream
 from feedmart.streaming.streams import STREAMS
-from tests.builders import day, line, rows_of, snapshot, write_table
+from tests.builders import day, line, rows_of, rule, snapshot, write_table
 from tests.messy import messy_tables
 
 # Each stream's table, and its columns that don't depend on which micro-batch wrote a row.
@@ -78,3 +79,13 @@ def test_a_late_line_changes_neither_the_current_price_nor_the_counted_stock(spa
             query.awaitTermination()
     assert rows_of(warehouse.read("current_price"), "price_date", "unit_price") == [(day(5), 12)]
     assert rows_of(warehouse.read("stock_position").drop("product_id")) == [(day(5), 102, 1, 1)]
+
+
+def test_streamed_lines_are_staged_in_all_columns_like_those_of_a_load(spark, make_warehouse, tmp_path):
+    sent = line(vat_value=3, ean_code="0123", return_reason="Damaged")
+    warehouse = make_warehouse(feed=[sent], code_translation=[rule("SO", -1)])
+    STREAMS["staging"].catch_up(read_feed_stream(spark, arrive(tmp_path, [sent])), warehouse)
+    STAGING.run(warehouse)
+    streamed = warehouse.read("staged_line", "flow = 'CSTK'")
+    assert rows_of(streamed.drop("flow", "batch_id")) == rows_of(warehouse.read("staged_stock").drop("batch_id"))
+    assert rows_of(streamed, "vat_value", "ean_code") == [(-3, "0123")]

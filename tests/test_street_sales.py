@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from feedmart import link_customers, run_street_sales, run_worklist
+from feedmart import link_customers, retract_sales, run_street_sales, run_worklist
 from feedmart.domain.feed import files_between
 from feedmart.domain.street import FACT_KEYS
 from feedmart.errors import MissingMasterData, WarehouseError
@@ -82,6 +82,28 @@ def test_a_linked_customer_is_replayed_once_and_translated_once(spark, make_ware
     assert warehouse.read("steward_worklist").isEmpty()
 
 
+def test_a_retracted_file_takes_what_it_added_whatever_has_changed_since(spark, make_warehouse):
+    wrong = [line(qty=5, list_price_purchase=None), line(2, qty=7), *(line(customer_number_1=n) for n in (42, 43))]
+    feed = [line(qty=2), line(qty=-2), line(11), *(row | {"file_date": day(2)} for row in wrong)]
+    warehouse = make_warehouse(feed=feed)
+    run_street_sales(warehouse)
+    link_customers(warehouse, spark.createDataFrame([("42", PHARMACY)], "customer_key string, org_id bigint"))
+    run_street_sales(warehouse, mode="replay")
+    with warehouse.change() as batch:
+        for table in ("feed", "xref"):
+            batch.delete(table, "true")
+    identity = ("sales_date", "sales_id", "batch_id")
+    first, _, last = rows_of(warehouse.read("sales_fact"), *identity)
+
+    for _ in range(2):
+        retract_sales(warehouse, day(2))
+        fact = rows_of(warehouse.read("sales_fact"), *identity, "qty", "local_value", "lines")
+        assert fact == [(*first, 0, 0, 2), (*last, 1, 10, 1)]
+    assert warehouse.read("staged_street").isEmpty()
+    assert rows_of(warehouse.read("loaded_file"), "file_date") == [(day(1),), (day(11),)]
+    assert warehouse.read("batch_audit", "flow = 'RTRC' AND status = 'OK'").count() == 2
+
+
 def test_no_decision_of_a_steward_is_lost(spark, make_warehouse):
     warehouse = make_warehouse()
 

@@ -52,9 +52,9 @@ def test_a_changed_flag_rewrites_its_own_part_of_the_crosswalk(spark, make_table
 
 
 def test_a_second_price_day_leaves_the_history_alone(make_warehouse):
-    history = [price(1, 5, "I", effective_date=date(2024, month, 1)) for month in (1, 2)]
+    history = [price(1, 5, "I", effective_date=date(2024, month, 1)) for month in (1, 2)] + [price(1, 8)]
     late = line(4, transaction_date="20240201", list_price_purchase=6)
-    warehouse = make_warehouse(feed=[line(2), line(3, list_price_purchase=11), late], item_price=[*history, price(1, 8)])
+    warehouse = make_warehouse(feed=[line(2), line(3, list_price_purchase=11), late], item_price=history)
     load_file(PRICES, warehouse, 2)
     with rewriting(warehouse, "item_price", {"open"}, spared=3):
         load_file(PRICES, warehouse, 3)
