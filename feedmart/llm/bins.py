@@ -1,8 +1,8 @@
 """Pack one shard's lengths into bins: best fit first, then a local search of exchanges.
 
 An exchange moves one item, swaps one for one, or swaps two for one in either direction, between two
-bins that are not full. It is made whenever the fuller bin gains by it, which raises the sum of the
-squared fills. Free space thereby collects in the emptiest bins until they hold nothing.
+bins that are not full. It is made whenever one of them ends up fuller than either was, which raises
+the sum of the squared fills. Free space thereby collects in the emptiest bins until they hold nothing.
 
 Sets of sizes are integers with one bit per size, so that two bins are compared in a few operations.
 """
@@ -11,24 +11,42 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import cached_property
 from itertools import combinations
 
 
+class Parts:
+    """Some ways to pick from a bin, by total size. Two ``double`` parts are never swapped for each other."""
+
+    def __init__(self, single: dict[int, tuple[int, ...]], double: dict[int, tuple[int, ...]]):
+        self.items = double | single
+        self.single_sizes = sum(1 << size for size in single)
+        self.sizes = sum(1 << size for size in self.items)
+
+
 class Bin:
-    """Some items, and the handfuls of none, one or two of them that can be given away, by total size."""
+    """Some items, and what they can be exchanged in."""
 
     def __init__(self, items: list[int], lengths: Sequence[int]):
         self.items = items
         self.fill = sum(lengths[item] for item in items)
+        self._lengths = lengths
+
+    @cached_property
+    def parts(self) -> tuple[Parts, Parts]:
+        """The handfuls of none, one or two items by their own size, and by the size of what they leave behind."""
         by_length = defaultdict(list)
-        for item in items:
-            by_length[lengths[item]].append(item)
+        for item in self.items:
+            by_length[self._lengths[item]].append(item)
         examples = [item for equal in by_length.values() for item in equal[:2]]
-        pairs = {lengths[first] + lengths[second]: (first, second) for first, second in combinations(examples, 2)}
         singles = {length: (equal[0],) for length, equal in by_length.items()} | {0: ()}
-        self.handfuls = pairs | singles
-        self.single_sizes = sum(1 << size for size in singles)
-        self.sizes = sum(1 << size for size in self.handfuls)
+        pairs = {self._lengths[one] + self._lengths[other]: (one, other) for one, other in combinations(examples, 2)}
+        rests = ({self.fill - size: items for size, items in handfuls.items()} for handfuls in (singles, pairs))
+        return Parts(singles, pairs), Parts(*rests)
+
+    def exchanged(self, given: tuple[int, ...], taken: tuple[int, ...]) -> Bin:
+        """This bin after an exchange."""
+        return Bin([*(item for item in self.items if item not in given), *taken], self._lengths)
 
 
 def pack(lengths: Sequence[int], capacity: int) -> list[list[int]]:
@@ -64,38 +82,38 @@ def improve(packing: list[list[int]], lengths: Sequence[int], capacity: int) ->
         changed = False
         bins = sorted((each for each in bins if each.fill), key=lambda each: -each.fill)
         for place in range(len(bins)):
-            while (donor := _find_donor(bins, place, capacity)) is not None:
-                bins[place], bins[donor] = _exchange(bins[place], bins[donor], lengths, capacity)
+            while bins[place].fill < capacity and _exchange(bins, place, capacity):
                 changed = True
     return [each.items for each in bins]
 
 
-def _find_donor(bins: list[Bin], place: int, capacity: int) -> int | None:
-    """The last of the later bins that is no fuller than this one and can add to it."""
-    receiver = bins[place]
-    if receiver.fill == capacity:
-        return None
-    wanted_any = _raised(receiver.single_sizes, capacity - receiver.fill)
-    wanted_single = _raised(receiver.sizes, capacity - receiver.fill)
-    for other in range(len(bins) - 1, place, -1):
-        donor = bins[other]
-        if (donor.sizes & wanted_any or donor.single_sizes & wanted_single) and donor.fill <= receiver.fill:
-            return other
-    return None
+def _exchange(bins: list[Bin], place: int, capacity: int) -> bool:
+    """Make an exchange, if there is one, with the last possible of the later bins that are no fuller.
+
+    Either this bin takes a larger handful than it gives, or its handful joins a larger rest than it leaves.
+    """
+    current, room = bins[place], capacity - bins[place].fill
+    for view, own in enumerate(current.parts):
+        wanted_any, wanted_single = _raised(own.single_sizes, room), _raised(own.sizes, room)
+        for later in range(len(bins) - 1, place, -1):
+            other = bins[later]
+            offered = other.parts[view]
+            if (offered.sizes & wanted_any or offered.single_sizes & wanted_single) and other.fill <= current.fill:
+                given, taken = _best_swap(own, offered, room)
+                both = current.exchanged(given, taken), other.exchanged(taken, given)
+                bins[later], bins[place] = sorted(both, key=lambda each: each.fill)
+                return True
+    return False
 
 
-def _exchange(receiver: Bin, donor: Bin, lengths: Sequence[int], capacity: int) -> tuple[Bin, Bin]:
-    """Both bins after the exchange that fills the receiver most."""
+def _best_swap(own: Parts, offered: Parts, room: int) -> tuple[tuple[int, ...], tuple[int, ...]]:
+    """The two handfuls whose swap gains the most that fits into the room."""
     options = []
-    for size, handful in receiver.handfuls.items():
-        offered = donor.single_sizes if len(handful) == 2 else donor.sizes
-        largest = (offered & ((2 << (size + capacity - receiver.fill)) - 1)).bit_length() - 1
-        options.append((largest - size, -size, handful, donor.handfuls[largest]))
-    *_, given, taken = max(options)
-    return (
-        Bin([item for item in receiver.items if item not in given] + list(taken), lengths),
-        Bin([item for item in donor.items if item not in taken] + list(given), lengths),
-    )
+    for size, handful in own.items.items():
+        sizes = offered.sizes if own.single_sizes >> size & 1 else offered.single_sizes
+        if (largest := (sizes & ((2 << (size + room)) - 1)).bit_length() - 1) > size:
+            options.append((largest - size, handful, offered.items[largest]))
+    return max(options)[1:]
 
 
 def _raised(sizes: int, room: int) -> int:

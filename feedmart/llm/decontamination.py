@@ -30,17 +30,21 @@ _FINDING = "kind string, coverage double, answer_found boolean, cosine double, f
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak. An item's *coverage* is the share of its words that a stretch of text has in order.
+    """What counts as a leak. An item's *coverage* is the share of its words that some text has in order.
+
+    That text may be twice as long as the item, and no longer.
 
     Attributes:
         copy_coverage: From this coverage on, the stretch is a copy.
         paraphrase_coverage: From this coverage on, it is a paraphrase if it also has the item's answer.
+        paraphrase_words: A paraphrase must also share this many words, lest common ones make it up by chance.
         min_words: Items with fewer words prove nothing, and are not searched for.
         part_words: Longer items are cut into even parts of at most this many words, and any part is a leak.
     """
 
     copy_coverage: float = 0.85
     paraphrase_coverage: float = 0.5
+    paraphrase_words: int = 10
     min_words: int = 5
     part_words: int = 64
 
@@ -106,13 +110,16 @@ class LeakFinder:
 
     def check(self, target: Target, stretch: list[int]) -> tuple[str, float, bool] | None:
         """The kind of leak, the coverage and whether the answer is there; or None for no leak."""
-        coverage = target.coverage(stretch)
-        if coverage < self._matching.paraphrase_coverage:
+        size, limits = len(target.terms), self._matching
+        if target.coverage(stretch) < limits.paraphrase_coverage:
             return None
+        starts = range(0, len(stretch), math.ceil(size / 2))
+        coverage = max(target.coverage(stretch[start : start + 2 * size]) for start in starts)
         answered = target.is_answered_in(stretch)
-        if coverage >= self._matching.copy_coverage:
+        if coverage >= limits.copy_coverage:
             return "copy", coverage, answered
-        return ("paraphrase", coverage, answered) if answered else None
+        is_close = coverage >= max(limits.paraphrase_coverage, limits.paraphrase_words / size)
+        return ("paraphrase", coverage, answered) if is_close and answered else None
 
 
 def find_leaks(

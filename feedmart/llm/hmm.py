@@ -77,7 +77,8 @@ class HiddenMarkovModel:
             evidence.dot(reverse, out=alive)
         forward[batch.steps[0]] *= backward
         emitted = np.column_stack([np.bincount(batch.symbols, state, len(self.emissions)) for state in forward.T])
-        return np.concatenate([forward[batch.steps[0]].sum(axis=0), (moves * self.transitions).ravel(), emitted.ravel()])
+        initial = forward[batch.steps[0]].sum(axis=0)
+        return np.concatenate([initial, (moves * self.transitions).ravel(), emitted.ravel()])
 
     def reestimated(self, counts: np.ndarray, prior_emissions: np.ndarray) -> HiddenMarkovModel:
         """The model that fits expected counts best, after small prior counts that keep every path possible."""

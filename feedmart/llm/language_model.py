@@ -55,7 +55,7 @@ class Alphabet:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A fitted model. ``word_counts`` (word, occurrences) is a written table, of which ``rare_words`` are not common."""
+    """A fitted model. ``word_counts`` (word, occurrences) is a written table; ``rare_words`` of them are rare."""
 
     alphabet: Alphabet
     hmm: HiddenMarkovModel
@@ -92,7 +92,8 @@ class LanguageModel:
         model = docs.sparkSession.sparkContext.broadcast((self.alphabet, self.hmm))
         columns = "n_tokens bigint, common_known bigint, common_logs double, path_score double, rare array<string>"
         measured = annotate(docs.select("doc_id", "text"), columns, lambda: lambda texts: _measure(*model.value, texts))
-        measured = Scratch(docs.sparkSession).materialize(derive(measured.drop("text"), row="monotonically_increasing_id()"))
+        numbered = derive(measured.drop("text"), row="monotonically_increasing_id()")
+        measured = Scratch(docs.sparkSession).materialize(numbered)
         known = lookup(project(measured, "row", word="explode(rare)"), self.word_counts, ["word"], "inner")
         # Whole numbers add up to the same total in any order.
         logs = "CAST(sum(CAST(log10(occurrences + 1) * 1e10 + 0.5 AS bigint)) AS double) / 1e10"

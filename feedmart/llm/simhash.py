@@ -9,12 +9,13 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmart.llm.hamming import hamming_links
-from feedmart.llm.tasks import annotate, private_name, row_key
+from feedmart.llm.tasks import annotate, row_key
 from feedmart.llm.words import as_bytes
 from feedmart.operators.components import connected_components
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, derive
 from feedmart.operators.lookups import lookup
 from feedmart.sources.scratch import Scratch
 
@@ -70,11 +71,9 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     Null ids come last. Between equal ids a hash of the text decides, and of rows that repeat both id and
     text any one stays.
     """
-    key, copy = private_name("key"), private_name("copy")
-    keepers = project(_grouped(docs, method).filter("key = keeper.key"), **{key: "key"})
-    kept = docs.withColumn(key, row_key()).join(keepers, key, "left_semi")
-    numbered = derive(kept, **{copy: f"row_number() OVER (PARTITION BY {key} ORDER BY {key})"})
-    return numbered.filter(f"{copy} = 1").select(*(docs[place] for place in range(len(docs.columns))))
+    keepers = _grouped(docs, method).filter("key = keeper.key").select("key")
+    kept = docs.select(row_key().alias("key"), F.struct("*").alias("given")).join(keepers, "key", "left_semi")
+    return derive(kept, copy="row_number() OVER (PARTITION BY key ORDER BY key)").filter("copy = 1").select("given.*")
 
 
 def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:

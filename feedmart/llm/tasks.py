@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
 from pathlib import Path
+from typing import Iterator
 from uuid import uuid4
 
 import numpy as np
@@ -65,7 +66,7 @@ def annotate(docs: DataFrame, columns: str, make_kernel: Callable[[], Kernel], t
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
-    def run(batches):
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
             for texts in slices(batch):
@@ -73,7 +74,7 @@ def annotate(docs: DataFrame, columns: str, make_kernel: Callable[[], Kernel], t
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Without the mark, Spark copies the call into every filter on its result.
-    compute = F.arrow_udf(run, schema, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    compute = F.arrow_udf(run, schema).asNondeterministic()
     result = private_name("result")
     computed = docs.withColumn(result, compute(whole_text() if text is None else text))
     return computed.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)

@@ -62,7 +62,11 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     while (head := file.read(_MEMBER_HEAD_BYTES)).startswith(_SIZED_MEMBER):
         (length,) = _MEMBER_LENGTH.unpack_from(head, len(_SIZED_MEMBER))
         file.seek(start)
-        yield _read_record(io.BufferedReader(_Member(file, length), buffer_size=512))
+        member = io.BufferedReader(_Member(file, length), buffer_size=512)
+        yield (record := _read_record(member))
+        # Reading to the end of a member tests its checksum.
+        if not record.unread and member.read(8) != b"\r\n\r\n":
+            raise ValueError("A record is longer than its Content-Length")
         start += length
         file.seek(start - 1)
         if not file.read(1):
