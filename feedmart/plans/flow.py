@@ -22,10 +22,14 @@ SCREENING = "SCRN"
 
 @dataclass(frozen=True)
 class Flow:
-    """A part of the load that is audited under its own code and takes effect wholly or not at all."""
+    """A part of the load that is audited under its own code and takes effect wholly or not at all.
+
+    If it ``needs_products``, a sequence of flows starts to resolve the feed's items at once.
+    """
 
     code: str
     apply: Callable[[Batch, Feed], object]
+    needs_products: bool = False
 
     def run(
         self,
@@ -51,10 +55,13 @@ class Flow:
         return batch.batch_id
 
     def load(self, batch: Batch, feed: Feed) -> None:
-        """Apply the flow, and note the feed's files in ``loaded_file`` as part of the same commit."""
-        noted = batch.start(feed.files) if self.code != SCREENING else None
+        """Apply the flow, and note the feed's files in ``loaded_file`` as part of its first commit."""
+        if self.code != SCREENING:
+            batch.start(self._note_files, batch, feed)
         self.apply(batch, feed)
-        if files := noted and noted.result():
+
+    def _note_files(self, batch: Batch, feed: Feed) -> None:
+        if files := feed.files():
             rows = ", ".join(f"({literal(self.code)}, {literal(day)}, {checksum}L)" for day, checksum in files.items())
             new = batch.tables.spark.sql(f"VALUES {rows} AS files (flow, file_date, checksum)")
             # A row per flow and day: the table stays a single small file.
@@ -73,11 +80,13 @@ def run_flows(
 def finish_flows(warehouse: Warehouse, flows: Sequence[Flow], feed: Feed, done: Mapping[str, int]) -> dict[str, int]:
     """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest."""
     batch_ids = dict(done)
-    for flow in flows:
-        if flow.code not in done:
-            with warehouse.run(flow.code) as batch:
-                batch_ids[flow.code] = batch.batch_id
-                flow.load(batch, feed.against(batch.tables, load_id=min(batch_ids.values())))
+    waiting = [flow for flow in flows if flow.code not in done]
+    for flow in waiting:
+        with warehouse.run(flow.code) as batch:
+            if any(each.needs_products for each in waiting):
+                batch.start(feed.item_products)
+            batch_ids[flow.code] = batch.batch_id
+            flow.load(batch, feed.against(batch.tables, load_id=min(batch_ids.values())))
     return batch_ids
 
 

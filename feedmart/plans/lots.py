@@ -38,4 +38,4 @@ def _decide_by_file(batch: Batch, feed: Feed) -> DataFrame:
     return lots.outcomes_by_file(firsts, revived, batch.tables)
 
 
-LOTS = Flow("LOT", maintain_lots)
+LOTS = Flow("LOT", maintain_lots, needs_products=True)

@@ -189,7 +189,8 @@ def messy_tables(seed: int = 4, lines: int = 1500) -> dict[str, list[dict]]:
 def _received_lines(random: Random) -> list[dict]:
     """Interleaved deliveries of a few days, some sent again and some cut off, with many damaged lines."""
     pick = random.choice
-    texts = ["", '""', " ", "AB%25", "007", "NULL", "\\", '"a,""b"""', "Å😀", "\r", "\u2028"] * 6 + ['a"b', '"a" ', '"', ","]
+    texts = ["", '""', " ", "AB%25", "007", "NULL", "\\", '"a,""b"""', "Å😀", "\r", "\u2028"] * 6
+    texts += ['a"b', '"a" ', '"', ","]
     numbers = ["", '""', "0", "-0", "007", '"12"'] * 8 + ["1.5", "1.2340", "1.2345", "1.", ".5", "+1", " 1", "1e2"]
     numbers += ["١", "1\n", "9" * 14, "9" * 15, "9" * 16, str(2**63 - 1), str(2**63), str(-(2**63)), "0" * 50 + "1"]
 
