@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feedmart.llm import bins
-from feedmart.llm.tasks import Kernel, annotate, private_name, ship_package
+from feedmart.llm.tasks import Kernel, annotate, ship_package
 from feedmart.llm.token_ids import ID_TYPE, Encoder, Tokenization
 from feedmart.llm.words import starts_of
 from feedmart.operators.frames import aggregate, derive, project, stack
@@ -56,32 +56,32 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = SHARD_PIEC
     """
     ship_package(pieces.sparkSession)
     scratch = Scratch(pieces.sparkSession)
-    position, shard, is_open = map(private_name, ("position", "shard", "is_open"))
-    blank = {"sequence_id": "0L", "offset": "0L", is_open: "true", position: "monotonically_increasing_id()"}
 
     def pack_shard(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(position)
+        rows = rows.sort_by("position")
         sequences, offsets = _places(rows["length"].to_pylist(), capacity)
-        placed = {"sequence_id": rows[shard].to_numpy() << _SEQUENCE_BITS | sequences, "offset": offsets}
-        for name, values in (placed | {is_open: sequences == sequences.max()}).items():
-            rows = rows.set_column(rows.column_names.index(name), rows.field(name), pa.array(values))
-        return rows
+        placed = {"sequence_id": rows["shard"].to_numpy() << _SEQUENCE_BITS | sequences, "offset": offsets}
+        given = {name: rows[name] for name in rows.column_names}
+        return pa.table({**given, **placed, "open": sequences == sequences.max()})
 
-    waiting = scratch.materialize(derive(pieces, **blank))
+    unplaced = project(pieces.drop("sequence_id", "offset"), "length", given="struct(*)")
+    waiting = scratch.materialize(derive(unplaced, position="monotonically_increasing_id()"))
     finished, first_shard, count = [], 0, waiting.count()
     while True:
         shards = max(1, math.ceil(count / shard_pieces))
-        dealt = derive(waiting, **{shard: f"{first_shard} + pmod(xxhash64({position}, {first_shard}), {shards})"})
-        packed = scratch.materialize(dealt.repartition(shards, shard).groupBy(shard).applyInArrow(pack_shard, dealt.schema))
-        waiting, before = packed.filter(is_open), count
+        shard = f"{first_shard} + pmod(xxhash64(position, {first_shard}), {shards})"
+        dealt = project(waiting, "length", "given", "position", shard=shard).repartition(shards, "shard")
+        layout = derive(dealt, sequence_id="0L", offset="0L", open="true").schema
+        packed = scratch.materialize(dealt.groupBy("shard").applyInArrow(pack_shard, layout))
+        waiting, before = packed.filter("open"), count
         if shards == 1 or 2 * (count := waiting.count()) > before:
-            return stack([*finished, packed]).drop(position, shard, is_open)
-        finished.append(packed.filter(f"NOT {is_open}"))
+            return stack([*finished, packed]).select("given.*", "sequence_id", "offset")
+        finished.append(packed.filter("NOT open"))
         first_shard += shards
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``length``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` in order."""
+    """One row per ``sequence_id``: its ``length``, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     pieces = "sort_array(collect_list(struct(offset, doc_id, ids)))"
     return project(
         aggregate(packed, ["sequence_id"], length="sum(length)", pieces=pieces),
