@@ -21,6 +21,9 @@ from feedmart.sources.scratch import Scratch
 
 OVERSAMPLING = 10
 
+# The space keeps common terms whole and rare ones only in part. A steeper weighting evens that out.
+IDF_POWER = 1.5
+
 # Rows are multiplied in groups of about this many numbers, which stay in the processor's cache.
 _CELLS_AT_ONCE = 1 << 18
 
@@ -99,7 +102,8 @@ class Passages:
         sums = np.empty((len(self.halves), weighted_matrix.shape[1]), weighted_matrix.dtype)
         step = max(1, _CELLS_AT_ONCE // (self.halves.shape[1] * sums.shape[1]))
         for start in range(0, len(sums), step):
-            weighted_matrix.take(self.halves[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+            rows = slice(start, start + step)
+            weighted_matrix.take(self.halves[rows].T, axis=0).sum(axis=0, out=sums[rows])
         products = (sums[:-1] + sums[1:])[self.firsts]
         products /= self.lengths(weights)
         return products
@@ -145,13 +149,13 @@ class LatentIndex:
 
         counts = sum_arrays(texts, count_slice, len(terms) + 1)
         all_counts = counts + own.frequencies(len(terms))
-        weights = np.append(np.log1p(all_counts[-1] / all_counts[:-1]), 0).astype(np.float32)
+        weights = np.append(np.log1p(all_counts[-1] / all_counts[:-1]) ** IDF_POWER, 0).astype(np.float32)
         share = min(1.0, retrieval.sample_passages / max(counts[-1], 1))
         chosen = texts.filter(f"pmod(xxhash64(text), {1 << 40}) < {int(share * (1 << 40))}").distinct()
         tasks = 1 + int(share * counts[-1]) // _SAMPLE_PASSAGES_PER_TASK
         with Scratch(docs.sparkSession) as scratch:
             sample = scratch.materialize(chosen.repartition(tasks))
-            basis = singular_vectors(sample, own, terms, weights, retrieval)
+            _, basis = truncated_svd(sample, own, terms, weights, retrieval)
         projection = (weights[:, None] * basis).astype(np.float32)
         vectors = own.times(weights, projection)
         probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
@@ -166,7 +170,8 @@ class LatentIndex:
             cosines = (vectors[start : start + step] @ self.probes).ravel()
             hits = np.flatnonzero(cosines >= self.retrieval.min_cosine)
             rows, columns = np.divmod(hits, len(self.probe_owners))
-            found += zip((start + rows).tolist(), self.probe_owners[columns].tolist(), cosines[hits].tolist(), strict=True)
+            triples = (start + rows, self.probe_owners[columns], cosines[hits])
+            found += zip(*(values.tolist() for values in triples), strict=True)
         return found
 
 
@@ -175,10 +180,10 @@ def passages_of(texts: pa.Array, terms: pa.Array, retrieval: Retrieval) -> Passa
     return Passages.of(Words.of(plain(texts)), terms, retrieval.half_words)
 
 
-def singular_vectors(
+def truncated_svd(
     sample: DataFrame, targets: Passages, terms: pa.Array, weights: np.ndarray, retrieval: Retrieval
-) -> np.ndarray:
-    """The leading right singular vectors, as columns, of the sample's and the targets' passages taken together."""
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading squared singular values and right singular vectors of the sample's and the targets' passages."""
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
         matrix = matrix.astype(np.float32)
@@ -195,5 +200,5 @@ def singular_vectors(
     basis = np.random.default_rng(0).standard_normal((len(weights), width))
     for _ in range(1 + retrieval.power_iterations):
         basis = np.linalg.qr(gram_times(basis)).Q
-    rotation = np.linalg.eigh(basis.T @ gram_times(basis)).eigenvectors
-    return basis @ rotation[:, ::-1][:, : retrieval.rank]
+    squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
+    return squares[::-1][: retrieval.rank], basis @ rotation[:, ::-1][:, : retrieval.rank]
