@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -17,7 +18,8 @@ from feedmart.llm.words import Words, as_bytes
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+# About 150 MB per worker.
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 
@@ -29,7 +31,7 @@ class Tokenization:
     Attributes:
         definition: The content of the tokenizer's file, so that executors need no copy of it.
         end_id: The id that follows each document.
-        by_word: Whether the tokenizer drops white space and never looks across it. Each task then
+        by_word: Whether the tokenizer drops white space and never looks across it. Each worker then
             encodes a word only once, which gives the same ids several times faster.
         specials_as_text: Whether the spelling of a special token in a text is ordinary text.
     """
@@ -46,7 +48,7 @@ class Tokenization:
 
 
 class Encoder:
-    """One task's tokenizer, with the ids of the words that it has met."""
+    """A tokenizer, with the ids of the words that it has met."""
 
     def __init__(self, tokenization: Tokenization):
         # Spark has given this task one core.
@@ -89,3 +91,9 @@ class Encoder:
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+@lru_cache(maxsize=1)
+def encoder_for(tokenization: Tokenization) -> Encoder:
+    """The worker's encoder, which outlasts a task, so that the next one need not learn the common words again."""
+    return Encoder(tokenization)
