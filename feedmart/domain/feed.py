@@ -86,7 +86,7 @@ class Feed:
     @classmethod
     def in_staging(cls, tables: Tables, files: dict[date, int]) -> Feed:
         """The lines of some files as the three staging tables hold them."""
-        staged = {route: tables.read(route.staging_table).drop("batch_id") for route in ROUTES}
+        staged = {route: tables.read(route.staging_table) for route in ROUTES}
         feed = replace(cls.of(stack(staged.values()), tables), files=lambda: files)
         for route, lines in staged.items():
             feed = feed.reading(route, lines)

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from feedmart.domain.feed import HAS_UNREADABLE_DATE, Feed
 from feedmart.errors import MalformedDates, MissingMasterData
 from feedmart.functions.literals import literal
+from feedmart.functions.routes import Route
 from feedmart.operators.frames import lowest, stack
+from feedmart.plans.staging import stage
 from feedmart.settings import Settings
 from feedmart.sources.batch import Batch
 from feedmart.sources.warehouse import Warehouse
@@ -24,12 +26,17 @@ SCREENING = "SCRN"
 class Flow:
     """A part of the load that is audited under its own code and takes effect wholly or not at all.
 
-    If it ``needs_products``, a sequence of flows starts to resolve the feed's items at once.
+    Attributes:
+        code: The flow's name in the audit trail.
+        apply: What it does with a feed.
+        needs_products: Whether it resolves the feed's items.
+        route: The route that is staged for it, if any. It reads the route's lines from there.
     """
 
     code: str
     apply: Callable[[Batch, Feed], object]
     needs_products: bool = False
+    route: Route | None = None
 
     def run(
         self,
@@ -50,23 +57,8 @@ class Flow:
         """
         if batch_id is not None and warehouse.has_finished(self.code, batch_id):
             return batch_id
-        with opened_feed(warehouse, records, file_by_file) as feed, warehouse.run(self.code, batch_id) as batch:
-            self.load(batch, feed.against(batch.tables, batch.batch_id))
-        return batch.batch_id
-
-    def load(self, batch: Batch, feed: Feed) -> None:
-        """Apply the flow, and note the feed's files in ``loaded_file`` as part of its first commit."""
-        if self.code != SCREENING:
-            batch.start(self._note_files, batch, feed)
-        self.apply(batch, feed)
-
-    def _note_files(self, batch: Batch, feed: Feed) -> None:
-        if files := feed.files():
-            rows = ", ".join(f"({literal(self.code)}, {literal(day)}, {checksum}L)" for day, checksum in files.items())
-            new = batch.tables.spark.sql(f"VALUES {rows} AS files (flow, file_date, checksum)")
-            # A row per flow and day: the table stays a single small file.
-            entries = stack([batch.tables.read("loaded_file"), batch.stamp("loaded_file", new)])
-            batch.replace("loaded_file", entries.coalesce(1))
+        with opened_feed(warehouse, records, file_by_file) as feed:
+            return finish_flows(warehouse, [self], feed, {}, batch_id)[self.code]
 
 
 def run_flows(
@@ -77,16 +69,29 @@ def run_flows(
         return finish_flows(warehouse, flows, feed, {})
 
 
-def finish_flows(warehouse: Warehouse, flows: Sequence[Flow], feed: Feed, done: Mapping[str, int]) -> dict[str, int]:
-    """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest."""
+def finish_flows(
+    warehouse: Warehouse, flows: Sequence[Flow], feed: Feed, done: Mapping[str, int], batch_id: int | None = None
+) -> dict[str, int]:
+    """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest.
+
+    No flow changes products or translations. So items are resolved and routes are staged from the start, beside
+    the first flows, and each staging table appears with its own flow's commit.
+    """
     batch_ids = dict(done)
     waiting = [flow for flow in flows if flow.code not in done]
-    for flow in waiting:
-        with warehouse.run(flow.code) as batch:
-            if any(each.needs_products for each in waiting):
-                batch.start(feed.item_products)
-            batch_ids[flow.code] = batch.batch_id
-            flow.load(batch, feed.against(batch.tables, load_id=min(batch_ids.values())))
+    with warehouse.drafts() as ahead:
+        if any(flow.needs_products for flow in waiting):
+            ahead.start(feed.item_products)
+        staged = {flow.route: ahead.start(stage, ahead, feed, flow.route) for flow in waiting if flow.route}
+        for flow in waiting:
+            with warehouse.run(flow.code, batch_id) as batch:
+                batch_ids[flow.code] = batch.batch_id
+                if flow.code != SCREENING:
+                    batch.start(_note_files, batch, flow.code, feed)
+                if flow.route:
+                    lines = staged[flow.route].result()
+                    batch.adopt(flow.route.staging_table, ahead)
+                flow.apply(batch, (lines if flow.route else feed).against(batch.tables, min(batch_ids.values())))
     return batch_ids
 
 
@@ -110,3 +115,12 @@ def check_dates(lines: DataFrame, settings: Settings) -> None:
         first = lowest(lines.filter(HAS_UNREADABLE_DATE), "src_seq")
         if first is not None:
             raise MalformedDates(f"Malformed transaction dates, first on the line with src_seq {first}")
+
+
+def _note_files(batch: Batch, code: str, feed: Feed) -> None:
+    """Add the feed's files to ``loaded_file``. With a row per flow and day, that stays a single small file."""
+    if files := feed.files():
+        rows = ", ".join(f"({literal(code)}, {literal(day)}, {checksum}L)" for day, checksum in files.items())
+        new = batch.tables.spark.sql(f"VALUES {rows} AS files (flow, file_date, checksum)")
+        entries = stack([batch.tables.read("loaded_file"), batch.stamp("loaded_file", new)])
+        batch.replace("loaded_file", entries.coalesce(1))

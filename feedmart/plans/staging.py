@@ -22,7 +22,7 @@ def stage(batch: Batch, feed: Feed, route: Route) -> Feed:
     lines = feed.staged(route, all_columns=True).filter(in_last_run(feed))
     written = batch.replace(route.staging_table, as_pending(lines))
     staged = batch.tables.scratch.materialize(feed.staged(route)) if feed.file_by_file else written.result()
-    return feed.reading(route, staged.drop("batch_id"))
+    return feed.reading(route, staged)
 
 
 def stage_all(batch: Batch, feed: Feed) -> None:

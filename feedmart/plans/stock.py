@@ -11,7 +11,6 @@ from feedmart.functions.literals import literal
 from feedmart.operators.frames import stack
 from feedmart.plans.flow import Flow, check_dates
 from feedmart.plans.quarantine import quarantine
-from feedmart.plans.staging import stage
 from feedmart.sources.batch import Batch
 
 
@@ -48,4 +47,4 @@ def merge_balances(batch: Batch, moves: DataFrame) -> DataFrame:
     return batch.merge("product_stock", balances, stock.SNAPSHOT_UPDATES, scope=days).result()
 
 
-STOCK = Flow(routes.STOCK.flow, lambda batch, feed: load_movements(batch, stage(batch, feed, routes.STOCK)))
+STOCK = Flow(routes.STOCK.flow, load_movements, needs_products=True, route=routes.STOCK)

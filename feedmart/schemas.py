@@ -93,9 +93,7 @@ WORKING_COLUMNS = {
     ).split()
 }
 
-_STAGED_COLUMNS = FEED_COLUMNS | _columns(
-    "day date, translated boolean, event_code, event_type, reason_code2, batch_id"
-)
+_STAGED_COLUMNS = FEED_COLUMNS | _columns("day date, translated boolean, event_code, event_type, reason_code2")
 
 MASTER_TABLES = {
     "xref": TableSpec(
@@ -137,7 +135,8 @@ STAGING_TABLES = {
     "staged_stock": TableSpec(_STAGED_COLUMNS),
     "staged_consignment": TableSpec(_STAGED_COLUMNS),
     "staged_street": TableSpec(
-        _STAGED_COLUMNS | _columns("period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
+        _STAGED_COLUMNS
+        | _columns("batch_id, period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
         partition="portion",
         gathered=False,
     ),
@@ -272,7 +271,7 @@ CONTROL_TABLES = {
 }
 
 STREAM_TABLES = {
-    "staged_line": TableSpec(_columns("flow") | _STAGED_COLUMNS, partition="flow", gathered=False),
+    "staged_line": TableSpec(_columns("flow, batch_id") | _STAGED_COLUMNS, partition="flow", gathered=False),
     "distinct_line": TableSpec(FEED_COLUMNS | _columns("batch_id")),
     "seen_content": TableSpec(_columns("digest binary, day date, src_seq bigint"), partition=week_of("day")),
     "raised_hold": TableSpec(_columns("log_table, target_table, source_key, src_seq bigint, batch_id")),

@@ -12,6 +12,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot key's join partition even where that costs a later step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A day's changes are small, but are sorted and written to many folders, which one task would do in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A table has a folder per week. Listing a few hundred of them directly is faster than a job that does.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One load generates several hundred classes, and the next file needs the same ones.

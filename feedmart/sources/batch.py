@@ -80,6 +80,16 @@ class Batch:
         """Make the rows the table's whole content."""
         return self._queue(table, partial(self._add, table, rows, keep_stored=False))
 
+    def adopt(self, table: str, drafts: Batch) -> Future[DataFrame]:
+        """Make what another batch is writing to a table, and will never commit, the table's whole content."""
+
+        def take_over() -> DataFrame:
+            rows = drafts._last_queued[table].result()
+            self._state.segments[table] = drafts._segments(table)
+            return rows
+
+        return self._queue(table, take_over)
+
     def upsert(self, table: str, rows: DataFrame, partitions: Collection[str] = ()) -> Future[DataFrame]:
         """Put rows in place of the stored rows with their keys. Rows with a null id are new and get one.
 

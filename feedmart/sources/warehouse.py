@@ -113,10 +113,14 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Batch]:
         """A change that is no run of a flow, such as a purge. It has no batch id and leaves no audit rows."""
-        with self._writer, Batch(self.spark, self.folder, self._state(), self.settings, None) as batch:
+        with self._writer, self.drafts() as batch:
             yield batch
             batch.commit()
 
+    def drafts(self) -> Batch:
+        """A batch without an id, for writes that are made ahead of the run which will adopt them."""
+        return Batch(self.spark, self.folder, self._state(), self.settings, None)
+
     def _state(self, version: int | None = None) -> State:
         state = read_state(self.folder, version)
         if not state.version:

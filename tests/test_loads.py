@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -15,7 +16,7 @@ from feedmart import DAILY_FLOWS, LOTS, STREET_SALES, load_from_staging, run_bac
 from feedmart.domain.feed import files_between
 from feedmart.errors import ChangedFiles, WarehouseError
 from feedmart.jobs.warehouse import backfill_warehouse
-from feedmart.plans.flow import Flow, run_flows
+from feedmart.plans.flow import run_flows
 from feedmart.plans.from_staging import STAGING
 from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, TABLES
 from tests.builders import CUSTOMER, MASTER_DATA, configured, day, line, link, price, rows_of, rule, snapshot
@@ -49,7 +50,7 @@ def failing_in(code):
             batch.wait()
             raise InterruptedError(code)
 
-        return Flow(code, apply)
+        return replace(flow, apply=apply)
 
     return [sabotaged(flow) if flow.code == code else flow for flow in DAILY_FLOWS]
 

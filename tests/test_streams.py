@@ -87,5 +87,5 @@ def test_streamed_lines_are_staged_in_all_columns_like_those_of_a_load(spark, ma
     STREAMS["staging"].catch_up(read_feed_stream(spark, arrive(tmp_path, [sent])), warehouse)
     STAGING.run(warehouse)
     streamed = warehouse.read("staged_line", "flow = 'CSTK'")
-    assert rows_of(streamed.drop("flow", "batch_id")) == rows_of(warehouse.read("staged_stock").drop("batch_id"))
+    assert rows_of(streamed.drop("flow", "batch_id")) == rows_of(warehouse.read("staged_stock"))
     assert rows_of(streamed, "vat_value", "ean_code") == [(-3, "0123")]
