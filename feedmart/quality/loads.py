@@ -80,7 +80,8 @@ def lot_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def lot_product_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The products and days on which the ledger's two levels disagree: what moved by product against by lot."""
     feed = open_feed(spark, data_dir, settings)
-    nets = stock.of_known_lots(stock.lot_nets(feed), lots.known_after(lots.lot_outcomes(feed)))
+    known = lots.lot_outcomes(feed).filter(f"NOT {lots.REJECTED}").selectExpr("lot_code", "product_id")
+    nets = stock.lot_nets(feed).join(known, "lot_code")
     levels = [
         project(stock.movements(feed), "product_id", movement_date="day", by_product="qty"),
         project(nets, "product_id", movement_date="as_at_date", by_lot="qty"),
