@@ -1,8 +1,9 @@
 """Toxicity by compression distance.
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document
-is compressed with both; its *saving* is the number of bytes by which the toxic dictionary does better.
-A calibrated curve turns the numbers of windows that reach each threshold of saving into a score.
+is compressed with both; its *saving* is the number of bytes by which the toxic dictionary does better,
+and its *cost* is the number that it adds, with that dictionary, to an empty window. A calibrated curve
+turns the numbers of windows that reach each threshold of saving and of cost into a score.
 
 Labels mark whole documents, but most of a toxic document is ordinary prose, and dictionaries trained
 on whole documents come out alike. So the toxic one is trained on just those windows of the toxic
@@ -27,8 +28,15 @@ from feedmart.sources.scratch import Scratch
 LEVEL = 6
 DICTIONARY_BYTES = 1 << 16
 
-# The savings, in bytes, at which windows are counted.
-THRESHOLDS = np.arange(1, 9)
+# Matches of fewer bytes are syllables, which both dictionaries hold by chance.
+LEAST_MATCH = 5
+
+# The savings, in bytes, from which windows are counted.
+SAVINGS = np.arange(1, 9)
+
+# The costs up to which windows with any saving are counted. An insult that resembles an ordinary word saves
+# little, but costs next to nothing because the toxic dictionary holds all of it.
+COSTS = np.arange(4)
 
 # A word is characteristic only if it is this many times as frequent in toxic documents as in the others.
 LEAST_LIFT = 10
@@ -39,6 +47,9 @@ _FILLER = bytes(24)
 
 _REMEMBERED_WINDOWS = 1 << 18
 
+# A window's two lengths are the digits of one number in this base, which numpy gathers faster than pairs.
+_LENGTH_BASE = 1 << 32
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -69,7 +80,7 @@ class ToxicityClassifier:
             sample = bounded_sample(labelled_texts(docs, labels, scratch), bound)
         dictionaries = train_dictionaries(sample, window_words)
         meter = SavingsMeter(dictionaries)
-        prior = np.append(0.0, THRESHOLDS > 2)
+        prior = np.concatenate([[0.0], SAVINGS > 2, np.zeros(len(COSTS))])
         counts = np.vstack([np.empty((0, len(prior))), *(meter.measure(texts)[0] for texts in slices(sample.texts))])
         return cls(dictionaries, Calibration.fit(np.log1p(counts), sample, prior * sample.labels.any(), stiffness=0.1))
 
@@ -94,26 +105,30 @@ class ToxicityClassifier:
 
 
 class SavingsMeter:
-    """Compresses windows with both dictionaries, and remembers the savings of the latest."""
+    """Compresses windows with both dictionaries, and remembers the lengths of the latest."""
 
     def __init__(self, dictionaries: Dictionaries):
         toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
 
-        def saving(window: bytes) -> int:
+        def both_lengths(window: bytes) -> int:
             block = b" %b %b" % (window, _FILLER)
-            return len(ordinary.compress(block)) - len(toxic.compress(block))
+            return len(toxic.compress(block)) * _LENGTH_BASE + len(ordinary.compress(block))
 
-        self.saving = lru_cache(_REMEMBERED_WINDOWS)(saving)
+        self._both_lengths = lru_cache(_REMEMBERED_WINDOWS)(both_lengths)
+        self._empty_length = min(divmod(both_lengths(b""), _LENGTH_BASE))
         self._window_words = dictionaries.window_words
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, list, list]:
         """Per text: its windows in all and at each threshold, its worst window, and that one's saving."""
-        counts = np.zeros((len(texts), 1 + len(THRESHOLDS)))
+        counts = np.zeros((len(texts), 1 + len(SAVINGS) + len(COSTS)))
         worst_windows, worst_savings = [None] * len(texts), [None] * len(texts)
         for row, text in enumerate(as_bytes(plain(texts))):
             if windows := _windows(text, self._window_words):
-                savings = np.fromiter(map(self.saving, windows), np.int32, len(windows))
-                counts[row] = len(windows), *(savings[savings > 0, None] >= THRESHOLDS).sum(axis=0)
+                lengths = np.fromiter(map(self._both_lengths, windows), np.int64, len(windows))
+                toxic, ordinary = np.divmod(lengths, _LENGTH_BASE)
+                savings, costs, saves = ordinary - toxic, toxic - self._empty_length, ordinary > toxic
+                reached = np.hstack([savings[saves, None] >= SAVINGS, costs[saves, None] <= COSTS])
+                counts[row] = len(windows), *reached.sum(axis=0)
                 worst = int(savings.argmax())
                 worst_windows[row], worst_savings[row] = windows[worst].decode(), int(savings[worst])
         return counts, worst_windows, worst_savings
@@ -174,5 +189,11 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    content = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    return zstandard.ZstdCompressor(level=LEVEL, dict_data=content, write_dict_id=False, write_content_size=False)
+    parameters = zstandard.ZstdCompressionParameters.from_level(
+        LEVEL, source_size=64, dict_size=DICTIONARY_BYTES, min_match=LEAST_MATCH, write_content_size=False
+    )
+    if not dictionary:
+        return zstandard.ZstdCompressor(compression_params=parameters)
+    content = zstandard.ZstdCompressionDict(dictionary)
+    content.precompute_compress(compression_params=parameters)
+    return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
