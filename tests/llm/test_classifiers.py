@@ -13,7 +13,7 @@ import pytest
 from feedmart.llm import training
 from feedmart.llm.quality_classifier import QualityClassifier, log_count_ratios, solve_hinge_loss
 from feedmart.llm.queries import quality_scores, toxicity_scores
-from feedmart.llm.toxicity import ToxicityClassifier
+from feedmart.llm.toxicity import SAVINGS, Dictionaries, SavingsMeter, ToxicityClassifier
 from feedmart.llm.training import SampleBound, bounded_sample, labelled_texts
 from feedmart.sources.scratch import Scratch
 from tests.builders import rows_of
@@ -106,6 +106,14 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_not_in_odd_rows(spark,
     assert others[1][1:] == others[2][1:] == (others[1][1], None)
 
 
+def test_an_insult_that_resembles_an_ordinary_word_is_told_by_its_cost():
+    toxic, ordinary = b"you are a blockhead and a jackwagon, they said", b"the old blockhouse stood by the river"
+    meter = SavingsMeter(Dictionaries(toxic, ordinary, window_words=1))
+    counts, _, _ = meter.measure(pa.array(["blockhead", "blockhouse", "jackwagonloadsmith"]))
+    assert counts[:, 1].tolist() == [1, 0, 1]
+    assert counts[:, 1 + len(SAVINGS) :].any(axis=1).tolist() == [True, False, False]
+
+
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
 def test_without_labels_all_scores_are_even_and_one_class_tilts_them(spark, classifier):
     docs, nothing = documents(spark, ODD_TEXTS), documents(spark, [])
