@@ -10,6 +10,7 @@ from feedmart.functions.literals import id_literal, literal
 from feedmart.functions.routes import ROUTES
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
+from feedmart.operators.running import with_previous
 from feedmart.settings import Settings
 
 DATED = "product_id IS NOT NULL AND effective_date IS NOT NULL"
@@ -17,6 +18,9 @@ DATED = "product_id IS NOT NULL AND effective_date IS NOT NULL"
 # A run's first price for a product is a change, and so is each that is not equal to the previous. Null equals nothing.
 IS_CHANGE = "(list_price_purchase = previous) IS NOT TRUE"
 
+# A stretch has at most 65,536 of a product's points, however many prices it is quoted at.
+POINT_STRETCH = "(day, src_seq DIV 65536)"
+
 _QUOTE = ("run_date", "day", "currency_id", "list_price_purchase")
 
 
@@ -54,10 +58,10 @@ def decisive_points(points: DataFrame) -> DataFrame:
     return ranked.filter("place <= 2").drop("place", "from_end")
 
 
-def changed_points(points: DataFrame) -> DataFrame:
-    """The points that change their product's price. The shuffle by product also serves the daily prices."""
-    previous = "lag(list_price_purchase) OVER (PARTITION BY product_id, run_date ORDER BY day, src_seq)"
-    return derive(points.repartition("product_id"), previous=previous).filter(IS_CHANGE)
+def changed_points(points: DataFrame, stretch: str | None = POINT_STRETCH) -> DataFrame:
+    """The points that change their product's price. Points that are few per product need no ``stretch``."""
+    compared = with_previous(points, ["product_id", "run_date"], ["day", "src_seq"], "list_price_purchase", stretch)
+    return compared.filter(IS_CHANGE)
 
 
 def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) -> DataFrame:
@@ -83,8 +87,9 @@ def daily_prices(changes: DataFrame, settings: Settings, area_id: int | None) ->
 
 
 def feed_prices(feed: Feed, area_id: int | None) -> DataFrame:
-    """The daily prices that the feed sets for a country's area."""
-    return daily_prices(changed_points(decisive_points(price_points(feed))), feed.settings, area_id)
+    """The daily prices that the feed sets for a country's area. One shuffle by product serves all ordered passes."""
+    points = decisive_points(price_points(feed)).repartition("product_id")
+    return daily_prices(changed_points(points, stretch=None), feed.settings, area_id)
 
 
 def merged_history(history: DataFrame, prices: DataFrame, only_changes: bool = True) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Running totals and ranks over series that are too long for one task."""
+"""Running totals, ranks and previous values over series that are too long for one task."""
 
 from __future__ import annotations
 
@@ -50,3 +50,25 @@ def running_totals(
         *rows.columns,
         **{name: f"coalesce(_carried_{name}, 0) + sum({addend}) {within}" for name, addend in totals.items()},
     )
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, stretch: str | None = None
+) -> DataFrame:
+    """Add ``previous``: the ``value`` of the row before in the same series, or null for a series' first row.
+
+    Without ``stretch``, one task sorts each series. With it, rows find their neighbour within their stretch, and
+    only the two ends of each stretch meet. It is SQL for a value that consecutive rows share, such as their hour.
+    """
+    series, ordered = ", ".join(keys), f"ORDER BY {', '.join(order)}"
+    if stretch is None:
+        return derive(rows, previous=f"lag({value}) OVER (PARTITION BY {series} {ordered})")
+    within = f"OVER (PARTITION BY {series}, _stretch {ordered})"
+    marked = derive(
+        derive(rows, _stretch=f"struct({stretch})"),
+        previous=f"lag({value}) {within}",
+        _is_first=f"lag(false, 1, true) {within}",
+        _is_last=f"lead(false, 1, true) {within}",
+    )
+    among_ends = f"OVER (PARTITION BY {series}, IF(_is_first OR _is_last, NULL, _stretch) {ordered}, _is_last)"
+    return project(marked, *rows.columns, previous=f"IF(_is_first, lag({value}) {among_ends}, previous)")

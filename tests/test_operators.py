@@ -18,7 +18,7 @@ from feedmart.operators.lookups import first_match, lookup, unique_match
 from feedmart.operators.merges import added, merge_changes, overwritten, without_rows
 from feedmart.operators.prefixes import anchored_pairs, match_prefixes
 from feedmart.operators.quantiles import lower_median
-from feedmart.operators.running import running_totals
+from feedmart.operators.running import running_totals, with_previous
 from feedmart.operators.similarity import candidate_pairs, near_names
 from feedmart.sources.scratch import Scratch
 from tests.builders import configured, rows_of
@@ -248,3 +248,15 @@ def test_subtotals_tell_a_null_key_from_a_total(spark):
     rows = spark.createDataFrame([("a", 1), (None, 2)], "key string, qty int")
     totals = subtotals(rows, {"key": ["key"], "total": []}, qty="sum(qty)")
     assert rows_of(totals) == [("key", None, 2), ("key", "a", 1), ("total", None, 3)]
+
+
+@pytest.mark.parametrize("stretch", [None, "turn", "turn DIV 7", "(turn DIV 50, turn DIV 2)"])
+def test_previous_values_cross_the_ends_of_stretches(spark, stretch):
+    random = Random(8)
+    series = {
+        key: [(key, turn, random.choice([1, 2, 3, None])) for turn in [None, *sorted(random.sample(range(400), size))]]
+        for key, size in (("hot", 300), (None, 20), ("single", 0))
+    }
+    rows = spark.createDataFrame([row for own in series.values() for row in own], "key string, turn int, value int")
+    expected = {(*row, before[2]) for own in series.values() for before, row in pairwise([(None,) * 3, *own])}
+    assert set(rows_of(with_previous(rows, ["key"], ["turn"], "value", stretch))) == expected
