@@ -31,9 +31,9 @@ class State:
     progress: dict[str, Any] = field(default_factory=dict)
 
 
-def read_state(folder: Folder, version: int | None = None) -> State:
-    """The state of a commit, by default the newest."""
-    version = version or _latest_version(folder)
+def read_state(folder: Folder) -> State:
+    """The state of the newest commit."""
+    version = _latest_version(folder)
     if not version:
         return State()
     stored = json.loads(folder.read_text(_name(version)))

@@ -66,9 +66,9 @@ class Warehouse:
         """Where the warehouse is."""
         return self.folder.location
 
-    def tables(self, version: int | None = None) -> Tables:
-        """The tables as of now, or as of an audit row's ``step``. Later commits don't change what the view reads."""
-        return Tables(self.spark, self._state(version).segments, self.settings, Scratch(self.spark))
+    def tables(self) -> Tables:
+        """The tables as of now. Later commits don't change what the view reads."""
+        return Tables(self.spark, self._state().segments, self.settings, Scratch(self.spark))
 
     def read(self, table: str, where: str | None = None) -> DataFrame:
         """One table as of now."""
@@ -121,8 +121,8 @@ class Warehouse:
         """A batch without an id, for writes that are made ahead of the run which will adopt them."""
         return Batch(self.spark, self.folder, self._state(), self.settings, None)
 
-    def _state(self, version: int | None = None) -> State:
-        state = read_state(self.folder, version)
+    def _state(self) -> State:
+        state = read_state(self.folder)
         if not state.version:
             raise WarehouseError(f"There is no warehouse at {self.location}")
         return state
