@@ -69,11 +69,21 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """Keep exactly one row of each group, in all its columns: that with the lowest id.
 
     Null ids come last. Between equal ids a hash of the text decides, and of rows that repeat both id and
-    text any one stays.
+    text any one stays. The texts are shuffled only if the keys of the rows that go are too many to broadcast.
     """
-    keepers = _grouped(docs, method).filter("key = keeper.key").select("key")
-    kept = docs.select(row_key().alias("key"), F.struct("*").alias("given")).join(keepers, "key", "left_semi")
-    return derive(kept, copy="row_number() OVER (PARTITION BY key ORDER BY key)").filter("copy = 1").select("given.*")
+    keys = aggregate(_grouped(docs, method), ["key"], stays="bool_or(key = keeper.key)", copies="count(*)")
+    surplus = Scratch(docs.sparkSession).materialize(keys.filter("NOT stays OR copies > 1").drop("copies"))
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("given"))
+    kept, repeated = keyed.join(surplus, "key", "left_anti"), surplus.filter("stays")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(_one_per_key(keyed.join(repeated, "key", "left_semi")))
+    return kept.select("given.*")
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Each task passes on one row per key. The cast gives that its own shuffle, so a join before it can be split."""
+    numbered = derive(rows, copy="row_number() OVER (PARTITION BY CAST(key AS binary) ORDER BY key)")
+    return numbered.filter("copy = 1").drop("copy")
 
 
 def _grouped(docs: DataFrame, method: SimHash) -> DataFrame:

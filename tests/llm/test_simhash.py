@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from feedmart.llm.hamming import hamming_links, plan_segments
 from feedmart.llm.queries import simhash_groups
 from feedmart.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from feedmart.sources.scratch import Scratch
-from tests.builders import rows_of
+from tests.builders import configured, rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 
 ALL_BITS = (1 << 64) - 1
@@ -93,3 +94,14 @@ def test_the_sample_corpus_is_grouped_as_all_pairs_would(spark, larger_sample_di
     expected = grouped_plainly({doc["doc_id"]: doc["text"] for doc in table_rows(larger_sample_dir, "documents")})
     found = rows_of(simhash_groups(spark, larger_sample_dir))
     assert found == [(n, f"{value:016x}", group) for n, value, group in expected]
+
+
+def test_a_much_repeated_row_is_thinned_out_before_its_copies_meet(spark):
+    random = Random(9)
+    hot, *others = (prose(random, 40) for _ in range(21))
+    docs = documents(spark, [*others, others[0], *[hot] * 3_000], [*range(21), *[None] * 3_000])
+    with configured(spark, autoBroadcastJoinThreshold=-1):
+        kept = drop_near_duplicates(docs)
+        assert sorted(map(tuple, kept.collect()), key=str) == sorted([*enumerate(others), (None, hot)], key=str)
+    plan = kept._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial.*LeftSemi", plan.partition("Window ")[2], re.DOTALL)
