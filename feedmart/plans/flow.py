@@ -31,12 +31,18 @@ class Flow:
         apply: What it does with a feed.
         needs_products: Whether it resolves the feed's items.
         route: The route that is staged for it, if any. It reads the route's lines from there.
+        staging: How that route is staged, if its lines are more than translated.
     """
 
     code: str
     apply: Callable[[Batch, Feed], object]
     needs_products: bool = False
     route: Route | None = None
+    staging: Callable[[Batch, Feed], Feed] | None = None
+
+    def stage(self, batch: Batch, feed: Feed) -> Feed:
+        """Write the staging table of the flow's route, and return the feed that reads its lines from there."""
+        return self.staging(batch, feed) if self.staging else stage(batch, feed, self.route)
 
     def run(
         self,
@@ -74,15 +80,15 @@ def finish_flows(
 ) -> dict[str, int]:
     """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest.
 
-    No flow changes products or translations. So items are resolved and routes are staged from the start, beside
-    the first flows, and each staging table appears with its own flow's commit.
+    No flow changes translations, or the links of products and customers. So items are resolved and routes are staged
+    from the start, beside the first flows. Each staging table, or the failure to write it, comes with its own flow.
     """
     batch_ids = dict(done)
     waiting = [flow for flow in flows if flow.code not in done]
     with warehouse.drafts() as ahead:
         if any(flow.needs_products for flow in waiting):
             ahead.start(feed.item_products)
-        staged = {flow.route: ahead.start(stage, ahead, feed, flow.route) for flow in waiting if flow.route}
+        staged = {flow.route: ahead.start(flow.stage, ahead, feed) for flow in waiting if flow.route}
         for flow in waiting:
             with warehouse.run(flow.code, batch_id) as batch:
                 batch_ids[flow.code] = batch.batch_id

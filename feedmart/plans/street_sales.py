@@ -15,7 +15,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import events, street
+from feedmart.domain import events, masters, street
 from feedmart.domain.feed import Feed
 from feedmart.domain.translation import CODES
 from feedmart.errors import WarehouseError
@@ -114,7 +114,12 @@ def load_sales(
     if batch.progress.get(BOOKMARK) == batch.batch_id:
         # This is a retry of a run that had already committed its staging, and perhaps some portions.
         load_portions(batch, on_portion)
-        return
+    else:
+        load_keyed_sales(batch, stage_sales(batch, feed, portions, keep_pending), portions, on_portion, keep_pending)
+
+
+def stage_sales(batch: Batch, feed: Feed, portions: int = 1, keep_pending: bool = False) -> Feed:
+    """Stage the feed's street lines with their keys and portions, and return the feed that reads them from there."""
     _refuse_open_portions(batch.tables)
     lines = feed.staged(STREET, all_columns=True)
     check_dates(lines, batch.settings)
@@ -128,12 +133,18 @@ def load_sales(
         **{name: f"IF(waits_for IS NULL, NULL, {name})" for name in carried},
         portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {unloadable})",
     )
-    staged = (batch.append if keep else batch.replace)(STAGING, placed).result()
+    return feed.reading(STREET, (batch.append if keep else batch.replace)(STAGING, placed).result())
 
-    batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
-    batch.start(_log_lines, batch, staged, keep)
+
+def load_keyed_sales(
+    batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None, keep_pending: bool = False
+) -> None:
+    """Load the sales among the lines that :func:`stage_sales` wrote, and hold the rest."""
+    staged, provider = feed.staged(STREET), masters.distributor(batch.tables)
+    batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, provider))
+    batch.start(_log_lines, batch, staged, keep_pending or feed.settings.keep_pending)
     if portions == 1:
-        _load_portion(batch, staged, FIRST_PORTION, seller)
+        _load_portion(batch, staged, FIRST_PORTION, provider)
     else:
         batch.progress[BOOKMARK] = batch.batch_id
         batch.commit()
@@ -144,7 +155,7 @@ def load_portions(batch: Batch, on_portion: PortionListener | None = None) -> No
     """Load the stored portions one by one, committing each."""
     seller = _seller(batch.tables)
     for portion in _open_portions(batch.tables):
-        _load_portion(batch, batch.tables.read(STAGING, partitions={str(portion)}), portion, seller)
+        _load_portion(batch, batch.tables.read(STAGING, partitions={str(portion)}), portion, seller.org_id)
         batch.commit()
         if on_portion:
             on_portion(portion)
@@ -169,7 +180,7 @@ def replay_pending(batch: Batch, replayed: bool = True) -> None:
     placed = derive(_keyed(lines, batch.tables, seller), portion=f"IF(waits_for IS NULL, {FIRST_PORTION}, {PENDING})")
     staged = batch.replace(STAGING, placed).result()
     batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
-    _load_portion(batch, staged, FIRST_PORTION, seller, replayed)
+    _load_portion(batch, staged, FIRST_PORTION, seller.org_id, replayed)
 
 
 def _log_lines(batch: Batch, staged: DataFrame, keep: bool) -> None:
@@ -180,11 +191,11 @@ def _log_lines(batch: Batch, staged: DataFrame, keep: bool) -> None:
     batch.append("event_log", stack([events.translation_events(staged, literal(STREET.flow)), *discards]))
 
 
-def _load_portion(batch: Batch, staged: DataFrame, portion: int, seller: street.Seller, replayed: bool = False) -> None:
+def _load_portion(batch: Batch, staged: DataFrame, portion: int, provider: int | None, replayed: bool = False) -> None:
     sold = staged.filter(f"portion = {portion}")
-    facts = street.fact_rows(sold, batch.tables, seller.org_id, replayed)
+    facts = street.fact_rows(sold, batch.tables, provider, replayed)
     batch.merge("sales_fact", facts, street.FACT_UPDATES, scope=sold.selectExpr("day AS sales_date"))
-    batch.append("sales_share", street.fact_rows(sold, batch.tables, seller.org_id, replayed, per_file=True))
+    batch.append("sales_share", street.fact_rows(sold, batch.tables, provider, replayed, per_file=True))
     batch.drop_partition(STAGING, str(portion))
 
 
@@ -225,4 +236,4 @@ def _refuse_open_portions(tables: Tables) -> None:
         raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
 
 
-STREET_SALES = Flow(STREET.flow, load_sales)
+STREET_SALES = Flow(STREET.flow, load_keyed_sales, route=STREET, staging=stage_sales)

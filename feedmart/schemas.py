@@ -136,7 +136,7 @@ STAGING_TABLES = {
     "staged_consignment": TableSpec(_STAGED_COLUMNS),
     "staged_street": TableSpec(
         _STAGED_COLUMNS
-        | _columns("batch_id, period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
+        | _columns("period_id, area_id, org_id, currency_id, product_group_id, waits_for, portion int"),
         partition="portion",
         gathered=False,
     ),

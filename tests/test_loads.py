@@ -14,11 +14,12 @@ from pyspark import TaskContext
 
 from feedmart import DAILY_FLOWS, LOTS, STREET_SALES, load_from_staging, run_backfill, run_daily_load, unload
 from feedmart.domain.feed import files_between
-from feedmart.errors import ChangedFiles, WarehouseError
+from feedmart.errors import ChangedFiles, MissingMasterData, WarehouseError
 from feedmart.jobs.warehouse import backfill_warehouse
 from feedmart.plans.flow import run_flows
 from feedmart.plans.from_staging import STAGING
 from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, TABLES
+from feedmart.settings import DEFAULTS
 from tests.builders import CUSTOMER, MASTER_DATA, configured, day, line, link, price, rows_of, rule, snapshot
 from tests.messy import FIRST_FILE, messy_tables
 
@@ -113,6 +114,24 @@ def test_loading_from_staging_needs_neither_feed_nor_translations_and_happens_on
     assert [table for table in expected if found[table] != expected[table]] == ["loaded_file"]
 
 
+def test_a_failure_while_staging_ahead_is_that_of_its_own_flow(make_warehouse):
+    warehouse = make_warehouse(feed=[line(lot="L001", customer_number_1=42)], org=[])
+    with pytest.raises(MissingMasterData, match="organisation"):
+        run_flows(warehouse, [LOTS, STREET_SALES])
+    assert rows_of(warehouse.read("batch_audit", "status != 'RU'"), "flow", "status") == [("LOT", "OK"), ("SSAL", "KO")]
+    assert warehouse.read("staged_street").isEmpty()
+
+
+@pytest.mark.parametrize(("keep_pending", "pending"), [(False, [(2,)]), (True, [(1,), (2,)])])
+def test_lines_that_are_staged_ahead_replace_or_join_the_pending_ones(make_warehouse, keep_pending, pending):
+    feed = [line(on, qty=on, customer_number_1=42) for on in (1, 2)]
+    warehouse = make_warehouse(settings=replace(DEFAULTS, keep_pending=keep_pending), feed=[*feed, line(2, qty=5)])
+    for on in (1, 2):
+        STREET_SALES.run(warehouse, files_between(warehouse.read("feed"), day(on), day(on)))
+    assert rows_of(warehouse.read("staged_street"), "qty") == pending
+    assert packs_sold(warehouse) == 5
+
+
 def test_a_restart_with_another_feed_is_refused(make_warehouse):
     warehouse = make_warehouse(feed=THREE_FILES)
     first, second = (files_between(warehouse.read("feed"), day(on), day(on)) for on in (1, 2))

@@ -163,7 +163,7 @@ def test_a_load_that_is_stopped_after_every_portion_loses_and_doubles_nothing(ma
 
     for table, columns in (
         ("sales_fact", (*FACT_KEYS, "qty", "local_value", "euro_value", "lines")),
-        ("staged_street", ("* EXCEPT (batch_id)",)),
+        ("staged_street", ("*",)),
         ("reject_message", ("src_seq", "message")),
     ):
         assert rows_of(stopped.read(table), *columns) == rows_of(undisturbed.read(table), *columns)
