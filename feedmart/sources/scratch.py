@@ -40,14 +40,14 @@ class Scratch:
         self._parent: Folder | None = None
         self._lock = Lock()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Write the rows once and read them back.
+    def materialize(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
+        """Write the rows once, with the session's compression unless another is named, and read them back.
 
         Use it where a result is needed several times. It cuts the lineage, lets each reader prune
         columns, and shows the planner the result's true size, on which broadcasts are decided.
         """
         path = self._new_path()
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
