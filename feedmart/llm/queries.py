@@ -3,22 +3,29 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.functions.literals import literal
 from feedmart.llm.decontamination import find_leaks
+from feedmart.llm.diagonals import Alignment
 from feedmart.llm.language_model import LanguageModel
+from feedmart.llm.lexical_search import Bm25, search
+from feedmart.llm.main_text import extract_main_text
 from feedmart.llm.packing import cut_pieces, pack_pieces
 from feedmart.llm.page_archive import archive_pages, archived_pages
 from feedmart.llm.quality_classifier import QualityClassifier
 from feedmart.llm.quality_rules import apply_quality_rules
 from feedmart.llm.simhash import SimHash, near_duplicate_groups
+from feedmart.llm.token_alignment import SIZES, View, align_corpus, group_notation
+from feedmart.llm.token_bytes import TokenizerPair
 from feedmart.llm.token_counts import WordPieces, count_tokens
 from feedmart.llm.token_ids import Tokenization
 from feedmart.llm.toxicity import ToxicityClassifier
 from feedmart.llm.url_filter import judge_urls
+from feedmart.llm.words import as_bytes
 from feedmart.operators.frames import derive, project
 from feedmart.sources.scratch import fresh_location
 
@@ -120,6 +127,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and sentencepiece tokens line up, and how usual its links are in the corpus."""
+    files = (_tokenizer_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    view = SIZES + View("groups_sha256 string", _group_digests)
+    aligned = align_corpus(read_table(spark, data_dir, "documents"), TokenizerPair.load(*files), view).documents
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page as plain text, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    return project(extracted, "page_id", "url", "text", n_chars="CAST(length(text) AS bigint)")
+
+
+def benchmark_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents with the highest BM25 scores."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    return search(docs, items, depth=10, ranking=Bm25(k1_tenths=8, b_percent=75))
+
+
 def rate_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents with ``score`` and ``predicted``, learned from four fifths of the labels' ``quality``."""
     training = project(labels.filter(f"NOT {_in_fold(0, of=5)}"), "doc_id", label="quality")
@@ -140,6 +167,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def _group_digests(aligned: Alignment) -> list[list[str]]:
+    return [[sha256(groups).hexdigest() if groups else "" for groups in as_bytes(group_notation(aligned))]]
+
+
 def _in_fold(fold: int, of: int) -> str:
     return f"(crc32(CAST(doc_id AS string)) % {of} <=> {fold})"
 

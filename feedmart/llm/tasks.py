@@ -7,6 +7,7 @@ import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import batched
 from pathlib import Path
 from typing import Iterator
 from uuid import uuid4
@@ -31,9 +32,36 @@ STRIP_LENGTH = 1 << 14
 Kernel = Callable[[pa.Array], Sequence]
 
 
-def whole_text() -> Column:
-    """The ``text`` column as the operators read it: valid UTF-8, and never null."""
-    return F.expr("coalesce(make_valid_utf8(CAST(text AS string)), '')")
+class Memo:
+    """Remembers what a function gives for short keys. It forgets everything when that takes ``limit`` bytes."""
+
+    # What Python needs for an entry beside its bytes, and the longest key that is likely to come again.
+    _ENTRY_BYTES = 120
+    _KEY_BYTES = 256
+
+    def __init__(self, compute: Callable[[list[bytes]], list[bytes]], limit: int):
+        self._compute = compute
+        self._limit = limit
+        self._values: dict[bytes, bytes] = {}
+        self.size = 0
+
+    def values_of(self, keys: list[bytes]) -> list[bytes]:
+        """The value of each key. Those that are not known are computed together."""
+        found = list(map(self._values.get, keys))
+        for places in batched([place for place, value in enumerate(found) if value is None], 256):
+            for place, value in zip(places, self._compute([keys[place] for place in places]), strict=True):
+                found[place], key = value, keys[place]
+                if len(key) <= self._KEY_BYTES:
+                    self._values[key] = value
+                    self.size += len(key) + len(value) + self._ENTRY_BYTES
+            if self.size > self._limit:
+                self._values, self.size = {}, 0
+        return found
+
+
+def whole_text(column: str = "text") -> Column:
+    """A text column as the operators read it: valid UTF-8, and never null."""
+    return F.expr(f"coalesce(make_valid_utf8(CAST({column} AS string)), '')")
 
 
 def row_key() -> Column:

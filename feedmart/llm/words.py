@@ -83,6 +83,18 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
 
 
+def binaries(content: bytes | np.ndarray | pa.Buffer, cuts: np.ndarray) -> pa.Array:
+    """The stretches of some memory between consecutive cuts, which are given in bytes. Nothing is copied."""
+    offsets = pa.py_buffer(np.ascontiguousarray(cuts, np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, offsets, pa.py_buffer(content)])
+
+
+def joined(parts: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The concatenation of each run of large binaries, which lie next to each other in memory already."""
+    _, offsets, content = parts.buffers()
+    return binaries(content or b"", np.frombuffer(offsets, np.int64)[parts.offset + bounds])
+
+
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
