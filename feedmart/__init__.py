@@ -2,10 +2,14 @@
 
 from feedmart.plans.backfill import run_backfill
 from feedmart.plans.consignment import CONSIGNMENT_SALES
+from feedmart.plans.corrections import apply_corrections
+from feedmart.plans.current_stock import rebuild_current_stock
 from feedmart.plans.daily import DAILY_FLOWS, run_daily_load
+from feedmart.plans.export import EXPORT
 from feedmart.plans.from_staging import load_from_staging
 from feedmart.plans.landing import land_files
 from feedmart.plans.lots import LOTS
+from feedmart.plans.organisations import merge_organisations
 from feedmart.plans.prices import PRICES
 from feedmart.plans.stewardship import WORKLIST, link_customers, run_worklist
 from feedmart.plans.stock import STOCK
@@ -19,6 +23,7 @@ from feedmart.sources.warehouse import Warehouse
 __all__ = [
     "CONSIGNMENT_SALES",
     "DAILY_FLOWS",
+    "EXPORT",
     "LOTS",
     "PRICES",
     "STOCK",
@@ -28,10 +33,13 @@ __all__ = [
     "RouteRule",
     "Settings",
     "Warehouse",
+    "apply_corrections",
     "build_session",
     "land_files",
     "link_customers",
     "load_from_staging",
+    "merge_organisations",
+    "rebuild_current_stock",
     "retract_sales",
     "run_backfill",
     "run_daily_load",

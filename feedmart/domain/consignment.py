@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import lots, masters, stock
+from feedmart.domain import current_stock, lots, masters
 from feedmart.domain.feed import Feed
 from feedmart.functions.dates import valid_date
 from feedmart.functions.keys import order_number, shipment_number
@@ -24,6 +24,7 @@ from feedmart.operators.ids import assign_ids
 from feedmart.operators.lookups import lookup
 from feedmart.schemas import TABLES
 from feedmart.settings import Settings
+from feedmart.sources.keyed import Keys
 from feedmart.sources.tables import Tables
 
 # The column that holds each document's status. The two kinds of line stand or fall together.
@@ -39,6 +40,9 @@ ORDER_DATE = valid_date("trim(transaction_date)")
 HAS_BAD_DATE = "(trim(transaction_date) != '' AND order_date IS NULL)"
 LINE_LACKS_DATA = "qty IS NULL"
 
+# The columns that :func:`with_stock_links` adds.
+STOCK_LINKS = ("lot_code", "lot_id", "lot_stock_id", "product_stock_id")
+
 
 @dataclass(frozen=True)
 class Buyer:
@@ -60,8 +64,8 @@ def judged_lines(feed: Feed, buyer: Buyer) -> DataFrame:
     keyed = feed.with_product(masters.with_currency(feed.staged(CONSIGNMENT), feed.tables, buyer.default_currency_id))
     lines = project(
         keyed,
-        *("src_seq", "run_date", "transaction_date", "item_key", "product_id", "currency_id", "lot", "qty"),
-        *("list_price_purchase", "list_price_sales"),
+        *("src_seq", "file_date", "run_date", "transaction_date", "item_key", "product_id", "currency_id"),
+        *("lot", "qty", "list_price_purchase", "list_price_sales"),
         order_date=ORDER_DATE,
         buyer_org_id=id_literal(buyer.org_id),
         address_id=id_literal(buyer.address_id),
@@ -91,15 +95,22 @@ def missing_keys(settings: Settings) -> dict[str, str]:
     return {table: f"IF({STATUS_OF[table]} = 'H', {found}, array())" for table, found in misses.items()}
 
 
-def with_stock_links(lines: DataFrame, feed: Feed) -> DataFrame:
+def with_stock_links(lines: DataFrame, feed: Feed, codes: Keys | None = None) -> DataFrame:
     """Add each line's lot, if it is known, and one snapshot that the goods can be traced to.
 
     Here a lot is known only if its link names an id. It then points at one of its own snapshots or at none;
     only other lines point at a snapshot of their product. Dates don't matter, and a missing link rejects nothing.
+    The snapshot is the one that was written first. Only the lines' own lots are looked for, whose ``codes`` can be
+    given, and no product's history is read. The lines are read several times.
     """
-    lot_snapshots = _oldest_snapshots(feed, "lot_stock", "lot_code", "lot_snapshot")
-    product_snapshots = _oldest_snapshots(feed, "product_stock", "product_id", "product_snapshot")
-    linked = lots.with_lot_link(derive(lookup(lines, product_snapshots, ["product_id"]), lot_code="lot"), feed)
+    tables, codes = feed.tables, codes or Keys.of(lines, "lot", feed.settings)
+    first = f"struct({feed.written_since()} AS since, id)"
+    lot_days = codes.read(tables, "lot_stock", f"facility_id = {id_literal(feed.settings.facility_id)}")
+    lot_snapshots = aggregate(derive(lot_days, id="lot_stock_id"), ["lot_code"], lot_snapshot=f"min({first})")
+    stocked = current_stock.at_facility(tables, lines)
+    oldest = project(stocked, "product_id", batch_id="first_batch_id", file_date="first_file_date", id="first_stock_id")
+    traced = lookup(lines, project(oldest, "product_id", product_snapshot=first), ["product_id"])
+    linked = lots.with_lot_link(derive(traced, lot_code="lot"), feed, codes)
     joined = lookup(linked, lot_snapshots, ["lot_code"])
 
     def visible(since: str) -> str:
@@ -116,14 +127,18 @@ def with_stock_links(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def with_ids(lines: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
-    """Give each accepted document an id above its table's last. Lines are numbered once for all four tables."""
-    numbered = assign_ids(lines, "ordinal", ["src_seq"], after=0, where="order_status = 'OK'")
+def with_ordinals(lines: DataFrame) -> DataFrame:
+    """Number the lines that have an accepted document, once for all four tables."""
+    return assign_ids(lines, "ordinal", ["src_seq"], after=0, where="order_status = 'OK'")
+
+
+def with_ids(numbered: DataFrame, last_ids: Mapping[str, int]) -> DataFrame:
+    """Give the numbered lines' accepted documents of some tables an id above their table's last."""
     ids = {
-        TABLES[table].id: f"IF({column} = 'OK', {id_literal(last_ids[table])} + ordinal, NULL)"
-        for table, column in STATUS_OF.items()
+        TABLES[table].id: f"IF({STATUS_OF[table]} = 'OK', {id_literal(last_id)} + ordinal, NULL)"
+        for table, last_id in last_ids.items()
     }
-    return derive(numbered, **ids).drop("ordinal")
+    return derive(numbered, **ids)
 
 
 def with_document_fields(lines: DataFrame, settings: Settings) -> DataFrame:
@@ -156,9 +171,3 @@ def document_rejects(documents: DataFrame, settings: Settings) -> dict[str, Data
         f"{table}_reject": derive(documents.filter(f"{column} != 'OK'"), reject_status=column, missing=misses[table])
         for table, column in STATUS_OF.items()
     }
-
-
-def _oldest_snapshots(feed: Feed, table: str, key: str, name: str) -> DataFrame:
-    """Per key, the id of the snapshot that was written first, and the first run that can see it."""
-    oldest = f"min(struct({feed.written_since()} AS since, {TABLES[table].id} AS id))"
-    return aggregate(stock.facility_snapshots(feed.tables, table), [key], **{name: oldest})

@@ -9,21 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from feedmart.functions.literals import literal
+from feedmart.functions.revisions import revised_by
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
 from feedmart.settings import Settings
+from feedmart.sources.keyed import Keys
 from feedmart.sources.tables import Tables
 
 USABLE = "hold_flag IN ('V', 'L')"
 HOLD_KEY = ("log_table", "target_table", "source_key")
 
 
-def usable_rows(tables: Tables, system: str, target_table: str, source_table: str | None = None) -> DataFrame:
-    """A system's usable rows for one target, optionally from one source table. Table names are upper-cased."""
+def usable_rows(
+    tables: Tables, system: str, target_table: str, source_table: str | None = None, keys: Keys | None = None
+) -> DataFrame:
+    """A system's usable rows for one target, optionally from one source table. Table names are upper-cased.
+
+    With ``keys``, the rows of other source keys may be left out.
+    """
     conditions = [USABLE, f"source_system = {literal(system)}", f"target_table = {literal(target_table.upper())}"]
     if source_table is not None:
         conditions.append(f"source_table = {literal(source_table.upper())}")
-    return tables.read("xref", " AND ".join(conditions))
+    where = " AND ".join(conditions)
+    return keys.read(tables, "xref", where) if keys else tables.read("xref", where)
 
 
 def unusable_rows(tables: Tables, target_table: str) -> DataFrame:
@@ -49,15 +57,16 @@ def with_group(rows: DataFrame, tables: Tables) -> DataFrame:
     return lookup(rows, links(usable, "item_key", "group_link", "product_group_id"), ["item_key"])
 
 
-def lot_links(tables: Tables) -> DataFrame:
-    """``lot_link`` and ``lot_id`` per ``lot_code``."""
-    return links(usable_rows(tables, tables.settings.feed_system, "LOT"), "lot_code", "lot_link", "lot_id")
+def lot_links(tables: Tables, codes: Keys | None = None) -> DataFrame:
+    """``lot_link`` and ``lot_id`` per ``lot_code``: of all, or at least of the given codes."""
+    return links(usable_rows(tables, tables.settings.feed_system, "LOT", keys=codes), "lot_code", "lot_link", "lot_id")
 
 
-def holds(tables: Tables, target_table: str | None = None) -> DataFrame:
+def holds(tables: Tables, target_table: str | None = None, located: bool = False) -> DataFrame:
     """The feed's holds, for one target or all."""
     held = f"hold_flag = 'H' AND source_system = {literal(tables.settings.feed_system)}"
-    return tables.read("xref", f"{held} AND target_table = {literal(target_table)}" if target_table else held)
+    where = f"{held} AND target_table = {literal(target_table)}" if target_table else held
+    return tables.read("xref", where, located=located)
 
 
 def hold_requests(misses: DataFrame, tables: Tables) -> DataFrame:
@@ -77,11 +86,13 @@ def new_links(entries: DataFrame, settings: Settings) -> DataFrame:
     return _feed_rows(derive(entries, log_table="CAST(NULL AS string)"), "V", settings)
 
 
-def flag_changes(tables: Tables, target_table: str, targets: DataFrame, flag: str) -> DataFrame:
-    """The rows of any system that point at one of the ``target_id`` values and lack the flag, with it set."""
+def flag_changes(
+    tables: Tables, target_table: str, targets: DataFrame, flag: str, batch_id: int | None = None
+) -> DataFrame:
+    """The rows of any system that point at one of the ``target_id`` values and lack the flag, as a batch sets it."""
     where = f"target_table = {literal(target_table)} AND NOT hold_flag <=> {literal(flag)}"
-    pointing = lookup(tables.read("xref", where), targets.distinct(), ["target_id"], "left_semi")
-    return derive(pointing, hold_flag=literal(flag))
+    pointing = lookup(tables.read("xref", where, located=True), targets.distinct(), ["target_id"], "left_semi")
+    return derive(pointing, hold_flag=literal(flag), **revised_by("xref", batch_id))
 
 
 def _feed_rows(rows: DataFrame, flag: str, settings: Settings) -> DataFrame:

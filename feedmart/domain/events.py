@@ -25,7 +25,7 @@ def snapshot_events(moves: DataFrame, snapshots: DataFrame, is_new: str) -> Data
         is_new: SQL that tells the snapshots which these movements created from those stored before.
     """
     creators = snapshots.filter(is_new).selectExpr("src_seq", "opening_assumed")
-    marked = lookup(moves.selectExpr("src_seq", "item_key"), creators, ["src_seq"])
+    marked = lookup(moves.selectExpr("src_seq", "file_date", "item_key"), creators, ["src_seq"])
     return _events(
         marked.filter("opening_assumed IS NOT FALSE"),
         literal(STOCK.flow),
@@ -74,4 +74,4 @@ def run_states(audit: DataFrame) -> DataFrame:
 
 
 def _events(rows: DataFrame, flow: str, kind: str, severity: str, message: str) -> DataFrame:
-    return project(rows, flow=flow, kind=kind, src_seq="src_seq", severity=severity, message=message)
+    return project(rows, "src_seq", "file_date", flow=flow, kind=kind, severity=severity, message=message)

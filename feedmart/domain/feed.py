@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cache
 from threading import Lock
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +15,13 @@ from feedmart.domain.products import ITEM, resolve_items
 from feedmart.domain.translation import translate
 from feedmart.functions.dates import valid_date
 from feedmart.functions.keys import customer_key, item_key
-from feedmart.functions.literals import literal
+from feedmart.functions.literals import literal, one_of
 from feedmart.functions.routes import ROUTES, Route, flows_of_line, is_data_line, multiplier_of, on_route
 from feedmart.functions.text import blank_to_null
+from feedmart.operators.digests import joined_stretches, ordered_digests, row_hash, stretch_digests
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
-from feedmart.schemas import FEED_COLUMNS, WORKING_COLUMNS
+from feedmart.schemas import FEED_COLUMNS, FILE_COLUMNS, WORKING_COLUMNS
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import open_tables
@@ -29,9 +30,6 @@ HAS_UNREADABLE_DATE = "transaction_date IS NOT NULL AND day IS NULL"
 
 T = TypeVar("T")
 
-# Tells a file from a corrected one by the fields that the rules read, in whatever order its lines come.
-_LINE_HASH = f"shiftrightunsigned(xxhash64({', '.join(name for name in WORKING_COLUMNS if name != 'src_seq')}), 36)"
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,10 +44,11 @@ class Feed:
         rows: The data lines as delivered.
         tables: What the lines are read against.
         item_products: Gives the product of each of the feed's items; worked out on first use.
-        files: Gives the date and a checksum of each file, also of one without data lines; worked out on first use.
+        files: Gives the date and the digest of each file, also of one without data lines; worked out on first use.
         file_by_file: Whether each file is a run of its own.
         load_id: The first batch id of the load that these lines are part of, if any.
         written: The routes whose translated lines have been written, and are read from there.
+        prepared: What the flow that reads the lines has worked out ahead of its turn.
     """
 
     rows: DataFrame
@@ -59,35 +58,54 @@ class Feed:
     file_by_file: bool = False
     load_id: int | None = None
     written: Mapping[Route, DataFrame] = field(default_factory=dict)
+    prepared: Mapping[str, Any] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, records: DataFrame, tables: Tables, file_by_file: bool = False, to_load: bool = False) -> Feed:
+    def of(
+        cls,
+        records: DataFrame,
+        tables: Tables,
+        file_by_file: bool = False,
+        to_load: bool = False,
+        digests: dict[date, int] | None = None,
+    ) -> Feed:
         """Drop the headers and footers among the records, once for all who use the feed.
 
-        A feed that is opened ``to_load`` will be asked for its files and its items, and finds both in one scan.
+        A feed that is opened ``to_load`` will be asked for its items and its files. Unless the files' ``digests``
+        are known, it finds both in one scan.
         """
         is_data = is_data_line(tables.settings)
         rows = records.filter(is_data)
 
         @_once
         def census() -> DataFrame:
-            keys = ["file_date", *ITEM, f"{is_data} AS is_data"]
-            return tables.scratch.materialize(aggregate(records, keys, checksum=f"sum(IF({is_data}, {_LINE_HASH}, 0))"))
+            items = f"collect_set(struct({', '.join(ITEM)})) FILTER (WHERE {is_data})"
+            stretches = stretch_digests(records, ["file_date"], "src_seq", line_hash(is_data), items=items)
+            return tables.scratch.materialize(stretches)
 
         @_once
         def item_products() -> DataFrame:
-            lines = census().filter("is_data") if to_load else rows
+            lines = census().selectExpr("inline(items)") if to_load and digests is None else rows
             items = project(lines, **{name: _cleansed(name) for name in ITEM}).distinct()
             return tables.scratch.materialize(resolve_items(items, tables).selectExpr(*ITEM, "product_id"))
 
-        files = _once(lambda: dict(aggregate(census(), ["file_date"], checksum="sum(checksum)").collect()))
+        @_once
+        def files() -> dict[date, int]:
+            return dict(joined_stretches(census(), ["file_date"]).collect()) if digests is None else digests
+
         return cls(rows, tables, item_products, files, file_by_file)
 
     @classmethod
-    def in_staging(cls, tables: Tables, files: dict[date, int]) -> Feed:
+    def landed(cls, tables: Tables, digests: dict[date, int]) -> Feed:
+        """The landed files with these dates and digests, each as a run of its own. No other file is opened."""
+        records = tables.scan("feed", set(map(str, digests))).filter(one_of("file_date", [None, *digests]))
+        return cls.of(records, tables, file_by_file=True, digests=digests)
+
+    @classmethod
+    def in_staging(cls, tables: Tables, digests: dict[date, int]) -> Feed:
         """The lines of some files as the three staging tables hold them."""
         staged = {route: tables.read(route.staging_table) for route in ROUTES}
-        feed = replace(cls.of(stack(staged.values()), tables), files=lambda: files)
+        feed = cls.of(stack(staged.values()), tables, digests=digests)
         for route, lines in staged.items():
             feed = feed.reading(route, lines)
         return feed
@@ -105,10 +123,6 @@ class Feed:
         """The same feed, with a route's translated lines taken from where they were written."""
         return replace(self, written={**self.written, route: derive(staged, **self._keys)})
 
-    def where(self, condition: str) -> Feed:
-        """The part of the feed whose raw rows meet a condition."""
-        return replace(self, rows=self.rows.filter(condition))
-
     def lines(self, *routes: Route, all_columns: bool = False) -> DataFrame:
         """The lines on any of the routes, or all lines, with ``day``, ``item_key``, ``customer_key``, ``run_date``."""
         rows = self.rows.filter(on_route(routes, self.settings)) if routes else self.rows
@@ -176,6 +190,16 @@ def files_between(records: DataFrame, first: date | None = None, last: date | No
     return records.filter(" AND ".join(bounds)) if bounds else records
 
 
+def file_digests(records: DataFrame, settings: Settings) -> dict[date, int]:
+    """A digest of each file's data lines: of all their fields, and of their order but not their numbers."""
+    return dict(ordered_digests(records, ["file_date"], "src_seq", line_hash(is_data_line(settings))).collect())
+
+
+def line_hash(is_data: str = "true") -> str:
+    """SQL for a hash of a data line's 41 file columns, with empty text as null; null for other records."""
+    return f"IF({is_data}, {row_hash(list(map(_cleansed, FILE_COLUMNS)))}, NULL)"
+
+
 def _cleansed(column: str) -> str:
     return blank_to_null(column) if FEED_COLUMNS[column] == "string" else column
 

@@ -15,6 +15,7 @@ from feedmart.operators.frames import aggregate, derive, highest, project, stack
 from feedmart.operators.ids import assign_ids
 from feedmart.operators.lookups import first_match, lookup
 from feedmart.settings import Settings
+from feedmart.sources.keyed import Keys
 from feedmart.sources.tables import Tables
 
 # Shorter lot texts are placeholders. Stock is kept under a stricter rule than the master.
@@ -46,19 +47,23 @@ def lot_outcomes(feed: Feed) -> DataFrame:
     A line is good with a valid expiry date and a product. For a known lot the ``outcome`` is then
     refreshed, and otherwise skipped. For an unknown lot it is new, or else E for the date or H for the product.
     """
-    lines = lookup(feed.with_product(first_lines(feed)), crosswalk.lot_links(feed.tables), ["lot_code"])
-    return _outcomes(lines, known="lot_link IS NOT NULL")
+    return outcomes_of_run(feed.with_product(first_lines(feed)), feed.tables)
 
 
-def outcomes_by_file(firsts: DataFrame, revived: DataFrame, tables: Tables) -> DataFrame:
+def outcomes_of_run(firsts: DataFrame, tables: Tables, codes: Keys | None = None) -> DataFrame:
+    """Like :func:`lot_outcomes`, for one run's first lines with their products, and perhaps their lot codes."""
+    return _outcomes(lookup(firsts, crosswalk.lot_links(tables, codes), ["lot_code"]), known="lot_link IS NOT NULL")
+
+
+def outcomes_by_file(firsts: DataFrame, revived: DataFrame, tables: Tables, codes: Keys) -> DataFrame:
     """Like :func:`lot_outcomes`, for the first lines of many runs, each of which sees what the earlier ones wrote."""
     since = project(revived, "lot_code", "lot_id", lot_link="xref_id", since="date_add(file_date, 1)")
-    lines = _with_link_of_run(firsts, stack([crosswalk.lot_links(tables), since]))
+    lines = _with_link_of_run(firsts, stack([crosswalk.lot_links(tables, codes), since]))
     registered = f"min(IF({_IS_GOOD}, run_date, NULL)) OVER (PARTITION BY lot_code) < run_date"
     return _outcomes(lines, known=f"lot_link IS NOT NULL OR {registered}")
 
 
-def revived_links(firsts: DataFrame, tables: Tables) -> DataFrame:
+def revived_links(firsts: DataFrame, tables: Tables, codes: Keys) -> DataFrame:
     """The feed's own unusable lot rows that some run makes valid, with the ``file_date`` of the first to do so.
 
     A code's first good line confirms the lot of its link, and thereby every row that points at that lot.
@@ -67,7 +72,7 @@ def revived_links(firsts: DataFrame, tables: Tables) -> DataFrame:
     """
     dormant = project(crosswalk.unusable_rows(tables, "LOT"), "xref_id", lot_code="source_key", lot_id="target_id")
     first_good = aggregate(firsts.filter(_IS_GOOD), ["lot_code"], confirmed_on="min(run_date)")
-    claims = lookup(first_good.join(crosswalk.lot_links(tables), "lot_code"), dormant, ["lot_id"], "left_semi")
+    claims = lookup(first_good.join(crosswalk.lot_links(tables, codes), "lot_code"), dormant, ["lot_id"], "left_semi")
     upheld = claims = tables.scratch.materialize(claims)
     while True:
         revived = lookup(dormant, aggregate(upheld, ["lot_id"], file_date="min(confirmed_on)"), ["lot_id"], "inner")
@@ -97,10 +102,11 @@ def _outcomes(lines: DataFrame, known: str) -> DataFrame:
     )
 
 
-def last_lot_id(tables: Tables) -> int:
-    """The highest lot id that the lot master or any system's crosswalk rows mention."""
+def last_lot_id(tables: Tables, at_least: int = 0) -> int:
+    """The highest lot id that the lot master or any system's crosswalk rows mention. Lower row groups are skipped."""
     linked = project(tables.scan("xref").filter("target_table = 'LOT'"), lot_id="target_id")
-    return max(highest(stack([linked, tables.scan("lot").selectExpr("lot_id")]), "lot_id") or 0, 0)
+    used = stack([linked, tables.scan("lot").selectExpr("lot_id")])
+    return highest(used.filter(f"lot_id > {at_least}"), "lot_id") or at_least
 
 
 def with_new_ids(outcomes: DataFrame, last_id: int) -> DataFrame:
@@ -129,10 +135,10 @@ def new_lot_links(outcomes: DataFrame, settings: Settings) -> DataFrame:
     return crosswalk.new_links(entries, settings)
 
 
-def revalidated_links(outcomes: DataFrame, tables: Tables) -> DataFrame:
+def revalidated_links(outcomes: DataFrame, tables: Tables, batch_id: int | None = None) -> DataFrame:
     """The crosswalk rows of any system that turn valid because the feed has confirmed their lot."""
     confirmed = project(outcomes.filter("outcome = 'refreshed'"), target_id="linked_lot_id")
-    return crosswalk.flag_changes(tables, "LOT", confirmed, "V")
+    return crosswalk.flag_changes(tables, "LOT", confirmed, "V", batch_id)
 
 
 def lot_rejects(outcomes: DataFrame, settings: Settings) -> dict[str, DataFrame]:
@@ -150,12 +156,15 @@ def lot_rejects(outcomes: DataFrame, settings: Settings) -> dict[str, DataFrame]
     return {"lot_reject": rejects}
 
 
-def with_lot_link(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Add the ``lot_link`` and ``lot_id`` of each row's ``lot_code``, as the lot flow of its own run left them."""
+def with_lot_link(rows: DataFrame, feed: Feed, codes: Keys | None = None) -> DataFrame:
+    """Add the ``lot_link`` and ``lot_id`` of each row's ``lot_code``, as the lot flow of its own run left them.
+
+    If the rows' ``codes`` are given, only their part of the crosswalk is read.
+    """
     tables, since = feed.tables, feed.written_since()
     if not feed.file_by_file:
-        return lookup(rows, crosswalk.lot_links(tables), ["lot_code"])
-    usable = crosswalk.usable_rows(tables, feed.settings.feed_system, "LOT")
+        return lookup(rows, crosswalk.lot_links(tables, codes), ["lot_code"])
+    usable = crosswalk.usable_rows(tables, feed.settings.feed_system, "LOT", keys=codes)
     registered = project(tables.read("staged_lot", "outcome = 'new'"), target_id="new_lot_id", added=since)
     revived = project(tables.read("revived_link"), "xref_id", revived=since)
     dated = project(

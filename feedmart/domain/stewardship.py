@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.domain import crosswalk
 from feedmart.functions.keys import brick_number, directory_key
+from feedmart.functions.revisions import revised_by
 from feedmart.functions.text import without_word
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup, unique_match
@@ -93,9 +94,10 @@ def weighed_decisions(decisions: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def decided_links(decisions: DataFrame, tables: Tables) -> tuple[DataFrame, DataFrame]:
+def decided_links(decisions: DataFrame, tables: Tables, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """For weighed decisions: their holds turned into links with flag L, and new links for keys without a hold."""
-    held = lookup(crosswalk.holds(tables, "ORG"), decisions, ["source_key"], "inner")
+    held = lookup(crosswalk.holds(tables, "ORG", located=True), decisions, ["source_key"], "inner")
     entries = project(decisions.filter("is_unlisted"), "source_key", target_table="'ORG'", target_id="chosen")
     unlisted = crosswalk.new_links(entries, tables.settings)
-    return derive(held, target_id="chosen", hold_flag="'L'"), derive(unlisted, hold_flag="'L'")
+    linked = derive(held, target_id="chosen", hold_flag="'L'", **revised_by("xref", batch_id))
+    return linked, derive(unlisted, hold_flag="'L'")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from feedmart.domain import current_stock
 from feedmart.domain.feed import Feed
 from feedmart.domain.lots import NAMES_A_STOCKED_LOT, with_lot_link
 from feedmart.functions.literals import id_literal, literal
@@ -21,6 +22,7 @@ from feedmart.operators.merges import added, merge_changes, overwritten
 from feedmart.operators.running import running_totals
 from feedmart.schemas import QTY, TABLES, VALUE
 from feedmart.settings import Settings
+from feedmart.sources.keyed import Keys
 from feedmart.sources.tables import Tables
 
 # A product's movements are applied by day, then by item with nulls last, then in order of arrival.
@@ -35,7 +37,7 @@ SNAPSHOT_UPDATES = overwritten("qty")
 LOT_DAY_UPDATES = added("qty") | {"amount": f"coalesce({exact_plus('stored.amount', 'amount')}, stored.amount, amount)"}
 
 _ORDER_IN_DAY = f"struct({', '.join(MOVEMENT_ORDER[1:])})"
-_LEDGER = ("src_seq", "qty", "amount", "document_type AS movement_type", "reason_code2 AS reason_code")
+_LEDGER = ("src_seq", "file_date", "qty", "amount", "document_type AS movement_type", "reason_code2 AS reason_code")
 
 
 def moving_lines(feed: Feed) -> DataFrame:
@@ -69,20 +71,12 @@ def facility_snapshots(tables: Tables, table: str = "product_stock") -> DataFram
     return tables.read(table, f"facility_id = {id_literal(tables.settings.facility_id)}")
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The snapshot with the greatest date for each facility and product."""
-    newest = "max_by(struct(product_stock_id, as_at_date, qty), struct(as_at_date, ~product_stock_id))"
-    keys = ["facility_id", "product_id"]
-    return aggregate(snapshots, keys, latest=newest).selectExpr(*keys, "latest.*")
-
-
 def opening_balances(tables: Tables) -> DataFrame:
     """The ``opening_date`` and ``opening_qty`` that each product's next movement starts from."""
-    latest = latest_snapshots(facility_snapshots(tables))
-    return project(latest, "product_id", opening_date="as_at_date", opening_qty="qty")
+    return current_stock.as_openings(current_stock.at_facility(tables))
 
 
-def closing_balances(moves: DataFrame, tables: Tables) -> DataFrame:
+def closing_balances(moves: DataFrame, tables: Tables, openings: DataFrame | None = None) -> DataFrame:
     """The snapshot that the runs leave for each product and day with movements.
 
     Movements are first summed per run and day, so the windows see at most one row per file and day,
@@ -90,7 +84,7 @@ def closing_balances(moves: DataFrame, tables: Tables) -> DataFrame:
     sum of all earlier movements that were not back-dated. A back-dated day keeps only its last movement.
 
     ``src_seq`` is the movement that first writes the day, and ``opening_assumed`` marks the day on which a
-    product without any snapshot starts from 0.
+    product without any snapshot starts from 0. ``openings`` are the opening balances, if they are at hand.
     """
     days = aggregate(
         moves,
@@ -99,7 +93,7 @@ def closing_balances(moves: DataFrame, tables: Tables) -> DataFrame:
         last_qty=f"max_by(qty, {_ORDER_IN_DAY})",
         src_seq=f"min_by(src_seq, {_ORDER_IN_DAY})",
         file_date="min(file_date)",
-    ).join(opening_balances(tables), "product_id", "left")
+    ).join(opening_balances(tables) if openings is None else openings, "product_id", "left")
     earlier_runs = "PARTITION BY product_id ORDER BY run_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     so_far = "PARTITION BY product_id ORDER BY run_date, day ROWS UNBOUNDED PRECEDING"
     flagged = derive(days, backdated=f"(day < greatest(opening_date, max(day) OVER ({earlier_runs}))) IS TRUE")
@@ -150,9 +144,9 @@ def lot_nets(feed: Feed) -> DataFrame:
     return nets.filter("qty IS NOT NULL AND (qty != 0 OR amount != 0)").selectExpr("* EXCEPT (first)", "first.*")
 
 
-def known_lot_nets(feed: Feed) -> DataFrame:
+def known_lot_nets(feed: Feed, codes: Keys | None = None) -> DataFrame:
     """The nets of lots that their run knows, with the lot's id. Other nets are dropped without a reject."""
-    return with_lot_link(lot_nets(feed), feed).filter("lot_link IS NOT NULL")
+    return with_lot_link(lot_nets(feed), feed, codes).filter("lot_link IS NOT NULL")
 
 
 def lot_days(nets: DataFrame, settings: Settings) -> DataFrame:

@@ -23,6 +23,7 @@ from feedmart.sources.tables import Tables
 FACT_KEYS = ("period_id", "area_id", "org_id", "currency_id", "product_group_id")
 FACT_MEASURES = {"qty": QTY, "local_value": VALUE, "euro_value": VALUE, "lines": "bigint", "replayed_lines": "bigint"}
 FACT_UPDATES = added(*FACT_MEASURES)
+FACT_SUMS = {name: strict_sum(name, kind) for name, kind in FACT_MEASURES.items()}
 
 IS_SALE = "period_id IS NOT NULL AND customer_link IS NOT NULL AND group_link IS NOT NULL"
 
@@ -88,13 +89,18 @@ def fact_rows(
     return derive(masters.with_org_type(totals, tables), replayed_lines="lines" if replayed else "0L", **attributes)
 
 
+def facts_of_shares(shares: DataFrame, settings: Settings, provider: int | None) -> DataFrame:
+    """Add the shares of several files up to the fact's grain."""
+    totals = aggregate(shares, ["sales_date", *TABLES["sales_fact"].grain], **FACT_SUMS)
+    return derive(totals, **_fact_attributes(settings, provider))
+
+
 def without_shares(facts: DataFrame, retracted: DataFrame, remaining: DataFrame) -> DataFrame:
     """The fact rows that the retracted shares went into, as they would be without them. Some have no ``lines`` left.
 
     Known measures are reduced. An unknown one is summed anew from the remaining shares, if these explain all lines.
     """
-    grain = TABLES["sales_fact"].grain
-    sums = {name: strict_sum(name, kind) for name, kind in FACT_MEASURES.items()}
+    grain, sums = TABLES["sales_fact"].grain, FACT_SUMS
 
     def totals(shares: DataFrame, name: str) -> DataFrame:
         return project(aggregate(shares, grain, **sums), *grain, **{name: f"struct({', '.join(sums)})"})
@@ -121,6 +127,7 @@ def sales_rejects(lines: DataFrame, tables: Tables, provider: int | None) -> dic
     rejects = project(
         masters.with_org_type(held, tables),
         "src_seq",
+        "file_date",
         *FACT_KEYS,
         "qty",
         sales_date="day",

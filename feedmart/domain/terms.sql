@@ -503,3 +503,76 @@ purge_verdicts AS (
     FROM stored_prices
     UNION ALL SELECT 'product_stock', product_stock_id, source_system, status, source_system IS NOT DISTINCT FROM 'FEED'
     FROM stored_snapshots)
+
+-- Each snapshot with its quantity after a load of the earlier files, and after a further load of the last file.
+snapshots_of_two_loads AS (
+    WITH moved AS (
+        SELECT file_date = report_date AS is_last, 9999::BIGINT AS facility_id, product_id, day AS as_at_date,
+            sum(qty) AS day_qty, arg_max(qty, position) AS last_qty
+        FROM movements, file_span GROUP BY ALL),
+    after_first AS (
+        SELECT facility_id, product_id, as_at_date, product_stock_id AS stored_stock_id, source_system,
+            coalesce(balance, qty)::DECIMAL(18,3) AS first_qty
+        FROM stored_snapshots FULL JOIN (
+            SELECT facility_id, product_id, as_at_date, coalesce(opening_qty, 0) + if(as_at_date < opening_date,
+                last_qty, sum(if(as_at_date < opening_date, 0, day_qty)) OVER days) AS balance
+            FROM moved LEFT JOIN openings USING (product_id) WHERE NOT is_last
+            WINDOW days AS (PARTITION BY product_id ORDER BY as_at_date)) USING (facility_id, product_id, as_at_date))
+    SELECT facility_id, product_id, as_at_date, stored_stock_id, first_qty,
+        coalesce(balance, first_qty)::DECIMAL(18,3) AS second_qty,
+        if(stored_stock_id IS NULL, 'FEED', source_system) AS source_system
+    FROM after_first FULL JOIN (
+        SELECT facility_id, product_id, as_at_date, coalesce(base, 0)
+            + if(as_at_date < since, last_qty, sum(if(as_at_date < since, 0, day_qty)) OVER days) AS balance
+        FROM moved LEFT JOIN (
+            SELECT facility_id, product_id, max(as_at_date) AS since, arg_max(first_qty, as_at_date) AS base
+            FROM after_first GROUP BY ALL) USING (facility_id, product_id)
+        WHERE is_last
+        WINDOW days AS (PARTITION BY product_id ORDER BY as_at_date)) USING (facility_id, product_id, as_at_date))
+
+-- The organisations that shared source keys tie together.
+org_clusters AS (
+    WITH RECURSIVE named AS (
+        SELECT source_system, source_key, target_id FROM xref_rows WHERE target_table = 'ORG' AND hold_flag IN ('V', 'L')),
+    ties AS (
+        SELECT DISTINCT a.target_id AS org_id, b.target_id AS other_id
+        FROM named a JOIN named b USING (source_system, source_key) WHERE a.target_id <> b.target_id),
+    reachable(org_id, other_id) AS (
+        SELECT * FROM ties
+        UNION SELECT r.org_id, t.other_id FROM reachable r JOIN ties t ON t.org_id = r.other_id)
+    SELECT org_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY org_id)
+
+-- The deliveries that begin with a header and end with a footer.
+whole_deliveries AS (
+    SELECT file_date, delivery_no FROM delivery_line GROUP BY ALL
+    HAVING first(text ORDER BY line_id) LIKE 'HDR,%' AND last(text ORDER BY line_id) LIKE 'END,%')
+
+-- Their data lines with typed fields, and their damaged lines.
+delivered_rows AS (
+    WITH split AS (
+        SELECT file_date, delivery_no, text,
+            row_number() OVER (PARTITION BY file_date, delivery_no ORDER BY line_id) AS line_number,
+            [nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '')
+                FOR raw IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)] AS f
+        FROM delivery_line JOIN whole_deliveries USING (file_date, delivery_no)),
+    judged AS (
+        SELECT *, regexp_full_match(text || ',', '(?:(?:"(?:[^"]|"")*"|[^,"]*),){41}')
+            AND [n FOR n IN [f[5], f[8]]
+                IF NOT regexp_full_match(n, '-?[0-9]+') OR n <> '' AND try_cast(n AS BIGINT) IS NULL] = []
+            AND regexp_full_match(f[32], '-?0*[0-9]{1,15}([.][0-9]{1,3}0*)?') IS NOT false
+            AND [n FOR n IN [f[34], f[35], f[36], f[37], f[39], f[40]]
+                IF NOT regexp_full_match(n, '-?0*[0-9]{1,14}([.][0-9]{1,4}0*)?')] = [] AS well_formed
+        FROM split WHERE coalesce(text[:4], '') NOT IN ('HDR,', 'END,'))
+    SELECT file_date, delivery_no, line_number, if(well_formed, 'landed', 'quarantined') AS status,
+        f[1] AS start_tag, f[2] AS transaction_date, f[3] AS principal_number, f[4] AS item_number,
+        f[5]::BIGINT AS nordic_item_number, f[6] AS principal_item_number, f[7] AS ean_code,
+        f[8]::BIGINT AS customer_number_1, f[9] AS georeg_1, f[10] AS subgeoreg_1, f[11] AS country_1,
+        f[12] AS customer_number_2, f[13] AS georeg_2, f[14] AS subgeoreg_2, f[15] AS country_2, f[16] AS warehouse,
+        f[17] AS transaction_type, f[18] AS simplified_document_type, f[19] AS document_type, f[20] AS reason_code,
+        f[21] AS return_reason, f[22] AS order_date, f[23] AS order_number, f[24] AS order_line,
+        f[25] AS customer_order_number, f[26] AS principals_order_number, f[27] AS currency, f[28] AS owner, f[29] AS lot,
+        f[30] AS expiry_date, f[31] AS lot_status, f[32]::DECIMAL(18,3) AS qty, f[33] AS backorder_date,
+        f[34]::DECIMAL(18,4) AS gross_value, f[35]::DECIMAL(18,4) AS discount, f[36]::DECIMAL(18,4) AS net_value,
+        f[37]::DECIMAL(18,4) AS vat_value, f[38] AS vat_percentage, f[39]::DECIMAL(18,4) AS list_price_purchase,
+        f[40]::DECIMAL(18,4) AS list_price_sales, f[41] AS product_class
+    FROM (SELECT * REPLACE (if(well_formed, f, NULL) AS f) FROM judged) WHERE coalesce(f[1], 'TMR') = 'TMR')

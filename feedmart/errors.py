@@ -17,5 +17,9 @@ class ChangedFiles(FeedmartError):
     """Files differ from those that were loaded, or that a stopped load began with."""
 
 
+class NothingLanded(FeedmartError):
+    """No delivery was whole, so the landed feed is still the previous one and must not be loaded again."""
+
+
 class WarehouseError(FeedmartError):
     """The warehouse is absent, was changed by another writer, or is in no state for what was asked."""

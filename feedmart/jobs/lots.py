@@ -53,7 +53,7 @@ def revalidate_lot_links(spark: SparkSession, data_dir: str, settings: Settings
     """Each crosswalk row's flag before and after the rows of the lots that the feed confirms are marked valid."""
 
     def revalidate(batch: Batch, feed: Feed) -> None:
-        batch.upsert("xref", lots.revalidated_links(lots.lot_outcomes(feed), batch.tables))
+        batch.upsert("xref", lots.revalidated_links(lots.lot_outcomes(feed), batch.tables, batch.batch_id))
 
     warehouse = trial_warehouse(spark, data_dir, settings)
     before = warehouse.read("xref").selectExpr("xref_id", "hold_flag AS old_flag")

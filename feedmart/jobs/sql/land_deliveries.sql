@@ -1,31 +1,2 @@
-WITH latest_whole AS (
-    SELECT file_date, max(delivery_no) AS delivery_no FROM (
-        SELECT file_date, delivery_no FROM delivery_line GROUP BY ALL
-        HAVING first(text ORDER BY line_id) LIKE 'HDR,%' AND last(text ORDER BY line_id) LIKE 'END,%')
-    GROUP BY file_date),
-split AS (
-    SELECT file_date, delivery_no, text, row_number() OVER (PARTITION BY file_date ORDER BY line_id) AS line_number,
-        [nullif(if(raw LIKE '"%', replace(raw[2:-2], '""', '"'), raw), '')
-            FOR raw IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1)] AS f
-    FROM delivery_line JOIN latest_whole USING (file_date, delivery_no)),
-judged AS (
-    SELECT *, regexp_full_match(text || ',', '(?:(?:"(?:[^"]|"")*"|[^,"]*),){41}')
-        AND [n FOR n IN [f[5], f[8]]
-            IF NOT regexp_full_match(n, '-?[0-9]+') OR n <> '' AND try_cast(n AS BIGINT) IS NULL] = []
-        AND regexp_full_match(f[32], '-?0*[0-9]{1,15}([.][0-9]{1,3}0*)?') IS NOT false
-        AND [n FOR n IN [f[34], f[35], f[36], f[37], f[39], f[40]]
-            IF NOT regexp_full_match(n, '-?0*[0-9]{1,14}([.][0-9]{1,4}0*)?')] = [] AS well_formed
-    FROM split WHERE coalesce(text[:4], '') NOT IN ('HDR,', 'END,'))
-SELECT file_date, delivery_no, line_number, if(well_formed, 'landed', 'quarantined') AS status,
-    f[1] AS start_tag, f[2] AS transaction_date, f[3] AS principal_number, f[4] AS item_number,
-    f[5]::BIGINT AS nordic_item_number, f[6] AS principal_item_number, f[7] AS ean_code,
-    f[8]::BIGINT AS customer_number_1, f[9] AS georeg_1, f[10] AS subgeoreg_1, f[11] AS country_1,
-    f[12] AS customer_number_2, f[13] AS georeg_2, f[14] AS subgeoreg_2, f[15] AS country_2, f[16] AS warehouse,
-    f[17] AS transaction_type, f[18] AS simplified_document_type, f[19] AS document_type, f[20] AS reason_code,
-    f[21] AS return_reason, f[22] AS order_date, f[23] AS order_number, f[24] AS order_line,
-    f[25] AS customer_order_number, f[26] AS principals_order_number, f[27] AS currency, f[28] AS owner, f[29] AS lot,
-    f[30] AS expiry_date, f[31] AS lot_status, f[32]::DECIMAL(18,3) AS qty, f[33] AS backorder_date,
-    f[34]::DECIMAL(18,4) AS gross_value, f[35]::DECIMAL(18,4) AS discount, f[36]::DECIMAL(18,4) AS net_value,
-    f[37]::DECIMAL(18,4) AS vat_value, f[38] AS vat_percentage, f[39]::DECIMAL(18,4) AS list_price_purchase,
-    f[40]::DECIMAL(18,4) AS list_price_sales, f[41] AS product_class
-FROM (SELECT * REPLACE (if(well_formed, f, NULL) AS f) FROM judged) WHERE coalesce(f[1], 'TMR') = 'TMR'
+SELECT * FROM delivered_rows d
+WHERE delivery_no = (SELECT max(delivery_no) FROM whole_deliveries WHERE file_date = d.file_date)

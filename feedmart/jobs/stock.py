@@ -20,7 +20,9 @@ from feedmart.sources.warehouse import Warehouse
 
 # The two halves of the stock flow, for jobs that look at only one of its tables.
 LOT_STOCK = Flow(SCREENING, merge_lot_nets)
-PRODUCT_STOCK = Flow(SCREENING, lambda batch, feed: merge_balances(batch, movements(feed)))
+PRODUCT_STOCK = Flow(
+    SCREENING, lambda batch, feed: merge_balances(batch, batch.tables.scratch.materialize(movements(feed)))
+)
 
 
 def load_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from feedmart.jobs.trial import change_by, split_off_last_file, trial_warehouse
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.operators.lookups import lookup
 from feedmart.plans.flow import SCREENING, Flow
-from feedmart.plans.staging import as_pending
+from feedmart.plans.staging import leave_pending
 from feedmart.plans.stewardship import link_customers, run_worklist
 from feedmart.plans.street_sales import STAGING, retract_sales, run_street_sales
 from feedmart.schemas import QTY, VALUE
@@ -60,7 +60,7 @@ def pending_street_sales(spark: SparkSession, data_dir: str, settings: Settings
 
     def stage_pending(batch: Batch, feed: Feed) -> None:
         lines = street.with_links(feed.staged(STREET, all_columns=True), batch.tables)
-        batch.replace(STAGING, as_pending(lines.filter(f"NOT ({street.IS_SALE})")))
+        leave_pending(batch, feed, lines.filter(f"NOT ({street.IS_SALE})"))
 
     warehouse = trial_warehouse(spark, data_dir, settings)
     Flow(SCREENING, stage_pending).run(warehouse)

@@ -10,7 +10,7 @@ from feedmart.domain.feed import file_span
 from feedmart.functions.literals import literal
 from feedmart.functions.measures import plain_sum
 from feedmart.operators.frames import aggregate, project, stack
-from feedmart.schemas import FACT_TABLES, QTY
+from feedmart.schemas import FACT_TABLES, QTY, VALUE
 from feedmart.settings import Settings
 from feedmart.sources.scratch import fresh_location
 from feedmart.sources.tables import Tables
@@ -52,8 +52,13 @@ def table_summary(tables: Tables) -> DataFrame:
     return count_rows(tables.spark, {label: tables.scan(name) for label, name in SUMMARY_TABLES.items()})
 
 
-def count_rows(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Count several frames in one aggregation. An uncounted marker row keeps the empty ones in the result."""
+def count_rows(
+    spark: SparkSession, frames: Mapping[str, DataFrame], valued_by: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Count several frames in one aggregation. An uncounted marker row keeps the empty ones in the result.
+
+    With ``valued_by``, which names a column for some of the frames, that column's sum is added as ``value``.
+    """
     markers = spark.sql(f"SELECT explode(array({', '.join(map(literal, frames))})) AS table_name")
     rows = (
         project(
@@ -61,7 +66,9 @@ def count_rows(spark: SparkSession, frames: Mapping[str, DataFrame]) -> DataFram
             table_name=literal(label),
             counted="true",
             qty="qty" if "qty" in frame.columns else f"CAST(NULL AS {QTY})",
+            value=f"CAST({(valued_by or {}).get(label, 'NULL')} AS {VALUE})",
         )
         for label, frame in frames.items()
     )
-    return aggregate(stack([*rows, markers]), ["table_name"], row_count="count(counted)", qty=plain_sum("qty", QTY))
+    sums = {"qty": plain_sum("qty", QTY)} | ({"value": plain_sum("value", VALUE)} if valued_by else {})
+    return aggregate(stack([*rows, markers]), ["table_name"], row_count="count(counted)", **sums)

@@ -1,12 +1,17 @@
-"""Compact surrogate ids without a sequence server, a global sort or a counting pass."""
+"""Compact surrogate ids without a sequence server or a global sort.
+
+Each function takes one shuffle, and a task that is run again after its executor was lost hands out the same ids.
+The last two leave the rows gathered and sorted as a write needs them, so that it takes no shuffle of its own.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from feedmart.functions.literals import id_literal
+from feedmart.functions.literals import id_literal, literal
 from feedmart.operators.frames import derive
 
 # Lanes are hashed onto tasks, so each task needs several for the tasks to come out even.
@@ -20,8 +25,7 @@ def assign_ids(rows: DataFrame, column: str, grain: Sequence[str], after: int, w
 
     Rows are dealt into L lanes by a hash of their grain, and the n-th row of lane k gets the k-th id
     of the n-th stretch of L ids. The grain is unique, so lanes fill evenly whatever the skew of any
-    one column, and only the last few stretches have gaps. An id depends on the rows alone: a task
-    that is run again after its executor was lost hands out the same ids.
+    one column, and only the last few stretches have gaps. An id depends on the rows alone.
     """
     lanes = LANES_PER_TASK * max(int(rows.sparkSession.conf.get(name) or 1) for name in _TASK_COUNTS)
     present = column if column in rows.columns else id_literal(None)
@@ -31,3 +35,40 @@ def assign_ids(rows: DataFrame, column: str, grain: Sequence[str], after: int, w
     place = f"row_number() OVER (PARTITION BY {lane} ORDER BY {wanted} DESC, {order})"
     fresh = f"{id_literal(after)} + (CAST({place} AS bigint) - 1) * {lanes} + {lane} + 1"
     return derive(rows, **{column: f"IF({wanted}, {fresh}, {present})"})
+
+
+def ids_by_offset(
+    rows: DataFrame, column: str, group: str, sizes: Mapping[str, int], order: Sequence[str], after: int
+) -> DataFrame:
+    """Give an id above ``after`` to the rows that have none, gathering each ``group`` in a task, sorted by ``order``.
+
+    Each group has a stretch of as many ids as ``sizes`` says that it has rows at most, and its rows are numbered
+    from where that stretch starts. A group with more rows fails the job. An id depends on the rows and sizes alone.
+    """
+    names = sorted(sizes)
+    starts = dict(zip(names, accumulate(map(sizes.get, names), initial=after), strict=False))
+
+    def of_group(numbers: Mapping[str, int]) -> str:
+        entries = ", ".join(f"{literal(name)}, {numbers[name]}L" for name in names)
+        return f"try_element_at(CAST(map({entries}) AS map<string, bigint>), {group})"
+
+    numbered = derive(rows, _place=f"row_number() OVER (PARTITION BY {group} ORDER BY {', '.join(order)})")
+    failure = f"raise_error('There are more rows than were counted for ' || {group})"
+    fresh = f"IF(_place <= {of_group(sizes)}, {of_group(starts)} + _place, {failure})"
+    return _filled(numbered, column, fresh).drop("_place")
+
+
+def ids_by_task(rows: DataFrame, column: str, order: Sequence[str], tasks: int, after: int) -> DataFrame:
+    """Give an id above ``after`` to the rows that have none, cutting all into sorted ranges of the unique ``order``.
+
+    Task k takes the k-th id of every stretch of as many ids as there are tasks. The ranges are even, so few ids
+    are left out. Their bounds are sampled once, before the shuffle, and a task that is run again keeps them.
+    """
+    ranged = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # The low 33 bits of Spark's increasing id count a task's rows.
+    place = f"(monotonically_increasing_id() & {(1 << 33) - 1}L)"
+    return _filled(ranged, column, f"{id_literal(after)} + {place} * {tasks} + spark_partition_id() + 1")
+
+
+def _filled(rows: DataFrame, column: str, fresh: str) -> DataFrame:
+    return derive(rows, **{column: f"coalesce({column}, {fresh})" if column in rows.columns else fresh})

@@ -46,11 +46,7 @@ def merge_changes(
     return project(changed, **{name: merged(name, kind) for name, kind in stored.dtypes})
 
 
-def unchanged_rows(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that no change supersedes."""
-    return lookup(stored, changes.selectExpr(*key), key, "left_anti", nullable=key)
-
-
 def without_rows(table: DataFrame, predicate: str) -> DataFrame:
     """The table after a delete. As in SQL, rows for which the predicate is null stay."""
-    return table.filter(f"({predicate}) IS NOT TRUE")
+    # Of a predicate that is never null only the negation remains, which a scan can use to skip row groups.
+    return table.filter(f"NOT coalesce({predicate}, false)")

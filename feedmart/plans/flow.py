@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass, replace
+from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from feedmart.domain.feed import HAS_UNREADABLE_DATE, Feed
 from feedmart.errors import MalformedDates, MissingMasterData
-from feedmart.functions.literals import literal
 from feedmart.functions.routes import Route
-from feedmart.operators.frames import lowest, stack
+from feedmart.operators.frames import lowest
+from feedmart.plans import file_digests
 from feedmart.plans.staging import stage
 from feedmart.settings import Settings
 from feedmart.sources.batch import Batch
 from feedmart.sources.warehouse import Warehouse
 
+Prepared = Mapping[str, Any]
+
 # The flow code of runs that are only a part of some flow. They don't count as having loaded their files.
 SCREENING = "SCRN"
 
@@ -28,21 +32,29 @@ class Flow:
 
     Attributes:
         code: The flow's name in the audit trail.
-        apply: What it does with a feed.
+        apply: What it does in its turn, when it sees all that earlier flows wrote.
+        prepare: What it does ahead, beside the other flows: all work on tables that no other flow changes. Its
+            result reaches ``apply`` in ``Feed.prepared``. Its writes, or its failure, count only in the flow's turn.
         needs_products: Whether it resolves the feed's items.
         route: The route that is staged for it, if any. It reads the route's lines from there.
-        staging: How that route is staged, if its lines are more than translated.
     """
 
     code: str
-    apply: Callable[[Batch, Feed], object]
+    apply: Callable[[Batch, Feed], object] = lambda batch, feed: None
+    prepare: Callable[[Batch, Feed], Prepared | None] = lambda batch, feed: None
     needs_products: bool = False
     route: Route | None = None
-    staging: Callable[[Batch, Feed], Feed] | None = None
 
-    def stage(self, batch: Batch, feed: Feed) -> Feed:
-        """Write the staging table of the flow's route, and return the feed that reads its lines from there."""
-        return self.staging(batch, feed) if self.staging else stage(batch, feed, self.route)
+    def begin(self, batch: Batch, feed: Feed) -> Feed:
+        """Stage the flow's route and prepare. Returns the feed with which to :meth:`finish`."""
+        staged = stage(batch, feed, self.route) if self.route else feed
+        return replace(staged, prepared=self.prepare(batch, staged) or {})
+
+    def finish(self, batch: Batch, feed: Feed) -> None:
+        """Do the rest, and note the feed's files as loaded."""
+        if self.code != SCREENING:
+            batch.start(lambda: file_digests.note_loaded(batch, self.code, feed.files()))
+        self.apply(batch, feed)
 
     def run(
         self,
@@ -80,33 +92,38 @@ def finish_flows(
 ) -> dict[str, int]:
     """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest.
 
-    No flow changes translations, or the links of products and customers. So items are resolved and routes are staged
-    from the start, beside the first flows. Each staging table, or the failure to write it, comes with its own flow.
+    No flow changes translations, or the links of products and customers, and most tables belong to one flow. So
+    all flows are prepared at once, under the batch ids that they will have, and then finished and committed in turn.
     """
-    batch_ids = dict(done)
     waiting = [flow for flow in flows if flow.code not in done]
-    with warehouse.drafts() as ahead:
-        if any(flow.needs_products for flow in waiting):
-            ahead.start(feed.item_products)
-        staged = {flow.route: ahead.start(flow.stage, ahead, feed) for flow in waiting if flow.route}
-        for flow in waiting:
-            with warehouse.run(flow.code, batch_id) as batch:
-                batch_ids[flow.code] = batch.batch_id
-                if flow.code != SCREENING:
-                    batch.start(_note_files, batch, flow.code, feed)
-                if flow.route:
-                    lines = staged[flow.route].result()
-                    batch.adopt(flow.route.staging_table, ahead)
-                flow.apply(batch, (lines if flow.route else feed).against(batch.tables, min(batch_ids.values())))
-    return batch_ids
+    with warehouse.writer, ExitStack() as open_drafts:
+        numbers = count(warehouse.last_batch_id() + 1 if batch_id is None else batch_id)
+        drafts = [open_drafts.enter_context(warehouse.drafts(next(numbers))) for _ in waiting]
+        turns = list(zip(waiting, drafts, strict=True))
+        load_id = min([*done.values(), *(ahead.batch_id for ahead in drafts)], default=None)
+        begun = [ahead.start(flow.begin, ahead, feed.against(ahead.tables, load_id)) for flow, ahead in turns]
+        for flow, ahead in turns:
+            if flow.needs_products:
+                ahead.start(feed.item_products)
+            if flow.code != SCREENING:
+                ahead.start(feed.files)
+        for (flow, ahead), prepared in zip(turns, begun, strict=True):
+            with warehouse.run(flow.code, ahead.batch_id) as batch:
+                ready = prepared.result()
+                batch.adopt(ahead)
+                flow.finish(batch, ready.against(batch.tables, load_id))
+    return {**done, **{flow.code: ahead.batch_id for flow, ahead in turns}}
 
 
 @contextmanager
 def opened_feed(warehouse: Warehouse, records: DataFrame | None, file_by_file: bool = False) -> Iterator[Feed]:
     """The records, by default the landed feed, for the flows of one load to share."""
     tables = warehouse.tables()
+    digests = file_digests.recorded_digests(tables, warehouse.progress(file_digests.BOOKMARK))
+    if digests is not None and not file_digests.is_landed_feed(records, tables):
+        digests = None
     with tables.scratch:
-        yield Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file, to_load=True)
+        yield Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file, True, digests)
 
 
 def require(found: int | None, description: str, needed_by: DataFrame | None = None) -> None:
@@ -121,12 +138,3 @@ def check_dates(lines: DataFrame, settings: Settings) -> None:
         first = lowest(lines.filter(HAS_UNREADABLE_DATE), "src_seq")
         if first is not None:
             raise MalformedDates(f"Malformed transaction dates, first on the line with src_seq {first}")
-
-
-def _note_files(batch: Batch, code: str, feed: Feed) -> None:
-    """Add the feed's files to ``loaded_file``. With a row per flow and day, that stays a single small file."""
-    if files := feed.files():
-        rows = ", ".join(f"({literal(code)}, {literal(day)}, {checksum}L)" for day, checksum in files.items())
-        new = batch.tables.spark.sql(f"VALUES {rows} AS files (flow, file_date, checksum)")
-        entries = stack([batch.tables.read("loaded_file"), batch.stamp("loaded_file", new)])
-        batch.replace("loaded_file", entries.coalesce(1))

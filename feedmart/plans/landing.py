@@ -6,11 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from feedmart.errors import FeedmartError
+from feedmart.domain.feed import line_hash
+from feedmart.errors import FeedmartError, NothingLanded
 from feedmart.functions.literals import one_of
+from feedmart.operators.digests import ordered_digests
 from feedmart.operators.frames import aggregate, derive, stack
 from feedmart.operators.lookups import lookup
 from feedmart.operators.running import running_totals
+from feedmart.plans import file_digests
 from feedmart.sources import deliveries
 from feedmart.sources.batch import Batch
 from feedmart.sources.deliveries import DELIVERY, STANDARD_LAYOUT, FileLayout
@@ -39,30 +42,47 @@ def land_files(
         keep_other_days: Replace only the days that land, so that the feed grows into a history which reports
             can cover. A delivery never replaces one with a higher number. Load such a feed with a backfill.
         only_whole: Whether a delivery must begin with a header and end with a footer.
+
+    Raises:
+        NothingLanded: If the feed was to be replaced and no delivery is whole. They are recorded, and the feed
+            stays as it was. A quiet return would let the next load count the previous file again.
     """
     with warehouse.run("LAND") as batch:
-        lines = deliveries.parse_lines(_numbered_lines(batch, source, layout), layout, batch.settings)
-        parsed = batch.tables.scratch.materialize(lines)
-        recorded = batch.tables.read("delivery", "true" if keep_other_days else "false")
-        arrived = batch.stamp("delivery", deliveries.summaries(parsed))
-        record = batch.replace("delivery", _with_latest_landed(recorded, arrived, only_whole)).result()
-        arrived = record.filter(f"batch_id = {batch.batch_id}")
-        days = dict(aggregate(arrived, ["file_date"], landed="bool_or(landed)").collect())
-        if passed_over := sorted(str(day) for day in days if not days[day]):
-            _log.warning("No delivery landed for %s", ", ".join(passed_over))
-
-        landing = lookup(parsed, arrived.filter("landed").select(DELIVERY), DELIVERY, "left_semi", nullable=DELIVERY)
-        landed_days = [day for day in days if days[day]]
-        outputs = {"feed": deliveries.feed_rows(landing), "damaged_line": landing.filter("kind = 'damaged'")}
-        for table, rows in outputs.items():
-            if not keep_other_days:
-                batch.replace(table, rows)
-            elif landed_days:
-                batch.delete(table, one_of("file_date", landed_days), partitions=set(map(str, landed_days)))
-                batch.append(table, rows)
+        if not land(batch, source, layout, keep_other_days, only_whole) and not keep_other_days:
+            batch.commit()
+            raise NothingLanded("No delivery is whole, so the feed still holds the files that were landed before")
     return batch.batch_id
 
 
+def land(batch: Batch, source: str | DataFrame, layout: FileLayout, keep_other_days: bool, only_whole: bool) -> bool:
+    """Do the work of :func:`land_files` in a batch, which sees it afterwards. Returns whether anything landed."""
+    tables = batch.tables
+    lines = deliveries.parse_lines(_numbered_lines(batch, source, layout), layout, batch.settings)
+    parsed = tables.scratch.materialize(lines)
+    arrived = tables.scratch.materialize(batch.stamp("delivery", deliveries.summaries(parsed)))
+    arrived = derive(arrived, landed="whole" if only_whole else "true")
+    keeps_feed = keep_other_days or arrived.filter("landed").isEmpty()
+    record = batch.replace("delivery", _with_latest_landed(tables.read("delivery", str(keeps_feed)), arrived)).result()
+    arrived = record.filter(f"batch_id = {batch.batch_id}")
+    days = dict(aggregate(arrived, ["file_date"], landed="bool_or(landed)").collect())
+    if passed_over := sorted(str(day) for day in days if not days[day]):
+        _log.warning("No delivery landed for %s", ", ".join(passed_over))
+    if not (landed_days := [day for day in days if days[day]]):
+        batch.settle()
+        return False
+
+    landing = lookup(parsed, arrived.filter("landed").select(DELIVERY), DELIVERY, "left_semi", nullable=DELIVERY)
+    for table, rows in (("feed", deliveries.feed_rows(landing)), ("damaged_line", landing.filter("kind = 'damaged'"))):
+        if keeps_feed:
+            batch.delete(table, one_of("file_date", landed_days), partitions=set(map(str, landed_days)))
+        (batch.append if keeps_feed else batch.replace)(table, rows)
+    known = file_digests.landed_digests(batch) if keeps_feed else {}
+    digests = dict(ordered_digests(landing, ["file_date"], "line_number", line_hash("kind = 'data'")).collect())
+    batch.settle()
+    file_digests.record_digests(batch, known | digests)
+    return True
+
+
 def _numbered_lines(batch: Batch, source: str | DataFrame, layout: FileLayout) -> DataFrame:
     if isinstance(source, DataFrame):
         lines = source.select("line_id", *DELIVERY, "text")
@@ -72,10 +92,9 @@ def _numbered_lines(batch: Batch, source: str | DataFrame, layout: FileLayout) -
     return deliveries.read_lines(batch.tables.spark, str(source), layout)
 
 
-def _with_latest_landed(recorded: DataFrame, arrived: DataFrame, only_whole: bool) -> DataFrame:
+def _with_latest_landed(recorded: DataFrame, arrived: DataFrame) -> DataFrame:
     """The record of deliveries with those that have arrived. One that arrives without a number is the latest."""
-    arrived = derive(arrived, is_new="true", landed="whole" if only_whole else "true")
-    known = stack([derive(recorded, is_new="false"), arrived])
+    known = stack([derive(recorded, is_new="false"), derive(arrived, is_new="true")])
     lateness = "is_new AND delivery_no IS NULL DESC, delivery_no DESC NULLS LAST, is_new DESC"
     is_latest = f"row_number() OVER (PARTITION BY file_date ORDER BY landed DESC, {lateness}) = 1"
     version = "row_number() OVER (PARTITION BY file_date, delivery_no ORDER BY batch_id DESC)"

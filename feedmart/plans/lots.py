@@ -9,33 +9,49 @@ from feedmart.domain.feed import Feed
 from feedmart.domain.rejects import holds_for
 from feedmart.operators.frames import stack
 from feedmart.operators.merges import overwritten
-from feedmart.plans.flow import Flow
-from feedmart.plans.quarantine import store_rejects
+from feedmart.plans.flow import Flow, Prepared
+from feedmart.plans.quarantine import log_rejects, write_rejects
 from feedmart.sources.batch import Batch
+from feedmart.sources.keyed import Keys
 
+# A lot id that is known to be in use, so that the search for the highest can skip all older rows.
+BOOKMARK = "used_lot_id"
 
-def maintain_lots(batch: Batch, feed: Feed) -> None:
-    """Register new lots, refresh known ones, and quarantine new ones whose first line is bad.
 
-    What was decided for each lot is kept in ``staged_lot`` until the next run.
+def maintain_master(batch: Batch, feed: Feed) -> Prepared:
+    """Add new lots to the master, refresh known ones, and set aside new ones whose first line is bad.
+
+    Only the crosswalk and master rows of the feed's own lot codes are read. What was decided for each lot is kept
+    in ``staged_lot`` until the next run.
     """
-    last_id = batch.start(lots.last_lot_id, batch.tables)
-    decided = _decide_by_file(batch, feed) if feed.file_by_file else lots.lot_outcomes(feed)
+    last_id = batch.start(lots.last_lot_id, batch.tables, batch.progress.get(BOOKMARK, 0))
+    firsts = batch.tables.scratch.materialize(lots.first_lines(feed))
+    codes = Keys.of(firsts, "lot_code", batch.settings)
+    decided = _decide(batch, feed.with_product(firsts), codes, feed.file_by_file)
     outcomes = batch.replace("staged_lot", lots.with_new_ids(decided, last_id.result())).result()
 
-    rejects = lots.lot_rejects(outcomes, batch.settings)
-    batch.start(store_rejects, batch, rejects)
+    masters, updates = lots.master_rows(outcomes, batch.settings), overwritten("product_id", "expiry_date")
+    batch.start(batch.merge, "lot", masters, updates, lots.DIFFERS_FROM_STORED, outcomes.filter(lots.ACCEPTED))
+    rejects = write_rejects(batch, lots.lot_rejects(outcomes, batch.settings))
+    return {"outcomes": outcomes, "rejects": rejects, "last_id": last_id.result()}
+
+
+def register_lots(batch: Batch, feed: Feed) -> None:
+    """Enter the new lots and the missing products in the crosswalk, and validate the rows of confirmed lots."""
+    outcomes, rejects = feed.prepared["outcomes"], feed.prepared["rejects"]
+    batch.progress[BOOKMARK] = feed.prepared["last_id"]
+    log_rejects(batch, rejects)
     new_entries = stack([lots.new_lot_links(outcomes, batch.settings), holds_for(rejects, batch.tables)])
-    batch.upsert("xref", stack([lots.revalidated_links(outcomes, batch.tables), batch.stamp("xref", new_entries)]))
-    updates = overwritten("product_id", "expiry_date")
-    batch.merge("lot", lots.master_rows(outcomes, batch.settings), updates, when=lots.DIFFERS_FROM_STORED)
+    confirmed = lots.revalidated_links(outcomes, batch.tables, batch.batch_id)
+    batch.upsert("xref", stack([confirmed, batch.stamp("xref", new_entries)]))
 
 
-def _decide_by_file(batch: Batch, feed: Feed) -> DataFrame:
+def _decide(batch: Batch, firsts: DataFrame, codes: Keys, file_by_file: bool) -> DataFrame:
     """``revived_link`` tells the load's later flows from which file on a crosswalk row that turns valid counts."""
-    firsts = batch.tables.scratch.materialize(feed.with_product(lots.first_lines(feed)))
-    revived = batch.replace("revived_link", lots.revived_links(firsts, batch.tables)).result()
-    return lots.outcomes_by_file(firsts, revived, batch.tables)
+    if not file_by_file:
+        return lots.outcomes_of_run(firsts, batch.tables, codes)
+    revived = batch.replace("revived_link", lots.revived_links(firsts, batch.tables, codes)).result()
+    return lots.outcomes_by_file(firsts, revived, batch.tables, codes)
 
 
-LOTS = Flow("LOT", maintain_lots, needs_products=True)
+LOTS = Flow("LOT", register_lots, maintain_master, needs_products=True)

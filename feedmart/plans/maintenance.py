@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from pathlib import PurePosixPath
 
 from feedmart.operators.frames import derive
 from feedmart.schemas import TABLES
-from feedmart.sources.batch import partition_name
+from feedmart.sources.layout import partition_name
 from feedmart.sources.warehouse import Warehouse
 
 
@@ -14,26 +15,30 @@ def compact(warehouse: Warehouse, tables: Iterable[str]) -> None:
     """Rewrite tables that many loads have added to as a few evenly sized files. Their rows don't change."""
     with warehouse.change() as batch:
         for table in tables:
-            rows = batch.tables.scan(table)
-            if not TABLES[table].partition:
+            spec = TABLES[table]
+            rows = batch.tables.read(table) if spec.totals else batch.tables.scan(table)
+            if not (spec.partition or spec.order):
                 rows = rows.hint("rebalance")
-            elif not TABLES[table].gathered:
+            elif not spec.gathered:
                 rows = derive(rows, part=partition_name(table)).hint("rebalance", "part")
             batch.replace(table, rows)
 
 
 def unused_paths(warehouse: Warehouse) -> list[str]:
-    """The warehouse's data folders that no table consists of any more.
+    """The warehouse's data folders and files that no table consists of any more.
 
     They hold earlier versions and the writes of failed flows. The library never deletes them, because it
     cannot know who still reads an earlier version; an operator can, while no load is running.
     """
-    used = {segment.path for segments in warehouse.tables().segments.values() for segment in segments}
-    partly_used = {path.rpartition("/")[0] for path in used}
-    unused = []
-    for table in TABLES:
-        for write in warehouse.folder.names(f"{table}/*"):
-            path = warehouse.folder.path(f"{table}/{write}")
-            parts = warehouse.folder.names(f"{table}/{write}/part=*") if path in partly_used else []
-            unused += [entry for entry in [f"{path}/{part}" for part in parts] or [path] if entry not in used]
-    return unused
+    root = warehouse.folder.path("")
+    used = {s.path.removeprefix(root) for segments in warehouse.tables().segments.values() for s in segments}
+    partly_used = {str(folder) for path in used for folder in PurePosixPath(path).parents}
+
+    def unused_in(folder: str) -> Iterator[str]:
+        for entry in (f"{folder}/{name}" for name in warehouse.folder.names(f"{folder}/[^_]*")):
+            if entry in partly_used:
+                yield from unused_in(entry)
+            elif entry not in used:
+                yield root + entry
+
+    return [path for table in TABLES for path in unused_in(table)]

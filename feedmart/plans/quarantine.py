@@ -12,12 +12,26 @@ from feedmart.sources.batch import Batch
 
 def quarantine(batch: Batch, rejects: Mapping[str, DataFrame]) -> None:
     """Write the rejects with their messages, and register one hold per missing key that has none yet."""
-    batch.append("xref", holds_for(store_rejects(batch, rejects), batch.tables))
+    report_rejects(batch, write_rejects(batch, rejects))
 
 
-def store_rejects(batch: Batch, rejects: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Append the rejects to their tables, and one message each to the shared log. Returns the written rejects."""
+def store_rejects(batch: Batch, rejects: Mapping[str, DataFrame]) -> None:
+    """Write the rejects with their messages."""
+    log_rejects(batch, write_rejects(batch, rejects))
+
+
+def write_rejects(batch: Batch, rejects: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Append the rejects to their own tables, and return them as written."""
     writes = {table: batch.append(table, rows) for table, rows in rejects.items()}
-    written = {table: write.result() for table, write in writes.items()}
-    batch.append("reject_message", with_messages(combined(written, "reject_id")))
-    return written
+    return {table: write.result() for table, write in writes.items()}
+
+
+def log_rejects(batch: Batch, written: Mapping[str, DataFrame]) -> None:
+    """Append one message for each written reject to the log that all flows share."""
+    batch.append("reject_message", with_messages(combined(written, "reject_id", "file_date")))
+
+
+def report_rejects(batch: Batch, written: Mapping[str, DataFrame]) -> None:
+    """Log the written rejects, and put their missing keys on hold."""
+    log_rejects(batch, written)
+    batch.append("xref", holds_for(written, batch.tables))

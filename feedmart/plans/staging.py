@@ -1,16 +1,27 @@
-"""The staging tables, which hold the translated lines of each route's latest run."""
+"""The staging tables, which hold the translated lines of each route's latest run.
+
+The street lines' table also holds what has not been loaded yet, so every way into it goes through
+:func:`stage_street_lines` and :func:`replaced_lines`.
+"""
 
 from __future__ import annotations
 
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame
 
+from feedmart.domain import events
 from feedmart.domain.feed import Feed
+from feedmart.errors import WarehouseError
 from feedmart.functions.literals import literal
-from feedmart.functions.routes import ROUTES, Route
-from feedmart.operators.frames import derive
+from feedmart.functions.routes import ROUTES, STREET, Route
+from feedmart.operators.frames import derive, stack
 from feedmart.sources.batch import Batch
+from feedmart.sources.tables import Tables
 
+# The portions of the street lines: those that wait, those that a later file has replaced, and the first of sales.
 PENDING = 0
+REPLACED, FIRST_PORTION = PENDING - 1, PENDING + 1
 
 
 def stage(batch: Batch, feed: Feed, route: Route) -> Feed:
@@ -19,8 +30,10 @@ def stage(batch: Batch, feed: Feed, route: Route) -> Feed:
     The table holds the last run's lines in all their columns. Those of many runs are written to scratch as well,
     in the columns that the rules read.
     """
-    lines = feed.staged(route, all_columns=True).filter(in_last_run(feed))
-    written = batch.replace(route.staging_table, as_pending(lines))
+    lines = feed.staged(route, all_columns=True)
+    if route is STREET:
+        return feed.reading(route, leave_pending(batch, feed, lines))
+    written = batch.replace(route.staging_table, lines.filter(in_last_run(feed)))
     staged = batch.tables.scratch.materialize(feed.staged(route)) if feed.file_by_file else written.result()
     return feed.reading(route, staged)
 
@@ -31,9 +44,43 @@ def stage_all(batch: Batch, feed: Feed) -> None:
         batch.start(stage, batch, feed, route)
 
 
-def as_pending(lines: DataFrame) -> DataFrame:
-    """Put lines in the portion that waits for a later run. Only the street lines' table keeps portions."""
-    return derive(lines, portion=literal(PENDING))
+def leave_pending(batch: Batch, feed: Feed, lines: DataFrame) -> DataFrame:
+    """Stage street lines for a later run. Those pending so far stay, or else are replaced with a warning each."""
+    keep = batch.settings.keep_pending
+    staged = stage_street_lines(batch, derive(lines, portion=waiting_portion(feed, keep)), keep).result()
+    if not keep:
+        batch.append("event_log", events.discard_events(replaced_lines(batch.tables, staged), STREET.flow))
+    return staged
+
+
+def stage_street_lines(batch: Batch, lines: DataFrame, keep_pending: bool) -> Future[DataFrame]:
+    """Write street lines with their portions. This is refused while sales of a stopped load are still staged."""
+    refuse_open_portions(batch.tables)
+    staged = (batch.append if keep_pending else batch.replace)(STREET.staging_table, lines)
+    batch.drop_partition(STREET.staging_table, str(REPLACED))
+    return staged
+
+
+def replaced_lines(before: Tables, staged: DataFrame) -> DataFrame:
+    """The pending lines that newly staged ones push out: the stored ones, and those of all new files but the last."""
+    lines = (before.read(STREET.staging_table), staged.filter(f"portion = {REPLACED}"))
+    return stack(rows.selectExpr("src_seq", "file_date") for rows in lines)
+
+
+def waiting_portion(feed: Feed, keep_pending: bool) -> str:
+    """SQL for the portion of a street line that is not loaded by its own run."""
+    return f"IF({'true' if keep_pending else in_last_run(feed)}, {PENDING}, {REPLACED})"
+
+
+def open_portions(tables: Tables) -> list[int]:
+    """The portions of sales that a stopped load has left in staging."""
+    return sorted(portion for portion in map(int, tables.partitions(STREET.staging_table)) if portion >= FIRST_PORTION)
+
+
+def refuse_open_portions(tables: Tables) -> None:
+    """Fail unless staging holds only pending lines."""
+    if open_portions(tables):
+        raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
 
 
 def in_last_run(feed: Feed) -> str:

@@ -4,47 +4,61 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import events, stock
+from feedmart.domain import current_stock, events, stock
 from feedmart.domain.feed import Feed
 from feedmart.functions import routes
-from feedmart.functions.literals import literal
-from feedmart.operators.frames import stack
-from feedmart.plans.flow import Flow, check_dates
-from feedmart.plans.quarantine import quarantine
+from feedmart.functions.literals import id_literal, literal
+from feedmart.operators.frames import derive, stack
+from feedmart.plans.current_stock import rows_to_advance
+from feedmart.plans.flow import Flow, Prepared, check_dates
+from feedmart.plans.quarantine import report_rejects, write_rejects
 from feedmart.sources.batch import Batch
+from feedmart.sources.keyed import Keys
 
 
-def load_movements(batch: Batch, feed: Feed) -> None:
-    """From the staged stock lines, merge both kinds of snapshot, and append the movements that changed them."""
+def load_balances(batch: Batch, feed: Feed) -> Prepared:
+    """From the staged stock lines, merge the product snapshots, and set aside the lines that cannot move any."""
     staged = feed.staged(routes.STOCK)
     check_dates(staged, batch.settings)
-    batch.append("event_log", events.translation_events(staged, literal(routes.STOCK.flow)))
-    lot_pass = batch.start(merge_lot_nets, batch, feed)
-
+    lots = batch.start(Keys.of, staged, "lot", batch.settings)
     lines = batch.tables.scratch.materialize(stock.moving_lines(feed))
-    batch.start(quarantine, batch, stock.stock_rejects(lines, batch.settings))
+    rejects = batch.start(write_rejects, batch, stock.stock_rejects(lines, batch.settings))
     moves = lines.filter(stock.IS_MOVEMENT)
     snapshots = merge_balances(batch, moves)
-    nets, lot_rows = lot_pass.result()
+    return {"moves": moves, "snapshots": snapshots, "rejects": rejects.result(), "lots": lots.result()}
+
+
+def load_movements(batch: Batch, feed: Feed) -> None:
+    """Merge the lot snapshots, now that the lots are known, and append the movements that changed either kind."""
+    moves, snapshots = feed.prepared["moves"], feed.prepared["snapshots"]
+    batch.start(report_rejects, batch, feed.prepared["rejects"])
+    nets, lot_rows = merge_lot_nets(batch, feed, feed.prepared["lots"])
 
     batch.append("stock_movement", stack([stock.product_ledger(moves, snapshots), stock.lot_ledger(nets, lot_rows)]))
     is_new = f"batch_id = {literal(batch.batch_id)}"
     notes = [events.snapshot_events(moves, snapshots, is_new), events.lot_day_events(nets, lot_rows, is_new)]
-    batch.append("event_log", stack(notes))
+    untranslated = events.translation_events(feed.staged(routes.STOCK), literal(routes.STOCK.flow))
+    batch.append("event_log", stack([untranslated, *notes]))
 
 
-def merge_lot_nets(batch: Batch, feed: Feed) -> tuple[DataFrame, DataFrame]:
+def merge_lot_nets(batch: Batch, feed: Feed, lots: Keys | None = None) -> tuple[DataFrame, DataFrame]:
     """Add the daily nets of known lots to the lot stock. Returns the nets, and the rows that they went into."""
-    nets = batch.tables.scratch.materialize(stock.known_lot_nets(feed))
-    days = stock.lot_days(nets, batch.settings)
-    return nets, batch.merge("lot_stock", days, stock.LOT_DAY_UPDATES, scope=nets).result()
+    nets = batch.tables.scratch.materialize(stock.known_lot_nets(feed, lots))
+    days, keys = stock.lot_days(nets, batch.settings), derive(nets, facility_id=id_literal(batch.settings.facility_id))
+    return nets, batch.merge("lot_stock", days, stock.LOT_DAY_UPDATES, scope=keys).result()
 
 
 def merge_balances(batch: Batch, moves: DataFrame) -> DataFrame:
-    """Insert or overwrite the product snapshot of each day with movements. Returns those snapshots."""
-    balances = stock.closing_balances(moves, batch.tables)
-    days = moves.selectExpr("day AS as_at_date")
-    return batch.merge("product_stock", balances, stock.SNAPSHOT_UPDATES, scope=days).result()
+    """Insert or overwrite the product snapshot of each day with movements. Returns those snapshots.
+
+    The balances start from the products' rows in ``current_stock``, and these follow the new snapshots.
+    """
+    current = rows_to_advance(batch, moves)
+    openings = current_stock.as_openings(current.filter(f"facility_id = {id_literal(batch.settings.facility_id)}"))
+    balances = batch.tables.scratch.materialize(stock.closing_balances(moves, batch.tables, openings))
+    snapshots = batch.merge("product_stock", balances, stock.SNAPSHOT_UPDATES).result()
+    batch.upsert(current_stock.TABLE, current_stock.advanced(current, snapshots))
+    return snapshots
 
 
-STOCK = Flow(routes.STOCK.flow, load_movements, needs_products=True, route=routes.STOCK)
+STOCK = Flow(routes.STOCK.flow, load_movements, load_balances, needs_products=True, route=routes.STOCK)

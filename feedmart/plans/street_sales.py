@@ -8,34 +8,33 @@ so just the pending lines are stored with the columns that no rule reads.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from feedmart.domain import events, masters, street
+from feedmart.domain import events, street
 from feedmart.domain.feed import Feed
 from feedmart.domain.translation import CODES
-from feedmart.errors import WarehouseError
 from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import literal, one_of
 from feedmart.functions.routes import STREET
 from feedmart.operators.frames import aggregate, derive, project, stack
-from feedmart.operators.lookups import lookup
-from feedmart.plans.flow import Flow, check_dates, require
-from feedmart.plans.quarantine import quarantine
-from feedmart.plans.staging import PENDING, in_last_run
+from feedmart.plans import staging
+from feedmart.plans.flow import Flow, Prepared, check_dates, require
+from feedmart.plans.quarantine import quarantine, report_rejects, write_rejects
+from feedmart.plans.staging import FIRST_PORTION, PENDING
 from feedmart.schemas import TABLES
-from feedmart.sources.batch import Batch, partitions_of
+from feedmart.sources.batch import Batch
+from feedmart.sources.keyed import stored_rows
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
 STAGING = STREET.staging_table
 RETRACTION = "RTRC"
 BOOKMARK = "street_sales_staged_by"
-REPLACED, FIRST_PORTION = PENDING - 1, PENDING + 1
 
 # What the fact, the rejects and the events need of a staged line.
 _IN_TRANSIT = (
@@ -85,25 +84,27 @@ def retract_sales(warehouse: Warehouse, file_date: date) -> int:
     since. Rows that no other file added to are deleted; the others keep their id and batch id. The file's
     pending lines go too, and it no longer counts as loaded by this flow. Its rejects and holds stay on record.
     """
-    of_file = f"file_date = {literal(file_date)}"
     with warehouse.run(RETRACTION) as batch:
-        tables = batch.tables
-        _refuse_open_portions(tables)
-        shares = tables.scratch.materialize(tables.read("sales_share", of_file))
-        days = [row.sales_date for row in shares.select("sales_date").distinct().collect()]
-        if days:
-            remaining = tables.read("sales_share", f"{one_of('sales_date', days)} AND NOT {of_file}")
-            reduced = street.without_shares(batch.stored_around("sales_fact", shares), shares, remaining)
-            reduced = tables.scratch.materialize(reduced.drop("updated_batch_id"))
-            ids, weeks = project(reduced, "sales_id", is_reduced="true"), partitions_of("sales_fact", shares)
-            batch.delete("sales_fact", "is_reduced", lambda facts: lookup(facts, ids, ["sales_id"]), weeks)
-            batch.append("sales_fact", reduced.filter("NOT lines <=> 0"))
-            batch.delete("sales_share", of_file)
-        batch.delete(STAGING, of_file)
-        batch.delete("loaded_file", f"{of_file} AND flow = {literal(STREET.flow)}")
+        retract_files(batch, [file_date])
     return batch.batch_id
 
 
+def retract_files(batch: Batch, file_dates: Collection[date]) -> None:
+    """Do what :func:`retract_sales` does, for several files. Each one's shares are a folder, which is just unlisted."""
+    tables, of_files, folders = batch.tables, one_of("file_date", file_dates), set(map(str, file_dates))
+    staging.refuse_open_portions(tables)
+    shares = tables.read("sales_share", partitions=folders)
+    if days := [row.sales_date for row in shares.select("sales_date").distinct().collect()]:
+        remaining = tables.read("sales_share", one_of("sales_date", days), tables.partitions("sales_share") - folders)
+        facts = batch.revise("sales_fact", stored_rows(tables, "sales_fact", shares))
+        reduced = tables.scratch.materialize(street.without_shares(facts, shares, remaining))
+        batch.upsert("sales_fact", reduced.filter("NOT lines <=> 0"), replaced=reduced)
+        for folder in folders:
+            batch.drop_partition("sales_share", folder)
+    batch.delete(STAGING, of_files)
+    batch.delete("loaded_file", f"{of_files} AND flow = {literal(STREET.flow)}")
+
+
 def load_sales(
     batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None, keep_pending: bool = False
 ) -> None:
@@ -114,47 +115,46 @@ def load_sales(
     if batch.progress.get(BOOKMARK) == batch.batch_id:
         # This is a retry of a run that had already committed its staging, and perhaps some portions.
         load_portions(batch, on_portion)
-    else:
-        load_keyed_sales(batch, stage_sales(batch, feed, portions, keep_pending), portions, on_portion, keep_pending)
+        return
+    report_lines(batch, stage_sales(batch, feed, portions, keep_pending))
+    if portions > 1:
+        batch.progress[BOOKMARK] = batch.batch_id
+        batch.commit()
+        load_portions(batch, on_portion)
 
 
-def stage_sales(batch: Batch, feed: Feed, portions: int = 1, keep_pending: bool = False) -> Feed:
-    """Stage the feed's street lines with their keys and portions, and return the feed that reads them from there."""
-    _refuse_open_portions(batch.tables)
+def stage_sales(batch: Batch, feed: Feed, portions: int = 1, keep_pending: bool = False) -> Prepared:
+    """Stage the feed's street lines with their keys and portions, and write the rejects. A sole portion is loaded."""
     lines = feed.staged(STREET, all_columns=True)
     check_dates(lines, batch.settings)
     seller = _seller(batch.tables)
     keep = keep_pending or feed.settings.keep_pending
-    unloadable = f"IF({'true' if keep else in_last_run(feed)}, {PENDING}, {REPLACED})"
     carried = (name for name in TABLES[STAGING].columns if name in lines.columns and name not in _IN_TRANSIT)
     placed = project(
         _keyed(lines, batch.tables, seller),
         *_IN_TRANSIT,
         **{name: f"IF(waits_for IS NULL, NULL, {name})" for name in carried},
-        portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {unloadable})",
+        portion=f"IF(waits_for IS NULL, {_portion_of_sale(feed, portions)}, {staging.waiting_portion(feed, keep)})",
     )
-    return feed.reading(STREET, (batch.append if keep else batch.replace)(STAGING, placed).result())
+    staged = staging.stage_street_lines(batch, placed, keep).result()
+    rejects = batch.start(write_rejects, batch, street.sales_rejects(staged, batch.tables, seller.org_id))
+    if portions == 1:
+        _load_portion(batch, staged, FIRST_PORTION, seller.org_id)
+    discards = [] if keep else [events.discard_events(staging.replaced_lines(batch.tables, staged), STREET.flow)]
+    warnings = stack([events.translation_events(staged, literal(STREET.flow)), *discards])
+    return {"rejects": rejects.result(), "warnings": warnings}
 
 
-def load_keyed_sales(
-    batch: Batch, feed: Feed, portions: int = 1, on_portion: PortionListener | None = None, keep_pending: bool = False
-) -> None:
-    """Load the sales among the lines that :func:`stage_sales` wrote, and hold the rest."""
-    staged, provider = feed.staged(STREET), masters.distributor(batch.tables)
-    batch.start(quarantine, batch, street.sales_rejects(staged, batch.tables, provider))
-    batch.start(_log_lines, batch, staged, keep_pending or feed.settings.keep_pending)
-    if portions == 1:
-        _load_portion(batch, staged, FIRST_PORTION, provider)
-    else:
-        batch.progress[BOOKMARK] = batch.batch_id
-        batch.commit()
-        load_portions(batch, on_portion)
+def report_lines(batch: Batch, staged: Prepared) -> None:
+    """Report the rejects of :func:`stage_sales`, its untranslated lines, and the pending lines that it replaced."""
+    batch.append("event_log", staged["warnings"])
+    report_rejects(batch, staged["rejects"])
 
 
 def load_portions(batch: Batch, on_portion: PortionListener | None = None) -> None:
     """Load the stored portions one by one, committing each."""
     seller = _seller(batch.tables)
-    for portion in _open_portions(batch.tables):
+    for portion in staging.open_portions(batch.tables):
         _load_portion(batch, batch.tables.read(STAGING, partitions={str(portion)}), portion, seller.org_id)
         batch.commit()
         if on_portion:
@@ -163,14 +163,15 @@ def load_portions(batch: Batch, on_portion: PortionListener | None = None) -> No
 
 def load_staged_sales(batch: Batch, feed: Feed) -> None:
     """Load the sales among lines that were staged without their keys, and hold the rest."""
-    check_dates(feed.staged(STREET), batch.settings)
-    batch.append("event_log", events.translation_events(feed.staged(STREET), literal(STREET.flow)))
+    arrived = feed.staged(STREET).filter("waits_for IS NULL")
+    check_dates(arrived, batch.settings)
+    batch.append("event_log", events.translation_events(arrived, literal(STREET.flow)))
     replay_pending(batch, replayed=False)
 
 
 def replay_pending(batch: Batch, replayed: bool = True) -> None:
     """Look the staged lines' keys up again and load those that are now sales. They are already translated."""
-    _refuse_open_portions(batch.tables)
+    staging.refuse_open_portions(batch.tables)
     seller = _seller(batch.tables)
     lines = derive(
         batch.tables.read(STAGING).drop(*street.FACT_KEYS),
@@ -183,19 +184,11 @@ def replay_pending(batch: Batch, replayed: bool = True) -> None:
     _load_portion(batch, staged, FIRST_PORTION, seller.org_id, replayed)
 
 
-def _log_lines(batch: Batch, staged: DataFrame, keep: bool) -> None:
-    """Warn of lines without a translation, and of the pending lines that a later file replaces."""
-    batch.drop_partition(STAGING, str(REPLACED))
-    replaced = [] if keep else [batch.tables.read(STAGING), staged.filter(f"portion = {REPLACED}")]
-    discards = (events.discard_events(lines, STREET.flow) for lines in replaced)
-    batch.append("event_log", stack([events.translation_events(staged, literal(STREET.flow)), *discards]))
-
-
 def _load_portion(batch: Batch, staged: DataFrame, portion: int, provider: int | None, replayed: bool = False) -> None:
     sold = staged.filter(f"portion = {portion}")
-    facts = street.fact_rows(sold, batch.tables, provider, replayed)
-    batch.merge("sales_fact", facts, street.FACT_UPDATES, scope=sold.selectExpr("day AS sales_date"))
-    batch.append("sales_share", street.fact_rows(sold, batch.tables, provider, replayed, per_file=True))
+    shares = batch.append("sales_share", street.fact_rows(sold, batch.tables, provider, replayed, per_file=True))
+    facts = street.facts_of_shares(shares.result(), batch.settings, provider)
+    batch.merge("sales_fact", facts, street.FACT_UPDATES, scope=shares.result())
     batch.drop_partition(STAGING, str(portion))
 
 
@@ -227,13 +220,4 @@ def _portion_of_sale(feed: Feed, portions: int) -> str:
     return " + ".join([str(FIRST_PORTION), *(f"IF(src_seq > {bound}, 1, 0)" for bound in bounds or [])])
 
 
-def _open_portions(tables: Tables) -> list[int]:
-    return sorted(portion for portion in map(int, tables.partitions(STAGING)) if portion >= FIRST_PORTION)
-
-
-def _refuse_open_portions(tables: Tables) -> None:
-    if _open_portions(tables):
-        raise WarehouseError("A stopped street sales load has sales left in staging; resume it first")
-
-
-STREET_SALES = Flow(STREET.flow, load_keyed_sales, route=STREET, staging=stage_sales)
+STREET_SALES = Flow(STREET.flow, lambda batch, feed: report_lines(batch, feed.prepared), stage_sales)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedmart.domain import prices, products, translation
 from feedmart.domain.crosswalk import USABLE, holds, links, usable_rows
 from feedmart.domain.feed import file_span, open_feed
+from feedmart.domain.organisations import clusters
 from feedmart.functions.literals import literal
 from feedmart.functions.measures import plain_sum
 from feedmart.functions.routes import ROUTES, multiplier_of
-from feedmart.operators.components import connected_components
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.operators.lookups import lookup
 from feedmart.schemas import QTY, TABLES
@@ -184,15 +184,6 @@ def resolve_item_products(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def org_identity_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The organisations that shared source keys tie together, directly or in chains, as candidates for merging.
-
-    Each id is tied only to the lowest id of its key, so a key shared by n ids makes n ties and not all pairs.
-    """
-    tables = open_tables(spark, data_dir, settings)
-    key = ["source_system", "source_key"]
-    rows = tables.read("xref", f"{USABLE} AND target_table = 'ORG' AND target_id IS NOT NULL")
-    ranges = aggregate(rows, key, lowest_id="min(target_id)", highest_id="max(target_id)")
-    ties = lookup(rows, ranges.filter("lowest_id < highest_id"), key, "inner")
-    members = connected_components(ties, "target_id", "lowest_id", tables.scratch)
-    sized = lookup(members, aggregate(members, ["component"], cluster_size="count(*)"), ["component"], "inner")
-    return sized.selectExpr("node AS org_id", "component AS cluster_id", "cluster_size")
+    """The organisations that shared source keys tie together, directly or in chains, as candidates for merging."""
+    members = clusters(open_tables(spark, data_dir, settings))
+    return lookup(members, aggregate(members, ["cluster_id"], cluster_size="count(*)"), ["cluster_id"], "inner")

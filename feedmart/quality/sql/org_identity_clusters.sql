@@ -1,9 +1 @@
-WITH RECURSIVE named AS (
-    SELECT source_system, source_key, target_id FROM xref_rows WHERE target_table = 'ORG' AND hold_flag IN ('V', 'L')),
-ties AS (
-    SELECT DISTINCT a.target_id AS org_id, b.target_id AS other_id
-    FROM named a JOIN named b USING (source_system, source_key) WHERE a.target_id <> b.target_id),
-reachable(org_id, other_id) AS (
-    SELECT * FROM ties
-    UNION SELECT r.org_id, t.other_id FROM reachable r JOIN ties t ON t.org_id = r.other_id)
-SELECT org_id, min(other_id) AS cluster_id, count(*) AS cluster_size FROM reachable GROUP BY org_id
+SELECT * FROM org_clusters

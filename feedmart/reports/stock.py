@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import positions, prices, stock
+from feedmart.domain import current_stock, positions, prices, stock
 from feedmart.domain.feed import file_span, open_feed
 from feedmart.functions.dates import month_of
 from feedmart.functions.measures import share, total
@@ -18,7 +18,8 @@ from feedmart.sources.warehouse import open_tables
 
 def latest_stock_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The newest stored snapshot of each product at each facility."""
-    return stock.latest_snapshots(open_tables(spark, data_dir, settings).scan("product_stock"))
+    current = current_stock.balances(open_tables(spark, data_dir, settings))
+    return current.selectExpr(*current_stock.KEYS, "product_stock_id", "as_at_date", "qty")
 
 
 def daily_stock_positions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

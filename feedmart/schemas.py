@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from feedmart.functions.dates import week_of
+from feedmart.functions.dates import month_of, week_of
 
 QTY = "decimal(18,3)"
 MONEY = "decimal(18,4)"
 VALUE = "decimal(38,7)"
 MISSES = "array<struct<target_table:string,source_key:string>>"
 
+# What a table with watched columns has beside its own: the batch that last wrote a row, and its earlier values.
+REVISION_COLUMNS = ("updated_batch_id", "revisions")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -21,9 +24,13 @@ class TableSpec:
         columns: Column names and their SQL types, in order.
         id: The surrogate key that new rows are given, if the table has one.
         grain: The columns that tell the new rows of one write apart. Merges match on them.
-        partition: SQL for the folder that a row is kept in. Merges rewrite only the folders they touch.
+        partition: SQL for the folder that a row is kept in.
         placed_by_grain: Whether the grain decides the partition, so that a merge need not read the others.
-        gathered: Whether a write first gathers each partition's rows, lest every task add a file to each.
+        gathered: Whether a write first gathers each file's rows, lest every task add a file to each partition.
+        found_by: The column of the grain by which rows are looked up, and so sorted within their partition.
+        shared: Whether other sources have rows here too. This feed's rows are then kept in files of their own.
+        watched: The columns that updates change. Their earlier values are kept; see ``functions.revisions``.
+        totals: For a table that is only added to: the aggregates by which readers reduce the rows of each grain.
         format: The file format.
     """
 
@@ -33,8 +40,23 @@ class TableSpec:
     partition: str | None = None
     placed_by_grain: bool = True
     gathered: bool = True
+    found_by: str | None = None
+    shared: bool = False
+    watched: tuple[str, ...] = ()
+    totals: Mapping[str, str] | None = None
     format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.watched:
+            values = ",".join(f"{name}:{self.columns[name]}" for name in self.watched)
+            kinds = ("bigint", f"array<struct<batch_id:bigint,{values}>>")
+            object.__setattr__(self, "columns", {**self.columns, **dict(zip(REVISION_COLUMNS, kinds, strict=True))})
+
+    @property
+    def order(self) -> tuple[str, ...]:
+        """The columns by which a partition's rows are sorted, if they are: the whole grain."""
+        return tuple(dict.fromkeys([self.found_by, *self.grain])) if self.found_by else ()
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
@@ -54,8 +76,8 @@ def _columns(listing: str) -> dict[str, str]:
     return columns
 
 
-def _bucket(key: str) -> str:
-    return f"pmod(hash({key}), 16)"
+def _of_newest_quote(column: str) -> str:
+    return f"max(struct(price_date, src_seq, unit_price)).{column}"
 
 
 # Loads change the prices that are not yet inactive, about one per product. The rest is history, and kept by month.
@@ -99,12 +121,16 @@ MASTER_TABLES = {
     "xref": TableSpec(
         _columns(
             "xref_id, source_system, source_table, source_key, target_table, target_id, hold_flag, log_table, "
-            "created_at timestamp, created_by"
+            "created_at timestamp, created_by, batch_id"
         ),
         id="xref_id",
         grain=("source_system", "target_table", "source_key", "log_table"),
         partition=_XREF_PARTITION,
         placed_by_grain=False,
+        gathered=False,
+        found_by="source_key",
+        shared=True,
+        watched=("hold_flag", "target_id"),
     ),
     "product": TableSpec(_columns("product_id, product_code"), id="product_id"),
     "org": TableSpec(_columns("org_id, business_name, short_name, org_type, brick_area_id"), id="org_id"),
@@ -157,6 +183,9 @@ FACT_TABLES = {
         grain=("product_id", "effective_date"),
         partition=f"IF(status = 'I', {PRICE_MONTH}, '{OPEN_PRICES}')",
         placed_by_grain=False,
+        found_by="product_id",
+        shared=True,
+        watched=("unit_price", "status"),
     ),
     # A lot's id belongs to the crosswalk, where it can be null or shared, so lots are told apart by code.
     "lot": TableSpec(
@@ -164,15 +193,19 @@ FACT_TABLES = {
         grain=("lot_code",),
         partition=week_of("file_date"),
         placed_by_grain=False,
+        found_by="lot_code",
+        watched=("product_id", "expiry_date"),
     ),
     "lot_stock": TableSpec(
         _columns(
             f"lot_stock_id, facility_id, lot_id, lot_code, as_at_date date, qty {QTY}, amount {VALUE}, location, "
-            f"{_LINEAGE}, updated_batch_id, {_ARRIVAL}"
+            f"{_LINEAGE}, {_ARRIVAL}"
         ),
         id="lot_stock_id",
         grain=("facility_id", "lot_code", "as_at_date"),
         partition=week_of("as_at_date"),
+        found_by="lot_code",
+        watched=("qty", "amount"),
     ),
     "product_stock": TableSpec(
         _columns(
@@ -182,57 +215,61 @@ FACT_TABLES = {
         id="product_stock_id",
         grain=("facility_id", "product_id", "as_at_date"),
         partition=week_of("as_at_date"),
+        found_by="product_id",
+        shared=True,
+        watched=("qty",),
     ),
     "stock_movement": TableSpec(
         _columns(
             f"movement_id, product_stock_id, lot_stock_id, movement_date date, qty {QTY}, amount {VALUE}, "
-            "movement_type, reason_code, src_seq bigint"
+            f"movement_type, reason_code, {_ARRIVAL}"
         ),
         id="movement_id",
         grain=("src_seq", "lot_stock_id"),
     ),
     "cust_order": TableSpec(
-        _columns(f"order_id, buyer_org_id, currency_id, order_number, order_date date, {_LINEAGE}, src_seq bigint"),
+        _columns(f"order_id, buyer_org_id, currency_id, order_number, order_date date, {_LINEAGE}, {_ARRIVAL}"),
         id="order_id",
     ),
     "shipment": TableSpec(
         _columns(
             "shipment_id, facility_id, address_id, shipper_org_id, to_org_id, shipment_number, "
-            f"transaction_date_text, {_LINEAGE}, src_seq bigint"
+            f"transaction_date_text, {_LINEAGE}, {_ARRIVAL}"
         ),
         id="shipment_id",
     ),
     "order_line": TableSpec(
         _columns(
             f"order_line_id, order_id, line_number bigint, address_id, product_id, unit, list_price {MONEY}, "
-            f"{_SALES_MEASURES}, {_LINEAGE}, src_seq bigint"
+            f"{_SALES_MEASURES}, {_LINEAGE}, {_ARRIVAL}"
         ),
         id="order_line_id",
     ),
     "shipment_line": TableSpec(
         _columns(
             f"shipment_line_id, shipment_id, order_line_id, line_number bigint, product_id, unit, qty {QTY}, "
-            f"lot_id, lot_code, product_stock_id, lot_stock_id, {_LINEAGE}, src_seq bigint"
+            f"lot, lot_id, lot_code, product_stock_id, lot_stock_id, {_LINEAGE}, {_ARRIVAL}"
         ),
         id="shipment_line_id",
     ),
     "sales_fact": TableSpec(
         _columns(
             "sales_id, sales_date date, period_id, area_id, org_id, org_type, currency_id, product_group_id, "
-            f"provider_org_id, unit, sales_type, {_SALES_MEASURES}, lines bigint, replayed_lines bigint, "
-            f"{_LINEAGE}, updated_batch_id"
+            f"provider_org_id, unit, sales_type, {_SALES_MEASURES}, lines bigint, replayed_lines bigint, {_LINEAGE}"
         ),
         id="sales_id",
         grain=("period_id", "area_id", "org_id", "org_type", "currency_id", "product_group_id"),
         partition=week_of("sales_date"),
+        found_by="org_id",
+        watched=("qty", "local_value", "euro_value"),
     ),
 }
 
 # A reject table holds the rows of its entity as far as they could be built, without an id.
 REJECT_TABLES = {
     f"{entity}_reject": TableSpec(
-        _columns(f"reject_id, reject_status, missing {MISSES}, src_seq bigint")
-        | dict(FACT_TABLES[entity].columns)
+        _columns(f"reject_id, reject_status, missing {MISSES}, {_ARRIVAL}")
+        | {name: kind for name, kind in FACT_TABLES[entity].columns.items() if name not in REVISION_COLUMNS}
         | _columns("loaded_by, loaded_at timestamp"),
         id="reject_id",
         grain=("src_seq",),
@@ -248,19 +285,31 @@ CONTROL_TABLES = {
         )
     ),
     "reject_message": TableSpec(
-        _columns(
-            f"message_id, reject_table, reject_id, src_seq bigint, reject_status, message_type, message, {_LINEAGE}"
-        ),
+        _columns(f"message_id, reject_table, reject_id, {_ARRIVAL}, reject_status, message_type, message, {_LINEAGE}"),
         id="message_id",
         grain=("reject_table", "reject_id"),
     ),
     # What each file has added to each row of the sales fact, so that a file can be taken out again.
     "sales_share": TableSpec(
         _columns("file_date date, sales_date date, period_id, area_id, org_id, org_type, currency_id")
-        | _columns(f"product_group_id, {_SALES_MEASURES}, lines bigint, replayed_lines bigint, {_LINEAGE}")
+        | _columns(f"product_group_id, {_SALES_MEASURES}, lines bigint, replayed_lines bigint, {_LINEAGE}"),
+        grain=("file_date", *FACT_TABLES["sales_fact"].grain),
+        partition="file_date",
+    ),
+    "current_stock": TableSpec(
+        _columns(f"facility_id, product_id, product_stock_id, as_at_date date, qty {QTY}, source_system")
+        | _columns("first_batch_id, first_file_date date, first_stock_id"),
+        grain=("facility_id", "product_id"),
+        found_by="product_id",
+    ),
+    "loaded_file": TableSpec(
+        _columns(f"flow, file_date date, checksum bigint, {_LINEAGE}"), partition=month_of("file_date"), gathered=False
     ),
-    "loaded_file": TableSpec(_columns(f"flow, file_date date, checksum bigint, {_LINEAGE}")),
-    "event_log": TableSpec(_columns(f"flow, kind, src_seq bigint, severity, message, {_LINEAGE}")),
+    "corrected_file": TableSpec(_columns(f"file_date date, previous_checksum bigint, checksum bigint, {_LINEAGE}")),
+    "row_change": TableSpec(_columns(f"table_name, row_key, column_name, change, old_value, new_value, {_LINEAGE}")),
+    "merged_org": TableSpec(_columns("org_id, survivor_id, batch_id")),
+    "merged_sale": TableSpec(_columns(f"sales_id, into_sales_id, org_id, moved boolean, {_LINEAGE}")),
+    "event_log": TableSpec(_columns(f"flow, kind, {_ARRIVAL}, severity, message, {_LINEAGE}")),
     "batch_audit": TableSpec(
         _columns(
             "batch_id, flow, source_system, step bigint, status, error_code, error_message, loaded_by, "
@@ -278,17 +327,25 @@ STREAM_TABLES = {
     "current_price": TableSpec(
         _columns(f"nordic_item_number bigint, currency_id, price_date date, unit_price {MONEY}, src_seq bigint"),
         grain=("nordic_item_number", "currency_id"),
-        partition=_bucket("nordic_item_number"),
+        totals={name: _of_newest_quote(name) for name in ("price_date", "unit_price", "src_seq")},
     ),
+    # Only the first row of a product says what it opens with. A row that sums up others has that in its qty.
     "stock_position": TableSpec(
-        _columns(f"product_id, as_at_date date, qty {QTY}, applied_movements bigint, backdated_movements bigint"),
+        _columns(f"product_id, as_at_date date, opening_qty {QTY}, qty {QTY}")
+        | _columns("applied_movements bigint, backdated_movements bigint, batch_id"),
         grain=("product_id",),
-        partition=_bucket("product_id"),
+        totals={
+            "as_at_date": "max(as_at_date)",
+            "qty": f"CAST(coalesce(min_by(opening_qty, struct(batch_id)), 0) + sum(qty) AS {QTY})",
+            "applied_movements": "sum(applied_movements)",
+            "backdated_movements": "sum(backdated_movements)",
+        },
     ),
     "weekly_demand": TableSpec(
         _columns(f"nordic_item_number bigint, week_start date, lines bigint, qty {QTY}, returned_qty {QTY}"),
         grain=("nordic_item_number", "week_start"),
         partition="week_start",
+        found_by="nordic_item_number",
     ),
 }
 

@@ -83,6 +83,11 @@ class Settings:
     # Keep earlier files' pending street lines when a new file is loaded, instead of replacing them.
     keep_pending: bool = False
 
+    # The most rows in a file of a table that is updated, and the most keys that a scan's predicate lists.
+    # Neither changes a result.
+    rows_per_file: int = 2_000_000
+    listed_keys: int = 5_000
+
     @classmethod
     def from_mapping(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from parsed TOML or JSON. Unknown names are an error."""

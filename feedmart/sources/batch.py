@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Collection, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
-from pathlib import PurePosixPath
 from threading import RLock
 from typing import Any, TypeVar
-from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -19,16 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.errors import WarehouseError
 from feedmart.functions.literals import id_literal, literal
+from feedmart.functions.revisions import revised_by
 from feedmart.operators.frames import aggregate, derive, highest, project
 from feedmart.operators.ids import assign_ids
-from feedmart.operators.lookups import lookup
-from feedmart.operators.merges import merge_changes, unchanged_rows, without_rows
+from feedmart.operators.key_filters import key_size, without_keys
+from feedmart.operators.merges import merge_changes, without_rows
 from feedmart.schemas import TABLES
 from feedmart.settings import Settings
+from feedmart.sources import layout
 from feedmart.sources.commits import State, commit_state
 from feedmart.sources.files import Folder
+from feedmart.sources.keyed import stored_rows
 from feedmart.sources.scratch import Scratch
-from feedmart.sources.tables import Segment, Tables, read_segments
+from feedmart.sources.tables import FILE, Segment, Tables, read_segments, split_off_files
 
 T = TypeVar("T")
 
@@ -45,7 +45,7 @@ class Batch:
 
     Attributes:
         batch_id: The id that new rows are stamped with.
-        tables: The warehouse as of the last commit, without this batch's open writes.
+        tables: The warehouse without this batch's open writes.
         progress: Bookmarks that are committed together with the writes.
     """
 
@@ -80,31 +80,39 @@ class Batch:
         """Make the rows the table's whole content."""
         return self._queue(table, partial(self._add, table, rows, keep_stored=False))
 
-    def adopt(self, table: str, drafts: Batch) -> Future[DataFrame]:
-        """Make what another batch is writing to a table, and will never commit, the table's whole content."""
+    def adopt(self, drafts: Batch) -> None:
+        """Take over the tables that another batch is writing, and will never commit."""
 
-        def take_over() -> DataFrame:
-            rows = drafts._last_queued[table].result()
-            self._state.segments[table] = drafts._segments(table)
-            return rows
+        def take_over() -> None:
+            drafts.wait()
+            for table in drafts._last_queued:
+                if self.tables.paths(table) != drafts.tables.paths(table) or table in self._last_queued:
+                    raise WarehouseError(f"Table {table} has changed since a flow began to prepare it")
+                self._state.segments[table] = drafts._segments(table)
+                self._state.last_ids[table] = drafts._state.last_ids.get(table, 0)
 
-        return self._queue(table, take_over)
+        self.start(take_over)
 
-    def upsert(self, table: str, rows: DataFrame, partitions: Collection[str] = ()) -> Future[DataFrame]:
-        """Put rows in place of the stored rows with their keys. Rows with a null id are new and get one.
+    def upsert(
+        self, table: str, rows: DataFrame, sizes: Mapping[str, int] | None = None, replaced: DataFrame | None = None
+    ) -> Future[DataFrame]:
+        """Write rows, each in place of the stored row with its key in its ``_file``. Those without one are new.
 
-        Only the folders that hold such a stored row are rewritten. They are looked for in the partitions of
-        the new rows, and in the ``partitions`` that rows may have left.
+        Args:
+            table: The table to change. Only the named files are rewritten.
+            rows: The rows to write. Those with a null id get one.
+            sizes: At least their number in each partition, if that is known.
+            replaced: The key and ``_file`` of all the stored rows that go, if some have no successor.
         """
         written: list[Segment] = []
 
         def write_changes() -> DataFrame:
-            written.extend(self._write(table, self._numbered(table, rows)))
+            written.extend(self._write(table, self._arranged(table, rows, sizes, numbered=True)))
             return read_segments(self._spark, table, written)
 
         with self._lock:
             changes = self._queue(table, write_changes)
-            self._queue(table, lambda: self._supersede(table, written, changes.result(), partitions))
+            self._queue(table, lambda: self._supersede(table, written, replaced))
         return changes
 
     def merge(
@@ -117,26 +125,28 @@ class Batch:
     ) -> Future[DataFrame]:
         """Insert the rows, or update the stored rows of the same grain; see ``operators.merges.merge_changes``.
 
-        ``scope`` can name a cheaper frame than ``rows`` from which to tell the partitions to be read.
+        Only stored rows with the new rows' keys enter the join, which also tells the files to be rewritten. The keys
+        are read several times. ``scope`` can name a cheaper frame for that, with at least a row for each new row.
         """
         if table in self._last_queued:
             raise WarehouseError(f"A merge would not see this batch's open writes to {table}; commit them first")
-        stored = self.stored_around(table, rows if scope is None else scope)
-        updates = {"updated_batch_id": self._stamps["updated_batch_id"], **updates}
-        return self.upsert(table, merge_changes(stored, self.stamp(table, rows), TABLES[table].grain, updates, when))
+        spec, wanted = TABLES[table], rows if scope is None else scope
+        sizes = layout.partition_sizes(table, wanted)
+        stored = self.revise(table, stored_rows(self.tables, table, wanted, sizes))
+        return self.upsert(table, merge_changes(stored, self.stamp(table, rows), spec.grain, updates, when), sizes)
 
-    def delete(
-        self,
-        table: str,
-        where: str,
-        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        partitions: Collection[str] | None = None,
-    ) -> None:
-        """Take out the rows that meet a condition, in the given partitions or in all.
+    def delete(self, table: str, where: str, partitions: Collection[str] | None = None) -> None:
+        """Take out the rows whose stored values meet a condition, in the given partitions or in all.
 
-        ``prepare`` can add columns for the condition. Only folders that lose some rows and keep others are rewritten.
+        The condition is pushed into the scan that finds them, and only the files that hold one are rewritten.
         """
-        self._queue(table, partial(self._delete, table, where, prepare, partitions))
+
+        def delete_rows() -> None:
+            if near := [s for s in self._segments(table) if partitions is None or s.overlaps(partitions)]:
+                files = read_segments(self._spark, table, near, located=True).filter(where).select(FILE).distinct()
+                self._rewrite(table, (row[0] for row in files.collect()), lambda rows: without_rows(rows, where))
+
+        self._queue(table, delete_rows)
 
     def drop_partition(self, table: str, partition: str) -> None:
         """Take a whole partition out of a table. No data is read or written."""
@@ -146,24 +156,19 @@ class Batch:
 
         self._queue(table, drop)
 
-    def stored_around(self, table: str, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that the given rows fall in."""
-        if not (TABLES[table].placed_by_grain and self.tables.partitions(table)):
-            return self.tables.read(table)
-        return self.tables.read(table, partitions=partitions_of(table, rows))
-
     def stamp(self, table: str, rows: DataFrame) -> DataFrame:
         """Add the source, batch, user and time columns that the table has and the rows lack."""
         lacking = (TABLES[table].columns.keys() & self._stamps.keys()) - set(rows.columns)
-        return derive(rows, **{name: self._stamps[name] for name in sorted(lacking)}) if lacking else rows
+        return project(rows, "*", **{name: self._stamps[name] for name in sorted(lacking)}) if lacking else rows
+
+    def revise(self, table: str, stored: DataFrame) -> DataFrame:
+        """Note in stored rows, before they are changed, that this batch updates them and from which values."""
+        return derive(stored, **revised_by(table, self.batch_id)) if TABLES[table].watched else stored
 
     def last_id(self, table: str) -> int:
         """The highest id that the table has held. Each folder's ids are read only once in its life."""
-        segments = self._segments(table)
-        uncounted = [segment for segment in segments if not segment.counted]
-        if uncounted:
-            found = highest(read_segments(self._spark, table, uncounted), TABLES[table].id)
-            self._state.last_ids[table] = max(self._state.last_ids.get(table, 0), found or 0)
+        if segments := self._segments(table):
+            self._count_ids(table, segments)
             self._state.segments[table] = [replace(segment, counted=True) for segment in segments]
         return self._state.last_ids.get(table, 0)
 
@@ -175,8 +180,12 @@ class Batch:
 
     def commit(self) -> None:
         """Wait for all writes and show them to readers at once. The batch can go on afterwards."""
-        self.wait()
+        self.settle()
         commit_state(self._folder, self._state)
+
+    def settle(self) -> None:
+        """Wait for all writes and show them in :attr:`tables`, but to nobody else."""
+        self.wait()
         self._last_queued.clear()
         self.tables = replace(self.tables, segments=dict(self._state.segments))
 
@@ -205,85 +214,75 @@ class Batch:
             self._last_queued[table] = self.start(in_turn, self._last_queued.get(table))
             return self._last_queued[table]
 
-    def _numbered(self, table: str, rows: DataFrame) -> DataFrame:
-        spec = TABLES[table]
-        return assign_ids(rows, spec.id, spec.grain, self.last_id(table)) if spec.id and spec.grain else rows
+    def _count_ids(self, table: str, segments: list[Segment]) -> None:
+        """Note the highest id in some segments, so that it is never given out again, even if they go."""
+        if TABLES[table].id and (uncounted := [segment for segment in segments if not segment.counted]):
+            found = highest(read_segments(self._spark, table, uncounted), TABLES[table].id)
+            self._state.last_ids[table] = max(self._state.last_ids.get(table, 0), found or 0)
 
     def _add(self, table: str, rows: DataFrame, keep_stored: bool) -> DataFrame:
-        if TABLES[table].id and not keep_stored:
-            # Note the ids that are about to go, so that they are never given out again.
-            self.last_id(table)
-        written = self._write(table, rows if TABLES[table].id in rows.columns else self._numbered(table, rows))
+        if not keep_stored:
+            self._count_ids(table, self._segments(table))
+        written = self._write(table, self._arranged(table, rows, numbered=TABLES[table].id not in rows.columns))
         self._state.segments[table] = (self._segments(table) if keep_stored else []) + written
         return read_segments(self._spark, table, written)
 
-    def _supersede(self, table: str, written: list[Segment], changes: DataFrame, partitions: Collection[str]) -> None:
-        """List the written changes, and swap the folders that hold their old rows for copies without them."""
+    def _supersede(self, table: str, written: list[Segment], replaced: DataFrame | None) -> None:
+        """List the written changes, and swap the files that hold their old rows for copies without them."""
         spec = TABLES[table]
-        # The changes are not listed yet, so the ids above the last are those of inserted rows.
-        updates = changes.filter(f"{spec.id} <= {self.last_id(table)}") if spec.id else changes
-        places = {*partitions, *(segment.partition for segment in written)}
-        if written and (near := [segment for segment in self._segments(table) if segment.overlaps(places)]):
-            keys = updates.selectExpr(*spec.key)
-            old_rows = lookup(self._with_files(table, near), keys, spec.key, "left_semi", nullable=spec.key)
-            if stale := _holding(near, (row[0] for row in old_rows.select("_file").distinct().collect())):
-                self._swap(table, stale, unchanged_rows(read_segments(self._spark, table, stale), keys, spec.key))
+        if self._segments(table) and (written or replaced is not None):
+            if replaced is None:
+                columns = ", ".join([*(f"{name} {spec.columns[name]}" for name in spec.key), f"{FILE} string"])
+                replaced = self._spark.read.schema(columns).parquet(*(segment.path for segment in written))
+            replaced = replaced.filter(f"{FILE} IS NOT NULL")
+            files = dict(aggregate(replaced, [FILE], size=f"sum({key_size(spec.key)})").collect())
+            survivors = partial(without_keys, keys=replaced.selectExpr(*spec.key), key_bytes=sum(files.values()))
+            self._rewrite(table, files, survivors, lay_out=bool(spec.partition))
         self._state.segments[table] = self._segments(table) + written
 
-    def _delete(
-        self, table: str, where: str, prepare: Callable[[DataFrame], DataFrame], partitions: Collection[str] | None
+    def _rewrite(
+        self, table: str, files: Iterable[str], survivors: Callable[[DataFrame], DataFrame], lay_out: bool = False
     ) -> None:
-        if TABLES[table].id:
-            self.last_id(table)
-        near = [segment for segment in self._segments(table) if partitions is None or segment.overlaps(partitions)]
-        if not near:
-            return
-        goes = f"({where}) IS TRUE"
-        marked = prepare(self._with_files(table, near))
-        files = aggregate(marked, ["_file AS path"], loses=f"bool_or({goes})", keeps=f"NOT bool_and({goes})").collect()
-        stale = _holding(near, (file.path for file in files if file.loses))
-        mixed = _holding(stale, (file.path for file in files if file.keeps))
-        survivors = without_rows(prepare(read_segments(self._spark, table, mixed)), where) if mixed else None
-        self._swap(table, stale, survivors)
-
-    def _with_files(self, table: str, segments: list[Segment]) -> DataFrame:
-        return project(read_segments(self._spark, table, segments), "*", _file="_metadata.file_path")
-
-    def _swap(self, table: str, stale: list[Segment], survivors: DataFrame | None) -> None:
-        """Unlist some folders, and list a copy of the rows that survive them."""
-        copies = [] if survivors is None else self._write(table, survivors)
-        unlisted = set(stale)
-        others = [segment for segment in self._segments(table) if segment not in unlisted]
-        self._state.segments[table] = others + [replace(segment, counted=True) for segment in copies]
+        """Put copies of their surviving rows in place of some files. The rows stay in their tasks and folders.
 
-    def _write(self, table: str, rows: DataFrame) -> list[Segment]:
-        """Write rows to a new folder in the table's layout. Columns that they lack are stamped, or read as null."""
+        With ``lay_out``, what was given in no particular layout is rewritten in full, once, into the table's own.
+        """
+        stale, kept = split_off_files(self._spark, table, self._segments(table), files)
+        if lay_out:
+            stale, kept = stale + [s for s in kept if not s.partition], [s for s in kept if s.partition]
+        self._count_ids(table, stale)
+        copies = []
+        if placed := [segment for segment in stale if segment.partition or not TABLES[table].partition]:
+            rows = survivors(read_segments(self._spark, table, placed))
+            copies += self._write(table, layout.sorted_in_place(table, rows, self.settings))
+        if given := [segment for segment in stale if TABLES[table].partition and not segment.partition]:
+            rows = survivors(read_segments(self._spark, table, given))
+            copies += self._write(table, self._arranged(table, rows) if lay_out else rows)
+        self._state.segments[table] = kept + [replace(segment, counted=True) for segment in copies]
+
+    def _arranged(
+        self, table: str, rows: DataFrame, sizes: Mapping[str, int] | None = None, numbered: bool = False
+    ) -> DataFrame:
+        """The rows in the table's columns and layout, after at most one shuffle. Lacking stamps are added."""
         spec = TABLES[table]
-        values = self._stamps | {name: name for name in rows.columns}
-        columns = {name: f"CAST({values[name]} AS {kind})" for name, kind in spec.columns.items() if name in values}
+        last_id = self.last_id(table) if numbered and spec.id and spec.grain else None
+        values, kinds = self._stamps | {name: name for name in rows.columns}, {**spec.columns, FILE: "string"}
+        typed = project(rows, **{name: f"CAST({values[name]} AS {kinds[name]})" for name in kinds if name in values})
+        if not (spec.gathered and (spec.partition or spec.order)):
+            typed = typed if last_id is None else assign_ids(typed, spec.id, spec.grain, last_id)
+            return layout.sorted_in_place(table, typed, self.settings)
+        if last_id is not None and sizes is None:
+            typed = self.tables.scratch.materialize(typed)
+            sizes = layout.partition_sizes(table, typed)
+        return layout.gathered(table, typed, self.settings, sizes, last_id)
+
+    def _write(self, table: str, rows: DataFrame) -> list[Segment]:
+        """Write rows to a new folder, with subfolders for the folder columns that they have."""
         name = f"{table}/{self._state.version + 1:010d}-{uuid4().hex[:12]}"
-        path = self._folder.path(name)
-        if not spec.partition:
-            project(rows, **columns).write.save(path, format=spec.format)
+        path, writer = self._folder.path(name), layout.file_writer(table, rows, self.settings)
+        levels = [level for level in layout.folder_columns(table, self.settings) if level in rows.columns]
+        writer.save(path, partitionBy=levels or None)
+        if not levels:
             return [Segment(path)]
-        placed = derive(project(rows, **columns), part=partition_name(table))
-        (placed.hint("rebalance", "part") if spec.gathered else placed).write.parquet(path, partitionBy="part")
-        parts = self._folder.names(f"{name}/part=*")
-        return [Segment(f"{path}/{part}", part.removeprefix("part=")) for part in parts]
-
-
-def partition_name(table: str) -> str:
-    """SQL for the name of the partition that a row of the table belongs to."""
-    return f"coalesce(CAST({TABLES[table].partition} AS string), 'none')"
-
-
-def partitions_of(table: str, rows: DataFrame) -> set[str]:
-    """The partitions that rows fall in. These are days, weeks or buckets, so there are few to collect."""
-    return {row[0] for row in rows.selectExpr(partition_name(table)).distinct().collect()}
-
-
-def _holding(segments: list[Segment], files: Iterable[str]) -> list[Segment]:
-    """The segments that are, or contain, one of the files. Spark names files by URI, and folders unescaped."""
-    paths = [PurePosixPath(unquote(urlsplit(file).path)) for file in files]
-    places = {str(place) for path in paths for place in (path, *path.parents)}
-    return [segment for segment in segments if re.sub(r"^[^:/]+:(//[^/]*)?", "", segment.path) in places]
+        folders = self._folder.names("/".join([name, *(f"{level}=*" for level in levels)]), len(levels))
+        return [Segment(f"{path}/{folder}", folder.split("/")[0].removeprefix("part=")) for folder in folders]

@@ -101,6 +101,13 @@ def starts_with_tag(tag: str, layout: FileLayout) -> str:
     return f"(startswith(text, {literal(tag + layout.delimiter)}) IS TRUE)"
 
 
+def whole_deliveries(lines: DataFrame, layout: FileLayout, settings: Settings) -> DataFrame:
+    """The deliveries that begin with a header and end with a footer. No line is parsed."""
+    header, footer = (starts_with_tag(tag, layout) for tag in (settings.header_tag, settings.footer_tag))
+    framed = aggregate(lines, DELIVERY, whole=f"min_by({header}, line_number) AND max_by({footer}, line_number)")
+    return framed.filter("whole").select(DELIVERY)
+
+
 def parse_lines(lines: DataFrame, layout: FileLayout, settings: Settings) -> DataFrame:
     """Give each numbered line its ``kind``, and keep the file columns of data lines and the ``text`` of damaged ones.
 

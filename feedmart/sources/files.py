@@ -23,9 +23,10 @@ class Folder:
         """Whether there is a file or folder of that name."""
         return self._fs.exists(self._entry(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path components of the entries that match a glob, sorted."""
-        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._entry(pattern)) or [])
+    def names(self, pattern: str, levels: int = 1) -> list[str]:
+        """The last ``levels`` path components of the entries that match a glob, sorted."""
+        found = self._fs.globStatus(self._entry(pattern)) or []
+        return sorted("/".join(status.getPath().toString().split("/")[-levels:]) for status in found)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+import re
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.errors import WarehouseError
-from feedmart.operators.frames import blanks_to_null
+from feedmart.operators.frames import aggregate, blanks_to_null, project
 from feedmart.schemas import REQUIRED_TABLES, SUPPLIED_TABLES, TABLES
 from feedmart.settings import Settings
 from feedmart.sources.files import Folder
 from feedmart.sources.scratch import Scratch
 
+# The column in which a row that was read as located names its file.
+FILE = "_file"
+
+_FILE_SYSTEM = re.compile(r"^[^:/]+:(//[^/]*)?")
+
 
 @dataclass(frozen=True)
 class Segment:
@@ -43,35 +51,67 @@ class Tables:
     settings: Settings
     scratch: Scratch
 
-    def read(self, name: str, where: str | None = None, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(
+        self, name: str, where: str | None = None, partitions: Collection[str] | None = None, located: bool = False
+    ) -> DataFrame:
         """A table's rows, with empty text as null. A table that no load has written yet is empty.
 
         ``where`` is applied to the stored values, so that it reaches the file scan.
         """
-        rows = self.scan(name, partitions)
+        spec, rows = TABLES[name], self.scan(name, partitions, located)
+        if spec.totals:
+            rows = aggregate(rows, spec.grain, **spec.totals)
         if where:
             rows = rows.filter(where)
         return blanks_to_null(rows) if name in SUPPLIED_TABLES else rows
 
-    def scan(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
+    def scan(self, name: str, partitions: Collection[str] | None = None, located: bool = False) -> DataFrame:
         """A table's rows exactly as stored, skipping the folders that hold none of the given partitions."""
         if name in REQUIRED_TABLES and name not in self.segments:
             raise WarehouseError(f"Table {name} is missing")
         segments = [s for s in self.segments.get(name, ()) if partitions is None or s.overlaps(partitions)]
-        return read_segments(self.spark, name, segments)
+        return read_segments(self.spark, name, segments, located)
+
+    def paths(self, name: str) -> set[str]:
+        """The files and folders that a table consists of."""
+        return {segment.path for segment in self.segments.get(name, ())}
 
     def partitions(self, name: str) -> set[str]:
         """The partitions for which a table has folders."""
         return {segment.partition for segment in self.segments.get(name, ()) if segment.partition is not None}
 
 
-def read_segments(spark: SparkSession, name: str, segments: Sequence[Segment]) -> DataFrame:
-    """The rows of some of a table's segments."""
+def read_segments(spark: SparkSession, name: str, segments: Sequence[Segment], located: bool = False) -> DataFrame:
+    """The rows of some of a table's segments; if ``located``, each with its ``_file``."""
     spec = TABLES[name]
     if not segments:
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in spec.columns.items())
+        columns = {**spec.columns, FILE: "string"} if located else spec.columns
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS {column}" for column, kind in columns.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
-    return spark.read.load([segment.path for segment in segments], format=spec.format, schema=spec.ddl)
+    rows = spark.read.load([segment.path for segment in segments], format=spec.format, schema=spec.ddl)
+    return project(rows, "*", **{FILE: "_metadata.file_path"}) if located else rows
+
+
+def split_off_files(
+    spark: SparkSession, name: str, segments: Sequence[Segment], files: Iterable[str]
+) -> tuple[list[Segment], list[Segment]]:
+    """Segments for some files of a table, and for all its others. Spark names files by URI, segments unescaped."""
+    by_place = {PurePosixPath(_FILE_SYSTEM.sub("", segment.path)): segment for segment in segments}
+
+    def holders(uris: Iterable[str]) -> dict[PurePosixPath, PurePosixPath]:
+        paths = (PurePosixPath(unquote(urlsplit(uri).path)) for uri in uris)
+        return {path: next(filter(by_place.__contains__, (path, *path.parents)), None) for path in paths}
+
+    named = holders(files)
+    if None in named.values():
+        raise WarehouseError(f"Rows of {name} were read from a file that has been rewritten since")
+    opened = set(named.values())
+    chosen, others = [], [segment for place, segment in by_place.items() if place not in opened]
+    listed = read_segments(spark, name, [by_place[place] for place in opened]).inputFiles() if opened else []
+    for path, place in sorted(holders(listed).items()):
+        part = replace(by_place[place], path=by_place[place].path + str(path).removeprefix(str(place)))
+        (chosen if path in named else others).append(part)
+    return chosen, others
 
 
 def segments_in(spark: SparkSession, data_dir: str) -> dict[str, list[Segment]]:

@@ -39,13 +39,13 @@ _log = logging.getLogger(__name__)
 
 
 class Warehouse:
-    """The tables at one location, and the way to change them."""
+    """The tables at one location, and the way to change them. A thread that holds ``writer`` is the only to do so."""
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS):
         self.spark = spark
         self.settings = settings
         self.folder = Folder(spark, location)
-        self._writer = RLock()
+        self.writer = RLock()
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, start_from: str, settings: Settings = DEFAULTS) -> Warehouse:
@@ -96,7 +96,7 @@ class Warehouse:
         RU is recorded at the start. OK is committed together with the run's writes. On a failure, KO is
         recorded with the error, the open writes are abandoned, and the failure is raised.
         """
-        with self._writer:
+        with self.writer:
             state = self._state()
             batch_id = state.last_batch_id + 1 if batch_id is None else batch_id
             state.last_batch_id = max(state.last_batch_id, batch_id)
@@ -113,13 +113,13 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Batch]:
         """A change that is no run of a flow, such as a purge. It has no batch id and leaves no audit rows."""
-        with self._writer, self.drafts() as batch:
+        with self.writer, self.drafts() as batch:
             yield batch
             batch.commit()
 
-    def drafts(self) -> Batch:
-        """A batch without an id, for writes that are made ahead of the run which will adopt them."""
-        return Batch(self.spark, self.folder, self._state(), self.settings, None)
+    def drafts(self, batch_id: int | None = None) -> Batch:
+        """A batch for writes that are made ahead of the run with this id, which will adopt them."""
+        return Batch(self.spark, self.folder, self._state(), self.settings, batch_id)
 
     def _state(self) -> State:
         state = read_state(self.folder)

@@ -1,30 +1,27 @@
 """The rows that each merge, update and delete would touch. The given tables are only read.
 
-The lot master, lot stock and sales fact are made by the loads alone, so for these the preview is of the
-last file against what all earlier files add up to.
+The merges of lots, stock and sales are made in a trial warehouse. The lot master, lot stock and sales fact come
+from the loads alone, so for these the last file is merged into what all earlier files have written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import consignment, lots, masters, prices, purge, stock, street
-from feedmart.domain.feed import Feed, file_span, open_feed
+from feedmart.domain import consignment, lots, masters, prices, purge, street
+from feedmart.domain.feed import open_feed
 from feedmart.domain.rejects import holds_for, rejects_of
 from feedmart.functions.literals import literal
-from feedmart.jobs.stock import LOT_STOCK
-from feedmart.jobs.trial import change_by, split_off_last_file, trial_warehouse
+from feedmart.jobs.stock import LOT_STOCK, PRODUCT_STOCK
+from feedmart.jobs.trial import change_by, id_before, split_off_last_file, trial_warehouse
 from feedmart.operators.frames import derive, highest, project, stack
-from feedmart.operators.ids import assign_ids
-from feedmart.operators.merges import merge_changes, overwritten, without_rows
-from feedmart.plans.flow import run_flows
+from feedmart.plans.flow import Flow, run_flows
 from feedmart.plans.lots import LOTS
+from feedmart.plans.street_sales import STREET_SALES
 from feedmart.schemas import TABLES
 from feedmart.settings import DEFAULTS, Settings
 from feedmart.sources.tables import Tables
-from feedmart.sources.warehouse import open_tables
+from feedmart.sources.warehouse import Warehouse, open_tables
 
 _XREF_ENTRY = ("source_system", "source_table", "source_key", "target_table", "hold_flag", "log_table")
 
@@ -58,25 +55,21 @@ def merge_price_history(spark: SparkSession, data_dir: str, settings: Settings =
 
 def merge_product_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The product snapshots that a load would insert, without an id, or overwrite."""
-    changes = stock.snapshot_changes(open_feed(spark, data_dir, settings))
-    return changes.selectExpr(
-        "product_stock_id", "facility_id", "product_id", "as_at_date", "qty", "status", "location"
-    )
+    written = _written_snapshots(trial_warehouse(spark, data_dir, settings))
+    columns = ("facility_id", "product_id", "as_at_date", "qty", "status", "location")
+    return written.selectExpr("stored_id AS product_stock_id", *columns)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The id of each product snapshot that a load would write: the stored one, or an unused one."""
-    feed = open_feed(spark, data_dir, settings)
-    spec = TABLES["product_stock"]
-    changes = derive(stock.snapshot_changes(feed), stored_id=spec.id)
-    numbered = assign_ids(changes, spec.id, spec.grain, _last_id(feed.tables, "product_stock"))
-    return numbered.selectExpr("product_id", "as_at_date", "stored_id", spec.id)
+    written = _written_snapshots(trial_warehouse(spark, data_dir, settings))
+    return written.selectExpr("product_id", "as_at_date", "stored_id", "product_stock_id")
 
 
 def document_numbers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids and numbers that a load would give each consignment line's documents."""
     feed = open_feed(spark, data_dir, settings)
-    judged = consignment.judged_lines(feed, consignment.Buyer.find(feed.tables))
+    judged = consignment.with_ordinals(consignment.judged_lines(feed, consignment.Buyer.find(feed.tables)))
     numbered = consignment.with_ids(judged, {table: _last_id(feed.tables, table) for table in consignment.STATUS_OF})
     documents = consignment.with_document_fields(numbered, settings).filter("order_status = 'OK'")
     return documents.selectExpr(
@@ -86,12 +79,8 @@ def document_numbers(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def merge_lots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lots that the last file adds, or gives another product or expiry date."""
-
-    def master(feed: Feed) -> DataFrame:
-        return lots.lot_outcomes(feed).filter(lots.ACCEPTED).selectExpr("lot_code", "product_id", "expiry_date")
-
-    updates = overwritten("product_id", "expiry_date")
-    return _last_file_changes(open_feed(spark, data_dir, settings), "lot", master, updates, lots.DIFFERS_FROM_STORED)
+    changes = _last_file_changes(trial_warehouse(spark, data_dir, settings), LOTS, "lot")
+    return changes.selectExpr("lot_code", "product_id", "expiry_date", "change")
 
 
 def merge_lot_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -109,8 +98,7 @@ def merge_lot_stock(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def merge_sales_additive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sales fact rows that the last file adds or adds to."""
-    feed = open_feed(spark, data_dir, settings)
-    changes = _last_file_changes(feed, "sales_fact", street.feed_facts, street.FACT_UPDATES)
+    changes = _last_file_changes(trial_warehouse(spark, data_dir, settings), STREET_SALES, "sales_fact")
     return changes.selectExpr(*street.FACT_KEYS, "qty", "local_value", "euro_value", "lines", "change")
 
 
@@ -119,8 +107,7 @@ def delete_where(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     tables = open_tables(spark, data_dir, settings)
 
     def deleted(table: str, rule: str) -> DataFrame:
-        rows = project(tables.read(table), "*", table_name=literal(table), row_id=TABLES[table].id)
-        return rows.join(without_rows(rows, rule), "row_id", "left_anti").selectExpr("table_name", "row_id")
+        return project(tables.scan(table).filter(rule), table_name=literal(table), row_id=TABLES[table].id)
 
     rules = purge.purge_rules(settings, keep_street_sales=False)
     return stack(deleted(table, rule) for table, rule in rules.items() if TABLES[table].id and table in tables.segments)
@@ -130,10 +117,14 @@ def _last_id(tables: Tables, table: str) -> int:
     return highest(tables.scan(table), TABLES[table].id) or 0
 
 
-def _last_file_changes(
-    feed: Feed, table: str, rows_of: Callable[[Feed], DataFrame], updates: dict[str, str], when: str = "true"
-) -> DataFrame:
-    last = file_span(feed.tables).last
-    stored = derive(rows_of(feed.where(f"file_date < {last}")), change="'kept'")
-    incoming = derive(rows_of(feed.where(f"file_date = {last}")), change="'inserted'")
-    return merge_changes(stored, incoming, TABLES[table].grain, updates | {"change": "'updated'"}, when)
+def _written_snapshots(warehouse: Warehouse) -> DataFrame:
+    batch_id = PRODUCT_STOCK.run(warehouse)
+    written = warehouse.read("product_stock", f"updated_batch_id = {batch_id}")
+    return derive(written, stored_id=id_before(batch_id, "product_stock_id"))
+
+
+def _last_file_changes(warehouse: Warehouse, flow: Flow, table: str) -> DataFrame:
+    earlier, last = split_off_last_file(warehouse.tables())
+    flow.run(warehouse, earlier)
+    batch_id = flow.run(warehouse, last)
+    return derive(warehouse.read(table, f"updated_batch_id = {batch_id}"), change=change_by(batch_id))

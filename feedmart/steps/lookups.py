@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.domain import consignment, crosswalk, masters, prices, stewardship, stock
+from feedmart.domain import consignment, crosswalk, current_stock, masters, prices, stewardship
 from feedmart.domain.feed import open_feed
 from feedmart.functions.literals import id_literal
 from feedmart.functions.routes import CONSIGNMENT, STREET
 from feedmart.jobs.trial import trial_warehouse
 from feedmart.operators.frames import project
 from feedmart.operators.lookups import first_match, lookup
+from feedmart.plans.current_stock import rebuild_current_stock
 from feedmart.plans.flow import run_flows
 from feedmart.plans.lots import LOTS
 from feedmart.plans.stock import STOCK
@@ -95,10 +96,14 @@ def price_source_join(spark: SparkSession, data_dir: str, settings: Settings = D
 
 
 def latest_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The balance that each of the feed's products starts from; 0 without a snapshot."""
-    feed = open_feed(spark, data_dir, settings)
+    """The balance that each of the feed's products starts from, as the kept current stock has it; otherwise 0."""
+    warehouse = trial_warehouse(spark, data_dir, settings)
+    if not current_stock.is_kept(warehouse.tables()):
+        rebuild_current_stock(warehouse)
+    feed = open_feed(spark, warehouse.location, settings)
     products = feed.item_products().filter("product_id IS NOT NULL").selectExpr("product_id").distinct()
-    opened = products.join(stock.opening_balances(feed.tables), "product_id", "left")
+    openings = current_stock.as_openings(current_stock.at_facility(feed.tables, products))
+    opened = products.join(openings, "product_id", "left")
     return project(opened, "product_id", "opening_date", opening_qty="coalesce(opening_qty, 0)")
 
 

@@ -88,7 +88,7 @@ def movement_ledger(spark: SparkSession, data_dir: str, settings: Settings = DEF
     ledger = warehouse.read("stock_movement", f"movement_id > {stored}")
     for table in ("product_stock", "lot_stock"):
         ledger = lookup(ledger, warehouse.read(table).selectExpr(f"{table}_id", f"qty AS {table}_qty"), [f"{table}_id"])
-    return ledger.selectExpr("IF(lot_stock_id IS NULL, 'product', 'lot') AS level", "* EXCEPT (movement_id)")
+    return ledger.selectExpr("IF(lot_stock_id IS NULL, 'product', 'lot') AS level", "* EXCEPT (movement_id, file_date)")
 
 
 def sales_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from functools import partial
 
-from feedmart.domain import crosswalk, prices, stock, street
+from pyspark.sql import DataFrame
+
+from feedmart.domain import crosswalk, current_stock, prices, stock, street
 from feedmart.domain.feed import Feed
 from feedmart.functions.dates import week_of
 from feedmart.functions.measures import negative_total, total
 from feedmart.functions.routes import ROUTES, STOCK, STREET
 from feedmart.functions.text import content_digest
 from feedmart.operators.frames import aggregate, derive, project
-from feedmart.operators.merges import added, overwritten
+from feedmart.operators.merges import added
+from feedmart.plans.current_stock import write_all
 from feedmart.plans.street_sales import load_sales
 from feedmart.schemas import FILE_COLUMNS, QTY
 from feedmart.sources.batch import Batch
+from feedmart.sources.layout import partition_sizes
 from feedmart.streaming.runner import FeedStream
 
+# A table that is reduced on reading is rewritten as its totals when this many micro-batches have added to it.
+ADDITIONS_PER_REWRITE = 100
+
 
 def stage_arrivals(batch: Batch, feed: Feed) -> None:
     """Append the routed and translated lines, in all their columns, to ``staged_line``, which is kept by flow."""
@@ -32,7 +39,7 @@ def keep_first_copies(batch: Batch, feed: Feed) -> None:
     lines = feed.lines(all_columns=True)
     contents = aggregate(lines, [f"{content_digest(FILE_COLUMNS)} AS digest", "day"], src_seq="min(src_seq)")
     arrived = batch.tables.scratch.materialize(contents)
-    seen = batch.stored_around("seen_content", arrived).selectExpr("digest")
+    seen = batch.tables.read("seen_content", partitions=partition_sizes("seen_content", arrived)).selectExpr("digest")
     firsts = batch.append("seen_content", arrived.join(seen, "digest", "left_anti")).result()
     batch.append("distinct_line", lines.join(firsts.selectExpr("src_seq"), "src_seq", "left_semi"))
 
@@ -51,33 +58,26 @@ def update_current_prices(batch: Batch, feed: Feed) -> None:
     keys = ["nordic_item_number", "currency_id"]
     quote = "struct(day AS price_date, src_seq, list_price_purchase AS unit_price)"
     newest = aggregate(quotes, keys, newest=f"max({quote})")
-    batch.merge(
-        "current_price",
-        newest.selectExpr(*keys, "newest.*"),
-        overwritten("price_date", "unit_price", "src_seq"),
-        when="(price_date, src_seq) > (stored.price_date, stored.src_seq)",
-        scope=feed.rows,
-    )
+    _add_to_totals(batch, "current_price", newest.selectExpr(*keys, "newest.*"))
 
 
 def update_stock_positions(batch: Batch, feed: Feed) -> None:
     """Keep each product's balance in ``stock_position``. Movements before its latest snapshot are only counted."""
     days = aggregate(stock.movements(feed), ["product_id", "day"], day_qty="sum(qty)", movements="count(*)")
-    opened = days.join(stock.opening_balances(batch.tables), "product_id", "left")
+    days = batch.tables.scratch.materialize(days)
+    if not current_stock.is_kept(batch.tables):
+        write_all(batch)
+        batch.settle()
+    opened = days.join(current_stock.as_openings(current_stock.at_facility(batch.tables, days)), "product_id", "left")
     changes = aggregate(
         derive(opened, backdated="(day < opening_date) IS TRUE"),
         ["product_id", "opening_qty"],
         as_at_date="max(greatest(day, opening_date))",
-        applied_qty=total("IF(backdated, 0, day_qty)", QTY),
+        qty=total("IF(backdated, 0, day_qty)", QTY),
         applied_movements="sum(IF(backdated, 0, movements))",
         backdated_movements="sum(IF(backdated, movements, 0))",
     )
-    updates = {"qty": "stored.qty + applied_qty", "as_at_date": "greatest(stored.as_at_date, as_at_date)"}
-    batch.merge(
-        "stock_position",
-        batch.tables.scratch.materialize(derive(changes, qty="coalesce(opening_qty, 0) + applied_qty")),
-        updates | added("applied_movements", "backdated_movements"),
-    )
+    _add_to_totals(batch, "stock_position", changes)
 
 
 def update_weekly_demand(batch: Batch, feed: Feed) -> None:
@@ -91,7 +91,14 @@ def update_weekly_demand(batch: Batch, feed: Feed) -> None:
         qty=total("qty", QTY),
         returned_qty=negative_total("qty", QTY),
     )
-    batch.merge("weekly_demand", weeks, added("lines", "qty", "returned_qty"), scope=lines)
+    batch.merge("weekly_demand", batch.tables.scratch.materialize(weeks), added("lines", "qty", "returned_qty"))
+
+
+def _add_to_totals(batch: Batch, table: str, rows: DataFrame) -> None:
+    """Append a micro-batch's own totals. Nothing stored is read or written, except now and then to keep reads short."""
+    if len(batch.tables.paths(table)) >= ADDITIONS_PER_REWRITE:
+        batch.replace(table, derive(batch.tables.read(table), batch_id="NULL"))
+    batch.append(table, rows)
 
 
 STAGING = FeedStream("STAGE_STREAM", stage_arrivals, ROUTES, all_columns=True)

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.schemas import FILE_COLUMNS, SUPPLIED_TABLES, TABLES
+from feedmart.schemas import FILE_COLUMNS, REVISION_COLUMNS, SUPPLIED_TABLES, TABLES
 
 INPUT_TABLES = (*SUPPLIED_TABLES, "delivery_line")
 
@@ -116,7 +116,8 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
     """Write one Parquet file. Rows are numbered in order unless they bring their own id; other gaps are null."""
     spec = TABLES[table]
     numbered = [{spec.id or "src_seq": number, "line_id": number} | row for number, row in enumerate(rows, 1)]
-    columns = {name: _column(kind, [row.get(name) for row in numbered]) for name, kind in spec.columns.items()}
+    supplied = (name for name in spec.columns if name not in REVISION_COLUMNS)
+    columns = {name: _column(spec.columns[name], [row.get(name) for row in numbered]) for name in supplied}
     pq.write_table(pa.table(columns), path)
 
 

@@ -9,7 +9,7 @@ from random import Random
 import pytest
 
 from feedmart import FileLayout, land_files
-from feedmart.errors import FeedmartError
+from feedmart.errors import FeedmartError, NothingLanded
 from feedmart.quality.files import feed_delivery_gaps, feed_file_reconciliation
 from feedmart.schemas import FILE_COLUMNS
 from feedmart.sources.deliveries import LINE_NUMBER, read_deliveries, write_deliveries
@@ -132,3 +132,14 @@ def test_an_empty_folder_does_not_empty_the_feed(make_warehouse, tmp_path):
     with pytest.raises(FeedmartError, match="no deliveries"):
         land_files(warehouse, str(tmp_path))
     assert warehouse.read("feed").count() == 1
+
+
+def test_a_cut_file_is_recorded_and_refused_and_leaves_the_feed_alone(make_warehouse, tmp_path):
+    warehouse = make_warehouse()
+    land_files(warehouse, deliver(tmp_path / "first", 1, all=whole(record(qty="7"), "damaged")))
+    with pytest.raises(NothingLanded):
+        land_files(warehouse, deliver(tmp_path / "cut", 2, all=whole(record(qty="2"))[:-1]))
+    assert rows_of(warehouse.read("feed"), "file_date", "qty") == [(day(1), 7)]
+    assert warehouse.read("damaged_line").count() == 1
+    assert rows_of(warehouse.read("delivery"), "file_date", "landed") == [(day(1), True), (day(2), False)]
+    assert rows_of(warehouse.read("batch_audit", "status != 'RU'"), "batch_id", "status") == [(1, "OK"), (2, "KO")]

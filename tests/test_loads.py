@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
@@ -18,9 +16,11 @@ from feedmart.errors import ChangedFiles, MissingMasterData, WarehouseError
 from feedmart.jobs.warehouse import backfill_warehouse
 from feedmart.plans.flow import run_flows
 from feedmart.plans.from_staging import STAGING
-from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, TABLES
+from feedmart.plans.street_sales import run_street_sales
+from feedmart.schemas import CONTROL_TABLES, FACT_TABLES, REJECT_TABLES, REVISION_COLUMNS, TABLES
 from feedmart.settings import DEFAULTS
-from tests.builders import CUSTOMER, MASTER_DATA, configured, day, line, link, price, rows_of, rule, snapshot
+from tests.builders import CUSTOMER, MASTER_DATA, day, line, link, price, rows_of, rule, snapshot
+from tests.costs import measured
 from tests.messy import FIRST_FILE, messy_tables
 
 WRITTEN = [*FACT_TABLES, *REJECT_TABLES, *CONTROL_TABLES, "xref", "staged_stock", "staged_consignment", "staged_street"]
@@ -29,7 +29,7 @@ THREE_FILES = [line(on, qty=qty) for on, qty in ((1, 1), (2, 10), (3, 100))]
 # Fresh ids and stamps differ from one load to another; only whether they are filled is compared.
 INCIDENTAL = {TABLES[table].id for table in WRITTEN} | {
     *("lot_id", "target_id", "order_number", "shipment_number", "line_number"),
-    *("batch_id", "updated_batch_id", "loaded_at", "created_at"),
+    *("batch_id", "updated_batch_id", "loaded_at", "created_at", "first_batch_id", "first_stock_id"),
 }
 
 
@@ -39,7 +39,9 @@ def content(warehouse):
 
 
 def comparable(table):
-    return [f"{name} IS NULL" if name in INCIDENTAL else name for name in TABLES[table].columns]
+    """Revisions tell how the files were grouped into batches, and so does whether a given row was ever updated."""
+    history = REVISION_COLUMNS if TABLES[table].shared else ("revisions",)
+    return [f"{name} IS NULL" if name in INCIDENTAL else name for name in TABLES[table].columns if name not in history]
 
 
 def failing_in(code):
@@ -66,36 +68,13 @@ def packs_sold(warehouse):
     return sum(qty for (qty,) in rows_of(warehouse.read("sales_fact"), "qty"))
 
 
-@contextmanager
-def logged_scans(spark, folder):
-    """Gives a list that is filled, on leaving, with the place of each file scan in Spark's event log."""
-    jvm, context, scans = spark._jvm, spark.sparkContext._jsc.sc(), []
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    arguments = ("load", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings)
-    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(*arguments, context.hadoopConfiguration())
-    listener.start()
-    context.addSparkListener(listener)
-    try:
-        with configured(spark, maxMetadataStringLength=1000):
-            yield scans
-    finally:
-        context.listenerBus().waitUntilEmpty()
-        context.removeSparkListener(listener)
-        listener.stop()
-    events = map(json.loads, (folder / "load").read_text().splitlines())
-    nodes = [event["sparkPlanInfo"] for event in events if event["Event"].endswith("SQLExecutionStart")]
-    for node in nodes:
-        nodes += node["children"]
-        scans += [node["metadata"]["Location"]] if "Location" in node["metadata"] else []
-
-
 def test_a_daily_load_scans_the_feed_six_times_and_then_reads_staging(spark, make_warehouse, tmp_path):
     warehouse = make_warehouse(feed=[line(lot="L001"), line(customer_number_1=42)])
-    with logged_scans(spark, tmp_path) as scans:
+    with measured(spark, tmp_path) as cost:
         run_daily_load(warehouse.tables().scan("feed"), warehouse.location)
-    assert 0 < sum("/feed.parquet" in place for place in scans) <= 6
+    assert 0 < len(cost.scans("feed")) <= 6
     for table in ("staged_stock", "staged_consignment", "staged_street"):
-        assert any(f"/{table}/" in place for place in scans)
+        assert cost.scans(table)
 
 
 def test_loading_from_staging_needs_neither_feed_nor_translations_and_happens_once(make_warehouse):
@@ -114,6 +93,32 @@ def test_loading_from_staging_needs_neither_feed_nor_translations_and_happens_on
     assert [table for table in expected if found[table] != expected[table]] == ["loaded_file"]
 
 
+def test_staging_is_refused_while_a_stopped_load_has_sales_left_there(make_warehouse):
+    def stop(portion):
+        raise InterruptedError
+
+    warehouse = make_warehouse(feed=[*(line(qty=10**power) for power in range(4)), line(2, qty=10_000)])
+    first, second = (files_between(warehouse.read("feed"), day(on), day(on)) for on in (1, 2))
+    with pytest.raises(InterruptedError):
+        run_street_sales(warehouse, first, portions=2, on_portion=stop)
+    with pytest.raises(WarehouseError, match="resume"):
+        STAGING.run(warehouse, second)
+    run_street_sales(warehouse, mode="resume")
+    STAGING.run(warehouse, second)
+    load_from_staging(warehouse)
+    assert packs_sold(warehouse) == 11_111
+
+
+@pytest.mark.parametrize(("keep_pending", "pending", "warned"), [(False, [3], [1, 2]), (True, [1, 2, 3], [])])
+def test_staging_keeps_pending_lines_or_warns_of_each(make_warehouse, keep_pending, pending, warned):
+    feed = [line(on, customer_number_1=42) for on in (1, 2, 3)]
+    warehouse = make_warehouse(settings=replace(DEFAULTS, keep_pending=keep_pending), feed=feed)
+    STAGING.run(warehouse, files_between(warehouse.read("feed"), last=day(1)))
+    STAGING.run(warehouse, files_between(warehouse.read("feed"), day(2)), file_by_file=True)
+    assert rows_of(warehouse.read("staged_street"), "src_seq") == list(zip(pending))
+    assert rows_of(warehouse.read("event_log", "kind = 'discarded'"), "src_seq") == list(zip(warned))
+
+
 def test_a_failure_while_staging_ahead_is_that_of_its_own_flow(make_warehouse):
     warehouse = make_warehouse(feed=[line(lot="L001", customer_number_1=42)], org=[])
     with pytest.raises(MissingMasterData, match="organisation"):

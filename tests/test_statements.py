@@ -124,8 +124,9 @@ def test_query_matches_its_statement_with_a_scalable_plan(outcomes, request, nam
     assert name != "load_stock" or "Window" in plan
 
 
-def test_only_estimates_models_and_the_backfill_lack_a_statement():
+def test_only_estimates_models_and_backfills_lack_a_statement():
     assert catalog.queries().keys() - QUERIES.keys() == {
+        "apply_corrected_deliveries",
         "approx_buying_customers",
         "approx_heavy_keys",
         "approx_line_value_quantiles",

@@ -22,7 +22,7 @@ OUTPUTS = {
     "staging": ("staged_line", ["* EXCEPT (batch_id)"]),
     "distinct-lines": ("distinct_line", FILE_COLUMNS),
     "street-sales": ("sales_fact", [*FACT_KEYS, "qty", "local_value", "euro_value", "lines"]),
-    "unknown-keys": ("xref", ["* EXCEPT (xref_id, created_at)"]),
+    "unknown-keys": ("xref", ["* EXCEPT (xref_id, created_at, batch_id, updated_batch_id)"]),
     "current-prices": ("current_price", ["*"]),
     "stock-positions": ("stock_position", ["*"]),
     "weekly-demand": ("weekly_demand", ["*"]),

@@ -1,4 +1,4 @@
-"""A change rewrites only the folders that hold a changed row, however long the history is."""
+"""A change rewrites only the files that hold a changed row, however long the history is."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from datetime import date
 
 import pytest
 
-from feedmart import LOTS, PRICES, Warehouse, link_customers, unload
+from feedmart import LOTS, PRICES, STREET_SALES, Warehouse, link_customers, retract_sales, unload
 from feedmart.domain.feed import files_between
 from feedmart.sources import warehouse as warehouse_module
+from feedmart.streaming import streams
 from feedmart.streaming.runner import read_feed_stream
 from feedmart.streaming.streams import STREAMS
-from tests.builders import MASTER_DATA, PHARMACY, day, line, link, price, rows_of, write_table
+from tests.builders import MASTER_DATA, PHARMACY, day, line, link, price, rows_of, snapshot, write_table
+from tests.costs import measured
 
 
 @contextmanager
@@ -33,7 +35,7 @@ def test_a_changed_lot_rewrites_its_own_week_and_a_new_lot_nothing(make_warehous
     changed = line(25, lot="AAA", expiry_date="20300101")
     warehouse = make_warehouse(feed=[line(4, lot="AAA"), line(11, lot="BBB"), line(12, lot="CCC"), changed])
     LOTS.run(warehouse, files_between(warehouse.read("feed"), last=day(11)))
-    with rewriting(warehouse, "lot", set(), spared=2), rewriting(warehouse, "xref", set(), spared=2):
+    with rewriting(warehouse, "lot", set(), spared=2), rewriting(warehouse, "xref", set(), spared=3):
         load_file(LOTS, warehouse, 12)
     with rewriting(warehouse, "lot", {"2024-03-04"}, spared=2):
         load_file(LOTS, warehouse, 25)
@@ -65,14 +67,34 @@ def test_a_second_price_day_leaves_the_history_alone(make_warehouse):
 
 
 @pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("current-prices", "current_price"),
-        ("stock-positions", "stock_position"),
-        ("weekly-demand", "weekly_demand"),
-        ("street-sales", "sales_fact"),
-    ],
+    ("name", "table"), [("current-prices", "current_price"), ("stock-positions", "stock_position")]
 )
+def test_a_micro_batch_writes_only_its_own_totals_until_many_are_summed_up(
+    spark, make_warehouse, tmp_path, monkeypatch, name, table
+):
+    monkeypatch.setattr(streams, "ADDITIONS_PER_REWRITE", 2)
+    links = [link("ERP", "PRODUCT", f"{item:06d}", item) for item in range(400)]
+    warehouse, written = make_warehouse(xref=links, product_stock=[snapshot(1, 100, product_id=0)]), []
+    for on, items in enumerate([400, 20, 1], 1):
+        lines = [line(on, nordic_item_number=item, list_price_purchase=100 + on) for item in range(items)]
+        write_table(tmp_path / f"{on}.parquet", "feed", lines)
+        with measured(spark, tmp_path) as cost:
+            STREAMS[name].catch_up(read_feed_stream(spark, str(tmp_path)), warehouse)
+        written.append(cost.rows_written(table))
+    assert written == [400, 20, 400 + 1]
+    first, *others = rows_of(warehouse.read(table))
+    assert len(others) == 399 and {day(3), 103} < set(first)
+
+
+def test_a_retraction_unlists_its_files_shares_and_rewrites_no_others(make_warehouse):
+    warehouse = make_warehouse(feed=[line(on, transaction_date="20240301") for on in (1, 2, 3)])
+    STREET_SALES.run(warehouse)
+    with rewriting(warehouse, "sales_share", {"2024-03-02"}, spared=2):
+        retract_sales(warehouse, day(2))
+    assert len(warehouse.tables().paths("sales_share")) == 2
+
+
+@pytest.mark.parametrize(("name", "table"), [("weekly-demand", "weekly_demand"), ("street-sales", "sales_fact")])
 def test_a_micro_batch_rewrites_only_what_it_updates(spark, make_warehouse, tmp_path, name, table):
     other_item = [link("ERP", "PRODUCT", "000009", 71), link("ERP", "PRODUCT_GROUP", "000009", 701)]
     warehouse = make_warehouse(xref=[*MASTER_DATA["xref"], *other_item])
