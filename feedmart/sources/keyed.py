@@ -8,7 +8,7 @@ in the scanning tasks against a broadcast filter, so that other rows at least re
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -62,20 +62,24 @@ def stored_rows(tables: Tables, table: str, wanted: DataFrame, sizes: Mapping[st
     file has many keys in the current week and a few late ones in others. Those few are looked up on their own, so
     that the many don't make their weeks be read in full.
     """
-    spec, segments = TABLES[table], tables.segments.get(table, ())
-    if not segments:
+    spec = TABLES[table]
+    if not tables.paths(table):
         return tables.read(table, located=True)
     if not spec.placed_by_grain:
-        parts = [Keys.of(wanted, spec.order[0], tables.settings).read(tables, table)]
-    else:
-        sizes = partition_sizes(table, wanted) if sizes is None else sizes
-        held = sorted(sizes.keys() & tables.partitions(table), key=sizes.get)
-        limit = tables.settings.listed_keys if all(segment.partition for segment in segments) else 0
-        sparse = [part for part, total in zip(held, accumulate(map(sizes.get, held)), strict=True) if total <= limit]
-        parts = [tables.read(table, partitions=set(held) - set(sparse), located=True)]
-        if sparse:
-            late = Keys.of(wanted.filter(one_of(partition_name(table), sparse)), spec.order[0], tables.settings)
-            parts.append(late.read(tables, table, partitions=sparse))
-        if limit:
-            wanted = wanted.filter(one_of(partition_name(table), [None, *held]))
-    return stack(parts) if len(spec.grain) == 1 else possible_matches(stack(parts), wanted.selectExpr(*spec.grain))
+        rows = Keys.of(wanted, spec.order[0], tables.settings).read(tables, table)
+        return rows if len(spec.grain) == 1 else possible_matches(rows, wanted.selectExpr(*spec.grain))
+
+    def wanted_in(partitions: list[str]) -> DataFrame:
+        return wanted.filter(one_of(partition_name(table), [None, *partitions]))
+
+    sizes = partition_sizes(table, wanted) if sizes is None else sizes
+    held = sorted(sizes.keys() & tables.partitions(table), key=sizes.get)
+    sparse = held[: sum(total <= tables.settings.listed_keys for total in accumulate(map(sizes.get, held)))]
+    # What was given in no layout can hold any key, and is read with the crowded partitions.
+    laid_out = [segment for segment in tables.segments[table] if segment.partition]
+    parts = [tables.read(table, partitions=held[len(sparse) :], located=True)]
+    if sparse:
+        late = Keys.of(wanted_in(sparse), spec.order[0], tables.settings)
+        parts.append(late.read(replace(tables, segments={table: laid_out}), table, partitions=sparse))
+    findable = wanted_in(held) if len(laid_out) == len(tables.segments[table]) else wanted
+    return possible_matches(stack(parts), findable.selectExpr(*spec.grain))
