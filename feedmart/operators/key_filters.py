@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.frames import aggregate, project
 from feedmart.operators.lookups import lookup
 
 # There are at most two to this power blocks of 32 bytes, however many keys and however wide. Fifty million keys
@@ -34,7 +34,7 @@ _PASSES = " AND ".join(f"(~{word} & ({mask})) = 0" for word, mask in _MASKS.item
 
 def possible_matches(rows: DataFrame, keys: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """All rows that agree with one of the keys in the keys' columns, null with null, and a few others. No shuffle."""
-    return _with_block(rows, keys, "inner", block_bits).filter(_PASSES).selectExpr(*rows.columns)
+    return _tested(rows, keys, "left_semi", block_bits)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key_bytes: int, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -44,8 +44,7 @@ def without_keys(rows: DataFrame, keys: DataFrame, key_bytes: int, block_bits: i
     """
     if key_bytes <= BROADCAST_BYTES:
         return lookup(rows, F.broadcast(keys), keys.columns, "left_anti", nullable=keys.columns)
-    cleared = _with_block(rows, keys, "left", block_bits).filter(f"({_PASSES}) IS NOT TRUE").selectExpr(*rows.columns)
-    doubtful = possible_matches(rows, keys, block_bits)
+    cleared, doubtful = (_tested(rows, keys, how, block_bits) for how in ("left_anti", "left_semi"))
     return cleared.unionByName(lookup(doubtful, keys, keys.columns, "left_anti", nullable=keys.columns))
 
 
@@ -54,10 +53,13 @@ def key_size(columns: Sequence[str]) -> str:
     return f"octet_length(concat_ws('', {', '.join(columns)})) + {16 * (len(columns) + 1)}L"
 
 
-def _with_block(rows: DataFrame, keys: DataFrame, how: str, block_bits: int) -> DataFrame:
+def _tested(rows: DataFrame, keys: DataFrame, how: str, block_bits: int) -> DataFrame:
+    """Spark would move a later semi or anti join, with its shuffle, ahead of an inner join, but not ahead of these."""
     kinds = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST({name} AS {kinds[name]})' for name in keys.columns)})"
     block = f"shiftrightunsigned(_hash, {64 - block_bits})"
     words = {word: f"bit_or({mask})" for word, mask in _MASKS.items()}
     blocks = aggregate(project(keys, _hash=key_hash), [f"{block} AS _block"], **words)
-    return derive(rows, _hash=key_hash).join(F.broadcast(blocks), F.expr(f"{block} = _block"), how)
+    passes = F.expr(f"{block} = _block AND {_PASSES}")
+    # The generator keeps Spark from moving the join below the hash, which it would then compute nine times.
+    return project(rows, "*", _hash=f"explode(array({key_hash}))").join(F.broadcast(blocks), passes, how).drop("_hash")
