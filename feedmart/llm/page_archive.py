@@ -24,7 +24,8 @@ def archive_pages(pages: DataFrame, location: str, min_revisit_bytes: int = 100)
 
     Null HTML is an empty payload, and a null URL is written as ``about:blank``. A page without an id is
     always a response, and never revisited. Rows that repeat id and payload each get a record, of the same
-    type and with the same record id. No page gives an empty folder. Other columns are not read.
+    type and with the same record id. No page gives an empty folder. Other columns are not read. Bytes that are no
+    valid UTF-8 stay as they are in a payload, and become U+FFFD in a URL.
     """
     payloads = project(pages, "page_id", "url", payload="CAST(coalesce(CAST(html AS string), '') AS binary)")
     payloads = derive(payloads, digest="sha2(payload, 256)", size="length(payload)")
@@ -78,7 +79,7 @@ def _records(pages: DataFrame) -> DataFrame:
         record_type="IF(original IS NULL, 'response', 'revisit')",
         record_id=record_id("page_id"),
         date=f"'{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}'",
-        target_uri="coalesce(CAST(url AS string), 'about:blank')",
+        target_uri="coalesce(make_valid_utf8(CAST(url AS string)), 'about:blank')",
         refers_to=f"IF(original IS NULL, NULL, {record_id('original')})",
         payload_digest="'sha256:' || digest",
         content_type="'application/http; msgtype=response'",

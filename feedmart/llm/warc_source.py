@@ -27,6 +27,10 @@ from pyspark.sql.types import StructType
 
 from feedmart.llm.tasks import SLICE_BYTES, ship_package
 from feedmart.llm.warc_records import Record, encode_record, read_records
+from feedmart.sources.files import Folder
+
+# The stores for which Hadoop has another scheme than Arrow.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
 
 # The columns that hold one WARC header each. Predicates on them are pushed down.
 HEADER_COLUMNS = {
@@ -75,7 +79,8 @@ def read_warc(
     """
     register(spark)
     reader = spark.read.format("warc").schema(", ".join(f"{name} {COLUMNS[name]}" for name in columns))
-    records = reader.options(pushdown=True, minPartitions=spark.sparkContext.defaultParallelism).load(location)
+    reader = reader.options(pushdown=True, minPartitions=spark.sparkContext.defaultParallelism)
+    records = reader.load(_qualified(spark, location))
     # No later filter can pass this one, so the frame can be used in several ways; see WarcDataSource.
     return (records if where is None else records.filter(where)).filter("spark_partition_id() >= 0")
 
@@ -88,7 +93,8 @@ def write_warc(records: DataFrame, location: str, compress: bool = True, file_by
     """
     register(records.sparkSession)
     known = records.select(*(name for name in (*HEADER_COLUMNS, "headers", "block") if name in records.columns))
-    known.write.format("warc").options(compress=compress, partitionBytes=file_bytes).mode("append").save(location)
+    writer = known.write.format("warc").options(compress=compress, partitionBytes=file_bytes)
+    writer.mode("append").save(_qualified(records.sparkSession, location))
 
 
 def register(spark: SparkSession) -> None:
@@ -229,10 +235,20 @@ def _draft(folder: str, name: str) -> str:
     return f"{folder}/.{name}.draft"
 
 
+def arrow_uri(location: str) -> str:
+    """A location with a scheme as Arrow names it. Hadoop has schemes of its own, and leaves paths unescaped."""
+    scheme, _, rest = location.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme.lower(), scheme)}:{quote(rest, safe=':/@')}"
+
+
+def _qualified(spark: SparkSession, location: str) -> str:
+    """A location without a scheme lies on Spark's default file system, and not on each executor's own disk."""
+    return location if urlsplit(location).scheme else Folder(spark, location).location
+
+
 def _open_store(location: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop leaves the path in a location unescaped, where Arrow expects a URI."""
     if urlsplit(location).scheme:
-        return fs.FileSystem.from_uri(quote(location, safe=":/@"))
+        return fs.FileSystem.from_uri(arrow_uri(location))
     return fs.LocalFileSystem(), str(Path(location).absolute())
 
 

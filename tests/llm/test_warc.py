@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from feedmart.llm.page_archive import archive_pages, archived_pages
 from feedmart.llm.queries import page_archive_index
 from feedmart.llm.warc_records import encode_record, read_records
-from feedmart.llm.warc_source import WarcReader, read_warc, write_warc
+from feedmart.llm.warc_source import WarcReader, arrow_uri, read_warc, write_warc
 from feedmart.statements import statement_for
 from tests.builders import rows_of
 from tests.llm.corpus import LONG_TEXT, with_clashes
@@ -134,6 +134,17 @@ def test_odd_pages_come_back_with_revisits_for_equal_large_payloads(spark, tmp_p
     assert all(not record.payload and responses[record.refers_to] == record.payload_digest for record in revisits)
 
 
+def test_bytes_that_are_no_text_stay_in_a_payload_and_are_replaced_in_a_url(spark, tmp_path):
+    archive_pages(spark.sql("SELECT 1 AS page_id, string(X'61FF') AS url, string(X'FF62') AS html"), str(tmp_path))
+    archived = rows_of(archived_pages(spark, str(tmp_path)), "url", "payload_digest")
+    assert archived == [("a\N{REPLACEMENT CHARACTER}", hashlib.sha256(b"\xffb").hexdigest())]
+
+
+def test_hadoops_names_for_stores_are_turned_into_arrows():
+    assert arrow_uri("s3a://bucket/a b") == "s3://bucket/a%20b"
+    assert arrow_uri("hdfs://names:8020/100%") == "hdfs://names:8020/100%25"
+
+
 def test_no_pages_make_an_empty_archive(spark, tmp_path):
     archive_pages(spark.sql("SELECT 1L AS page_id, '' AS url, '' AS html").limit(0), str(tmp_path / "new"))
     assert archived_pages(spark, str(tmp_path / "new")).collect() == []
