@@ -27,6 +27,7 @@ from feedmart.llm.toxicity import ToxicityClassifier
 from feedmart.llm.url_filter import judge_urls
 from feedmart.llm.words import as_bytes
 from feedmart.operators.frames import derive, project
+from feedmart.sources.files import Folder
 from feedmart.sources.scratch import fresh_location
 
 QUALITY_THRESHOLD = 0.3
@@ -43,7 +44,7 @@ URL_RULES = (
     ("org", "/fr/", "allow"),
 )
 
-# Advertising, adult, gambling and spam sites, which are blocked where no rule decides.
+# Advertising, adult, gambling and spam sites: the list for a folder that brings none of its own.
 BLOCKED_SITES = tuple(
     f"{name}.example.{ending}"
     for name in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
@@ -84,13 +85,14 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the rule or the blocked site that it falls under."""
+    """Whether each page's URL is allowed, and the rule or the ``host`` of ``blocked_sites`` that it falls under."""
     rules = ", ".join(f"({', '.join(map(literal, rule))})" for rule in URL_RULES)
-    judged = judge_urls(
-        read_table(spark, data_dir, "pages").select("page_id", "url"),
-        spark.sql(f"VALUES {rules} AS rules (host, path, verdict)"),
-        spark.sql(f"VALUES {', '.join(map(literal, BLOCKED_SITES))} AS sites (host)"),
-    )
+    if Folder(spark, data_dir).exists("blocked_sites.parquet"):
+        sites = read_table(spark, data_dir, "blocked_sites")
+    else:
+        sites = spark.sql(f"VALUES {', '.join(map(literal, BLOCKED_SITES))} AS sites (host)")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    judged = judge_urls(pages, spark.sql(f"VALUES {rules} AS rules (host, path, verdict)"), sites)
     return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_site")
 
 

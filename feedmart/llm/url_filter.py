@@ -30,6 +30,7 @@ def judge_urls(
     A rule (host, path, verdict) fits its host and all subdomains where the path starts with its own. The
     longest fitting rule gives the verdict, ``allow`` or ``block``; ties go to the longer host, and then to
     ``block``. With no rule, a page is blocked if its host is, or lies below, a ``host`` of ``blocked_sites``.
+    For that list alone, hosts count as a browser resolves them: without a user, a port or final dots.
 
     A null rule path is empty, and fits every path. Entries without a host or with another verdict are
     ignored, and repeated entries count once. Every row of ``pages`` is kept, repeated or not.
@@ -38,10 +39,13 @@ def judge_urls(
     # Few values: n different depths or lengths take n squared characters to write down.
     shapes = aggregate(entries, [], depths="collect_set(size(split(host, '[.]')))", lengths="collect_set(length(path))")
     depths, lengths = (f"array({', '.join(map(str, sorted(values or [0])))})" for values in shapes.first())
-    hosts = f"array_distinct(transform({depths}, depth -> substring_index(host, '.', -depth)))"
+    hosts, sites = (
+        f"array_distinct(transform({depths}, depth -> substring_index({host}, '.', -depth)))"
+        for host in ("host", _site_name("host"))
+    )
     paths = f"array_distinct(transform({lengths}, cut -> left(path, cut)))"
     places = f"flatten(transform({hosts}, name -> transform({paths}, start -> name || start)))"
-    kinds = {_ALLOW: places, _BLOCK: places, _SITE: hosts}
+    kinds = {_ALLOW: places, _BLOCK: places, _SITE: sites}
     candidates = " || ".join(f"transform({names}, name -> {kind} || name)" for kind, names in kinds.items())
 
     keys, winner = private_name("keys"), private_name("winner")
@@ -67,7 +71,7 @@ def _entries(rules: DataFrame, blocked_sites: DataFrame) -> DataFrame:
     kind = f"CASE verdict WHEN 'allow' THEN {_ALLOW} WHEN 'block' THEN {_BLOCK} END"
     both = [
         project(rules, kind=kind, host=_ascii_lower("host"), path="coalesce(path, '')"),
-        project(blocked_sites, kind=_SITE, host=_ascii_lower("host"), path="''"),
+        project(blocked_sites, kind=_SITE, host=_site_name(_ascii_lower("host")), path="''"),
     ]
     return stack(both).filter("kind IS NOT NULL AND host RLIKE '^[^/]+$' AND (path = '' OR path LIKE '/%')")
 
@@ -78,5 +82,9 @@ def _longest(keys: str, kind_test: str) -> str:
     return f"array_max(transform({fitting}, key -> {rank})).key"
 
 
+def _site_name(host: str) -> str:
+    return f"trim(TRAILING '.' FROM regexp_replace(substring_index({host}, '@', -1), ':[0-9]*+$', ''))"
+
+
 def _ascii_lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"

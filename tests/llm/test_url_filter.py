@@ -27,7 +27,8 @@ def judged_plainly(url, rules, sites):
         for name, start, verdict in rules
         if f".{host}".endswith(f".{name}") and path.startswith(start)
     ]
-    site = max((name for name in sites if f".{host}".endswith(f".{name}")), key=len, default=None)
+    resolved = re.sub(":[0-9]*$", "", host.split("@")[-1]).rstrip(".")
+    site = max((name for name in sites if f".{resolved}".endswith(f".{name}")), key=len, default=None)
     *_, verdict, rule = max(fitting, default=("block" if site else "allow", None))
     return host, path, rule, site, verdict
 
@@ -72,6 +73,15 @@ def test_the_longest_rule_decides_and_then_the_site_list_without_joins_or_python
     assert not re.search("Join|Exchange|Python", judged._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_folders_own_site_list_is_not_evaded_by_a_port_a_final_dot_or_a_user(spark, tmp_path):
+    hosts = ["bad.test", "bad.test:8080", "www.bad.test.", "u:p@bad.test", "bad.test@good.test"]
+    pages = spark.createDataFrame([(n, f"http://{host}/") for n, host in enumerate(hosts)], "page_id int, url string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    spark.sql("SELECT 'Bad.Test.' AS host").write.parquet(str(tmp_path / "blocked_sites.parquet"))
+    found = rows_of(url_verdicts(spark, str(tmp_path)), "page_id", "host", "verdict")
+    assert found == [(n, host, "allow" if "good" in host else "block") for n, host in enumerate(hosts)]
+
+
 def test_empty_lists_allow_everything_and_no_pages_give_no_rows(spark):
     rules = spark.createDataFrame([("b", "/", "block")], RULES)
     pages = spark.sql("SELECT 'x://a.b/' AS url")
