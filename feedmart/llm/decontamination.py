@@ -2,73 +2,70 @@
 
 Every passage of every document is searched in a latent semantic space. Each candidate is then checked
 on the words themselves: by the longest subsequence that it has in common with the item, and by whether
-the item's answer stands nearby. Case and punctuation never matter.
+the item's answer stands nearby. Case and punctuation never matter. In scripts without spaces, such as
+Chinese, each character counts as a word.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feedmart.llm.latent import LatentIndex, Passages, Retrieval, passages_of
-from feedmart.llm.tasks import annotate, private_name, row_key, whole_text
-from feedmart.llm.words import Words, plain
+from feedmart.llm.items import item_blocks
+from feedmart.llm.latent import LatentIndex, LatentSpace, Retrieval, passages_of, terms_of
+from feedmart.llm.tasks import annotate, row_key, whole_text, without_documents
+from feedmart.llm.words import Words, starts_of
 from feedmart.operators.frames import stack
 from feedmart.sources.scratch import Scratch
 
-# The benchmark is taken in blocks of at most this many words, one search each, which bounds what is broadcast.
-BLOCK_WORDS = 100_000
+# The benchmark is taken in blocks of this much text, some 25,000 usual items. Each is broadcast for one search.
+BLOCK_BYTES = 8 << 20
 
 _FINDING = "kind string, coverage double, answer_found boolean, cosine double, first_word bigint"
+_REMEMBERED_TARGETS = 4_096
+
+# A word is located by one number: the upper half of its term's hash, and its place.
+_TERM_BITS = np.uint64(0xFFFFFFFF << 32)
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak. An item's *coverage* is the share of its words that some text has in order.
 
-    That text may be twice as long as the item, and no longer.
+    That text may be twice as long as the item, and no longer. Every item with a word is searched for, so one such
+    as "Yes" is copied by every document with that word.
 
     Attributes:
         copy_coverage: From this coverage on, the stretch is a copy.
         paraphrase_coverage: From this coverage on, it is a paraphrase if it also has the item's answer.
-        paraphrase_words: A paraphrase must also share this many words, lest common ones make it up by chance.
-        min_words: Items with fewer words prove nothing, and are not searched for.
+        paraphrase_words: Lest common words make a paraphrase up by chance, it must share this many words,
+        paraphrase_surprise: or fewer that are so rare that the logs of the odds against them add up to this.
         part_words: Longer items are cut into even parts of at most this many words, and any part is a leak.
     """
 
     copy_coverage: float = 0.85
     paraphrase_coverage: float = 0.5
     paraphrase_words: int = 10
-    min_words: int = 5
+    paraphrase_surprise: float = 30.0
     part_words: int = 64
 
 
-@dataclass(frozen=True)
-class Part:
-    """An item, or a part of a long one, as its words and those of the item's answer."""
-
-    item_id: object
-    words: list[str]
-    answer: list[str]
-
-
 class Target:
-    """A part in term numbers, ready to be compared with stretches of text."""
-
-    def __init__(self, part: Part, numbers: dict[str, int], weights: Sequence[float]):
-        self.item_id = part.item_id
-        self.terms = [numbers[word] for word in part.words]
-        self.answer = [numbers[word] for word in part.answer]
-        by_rarity = sorted(set(self.terms), key=lambda term: (-weights[term], term))
-        self._key_terms = frozenset(by_rarity[: math.ceil(len(by_rarity) / 2)])
+    """An item, or a part of a long one, as its terms and its answer's, ready to be compared with stretches of text."""
+
+    def __init__(self, terms: list[int], answer: list[int], key_terms: Iterable[int], surprise: Mapping[int, float]):
+        self.terms, self.answer, self._surprise = terms, answer, surprise
+        self._key_terms = frozenset(key_terms)
         self._places = defaultdict(int)
-        for place, term in enumerate(self.terms):
+        for place, term in enumerate(terms):
             self._places[term] |= 1 << place
 
     def coverage(self, stretch: Iterable[int]) -> float:
@@ -85,41 +82,81 @@ class Target:
             return 2 * len(self._key_terms.intersection(stretch)) >= len(self._key_terms)
         return any(stretch[start : start + len(self.answer)] == self.answer for start in range(len(stretch)))
 
+    def check(self, stretch: list[int], limits: Matching) -> tuple[str, float, bool] | None:
+        """The kind of leak, the coverage and whether the answer is there; or None for no leak."""
+        size = len(self.terms)
+        if self.coverage(stretch) < limits.paraphrase_coverage:
+            return None
+        windows = (stretch[start : start + 2 * size] for start in range(0, len(stretch), math.ceil(size / 2)))
+        closest = max(windows, key=self.coverage)
+        coverage, answered = self.coverage(closest), self.is_answered_in(stretch)
+        if coverage >= limits.copy_coverage:
+            return "copy", coverage, answered
+        surprise = sum(self._surprise[term] for term in self._surprise.keys() & closest)
+        is_telling = coverage >= limits.paraphrase_words / size or surprise >= limits.paraphrase_surprise
+        is_close = coverage >= limits.paraphrase_coverage and is_telling
+        return ("paraphrase", coverage, answered) if is_close and answered else None
 
-class LeakFinder:
-    """One block of a benchmark: its latent index, and the checks that follow a hit."""
 
-    def __init__(self, docs: DataFrame, parts: Sequence[Part], retrieval: Retrieval, matching: Matching):
-        texts = pa.array([" ".join(part.words + part.answer) for part in parts])
-        self.index = LatentIndex.fit(docs, Words.of(texts), retrieval)
-        numbers = {term: number for number, term in enumerate(self.index.terms.to_pylist())}
-        self.targets = [Target(part, numbers, self.index.weights) for part in parts]
+class LeakFinder:
+    """One block of a benchmark (item_id, text, answer): its latent index, and the checks that follow a hit."""
+
+    def __init__(self, items: pa.Table, space: LatentSpace, matching: Matching):
+        words, answers = (terms_of(items[name].combine_chunks()) for name in ("text", "answer"))
+        parts, self._items = _parts(words, matching.part_words)
+        self.index = LatentIndex.of(parts, space)
+        self._terms, self._bounds = parts.hashes(), parts.bounds
+        self._is_key = _key_words(parts, space.counts.surprise(self._terms))
+        self._answers, self._answer_bounds = answers.hashes(), answers.bounds
+        self._answer_sizes = answers.counts[self._items]
+        self._margins = parts.counts + self._answer_sizes
+        self._item_ids = items["item_id"].to_pylist()
         self._matching = matching
 
     def find(self, texts: pa.Array) -> list[list[list[tuple]]]:
         """One column: for each text, the best finding of each part that it leaks."""
-        passages = passages_of(texts, self.index.terms, self.index.retrieval)
+        passages = passages_of(texts, self.index.space.retrieval)
+        half, words = passages.halves.shape[1], passages.terms[passages.halves.ravel()]
+        located = np.append(np.sort(words & _TERM_BITS | np.arange(len(words), dtype=np.uint64)), ~np.uint64(0))
+        target_of = lru_cache(_REMEMBERED_TARGETS)(self._target)
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for passage, number, cosine in self.index.candidates(passages):
-            findings, target = best[passages.owners[passage]], self.targets[number]
-            first_word, stretch = _stretch(passages, passage, margin=len(target.terms) + len(target.answer))
-            if verdict := self.check(target, stretch):
-                finding = (target.item_id, *verdict, min(cosine, 1.0), first_word)
-                findings[number] = max(findings.get(number, finding), finding, key=lambda found: found[2:5])
+        for rows, parts, cosines in self.index.candidates(passages):
+            # A candidate's stretch is its passage, and on both sides as many words as the part and its answer have.
+            owners, begins = passages.owners[rows], half * passages.firsts[rows]
+            starts = np.maximum(begins - self._margins[parts], half * passages.bounds[owners])
+            stops = np.minimum(begins + 2 * half + self._margins[parts], half * passages.bounds[owners + 1])
+            hopeful = np.flatnonzero(self._has_enough_terms(located, parts, starts, stops))
+            hopeful, cosines = hopeful[np.argsort(-cosines[hopeful])], cosines.astype(float).round(3)
+            columns = (owners, parts, starts, stops, cosines, begins - half * passages.bounds[owners])
+            to_check = zip(*(column[hopeful].tolist() for column in columns), strict=True)
+            for owner, part, start, stop, cosine, first_word in to_check:
+                known = best[owner].get(part)
+                if known and _merit(known) >= (1.0, True, cosine, -first_word):
+                    continue
+                if verdict := target_of(part).check(words[start:stop].tolist(), self._matching):
+                    finding = (self._item_ids[self._items[part]], *verdict, cosine, first_word)
+                    best[owner][part] = max(known or finding, finding, key=_merit)
         return [[list(findings.values()) for findings in best]]
 
-    def check(self, target: Target, stretch: list[int]) -> tuple[str, float, bool] | None:
-        """The kind of leak, the coverage and whether the answer is there; or None for no leak."""
-        size, limits = len(target.terms), self._matching
-        if target.coverage(stretch) < limits.paraphrase_coverage:
-            return None
-        starts = range(0, len(stretch), math.ceil(size / 2))
-        coverage = max(target.coverage(stretch[start : start + 2 * size]) for start in starts)
-        answered = target.is_answered_in(stretch)
-        if coverage >= limits.copy_coverage:
-            return "copy", coverage, answered
-        is_close = coverage >= max(limits.paraphrase_coverage, limits.paraphrase_words / size)
-        return ("paraphrase", coverage, answered) if is_close and answered else None
+    def _has_enough_terms(
+        self, located: np.ndarray, parts: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> np.ndarray:
+        """Which stretches could pass the check if their words stood in the right order. No leak fails this."""
+        sizes, limits = self._bounds[parts + 1] - self._bounds[parts], self._matching
+        owners = np.repeat(np.arange(len(parts)), sizes)
+        words = np.arange(len(owners)) + (self._bounds[parts] - starts_of(sizes)[:-1])[owners]
+        low, high = (self._terms[words] & _TERM_BITS | ends[owners].astype(np.uint64) for ends in (starts, stops))
+        is_there, is_key = located[np.searchsorted(located, low)] < high, self._is_key[words]
+        marks = (is_there, is_key, is_there & is_key)
+        found, keys, keys_found = (np.bincount(owners, marked, len(parts)) for marked in marks)
+        can_answer = (self._answer_sizes[parts] > 0) | (2 * keys_found >= keys)
+        return found / sizes >= np.where(can_answer, limits.paraphrase_coverage, limits.copy_coverage)
+
+    def _target(self, part: int) -> Target:
+        words, item = slice(*self._bounds[part : part + 2]), self._items[part]
+        terms, answer = self._terms[words], self._answers[slice(*self._answer_bounds[item : item + 2])]
+        surprise = zip(terms.tolist(), self.index.space.counts.surprise(terms).tolist(), strict=True)
+        return Target(terms.tolist(), answer.tolist(), terms[self._is_key[words]].tolist(), dict(surprise))
 
 
 def find_leaks(
@@ -127,19 +164,22 @@ def find_leaks(
     benchmark: DataFrame,
     retrieval: Retrieval = Retrieval(),
     matching: Matching = Matching(),
-    block_words: int = BLOCK_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row for each document and item (item_id, text, and perhaps answer) that it leaks.
 
     Columns: ``doc_id``, ``item_id``, and of the best-covered match its ``kind`` (copy or paraphrase),
-    ``coverage``, ``answer_found``, latent ``cosine`` and the ``first_word`` of its passage, from 0.
+    ``coverage``, ``answer_found``, latent ``cosine`` and the ``first_word`` of its passage, from 0. Of equally
+    covered matches, one with the answer wins, then the higher cosine, and then the earlier.
 
-    Null or empty texts, on either side, match nothing. Rows that repeat id and text are reported once, and
-    null ids are carried. If either table is empty, so is the result. Other columns are not read.
+    Null or empty texts, on either side, match nothing. Rows that repeat id and text are reported once, and null
+    document ids are carried. Items with equal ids, or with null ones, count as one. If either table is empty, so is
+    the result. Other columns are not read. The size of the blocks changes only the number of searches.
     """
-    findings = _findings(docs, benchmark, retrieval, matching, block_words)
-    rank = "row_number() OVER (PARTITION BY key, item_id ORDER BY coverage DESC, cosine DESC, first_word)"
-    return findings.selectExpr("*", f"{rank} AS rank").filter("rank = 1").drop("key", "rank")
+    findings = _findings(docs, benchmark, retrieval, matching, block_bytes)
+    order = "coverage DESC, answer_found DESC, cosine DESC, first_word"
+    ranked = findings.selectExpr("*", f"row_number() OVER (PARTITION BY key, item_id ORDER BY {order}) AS rank")
+    return ranked.filter("rank = 1").drop("key", "rank")
 
 
 def drop_leaks(
@@ -147,62 +187,53 @@ def drop_leaks(
     benchmark: DataFrame,
     retrieval: Retrieval = Retrieval(),
     matching: Matching = Matching(),
-    block_words: int = BLOCK_WORDS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """The rows, in all their columns, in which :func:`find_leaks` finds nothing. Repeated rows go or stay together."""
-    key = private_name("key")
-    leaking = _findings(docs, benchmark, retrieval, matching, block_words).selectExpr(f"key AS {key}")
-    return docs.join(leaking, row_key() == leaking[key], "left_anti")
+    return without_documents(docs, _findings(docs, benchmark, retrieval, matching, block_bytes).select("key"))
 
 
 def _findings(
-    docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, matching: Matching, block_words: int
+    docs: DataFrame, benchmark: DataFrame, retrieval: Retrieval, matching: Matching, block_bytes: int
 ) -> DataFrame:
     spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
-    layout = f"array<struct<item_id {benchmark.select('item_id').dtypes[0][1]}, {_FINDING}>>"
+    answer = whole_text("answer") if "answer" in benchmark.columns else F.lit("")
+    items = benchmark.select("item_id", whole_text().alias("text"), answer.alias("answer")).distinct()
+    space = LatentSpace.fit(docs.select(whole_text().alias("text")).union(items.select("text")), retrieval)
+    layout = f"array<struct<item_id {items.dtypes[0][1]}, {_FINDING}>>"
     keyed = docs.select("doc_id", "text", row_key().alias("key"))
 
-    def search(parts: Sequence[Part]) -> DataFrame:
-        finder = spark.sparkContext.broadcast(LeakFinder(docs, parts, retrieval, matching))
+    def search(block: pa.Table) -> DataFrame:
+        finder = spark.sparkContext.broadcast(LeakFinder(block, space, matching))
         searched = annotate(keyed, f"found {layout}", lambda: finder.value.find)
         found = scratch.materialize(searched.selectExpr("doc_id", "key", "inline(found)"))
-        finder.unpersist()
+        finder.destroy()
         return found
 
     nothing = keyed.selectExpr("doc_id", "key", f"inline(CAST(NULL AS {layout}))").limit(0)
-    return stack([nothing, *map(search, _blocks(benchmark, matching, block_words))])
-
-
-def _blocks(benchmark: DataFrame, matching: Matching, block_words: int) -> Iterator[list[Part]]:
-    """The benchmark's parts, fetched one block at a time."""
-    has_answers = "answer" in benchmark.columns
-    items = benchmark.withColumn("text", whole_text())
-    items = items.selectExpr("item_id", "text", f"CAST({'answer' if has_answers else 'NULL'} AS string) AS answer")
-    block, size = [], 0
-    for item in items.distinct().orderBy("text", "answer", "item_id").toLocalIterator():
-        for part in _parts(item, matching):
-            words = len(part.words) + len(part.answer)
-            if block and size + words > block_words:
-                yield block
-                block, size = [], 0
-            block.append(part)
-            size += words
-    if block:
-        yield block
-
-
-def _parts(item: Row, matching: Matching) -> list[Part]:
-    words, answer = (text.split() for text in plain(pa.array([item.text, item.answer or ""])).to_pylist())
-    if len(words) < max(matching.min_words, 1):
-        return []
-    count = math.ceil(len(words) / matching.part_words)
-    cuts = [len(words) * number // count for number in range(count + 1)]
-    return [Part(item.item_id, words[start:stop], answer) for start, stop in pairwise(cuts)]
-
-
-def _stretch(passages: Passages, passage: int, margin: int) -> tuple[int, list[int]]:
-    """Where a passage begins in its text, and its terms with those of ``margin`` words on both sides."""
-    half, owner = passages.halves.shape[1], passages.owners[passage]
-    start, text_start, text_stop = half * passages.firsts[passage], *(half * passages.bounds[owner : owner + 2])
-    terms = passages.halves.ravel()[max(text_start, start - margin) : min(text_stop, start + 2 * half + margin)]
-    return int(start - text_start), terms.tolist()
+    return stack([nothing, *map(search, item_blocks(items, block_bytes))])
+
+
+def _merit(finding: tuple) -> tuple:
+    *_, coverage, answer_found, cosine, first_word = finding
+    return coverage, answer_found, cosine, -first_word
+
+
+def _parts(items: Words, part_words: int) -> tuple[Words, np.ndarray]:
+    """The items' words in even parts, and each part's item. An item without a word has no part."""
+    counts = -(-items.counts // part_words)
+    owners = np.repeat(np.arange(len(counts)), counts)
+    numbers = np.arange(len(owners)) - starts_of(counts)[owners]
+    starts = items.bounds[owners] + items.counts[owners] * numbers // counts[owners]
+    return Words(items.distinct, items.ids, np.append(starts, items.bounds[-1])), owners
+
+
+def _key_words(parts: Words, surprise: np.ndarray) -> np.ndarray:
+    """Marks one word for each term in the rarer half of a part's distinct terms."""
+    order = np.lexsort((parts.hashes(), -surprise, parts.owners))
+    order = order[(np.diff(parts.ids[order], prepend=-1) != 0) | (np.diff(parts.owners, prepend=-1) != 0)]
+    owners = parts.owners[order]
+    distinct = np.bincount(owners, minlength=len(parts.counts))
+    is_key = np.zeros(len(parts.ids), bool)
+    is_key[order] = 2 * (np.arange(len(order)) - starts_of(distinct)[owners]) < distinct[owners]
+    return is_key

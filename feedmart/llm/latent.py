@@ -1,38 +1,50 @@
-"""A latent semantic space for finding a benchmark's passages in a corpus.
+"""A latent semantic space of passages, and an index for finding those of some targets in a corpus.
 
-Texts are cut into half-overlapping passages, each a TF-IDF vector over the benchmark's terms; no other
-term can add to a match. The space is spanned by the leading right singular vectors of the matrix of
-passages, found by the randomised subspace iteration of Halko, Martinsson and Tropp (SIAM Rev., 2011).
-The matrix is never gathered: tasks multiply their own passages, and only the products are summed.
+Texts are cut into half-overlapping passages, each a TF-IDF vector over hashed terms. The space is spanned by the
+leading right singular vectors of the matrix of passages, found by the randomised subspace iteration of Halko,
+Martinsson and Tropp (SIAM Rev., 2011). The matrix is never gathered: tasks multiply their own passages, and only
+the products are summed. Hashing fixes the size of the space, so one serves any number of targets.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from feedmart.llm.tasks import sum_arrays, whole_text
+from feedmart.llm.tasks import sum_arrays
 from feedmart.llm.words import Words, plain, starts_of
 from feedmart.sources.scratch import Scratch
 
+# A term's hash picks one of these slots for its passage count, and one of these axes, with a sign, for its direction.
+SLOT_BITS = 20
+AXES = 1 << 11
+
 OVERSAMPLING = 10
 
 # The space keeps common terms whole and rare ones only in part. A steeper weighting evens that out.
 IDF_POWER = 1.5
 
+# Counts this close make terms equally rare, lest a leak make the very terms that it shares look common.
+_COUNT_STEP = 32
+
+# Scripts without spaces between words. Each of their characters is a term.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 # Rows are multiplied in groups of about this many numbers, which stay in the processor's cache.
 _CELLS_AT_ONCE = 1 << 18
-
+_HITS_AT_ONCE = 1 << 20
 _SAMPLE_PASSAGES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class Retrieval:
-    """How candidates are found.
+    """How candidates are found. With ``index_terms`` None and ``min_cosine`` -2, every pair with a shared term is one.
 
     Attributes:
         half_words: A passage is two halves of this many words, and one begins at every half.
@@ -40,6 +52,8 @@ class Retrieval:
         power_iterations: Passes over the sample that sharpen the space, beyond the two that it always takes.
         sample_passages: The space is fitted on whole texts, chosen by hash, with about this many passages.
             Term weights come from all texts, and all passages are searched.
+        index_terms: A target's passage is indexed by this many of its rarest terms, and by about half at most.
+        shared_terms: Its cosine is taken with each passage that has this many of them, or more than half.
         min_cosine: The latent cosine from which a passage is a candidate.
     """
 
@@ -47,6 +61,8 @@ class Retrieval:
     rank: int = 192
     power_iterations: int = 0
     sample_passages: int = 50_000
+    index_terms: int | None = 10
+    shared_terms: int = 3
     min_cosine: float = 0.3
 
 
@@ -55,150 +71,231 @@ class Passages:
     """The passages of some texts.
 
     Attributes:
-        halves: One row of term numbers per half. Other words, and the padding of a text's last half, have
-            the number after the last term, whose weight is 0.
+        terms: The 64-bit hash of each distinct word, and a last 0 for the padding of a text's last half.
+        halves: One row of places in ``terms`` per half.
         firsts: For each passage, its first half. The next row is its second.
         owners: For each passage, the number of its text.
         bounds: Text ``i`` has the halves from ``bounds[i]`` up to ``bounds[i + 1]``, two at least.
     """
 
+    terms: np.ndarray
     halves: np.ndarray
     firsts: np.ndarray
     owners: np.ndarray
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, words: Words, terms: pa.Array, half_words: int) -> Passages:
+    def of(cls, words: Words, half_words: int) -> Passages:
         """Cut texts into passages that cover all their words."""
         sizes = np.maximum(2, -(-words.counts // half_words))
         bounds = starts_of(sizes)
-        cells = np.full(bounds[-1] * half_words, len(terms), np.int32)
+        cells = np.full(bounds[-1] * half_words, len(words.distinct), np.int32)
         shifts = np.repeat(bounds[:-1] * half_words - words.bounds[:-1], words.counts)
-        cells[np.arange(len(shifts)) + shifts] = words.places_in(terms)
-        firsts = np.delete(np.arange(bounds[-1]), bounds[1:] - 1)
-        return cls(cells.reshape(-1, half_words), firsts, np.repeat(np.arange(len(sizes)), sizes - 1), bounds)
+        cells[np.arange(len(shifts)) + shifts] = words.ids
+        firsts, owners = np.delete(np.arange(bounds[-1]), bounds[1:] - 1), np.repeat(np.arange(len(sizes)), sizes - 1)
+        terms = np.append(words.distinct_hashes, np.uint64(0))
+        return cls(terms, cells.reshape(-1, half_words), firsts, owners, bounds)
 
     @cached_property
-    def _tallies(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each passage's terms in ascending order, and for each how often it has already stood in the row."""
+    def tallies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's places in ``terms`` in ascending order, and for each how often it has stood in the row."""
         terms = np.sort(np.hstack([self.halves[self.firsts], self.halves[self.firsts + 1]]), axis=1)
         places = np.arange(terms.shape[1], dtype=np.int16)
         is_new = np.diff(terms, axis=1, prepend=np.int32(-1)) > 0
         return terms, places - np.maximum.accumulate(is_new * places, axis=1)
 
-    def frequencies(self, size: int) -> np.ndarray:
-        """For each of ``size`` terms the passages that hold it, followed by the number of passages."""
-        terms, earlier = self._tallies
-        return np.append(np.bincount(terms[earlier == 0], minlength=size + 1)[:size], len(terms))
-
-    def lengths(self, weights: np.ndarray) -> np.ndarray:
-        """The lengths of the TF-IDF vectors, as a column. The first n odd numbers add up to n squared."""
-        terms, earlier = self._tallies
-        squares = (np.square(weights)[terms] * (2 * earlier + 1)).sum(axis=1, keepdims=True)
-        return np.sqrt(np.maximum(squares, 1e-12))
-
-    def times(self, weights: np.ndarray, weighted_matrix: np.ndarray) -> np.ndarray:
-        """The unit TF-IDF vectors times a matrix, whose rows have already been multiplied by the weights."""
-        sums = np.empty((len(self.halves), weighted_matrix.shape[1]), weighted_matrix.dtype)
-        step = max(1, _CELLS_AT_ONCE // (self.halves.shape[1] * sums.shape[1]))
-        for start in range(0, len(sums), step):
-            rows = slice(start, start + step)
-            weighted_matrix.take(self.halves[rows].T, axis=0).sum(axis=0, out=sums[rows])
-        products = (sums[:-1] + sums[1:])[self.firsts]
-        products /= self.lengths(weights)
-        return products
+    def slot_counts(self) -> np.ndarray:
+        """For each slot the passages that hold its terms, followed by the number of passages."""
+        terms, earlier = self.tallies
+        holders = np.bincount(terms[earlier == 0], minlength=len(self.terms))[:-1]
+        counts = np.bincount(_slots(self.terms[:-1]), holders, (1 << SLOT_BITS) + 1)
+        counts[-1] = len(terms)
+        return counts
+
+    def times(self, weights: np.ndarray, matrix: np.ndarray, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Some passages' TF-IDF vectors, given each term's signed weight, times a matrix with a row per axis."""
+        terms, axes, entries = self.tallies[0][rows], _axes(self.terms), self._entries(weights, rows)
+        products = np.empty((len(terms), 1, matrix.shape[1]), np.float32)
+        step = max(1, _CELLS_AT_ONCE // (terms.shape[1] * matrix.shape[1]))
+        for part in (slice(start, start + step) for start in range(0, len(terms), step)):
+            np.matmul(entries[part, None], matrix[axes[terms[part]]], out=products[part])
+        return products[:, 0]
 
     def gram_times(self, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """With the unit TF-IDF vectors as the rows of X: X transposed, times X, times a matrix."""
-        scaled = self.times(weights, weights[:, None] * matrix) / self.lengths(weights)
-        rows, places = np.nonzero(self._tallies[0] < len(weights) - 1)
-        terms = self._tallies[0][rows, places].astype(np.intp)
-        columns = [np.bincount(terms, column[rows], len(weights)) for column in scaled.T.copy()]
-        return weights[:, None] * np.column_stack(columns)
+        """With the TF-IDF vectors at unit length as the rows of X: X transposed, times X, times a matrix."""
+        terms, entries = self.tallies[0], self._entries(weights, slice(None))
+        axes, squares = _axes(self.terms)[terms].ravel(), np.maximum(np.square(weights)[terms].sum(axis=1), 1e-12)
+        scaled = self.times(weights, matrix).T / squares
+        return np.column_stack([np.bincount(axes, (entries * column[:, None]).ravel(), AXES) for column in scaled])
+
+    def _entries(self, weights: np.ndarray, rows: np.ndarray | slice) -> np.ndarray:
+        """What each word adds to its passage's vector. A term's frequency counts by its square root."""
+        terms, earlier = (tally[rows] for tally in self.tallies)
+        return weights[terms] * np.diff(np.sqrt(np.arange(terms.shape[1] + 1, dtype=np.float32)))[earlier]
+
+
+@dataclass(frozen=True)
+class TermCounts:
+    """In how many of all ``passages`` the terms of each slot stand."""
+
+    holders: np.ndarray
+    passages: float
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's count, at least 1."""
+        return np.maximum(self.holders[_slots(terms)], 1)
+
+    def surprise(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's inverse passage frequency: about the natural log of the odds against a passage holding it."""
+        return np.log1p(self.passages / self.of(terms))
+
+    def weights(self, terms: np.ndarray) -> np.ndarray:
+        """Each term's weight, with the sign that its hash gives it. Padding has none."""
+        signs = np.where(terms & np.uint64(AXES), -1, 1) * (terms > 0)
+        return (signs * self.surprise(terms) ** IDF_POWER).astype(np.float32)
+
+
+@dataclass(frozen=True)
+class LatentSpace:
+    """Term counts, and the singular vectors as the columns of ``basis``: 6 MB in all."""
+
+    retrieval: Retrieval
+    counts: TermCounts
+    basis: np.ndarray
+
+    @classmethod
+    def fit(cls, texts: DataFrame, retrieval: Retrieval) -> LatentSpace:
+        """Count the terms of all passages in a ``text`` column without nulls, and decompose a sample of them."""
+        totals = sum_arrays(texts, lambda part: passages_of(part, retrieval).slot_counts(), (1 << SLOT_BITS) + 1)
+        counts = TermCounts(totals[:-1].astype(np.float32), float(totals[-1]))
+        share = min(1.0, retrieval.sample_passages / max(counts.passages, 1))
+        chosen = texts.filter(f"pmod(xxhash64(text), {1 << 40}) < {int(share * (1 << 40))}").distinct()
+        tasks = 1 + int(share * counts.passages) // _SAMPLE_PASSAGES_PER_TASK
+        with Scratch(texts.sparkSession) as scratch:
+            sample = scratch.materialize(chosen.repartition(tasks))
+            _, basis = truncated_svd(gram_of(sample, counts, retrieval), retrieval)
+        return cls(retrieval, counts, basis.astype(np.float32))
+
+    def directions(self, passages: Passages, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Some passages' latent vectors at unit length, or 0 for one without a word."""
+        vectors = passages.times(self.counts.weights(passages.terms), self.basis, rows)
+        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """The passages of some targets in the latent space.
+    """The passages of some targets, called probes, listed under their rarest terms.
+
+    Two passages can hardly be close without sharing rare terms, so the index spares taking nearly all cosines.
 
     Attributes:
-        terms: The targets' distinct words.
-        weights: Each term's inverse passage frequency, and a last 0 for all other words.
-        projection: The singular vectors as columns, each row multiplied by its term's weight.
-        probes: One column per target passage: its latent vector over that vector's squared length. This makes
-            up for what the space loses of it, so that an equal passage has the cosine 1.
-        probe_owners: For each of these, the number of its target.
+        directions: Each probe's latent direction.
+        owners: Each probe's target.
+        needed: How many of its listed terms a passage must have.
+        least_cosines: What cosine it must have. A target of half a passage or less is drowned by the other words
+            of any passage that holds it, and needs none.
+        terms: The listed terms in ascending order, once for each probe under them.
+        probes: For each of these, the probe.
     """
 
-    retrieval: Retrieval
-    terms: pa.Array
-    weights: np.ndarray
-    projection: np.ndarray
+    space: LatentSpace
+    directions: np.ndarray
+    owners: np.ndarray
+    needed: np.ndarray
+    least_cosines: np.ndarray
+    terms: np.ndarray
     probes: np.ndarray
-    probe_owners: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, targets: Words, retrieval: Retrieval) -> LatentIndex:
-        """Fit a space in which the corpus and the targets, of which there is at least one word, weigh the same."""
-        terms = targets.distinct
-        own = Passages.of(targets, terms, retrieval.half_words)
-        texts = docs.select(whole_text().alias("text"))
-
-        def count_slice(part: pa.Array) -> np.ndarray:
-            return passages_of(part, terms, retrieval).frequencies(len(terms))
-
-        counts = sum_arrays(texts, count_slice, len(terms) + 1)
-        all_counts = counts + own.frequencies(len(terms))
-        weights = np.append(np.log1p(all_counts[-1] / all_counts[:-1]) ** IDF_POWER, 0).astype(np.float32)
-        share = min(1.0, retrieval.sample_passages / max(counts[-1], 1))
-        chosen = texts.filter(f"pmod(xxhash64(text), {1 << 40}) < {int(share * (1 << 40))}").distinct()
-        tasks = 1 + int(share * counts[-1]) // _SAMPLE_PASSAGES_PER_TASK
-        with Scratch(docs.sparkSession) as scratch:
-            sample = scratch.materialize(chosen.repartition(tasks))
-            _, basis = truncated_svd(sample, own, terms, weights, retrieval)
-        projection = (weights[:, None] * basis).astype(np.float32)
-        vectors = own.times(weights, projection)
-        probes = vectors / np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 1e-12)
-        return cls(retrieval, terms, weights, projection, probes.T.copy(), own.owners)
-
-    def candidates(self, passages: Passages) -> list[tuple[int, int, float]]:
-        """All triples of a passage, a target and their latent cosine in which that is high enough."""
-        vectors = passages.times(self.weights, self.projection)
-        step = max(1, _CELLS_AT_ONCE // len(self.probe_owners))
-        found = []
-        for start in range(0, len(vectors), step):
-            cosines = (vectors[start : start + step] @ self.probes).ravel()
-            hits = np.flatnonzero(cosines >= self.retrieval.min_cosine)
-            rows, columns = np.divmod(hits, len(self.probe_owners))
-            triples = (start + rows, self.probe_owners[columns], cosines[hits])
-            found += zip(*(values.tolist() for values in triples), strict=True)
-        return found
-
-
-def passages_of(texts: pa.Array, terms: pa.Array, retrieval: Retrieval) -> Passages:
-    """The passages of texts, without their case and punctuation."""
-    return Passages.of(Words.of(plain(texts)), terms, retrieval.half_words)
-
-
-def truncated_svd(
-    sample: DataFrame, targets: Passages, terms: pa.Array, weights: np.ndarray, retrieval: Retrieval
-) -> tuple[np.ndarray, np.ndarray]:
-    """The leading squared singular values and right singular vectors of the sample's and the targets' passages."""
+    def of(cls, targets: Words, space: LatentSpace) -> LatentIndex:
+        """Index every passage of the targets. Nothing about one probe depends on the others."""
+        retrieval, own = space.retrieval, Passages.of(targets, space.retrieval.half_words)
+        places, earlier = own.tallies
+        probes, columns = np.nonzero((earlier == 0) & (places < len(own.terms) - 1))
+        terms, distinct = own.terms[places[probes, columns]], np.bincount(probes, minlength=len(own.firsts))
+        needed = np.ones_like(distinct)
+        if retrieval.index_terms is not None:
+            listed = np.minimum(np.minimum(np.maximum(-(-distinct // 2), 3), distinct), retrieval.index_terms)
+            terms = terms[np.lexsort((terms, space.counts.of(terms) // _COUNT_STEP, probes))]
+            is_listed = np.arange(len(probes)) - starts_of(distinct)[probes] < listed[probes]
+            probes, terms = probes[is_listed], terms[is_listed]
+            needed = np.minimum(listed // 2 + 1, retrieval.shared_terms)
+        least = np.where(targets.counts[own.owners] > retrieval.half_words, retrieval.min_cosine, -np.inf)
+        order = np.argsort(terms)
+        directions = space.directions(own).astype(np.float16)
+        return cls(space, directions, own.owners, needed, least, terms[order], probes[order])
+
+    def candidates(self, passages: Passages) -> Iterator[list[np.ndarray]]:
+        """Passages, targets and their latent cosines where those are high enough, as arrays of a bounded length."""
+        for rows, probes in self._neighbours(passages):
+            distinct, places = np.unique(rows, return_inverse=True)
+            directions = self.space.directions(passages, distinct)
+            step = _CELLS_AT_ONCE // directions.shape[1]
+            for part in (slice(start, start + step) for start in range(0, len(rows), step)):
+                cosines = (directions[places[part]] * self.directions[probes[part]]).sum(axis=1)
+                is_close = cosines >= self.least_cosines[probes[part]]
+                yield [values[is_close] for values in (rows[part], self.owners[probes[part]], cosines)]
+
+    def _neighbours(self, passages: Passages) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs of a passage and a probe that share enough listed terms, a bounded number at a time."""
+        firsts, stops = (np.searchsorted(self.terms, passages.terms, side) for side in ("left", "right"))
+        places, earlier = passages.tallies
+        hits = (stops - firsts)[places] * (earlier == 0)
+        lots = np.cumsum(hits.sum(axis=1)) // _HITS_AT_ONCE
+        for rows in np.split(np.arange(len(hits)), np.flatnonzero(np.diff(lots)) + 1):
+            counts = hits[rows].ravel()
+            entries = np.arange(counts.sum()) + np.repeat(firsts[places[rows]].ravel() - starts_of(counts)[:-1], counts)
+            pairs = np.repeat(rows, hits[rows].sum(axis=1)) << 32 | self.probes[entries]
+            pairs, shared = np.unique(pairs, return_counts=True)
+            pairs = pairs[shared >= self.needed[pairs & 0xFFFFFFFF]]
+            yield pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def terms_of(texts: pa.Array) -> Words:
+    """The words of texts, without case and punctuation. In a script without spaces, each character is one."""
+    texts = plain(texts)
+    # All those scripts take three bytes a character or more.
+    if np.frombuffer(texts.buffers()[2] or b"", np.uint8).max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return Words.of(texts)
+
+
+def passages_of(texts: pa.Array, retrieval: Retrieval) -> Passages:
+    """The passages of texts."""
+    return Passages.of(terms_of(texts), retrieval.half_words)
+
+
+def gram_of(sample: DataFrame, counts: TermCounts, retrieval: Retrieval) -> Callable[[np.ndarray], np.ndarray]:
+    """The function by which Spark multiplies the Gram matrix of a sample's passages with another matrix."""
 
     def gram_times(matrix: np.ndarray) -> np.ndarray:
-        matrix = matrix.astype(np.float32)
+        shared = sample.sparkSession.sparkContext.broadcast((counts, matrix.astype(np.float32)))
 
         def multiply_slice(texts: pa.Array) -> np.ndarray:
-            passages = passages_of(texts, terms, retrieval)
-            return np.append(passages.gram_times(weights, matrix), len(passages.firsts))
+            passages, (known, factor) = passages_of(texts, retrieval), shared.value
+            return passages.gram_times(known.weights(passages.terms), factor).ravel()
+
+        product = sum_arrays(sample, multiply_slice, matrix.size).reshape(matrix.shape)
+        shared.destroy()
+        return product
+
+    return gram_times
 
-        total = sum_arrays(sample, multiply_slice, matrix.size + 1)
-        corpus = total[:-1].reshape(matrix.shape) / max(total[-1], 1)
-        return corpus + targets.gram_times(weights, matrix) / len(targets.firsts)
 
-    width = min(retrieval.rank + OVERSAMPLING, len(terms))
-    basis = np.random.default_rng(0).standard_normal((len(weights), width))
+def truncated_svd(gram_times: Callable[[np.ndarray], np.ndarray], retrieval: Retrieval) -> tuple[np.ndarray, ...]:
+    """The leading squared singular values and right singular vectors of the matrix with this Gram matrix."""
+    basis = np.random.default_rng(0).standard_normal((AXES, retrieval.rank + OVERSAMPLING))
     for _ in range(1 + retrieval.power_iterations):
-        basis = np.linalg.qr(gram_times(basis)).Q
+        product = gram_times(basis)
+        # A sample with too few passages to fill all dimensions leaves the others random, so that no term is lost.
+        basis = np.linalg.qr(product + basis * 1e-4 * (np.linalg.norm(product) or 1) / np.linalg.norm(basis)).Q
     squares, rotation = np.linalg.eigh(basis.T @ gram_times(basis))
     return squares[::-1][: retrieval.rank], basis @ rotation[:, ::-1][:, : retrieval.rank]
+
+
+def _slots(terms: np.ndarray) -> np.ndarray:
+    return (terms >> np.uint64(64 - SLOT_BITS)).astype(np.intp)
+
+
+def _axes(terms: np.ndarray) -> np.ndarray:
+    return (terms & np.uint64(AXES - 1)).astype(np.intp)

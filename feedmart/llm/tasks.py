@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from feedmart.operators.key_filters import key_size, without_keys
 from feedmart.sources.scratch import shared_folder
 
 # A task works on this many bytes at a time. Its arrays take up to forty times as much.
@@ -69,6 +70,13 @@ def row_key() -> Column:
     return F.expr("concat_ws(':', xxhash64(text), text IS NULL, doc_id)")
 
 
+def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose :func:`row_key` is no written ``key``. Only texts that are likely to go are ever shuffled."""
+    key_bytes = keys.selectExpr(f"coalesce(sum({key_size(['key'])}), 0)").first()[0]
+    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("given"))
+    return without_keys(keyed, keys, key_bytes).select("given.*")
+
+
 def private_name(purpose: str) -> str:
     """A name for a working column that no column of the caller has."""
     return f"{purpose}_{uuid4().hex[:12]}"

@@ -56,9 +56,14 @@ class Words:
         places = pc.index_in(self.distinct, value_set=vocabulary.cast(self.distinct.type))
         return places.fill_null(len(vocabulary)).to_numpy()[self.ids]
 
+    @cached_property
+    def distinct_hashes(self) -> np.ndarray:
+        """A 64-bit hash of each spelling."""
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(self.distinct)), np.uint64)
+
     def hashes(self) -> np.ndarray:
-        """For each word, a 64-bit hash of its spelling."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, as_bytes(self.distinct)), np.uint64)[self.ids]
+        """For each word, the hash of its spelling."""
+        return self.distinct_hashes[self.ids]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from itertools import product
 from random import Random
 
 import numpy as np
@@ -12,11 +11,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedmart.llm.decontamination import LeakFinder, Matching, Part, Target, drop_leaks, find_leaks
-from feedmart.llm.latent import Retrieval, passages_of, truncated_svd
+from feedmart.llm.decontamination import Target, drop_leaks, find_leaks
+from feedmart.llm.latent import AXES, SLOT_BITS, Retrieval, TermCounts, gram_of, terms_of, truncated_svd
 from feedmart.llm.queries import benchmark_leaks
-from tests.builders import rows_of
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, VOCABULARY, documents, prose, table_rows, with_clashes
+from feedmart.operators import key_filters
+from tests.builders import configured, rows_of
+from tests.costs import measured
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes
 
 LETTERS = st.lists(st.sampled_from("abcd"), min_size=1, max_size=70)
 
@@ -31,59 +32,73 @@ def items_of(spark, texts):
     return spark.createDataFrame(list(enumerate(texts)), "item_id bigint, text string")
 
 
-@settings(max_examples=200, deadline=None, database=None, derandomize=True)
-@given(LETTERS, LETTERS)
-def test_coverage_is_the_longest_common_subsequence(item, stretch):
+def common_subsequence(item, stretch):
     row = [0] * (len(stretch) + 1)
     for word in item:
         above, row = row, [0]
         for place, other in enumerate(stretch):
             row.append(max(row[-1], above[place + 1], above[place] + (word == other)))
-    numbers = {letter: number for number, letter in enumerate("abcd")}
-    assert Target(Part(0, item, []), numbers, [1] * 4).coverage(map(numbers.get, stretch)) == row[-1] / len(item)
+    return row[-1]
+
+
+def leaks_plainly(item, answer, words):
+    """Whether some text of twice an item's length has most of it in order, or half of it and the answer is near."""
+    least = max(0.5 * len(item), 10) if answer in words else 0.85 * len(item)
+    if sum(map(set(words).__contains__, item)) < least:
+        return False
+    return any(common_subsequence(item, words[start : start + 2 * len(item)]) >= least for start in range(len(words)))
+
+
+@settings(max_examples=200, deadline=None, database=None, derandomize=True)
+@given(LETTERS, LETTERS)
+def test_coverage_is_the_longest_common_subsequence(item, stretch):
+    target = Target(list(map(ord, item)), [], [], {})
+    assert target.coverage(map(ord, stretch)) == common_subsequence(item, stretch) / len(item)
 
 
 def test_the_distributed_decomposition_finds_the_leading_singular_values(spark):
-    random, terms = Random(1), pa.array(VOCABULARY[:60])
-    retrieval = Retrieval(half_words=4, rank=12, power_iterations=2)
-    weights = np.append(np.linspace(1, 2, 60), 0).astype(np.float32)
-    sides = [[prose(random, random.randint(1, 40)) for _ in range(count)] for count in (90, 10)]
-
-    def matrix(texts):
-        split = map(str.split, texts)
-        passages = [words[start : start + 8] for words in split for start in range(0, max(1, len(words) - 4), 4)]
-        rows = np.array([[passage.count(term) for term in VOCABULARY[:60]] for passage in passages]) * weights[:-1]
-        return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9) / len(rows) ** 0.5
-
-    targets = passages_of(pa.array(sides[1]), terms, retrieval)
-    squares, basis = truncated_svd(documents(spark, sides[0]).select("text"), targets, terms, weights, retrieval)
-    exact = np.linalg.svd(np.vstack([matrix(texts) for texts in sides]))
+    random, retrieval = Random(1), Retrieval(half_words=4, rank=12, power_iterations=2)
+    counts = TermCounts(np.linspace(10, 40, 1 << SLOT_BITS), passages=100)
+    texts = [prose(random, random.randint(1, 40)) for _ in range(100)]
+
+    def vector(passage):
+        terms, repeats = np.unique(terms_of(pa.array([" ".join(passage)])).hashes(), return_counts=True)
+        summed = np.bincount((terms % AXES).astype(int), counts.weights(terms) * repeats**0.5, AXES)
+        return summed / np.linalg.norm(summed)
+
+    split = map(str.split, texts)
+    rows = [vector(words[start : start + 8]) for words in split for start in range(0, max(1, len(words) - 4), 4)]
+    exact = np.linalg.svd(rows, full_matrices=False)
+    squares, basis = truncated_svd(gram_of(documents(spark, texts).select("text"), counts, retrieval), retrieval)
     assert squares[:4] == pytest.approx(exact.S[:4] ** 2, rel=0.01)
-    assert abs(basis[:-1, 0] @ exact.Vh[0]) == pytest.approx(1, abs=1e-3)
+    assert abs(basis[:, 0] @ exact.Vh[0]) == pytest.approx(1, abs=1e-3)
 
 
-def test_the_search_recalls_what_checking_every_pair_finds(spark):
+def test_the_search_recalls_what_checking_every_pair_finds_whatever_the_blocks(spark):
     random = Random(2)
-    items = [prose(random, random.randint(15, 60)) for _ in range(600)]
+    items = [(n, prose(random, random.randint(15, 60)), f"answer{n}") for n in range(2_400)]
     texts = [
-        f"{prose(random, 20 + n % 17)} {reworded(random, items[n], n % 5 / 10)} {prose(random, 20)}" for n in range(200)
+        f"{prose(random, 3 + n % 17)} {reworded(random, text, n % 5 / 10)} {answer} {prose(random, 20)}"
+        for n, text, answer in items[:200]
     ]
-    texts += [prose(random, 100) for _ in range(100)]
-    parts = [Part(number, item.split(), []) for number, item in enumerate(items)]
-    finder = LeakFinder(documents(spark, texts), parts, Retrieval(), Matching())
-    assert len(finder.index.probe_owners) > 4 * Retrieval().rank
-
-    numbers = {term: number for number, term in enumerate(finder.index.terms.to_pylist())}
-    stretches = [list(map(numbers.get, text.split())) for text in texts]
-    pairs = product(enumerate(stretches), finder.targets)
-    expected = {(n, target.item_id) for (n, words), target in pairs if finder.check(target, words)}
-    found = {(n, finding[0]) for n, findings in enumerate(finder.find(pa.array(texts))[0]) for finding in findings}
-    assert found <= expected <= {(n, n) for n in range(200)}
-    assert len(found) >= 0.97 * len(expected) >= 185
-
-
-@pytest.mark.parametrize("block_words", [150, 100_000])
-def test_copies_parts_and_paraphrases_are_found_anywhere_among_odd_rows(spark, block_words):
+    texts += [prose(random, 100) for _ in range(50)]
+    split = [(n, text.split(), answer) for n, text, answer in items]
+    expected = {
+        (doc_id, n)
+        for doc_id, words in enumerate(map(str.split, texts))
+        for n, item, answer in split
+        if leaks_plainly(item, answer, words)
+    }
+
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(items, "item_id int, text string, answer string")
+    whole, in_blocks = (rows_of(find_leaks(docs, benchmark, block_bytes=size)) for size in (10**6, 250_000))
+    assert whole == in_blocks
+    assert {row[:2] for row in whole} <= {(n, n) for n in range(200)}
+    assert len(expected & {row[:2] for row in whole}) >= 0.97 * len(expected) >= 185
+
+
+@pytest.mark.parametrize("retrieval", [Retrieval(), Retrieval(index_terms=None, min_cosine=-2)], ids=["index", "exact"])
+def test_copies_parts_and_paraphrases_are_found_anywhere_among_odd_rows(spark, retrieval):
     random = Random(3)
     items = [prose(random, 40), prose(random, 12), prose(random, 200), "Two words", None, ""]
     leaks = [
@@ -92,11 +107,42 @@ def test_copies_parts_and_paraphrases_are_found_anywhere_among_odd_rows(spark, b
         f"{prose(random, 9)} {' '.join(items[2].split()[45:105])}",
         " ".join(word if place % 3 else prose(random, 2) for place, word in enumerate(items[0].split())),
     ]
-    clean = [*ODD_TEXTS, " ".join(random.sample(items[0].split(), 40)), LONG_TEXT]
-    docs = with_clashes(documents(spark, leaks + clean), "item_id", "found", "rank")
-    found = find_leaks(docs.union(docs.limit(1)), items_of(spark, items), block_words=block_words)
+    texts = [*leaks, *ODD_TEXTS, " ".join(random.sample(items[0].split(), 40)), LONG_TEXT]
+    docs = with_clashes(documents(spark, texts), "item_id", "found", "rank")
+    found = find_leaks(docs.union(docs.limit(1)), items_of(spark, items), retrieval)
     expected = [(0, 0, "copy"), (1, 1, "copy"), (2, 2, "copy"), (3, 0, "paraphrase")]
-    assert rows_of(found, "doc_id", "item_id", "kind") == expected
+    assert rows_of(found, "doc_id", "item_id", "kind") == [*expected, (texts.index("Two words"), 3, "copy")]
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    random = Random(6)
+
+    def characters(count):
+        return "".join(chr(0x4E00 + random.randrange(2_000)) for _ in range(count))
+
+    items = [*(prose(random, 4 + n % 5) for n in range(300)), characters(4), characters(45)]
+    texts = [f"{prose(random, 30 + n % 16)} {item} {prose(random, 30)}" for n, item in enumerate(items[:300])]
+    texts += [characters(50) + item + characters(50) for item in items[300:]]
+    items.append("which quokka first crossed the nullarbor by unicycle unaided")
+    texts.append("A quokka first crossed the whole Nullarbor on its unicycle, unaided.")
+    found = dict(rows_of(find_leaks(documents(spark, texts), items_of(spark, items)), "(doc_id, item_id)", "kind"))
+    assert [found.get((n, n)) for n in range(len(items))] == ["copy"] * 302 + ["paraphrase"]
+
+
+def test_of_equal_matches_the_first_is_named_and_items_without_an_id_count_as_one(spark):
+    items = [prose(Random(seed), 32) for seed in (7, 8)]
+    benchmark = spark.createDataFrame([(None, item) for item in items], "item_id bigint, text string")
+    docs = documents(spark, [f"{'so ' * 16}{items[0]} {items[1]} {items[0]}"])
+    assert rows_of(find_leaks(docs, benchmark), "item_id", "coverage", "first_word") == [(None, 1.0, 16)]
+
+
+def test_only_leaking_texts_are_shuffled_when_their_keys_are_too_many_to_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filters, "BROADCAST_BYTES", 0)
+    texts = [prose(Random(seed), 30) for seed in range(1_000)]
+    kept = drop_leaks(documents(spark, texts), items_of(spark, texts[:10]))
+    with configured(spark, autoBroadcastJoinThreshold=-1), measured(spark, tmp_path) as cost:
+        assert rows_of(kept) == list(enumerate(texts))[10:]
+    assert cost.rows_shuffled <= 4 * 10
 
 
 def test_a_paraphrase_needs_the_answer_and_only_leaking_rows_go(spark):
