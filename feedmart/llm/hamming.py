@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.llm.tasks import ship_package
 from feedmart.operators.frames import aggregate, project, stack
+from feedmart.operators.key_filters import possible_matches
 from feedmart.operators.lookups import lookup
 from feedmart.sources.scratch import Scratch
 
@@ -76,6 +77,9 @@ def hamming_links(
     crowded = scratch.materialize(sizes.filter(f"members > {CROWD}"))
     tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probes = stack(_probes(fingerprints.repartition(tasks, "fingerprint"), segment) for segment in plan)
+    if len(plan) < 3:
+        # Nearly all buckets of such wide segments are empty. Their probes are dropped before the shuffle.
+        probes = possible_matches(probes, members.select("bucket"))
     matches = lookup(probes, lookup(members, crowded, ["bucket"], "left_anti"), ["bucket"], "inner")
     links = matches.filter(f"bit_count(member ^ probe) BETWEEN 1 AND {max_distance}").select("member", "probe")
     if crowded.isEmpty():

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.hamming import hamming_links
-from feedmart.llm.tasks import annotate, row_key
+from feedmart.llm.tasks import annotate, row_key, without_documents
 from feedmart.llm.words import as_bytes
 from feedmart.operators.components import connected_components
 from feedmart.operators.frames import aggregate, derive
+from feedmart.operators.key_filters import possible_matches
 from feedmart.operators.lookups import lookup
 from feedmart.sources.scratch import Scratch
 
@@ -69,15 +70,15 @@ def drop_near_duplicates(docs: DataFrame, method: SimHash = SimHash()) -> DataFr
     """Keep exactly one row of each group, in all its columns: that with the lowest id.
 
     Null ids come last. Between equal ids a hash of the text decides, and of rows that repeat both id and
-    text any one stays. The texts are shuffled only if the keys of the rows that go are too many to broadcast.
+    text any one stays. Hardly any text is shuffled but those that go, and none if their keys can be broadcast.
     """
     keys = aggregate(_grouped(docs, method), ["key"], stays="bool_or(key = keeper.key)", copies="count(*)")
     surplus = Scratch(docs.sparkSession).materialize(keys.filter("NOT stays OR copies > 1").drop("copies"))
-    keyed = docs.select(row_key().alias("key"), F.struct("*").alias("given"))
-    kept, repeated = keyed.join(surplus, "key", "left_anti"), surplus.filter("stays")
-    if not repeated.isEmpty():
-        kept = kept.unionByName(_one_per_key(keyed.join(repeated, "key", "left_semi")))
-    return kept.select("given.*")
+    kept, repeated = without_documents(docs, surplus.select("key")), surplus.filter("stays").select("key")
+    if repeated.isEmpty():
+        return kept
+    keyed = possible_matches(docs.select(row_key().alias("key"), F.struct("*").alias("given")), repeated)
+    return kept.union(_one_per_key(keyed.join(repeated, "key", "left_semi")).select("given.*"))
 
 
 def _one_per_key(rows: DataFrame) -> DataFrame:
