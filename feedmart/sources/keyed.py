@@ -35,9 +35,9 @@ class Keys:
     listed: list[Scalar] | None
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, settings: Settings) -> Keys:
-        """The values, null among them, in a column of rows that are cheap to read again."""
-        values = rows.selectExpr(column)
+    def of(cls, rows: DataFrame, column: str, settings: Settings, with_null: bool = False) -> Keys:
+        """The values in a column of rows that are cheap to read again."""
+        values = (rows if with_null else rows.filter(f"{column} IS NOT NULL")).selectExpr(column)
         found = [row[0] for row in values.distinct().limit(settings.listed_keys + 1).collect()]
         # Text that is no valid UTF-8 arrives with replacement characters, and would not be found as a literal.
         is_exact = len(found) <= settings.listed_keys and not any("\ufffd" in str(value) for value in found)
@@ -51,8 +51,9 @@ class Keys:
         if self.listed is None:
             return possible_matches(tables.read(table, where, partitions, located=True), self.rows.toDF(column))
         values = sorted(value for value in self.listed if value is not None)
+        # Null gets a scan of its own: neither a dictionary nor a Bloom filter could rule out "listed or null".
         tests = [one_of(column, values) if values else "false", *[f"{column} IS NULL"] * (None in self.listed)]
-        return tables.read(table, f"({where}) AND ({' OR '.join(tests)})", partitions, located=True)
+        return stack(tables.read(table, f"({where}) AND {test}", partitions, located=True) for test in tests)
 
 
 def stored_rows(tables: Tables, table: str, wanted: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
@@ -66,7 +67,7 @@ def stored_rows(tables: Tables, table: str, wanted: DataFrame, sizes: Mapping[st
     if not tables.paths(table):
         return tables.read(table, located=True)
     if not spec.placed_by_grain:
-        rows = Keys.of(wanted, spec.order[0], tables.settings).read(tables, table)
+        rows = Keys.of(wanted, spec.order[0], tables.settings, with_null=True).read(tables, table)
         return rows if len(spec.grain) == 1 else possible_matches(rows, wanted.selectExpr(*spec.grain))
 
     def wanted_in(partitions: list[str]) -> DataFrame:
@@ -79,7 +80,7 @@ def stored_rows(tables: Tables, table: str, wanted: DataFrame, sizes: Mapping[st
     laid_out = [segment for segment in tables.segments[table] if segment.partition]
     parts = [tables.read(table, partitions=held[len(sparse) :], located=True)]
     if sparse:
-        late = Keys.of(wanted_in(sparse), spec.order[0], tables.settings)
+        late = Keys.of(wanted_in(sparse), spec.order[0], tables.settings, with_null=True)
         parts.append(late.read(replace(tables, segments={table: laid_out}), table, partitions=sparse))
     findable = wanted_in(held) if len(laid_out) == len(tables.segments[table]) else wanted
     return possible_matches(stack(parts), findable.selectExpr(*spec.grain))

@@ -37,7 +37,7 @@ def test_listed_keys_find_null_and_awkward_text(spark, make_warehouse):
     with warehouse.run("TEST") as batch:
         batch.append("lot", lots)
     for wanted in (5, 6):
-        keys = Keys.of(lots.filter(f"lot_id < {wanted}"), "lot_code", warehouse.settings)
+        keys = Keys.of(lots.filter(f"lot_id < {wanted}"), "lot_code", warehouse.settings, with_null=True)
         assert rows_of(keys.read(warehouse.tables(), "lot"), "lot_id") == [(number,) for number in range(wanted)]
 
 

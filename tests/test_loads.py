@@ -268,7 +268,7 @@ def test_a_purge_takes_this_feeds_rows_and_only_those(make_warehouse):
         return {table: count for table in WRITTEN if (count := warehouse.read(table).count())}
 
     untouched = {"staged_stock": 3, "staged_consignment": 3, "staged_street": 1, "steward_worklist": 1}
-    others = {"item_price": 1, "product_stock": 1, "stock_movement": 1}
+    others = {"item_price": 1, "product_stock": 1, "current_stock": 1, "stock_movement": 1}
     street = {"sales_fact": 2, "sales_share": 2, "loaded_file": 2, "sales_fact_reject": 1, "reject_message": 1}
     unload(loaded, keep_street_sales=True)
     assert left_in(loaded) == untouched | others | street | {"xref": 7}

@@ -14,6 +14,7 @@ from feedmart import LOTS, STOCK, STREET_SALES, rebuild_current_stock, run_backf
 from feedmart.domain.consignment import with_stock_links
 from feedmart.domain.feed import files_between, open_feed
 from feedmart.operators.merges import added
+from feedmart.plans import lots
 from feedmart.plans.maintenance import compact
 from feedmart.schemas import TABLES
 from feedmart.settings import DEFAULTS
@@ -92,17 +93,19 @@ def test_late_lines_shuffle_no_fact_row_that_they_leave_alone(spark, make_wareho
     assert shuffled[1] == pytest.approx(shuffled[0], abs=10)
 
 
-def test_one_changed_lot_reads_its_own_row_group_and_rewrites_its_own_file(spark, make_warehouse, tmp_path):
-    warehouse = make_warehouse(settings=SMALL_FILES, feed=[line(lot="L7777", expiry_date="20300101")])
-    week = f"date_sub(DATE '{day(1)}', 7 * int(id % 4))"
-    store(warehouse, "lot", 16_000, lot_code="'L' || id", lot_id=1, product_id=PRODUCT, file_date=week)
+def test_lots_read_their_own_row_groups_and_a_changed_one_rewrites_its_own_file(spark, make_warehouse, tmp_path):
+    # These codes span nearly the whole key range, so only the Bloom filters can tell their row groups.
+    lines = [line(lot="L7777", expiry_date="20300101"), *(line(lot=f"L{n}") for n in range(1, 16_000, 1_100))]
+    warehouse = make_warehouse(settings=SMALL_FILES, feed=lines)
+    known = {"lot_id": 1, "product_id": PRODUCT, "expiry_date": "DATE '2026-12-31'"}
+    store(warehouse, "lot", 16_000, lot_code="'L' || id", file_date=f"DATE '{day(1)}' - 7 * int(id % 4)", **known)
     with warehouse.change() as batch:
-        batch.progress["used_lot_id"] = 1
+        batch.progress[lots.BOOKMARK] = 1
     with measured(spark, tmp_path) as cost:
         LOTS.run(warehouse)
     assert 0 < cost.rows_written("lot") <= FILE_ROWS
-    assert cost.rows_read("lot") <= cost.rows_written("lot") + GROUP_ROWS + 5
-    assert rows_of(warehouse.read("lot", "expiry_date IS NOT NULL"), "lot_code") == [("L7777",)]
+    assert cost.rows_read("lot") <= cost.rows_written("lot") + len(lines) * GROUP_ROWS + 5
+    assert rows_of(warehouse.read("lot", "year(expiry_date) = 2030"), "lot_code") == [("L7777",)]
     assert warehouse.read("lot").count() == 16_000
 
 
