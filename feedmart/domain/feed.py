@@ -197,7 +197,7 @@ def file_digests(records: DataFrame, settings: Settings) -> dict[date, int]:
 
 def line_hash(is_data: str = "true") -> str:
     """SQL for a hash of a data line's 41 file columns, with empty text as null; null for other records."""
-    return f"IF({is_data}, {row_hash(list(map(_cleansed, FILE_COLUMNS)))}, NULL)"
+    return f"IF({is_data}, {row_hash(FILE_COLUMNS)}, NULL)"
 
 
 def _cleansed(column: str) -> str:

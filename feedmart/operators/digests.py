@@ -7,11 +7,11 @@ and not on their position numbers, which may have any gaps. It guards against ac
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate
+from feedmart.operators.frames import aggregate, project
 
 # A stretch covers two to this power positions, which bounds the rows that are sorted together.
 STRETCH_BITS = 16
@@ -20,22 +20,30 @@ STRETCH_BITS = 16
 _FIELDS = {2_147_483_647: 950_706_376, 2_147_483_563: 40_014}
 
 
-def row_hash(values: Sequence[str]) -> str:
-    """SQL for a 64-bit hash of some values. Spark's hash skips nulls, so each value is followed by a marker."""
-    return f"xxhash64({', '.join(f'{value}, ({value}) IS NULL' for value in values)})"
+def row_hash(columns: Mapping[str, str]) -> str:
+    """SQL for a 64-bit hash of some columns, given with their types.
+
+    Spark's hash skips nulls, so that a value could move to the next column unnoticed. Here null text is hashed as
+    empty text, and any other value is followed by whether it is null.
+    """
+    values = (f"coalesce({name}, '')" if columns[name] == "string" else f"{name}, {name} IS NULL" for name in columns)
+    return f"xxhash64({', '.join(values)})"
 
 
 def ordered_digests(rows: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
-    """One ``digest`` per key, of its rows' 64-bit values in the order of their unique positions. Nulls are skipped."""
+    """One ``digest`` per key, of its rows' 64-bit hashes in the order of their unique positions. Nulls are skipped."""
     return joined_stretches(stretch_digests(rows, keys, position, value), keys)
 
 
 def stretch_digests(rows: DataFrame, keys: Sequence[str], position: str, value: str, **measures: str) -> DataFrame:
     """The first half of :func:`ordered_digests`: a row per key and stretch, with any other measures of the stretch."""
-    entries = f"collect_list(named_struct('place', {position}, 'value', {value}))"
-    terms = [(f"pmod(entry.value, {prime})", str(root)) for prime, root in _FIELDS.items()]
-    piece = _folded(f"filter({entries}, entry -> entry.value IS NOT NULL)", terms)
-    return aggregate(rows, [*keys, f"shiftright({position}, {STRETCH_BITS}) AS stretch"], piece=piece, **measures)
+    # An entry is one number: the row's place in its stretch, above as many of its value's bits as fit.
+    value_bits = 63 - STRETCH_BITS
+    place = f"shiftleft(bigint({position}) & {(1 << STRETCH_BITS) - 1}, {value_bits})"
+    entries = project(rows, "*", _entry=f"{place} | shiftrightunsigned({value}, {64 - value_bits})")
+    terms = [(f"(entry & {(1 << value_bits) - 1}L)", str(root)) for root in _FIELDS.values()]
+    piece = _folded("collect_list(_entry)", terms)
+    return aggregate(entries, [*keys, f"shiftright({position}, {STRETCH_BITS}) AS stretch"], piece=piece, **measures)
 
 
 def joined_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,7 +75,7 @@ class Flow:
         """
         if batch_id is not None and warehouse.has_finished(self.code, batch_id):
             return batch_id
-        with opened_feed(warehouse, records, file_by_file) as feed:
+        with opened_feed(warehouse, [self], records, file_by_file) as feed:
             return finish_flows(warehouse, [self], feed, {}, batch_id)[self.code]
 
 
@@ -83,17 +83,23 @@ def run_flows(
     warehouse: Warehouse, flows: Sequence[Flow], records: DataFrame | None = None, *, file_by_file: bool = False
 ) -> dict[str, int]:
     """Run flows in order, each on what the earlier ones wrote, and return their batch ids by code."""
-    with opened_feed(warehouse, records, file_by_file) as feed:
+    with opened_feed(warehouse, flows, records, file_by_file) as feed:
         return finish_flows(warehouse, flows, feed, {})
 
 
 def finish_flows(
-    warehouse: Warehouse, flows: Sequence[Flow], feed: Feed, done: Mapping[str, int], batch_id: int | None = None
+    warehouse: Warehouse,
+    flows: Sequence[Flow],
+    feed: Feed,
+    done: Mapping[str, int],
+    batch_id: int | None = None,
+    announce: Callable[[], None] = lambda: None,
 ) -> dict[str, int]:
     """Run those of the flows that are not ``done`` yet, and return the batch ids of all. A failure stops the rest.
 
     No flow changes translations, or the links of products and customers, and most tables belong to one flow. So
     all flows are prepared at once, under the batch ids that they will have, and then finished and committed in turn.
+    ``announce`` is called in between, before anything is committed.
     """
     waiting = [flow for flow in flows if flow.code not in done]
     with warehouse.writer, ExitStack() as open_drafts:
@@ -107,6 +113,7 @@ def finish_flows(
                 ahead.start(feed.item_products)
             if flow.code != SCREENING:
                 ahead.start(feed.files)
+        announce()
         for (flow, ahead), prepared in zip(turns, begun, strict=True):
             with warehouse.run(flow.code, ahead.batch_id) as batch:
                 ready = prepared.result()
@@ -116,14 +123,16 @@ def finish_flows(
 
 
 @contextmanager
-def opened_feed(warehouse: Warehouse, records: DataFrame | None, file_by_file: bool = False) -> Iterator[Feed]:
+def opened_feed(
+    warehouse: Warehouse, flows: Sequence[Flow], records: DataFrame | None, file_by_file: bool = False
+) -> Iterator[Feed]:
     """The records, by default the landed feed, for the flows of one load to share."""
-    tables = warehouse.tables()
+    tables, to_load = warehouse.tables(), any(flow.code != SCREENING for flow in flows)
     digests = file_digests.recorded_digests(tables, warehouse.progress(file_digests.BOOKMARK))
     if digests is not None and not file_digests.is_landed_feed(records, tables):
         digests = None
     with tables.scratch:
-        yield Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file, True, digests)
+        yield Feed.of(tables.scan("feed") if records is None else records, tables, file_by_file, to_load, digests)
 
 
 def require(found: int | None, description: str, needed_by: DataFrame | None = None) -> None:

@@ -42,7 +42,7 @@ def test_listed_keys_find_null_and_awkward_text(spark, make_warehouse):
 
 
 def test_digests_are_equal_exactly_for_equal_sequences_whatever_their_positions(spark):
-    random, sequences = Random(0), [values for size in range(6) for values in product([0, 1, -(2**63)], repeat=size)]
+    random, sequences = Random(0), [values for size in range(6) for values in product(range(3), repeat=size)]
     rows = [
         (number, spread, position - spread // 2, value)
         for number, values in enumerate(sequences)
@@ -51,14 +51,17 @@ def test_digests_are_equal_exactly_for_equal_sequences_whatever_their_positions(
     ]
     random.shuffle(rows)
     frame = spark.createDataFrame(rows, "number int, spread bigint, position bigint, value bigint")
-    digests = rows_of(ordered_digests(frame, ["number", "spread"], "position", "value"), "number", "digest")
+    hashed = "IF(value IS NULL, NULL, xxhash64(value))"
+    digests = rows_of(ordered_digests(frame, ["number", "spread"], "position", hashed), "number", "digest")
     assert len(digests) == 3 * len(sequences)
     assert len(set(digests)) == len({digest for _, digest in digests}) == len(sequences)
 
 
 def test_a_row_hash_tells_in_which_column_a_value_stands(spark):
-    rows = spark.createDataFrame(list(product([None, 0, 1], repeat=3)), "a int, b int, c int")
-    assert len(set(rows_of(rows, row_hash(["a", "b", "c"])))) == 27
+    kinds = {"a": "int", "b": "int", "c": "string", "d": "string"}
+    values = product([None, 0, 1], [None, 0, 1], [None, "", "x", "xx"], [None, "x", "xx"])
+    rows = spark.createDataFrame(list(values), ", ".join(map(" ".join, kinds.items())))
+    assert len(set(rows_of(rows, row_hash(kinds)))) == 3**4
 
 
 def test_ids_by_offset_follow_each_other_and_refuse_a_wrong_count(spark):
