@@ -46,9 +46,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """Deal rows out to all shuffle partitions by well-spread keys, ahead of a step that costs more than their size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *map(F.expr, keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(tasks, at_most or tasks), *map(F.expr, keys))
 
 
 def blanks_to_null(rows: DataFrame) -> DataFrame:

@@ -256,8 +256,12 @@ class Batch:
             rows = survivors(read_segments(self._spark, table, placed))
             copies += self._write(table, layout.sorted_in_place(table, rows, self.settings))
         if given := [segment for segment in stale if TABLES[table].partition and not segment.partition]:
-            rows = survivors(read_segments(self._spark, table, given))
-            copies += self._write(table, self._arranged(table, rows) if lay_out else rows)
+            stored = read_segments(self._spark, table, given)
+            rows = survivors(stored)
+            if lay_out:
+                sizes = layout.partition_sizes(table, stored) if TABLES[table].gathered else None
+                rows = self._arranged(table, rows, sizes)
+            copies += self._write(table, rows)
         self._state.segments[table] = kept + [replace(segment, counted=True) for segment in copies]
 
     def _arranged(

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from feedmart.functions.literals import literal
-from feedmart.operators.frames import aggregate, derive
+from feedmart.operators.frames import aggregate, derive, spread
 from feedmart.operators.ids import ids_by_offset, ids_by_task
 from feedmart.schemas import TABLES
 from feedmart.settings import Settings
@@ -62,15 +62,17 @@ def gathered(
     """
     spec, folders = TABLES[table], folder_columns(table, settings)
     placed, order = derive(rows, **folders) if folders else rows, [*folders, *spec.order]
-    is_small = sizes is not None and max(sizes.values(), default=0) <= settings.rows_per_file
+    if folders and sizes is not None and max(sizes.values(), default=0) <= settings.rows_per_file:
+        # Spark would give few rows to one task, which then has to create all their files in turn.
+        dealt = spread(placed, "part", at_most=max(len(sizes), 2))
+        if last_id is None:
+            return dealt.sortWithinPartitions(*order)
+        return ids_by_offset(dealt, spec.id, "part", sizes, order[1:], last_id)
     if last_id is not None:
-        if is_small:
-            return ids_by_offset(placed, spec.id, "part", sizes, order[1:], last_id)
-        tasks = math.ceil(sum(sizes.values()) / settings.rows_per_file)
-        return ids_by_task(placed, spec.id, order, tasks, last_id)
-    if spec.order and not is_small:
+        return ids_by_task(placed, spec.id, order, math.ceil(sum(sizes.values()) / settings.rows_per_file), last_id)
+    if spec.order:
         return placed.repartitionByRange(*order).sortWithinPartitions(*order)
-    return placed.hint("rebalance", *list(folders)[:1]).sortWithinPartitions(*order)
+    return placed.hint("rebalance", "part")
 
 
 def file_writer(table: str, rows: DataFrame, settings: Settings) -> DataFrameWriter:
