@@ -7,6 +7,7 @@ the pieces of each sequence.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from feedmart.llm import bins
 from feedmart.llm.tasks import annotate, ship_package
-from feedmart.llm.token_ids import ID_TYPE, Tokenization, encoder_for
+from feedmart.llm.token_ids import ID_TYPE, Encoder, Tokenization, encoder_for
 from feedmart.llm.words import starts_of
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.sources.scratch import Scratch
@@ -36,11 +37,12 @@ def cut_pieces(docs: DataFrame, tokenization: Tokenization, capacity: int) -> Da
     shared = docs.sparkSession.sparkContext.broadcast(tokenization)
     step = capacity * ID_TYPE.itemsize
 
-    def cut_texts(texts: pa.Array) -> list[list[list[bytes]]]:
-        encoded = encoder_for(shared.value).encode(texts)
+    def cut_texts(encoder: Encoder, texts: pa.Array) -> list[list[list[bytes]]]:
+        encoded = encoder.encode(texts)
         return [[[ids[start : start + step] for start in range(0, len(ids), step)] for ids in encoded]]
 
-    cut = annotate(docs.select("doc_id", "text"), "pieces array<binary>", lambda: cut_texts)
+    texts = docs.select("doc_id", "text")
+    cut = annotate(texts, "pieces array<binary>", lambda: partial(cut_texts, encoder_for(shared.value)))
     pieces = cut.selectExpr("doc_id", "posexplode(pieces) AS (piece, ids)")
     length = f"length(ids) DIV {ID_TYPE.itemsize}"
     return project(pieces, "doc_id", "piece", start=f"piece * {capacity}L", length=length, ids="ids")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from functools import cache
 from itertools import batched
 from pathlib import Path
-from typing import Iterator
+from typing import Iterator, TypeVar
 from uuid import uuid4
 
 import numpy as np
@@ -32,6 +33,12 @@ STRIP_LENGTH = 1 << 14
 # Takes a slice of texts, and gives one sequence per result column with a value for each text.
 Kernel = Callable[[pa.Array], Sequence]
 
+T = TypeVar("T")
+
+# A worker's helpers: those that its current task has asked for, and those that the task before left behind.
+_helpers: dict[Hashable, object] = {}
+_left_behind: dict[Hashable, object] = {}
+
 
 class Memo:
     """Remembers what a function gives for short keys. It forgets everything when that takes ``limit`` bytes."""
@@ -60,6 +67,25 @@ class Memo:
         return found
 
 
+def worker_helper(make: Callable[[Hashable], T], definition: Hashable) -> T:
+    """A large helper that lasts while consecutive tasks of a worker ask for it as they make their kernels."""
+    key = (make, definition)
+    if key not in _helpers:
+        _helpers[key] = _left_behind.pop(key, None) or make(definition)
+    return _helpers[key]
+
+
+def _begin_task(make_kernel: Callable[[], T]) -> T:
+    """Make a task's kernel, and free the helpers that it has no use for. Workers outlive the job that filled them."""
+    _left_behind.update(_helpers)
+    _helpers.clear()
+    kernel = make_kernel()
+    if _left_behind:
+        _left_behind.clear()
+        gc.collect()
+    return kernel
+
+
 def whole_text(column: str = "text") -> Column:
     """A text column as the operators read it: valid UTF-8, and never null."""
     return F.expr(f"coalesce(make_valid_utf8(CAST({column} AS string)), '')")
@@ -103,11 +129,12 @@ def annotate(docs: DataFrame, columns: str, make_kernel: Callable[[], Kernel], t
     fields = list(to_arrow_type(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kernel = make_kernel()
+        kernel = _begin_task(make_kernel)
         for batch in batches:
             for texts in slices(batch):
                 arrays = [pa.array(values, field.type) for values, field in zip(kernel(texts), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        pa.default_memory_pool().release_unused()
 
     # Without the mark, Spark copies the call into every filter on its result.
     compute = F.arrow_udf(run, schema).asNondeterministic()
@@ -130,10 +157,11 @@ def sum_arrays(values: DataFrame, partial: Callable[[pa.Array], np.ndarray], siz
                 yield pa.record_batch({"start": [start], "numbers": [total.tobytes()]})
 
     def sum_slices(batches):
-        total = np.zeros(size)
+        total = _begin_task(lambda: np.zeros(size))
         for batch in batches:
             for part in slices(batch.column(0)):
                 total += partial(part)
+        pa.default_memory_pool().release_unused()
         yield from strips({start: total[start : start + STRIP_LENGTH] for start in range(0, size, STRIP_LENGTH)})
 
     def sum_strips(batches):

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +13,7 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
-from feedmart.llm.tasks import Memo
+from feedmart.llm.tasks import Memo, worker_helper
 from feedmart.llm.words import as_bytes, binaries, joined, starts_of
 
 # How sentencepiece writes a space.
@@ -125,10 +124,9 @@ class PairEncoder:
         return as_bytes(binaries(ids, starts_of(lengths)[::2] * ids.itemsize))
 
 
-@lru_cache(maxsize=1)
 def pair_encoder(pair: TokenizerPair) -> PairEncoder:
     """The worker's encoder, which outlasts a task, so that the next one need not learn the common words again."""
-    return PairEncoder(pair)
+    return worker_helper(PairEncoder, pair)
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import batched, pairwise
 from pathlib import Path
 
@@ -13,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from feedmart.llm.tasks import worker_helper
 from feedmart.llm.words import Words, as_bytes
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
@@ -93,7 +93,6 @@ class Encoder:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-@lru_cache(maxsize=1)
 def encoder_for(tokenization: Tokenization) -> Encoder:
     """The worker's encoder, which outlasts a task, so that the next one need not learn the common words again."""
-    return Encoder(tokenization)
+    return worker_helper(Encoder, tokenization)

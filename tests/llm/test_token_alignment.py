@@ -18,6 +18,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from feedmart.llm import tasks
 from feedmart.llm.diagonals import Alignment, run_lengths
 from feedmart.llm.queries import token_alignments
 from feedmart.llm.tasks import Memo
@@ -148,3 +149,13 @@ def test_remembered_words_are_bounded_in_bytes():
         keys = [b"%d" % number * length for number in range(10)] * 60
         assert memo.values_of(keys) == [key * 2 for key in keys]
         assert memo.size <= 10_000
+
+
+def test_a_worker_keeps_a_helper_only_until_a_task_does_without_it():
+    def ask():
+        return tasks.worker_helper(list, "words")
+
+    first = tasks._begin_task(ask)
+    assert tasks._begin_task(ask) is first
+    tasks._begin_task(lambda: None)
+    assert tasks._begin_task(ask) is not first
