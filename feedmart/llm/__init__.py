@@ -7,6 +7,7 @@ Nothing else in the library imports this package. Its operators share these rule
 - Every row is a document. Repeated rows all count, and a null or repeated id is carried as it is.
 - A column that an operator adds replaces an input column of the same name.
 - An empty input gives an empty result with the usual columns.
+- Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, they set it to 4 MB.
 - Intermediate results are written below ``spark.checkpoint.dir``, so that losing an executor only
   costs its running tasks.
 """

@@ -27,6 +27,10 @@ from feedmart.sources.scratch import shared_folder
 # A task works on this many bytes at a time. Its arrays take up to forty times as much.
 SLICE_BYTES = 1 << 20
 
+# Spark sends texts to Python in batches of this size, of which the JVM and the worker each hold several copies.
+BATCH_BYTES = 4 * SLICE_BYTES
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Partial sums travel in strips of this many numbers, so that many tasks can add them up.
 STRIP_LENGTH = 1 << 14
 
@@ -124,7 +128,7 @@ def annotate(docs: DataFrame, columns: str, make_kernel: Callable[[], Kernel], t
 
     Nothing is shuffled, and only the text crosses into Python.
     """
-    ship_package(docs.sparkSession)
+    _prepare(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -149,7 +153,7 @@ def sum_arrays(values: DataFrame, partial: Callable[[pa.Array], np.ndarray], siz
     Each task sends one sum, however much it read. Other tasks add those up strip by strip, so only a
     single array is collected.
     """
-    ship_package(values.sparkSession)
+    _prepare(values.sparkSession)
 
     def strips(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for start, total in totals.items():
@@ -178,6 +182,12 @@ def sum_arrays(values: DataFrame, partial: Callable[[pa.Array], np.ndarray], siz
     return result
 
 
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 @cache
 def ship_package(spark: SparkSession) -> None:
     """Send the library's code to the executors, so that it need not be installed on them."""
