@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from feedmart.llm.tasks import worker_helper
+from feedmart.llm.tasks import Memo, worker_helper
 from feedmart.llm.words import Words, as_bytes
 
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# About 150 MB per worker.
-_REMEMBERED_WORDS = 1_200_000
-_WORDS_PER_CALL = 256
+_REMEMBERED_BYTES = 64 << 20
 _SEPARATOR = "~"
 
 
@@ -60,26 +58,17 @@ class Encoder:
         self._by_word = tokenization.by_word
         self._end = np.array([tokenization.end_id], ID_TYPE).tobytes()
         self._separator = self._ids(_SEPARATOR)
-        self._known: dict[bytes, bytes] = {}
+        self._known = Memo(self._encode_together, _REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Each whole text's ids, followed by the end id."""
         if not self._by_word:
             return [self._ids(text).tobytes() + self._end for text in texts.to_pylist()]
         words = Words.of(texts)
-        word_ids = pa.array(self._encode_words(as_bytes(words.distinct)), pa.binary()).take(words.ids)
+        word_ids = pa.array(self._known.values_of(as_bytes(words.distinct)), pa.binary()).take(words.ids)
         text_ids = pc.binary_join(pa.LargeListArray.from_arrays(words.bounds, word_ids), b"")
         return [ids + self._end for ids in as_bytes(text_ids)]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            for place, ids in zip(places, self._encode_together([words[place] for place in places]), strict=True):
-                found[place] = self._known[words[place]] = ids
-        return found
-
     def _encode_together(self, words: list[bytes]) -> list[bytes]:
         """One call for many words, with a separator between them, unless a word yields the separator's id too."""
         ids = self._ids(b" ".join(words).decode().replace(" ", f" {_SEPARATOR} "))
