@@ -48,9 +48,8 @@ class HiddenMarkovModel:
 
     @classmethod
     def guess(cls, frequencies: np.ndarray, states: int) -> HiddenMarkovModel:
-        """A start for training: states that tend to last, each with its own random bias towards some symbols."""
-        emissions = frequencies[:, None] * np.random.default_rng(0).dirichlet(np.full(states, 0.3), len(frequencies))
-        emissions += 1e-3 * frequencies[:, None]
+        """A start for training: states that tend to last, and all emit the symbols with these frequencies."""
+        emissions = np.repeat(frequencies[:, None], states, axis=1)
         return cls(np.full(states, 1 / states), 0.95 * np.eye(states) + 0.05 / states, _shares(emissions, axis=0))
 
     @property

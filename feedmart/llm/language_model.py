@@ -1,86 +1,124 @@
 """Score texts with a hidden Markov language model that is trained on the whole corpus.
 
-A text's tokens are its words, with A to Z in lower case, and then one end. The states emit the end,
-each of the commonest words, and one symbol for all other words. Which of those it is follows from
-their add-one counts, with one more slot for a word never seen. So the model is a proper distribution
-over the same tokens as the add-one unigram model that is reported beside it.
+A text's tokens are its words, with A to Z in lower case, and then one end. Every word that was seen often enough
+to tell its states is *listed*, and has its own probability in each. The others are *rare*: the states emit them
+as one symbol, and which it is follows from their add-one counts, with one more slot for a word never seen. So the
+model is a proper distribution over the same tokens as the add-one unigram model that is reported beside it.
 
-Only the common words and the model's matrices are broadcast, and both have a fixed bound. The counts of
-the other words stay in a table that grows with the corpus.
+The vocabulary has no limit. Counts and emissions stay in tables that grow with the corpus, and meet the texts
+through :mod:`feedmart.llm.word_blocks`. Only a few numbers per state are ever collected.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.llm.hmm import HiddenMarkovModel, Lockstep
-from feedmart.llm.tasks import annotate, ship_package, slices, sum_arrays, whole_text
-from feedmart.llm.words import Words, as_bytes, starts_of
+from feedmart.llm.tasks import slices
+from feedmart.llm.word_blocks import (
+    ADDENDS,
+    BLOCK_BYTES,
+    COUNT,
+    PLACE,
+    WEIGHT,
+    Blocks,
+    addends,
+    filled_slots,
+    lengths,
+    sum_vectors,
+    unpack,
+)
 from feedmart.operators.frames import aggregate, derive, project
-from feedmart.operators.lookups import lookup
 from feedmart.sources.scratch import Scratch
 
-# Symbols are stored in 16 bits: the common words, then one for the rare words, then the end.
-SYMBOL_TYPE = np.dtype("<u2")
-MAX_COMMON_WORDS = (1 << 16) - 2
+# The kinds of token. Within a block, the listed words are the symbols from ``LISTED`` on.
+RARE, END, LISTED = range(3)
 
-# A common word must have been seen often enough to tell its states, and be short enough to bound the list's size.
-_CAN_BE_COMMON = "occurrences >= 3 AND octet_length(word) <= 64"
+# The expected counts of starts, moves and kinds are summed like those of words, as a shard of their own.
+_TOTALS = -1
+
+_SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
-class Alphabet:
-    """The common words, and how often each symbol occurs in the training texts."""
+class Census:
+    """For each kind of token, how many the training texts hold, and how many different ones."""
 
-    words: pa.Array
-    counts: np.ndarray
+    tokens: np.ndarray
+    distinct: np.ndarray
 
     @property
-    def rare(self) -> int:
-        """The symbol of all words that are not common. The next one is the end."""
-        return len(self.words)
+    def symbols(self) -> np.ndarray:
+        """The number of symbols of each kind."""
+        return np.array([1, 1, self.distinct[LISTED]])
 
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all texts, one text after the other, and each text's number of them."""
-        symbols = np.insert(words.places_in(self.words), words.bounds[1:], self.rare + 1)
-        return symbols.astype(SYMBOL_TYPE), words.counts + 1
+    def prior(self, occurrences: np.ndarray, symbols: np.ndarray | int = 1) -> np.ndarray:
+        """What each state is assumed to have emitted of so many symbols with so many occurrences in all."""
+        return 0.05 * symbols + 100 * (occurrences + symbols) / (self.tokens + self.symbols).sum()
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A fitted model. ``word_counts`` (word, occurrences) is a written table; ``rare_words`` of them are rare."""
+class States:
+    """What every task knows: a model of the kinds of token, and each state's expected count of listed words."""
 
-    alphabet: Alphabet
+    census: Census
     hmm: HiddenMarkovModel
-    word_counts: DataFrame
-    rare_words: int
+    listed: np.ndarray
+
+    def emissions(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities in each state of the listed words that have these expected counts."""
+        counts, census = counts.astype(float), self.census
+        total = self.listed + census.prior(census.tokens, census.symbols)[LISTED]
+        return (counts + census.prior(counts.sum(axis=1, keepdims=True))) * self.hmm.emissions[LISTED] / total
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A fitted model, with two written tables.
+
+    ``vocabulary`` has each ``word`` with its ``occurrences``, ``shard`` and ``slot``, and ``emitted`` has for each
+    ``shard`` the ``vectors`` of its slots: how often each state is expected to have emitted the word.
+    """
+
+    states: States
+    vocabulary: DataFrame
+    emitted: DataFrame
+    shards: int
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, states: int = 8, iterations: int = 4, common_words: int = MAX_COMMON_WORDS
+        cls, docs: DataFrame, states: int = 8, iterations: int = 4, least_count: int = 3, block_bytes: int = BLOCK_BYTES
     ) -> LanguageModel:
         """Count the words of all texts, and train by Baum-Welch on every whole text in each iteration.
 
-        A null or empty text is just an end, and repeated rows all count. Without any text the model knows
-        only unseen words and the end, and takes them to be equally likely.
+        A word is listed from ``least_count`` occurrences on. ``block_bytes`` changes only the plan. A null or empty
+        text is just an end, and repeated rows all count. Without any text the model knows only unseen words and the
+        end, and takes them to be equally likely.
         """
-        counts = Scratch(docs.sparkSession).materialize(_word_counts(docs))
-        order = F.desc("occurrences"), "word"
-        common = counts.filter(_CAN_BE_COMMON).orderBy(*order).limit(min(common_words, MAX_COMMON_WORDS)).toArrow()
-        distinct, occurrences = counts.selectExpr("count(*)", "coalesce(sum(occurrences), 0)").first()
-        common_counts = common["occurrences"].to_numpy()
-        symbol_counts = np.append(common_counts, [occurrences - common_counts.sum(), docs.count()])
-        alphabet = Alphabet(common["word"].combine_chunks(), symbol_counts)
-        return cls(alphabet, _train(docs, alphabet, states, iterations), counts, distinct - len(common))
-
-    def score(self, docs: DataFrame) -> DataFrame:
+        kept = Scratch(docs.sparkSession)
+        with _freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as work:
+            blocks = Blocks.of(docs.select("text"), work, block_bytes)
+            vocabulary = kept.materialize(blocks.vocabulary(least_count))
+            census = _census(vocabulary, blocks.texts.count())
+            found = work.materialize(blocks.look_up(vocabulary).drop("occurrences"))
+
+            emitted, totals = _summed(_first_counts(vocabulary, states), states, kept)
+            model = States(census, HiddenMarkovModel.guess(census.tokens + census.symbols, states), totals[-1])
+            for left in reversed(range(iterations)):
+                counts = blocks.with_vectors(found, emitted, states).applyInArrow(_counter(model), ADDENDS)
+                emitted, totals = _summed(counts, states, work if left else kept)
+                hmm = model.hmm.reestimated(totals.ravel(), census.prior(census.tokens, census.symbols))
+                model = States(census, hmm, totals[-1])
+        return cls(model, vocabulary, emitted, blocks.shards)
+
+    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row per document, repeated or not, with its ``doc_id`` and these columns; others are not read.
 
         - ``n_tokens``, and ``n_known``: those that occur in training. A null or empty text has one, the end;
@@ -89,94 +127,110 @@ class LanguageModel:
         - ``score``: the exact log10 probability of the whole text under the hidden Markov model;
         - ``perplexity``: the same per token, as ten to the power of minus that.
         """
-        model = docs.sparkSession.sparkContext.broadcast((self.alphabet, self.hmm))
-        columns = "n_tokens bigint, common_known bigint, common_logs double, path_score double, rare array<string>"
-        measured = annotate(docs.select("doc_id", "text"), columns, lambda: lambda texts: _measure(*model.value, texts))
-        numbered = derive(measured.drop("text"), row="monotonically_increasing_id()")
-        measured = Scratch(docs.sparkSession).materialize(numbered)
-        known = lookup(project(measured, "row", word="explode(rare)"), self.word_counts, ["word"], "inner")
-        # Whole numbers add up to the same total in any order.
-        logs = "CAST(sum(CAST(log10(occurrences + 1) * 1e10 + 0.5 AS bigint)) AS double) / 1e10"
-        rare = aggregate(known, ["row"], rare_known="count(*)", rare_logs=logs)
-
-        counts = self.alphabet.counts
-        tokens = int(counts.sum())
-        distinct = len(self.alphabet.words) + self.rare_words + bool(counts[-1])
-        rare_total = int(counts[self.alphabet.rare]) + self.rare_words + 1
-        scored = project(
-            derive(measured, n_rare="size(rare)").drop("rare").join(rare, "row", "left"),
-            "doc_id",
-            "n_tokens",
-            n_known="common_known + coalesce(rare_known, 0)",
-            train_tokens=f"{tokens}L",
-            base_score=f"common_logs + coalesce(rare_logs, 0) - n_tokens * {math.log10(tokens + distinct + 1)}D",
-            score=f"path_score + coalesce(rare_logs, 0) - n_rare * {math.log10(rare_total)}D",
-        )
+        scratch, model = Scratch(docs.sparkSession), self.states
+        with _freeing_shuffles(docs.sparkSession):
+            blocks = Blocks.of(docs.select("doc_id", "text"), scratch, block_bytes, self.shards)
+            found = scratch.materialize(blocks.look_up(self.vocabulary))
+        layout = f"doc_id {docs.select('doc_id').dtypes[0][1]}, {_SCORES}"
+        grouped = blocks.with_vectors(found, self.emitted, len(model.listed))
+        scored = grouped.applyInArrow(lambda texts, words: _Block(model, texts, words).scores(), layout)
         return derive(scored, perplexity="pow(10, -score / n_tokens)")
 
 
-def _tokenize(texts: pa.Array) -> Words:
-    return Words.of(pc.ascii_lower(texts))
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """Each word's occurrences. A slice sends one row for a word, however frequent it is."""
-    ship_package(docs.sparkSession)
-
-    def count_slices(batches):
-        for batch in batches:
-            for words in map(_tokenize, slices(batch.column(0))):
-                yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.ids)})
-
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count_slices, "word string, occurrences bigint")
-    return aggregate(partial, ["word"], occurrences="sum(occurrences)")
-
-
-def _train(docs: DataFrame, alphabet: Alphabet, states: int, iterations: int) -> HiddenMarkovModel:
-    """Write the texts' symbols once. In each iteration the tasks' expected counts are summed into a new model."""
-    shared = docs.sparkSession.sparkContext.broadcast(alphabet)
-
-    def encode_texts(texts: pa.Array) -> list[list[bytes]]:
-        symbols, lengths = shared.value.encode(_tokenize(texts))
-        return [[sequence.tobytes() for sequence in np.split(symbols, np.cumsum(lengths)[:-1])]]
+class _Block:
+    """A block's texts, with a hidden Markov model of just the words that they hold."""
 
-    frequencies = (alphabet.counts + 1) / (alphabet.counts + 1).sum()
-    prior = 0.05 + 100 * frequencies
-    hmm = HiddenMarkovModel.guess(frequencies, states)
-    with Scratch(docs.sparkSession) as scratch:
-        encoded = annotate(docs.select("text"), "symbols binary", lambda: encode_texts).select("symbols")
+    def __init__(self, model: States, texts: pa.Table, words: pa.Table):
+        self._census = model.census
+        self._words = words.sort_by("shard")
         # A slice takes as many steps as its longest text, so texts of like length go together.
-        encoded = scratch.materialize(encoded).sortWithinPartitions(F.length("symbols"))
-        for _ in range(iterations):
-            hmm = hmm.reestimated(_expected_counts(encoded, hmm), prior)
-    return hmm
-
-
-def _expected_counts(encoded: DataFrame, hmm: HiddenMarkovModel) -> np.ndarray:
-    shared = encoded.sparkSession.sparkContext.broadcast(hmm)
-
-    def count_slice(sequences: pa.Array) -> np.ndarray:
-        lengths = pc.binary_length(sequences).to_numpy() // SYMBOL_TYPE.itemsize
-        symbols = np.frombuffer(b"".join(as_bytes(sequences)), SYMBOL_TYPE)
-        return shared.value.expected_counts(Lockstep.of(symbols, lengths))
-
-    counts = sum_arrays(encoded, count_slice, hmm.size)
-    shared.unpersist()
-    return counts
-
-
-def _measure(alphabet: Alphabet, hmm: HiddenMarkovModel, texts: pa.Array) -> list:
-    """All that can be said about texts without the rare words' counts, and those words."""
-    words = _tokenize(texts)
-    symbols, lengths = alphabet.encode(words)
-    batch = Lockstep.of(symbols, lengths)
-    counts = np.where(np.arange(len(alphabet.counts)) == alphabet.rare, 0, alphabet.counts)
-    is_rare = symbols[symbols <= alphabet.rare] == alphabet.rare
-    rare_words = words.distinct.take(words.ids[is_rare]).cast(pa.string())
-    return [
-        lengths,
-        np.bincount(batch.owners, (counts > 0)[batch.symbols]).astype(np.int64),
-        np.bincount(batch.owners, np.log10(counts + 1)[batch.symbols]),
-        hmm.log10_likelihoods(batch),
-        pa.ListArray.from_arrays(starts_of(is_rare)[words.bounds].astype(np.int32), rare_words),
-    ]
+        self._texts = texts.take(np.argsort(lengths(texts["places"]), kind="stable"))
+        self._listed = unpack(self._words["slots"], PLACE) >= 0
+        self._symbols = np.where(self._listed, LISTED - 1 + np.cumsum(self._listed), RARE)
+        counts = unpack(self._words["vectors"], WEIGHT).reshape(-1, len(model.listed))
+        emissions = np.vstack([model.hmm.emissions[:LISTED], model.emissions(counts)])
+        self._hmm = HiddenMarkovModel(model.hmm.initial, model.hmm.transitions, emissions)
+
+    def expected_counts(self) -> pa.Table:
+        """Addends for the shards of the listed words, and for the totals."""
+        states = len(self._hmm.initial)
+        counts = sum(self._hmm.expected_counts(batch) for batch in self._batches()).reshape(-1, states)
+        totals, emitted = np.split(counts, [1 + states + LISTED])
+        slots, cuts = filled_slots(self._words)
+        by_shard = addends(self._words["shard"].to_numpy(), slots, emitted, cuts)
+        totals = np.vstack([totals, emitted.sum(axis=0)])
+        return pa.concat_tables([by_shard, addends([_TOTALS], np.arange(len(totals)), totals)])
+
+    def scores(self) -> pa.Table:
+        """Each text's id and scores."""
+        tokens, distinct = self._census.tokens, self._census.distinct
+        places, n_words = unpack(self._texts["places"], PLACE), lengths(self._texts["places"]).astype(np.int64)
+        owners = np.repeat(np.arange(len(n_words)), n_words)
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, values[places], len(n_words))
+
+        logs = np.log10(unpack(self._words["occurrences"], COUNT) + 1)
+        among_rare = np.where(self._listed, 0, logs - np.log10(tokens[RARE] + distinct[RARE] + 1))
+        base_divisor = np.log10(tokens.sum() + distinct.sum() + 1)
+        columns = {
+            "doc_id": self._texts["doc_id"],
+            "n_tokens": n_words + 1,
+            "n_known": per_text(logs > 0).astype(np.int64) + distinct[END],
+            "train_tokens": np.full(len(n_words), tokens.sum()),
+            "base_score": per_text(logs) + np.log10(tokens[END] + 1) - (n_words + 1) * base_divisor,
+            "score": np.concatenate(list(map(self._hmm.log10_likelihoods, self._batches()))) + per_text(among_rare),
+        }
+        return pa.table(columns)
+
+    def _batches(self) -> Iterator[Lockstep]:
+        for places in slices(self._texts["places"].combine_chunks()):
+            n_words = lengths(places)
+            yield Lockstep.of(np.insert(self._symbols[unpack(places, PLACE)], np.cumsum(n_words), END), n_words + 1)
+
+
+def _counter(model: States) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda texts, words: _Block(model, texts, words).expected_counts()
+
+
+def _census(vocabulary: DataFrame, texts: int) -> Census:
+    tokens, distinct = np.zeros((2, 3), np.int64)
+    tokens[END], distinct[END] = texts, texts > 0
+    kind = f"if(slot < 0, {RARE}, {LISTED}) AS kind"
+    for row in aggregate(vocabulary, [kind], tokens="sum(occurrences)", words="count(*)").collect():
+        tokens[row.kind], distinct[row.kind] = row.tokens, row.words
+    return Census(tokens, distinct)
+
+
+def _first_counts(vocabulary: DataFrame, states: int) -> DataFrame:
+    """A start for training: each word's occurrences, dealt unevenly to the states by hashes of its spelling."""
+    draws = {f"draw{state}": f"xxhash64(word, {state}) & 4294967295" for state in range(states)}
+
+    def deal(words: pa.Table) -> pa.Table:
+        shares = (np.column_stack([words[name].to_numpy() for name in draws]) / 2**32) ** 6 + 1e-3
+        counts = words["occurrences"].to_numpy()[:, None] * shares / shares.sum(axis=1, keepdims=True)
+        total = addends([_TOTALS], np.array([1 + states + LISTED]), counts.sum(axis=0, keepdims=True))
+        return pa.concat_tables([addends(words["shard"].to_numpy()[:1], words["slot"].to_numpy(), counts), total])
+
+    listed = project(vocabulary.filter("slot >= 0"), "shard", "slot", "occurrences", **draws)
+    return listed.groupBy("shard").applyInArrow(deal, ADDENDS)
+
+
+def _summed(counts: DataFrame, states: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray]:
+    """The written sums for the words, and the totals: a row of starts, one of moves per state, and one per kind."""
+    sums = scratch.materialize(sum_vectors(counts, states))
+    totals = np.zeros((1 + states + 3, states))
+    for row in sums.filter(f"shard = {_TOTALS}").collect():
+        totals += np.frombuffer(row.vectors, WEIGHT).reshape(totals.shape)
+    return sums.filter(f"shard <> {_TOTALS}"), totals
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each statement's shuffle files as it ends, so that those of all iterations never pile up."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)

@@ -128,7 +128,7 @@ def annotate(docs: DataFrame, columns: str, make_kernel: Callable[[], Kernel], t
 
     Nothing is shuffled, and only the text crosses into Python.
     """
-    _prepare(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     schema = StructType.fromDDL(columns)
     fields = list(to_arrow_type(schema))
 
@@ -153,7 +153,7 @@ def sum_arrays(values: DataFrame, partial: Callable[[pa.Array], np.ndarray], siz
     Each task sends one sum, however much it read. Other tasks add those up strip by strip, so only a
     single array is collected.
     """
-    _prepare(values.sparkSession)
+    prepare_session(values.sparkSession)
 
     def strips(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         for start, total in totals.items():
@@ -182,7 +182,8 @@ def sum_arrays(values: DataFrame, partial: Callable[[pa.Array], np.ndarray], siz
     return result
 
 
-def _prepare(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches that go to Python unless the session has its own bound."""
     ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

@@ -11,10 +11,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from feedmart.llm import language_model
 from feedmart.llm.hmm import HiddenMarkovModel, Lockstep
 from feedmart.llm.language_model import LanguageModel
 from feedmart.llm.queries import language_model_scores
-from tests.builders import configured, rows_of
+from feedmart.llm.word_blocks import WEIGHT
+from tests.builders import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 
 END = ""
@@ -70,29 +72,62 @@ def test_each_iteration_raises_the_likelihood(hmm, batch):
     assert all(before < after for before, after in pairwise(totals))
 
 
-def test_odd_rows_get_exact_scores_from_common_and_rare_words_under_any_partitioning(spark):
+def emissions_of(model):
+    """The probabilities by state of each listed word, of the end, and under None of the rare words together."""
+    kinds = model.states.hmm.emissions
+    shards = {
+        row.shard: model.states.emissions(np.frombuffer(row.vectors, WEIGHT).reshape(-1, kinds.shape[1]))
+        for row in model.emitted.collect()
+    }
+    listed = model.vocabulary.filter("slot >= 0").toArrow().to_pylist()
+    others = {END: kinds[language_model.END], None: kinds[language_model.RARE]}
+    return {row["word"]: shards[row["shard"]][row["slot"]] for row in listed} | others
+
+
+def test_odd_rows_get_exact_scores_from_listed_and_rare_words_under_any_plan(spark):
     random = Random(1)
     training = [*ODD_TEXTS, *(prose(random, 80) for _ in range(60))]
     texts = [*ODD_TEXTS, "x", "never seen", prose(random, 300), LONG_TEXT]
-    sizes = {"states": 3, "iterations": 2, "common_words": 40}
-    model = LanguageModel.fit(with_clashes(documents(spark, training), "symbols"), **sizes)
-    found = rows_of(model.score(with_clashes(documents(spark, texts), "rare", "score")), "doc_id", *BASE, "score")
+    model = LanguageModel.fit(with_clashes(documents(spark, training), "places", "block"), states=3, iterations=2)
+    found = rows_of(model.score(with_clashes(documents(spark, texts), "shard", "score")), "doc_id", *BASE, "score")
     assert [row[1:-1] for row in found] == base_scores(texts, training)
 
-    symbols = {word: symbol for symbol, word in enumerate(model.alphabet.words.to_pylist())} | {END: 41}
-    rare = Counter(token for text in training for token in tokens_of(text) if token not in symbols)
+    emissions, hmm = emissions_of(model), model.states.hmm
+    assert sum(emissions.values()) == pytest.approx([1, 1, 1])
+    rare = Counter(token for text in training for token in tokens_of(text) if token not in emissions)
+    assert max(rare.values()) == 2
     for text, row in zip(texts[:-1], found[:-1], strict=True):
-        logs = np.log(model.hmm.initial)
+        logs = np.log(hmm.initial)
         for token in tokens_of(text):
-            share = 1 if token in symbols else (rare[token] + 1) / (rare.total() + len(rare) + 1)
-            emitted = logs + np.log(share * model.hmm.emissions[symbols.get(token, 40)])
-            logs = np.logaddexp.reduce(emitted[:, None] + np.log(model.hmm.transitions), axis=0)
+            chances = emissions.get(token, emissions[None] * (rare[token] + 1) / (rare.total() + len(rare) + 1))
+            logs = np.logaddexp.reduce((logs + np.log(chances))[:, None] + np.log(hmm.transitions), axis=0)
         assert row[-1] == pytest.approx(np.logaddexp.reduce(logs) / math.log(10))
     assert -5 * 200_000 < found[-1][-1] < -200_000
 
-    with configured(spark, files_maxPartitionBytes="2k"):
-        again = LanguageModel.fit(documents(spark, training).repartition(7), **sizes)
-    assert again.hmm.emissions == pytest.approx(model.hmm.emissions)
+    again = LanguageModel.fit(documents(spark, training).repartition(7), states=3, iterations=2, block_bytes=2_000)
+    assert again.shards > 10 * model.shards
+    scores = rows_of(again.score(documents(spark, texts), block_bytes=2_000), "doc_id", *BASE, "score")
+    assert np.array(scores) == pytest.approx(np.array(found))
+
+
+def test_an_iteration_over_seventy_thousand_listed_words_equals_one_in_memory(spark):
+    random = Random(2)
+    words = [f"w{number}" for number in range(70_000)] + ["long" * 50]
+    texts = [" ".join(words[start::500] + [prose(random, 20)]) for start in range(500)]
+    sizes = {"states": 2, "least_count": 1, "block_bytes": 100_000}
+    before, after = (LanguageModel.fit(documents(spark, texts), iterations=count, **sizes) for count in (0, 1))
+    emissions, learned = emissions_of(before), emissions_of(after)
+    assert learned.keys() >= set(words)
+
+    symbols = {token: symbol for symbol, token in enumerate(emissions)}
+    sequences = [[symbols[token] for token in tokens_of(text)] for text in texts]
+    start = before.states.hmm
+    whole = HiddenMarkovModel(start.initial, start.transitions, np.array(list(emissions.values())))
+    counts = whole.expected_counts(Lockstep.of(np.concatenate(sequences), np.array(list(map(len, sequences)))))
+    seen = np.bincount(np.concatenate(sequences), minlength=len(symbols)) + 1
+    expected = whole.reestimated(counts, 0.05 + 100 * seen / seen.sum())
+    np.testing.assert_allclose([learned[token] for token in symbols], expected.emissions, rtol=1e-5)
+    np.testing.assert_allclose(after.states.hmm.transitions, expected.transitions, rtol=1e-5)
 
 
 def test_a_model_of_no_text_scores_every_row_even_without_ids(spark):
