@@ -1,54 +1,49 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document
-is compressed with both; its *saving* is the number of bytes by which the toxic dictionary does better,
-and its *cost* is the number that it adds, with that dictionary, to an empty window. A calibrated curve
-turns the numbers of windows that reach each threshold of saving and of cost into a score.
-
-Labels mark whole documents, but most of a toxic document is ordinary prose, and dictionaries trained
-on whole documents come out alike. So the toxic one is trained on just those windows of the toxic
-documents that are characteristic of them.
+One zstandard dictionary is trained on toxic text and one on ordinary text. A document is cut into windows of
+several words, and each is compressed with both; its *saving* is the number of bytes by which the toxic
+dictionary does better. A curve, calibrated out of fold, turns the numbers of windows that reach each threshold
+of saving into a score.
+
+Labels mark whole documents, but most of a toxic document is ordinary prose, and dictionaries trained on whole
+documents come out alike. So :mod:`feedmart.llm.segments` first picks the stretches on which they are to differ.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from feedmart.llm.tasks import Kernel, annotate, slices
+from feedmart.llm.segments import LEAST_MATCH, look_alikes, telling_stretches
+from feedmart.llm.tasks import Kernel, annotate
 from feedmart.llm.training import Calibration, Sample, SampleBound, bounded_sample, labelled_texts
 from feedmart.llm.words import Words, as_bytes, plain
 from feedmart.sources.scratch import Scratch
 
 LEVEL = 6
 DICTIONARY_BYTES = 1 << 16
-
-# Matches of fewer bytes are syllables, which both dictionaries hold by chance.
-LEAST_MATCH = 5
+CALIBRATION_FOLDS = 3
 
 # The savings, in bytes, from which windows are counted.
 SAVINGS = np.arange(1, 9)
 
-# The costs up to which windows with any saving are counted. An insult that resembles an ordinary word saves
-# little, but costs next to nothing because the toxic dictionary holds all of it.
-COSTS = np.arange(4)
+# A longer run without a space counts as several words, so that every window stays within the dictionaries' reach.
+WORD_BYTES = 256
 
-# A word is characteristic only if it is this many times as frequent in toxic documents as in the others.
-LEAST_LIFT = 10
+# A text is taken to have this many more windows, so that one chance match does not condemn a short one.
+PRIOR_WINDOWS = 16
 
 # Zstandard stores a short block raw unless it gains a few bytes, which would hide small savings.
 # This filler always gains that much, and costs the same with both dictionaries.
-_FILLER = bytes(24)
+FILLER = bytes(24)
 
-_REMEMBERED_WINDOWS = 1 << 18
-
-# A window's two lengths are the digits of one number in this base, which numpy gathers faster than pairs.
-_LENGTH_BASE = 1 << 32
+# The trainer copies segments of this size. Shorter ones would often end in the middle of a stretch.
+_SEGMENT_BYTES = 1_000
 
 
 @dataclass(frozen=True)
@@ -59,6 +54,13 @@ class Dictionaries:
     ordinary: bytes
     window_words: int
 
+    @classmethod
+    def train(cls, texts: list[bytes], labels: np.ndarray, window_words: int) -> Dictionaries:
+        """Train on the stretches that set the toxic texts apart, and on the ordinary texts' that resemble them."""
+        ordinary, toxic = ([texts[row] for row in np.flatnonzero(labels == label)] for label in (0, 1))
+        telling = telling_stretches(toxic, ordinary, room=DICTIONARY_BYTES // 4)
+        return cls(_train(telling), _train(look_alikes(telling, toxic, ordinary)), window_words)
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -69,35 +71,44 @@ class ToxicityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), window_words: int = 1
+        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), window_words: int = 6
     ) -> ToxicityClassifier:
         """Learn from a sample, within ``bound``, of the documents that ``labels`` (doc_id, label) marks 0 or 1.
 
-        Windows slide word by word. Those of one word suit abuse that is scattered through ordinary prose;
-        longer ones suit phrases. Without labels every score is 0.5, and with one class it leans towards that.
+        The curve is fitted to savings from dictionaries that have not seen the text. Copies and edits of a text
+        count once. Without labels every score is 0.5, and with one class it leans towards that.
         """
         with Scratch(docs.sparkSession) as scratch:
-            sample = bounded_sample(labelled_texts(docs, labels, scratch), bound)
-        dictionaries = train_dictionaries(sample, window_words)
-        meter = SavingsMeter(dictionaries)
-        prior = np.concatenate([[0.0], SAVINGS > 2, np.zeros(len(COSTS))])
-        counts = np.vstack([np.empty((0, len(prior))), *(meter.measure(texts)[0] for texts in slices(sample.texts))])
-        return cls(dictionaries, Calibration.fit(np.log1p(counts), sample, prior * sample.labels.any(), stiffness=0.1))
+            return cls.of(bounded_sample(labelled_texts(docs, labels, scratch), bound), window_words)
+
+    @classmethod
+    def of(cls, sample: Sample, window_words: int) -> ToxicityClassifier:
+        """Learn from a sample that has been drawn already."""
+        sample = _without_copies(sample)
+        texts = spaced(sample.texts)
+        folds = np.arange(len(texts)) % CALIBRATION_FOLDS
+        measures = np.zeros((len(texts), 2 + len(SAVINGS)))
+        for fold in range(CALIBRATION_FOLDS):
+            others = Dictionaries.train(texts, np.where(folds == fold, -1, sample.labels), window_words)
+            measures[folds == fold] = SavingsMeter(others).measure(texts[fold::CALIBRATION_FOLDS])[0]
+        prior = np.append([0.0, 1.0], SAVINGS <= 3) * sample.labels.any()
+        calibration = Calibration.fit(measures, sample, prior, stiffness=0.02)
+        return cls(Dictionaries.train(texts, sample.labels, window_words), calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of label 1, and the first ``worst_window`` with its ``worst_saving``.
 
-        All windows of the text count, without case and punctuation, and nothing else does. A text that is
-        null or has no word gets the curve's intercept and no window. Nothing is shuffled. Other columns
-        stay, unless they have these names.
+        All windows of the text count, without case and punctuation, and nothing else does, so repeated rows
+        tie. A text that is null or has no word is scored as one without savings, and has no window. Nothing is
+        shuffled. Other columns stay, unless they have these names.
         """
 
         def make_kernel() -> Kernel:
             meter = SavingsMeter(self.dictionaries)
 
             def score_texts(texts: pa.Array) -> tuple:
-                counts, *worst = meter.measure(texts)
-                return self.calibration.probabilities(np.log1p(counts)), *worst
+                measures, *worst = meter.measure(spaced(texts))
+                return self.calibration.probabilities(measures), *worst
 
             return score_texts
 
@@ -105,95 +116,65 @@ class ToxicityClassifier:
 
 
 class SavingsMeter:
-    """Compresses windows with both dictionaries, and remembers the lengths of the latest."""
+    """Compresses windows with both dictionaries."""
 
     def __init__(self, dictionaries: Dictionaries):
-        toxic, ordinary = _compressor(dictionaries.toxic), _compressor(dictionaries.ordinary)
-
-        def both_lengths(window: bytes) -> int:
-            block = b" %b %b" % (window, _FILLER)
-            return len(toxic.compress(block)) * _LENGTH_BASE + len(ordinary.compress(block))
+        self._compressors = compressor(dictionaries.toxic), compressor(dictionaries.ordinary)
+        word = b"[^ ]{1,%d}+" % WORD_BYTES
+        self._window = re.compile(b"%b(?: ?%b){0,%d}+" % (word, word, dictionaries.window_words - 1))
 
-        self._both_lengths = lru_cache(_REMEMBERED_WINDOWS)(both_lengths)
-        self._empty_length = min(divmod(both_lengths(b""), _LENGTH_BASE))
-        self._window_words = dictionaries.window_words
+    def measure(self, texts: list[bytes]) -> tuple[np.ndarray, list, list]:
+        """Per spaced text: its measures, its worst window, and that one's saving.
 
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, list, list]:
-        """Per text: its windows in all and at each threshold, its worst window, and that one's saving."""
-        counts = np.zeros((len(texts), 1 + len(SAVINGS) + len(COSTS)))
+        The measures are the logs of its windows, of the bytes that they save, and of those that reach each threshold.
+        """
+        counts = np.zeros((len(texts), 2 + len(SAVINGS)))
         worst_windows, worst_savings = [None] * len(texts), [None] * len(texts)
-        for row, text in enumerate(as_bytes(plain(texts))):
-            if windows := _windows(text, self._window_words):
-                lengths = np.fromiter(map(self._both_lengths, windows), np.int64, len(windows))
-                toxic, ordinary = np.divmod(lengths, _LENGTH_BASE)
-                savings, costs, saves = ordinary - toxic, toxic - self._empty_length, ordinary > toxic
-                reached = np.hstack([savings[saves, None] >= SAVINGS, costs[saves, None] <= COSTS])
-                counts[row] = len(windows), *reached.sum(axis=0)
+        for row, text in enumerate(texts):
+            if windows := self._window.findall(text):
+                blocks = [b" %b %b" % (window, FILLER) for window in windows]
+                toxic, ordinary = (np.fromiter(map(len, map(one.compress, blocks)), int) for one in self._compressors)
+                savings = ordinary - toxic
+                counts[row] = len(windows), savings.clip(0).sum(), *(savings[:, None] >= SAVINGS).sum(axis=0)
                 worst = int(savings.argmax())
-                worst_windows[row], worst_savings[row] = windows[worst].decode(), int(savings[worst])
-        return counts, worst_windows, worst_savings
-
-
-def train_dictionaries(sample: Sample, window_words: int) -> Dictionaries:
-    """Train on the ordinary texts, and on the toxic texts' windows that hold a characteristic word."""
-    texts = plain(sample.texts)
-    marked = characteristic_words(Words.of(texts), sample.labels)
-    toxic = [
-        [window for window in dict.fromkeys(_windows(text, window_words)) if not marked.isdisjoint(window.split())]
-        for text in as_bytes(texts.filter(pa.array(sample.labels == 1)))
-    ]
-    room = 4 * sum(len(window) + 1 for window in set().union(*toxic))
-    ordinary = [b" ".join(text.split()) for text in as_bytes(texts.filter(pa.array(sample.labels == 0)))]
-    toxic_dictionary = _train([b" %b " % b" ".join(windows) for windows in toxic if windows], room)
-    return Dictionaries(toxic_dictionary, _train([text for text in ordinary if text], DICTIONARY_BYTES), window_words)
-
-
-def characteristic_words(words: Words, labels: np.ndarray) -> set[bytes]:
-    """The words that occur in too many toxic texts, and too few others, for chance."""
-    size = len(words.distinct)
-    counted = _first_of_copies(words, labels)[words.owners]
-    pairs = np.sort(words.owners[counted] * size + words.ids[counted])
-    owners, ids = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(size, 1))
-    ordinary, toxic = (np.bincount(ids[labels[owners] == label], minlength=size) for label in (0, 1))
-    if not toxic.any() or not ordinary.any():
-        return set()
-    shares = np.maximum(toxic + ordinary, 1) / len(ids)
-    evidence = sum(counts * np.log(np.maximum(counts, 1) / counts.sum() / shares) for counts in (toxic, ordinary))
-    lifted = toxic / toxic.sum() > LEAST_LIFT * ordinary / ordinary.sum()
-    # The more words are tried, the higher the log-likelihood ratio that one of them reaches by luck.
-    return set(as_bytes(words.distinct.filter(pa.array(lifted & (evidence >= 0.7 * np.log(size))))))
-
-
-def _first_of_copies(words: Words, labels: np.ndarray) -> np.ndarray:
-    """Marks one text per label and least four-word hash, lest a much-edited text make all its words look toxic."""
-    least = np.iinfo(np.uint64).max - np.arange(len(labels), dtype=np.uint64)
-    np.minimum.at(least, *words.gram_hashes(words.hashes(), 4))
-    firsts = np.unique(np.column_stack([least, labels.astype(np.uint64)]), axis=0, return_index=True)[1]
-    return np.isin(np.arange(len(labels)), firsts)
-
-
-def _windows(text: bytes, width: int) -> list[bytes]:
-    """Each run of ``width`` words; a shorter text is one window."""
-    words = text.split()
-    if width == 1 or not words:
-        return words
-    return [b" ".join(words[start : start + width]) for start in range(max(1, len(words) - width + 1))]
+                worst_windows[row], worst_savings[row] = windows[worst].decode(errors="ignore"), int(savings[worst])
+        counts[:, 0] += PRIOR_WINDOWS
+        return np.log1p(counts), worst_windows, worst_savings
 
 
-def _train(samples: list[bytes], size: int) -> bytes:
-    """A dictionary of short segments. Samples that are too few for the trainer serve as they are."""
-    if len(samples) < 8 or sum(map(len, samples)) < 64:
-        return b" ".join(samples)[-DICTIONARY_BYTES:]
-    size = min(max(size, 512), DICTIONARY_BYTES)
-    return zstandard.train_dictionary(size, samples, k=32, d=6, split_point=1.0, level=LEVEL).as_bytes()
+def spaced(texts: pa.Array) -> list[bytes]:
+    """Texts without case and punctuation, and with one space before and after each word."""
+    return [b" ".join([b"", *words, b""]) if (words := text.split()) else b"" for text in as_bytes(plain(texts))]
 
 
-def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """Uses only a dictionary's content. Its entropy tables would make unmatched text cost more with one of the two."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
         LEVEL, source_size=64, dict_size=DICTIONARY_BYTES, min_match=LEAST_MATCH, write_content_size=False
     )
     if not dictionary:
         return zstandard.ZstdCompressor(compression_params=parameters)
-    content = zstandard.ZstdCompressionDict(dictionary)
+    # No match can start in the last eight bytes.
+    content = zstandard.ZstdCompressionDict(dictionary + b"\n" * 8, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
+
+
+def _without_copies(sample: Sample) -> Sample:
+    """One text per label and least four-word hash, lest a much-edited text make all of its prose look toxic."""
+    words = Words.of(plain(sample.texts))
+    least = np.iinfo(np.uint64).max - np.arange(len(sample.labels), dtype=np.uint64)
+    np.minimum.at(least, *words.gram_hashes(words.hashes(), 4))
+    firsts = np.sort(np.unique(np.column_stack([least, sample.labels.astype(np.uint64)]), axis=0, return_index=True)[1])
+    return Sample(sample.texts.take(firsts), sample.labels[firsts], sample.weights[firsts])
+
+
+def _train(stretches: list[bytes]) -> bytes:
+    """A dictionary with room for all the stretches. They are repeated if they are too few for the trainer."""
+    if not stretches:
+        return b""
+    samples = [stretch + b"\n" for stretch in stretches]
+    size = min(max(2 * _SEGMENT_BYTES, 16 * sum(map(len, set(stretches)))), DICTIONARY_BYTES)
+    samples *= 1 + size // sum(map(len, samples))
+    trained = zstandard.train_dictionary(size, samples, k=_SEGMENT_BYTES, d=LEAST_MATCH, split_point=1.0, level=LEVEL)
+    return trained.as_bytes()

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
+from itertools import batched
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
-from feedmart.llm import training
+from feedmart.llm import toxicity, training
 from feedmart.llm.quality_classifier import QualityClassifier, log_count_ratios, solve_hinge_loss
 from feedmart.llm.queries import quality_scores, toxicity_scores
+from feedmart.llm.segments import look_alikes, telling_stretches
 from feedmart.llm.toxicity import SAVINGS, Dictionaries, SavingsMeter, ToxicityClassifier
 from feedmart.llm.training import SampleBound, bounded_sample, labelled_texts
 from feedmart.sources.scratch import Scratch
 from tests.builders import rows_of
-from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes
+from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 
 INSULTS = ["nincompoop", "jackwagon", "blockhead"]
 
@@ -75,6 +81,44 @@ def test_log_count_ratios_compare_smoothed_shares():
     assert ratios == pytest.approx([np.log((2 / 8) / (4 / 5)), np.log((6 / 8) / (1 / 5)), 0])
 
 
+def plain_slots(text):
+    """The slots of a text's n-grams of words and of shapes, one n-gram at a time."""
+    words, symbols = words_of(text), [code for code in range(128) if not chr(code).isalnum()]
+    shapes = []
+    for before, word in zip([None, *words], words, strict=False):
+        code = symbols.index(word.encode()[-1]) if word.encode()[-1] in symbols else len(symbols)
+        for flag in (word.islower(), word.isupper(), word.istitle(), word == before):
+            code = 2 * code + flag
+        shapes.append(code << 8)
+    spellings, slots = [xxhash.xxh3_64_intdigest(word.encode()) for word in words], set()
+    for values, width in ((spellings, 1), (spellings, 2), (shapes, 1), (shapes, 3)):
+        for start in range(len(values) - width + 1):
+            mixed = width
+            for value in values[start : start + width]:
+                mixed = (mixed ^ mixed >> 29 ^ value) * 0x9E3779B97F4A7C15 % 2**64
+            slots.add(mixed >> 44)
+    return slots
+
+
+def test_quality_margins_equal_plain_counting_of_n_grams(spark):
+    random = Random(7)
+    texts = [prose(random, 40) if n % 2 else prose(random, 30).title().replace(" ", "! ") for n in range(40)]
+    model = QualityClassifier.fit(documents(spark, texts), labels_of(spark, [n % 2 for n in range(40)]))
+    poor, good = (Counter(slot for text in texts[label::2] for slot in plain_slots(text)) for label in (0, 1))
+    seen = poor.keys() | good.keys()
+    balance = (poor.total() + len(seen)) / (good.total() + len(seen))
+    ratios = {slot: math.log(balance * (good[slot] + 1) / (poor[slot] + 1)) for slot in seen}
+
+    def plain_margin(text):
+        values = {slot: ratios[slot] for slot in plain_slots(text) & seen}
+        weighed = sum(value * float(model.weights[slot]) for slot, value in values.items())
+        return weighed / (math.hypot(*values.values()) or 1) + model.bias
+
+    tried = [None, "", "x", "same same SAME! naïve 漢字", *texts[:4], prose(random, 3000)]
+    margins = [margin for _, margin in rows_of(model.score(documents(spark, tried)), "doc_id", "margin")]
+    assert margins == pytest.approx(list(map(plain_margin, tried)), abs=1e-6)
+
+
 def test_quality_is_judged_in_unseen_words_and_odd_rows(spark):
     random = Random(2)
     spoil = [lambda text: text.upper().replace(" ", "!! "), lambda text: f"{text[:7].replace(' ', '')} " * 40]
@@ -91,7 +135,7 @@ def test_quality_is_judged_in_unseen_words_and_odd_rows(spark):
     assert all(0 <= score <= 1 and theirs == "theirs" for _, score, theirs in rows)
 
 
-@pytest.mark.parametrize("window_words", [1, 2])
+@pytest.mark.parametrize("window_words", [1, 2, 6])
 def test_insults_are_found_at_the_end_of_a_long_text_and_not_in_odd_rows(spark, window_words):
     random = Random(3)
     texts = [prose(random, random.randint(30, 900)) if n % 5 else insulting(random, 90 + n) for n in range(300)]
@@ -106,12 +150,59 @@ def test_insults_are_found_at_the_end_of_a_long_text_and_not_in_odd_rows(spark,
     assert others[1][1:] == others[2][1:] == (others[1][1], None)
 
 
-def test_an_insult_that_resembles_an_ordinary_word_is_told_by_its_cost():
-    toxic, ordinary = b"you are a blockhead and a jackwagon, they said", b"the old blockhouse stood by the river"
-    meter = SavingsMeter(Dictionaries(toxic, ordinary, window_words=1))
-    counts, _, _ = meter.measure(pa.array(["blockhead", "blockhouse", "jackwagonloadsmith"]))
-    assert counts[:, 1].tolist() == [1, 0, 1]
-    assert counts[:, 1 + len(SAVINGS) :].any(axis=1).tolist() == [True, False, False]
+def test_toxicity_scores_equal_compressing_each_window_in_turn(spark):
+    random = Random(4)
+    texts = [prose(random, 200) if n % 4 else insulting(random, 120) for n in range(200)]
+    model = ToxicityClassifier.fit(documents(spark, texts), labels_of(spark, [int(n % 4 == 0) for n in range(200)]))
+    toxic, ordinary = map(toxicity.compressor, (model.dictionaries.toxic, model.dictionaries.ordinary))
+
+    def plain_score(text):
+        windows = [" ".join(words) for words in batched(re.findall(r"\w+", text.lower()), 6)]
+        blocks = [f" {window} ".encode() + toxicity.FILLER for window in windows]
+        savings = [len(ordinary.compress(block)) - len(toxic.compress(block)) for block in blocks]
+        reached = [sum(saving >= least for saving in savings) for least in SAVINGS.tolist()]
+        saved = sum(max(saving, 0) for saving in savings)
+        measures = [*map(math.log1p, [len(windows) + toxicity.PRIOR_WINDOWS, saved, *reached]), 1]
+        worst = max(zip(windows, savings, strict=True), key=lambda pair: pair[1], default=(None, None))
+        return pytest.approx(1 / (1 + math.exp(-model.calibration.coefficients @ measures))), *worst
+
+    tied = "jackwagon 1 2 3 4 5 jackwagon 6 7 8 9 0"
+    tried = [tied, tied, "", "?!", "Naïve 漢字, BLOCKHEAD!", insulting(random, 90), f"{LONG_TEXT} nincompoop"]
+    scored = rows_of(model.score(documents(spark, tried)), "doc_id", "score", "worst_window", "worst_saving")
+    assert [row[1:] for row in scored] == list(map(plain_score, tried))
+    assert scored[0][2] == "jackwagon 1 2 3 4 5" and scored[-1][2].endswith("nincompoop")
+
+
+def test_an_insult_that_resembles_an_ordinary_word_saves_more_than_that_word():
+    random = Random(5)
+    labels = np.arange(200) % 4 == 0
+    texts = [f"{prose(random, 40)} {'blockhead' if toxic else 'blockhouse'} {prose(random, 40)}" for toxic in labels]
+    meter = SavingsMeter(Dictionaries.train(toxicity.spaced(pa.array(texts)), labels, window_words=6))
+    _, _, (insult, harmless) = meter.measure([b" what a blockhead you are ", b" what a blockhouse that is "])
+    assert insult >= 3 and harmless <= 1
+
+
+@pytest.mark.parametrize(
+    ("abuse", "expected"),
+    [
+        (lambda random: f" dunder{random.choice('aeiouxyz')}n ", " dunder"),
+        (lambda random: " go boil an egg ", " go boil an egg "),
+        (lambda random: "大笨蛋", "大笨蛋"),
+    ],
+)
+def test_stems_phrases_and_unspaced_scripts_are_telling(abuse, expected):
+    random = Random(6)
+    rare = [f"{prose(random, 30)}{abuse(random)}{prose(random, 30)}".encode() for _ in range(40)]
+    usual = [f"{prose(random, 30)} go egg an boil {prose(random, 30)}".encode() for _ in range(200)]
+    assert telling_stretches(rare, usual, room=1_000) == [expected.encode()] * 40
+    assert telling_stretches(rare, [], room=1_000) == telling_stretches([b""], usual, room=1_000) == []
+
+
+def test_a_quoted_insult_is_no_look_alike_but_a_common_word_within_one_is():
+    usual = [b" the blockhouse ", b" they said blockhead once ", b" lockhead ", b" pockhead "]
+    parts = look_alikes([b" blockhead "], [b" a blockhead "], usual)
+    assert b" blockh" in parts and max(map(len, parts)) == len(b" blockhead ") - 2
+    assert b"the end" in look_alikes([b"xthe end"], [b"xthe end", b"other"], [b"the end", b"in the end"])
 
 
 @pytest.mark.parametrize("classifier", [QualityClassifier, ToxicityClassifier])
