@@ -12,6 +12,9 @@ import numpy as np
 
 from feedmart.llm.words import starts_of
 
+# So few that their indices stay in the processor's cache.
+_SYMBOLS_AT_ONCE = 1 << 12
+
 
 @dataclass(frozen=True)
 class Lockstep:
@@ -37,6 +40,11 @@ class Lockstep:
         steps = [slice(*bounds) for bounds in pairwise(step_starts.tolist())]
         return cls(symbols[order].astype(np.intp), owners[order], steps, len(lengths))
 
+    def predecessors(self) -> np.ndarray:
+        """For each symbol after the first ones, the place of the one before it in its sequence."""
+        widths = np.array([step.stop - step.start for step in self.steps])
+        return np.arange(self.sequences, len(self.symbols)) - np.repeat(widths[:-1], widths[1:])
+
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
@@ -59,25 +67,33 @@ class HiddenMarkovModel:
 
     def log10_likelihoods(self, batch: Lockstep) -> np.ndarray:
         """For each sequence, the exact log10 of its probability, summed over all paths."""
-        return np.bincount(batch.owners, np.log10(self._forward(batch)[1]), batch.sequences)
-
-    def expected_counts(self, batch: Lockstep) -> np.ndarray:
-        """How often each parameter is expected to have been used for the sequences, as one flat array."""
-        forward, scales = self._forward(batch)
-        ahead = self.emissions[batch.symbols]
-        ahead /= scales[:, None]
-        backward = np.ones((batch.sequences, len(self.initial)))
-        moves, reverse = np.zeros_like(self.transitions), self.transitions.T.copy()
+        scales = self._forward(self.emissions.take(batch.symbols, axis=0), batch)
+        return np.bincount(batch.owners, np.log10(scales.ravel()), batch.sequences)
+
+    def expected_counts(self, batch: Lockstep, counts: np.ndarray | None = None) -> np.ndarray:
+        """How often each parameter is expected to have been used for the sequences, as one flat array.
+
+        If the ``counts`` of other sequences are given, these are added to them in place.
+        """
+        states, first = len(self.initial), batch.steps[0]
+        counts = np.zeros(self.size) if counts is None else counts
+        initial, moves, emitted = np.split(counts, [states, states + states**2])
+        ahead = self.emissions.take(batch.symbols, axis=0)
+        forward = ahead.copy()
+        ahead /= self._forward(forward, batch)
+        backward, reverse = np.ones_like(forward), self.transitions.T.copy()
         for step, earlier in pairwise(reversed(batch.steps)):
-            alive = backward[: step.stop - step.start]
-            evidence = ahead[step] * alive
-            moves += forward[earlier.start : earlier.start + len(alive)].T.dot(evidence)
-            forward[step] *= alive
-            evidence.dot(reverse, out=alive)
-        forward[batch.steps[0]] *= backward
-        emitted = np.column_stack([np.bincount(batch.symbols, state, len(self.emissions)) for state in forward.T])
-        initial = forward[batch.steps[0]].sum(axis=0)
-        return np.concatenate([initial, (moves * self.transitions).ravel(), emitted.ravel()])
+            evidence = ahead[step]
+            evidence *= backward[step]
+            evidence.dot(reverse, out=backward[earlier.start : earlier.start + len(evidence)])
+        moves += (forward.take(batch.predecessors(), axis=0).T @ ahead[first.stop :] * self.transitions).ravel()
+        forward *= backward
+        initial += forward[first].sum(axis=0, dtype=float)
+        for start in range(0, len(forward), _SYMBOLS_AT_ONCE):
+            part = slice(start, start + _SYMBOLS_AT_ONCE)
+            cells = batch.symbols[part, None] * states + np.arange(states)
+            np.add.at(emitted, cells.ravel(), forward[part].astype(float).ravel())
+        return counts
 
     def reestimated(self, counts: np.ndarray, prior_emissions: np.ndarray) -> HiddenMarkovModel:
         """The model that fits expected counts best, after small prior counts that keep every path possible."""
@@ -89,16 +105,16 @@ class HiddenMarkovModel:
             _shares(emitted.reshape(-1, states) + prior_emissions[:, None], axis=0),
         )
 
-    def _forward(self, batch: Lockstep) -> tuple[np.ndarray, np.ndarray]:
-        """At each symbol: the states' probabilities so far, and the symbol's probability given those before it."""
-        forward, scales = self.emissions[batch.symbols], np.empty((len(batch.symbols), 1))
-        expected, ones = np.tile(self.initial, (batch.sequences, 1)), np.ones((len(self.initial), 1))
+    def _forward(self, forward: np.ndarray, batch: Lockstep) -> np.ndarray:
+        """Turn each symbol's emissions into the states' probabilities so far. Gives its probability after the past."""
+        scales, ones = np.empty((len(forward), 1), forward.dtype), np.ones((len(self.initial), 1), forward.dtype)
+        expected = np.tile(self.initial, (batch.sequences, 1))
         for step in batch.steps:
             current = forward[step]
             current *= expected[: len(current)]
             current /= current.dot(ones, out=scales[step])
             expected = current.dot(self.transitions)
-        return forward, scales.ravel()
+        return scales
 
 
 def _shares(counts: np.ndarray, axis: int) -> np.ndarray:

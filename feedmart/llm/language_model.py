@@ -13,14 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.llm.hmm import HiddenMarkovModel, Lockstep
-from feedmart.llm.tasks import slices
 from feedmart.llm.word_blocks import (
     ADDENDS,
     BLOCK_BYTES,
@@ -34,6 +33,7 @@ from feedmart.llm.word_blocks import (
     sum_vectors,
     unpack,
 )
+from feedmart.llm.words import starts_of
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.sources.scratch import Scratch
 
@@ -43,10 +43,23 @@ RARE, END, LISTED = range(3)
 # The expected counts of starts, moves and kinds are summed like those of words, as a shard of their own.
 _TOTALS = -1
 
+# The recursions take about this many tokens at a time, or one longer text.
+_BATCH_TOKENS = 1 << 19
+
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@dataclass(frozen=True)
+class Training:
+    """A word is listed from ``least_count`` occurrences on. ``block_bytes`` changes only the plan."""
+
+    states: int = 8
+    iterations: int = 4
+    least_count: int = 3
+    block_bytes: int = BLOCK_BYTES
+
+
 @dataclass(frozen=True)
 class Census:
     """For each kind of token, how many the training texts hold, and how many different ones."""
@@ -72,11 +85,14 @@ class States:
     hmm: HiddenMarkovModel
     listed: np.ndarray
 
-    def emissions(self, counts: np.ndarray) -> np.ndarray:
+    def emissions(self, counts: np.ndarray, precision: type = np.float64) -> np.ndarray:
         """The probabilities in each state of the listed words that have these expected counts."""
-        counts, census = counts.astype(float), self.census
-        total = self.listed + census.prior(census.tokens, census.symbols)[LISTED]
-        return (counts + census.prior(counts.sum(axis=1, keepdims=True))) * self.hmm.emissions[LISTED] / total
+        counts, census = counts.astype(precision), self.census
+        if len(counts):
+            total = self.listed + census.prior(census.tokens, census.symbols)[LISTED]
+            counts += census.prior(counts @ np.ones((len(total), 1), precision)).astype(precision)
+            counts *= (self.hmm.emissions[LISTED] / total).astype(precision)
+        return counts
 
 
 @dataclass(frozen=True)
@@ -93,30 +109,15 @@ class LanguageModel:
     shards: int
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, states: int = 8, iterations: int = 4, least_count: int = 3, block_bytes: int = BLOCK_BYTES
-    ) -> LanguageModel:
+    def fit(cls, docs: DataFrame, training: Training = Training()) -> LanguageModel:
         """Count the words of all texts, and train by Baum-Welch on every whole text in each iteration.
 
-        A word is listed from ``least_count`` occurrences on. ``block_bytes`` changes only the plan. A null or empty
-        text is just an end, and repeated rows all count. Without any text the model knows only unseen words and the
-        end, and takes them to be equally likely.
+        A null or empty text is just an end, and repeated rows all count. Without any text the model knows
+        only unseen words and the end, and takes them to be equally likely.
         """
-        kept = Scratch(docs.sparkSession)
-        with _freeing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as work:
-            blocks = Blocks.of(docs.select("text"), work, block_bytes)
-            vocabulary = kept.materialize(blocks.vocabulary(least_count))
-            census = _census(vocabulary, blocks.texts.count())
-            found = work.materialize(blocks.look_up(vocabulary).drop("occurrences"))
-
-            emitted, totals = _summed(_first_counts(vocabulary, states), states, kept)
-            model = States(census, HiddenMarkovModel.guess(census.tokens + census.symbols, states), totals[-1])
-            for left in reversed(range(iterations)):
-                counts = blocks.with_vectors(found, emitted, states).applyInArrow(_counter(model), ADDENDS)
-                emitted, totals = _summed(counts, states, work if left else kept)
-                hmm = model.hmm.reestimated(totals.ravel(), census.prior(census.tokens, census.symbols))
-                model = States(census, hmm, totals[-1])
-        return cls(model, vocabulary, emitted, blocks.shards)
+        with Scratch(docs.sparkSession) as scratch:
+            blocks = Blocks.of(project(docs, "text", counted="true"), scratch, training.block_bytes)
+            return _train(blocks, training, scratch)[0]
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """One row per document, repeated or not, with its ``doc_id`` and these columns; others are not read.
@@ -127,35 +128,48 @@ class LanguageModel:
         - ``score``: the exact log10 probability of the whole text under the hidden Markov model;
         - ``perplexity``: the same per token, as ten to the power of minus that.
         """
-        scratch, model = Scratch(docs.sparkSession), self.states
+        scratch = Scratch(docs.sparkSession)
         with _freeing_shuffles(docs.sparkSession):
-            blocks = Blocks.of(docs.select("doc_id", "text"), scratch, block_bytes, self.shards)
-            found = scratch.materialize(blocks.look_up(self.vocabulary))
-        layout = f"doc_id {docs.select('doc_id').dtypes[0][1]}, {_SCORES}"
+            blocks = Blocks.of(project(docs, "doc_id", "text", counted="false"), scratch, block_bytes, self.shards)
+            return self._scores(blocks, scratch.materialize(blocks.look_up(self.vocabulary)))
+
+    @classmethod
+    def fit_and_score(cls, docs: DataFrame, learn_from: str, training: Training = Training()) -> DataFrame:
+        """Fit to the rows for which a SQL condition is true, and score all rows. Each text is split only once."""
+        scratch = Scratch(docs.sparkSession)
+        marked = project(docs, "doc_id", "text", counted=f"({learn_from}) IS TRUE")
+        blocks = Blocks.of(marked, scratch, training.block_bytes)
+        model, found = _train(blocks, training, scratch)
+        return model._scores(blocks, found)
+
+    def _scores(self, blocks: Blocks, found: DataFrame) -> DataFrame:
+        model, layout = self.states, f"doc_id {dict(blocks.texts.dtypes)['doc_id']}, {_SCORES}"
         grouped = blocks.with_vectors(found, self.emitted, len(model.listed))
-        scored = grouped.applyInArrow(lambda texts, words: _Block(model, texts, words).scores(), layout)
+        scored = grouped.applyInArrow(lambda texts, words: _Block(model, texts, words, np.float64).scores(), layout)
         return derive(scored, perplexity="pow(10, -score / n_tokens)")
 
 
 class _Block:
-    """A block's texts, with a hidden Markov model of just the words that they hold."""
+    """A block's texts, with a hidden Markov model of just the words that they hold, in the given precision."""
 
-    def __init__(self, model: States, texts: pa.Table, words: pa.Table):
+    def __init__(self, model: States, texts: pa.Table, words: pa.Table, precision: type):
         self._census = model.census
         self._words = words.sort_by("shard")
-        # A slice takes as many steps as its longest text, so texts of like length go together.
-        self._texts = texts.take(np.argsort(lengths(texts["places"]), kind="stable"))
+        # A batch takes as many steps as its longest text, so texts of like length go together.
+        self._texts = texts.take(np.argsort(-lengths(texts["places"]), kind="stable"))
         self._listed = unpack(self._words["slots"], PLACE) >= 0
-        self._symbols = np.where(self._listed, LISTED - 1 + np.cumsum(self._listed), RARE)
+        self._symbols = np.where(self._listed, LISTED - 1 + np.cumsum(self._listed, dtype=PLACE), RARE)
         counts = unpack(self._words["vectors"], WEIGHT).reshape(-1, len(model.listed))
-        emissions = np.vstack([model.hmm.emissions[:LISTED], model.emissions(counts)])
-        self._hmm = HiddenMarkovModel(model.hmm.initial, model.hmm.transitions, emissions)
+        emissions = np.vstack([model.hmm.emissions[:LISTED], model.emissions(counts, precision)], dtype=precision)
+        initial, transitions = model.hmm.initial.astype(precision), model.hmm.transitions.astype(precision)
+        self._hmm = HiddenMarkovModel(initial, transitions, emissions)
 
     def expected_counts(self) -> pa.Table:
         """Addends for the shards of the listed words, and for the totals."""
-        states = len(self._hmm.initial)
-        counts = sum(self._hmm.expected_counts(batch) for batch in self._batches()).reshape(-1, states)
-        totals, emitted = np.split(counts, [1 + states + LISTED])
+        states, counts = len(self._hmm.initial), np.zeros(self._hmm.size)
+        for batch in self._batches():
+            self._hmm.expected_counts(batch, counts)
+        totals, emitted = np.split(counts.reshape(-1, states), [1 + states + LISTED])
         slots, cuts = filled_slots(self._words)
         by_shard = addends(self._words["shard"].to_numpy(), slots, emitted, cuts)
         totals = np.vstack([totals, emitted.sum(axis=0)])
@@ -184,13 +198,33 @@ class _Block:
         return pa.table(columns)
 
     def _batches(self) -> Iterator[Lockstep]:
-        for places in slices(self._texts["places"].combine_chunks()):
+        starts = starts_of(lengths(self._texts["places"]) + 1)[:-1]
+        _, firsts, sizes = np.unique(starts // _BATCH_TOKENS, return_index=True, return_counts=True)
+        for places in map(self._texts["places"].slice, firsts.tolist(), sizes.tolist()):
             n_words = lengths(places)
             yield Lockstep.of(np.insert(self._symbols[unpack(places, PLACE)], np.cumsum(n_words), END), n_words + 1)
 
 
+def _train(blocks: Blocks, training: Training, scratch: Scratch) -> tuple[LanguageModel, DataFrame]:
+    """The model of the counted texts, and all blocks' words as looked up in its vocabulary."""
+    spark, states = blocks.texts.sparkSession, training.states
+    kept, counted = Scratch(spark), replace(blocks, texts=blocks.texts.filter("counted").select("block", "places"))
+    with _freeing_shuffles(spark), Scratch(spark) as work:
+        vocabulary = kept.materialize(blocks.vocabulary(training.least_count))
+        census = _census(vocabulary, counted.texts.count())
+        found = scratch.materialize(blocks.look_up(vocabulary))
+        emitted, totals = _summed(_first_counts(vocabulary, states), states, work if training.iterations else kept)
+        model = States(census, HiddenMarkovModel.guess(census.tokens + census.symbols, states), totals[-1])
+        for left in reversed(range(training.iterations)):
+            grouped = counted.with_vectors(found.drop("occurrences"), emitted, states)
+            emitted, totals = _summed(grouped.applyInArrow(_counter(model), ADDENDS), states, work if left else kept)
+            hmm = model.hmm.reestimated(totals.ravel(), census.prior(census.tokens, census.symbols))
+            model = States(census, hmm, totals[-1])
+    return LanguageModel(model, vocabulary, emitted, blocks.shards), found
+
+
 def _counter(model: States) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    return lambda texts, words: _Block(model, texts, words).expected_counts()
+    return lambda texts, words: _Block(model, texts, words, np.float32).expected_counts()
 
 
 def _census(vocabulary: DataFrame, texts: int) -> Census:

@@ -106,7 +106,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a unigram and a hidden Markov model. A seventh is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    scored = LanguageModel.fit(docs.filter(f"NOT {held_out}")).score(docs)
+    scored = LanguageModel.fit_and_score(docs, learn_from=f"NOT {held_out}")
     return scored.selectExpr("doc_id", f"{held_out} AS held_out", *scored.columns[1:])
 
 

@@ -60,7 +60,10 @@ class Blocks:
 
     @classmethod
     def of(cls, docs: DataFrame, scratch: Scratch, block_bytes: int, shards: int | None = None) -> Blocks:
-        """Split every whole ``text``. Unless their number is given, there are about as many shards as full blocks."""
+        """Split every whole ``text``, and count the words of the rows that are marked ``counted``.
+
+        Unless their number is given, there are about as many shards as full blocks.
+        """
         prepare_session(docs.sparkSession)
         docs = docs.withColumn("text", whole_text())
         full_blocks = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0] // block_bytes
@@ -86,9 +89,9 @@ class Blocks:
         )
 
     def vocabulary(self, least_count: int) -> DataFrame:
-        """Each ``word`` with its ``shard`` and ``occurrences``. Its ``slot`` there is -1 if those are too few."""
+        """Each counted ``word`` with its ``shard`` and ``occurrences``. Its ``slot`` is -1 if those are too few."""
         listed = self.lists.selectExpr("shard", "inline(arrays_zip(words, occurrences)) AS (word, occurrences)")
-        counted = aggregate(listed, ["shard", "word"], occurrences="sum(occurrences)")
+        counted = aggregate(listed.filter("occurrences > 0"), ["shard", "word"], occurrences="sum(occurrences)")
         rank = "row_number() OVER (PARTITION BY shard ORDER BY occurrences DESC, word)"
         return derive(counted, slot=f"if(occurrences >= {least_count}, {rank} - 1, -1)")
 
@@ -187,10 +190,11 @@ def _encoded(rows: pa.Table, shards: int) -> tuple[pa.Table, pa.Table]:
     order = np.argsort(homes, kind="stable")
     used, firsts = np.unique(homes[order], return_index=True)
     cuts = np.append(firsts, len(order)).astype(np.int32)
+    counted = words.ids[np.repeat(rows["counted"].to_numpy(), words.counts)]
     lists = {
         "shard": used,
         "words": pa.ListArray.from_arrays(cuts, words.distinct.take(order)),
-        "occurrences": pa.ListArray.from_arrays(cuts, np.bincount(words.ids)[order]),
+        "occurrences": pa.ListArray.from_arrays(cuts, np.bincount(counted, minlength=len(order))[order]),
     }
     texts = {name: rows[name] for name in rows.column_names if name != "text"}
     texts["places"] = pack(np.argsort(order).astype(PLACE)[words.ids], words.bounds)

@@ -13,7 +13,7 @@ import pytest
 
 from feedmart.llm import language_model
 from feedmart.llm.hmm import HiddenMarkovModel, Lockstep
-from feedmart.llm.language_model import LanguageModel
+from feedmart.llm.language_model import LanguageModel, Training
 from feedmart.llm.queries import language_model_scores
 from feedmart.llm.word_blocks import WEIGHT
 from tests.builders import rows_of
@@ -88,7 +88,7 @@ def test_odd_rows_get_exact_scores_from_listed_and_rare_words_under_any_plan(spa
     random = Random(1)
     training = [*ODD_TEXTS, *(prose(random, 80) for _ in range(60))]
     texts = [*ODD_TEXTS, "x", "never seen", prose(random, 300), LONG_TEXT]
-    model = LanguageModel.fit(with_clashes(documents(spark, training), "places", "block"), states=3, iterations=2)
+    model = LanguageModel.fit(with_clashes(documents(spark, training), "counted", "block"), Training(3, iterations=2))
     found = rows_of(model.score(with_clashes(documents(spark, texts), "shard", "score")), "doc_id", *BASE, "score")
     assert [row[1:-1] for row in found] == base_scores(texts, training)
 
@@ -104,7 +104,7 @@ def test_odd_rows_get_exact_scores_from_listed_and_rare_words_under_any_plan(spa
         assert row[-1] == pytest.approx(np.logaddexp.reduce(logs) / math.log(10))
     assert -5 * 200_000 < found[-1][-1] < -200_000
 
-    again = LanguageModel.fit(documents(spark, training).repartition(7), states=3, iterations=2, block_bytes=2_000)
+    again = LanguageModel.fit(documents(spark, training).repartition(7), Training(3, iterations=2, block_bytes=2_000))
     assert again.shards > 10 * model.shards
     scores = rows_of(again.score(documents(spark, texts), block_bytes=2_000), "doc_id", *BASE, "score")
     assert np.array(scores) == pytest.approx(np.array(found))
@@ -114,8 +114,8 @@ def test_an_iteration_over_seventy_thousand_listed_words_equals_one_in_memory(sp
     random = Random(2)
     words = [f"w{number}" for number in range(70_000)] + ["long" * 50]
     texts = [" ".join(words[start::500] + [prose(random, 20)]) for start in range(500)]
-    sizes = {"states": 2, "least_count": 1, "block_bytes": 100_000}
-    before, after = (LanguageModel.fit(documents(spark, texts), iterations=count, **sizes) for count in (0, 1))
+    sizes = {"least_count": 1, "block_bytes": 100_000}
+    before, after = (LanguageModel.fit(documents(spark, texts), Training(2, count, **sizes)) for count in (0, 1))
     emissions, learned = emissions_of(before), emissions_of(after)
     assert learned.keys() >= set(words)
 
@@ -131,12 +131,20 @@ def test_an_iteration_over_seventy_thousand_listed_words_equals_one_in_memory(sp
 
 
 def test_a_model_of_no_text_scores_every_row_even_without_ids(spark):
-    model = LanguageModel.fit(documents(spark, []), iterations=1)
+    model = LanguageModel.fit(documents(spark, []), Training(iterations=1))
     scored = model.score(documents(spark, ["a b", "a b"], [None, None]))
     assert rows_of(scored, "doc_id", *BASE, "perplexity") == [(None, 3, 0, 0, 0, pytest.approx(2))] * 2
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_rows_that_are_not_learned_from_are_scored_but_not_counted(spark):
+    texts = ["a b " * 40, "a c " * 40, "d " * 80, None]
+    docs = with_clashes(documents(spark, texts, [0, None, 2, 3]), "counted")
+    scored = LanguageModel.fit_and_score(docs, "doc_id = 0", Training(2, iterations=1, block_bytes=200))
+    found = {row.doc_id: tuple(row[name] for name in BASE) for row in scored.collect()}
+    assert [found[doc_id] for doc_id in (0, None, 2, 3)] == base_scores(texts, texts[:1])
+
+
 def test_the_model_beats_the_unigram_on_the_held_out_sample_documents(spark, larger_sample_dir):
     texts = dict(sorted((doc["doc_id"], doc["text"]) for doc in table_rows(larger_sample_dir, "documents")))
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in texts}
