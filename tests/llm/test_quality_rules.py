@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import math
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import zstandard
@@ -14,6 +16,7 @@ from tests.builders import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+VERDICT = ("repetitive_share", "incompressible_share", "kept")
 
 
 def counted(text):
@@ -28,6 +31,26 @@ def counted(text):
     return len(words), len("".join(words)), symbols, duplicates, repeats, failed
 
 
+def side_of_band(block):
+    """-1 if the block compresses too well for its length, 1 if too badly, and otherwise 0."""
+    bands = QualityRules().bands
+    _, lowest, highest = bands[-1]
+    for shorter, longer in pairwise(bands):
+        if shorter[0] <= len(block) < longer[0]:
+            part = math.log(len(block) / shorter[0], longer[0] / shorter[0])
+            _, lowest, highest = (near + part * (far - near) for near, far in zip(shorter, longer, strict=True))
+    ratio = len(zstandard.compress(block, 3)) / len(block)
+    return (ratio > highest) - (ratio < lowest)
+
+
+def banded(text):
+    content = (text or "").encode()
+    chunks = [content[start : start + 2_048] for start in range(0, len(content), 2_048)]
+    sizes = [sum(len(chunk) for chunk in chunks if side_of_band(chunk) == side) for side in (-1, 1)]
+    shares = [size / max(1, len(content)) for size in sizes]
+    return *shares, not counted(text)[-1] and not side_of_band(content) and sum(shares) <= 0.3
+
+
 def test_counts_are_exact_for_odd_long_and_repeated_rows(spark):
     random = Random(1)
     texts = ["".join(random.choices(["a ", "b ", "a\n", "#\r\n"], [9, 9, 2, 1], k=n)) for n in range(150)]
@@ -63,6 +86,7 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
     judged = apply_quality_rules(documents(spark, [text for text, _ in cases]))
     expected = [(number, rule, not rule) for number, (_, rule) in enumerate(cases)]
     assert rows_of(judged, "doc_id", "failed_rule", "kept") == expected
+    assert rows_of(judged, "doc_id", *VERDICT) == [(n, *banded(text)) for n, (text, _) in enumerate(cases)]
 
 
 def test_limits_sink_with_length():
@@ -80,5 +104,6 @@ def test_the_sample_corpus_is_measured_whole_and_its_good_documents_pass_the_ban
         verdict, content = verdicts[doc["doc_id"]], doc["text"].encode()
         assert tuple(verdict[name] for name in COUNTS) == counted(doc["text"])
         assert verdict.ratio == len(zstandard.compress(content, 3)) / len(content)
+        assert tuple(verdict[name] for name in VERDICT) == banded(doc["text"])
         assert not (verdict.kept and verdict.base_failed)
         assert verdict.kept or verdict.base_failed or doc["doc_id"] not in good
