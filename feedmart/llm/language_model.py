@@ -12,7 +12,7 @@ through :mod:`feedmart.llm.word_blocks`. Only a few numbers per state are ever c
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -171,7 +171,8 @@ class _Block:
             self._hmm.expected_counts(batch, counts)
         totals, emitted = np.split(counts.reshape(-1, states), [1 + states + LISTED])
         slots, cuts = filled_slots(self._words)
-        by_shard = addends(self._words["shard"].to_numpy(), slots, emitted, cuts)
+        seen = emitted.any(axis=1)
+        by_shard = addends(self._words["shard"].to_numpy(), slots[seen], emitted[seen], starts_of(seen)[cuts])
         totals = np.vstack([totals, emitted.sum(axis=0)])
         return pa.concat_tables([by_shard, addends([_TOTALS], np.arange(len(totals)), totals)])
 
@@ -209,15 +210,21 @@ def _train(blocks: Blocks, training: Training, scratch: Scratch) -> tuple[Langua
     """The model of the counted texts, and all blocks' words as looked up in its vocabulary."""
     spark, states = blocks.texts.sparkSession, training.states
     kept, counted = Scratch(spark), replace(blocks, texts=blocks.texts.filter("counted").select("block", "places"))
-    with _freeing_shuffles(spark), Scratch(spark) as work:
-        vocabulary = kept.materialize(blocks.vocabulary(training.least_count))
+    with _freeing_shuffles(spark), ExitStack() as latest:
+
+        def place(iterations_left: int) -> Scratch:
+            return latest.enter_context(Scratch(spark)) if iterations_left else kept
+
+        vocabulary = kept.materialize(blocks.vocabulary(training.least_count), compression="zstd")
         census = _census(vocabulary, counted.texts.count())
-        found = scratch.materialize(blocks.look_up(vocabulary))
-        emitted, totals = _summed(_first_counts(vocabulary, states), states, work if training.iterations else kept)
+        found = scratch.materialize(blocks.look_up(vocabulary), compression="zstd")
+        emitted, totals = _summed(_first_counts(vocabulary, states), states, place(training.iterations))
         model = States(census, HiddenMarkovModel.guess(census.tokens + census.symbols, states), totals[-1])
         for left in reversed(range(training.iterations)):
             grouped = counted.with_vectors(found.drop("occurrences"), emitted, states)
-            emitted, totals = _summed(grouped.applyInArrow(_counter(model), ADDENDS), states, work if left else kept)
+            # The table of the iteration before goes as soon as this one's is written.
+            with latest.pop_all():
+                emitted, totals = _summed(grouped.applyInArrow(_counter(model), ADDENDS), states, place(left))
             hmm = model.hmm.reestimated(totals.ravel(), census.prior(census.tokens, census.symbols))
             model = States(census, hmm, totals[-1])
     return LanguageModel(model, vocabulary, emitted, blocks.shards), found
