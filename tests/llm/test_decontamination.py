@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from feedmart.llm.decontamination import Target, drop_leaks, find_leaks
-from feedmart.llm.latent import AXES, SLOT_BITS, Retrieval, TermCounts, gram_of, terms_of, truncated_svd
+from feedmart.llm.latent import AXES, SLOT_BITS, LatentSpace, Retrieval, TermCounts, gram_of, terms_of, truncated_svd
 from feedmart.llm.queries import benchmark_leaks
 from feedmart.operators import key_filters
 from tests.builders import configured, rows_of
@@ -74,6 +74,21 @@ def test_the_distributed_decomposition_finds_the_leading_singular_values(spark):
     assert abs(basis[:, 0] @ exact.Vh[0]) == pytest.approx(1, abs=1e-3)
 
 
+def test_the_space_is_that_of_every_passage_however_many_there_are(spark):
+    retrieval = Retrieval(half_words=1, rank=4, power_iterations=2)
+    copies = {"red green": 70_000, "green blue": 40_000, "blue grey": 9_000, "grey pink": 1_000}
+    texts = documents(spark, [text for text, count in copies.items() for _ in range(count)])
+    space = LatentSpace.fit(texts.select("text"), retrieval)
+
+    def row(text):
+        terms = terms_of(pa.array([text])).hashes()
+        summed = np.bincount((terms % AXES).astype(int), space.counts.weights(terms), AXES)
+        return summed / np.linalg.norm(summed) * copies[text] ** 0.5
+
+    exact = np.linalg.svd(list(map(row, copies)), full_matrices=False)
+    assert np.abs(exact.Vh @ space.basis) == pytest.approx(np.eye(4), abs=1e-3)
+
+
 def test_the_search_recalls_what_checking_every_pair_finds_whatever_the_blocks(spark):
     random = Random(2)
     items = [(n, prose(random, random.randint(15, 60)), f"answer{n}") for n in range(2_400)]
