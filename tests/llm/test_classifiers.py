@@ -119,6 +119,28 @@ def test_quality_margins_equal_plain_counting_of_n_grams(spark):
     assert margins == pytest.approx(list(map(plain_margin, tried)), abs=1e-6)
 
 
+def test_every_labelled_text_teaches_the_quality_solver_however_many_or_long(spark):
+    marked = max((f"marker{n}" for n in range(3_000)), key=lambda text: xxhash.xxh64_intdigest(text, 42) ^ 1 << 63)
+    long_word = "z" * (4 << 20)
+    texts = [*(f"JUNK! {n}" for n in range(10_500)), marked, long_word, *(f"fine{n}" for n in range(30))]
+    model = QualityClassifier.fit(documents(spark, texts), labels_of(spark, [int("fine" in text) for text in texts]))
+    for text in (marked, long_word):
+        (slot,) = plain_slots(text) - plain_slots("other")
+        assert model.weights[slot] < 0
+
+
+def test_a_quality_model_of_many_blocks_agrees_with_that_of_one_in_any_row_order(spark):
+    random = Random(8)
+    texts = [prose(random, 40) if n % 4 else prose(random, 40).replace("a ", "A! ") for n in range(800)]
+    docs, labels = documents(spark, texts), labels_of(spark, [int("!" not in text) for text in texts[:600]])
+    whole = QualityClassifier.fit(docs, labels)
+    dealt, again = (QualityClassifier.fit(rows, labels, block_bytes=60_000) for rows in (docs, docs.repartition(5)))
+    assert np.allclose(again.weights, dealt.weights, rtol=0, atol=1e-7)
+    assert again.calibration.coefficients == pytest.approx(dealt.calibration.coefficients)
+    one, many = (set(rows_of(model.score(docs), "doc_id", "score >= 0.3")) for model in (whole, dealt))
+    assert len(one & many) >= 0.99 * len(texts)
+
+
 def test_quality_is_judged_in_unseen_words_and_odd_rows(spark):
     random = Random(2)
     spoil = [lambda text: text.upper().replace(" ", "!! "), lambda text: f"{text[:7].replace(' ', '')} " * 40]
