@@ -17,6 +17,7 @@ from feedmart.llm.language_model import LanguageModel, Training
 from feedmart.llm.queries import language_model_scores
 from feedmart.llm.word_blocks import WEIGHT
 from tests.builders import rows_of
+from tests.costs import measured
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, prose, table_rows, with_clashes, words_of
 
 END = ""
@@ -130,6 +131,15 @@ def test_an_iteration_over_seventy_thousand_listed_words_equals_one_in_memory(sp
     np.testing.assert_allclose(after.states.hmm.transitions, expected.transitions, rtol=1e-5)
 
 
+def test_an_iteration_takes_every_text_once_but_never_shuffles_all_together(spark, tmp_path):
+    docs = documents(spark, [prose(Random(seed), 30) for seed in range(600)])
+    with measured(spark, tmp_path) as cost:
+        LanguageModel.fit(docs, Training(2, iterations=1, block_bytes=8_000))
+    chosen = [node for node in cost.nodes("Filter") if "counted" in node["simpleString"] and "places#" in str(node)]
+    texts_read = [cost.rows([node]) for node in chosen]
+    assert sum(texts_read) == 600 and max(texts_read) < 400
+
+
 def test_a_model_of_no_text_scores_every_row_even_without_ids(spark):
     model = LanguageModel.fit(documents(spark, []), Training(iterations=1))
     scored = model.score(documents(spark, ["a b", "a b"], [None, None]))
