@@ -13,6 +13,7 @@ from feedmart.functions.measures import negative_total, total
 from feedmart.functions.routes import ROUTES, STOCK, STREET
 from feedmart.functions.text import content_digest
 from feedmart.operators.frames import aggregate, derive, project
+from feedmart.operators.key_filters import key_size, without_keys
 from feedmart.operators.merges import added
 from feedmart.plans.current_stock import write_all
 from feedmart.plans.street_sales import load_sales
@@ -34,14 +35,17 @@ def keep_first_copies(batch: Batch, feed: Feed) -> None:
     """Append the lines whose content was never seen before to ``distinct_line``.
 
     Contents are remembered by their digests. Copies share their business day, so only the digests of
-    the weeks that these lines name are read.
+    the weeks that these lines name are read. The copies are then filtered out by their numbers, so that the lines
+    that pass need not be shuffled in all their columns.
     """
     lines = feed.lines(all_columns=True)
     contents = aggregate(lines, [f"{content_digest(FILE_COLUMNS)} AS digest", "day"], src_seq="min(src_seq)")
     arrived = batch.tables.scratch.materialize(contents)
     seen = batch.tables.read("seen_content", partitions=partition_sizes("seen_content", arrived)).selectExpr("digest")
     firsts = batch.append("seen_content", arrived.join(seen, "digest", "left_anti")).result()
-    batch.append("distinct_line", lines.join(firsts.selectExpr("src_seq"), "src_seq", "left_semi"))
+    copies = batch.tables.scratch.materialize(lines.selectExpr("src_seq").join(firsts, "src_seq", "left_anti"))
+    key_bytes = copies.selectExpr(f"coalesce(sum({key_size(['src_seq'])}), 0)").first()[0]
+    batch.append("distinct_line", without_keys(lines, copies, key_bytes))
 
 
 def raise_holds(batch: Batch, feed: Feed) -> None:

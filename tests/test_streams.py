@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 
 from feedmart import Warehouse, run_street_sales
 from feedmart.domain.street import FACT_KEYS
+from feedmart.operators import key_filters
 from feedmart.plans.from_staging import STAGING
 from feedmart.schemas import FILE_COLUMNS
 from feedmart.streaming.runner import read_feed_stream
 from feedmart.streaming.streams import STREAMS
-from tests.builders import day, line, rows_of, rule, snapshot, write_table
+from tests.builders import configured, day, line, rows_of, rule, snapshot, write_table
+from tests.costs import measured
 from tests.messy import messy_tables
 
 # Each stream's table, and its columns that don't depend on which micro-batch wrote a row.
@@ -89,3 +91,14 @@ def test_streamed_lines_are_staged_in_all_columns_like_those_of_a_load(spark, ma
     streamed = warehouse.read("staged_line", "flow = 'CSTK'")
     assert rows_of(streamed.drop("flow", "batch_id")) == rows_of(warehouse.read("staged_stock"))
     assert rows_of(streamed, "vat_value", "ean_code") == [(-3, "0123")]
+
+
+def test_lines_that_are_no_copies_are_not_shuffled_in_all_columns(spark, make_warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_filters, "BROADCAST_BYTES", 0)
+    warehouse, sent = make_warehouse(), [line(qty=1 + n % 290, src_seq=n) for n in range(300)]
+    with configured(spark, autoBroadcastJoinThreshold=-1), measured(spark, tmp_path) as cost:
+        STREAMS["distinct-lines"].catch_up(read_feed_stream(spark, arrive(tmp_path / "inbox", sent)), warehouse)
+    assert rows_of(warehouse.read("distinct_line"), "src_seq") == [(n,) for n in range(290)]
+    (write,) = cost.writes("distinct_line")
+    metrics = [metric for node in cost.nodes("Exchange", write) for metric in node["metrics"]]
+    assert 0 < sum(cost.totals[m["accumulatorId"]] for m in metrics if m["name"] == "shuffle records written") < 100
