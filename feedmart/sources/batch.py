@@ -76,6 +76,18 @@ class Batch:
         """Add rows. They get the stamps, and the id, for which they have no column."""
         return self._queue(table, partial(self._add, table, rows, keep_stored=True))
 
+    def append_to(self, table: str, partition: str, rows: DataFrame) -> None:
+        """Add rows that all belong to one partition, which spares sorting them by folder.
+
+        The table must have no ids, and no rows of other sources.
+        """
+
+        def add() -> None:
+            (written,) = self._write(table, self._arranged(table, rows).drop("part"), f"/part={partition}")
+            self._state.segments[table] = [*self._segments(table), replace(written, partition=partition)]
+
+        self._queue(table, add)
+
     def replace(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Make the rows the table's whole content."""
         return self._queue(table, partial(self._add, table, rows, keep_stored=False))
@@ -280,9 +292,9 @@ class Batch:
             sizes = layout.partition_sizes(table, typed)
         return layout.gathered(table, typed, self.settings, sizes, last_id)
 
-    def _write(self, table: str, rows: DataFrame) -> list[Segment]:
+    def _write(self, table: str, rows: DataFrame, subfolder: str = "") -> list[Segment]:
         """Write rows to a new folder, with subfolders for the folder columns that they have."""
-        name = f"{table}/{self._state.version + 1:010d}-{uuid4().hex[:12]}"
+        name = f"{table}/{self._state.version + 1:010d}-{uuid4().hex[:12]}{subfolder}"
         path, writer = self._folder.path(name), layout.file_writer(table, rows, self.settings)
         levels = [level for level in layout.folder_columns(table, self.settings) if level in rows.columns]
         writer.save(path, partitionBy=levels or None)

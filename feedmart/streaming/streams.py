@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from feedmart.domain import crosswalk, current_stock, prices, stock, street
 from feedmart.domain.feed import Feed
 from feedmart.functions.dates import week_of
+from feedmart.functions.literals import literal
 from feedmart.functions.measures import negative_total, total
 from feedmart.functions.routes import ROUTES, STOCK, STREET
 from feedmart.functions.text import content_digest
@@ -27,8 +28,13 @@ ADDITIONS_PER_REWRITE = 100
 
 
 def stage_arrivals(batch: Batch, feed: Feed) -> None:
-    """Append the routed and translated lines, in all their columns, to ``staged_line``, which is kept by flow."""
-    batch.append("staged_line", feed.staged_by_flow(all_columns=True))
+    """Append the routed and translated lines, in all their columns, to ``staged_line``, which is kept by flow.
+
+    Each flow has its own write. In a shared one, every task would sort its lines by flow, and spill them all.
+    """
+    for route in ROUTES:
+        lines = derive(feed.staged(route, all_columns=True), flow=literal(route.flow))
+        batch.append_to("staged_line", route.flow, lines)
 
 
 def keep_first_copies(batch: Batch, feed: Feed) -> None:

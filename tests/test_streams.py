@@ -102,3 +102,13 @@ def test_lines_that_are_no_copies_are_not_shuffled_in_all_columns(spark, make_wa
     (write,) = cost.writes("distinct_line")
     metrics = [metric for node in cost.nodes("Exchange", write) for metric in node["metrics"]]
     assert 0 < sum(cost.totals[m["accumulatorId"]] for m in metrics if m["name"] == "shuffle records written") < 100
+
+
+def test_staged_lines_are_kept_by_flow_without_being_sorted(spark, make_warehouse, tmp_path):
+    warehouse, sent = make_warehouse(), [line(src_seq=1), line(src_seq=2, document_type="OP")]
+    with measured(spark, tmp_path) as cost:
+        STREAMS["staging"].catch_up(read_feed_stream(spark, arrive(tmp_path / "inbox", sent)), warehouse)
+    assert rows_of(warehouse.tables().read("staged_line", partitions=["SSAL"]), "flow", "src_seq") == [("SSAL", 1)]
+    assert rows_of(warehouse.tables().read("staged_line", partitions=["CSTK"]), "src_seq") == [(1,), (2,)]
+    sorts = [node for write in cost.writes("staged_line") for node in cost.nodes("Sort", write)]
+    assert cost.writes("staged_line") and not any("part#" in node["simpleString"] for node in sorts)
