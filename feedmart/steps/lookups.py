@@ -10,7 +10,7 @@ from feedmart.functions.literals import id_literal
 from feedmart.functions.routes import CONSIGNMENT, STREET
 from feedmart.jobs.trial import trial_warehouse
 from feedmart.operators.frames import project
-from feedmart.operators.lookups import first_match, lookup
+from feedmart.operators.lookups import first_match, lookup, sparse_lookup
 from feedmart.plans.current_stock import rebuild_current_stock
 from feedmart.plans.flow import run_flows
 from feedmart.plans.lots import LOTS
@@ -116,7 +116,7 @@ def link_inventory(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     linked = linked.selectExpr("src_seq", "product_id", "lot_code", "lot_id", "lot_stock_id", "product_stock_id")
     for table, owner in (("lot_stock", "lot_code"), ("product_stock", "product_id")):
         snapshots = feed.tables.read(table).selectExpr(f"{table}_id", f"{owner} AS snapshot_{owner}")
-        linked = lookup(linked, snapshots, [f"{table}_id"])
+        linked = sparse_lookup(linked, snapshots, f"{table}_id", spread_by="src_seq")
     return linked
 
 
