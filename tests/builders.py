@@ -129,16 +129,22 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 @contextmanager
 def configured(spark: SparkSession, **settings: object) -> Iterator[None]:
-    """Change ``spark.sql`` settings for a while; underscores stand for dots."""
+    """Change ``spark.sql`` settings for a while; underscores stand for dots, and None for a setting left unset."""
+
+    def change(values: dict[str, object]) -> None:
+        for name, value in values.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
     named = {f"spark.sql.{name.replace('_', '.')}": value for name, value in settings.items()}
-    before = {name: spark.conf.get(name) for name in named}
-    for name, value in named.items():
-        spark.conf.set(name, value)
+    before = {name: spark.conf.get(name, None) for name in named}
+    change(named)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        change(before)
 
 
 def _sort_key(value: object) -> tuple:
