@@ -10,6 +10,7 @@ from feedmart import link_customers, retract_sales, run_street_sales, run_workli
 from feedmart.domain.feed import files_between
 from feedmart.domain.street import FACT_KEYS
 from feedmart.errors import MissingMasterData, WarehouseError
+from feedmart.plans.from_staging import STAGING
 from feedmart.reports.sales import abc_product_classes
 from feedmart.settings import DEFAULTS
 from tests.builders import BRICK, DEFAULT_BRICK, MASTER_DATA, PHARMACY, SEK, day, line, link, rows_of
@@ -178,3 +179,13 @@ def test_retrying_a_load_in_portions_under_its_batch_id_goes_on_where_it_stopped
             run_street_sales(warehouse, portions=2, on_portion=stop, batch_id=7)
     run_street_sales(warehouse, portions=2, batch_id=7)
     assert rows_of(warehouse.read("sales_fact"), "qty", "lines") == [(15, 4)]
+
+
+def test_staged_sales_are_written_again_without_the_columns_that_only_pending_lines_need(spark, make_warehouse):
+    warehouse = make_warehouse(feed=[line(ean_code="sold"), line(ean_code="waits", customer_number_1=42)])
+    STAGING.run(warehouse)
+    run_street_sales(warehouse, mode="replay")
+    passed_through = spark.read.parquet(f"{warehouse.location}/staged_street/*/part=1")
+    assert rows_of(passed_through, "qty", "ean_code") == [(1, None)]
+    assert rows_of(warehouse.read("staged_street"), "ean_code", "waits_for") == [("waits", "customer")]
+    assert rows_of(warehouse.read("sales_fact"), "qty", "lines") == [(1, 1)]
