@@ -3,7 +3,8 @@
 A field either holds no delimiter and no double quote, or is wholly in double quotes with the inner
 ones doubled. Spark's CSV reader would guess at stray quotes and round numbers, so lines are matched
 by a pattern instead. Each step is one expression over the array of all fields: repeated for every
-field, it would make the generated code too long for the JVM to compile.
+field, it would make the generated code too long for the JVM to compile. A line without quotes or escapes
+needs neither the pattern nor unquoting, and is just cut at its delimiters.
 """
 
 from __future__ import annotations
@@ -11,42 +12,59 @@ from __future__ import annotations
 import re
 
 from feedmart.functions.literals import literal
+from feedmart.functions.text import blank_to_null
 from feedmart.schemas import FILE_COLUMNS
 
 # Characters that a line-based reader would cut at or drop, and the escape sign itself, as percent escapes.
 ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\0": "%00", "\ufeff": "%EF%BB%BF"}
 
+_BIGINT_DIGITS = 18
+
 
 def raw_fields(text: str, delimiter: str) -> str:
     """The array of a line's fields as they are written, up to the first that is malformed."""
-    mark = rf"\x{{{ord(delimiter):x}}}"
+    mark = _in_pattern(delimiter)
     pattern = rf'\G("(?:[^"]++|"")*+"|[^"{mark}]*+){mark}'
-    return f"regexp_extract_all({text} || {literal(delimiter)}, {literal(pattern)}, 1)"
+    matched = f"regexp_extract_all({text} || {literal(delimiter)}, {literal(pattern)}, 1)"
+    return f"""IF(contains({text}, '"'), {matched}, split({text}, {literal(re.escape(delimiter))}, -1))"""
 
 
-def field_values(raw: str, percent_escapes: bool) -> str:
-    """The raw fields without their quotes. An empty field is null."""
+def field_values(text: str, raw: str, percent_escapes: bool) -> str:
+    """A line's raw fields without their quotes and escapes."""
+    is_marked = f"""contains({text}, '"')"""
     value = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     if percent_escapes:
         decoded = replaced(value, {code: character for character, code in reversed(ESCAPES.items())})
         value = f"IF(contains(field, '%'), {decoded}, {value})"
-    return f"""transform({raw}, field -> IF(field IN ('', '""'), NULL, {value}))"""
+        is_marked += f" OR contains({text}, '%')"
+    return f"IF({is_marked}, transform({raw}, field -> {value}), {raw})"
 
 
 def is_well_formed(text: str, raw: str, values: str) -> str:
     """Whether a line is exactly 41 fields, and each number fits its type without rounding. Never null."""
     numbers = [
-        f"({values}[{place}] IS NULL OR {_is_readable(f'{values}[{place}]', kind)})"
+        f"({values}[{place}] = '' OR {_is_readable(f'{values}[{place}]', kind)})"
         for place, kind in enumerate(FILE_COLUMNS.values())
         if kind != "string"
     ]
-    complete = f"size({raw}) = {len(FILE_COLUMNS)} AND length(array_join({raw}, ' ')) = length({text})"
+    is_used_up = f"""(NOT contains({text}, '"') OR length(array_join({raw}, ' ')) = length({text}))"""
+    complete = f"size({raw}) = {len(FILE_COLUMNS)} AND {is_used_up}"
     return f"IF({complete}, {' AND '.join(numbers)}, false)"
 
 
 def typed_fields(values: str) -> dict[str, str]:
-    """The file columns, from the values of a well-formed line or from a null."""
-    return {name: f"CAST({values}[{place}] AS {kind})" for place, (name, kind) in enumerate(FILE_COLUMNS.items())}
+    """The file columns, from the values of a well-formed line or from a null. An empty field is null."""
+    return {
+        name: f"CAST({blank_to_null(f'{values}[{place}]')} AS {kind})"
+        for place, (name, kind) in enumerate(FILE_COLUMNS.items())
+    }
+
+
+def escaped_texts(names: list[str]) -> str:
+    """The array of some text columns with percent escapes. One search of the row tells whether any needs them."""
+    listed, special = ", ".join(names), f"[{''.join(map(_in_pattern, ESCAPES))}]"
+    escaped = f"transform(array({listed}), text -> {replaced('text', ESCAPES)})"
+    return f"IF(concat_ws('', {listed}) RLIKE {literal(special)}, {escaped}, array({listed}))"
 
 
 def replaced(text: str, replacements: dict[str, str]) -> str:
@@ -56,7 +74,14 @@ def replaced(text: str, replacements: dict[str, str]) -> str:
     return text
 
 
+def _in_pattern(character: str) -> str:
+    return rf"\x{{{ord(character):x}}}"
+
+
 def _is_readable(value: str, kind: str) -> str:
-    scale = re.fullmatch(r"decimal\(\d+,(\d+)\)", kind)
-    fraction = f"([.][0-9]{{1,{scale[1]}}}0*)?" if scale else ""
-    return f"({value} RLIKE {literal(rf'^-?[0-9]+{fraction}\z')} AND try_cast({value} AS {kind}) IS NOT NULL)"
+    digits = re.fullmatch(r"decimal\((\d+),(\d+)\)", kind)
+    fraction = f"([.][0-9]{{1,{digits[2]}}}0*)?" if digits else ""
+    # A number of no more characters than this cannot overflow, so it need not be converted on trial.
+    short = int(digits[1]) - int(digits[2]) if digits else _BIGINT_DIGITS
+    fits = f"(octet_length({value}) <= {short} OR try_cast({value} AS {kind}) IS NOT NULL)"
+    return f"({value} RLIKE {literal(rf'^-?[0-9]+{fraction}\z')} AND {fits})"

@@ -16,6 +16,7 @@ from feedmart.functions import records
 from feedmart.functions.literals import literal
 from feedmart.operators.frames import aggregate, derive, project
 from feedmart.schemas import FILE_COLUMNS
+from feedmart.session import keep_code_compilable
 from feedmart.settings import DEFAULTS, Settings
 
 DELIVERY = ["file_date", "delivery_no"]
@@ -51,9 +52,8 @@ def write_deliveries(feed: DataFrame, folder: str, layout: FileLayout = STANDARD
     rows = feed.orderBy("file_date", "src_seq").selectExpr("file_date", *FILE_COLUMNS)
     if layout.percent_escapes:
         names = [name for name, kind in FILE_COLUMNS.items() if kind == "string"]
-        texts = f"transform(array({', '.join(names)}), text -> {records.replaced('text', records.ESCAPES)})"
         escaped = {name: f"_texts[{place}]" for place, name in enumerate(names)}
-        rows = derive(derive(rows, _texts=texts), **escaped).drop("_texts")
+        rows = derive(derive(rows, _texts=records.escaped_texts(names)), **escaped).drop("_texts")
     unchanged = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.options(sep=layout.delimiter, encoding=layout.encoding, **unchanged).partitionBy("file_date").csv(folder)
 
@@ -113,13 +113,14 @@ def parse_lines(lines: DataFrame, layout: FileLayout, settings: Settings) -> Dat
 
     The kinds are header, footer, damaged (not well-formed), foreign (with another tag) and data.
     """
+    keep_code_compilable(lines.sparkSession)
     split = derive(lines, raw=records.raw_fields("text", layout.delimiter))
-    unquoted = derive(split, fields=records.field_values("raw", layout.percent_escapes))
+    unquoted = derive(split, fields=records.field_values("text", "raw", layout.percent_escapes))
     kind = f"""CASE
         WHEN {starts_with_tag(settings.header_tag, layout)} THEN 'header'
         WHEN {starts_with_tag(settings.footer_tag, layout)} THEN 'footer'
         WHEN NOT {records.is_well_formed("text", "raw", "fields")} THEN 'damaged'
-        WHEN fields[0] != {literal(settings.record_tag)} THEN 'foreign'
+        WHEN fields[0] NOT IN ('', {literal(settings.record_tag)}) THEN 'foreign'
         ELSE 'data'
     END"""
     # A filter on the kind cannot sink through the generator, where it would have every line split again.

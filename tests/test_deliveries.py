@@ -143,3 +143,16 @@ def test_a_cut_file_is_recorded_and_refused_and_leaves_the_feed_alone(make_wareh
     assert warehouse.read("damaged_line").count() == 1
     assert rows_of(warehouse.read("delivery"), "file_date", "landed") == [(day(1), True), (day(2), False)]
     assert rows_of(warehouse.read("batch_audit", "status != 'RU'"), "batch_id", "status") == [(1, "OK"), (2, "KO")]
+
+
+@pytest.mark.parametrize("delimiter", [",", "|", "\t", "\\", "§"])
+def test_lines_without_quotes_are_just_split_and_read_like_quoted_ones(spark, tmp_path, delimiter):
+    fitting = [{"qty": "9" * 15}, {"qty": "-000" + "9" * 15}, {"nordic_item_number": str(2**63 - 1)}, {"start_tag": ""}]
+    others = [{"qty": "9" * 16}, {"discount": "9" * 15}, {"nordic_item_number": str(2**63)}, {"lot": "a,b"}]
+    layout, read = FileLayout(delimiter), []
+    for name, last in (("bare", ""), ("quoted", '""')):
+        lines = [record(**fields, product_class=last).replace(",", delimiter) for fields in fitting + others]
+        read.append(read_deliveries(spark, deliver(tmp_path / name, 1, part=lines), layout))
+    bare, quoted = (rows_of(lines, LINE_NUMBER, *FILE_COLUMNS) for lines in read)
+    assert bare == quoted and [row[0] for row in bare] == [1, 2, 3, 4]
+    assert "split(" in read[0]._jdf.queryExecution().analyzed().toString()
