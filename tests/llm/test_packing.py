@@ -9,15 +9,17 @@ from itertools import accumulate, combinations, permutations, product
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feedmart.llm import bins
+from feedmart.llm import bins, token_ids
 from feedmart.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from feedmart.llm.queries import packed_pieces
-from feedmart.llm.token_ids import Tokenization
+from feedmart.llm.token_ids import Encoder, KnownWords, Tokenization
+from feedmart.llm.words import Words
 from tests.builders import rows_of
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, documents, table_rows, with_clashes
 
@@ -106,3 +108,23 @@ def test_the_sample_corpus_packs_into_the_fewest_sequences(spark, larger_sample_
     packed = packed_pieces(spark, larger_sample_dir)
     assert rows_of(packed, "doc_id", "piece", "start", "length", "ids_crc32") == sorted(expected)
     assert_tight(packed, 4096)
+
+
+def test_a_megabyte_remembers_most_of_twelve_thousand_words(monkeypatch):
+    encoded = []
+    monkeypatch.setattr(token_ids, "_REMEMBERED_BYTES", 1 << 20)
+    monkeypatch.setattr(Encoder, "_encode_together", lambda self, words: encoded.extend(words) or list(words))
+    encoder = Encoder(Tokenization.load(tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True))
+    texts = pa.array([f"word{number}" for number in range(12_000)])
+    assert encoder.encode(texts) == encoder.encode(texts)
+    assert 12_000 <= len(encoded) < 13_500
+
+
+@pytest.mark.parametrize("limit", [100, 2_000, 1 << 20])
+def test_remembered_ids_stay_exact_through_collisions_and_overflows(limit):
+    known, random = KnownWords(lambda words: [word[1:] * 2 for word in words], limit), np.random.default_rng(1)
+    vocabulary = [*map(str, range(150)), "å😀", "x" * 256, "y" * 5_000]
+    for size in [0, *random.integers(0, 60, 200)]:
+        words = [vocabulary[place] for place in random.integers(0, len(vocabulary), size)]
+        found = known.ids_of(Words.of(pa.array([" ".join(words)])))
+        assert found.to_pylist() == [word.encode()[1:] * 2 for word in words]
