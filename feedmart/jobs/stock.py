@@ -83,7 +83,8 @@ def stock_movement_ledger(spark: SparkSession, data_dir: str, settings: Settings
         project(tables.read("product_stock"), "product_id", level="'product'", snapshot_id="product_stock_id"),
         project(tables.read("lot_stock"), "lot_code", level="'lot'", snapshot_id="lot_stock_id"),
     ]
-    return lookup(ledger, stack(snapshots), ["level", "snapshot_id"]).selectExpr(
+    # A join sorts fastest if its first key tells most rows apart.
+    return lookup(ledger, stack(snapshots), ["snapshot_id", "level"]).selectExpr(
         *("level", "src_seq", "product_id", "lot_code", "movement_date", "qty", "amount"),
         *("movement_type", "reason_code", "movement_id", "snapshot_id"),
     )
