@@ -83,7 +83,8 @@ class Feed:
         @_once
         def census() -> DataFrame:
             items = f"collect_set(struct({', '.join(ITEM)})) FILTER (WHERE {is_data})"
-            stretches = stretch_digests(records, ["file_date"], "src_seq", line_hash(is_data), items=items)
+            measures = {"items": items} if to_load else {}
+            stretches = stretch_digests(records, ["file_date"], "src_seq", line_hash(is_data), **measures)
             return tables.scratch.materialize(stretches)
 
         @_once

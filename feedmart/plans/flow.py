@@ -127,7 +127,8 @@ def opened_feed(
     warehouse: Warehouse, flows: Sequence[Flow], records: DataFrame | None, file_by_file: bool = False
 ) -> Iterator[Feed]:
     """The records, by default the landed feed, for the flows of one load to share."""
-    tables, to_load = warehouse.tables(), any(flow.code != SCREENING for flow in flows)
+    tables = warehouse.tables()
+    to_load = any(flow.code != SCREENING for flow in flows) and any(flow.needs_products for flow in flows)
     digests = file_digests.recorded_digests(tables, warehouse.progress(file_digests.BOOKMARK))
     if digests is not None and not file_digests.is_landed_feed(records, tables):
         digests = None
