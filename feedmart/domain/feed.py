@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import cache
@@ -127,10 +127,14 @@ class Feed:
         """The same feed, with a route's translated lines taken from where they were written."""
         return replace(self, written={**self.written, route: derive(staged, **self._keys)})
 
-    def lines(self, *routes: Route, all_columns: bool = False) -> DataFrame:
-        """The lines on any of the routes, or all lines, with ``day``, ``item_key``, ``customer_key``, ``run_date``."""
+    def lines(self, *routes: Route, all_columns: bool = False, raw: Collection[str] = ()) -> DataFrame:
+        """The lines on any of the routes, or all lines, with ``day``, ``item_key``, ``customer_key``, ``run_date``.
+
+        Empty text is null, except in the ``raw`` columns, which are left for the caller to cleanse.
+        """
         rows = self.rows.filter(on_route(routes, self.settings)) if routes else self.rows
-        columns = {name: _cleansed(name) for name in (FEED_COLUMNS if all_columns else WORKING_COLUMNS)}
+        names = FEED_COLUMNS if all_columns else WORKING_COLUMNS
+        columns = {name: name if name in raw else _cleansed(name) for name in names}
         return project(rows, **columns, day=valid_date("transaction_date"), **self._keys)
 
     def lines_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
@@ -139,11 +143,11 @@ class Feed:
         lines = self.lines(*routes, all_columns=all_columns)
         return project(lines, "*", flow=f"explode({flows_of_line(routes, self.settings)})").filter("flow IS NOT NULL")
 
-    def staged(self, route: Route, all_columns: bool = False) -> DataFrame:
+    def staged(self, route: Route, all_columns: bool = False, raw: Collection[str] = ()) -> DataFrame:
         """A route's lines, translated with its multiplier."""
         if route in self.written:
             return self.written[route]
-        return translate(self.lines(route, all_columns=all_columns), self.tables, route.multiplier)
+        return translate(self.lines(route, all_columns=all_columns, raw=raw), self.tables, route.multiplier)
 
     def staged_by_flow(self, *routes: Route, all_columns: bool = False) -> DataFrame:
         """The lines of :meth:`lines_by_flow`, each translated with its flow's multiplier."""

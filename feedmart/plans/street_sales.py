@@ -14,6 +14,7 @@ from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedmart.domain import events, street
 from feedmart.domain.feed import Feed
@@ -21,14 +22,16 @@ from feedmart.domain.translation import CODES
 from feedmart.functions.keys import customer_key, item_key
 from feedmart.functions.literals import literal, one_of
 from feedmart.functions.routes import STREET
+from feedmart.functions.text import blank_to_null
 from feedmart.operators.frames import aggregate, derive, project, stack
 from feedmart.plans import staging
 from feedmart.plans.flow import Flow, Prepared, check_dates, require
 from feedmart.plans.quarantine import quarantine, report_rejects, write_rejects
 from feedmart.plans.staging import FIRST_PORTION, PENDING
-from feedmart.schemas import TABLES
+from feedmart.schemas import FEED_COLUMNS, TABLES
 from feedmart.sources.batch import Batch
 from feedmart.sources.keyed import stored_rows
+from feedmart.sources.layout import partition_name
 from feedmart.sources.tables import Tables
 from feedmart.sources.warehouse import Warehouse
 
@@ -42,6 +45,13 @@ _IN_TRANSIT = (
     *("qty", "list_price_purchase", "list_price_sales", "waits_for", *street.FACT_KEYS),
 )
 
+# The text that no lookup reads. It is cleansed only in the lines that keep it.
+_CARRIED_TEXT = [
+    name
+    for name, kind in FEED_COLUMNS.items()
+    if kind == "string" and name not in (*_IN_TRANSIT, "subgeoreg_1", "currency")
+]
+
 Mode = Literal["load", "replay", "resume"]
 PortionListener = Callable[[int], None]
 
@@ -125,7 +135,7 @@ def load_sales(
 
 def stage_sales(batch: Batch, feed: Feed, portions: int = 1, keep_pending: bool = False) -> Prepared:
     """Stage the feed's street lines with their keys and portions, and write the rejects. A sole portion is loaded."""
-    lines = feed.staged(STREET, all_columns=True)
+    lines = feed.staged(STREET, all_columns=True, raw=_CARRIED_TEXT)
     check_dates(lines, batch.settings)
     seller = _seller(batch.tables)
     keep = keep_pending or feed.settings.keep_pending
@@ -210,12 +220,16 @@ def _placed(lines: DataFrame, tables: Tables, seller: street.Seller, of_sale: st
     carried = [name for name in TABLES[STAGING].columns if name in set(lines.columns) - {*_IN_TRANSIT, "portion"}]
     # Every lookup copies the row, and a struct is copied in one piece.
     packed = derive(lines, _carried=f"struct({', '.join(carried)})")
-    return project(
+    placed = project(
         _keyed(packed, tables, seller),
         *_IN_TRANSIT,
-        **{name: f"IF(waits_for IS NULL, NULL, _carried.{name})" for name in carried},
+        _carried="IF(waits_for IS NULL, NULL, _carried)",
         portion=f"IF(waits_for IS NULL, {of_sale}, {of_others})",
     )
+    # The write needs this sort anyway. With the unpacking behind it, all lookups fit in one compiled method.
+    ordered = placed.sortWithinPartitions(F.expr(partition_name(STAGING)))
+    unpacked = ordered.selectExpr(*_IN_TRANSIT, "_carried.*", "portion")
+    return derive(unpacked, **{name: blank_to_null(name) for name in carried if name in _CARRIED_TEXT})
 
 
 def _portion_of_sale(feed: Feed, portions: int) -> str:
