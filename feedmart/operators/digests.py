@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmart.operators.frames import aggregate, project
+from feedmart.operators.frames import aggregate, derive, project
 
 # A stretch covers two to this power positions, which bounds the rows that are sorted together.
 STRETCH_BITS = 16
@@ -41,9 +41,16 @@ def stretch_digests(rows: DataFrame, keys: Sequence[str], position: str, value:
     value_bits = 63 - STRETCH_BITS
     place = f"shiftleft(bigint({position}) & {(1 << STRETCH_BITS) - 1}, {value_bits})"
     entries = project(rows, "*", _entry=f"{place} | shiftrightunsigned({value}, {64 - value_bits})")
-    terms = [(f"(entry & {(1 << value_bits) - 1}L)", str(root)) for root in _FIELDS.values()]
-    piece = _folded("collect_list(_entry)", terms)
-    return aggregate(entries, [*keys, f"shiftright({position}, {STRETCH_BITS}) AS stretch"], piece=piece, **measures)
+    gathered = {"piece": "sort_array(collect_list(_entry))", "_length": "count(_entry)"}
+    stretches = aggregate(entries, [*keys, f"shiftright({position}, {STRETCH_BITS}) AS stretch"], **gathered | measures)
+    # Spark interprets a fold row by row, so each carries one bare number. The scales follow from the length alone.
+    addend = f"(entry & {(1 << value_bits) - 1}L)"
+    fields = ", ".join(
+        f"'sum{number}', aggregate(piece, 0L, (so_far, entry) -> (so_far * {root}L + {addend}) % {prime}L), "
+        f"'scale{number}', {_power(root, '_length', prime)}"
+        for number, (prime, root) in enumerate(_FIELDS.items())
+    )
+    return derive(stretches, piece=f"named_struct({fields})").drop("_length")
 
 
 def joined_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -54,6 +61,12 @@ def joined_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(longer, keys, digest=f"xxhash64({piece})")
 
 
+def _power(base: int, exponent: str, prime: int) -> str:
+    """SQL for a power modulo a prime, as the product of the squares that the exponent's 31 bits choose."""
+    factors = ", ".join(f"IF(getbit({exponent}, {bit}) = 1, {pow(base, 1 << bit, prime)}L, 1L)" for bit in range(31))
+    return f"aggregate(array({factors}), 1L, (so_far, factor) -> so_far * factor % {prime}L)"
+
+
 def _folded(entries: str, terms: Sequence[tuple[str, str]]) -> str:
     """SQL for Horner's rule over sorted entries, each of which has a sum and a scale in each field."""
     start = ", ".join(f"'sum{number}', 0L, 'scale{number}', 1L" for number in range(len(terms)))
