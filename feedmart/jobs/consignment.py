@@ -33,7 +33,8 @@ def load_consignment_sales(spark: SparkSession, data_dir: str, settings: Setting
         pieces.append(project(tables.read(table, this_run), "src_seq", *fields, **{status: "'OK'"}))
         pieces.append(project(tables.read(f"{table}_reject", this_run), "src_seq", **{status: "reject_status"}))
     columns = [*map(STATUS_OF.get, shown), *shown["cust_order"], *shown["order_line"]]
-    return aggregate(stack(pieces), ["src_seq"], **{name: f"max({name})" for name in columns})
+    # A line's pieces lie in different tables, so sorting and reducing them ahead of the shuffle would join none.
+    return aggregate(stack(pieces).repartition("src_seq"), ["src_seq"], **{name: f"max({name})" for name in columns})
 
 
 def consignment_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
